@@ -1,0 +1,89 @@
+"""Order-dependent operations on groups that may be too large for one task.
+
+A window function puts a whole key into one task. Here a key's rows are cut into chunks by their
+order column instead. The window runs inside each chunk, and only one summary row per chunk crosses
+the chunk borders.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillflow.storage.scratch import materialize
+
+# With a 32-bit order that is unique within its key, a chunk has at most 65,536 rows and a key at
+# most 65,536 chunks.
+CHUNK_BITS = 16
+
+
+def _chunked_window(
+    rows: DataFrame,
+    key: str,
+    order: str,
+    value: Column,
+    look: Callable[[Column], Column],
+    edge: Callable[[Column, str], Column],
+) -> DataFrame:
+    """Add ``look`` over the row's own chunk, and ``look`` over the ``edge`` values of the chunks."""
+    chunked = rows.withColumn("_chunk", F.shiftright(order, CHUNK_BITS))
+    beyond_first_chunk = (F.col(order) < 0) | (F.col(order) >= 1 << CHUNK_BITS)
+    long_keys = materialize(rows.where(beyond_first_chunk).select(key).distinct())
+    by_chunk = Window.partitionBy(key).orderBy("_chunk")
+    across = (
+        chunked.join(long_keys, key, "left_semi")
+        .groupBy(key, "_chunk")
+        .agg(edge(value, order).alias("_edge"))
+        .select(key, "_chunk", look(F.col("_edge")).over(by_chunk).alias("_across"))
+    )
+    inside = look(value).over(Window.partitionBy(key, "_chunk").orderBy(order))
+    return chunked.withColumn("_inside", inside).join(across, [key, "_chunk"], "left")
+
+
+def _prefer(rows: DataFrame, name: str, *choices: str) -> DataFrame:
+    return rows.withColumn(name, F.coalesce(*choices)).drop("_chunk", *choices)
+
+
+def with_previous(rows: DataFrame, key: str, order: str, value: Column, name: str) -> DataFrame:
+    """Add the non-null ``value`` of the key's preceding row; null in its first row."""
+    looked = _chunked_window(rows, key, order, value, F.lag, F.max_by)
+    return _prefer(looked, name, "_inside", "_across")
+
+
+def with_next(rows: DataFrame, key: str, order: str, value: Column, name: str) -> DataFrame:
+    """Add the non-null ``value`` of the key's following row; null in its last row."""
+    looked = _chunked_window(rows, key, order, value, F.lead, F.min_by)
+    return _prefer(looked, name, "_inside", "_across")
+
+
+def with_first(rows: DataFrame, key: str, order: str, value: Column, name: str) -> DataFrame:
+    """Add the non-null ``value`` of the key's first row to all of its rows."""
+    looked = _chunked_window(rows, key, order, value, F.first, F.min_by)
+    return _prefer(looked, name, "_across", "_inside")
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number any amount of rows from 1 in ``order``.
+
+    The rows are sorted into slices, and each slice starts where the sizes of the slices before it
+    add up to. The slices are stored first, since a retried range shuffle may cut them elsewhere.
+    """
+    sliced = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    )
+    rows_before = F.sum("_size").over(Window.orderBy("_slice")) - F.col("_size")
+    shifts = (
+        sliced.groupBy("_slice")
+        .agg(F.count("*").alias("_size"), F.min("_id").alias("_first_id"))
+        .select("_slice", (rows_before + 1 - F.col("_first_id")).alias("_shift"))
+    )
+    number = (F.col("_id") + F.col("_shift")).alias(name)
+    return sliced.join(shifts, "_slice").select(number, *rows.columns)
+
+
+def leading_rows(rows: DataFrame, order: Sequence[Column], count: int, name: str) -> DataFrame:
+    """The first ``count`` rows in ``order``, numbered from 1."""
+    leading = rows.orderBy(*order).limit(count)
+    return leading.select(F.row_number().over(Window.orderBy(*order)).alias(name), *rows.columns)

@@ -1,0 +1,92 @@
+"""Narrow a large stored table to the keys or windows that one batch touches.
+
+The touched keys are measured first. Their value ranges become a filter that reaches the Parquet scan
+and skips the files of other periods. If their size is within the limit they are broadcast, and the
+table is not shuffled; beyond it, they meet the table in an ordinary shuffle join.
+"""
+
+from datetime import timedelta
+from functools import reduce
+from operator import or_
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillflow.functions.time import floor_time, micros, utc_day
+from tillflow.operators.joins import join_null_safe
+from tillflow.storage.warehouse import Scope
+
+BROADCAST_BYTES = 64 << 20
+MAX_RANGES = 64
+
+_BYTES_PER_ROW = 48
+
+
+def _measure(
+    keys: DataFrame, value: Column, cluster: Column
+) -> tuple[DataFrame, list[tuple[Any, Any]] | None]:
+    """The keys, marked for broadcast if small, and the range of ``value`` in each ``cluster``."""
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in keys.dtypes if kind == "string"]
+    clusters = (
+        keys.groupBy(cluster)
+        .agg(
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+            F.sum(sum(texts, F.lit(_BYTES_PER_ROW))).alias("size"),
+        )
+        .take(MAX_RANGES + 1)
+    )
+    if len(clusters) > MAX_RANGES:
+        return keys, None
+    if sum(row.size for row in clusters) <= BROADCAST_BYTES:
+        keys = F.broadcast(keys)
+    return keys, [(row.low, row.high) for row in clusters]
+
+
+def key_scope(touching: DataFrame, key: str) -> Scope:
+    """The rows whose text column ``key`` has a value that occurs in ``touching``."""
+    # Ids of one length rise with time, and stray ids of other lengths get ranges of their own.
+    keys, ranges = _measure(touching.select(key).dropna(), F.col(key), F.length(key))
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        if ranges is not None:
+            tests = (F.col(key).between(low, high) for low, high in ranges)
+            rows = rows.where(reduce(or_, tests, F.lit(False)))
+        return rows.join(keys, key, "left_semi").select(*rows.columns)
+
+    return narrow
+
+
+class TouchedWindows:
+    """Tumbling windows given by their ``window_start`` and any further grouping columns."""
+
+    def __init__(self, windows: DataFrame, length: timedelta) -> None:
+        self._length = length
+        self._windows, self._ranges = _measure(
+            windows.dropna(subset="window_start").withColumnRenamed("window_start", "_window"),
+            F.unix_micros("_window"),
+            utc_day("_window"),
+        )
+
+    def scope(self, time: str) -> Scope:
+        """The rows whose column ``time`` and grouping columns fall in one of the windows."""
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            nearby = rows.where(self.within_reach(time, self._length))
+            placed = nearby.withColumn("_window", floor_time(time, self._length))
+            inside = join_null_safe(placed, self._windows, self._windows.columns, "left_semi")
+            return inside.drop("_window")
+
+        return narrow
+
+    def within_reach(self, time: str, reach: timedelta) -> Column:
+        """A coarse scan filter that passes all times less than ``reach`` after a window's start."""
+        if self._ranges is None:
+            return F.lit(True)
+        tests = (
+            (F.col(time) >= F.timestamp_micros(F.lit(first_start)))
+            & (F.col(time) < F.timestamp_micros(F.lit(last_start + micros(reach))))
+            for first_start, last_start in self._ranges
+        )
+        return reduce(or_, tests, F.lit(False))

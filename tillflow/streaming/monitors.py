@@ -1,0 +1,308 @@
+"""Jobs that watch the feed for voids, silence and dominant products."""
+
+from datetime import timedelta
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillflow.functions.events import is_void
+from tillflow.functions.time import DAY, HOUR, floor_time, micros, seconds_between, shift_time
+from tillflow.operators.lookback import least_within
+from tillflow.operators.validation import accepted
+from tillflow.schema import INSERT, event_columns
+from tillflow.storage.scopes import TouchedWindows, key_scope
+from tillflow.storage.warehouse import Table, Transaction
+from tillflow.streaming.job import Batch, StreamingJob
+
+SALE_TIMES = "sale_times"
+VOID_MATCHES = "void_matches"
+HOURLY_ACTIVITY = "hourly_activity"
+VOID_ALERTS = "void_alerts"
+SESSIONS = "sessions"
+LAST_HEARD = "last_heard"
+FRESHNESS = "freshness"
+PAIR_COUNTERS = "pair_counters"
+
+_CLOCK_MARK = "receiver clock"
+_PAIR_EVENTS_MARK = "counted sales"
+
+
+class VoidMatchJob(StreamingJob):
+    """Keeps ``void_matches``: each void with the first-received sale rung up shortly before it.
+
+    Either side may come first, any number of batches apart, so the times of all sales are kept and
+    the voids of a transaction are matched afresh whenever a batch touches it.
+    """
+
+    columns = event_columns("store_id")
+    details = ("arrival_no",)
+    declared = {
+        SALE_TIMES: Table(
+            {"transaction_id": "string", "event_ts": "timestamp", "arrival_no": "bigint"}
+        ),
+        VOID_MATCHES: Table(
+            {
+                "arrival_no": "bigint",
+                "transaction_id": "string",
+                "store_id": "string",
+                "void_ts": "timestamp",
+                "sale_arrival_no": "bigint",
+                "delay_seconds": "double",
+            },
+            revisable=True,
+        ),
+    }
+    horizon = timedelta(minutes=3)
+
+    def apply(self, batch: Batch, change: Transaction) -> None:
+        events = accepted(batch.events)
+        change.append(SALE_TIMES, events.where(F.col("op") == INSERT))
+        void = ["arrival_no", "transaction_id", "store_id"]
+        new_voids = events.where(is_void()).select(*void, F.col("event_ts").alias("probe_ts"))
+
+        def rematch(held: DataFrame) -> DataFrame:
+            voids = held.select(*void, F.col("void_ts").alias("probe_ts")).unionByName(new_voids)
+            voided = change.cached(voids.select("transaction_id").distinct())
+            return self._match(voids, change.read(SALE_TIMES, key_scope(voided, "transaction_id")))
+
+        scope = None
+        if not self.is_small(change, VOID_MATCHES):
+            touched = change.cached(events.select("transaction_id").distinct())
+            scope = key_scope(touched, "transaction_id")
+        change.rewrite(VOID_MATCHES, rematch, scope)
+
+    def _match(self, voids: DataFrame, sales: DataFrame) -> DataFrame:
+        candidates = sales.select(
+            "transaction_id",
+            F.col("event_ts").alias("candidate_ts"),
+            F.struct("arrival_no", "event_ts").alias("match"),
+        )
+        return least_within(voids, candidates, ["transaction_id"], self.horizon).withColumns(
+            {
+                "void_ts": F.col("probe_ts"),
+                "sale_arrival_no": F.col("match.arrival_no"),
+                "delay_seconds": seconds_between("match.event_ts", "probe_ts"),
+            }
+        )
+
+
+class VoidAlertJob(StreamingJob):
+    """Keeps ``void_alerts``: the hours in which a store voided a large share of its transactions.
+
+    Each touched hour is judged afresh, so an alert is withdrawn when late sales dilute its rate.
+    """
+
+    columns = event_columns("store_id")
+    declared = {
+        HOURLY_ACTIVITY: Table(
+            {
+                "store_id": "string",
+                "hour_start": "timestamp",
+                "transaction_id": "string",
+                "voided": "boolean",
+            }
+        ),
+        VOID_ALERTS: Table(
+            {
+                "store_id": "string",
+                "hour_start": "timestamp",
+                "active_transactions": "bigint",
+                "voided_transactions": "bigint",
+                "void_rate": "double",
+            },
+            revisable=True,
+        ),
+    }
+    min_voids = 3
+    min_rate = 0.2
+
+    def apply(self, batch: Batch, change: Transaction) -> None:
+        activity = (
+            accepted(batch.events)
+            .where(F.isnotnull("store_id"))
+            .withColumns({"hour_start": floor_time("event_ts", HOUR), "voided": is_void()})
+        )
+        change.append(HOURLY_ACTIVITY, activity)
+        scope = None
+        if not self.is_small(change, HOURLY_ACTIVITY):
+            hours = activity.select(F.col("hour_start").alias("window_start"), "store_id")
+            scope = TouchedWindows(change.cached(hours.distinct()), HOUR).scope("hour_start")
+        alerts = self._judge(change.read(HOURLY_ACTIVITY, scope))
+        change.rewrite(VOID_ALERTS, lambda outdated: alerts, scope)
+
+    def _judge(self, activity: DataFrame) -> DataFrame:
+        voided = F.col("voided_transactions")
+        return (
+            activity.groupBy("store_id", "hour_start", "transaction_id")
+            .agg(F.bool_or("voided").alias("voided"))
+            .groupBy("store_id", "hour_start")
+            .agg(
+                F.count("*").alias("active_transactions"),
+                F.count_if("voided").alias("voided_transactions"),
+            )
+            .withColumn("void_rate", voided / F.col("active_transactions"))
+            .where((voided >= self.min_voids) & (F.col("void_rate") >= self.min_rate))
+        )
+
+
+class ActivitySessionJob(StreamingJob):
+    """Keeps ``sessions``: each store's periods of activity without a pause longer than ``gap``.
+
+    Events within one ``gap`` of the clock always share a session, so a batch is first reduced to one
+    stretch per store and ``gap``. Only these stretches and the stored sessions near them are chained,
+    a few dozen rows per store and day however busy the store is.
+    """
+
+    columns = event_columns("store_id")
+    declared = {
+        SESSIONS: Table(
+            {
+                "store_id": "string",
+                "session_start": "timestamp",
+                "session_end": "timestamp",
+                "event_count": "bigint",
+                "void_count": "bigint",
+            },
+            revisable=True,
+        )
+    }
+    gap = timedelta(minutes=30)
+
+    def apply(self, batch: Batch, change: Transaction) -> None:
+        stretches = (
+            batch.events.dropna(subset=["store_id", "event_ts"])
+            .groupBy("store_id", floor_time("event_ts", self.gap).alias("slot"))
+            .agg(
+                F.min("event_ts").alias("session_start"),
+                F.max("event_ts").alias("session_end"),
+                F.count("*").alias("event_count"),
+                F.count_if(is_void()).alias("void_count"),
+            )
+            .drop("slot")
+        )
+
+        def near_batch(sessions: DataFrame) -> DataFrame:
+            reach = stretches.groupBy("store_id", floor_time("session_start", DAY)).agg(
+                shift_time(F.min("session_start"), -self.gap).alias("reach_start"),
+                shift_time(F.max("session_end"), self.gap).alias("reach_end"),
+            )
+            overlaps = [
+                F.col("store_id") == F.col("reach_store"),
+                F.col("session_start") <= F.col("reach_end"),
+                F.col("session_end") >= F.col("reach_start"),
+            ]
+            return sessions.join(reach.withColumnRenamed("store_id", "reach_store"), overlaps, "semi")
+
+        scope = None if self.is_small(change, SESSIONS) else near_batch
+        change.rewrite(SESSIONS, lambda held: self._chain(held.unionByName(stretches)), scope)
+
+    def _chain(self, stretches: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("store_id").orderBy("session_start")
+        busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        after_pause = F.col("session_start") > shift_time(busy_until, self.gap)
+        return (
+            stretches.withColumn("after_pause", after_pause)
+            .withColumn("session_no", F.count_if("after_pause").over(in_order))
+            .groupBy("store_id", "session_no")
+            .agg(
+                F.min("session_start").alias("session_start"),
+                F.max("session_end").alias("session_end"),
+                F.sum("event_count").alias("event_count"),
+                F.sum("void_count").alias("void_count"),
+            )
+        )
+
+
+class FreshnessJob(StreamingJob):
+    """Appends to ``freshness``, after each batch, when every listed store was last heard from."""
+
+    columns = {"store_id": "string"}
+    _heard = {"store_id": "string", "batch_events": "bigint", "last_arrived_at": "timestamp"}
+    declared = {
+        LAST_HEARD: Table(_heard),
+        FRESHNESS: Table({"batch_no": "bigint", **_heard, "is_silent": "boolean"}),
+    }
+    patience = DAY
+
+    def __init__(
+        self, spark: SparkSession, tables_path: str, *, stores: DataFrame, **options: Any
+    ) -> None:
+        super().__init__(spark, tables_path, **options)
+        self.stores = stores.select("store_id")
+
+    def apply(self, batch: Batch, change: Transaction) -> None:
+        now = batch.figures.last_arrival
+        now = change.marks[_CLOCK_MARK] = max(now, change.marks.get(_CLOCK_MARK, now))
+        heard_now = batch.events.select(
+            "store_id", F.lit(1).alias("batch_events"), F.col("arrived_at").alias("last_arrived_at")
+        )
+        heard = (
+            change.read(LAST_HEARD)
+            .withColumn("batch_events", F.lit(0))
+            .unionByName(heard_now)
+            .groupBy("store_id")
+            .agg(
+                F.sum("batch_events").alias("batch_events"),
+                F.max("last_arrived_at").alias("last_arrived_at"),
+            )
+        )
+        change.replace(LAST_HEARD, heard)
+        overdue = F.unix_micros("last_arrived_at") < now - micros(self.patience)
+        report = self.stores.join(change.read(LAST_HEARD), "store_id", "left").withColumns(
+            {
+                "batch_no": F.lit(batch.batch_no),
+                "batch_events": F.coalesce("batch_events", F.lit(0)),
+                "is_silent": F.coalesce(overdue, F.lit(True)),
+            }
+        )
+        change.append(FRESHNESS, report)
+
+
+class FrequentPairsJob(StreamingJob):
+    """Tracks the store and product pairs that are rung up most, in a fixed number of counters.
+
+    The counters are a Misra-Gries summary, merged as in Agarwal et al., "Mergeable Summaries" (2012):
+    add the batch's exact counts, subtract the count that ranks just behind the last counter from all,
+    and drop what is no longer positive. A count is never too high, and too low by less than
+    1 / ``counters`` of all sales, however the stream is cut into batches.
+    """
+
+    columns = event_columns("store_id", "product_id")
+    declared = {
+        PAIR_COUNTERS: Table({"store_id": "string", "product_id": "string", "approx_count": "bigint"})
+    }
+    counters = 4_000
+
+    def figures(self) -> list[Column]:
+        return [F.count_if(self._is_counted()).alias("counted")]
+
+    def apply(self, batch: Batch, change: Transaction) -> None:
+        sales = batch.events.where(self._is_counted())
+        combined = change.cached(
+            sales.select("store_id", "product_id", F.lit(1).alias("approx_count"))
+            .unionByName(change.read(PAIR_COUNTERS))
+            .groupBy("store_id", "product_id")
+            .agg(F.sum("approx_count").alias("approx_count"))
+            .orderBy(F.desc("approx_count"), "store_id", "product_id")
+            .limit(self.counters + 1)
+        )
+        overflow = F.when(F.count("*") > self.counters, F.min("approx_count")).otherwise(0)
+        reduced = F.col("approx_count") - combined.agg(overflow).scalar()
+        kept = combined.withColumn("approx_count", reduced).where(F.col("approx_count") > 0)
+        change.replace(PAIR_COUNTERS, kept)
+        counted_before = change.marks.get(_PAIR_EVENTS_MARK, 0)
+        change.marks[_PAIR_EVENTS_MARK] = counted_before + batch.figures.counted
+
+    def frequent_pairs(self, one_in: int = 1_000) -> DataFrame:
+        """All pairs with more than one sale in ``one_in``, and none with under half that share."""
+        if 2 * one_in > self.counters:
+            raise ValueError(f"{self.counters} counters cannot resolve a share of 1 in {one_in}")
+        tables = self.tables.snapshot()
+        total = F.lit(tables.marks.get(_PAIR_EVENTS_MARK, 0)).cast("bigint")
+        frequent = tables.read(PAIR_COUNTERS).where(F.col("approx_count") * 2 * one_in >= total)
+        return frequent.withColumn("total_events", total)
+
+    @staticmethod
+    def _is_counted() -> Column:
+        return (F.col("op") == INSERT) & F.isnotnull("store_id") & F.isnotnull("product_id")
