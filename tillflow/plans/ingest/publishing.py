@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.schema import CHANGE_TOPIC, EVENT_COLUMNS
 from tillflow.sinks.files import write_event_files
-from tillflow.sinks.topic import encode_records, write_outbox
+from tillflow.sinks.topic import TOPIC_PARTITIONS, encode_records, write_outbox
 from tillflow.sources.files import read_event_files
 from tillflow.sources.tables import read_feed
 from tillflow.storage.scratch import output_folder
@@ -12,7 +12,13 @@ from tillflow.storage.scratch import output_folder
 SINKS = ("files", "topic")
 
 
-def publish_events(events: DataFrame, sink: str, path: str, topic: str = CHANGE_TOPIC) -> DataFrame:
+def publish_events(
+    events: DataFrame,
+    sink: str,
+    path: str,
+    topic: str = CHANGE_TOPIC,
+    partitions: int = TOPIC_PARTITIONS,
+) -> DataFrame:
     """Publish every event in arrival order under ``path``, and return what a consumer finds there.
 
     The sink ``files`` writes JSON lines; the sink ``topic`` writes keyed records to an outbox table.
@@ -21,7 +27,7 @@ def publish_events(events: DataFrame, sink: str, path: str, topic: str = CHANGE_
         write_event_files(events, path)
         return read_event_files(events.sparkSession, path).select(*EVENT_COLUMNS)
     if sink == "topic":
-        return write_outbox(encode_records(events, topic), path)
+        return write_outbox(encode_records(events, topic, partitions), path)
     raise ValueError(f"unknown sink {sink!r}; choose from {', '.join(SINKS)}")
 
 

@@ -57,9 +57,8 @@ class MetricsByDay:
         def chosen_days(metrics: DataFrame) -> DataFrame:
             return metrics.where(F.col("sale_day").between(first_day, last_day))
 
-        rebuilt = chosen_days(self._compute(feed))
         with self.tables.transaction() as change:
-            change.rewrite(METRICS_BY_DAY, lambda outdated: rebuilt, chosen_days)
+            change.replace_where(METRICS_BY_DAY, chosen_days(self._compute(feed)), chosen_days)
 
     def read(self) -> DataFrame:
         """The metrics of all days."""

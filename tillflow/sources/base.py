@@ -1,6 +1,6 @@
 """What a streaming job needs to know about its source."""
 
-from typing import Protocol
+from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,19 @@ from tillflow.schema import Columns, ddl
 from tillflow.storage.filesystem import Folder
 
 
-class EventSource(Protocol):
-    """A stream of till events. Everything after :meth:`decode` is the same for all sources."""
+class EventSource(ABC):
+    """A stream of till events. Everything after :meth:`decode` is the same for all sources.
 
+    A job passes over a batch several times, and caches it if the source is ``costly`` to read again.
+    """
+
+    costly = True
+
+    @abstractmethod
     def stream(self, spark: SparkSession, checkpoint_path: str) -> DataFrame:
         """The raw records as a streaming DataFrame."""
 
+    @abstractmethod
     def decode(self, records: DataFrame, columns: Columns) -> DataFrame:
         """One micro-batch of records as events.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.position import feed_position
 from tillflow.schema import FEED_COLUMNS, Columns
-from tillflow.sources.base import stream_parquet
+from tillflow.sources.base import EventSource, stream_parquet
 
 
 def as_source_events(feed: DataFrame) -> DataFrame:
@@ -16,10 +16,11 @@ def as_source_events(feed: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class ReceivedFeed:
+class ReceivedFeed(EventSource):
     """Follows a folder into which the receiver moves each batch as a subfolder of Parquet files."""
 
     path: str
+    costly = False
 
     def stream(self, spark: SparkSession, checkpoint_path: str) -> DataFrame:
         return stream_parquet(spark, self.path, FEED_COLUMNS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.position import file_position
 from tillflow.operators.decode import decode_events
 from tillflow.schema import EVENT_COLUMNS, Columns
-from tillflow.sources.base import decode_payloads
+from tillflow.sources.base import EventSource, decode_payloads
 from tillflow.storage.filesystem import Folder
 
 EVENT_FILE_SUFFIX = ".jsonl"
@@ -39,7 +39,7 @@ def read_event_files(spark: SparkSession, path: str, columns: Columns = EVENT_CO
 
 
 @dataclass(frozen=True)
-class JsonFiles:
+class JsonFiles(EventSource):
     """Streams every file that lands in a folder, oldest first, whatever its name ends in."""
 
     path: str

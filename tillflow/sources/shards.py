@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.position import shard_position
 from tillflow.schema import SHARD_RECORD_COLUMNS, Columns
-from tillflow.sources.base import decode_payloads, stream_parquet
+from tillflow.sources.base import EventSource, decode_payloads, stream_parquet
 
 
 @dataclass(frozen=True)
-class KinesisStream:
+class KinesisStream(EventSource):
     """Reads a Kinesis stream. Needs a Kinesis connector on the class path.
 
     Connectors agree on the record columns but not on their format name or options, so both are
@@ -37,7 +37,7 @@ class KinesisStream:
 
 
 @dataclass(frozen=True)
-class ShardDump:
+class ShardDump(EventSource):
     """Follows a folder that shard records are dumped into as Parquet."""
 
     path: str

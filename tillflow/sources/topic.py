@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.position import topic_position
 from tillflow.schema import CHANGE_TOPIC, TOPIC_RECORD_COLUMNS, Columns, ddl
-from tillflow.sources.base import decode_payloads, stream_parquet
+from tillflow.sources.base import EventSource, decode_payloads, stream_parquet
 from tillflow.storage.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
-class KafkaTopic:
+class KafkaTopic(EventSource):
     """Subscribes to a Kafka topic. Needs Spark's Kafka connector on the class path.
 
     ``starting_offsets`` applies to the first start only; later starts resume from the checkpoint.
@@ -44,7 +44,7 @@ class KafkaTopic:
 
 
 @dataclass(frozen=True)
-class TopicDump:
+class TopicDump(EventSource):
     """Follows one topic in a folder that broker records are dumped into as Parquet.
 
     With ``starting_offsets="latest"`` it behaves like a new consumer: the first start notes where

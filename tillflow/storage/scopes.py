@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.time import floor_time, micros, utc_day
 from tillflow.operators.joins import join_null_safe
-from tillflow.storage.warehouse import Scope
+from tillflow.storage.warehouse import Scope, Transaction
 
 BROADCAST_BYTES = 64 << 20
 MAX_RANGES = 64
@@ -44,10 +44,16 @@ def _measure(
     return keys, [(row.low, row.high) for row in clusters]
 
 
-def key_scope(touching: DataFrame, key: str) -> Scope:
-    """The rows whose text column ``key`` has a value that occurs in ``touching``."""
-    # Ids of one length rise with time, and stray ids of other lengths get ranges of their own.
-    keys, ranges = _measure(touching.select(key).dropna(), F.col(key), F.length(key))
+def key_scope(change: Transaction, table: str, touching: DataFrame) -> Scope:
+    """The rows of ``table`` whose ``lookup_id`` occurs in ``touching``.
+
+    Ids mostly rise with time. Those above all stored ones cannot match and are left out, so that
+    only late changes are looked up. Any other ids give the same result, just more slowly.
+    """
+    key, highest = change.highest_id(table)
+    wanted = change.cached(touching.select(key).where(F.col(key) <= highest).distinct())
+    # Stray ids tend to have another length, and so do not widen the range of the proper ones.
+    keys, ranges = _measure(wanted, F.col(key), F.length(key))
 
     def narrow(rows: DataFrame) -> DataFrame:
         if ranges is not None:
@@ -61,12 +67,11 @@ def key_scope(touching: DataFrame, key: str) -> Scope:
 class TouchedWindows:
     """Tumbling windows given by their ``window_start`` and any further grouping columns."""
 
-    def __init__(self, windows: DataFrame, length: timedelta) -> None:
+    def __init__(self, change: Transaction, windows: DataFrame, length: timedelta) -> None:
+        placed = windows.withColumnRenamed("window_start", "_window").dropna(subset="_window")
         self._length = length
         self._windows, self._ranges = _measure(
-            windows.dropna(subset="window_start").withColumnRenamed("window_start", "_window"),
-            F.unix_micros("_window"),
-            utc_day("_window"),
+            change.cached(placed.distinct()), F.unix_micros("_window"), utc_day("_window")
         )
 
     def scope(self, time: str) -> Scope:
@@ -84,9 +89,9 @@ class TouchedWindows:
         """A coarse scan filter that passes all times less than ``reach`` after a window's start."""
         if self._ranges is None:
             return F.lit(True)
-        tests = (
-            (F.col(time) >= F.timestamp_micros(F.lit(first_start)))
-            & (F.col(time) < F.timestamp_micros(F.lit(last_start + micros(reach))))
+        tests = [
+            f"`{time}` >= timestamp_micros({first_start}) "
+            f"AND `{time}` < timestamp_micros({last_start + micros(reach)})"
             for first_start, last_start in self._ranges
-        )
-        return reduce(or_, tests, F.lit(False))
+        ]
+        return F.expr(" OR ".join(tests) or "false")

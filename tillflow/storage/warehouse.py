@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -58,15 +59,21 @@ class Segment(NamedTuple):
     folder: str
     rows: int
     withdrawn: bool
+    highest_id: str | None
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's definition. Only a ``revisable`` table can be rewritten in part."""
+    """A table's definition.
+
+    Only a ``revisable`` table can be rewritten in part. ``lookup_id`` names the text column by which
+    batches look rows up, if any.
+    """
 
     columns: Columns
     partition_by: str | None = None
     revisable: bool = False
+    lookup_id: str | None = None
 
 
 class Revision(NamedTuple):
@@ -100,6 +107,11 @@ class Snapshot:
         """The number of rows in a table, without reading it."""
         return sum(-s.rows if s.withdrawn else s.rows for s in self._segments.get(name, []))
 
+    def highest_id(self, name: str) -> tuple[str, str | None]:
+        """A table's ``lookup_id`` column, and a value that none of its ids exceeds."""
+        ids = (s.highest_id for s in self._segments.get(name, []) if s.highest_id is not None)
+        return self._tables[name].lookup_id, max(ids, default=None)
+
     def read(self, name: str, scope: Scope | None = None) -> DataFrame:
         """The rows of a table, or those in ``scope``. A declared table starts out empty."""
         if name not in self._tables:
@@ -117,7 +129,8 @@ class Snapshot:
         if not segments:
             return reader.parquet().limit(0)
         paths = [root / segment.folder for segment in segments]
-        return reader.option("basePath", root / name).parquet(*paths).select(*columns)
+        files = reader.option("basePath", root / name).parquet(*paths)
+        return files.select(*columns) if table.partition_by else files.drop("segment")
 
     def _net(
         self,
@@ -184,14 +197,35 @@ class Transaction(Snapshot):
             before = self.read(name)
             self.replace(name, revise(before))
             return Revision(before, self.read(name), whole=True)
+        old = self._withdraw(name, scope)
+        new = self._write_new(name, revise(self._scan(name, old).drop(*_ROW_ID)))
+        return self._record(name, old, new)
+
+    def replace_where(self, name: str, rows: DataFrame, scope: Scope | None) -> Revision:
+        """Replace the rows in ``scope``, or all rows, by ``rows``."""
+        if scope is None:
+            return self.rewrite(name, lambda outdated: rows)
+        old, new = run_together(
+            self._warehouse.spark,
+            partial(self._withdraw, name, scope),
+            partial(self._write_new, name, rows),
+        )
+        return self._record(name, old, new)
+
+    def delete(self, name: str, scope: Scope) -> None:
+        """Take the rows in ``scope`` out of a table."""
+        self._record(name, self._withdraw(name, scope), [])
+
+    def _withdraw(self, name: str, scope: Scope) -> list[Segment]:
         if not self._tables[name].revisable:
             raise ValueError(f"table {name!r} can only be replaced as a whole")
-        segments = self._segments.get(name, [])
-        old = self._write(name, self._net(name, segments, scope).hint("rebalance"), withdrawn=True)
-        before = self._scan(name, old).drop(*_ROW_ID)
-        new = self._write_new(name, revise(before))
-        self._segments[name] = segments + old + new
-        return Revision(before, self._scan(name, new).drop(*_ROW_ID), whole=False)
+        outdated = self._net(name, self._segments.get(name, []), scope)
+        return self._write(name, outdated.hint("rebalance"), withdrawn=True)
+
+    def _record(self, name: str, old: list[Segment], new: list[Segment]) -> Revision:
+        self._segments[name] = self._segments.get(name, []) + old + new
+        before, after = (self._scan(name, segments).drop(*_ROW_ID) for segments in (old, new))
+        return Revision(before, after, whole=False)
 
     def _write_new(self, name: str, rows: DataFrame) -> list[Segment]:
         table = self._tables[name]
@@ -205,16 +239,17 @@ class Transaction(Snapshot):
 
     def _write(self, name: str, rows: DataFrame, withdrawn: bool = False) -> list[Segment]:
         """Write one segment; the list is empty if there were no rows."""
-        folder = self._warehouse.reserve_segment(name)
-        divided_by = [column] if (column := self._tables[name].partition_by) else []
+        table, folder = self._tables[name], self._warehouse.reserve_segment(name)
+        divided_by = [table.partition_by] if table.partition_by else []
         if divided_by:
             # Unlike a repartition, a rebalance spreads a hot value over several tasks.
             rows = rows.hint("rebalance", *divided_by)
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.options(**_WRITE_OPTIONS)
+        figures = F.expr("count(*) AS rows"), F.expr(f"max({table.lookup_id or 'NULL'}) AS highest")
+        writer = rows.observe(written, *figures).write.options(**_WRITE_OPTIONS)
         writer.partitionBy(*divided_by).parquet(folder.path)
-        count = written.get["rows"]
-        return [Segment(folder.name, count, withdrawn)] if count else []
+        count, highest_id = itemgetter("rows", "highest")(written.get)
+        return [Segment(folder.name, count, withdrawn, highest_id)] if count else []
 
     def _fold_segments(self) -> None:
         for name, segments in self._segments.items():

@@ -23,7 +23,8 @@ from tillflow.schema import EVENT_COLUMNS, Columns
 from tillflow.sources.base import EventSource
 from tillflow.sources.feed import as_source_events
 from tillflow.storage.filesystem import Folder
-from tillflow.storage.warehouse import Table, Transaction, Warehouse
+from tillflow.storage.scopes import key_scope
+from tillflow.storage.warehouse import Scope, Table, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -80,14 +81,22 @@ class StreamingJob(ABC):
         """Whether to treat a table as a whole, rather than narrow it to the touched rows."""
         return change.row_count(table) <= self.small_table_rows
 
-    def process(self, events: DataFrame, stream_id: str, batch_id: int) -> None:
+    def look_up(self, change: Transaction, table: str, events: DataFrame) -> Scope | None:
+        """The part of a table that the events' ids concern; None for all of a small table."""
+        return None if self.is_small(change, table) else key_scope(change, table, events)
+
+    def process(
+        self, events: DataFrame, stream_id: str, batch_id: int, cache: bool = False
+    ) -> None:
         """Apply a batch, unless it is empty or the tables already hold it."""
         mark = f"last batch of {stream_id}"
         with self.tables.transaction() as change:
             if mark in change.marks and batch_id <= change.marks[mark]:
                 log.info("batch %d was applied before", batch_id)
                 return
-            events = change.cached(self.prepare(events))
+            events = self.prepare(events)
+            if cache:
+                change.cached(events)
             (figures,) = events.agg(
                 F.count("*").alias("raw_events"),
                 F.max("batch_no").alias("batch_no"),
@@ -120,8 +129,8 @@ class StreamingJob(ABC):
         """
 
         def on_batch(records: DataFrame, batch_id: int) -> None:
-            stream_id = _stream_id(self.spark, checkpoint_path)
-            self.process(source.decode(records, self.columns), stream_id, batch_id)
+            events = source.decode(records, self.columns)
+            self.process(events, _stream_id(self.spark, checkpoint_path), batch_id, source.costly)
             if after_batch:
                 after_batch(batch_id)
 

@@ -85,11 +85,11 @@ class RollingSalesJob(WindowMetricsJob):
             change.replace(ROLLING_METRICS, combine_windows(spread(change.read(METRICS)), self.span))
             return
         affected = spread(panes.before.unionByName(panes.after)).select("window_start", "store_id")
-        touched = TouchedWindows(change.cached(affected.distinct()), self.window)
+        touched = TouchedWindows(change, affected, self.window)
         scope = touched.scope("window_start")
         nearby = change.read(METRICS).where(touched.within_reach("window_start", self.span))
         recomputed = combine_windows(scope(spread(nearby)), self.span)
-        change.rewrite(ROLLING_METRICS, lambda outdated: recomputed, scope)
+        change.replace_where(ROLLING_METRICS, recomputed, scope)
 
 
 class RunningTotalsJob(StateJob):

@@ -39,7 +39,8 @@ class VoidMatchJob(StreamingJob):
     details = ("arrival_no",)
     declared = {
         SALE_TIMES: Table(
-            {"transaction_id": "string", "event_ts": "timestamp", "arrival_no": "bigint"}
+            {"transaction_id": "string", "event_ts": "timestamp", "arrival_no": "bigint"},
+            lookup_id="transaction_id",
         ),
         VOID_MATCHES: Table(
             {
@@ -51,6 +52,7 @@ class VoidMatchJob(StreamingJob):
                 "delay_seconds": "double",
             },
             revisable=True,
+            lookup_id="transaction_id",
         ),
     }
     horizon = timedelta(minutes=3)
@@ -63,14 +65,9 @@ class VoidMatchJob(StreamingJob):
 
         def rematch(held: DataFrame) -> DataFrame:
             voids = held.select(*void, F.col("void_ts").alias("probe_ts")).unionByName(new_voids)
-            voided = change.cached(voids.select("transaction_id").distinct())
-            return self._match(voids, change.read(SALE_TIMES, key_scope(voided, "transaction_id")))
+            return self._match(voids, change.read(SALE_TIMES, key_scope(change, SALE_TIMES, voids)))
 
-        scope = None
-        if not self.is_small(change, VOID_MATCHES):
-            touched = change.cached(events.select("transaction_id").distinct())
-            scope = key_scope(touched, "transaction_id")
-        change.rewrite(VOID_MATCHES, rematch, scope)
+        change.rewrite(VOID_MATCHES, rematch, self.look_up(change, VOID_MATCHES, events))
 
     def _match(self, voids: DataFrame, sales: DataFrame) -> DataFrame:
         candidates = sales.select(
@@ -127,9 +124,8 @@ class VoidAlertJob(StreamingJob):
         scope = None
         if not self.is_small(change, HOURLY_ACTIVITY):
             hours = activity.select(F.col("hour_start").alias("window_start"), "store_id")
-            scope = TouchedWindows(change.cached(hours.distinct()), HOUR).scope("hour_start")
-        alerts = self._judge(change.read(HOURLY_ACTIVITY, scope))
-        change.rewrite(VOID_ALERTS, lambda outdated: alerts, scope)
+            scope = TouchedWindows(change, hours, HOUR).scope("hour_start")
+        change.replace_where(VOID_ALERTS, self._judge(change.read(HOURLY_ACTIVITY, scope)), scope)
 
     def _judge(self, activity: DataFrame) -> DataFrame:
         voided = F.col("voided_transactions")

@@ -46,14 +46,13 @@ class RedeliveryFilterJob(StreamingJob):
     """
 
     details = ("arrival_no",)
-    declared = {PASSED_EVENTS: Table(FEED_COLUMNS)}
+    declared = {PASSED_EVENTS: Table(FEED_COLUMNS, lookup_id="event_id")}
 
     def apply(self, batch: Batch, change: Transaction) -> None:
         identified = batch.events.where(F.isnotnull("event_id"))
-        firsts, scope = first_per_key(identified, ["event_id"], ["batch_no", "arrival_no"]), None
-        if not self.is_small(change, PASSED_EVENTS):
-            scope = key_scope(change.cached(firsts), "event_id")
-        unseen = firsts.join(change.read(PASSED_EVENTS, scope), "event_id", "left_anti")
+        firsts = first_per_key(identified, ["event_id"], ["batch_no", "arrival_no"])
+        seen = change.read(PASSED_EVENTS, self.look_up(change, PASSED_EVENTS, identified))
+        unseen = firsts.join(seen, "event_id", "left_anti")
         change.append(PASSED_EVENTS, unseen.unionByName(batch.events.where(F.isnull("event_id"))))
 
 

@@ -11,10 +11,10 @@ from tillflow.functions.events import is_void
 from tillflow.functions.position import POSITION, POSITION_TYPE
 from tillflow.functions.time import floor_time
 from tillflow.operators.merge import Merge, highest_sequence_wins
-from tillflow.operators.resolve import latest_events, without_voids
+from tillflow.operators.resolve import without_voids
 from tillflow.operators.validation import accepted
 from tillflow.schema import Columns
-from tillflow.storage.scopes import TouchedWindows, key_scope
+from tillflow.storage.scopes import TouchedWindows
 from tillflow.storage.warehouse import Revision, Snapshot, Table, Transaction
 from tillflow.streaming.job import SMALL_TABLE_ROWS, Batch, StreamingJob
 
@@ -57,7 +57,8 @@ class StateJob(StreamingJob):
 
     @property
     def declared(self) -> Mapping[str, Table]:
-        return {STATE: Table({**self.columns, **ORIGIN_COLUMNS}, revisable=True), **self.derived}
+        columns = {**self.columns, **ORIGIN_COLUMNS}
+        return {STATE: Table(columns, revisable=True, lookup_id="transaction_id"), **self.derived}
 
     def apply(self, batch: Batch, change: Transaction) -> None:
         self.merge_events(change, batch.events)
@@ -70,10 +71,8 @@ class StateJob(StreamingJob):
 
         In a large state, only the rows of the events' transactions are looked up and written.
         """
-        changes, scope = accepted(events), None
-        if not self.is_small(change, STATE):
-            changes = change.cached(latest_events(changes, POSITION))
-            scope = key_scope(changes, "transaction_id")
+        changes = accepted(events)
+        scope = self.look_up(change, STATE, changes)
         merged = change.rewrite(STATE, lambda held: self.merge(held, changes, POSITION), scope)
         self.derive(change, merged)
         return merged
@@ -110,7 +109,7 @@ class StateJob(StreamingJob):
         expired = is_void() & (F.col("arrived_at") < arrived_before)
         with self.tables.transaction() as change:
             held = change.row_count(STATE)
-            change.rewrite(STATE, lambda old: old.limit(0), lambda rows: rows.where(expired))
+            change.delete(STATE, lambda rows: rows.where(expired))
             dropped = held - change.row_count(STATE)
         log.info("dropped %d expired tombstones", dropped)
         return dropped
@@ -142,7 +141,7 @@ def refresh_windows(
     if not merged.whole:
         images = merged.before.unionByName(merged.after)
         windows = images.select(floor_time("event_ts", length).alias("window_start"), *groups)
-        touched = TouchedWindows(change.cached(windows.distinct()), length)
+        touched = TouchedWindows(change, windows, length)
         sales_scope, table_scope = touched.scope("event_ts"), touched.scope(start_column)
     recomputed = compute(without_voids(change.read(STATE, sales_scope)))
-    return change.rewrite(table, lambda outdated: recomputed, table_scope)
+    return change.replace_where(table, recomputed, table_scope)
