@@ -2,32 +2,32 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_DUCKDB_TYPES = {
-    "string": "VARCHAR",
-    "int": "INTEGER",
-    "bigint": "BIGINT",
-    "double": "DOUBLE",
-    "boolean": "BOOLEAN",
-    "binary": "BLOB",
-    "date": "DATE",
-    "timestamp": "TIMESTAMP",
-}
+# Doubles may differ by their order of summation, and by one step when rounded to nine decimals.
+RELATIVE_TOLERANCE = 1e-11
+ABSOLUTE_TOLERANCE = 2e-9
+
+
+def table_of(frame: DataFrame) -> pa.Table:
+    """The frame in Arrow, with times in UTC without a zone."""
+    table = frame.toArrow()
+    fields = (
+        (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
+        for field in table.schema
+    )
+    return table.cast(pa.schema(fields))
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, with times in UTC without a zone."""
-    table = (frame.select(*columns) if columns else frame).toArrow()
-    values = [
-        [v.replace(tzinfo=None) - v.utcoffset() if isinstance(v, datetime) else v for v in column]
-        for column in (column.to_pylist() for column in table.columns)
-    ]
-    return list(zip(*values, strict=True))
+    table = table_of(frame.select(*columns) if columns else frame)
+    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -38,13 +38,15 @@ def _sort_key(row: Sequence) -> tuple:
 
 def _same_value(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        both_nan = math.isnan(actual) and math.isnan(expected)
-        return both_nan or math.isclose(actual, expected, rel_tol=1e-11, abs_tol=2e-9)
+        if math.isnan(actual) and math.isnan(expected):
+            return True
+        tolerances = {"rel_tol": RELATIVE_TOLERANCE, "abs_tol": ABSOLUTE_TOLERANCE}
+        return math.isclose(actual, expected, **tolerances)
     return actual == expected
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
-    """Equal rows, each as often, in any order. Doubles may differ by their order of summation."""
+    """Equal rows, each as often, in any order."""
     actual, expected = (
         sorted(rows_of(side) if isinstance(side, DataFrame) else side, key=_sort_key)
         for side in (actual, expected)
@@ -55,18 +57,26 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected), f"{len(actual)} rows, {len(expected)} expected"
 
 
-def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
-    """The columns and rows of a DuckDB statement over the tables in ``data_dir``."""
+def run_sql(data_dir: str, sql: str) -> pa.Table:
+    """The result of a DuckDB statement over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
-        result = connection.execute(sql)
-        return [(column[0], str(column[1])) for column in result.description], result.fetchall()
+        return pa.table(connection.sql(sql))
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     """Same column names, types and rows as the statement gives."""
-    columns, rows = run_sql(data_dir, sql)
-    found = [(name, _DUCKDB_TYPES[kind]) for name, kind in frame.dtypes]
-    assert found == columns, f"{found} is not {columns}"
-    assert_same_rows(frame, rows)
+    actual, expected = table_of(frame), run_sql(data_dir, sql)
+    assert actual.schema == expected.schema, f"{actual.schema} is not {expected.schema}"
+    assert len(actual) == len(expected), f"{len(actual)} rows, {len(expected)} expected"
+    doubles_last = sorted(actual.schema, key=lambda field: field.type == pa.float64())
+    order = [(field.name, "ascending") for field in doubles_last]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for field in doubles_last:
+        found, wanted = actual[field.name], expected[field.name]
+        if found.equals(wanted):
+            continue
+        same = list(map(_same_value, found.to_pylist(), wanted.to_pylist()))
+        first = [int(np.argmin(same))]
+        assert all(same), f"{actual.take(first).to_pylist()} != {expected.take(first).to_pylist()}"

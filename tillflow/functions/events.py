@@ -3,8 +3,6 @@
 Ops are compared exactly: only ``DELETE`` voids a sale, and any other op leaves it live.
 """
 
-from functools import reduce
-from operator import and_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -13,19 +11,23 @@ from pyspark.sql import functions as F
 from tillflow.schema import DELETE, PAYMENT_TYPES, REQUIRED_FIELDS
 
 
+def _op(event: str | None) -> str:
+    return f"{event}.op" if event else "op"
+
+
 def is_void(event: str | None = None) -> Column:
     """Whether the row, or its struct ``event``, voids its transaction."""
-    return F.col(f"{event}.op" if event else "op") == DELETE
+    return F.expr(f"{_op(event)} = '{DELETE}'")
 
 
 def is_live(event: str | None = None) -> Column:
     """Whether the row, or its struct ``event``, is a sale. False where there is no event."""
-    return F.coalesce(~is_void(event), F.lit(False))
+    return F.expr(f"coalesce({_op(event)} != '{DELETE}', false)")
 
 
 def is_complete() -> Column:
     """Whether the row can be keyed, ordered and placed in time."""
-    return reduce(and_, (F.col(name).isNotNull() for name in REQUIRED_FIELDS))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_FIELDS))
 
 
 def missing_fields() -> Column:
@@ -35,7 +37,7 @@ def missing_fields() -> Column:
 
 def precedence(tie_break: str = "arrival_no") -> Column:
     """A value that is least for the latest event: highest ``op_seq``, then first seen."""
-    return F.struct(F.bitwise_not("op_seq").alias("reversed_seq"), tie_break)
+    return F.expr(f"struct(~op_seq AS reversed_seq, {tie_break})")
 
 
 def latest_of(*columns: Column | str, among: Column | None = None) -> Column:

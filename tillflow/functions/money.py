@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 def amount(event: str | None = None) -> Column:
     """Quantity times unit price of the row, or of its struct ``event``; null if either is null."""
     prefix = f"{event}." if event else ""
-    return F.col(f"{prefix}quantity") * F.col(f"{prefix}unit_price")
+    return F.expr(f"{prefix}quantity * {prefix}unit_price")
 
 
 def amount_or_zero(event: str | None = None) -> Column:

@@ -17,16 +17,17 @@ _PARTS = {
     "name": "string",
     "section": "string",
     "offset": "bigint",
+    "line": "bigint",
 }
 POSITION_TYPE = f"struct<{ddl(_PARTS)}>"
 
 _FILES, _TOPIC, _SHARDS, _FEED = range(4)
 
 
-def _position(source: int, **parts: Column) -> Column:
-    parts["source"] = F.lit(source)
-    fields = (parts.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _PARTS.items())
-    return F.struct(*fields).alias(POSITION)
+def _position(**parts: object) -> Column:
+    """The position whose fields are the given SQL expressions; the others are null."""
+    fields = (f"CAST({parts.get(n, 'NULL')} AS {kind}) AS `{n}`" for n, kind in _PARTS.items())
+    return F.expr(f"struct({', '.join(fields)}) AS {POSITION}")
 
 
 def file_position() -> Column:
@@ -35,32 +36,32 @@ def file_position() -> Column:
     A long file is read in splits. Their byte offsets order the splits, and within a split Spark's
     row ids rise with the lines, so no task needs to see a whole file.
     """
-    split = F.concat("file_path", F.lpad(F.col("split_start").cast("string"), 20, "0"))
     return _position(
-        _FILES, name=F.col("file_name"), section=split, offset=F.monotonically_increasing_id()
+        source=_FILES,
+        name="file_name",
+        section="file_path",
+        offset="split_start",
+        line="monotonically_increasing_id()",
     )
 
 
 def topic_position() -> Column:
     """Partition, then offset."""
-    return _position(_TOPIC, group=F.col("partition_no"), offset=F.col("offset_no"))
+    return _position(source=_TOPIC, group="partition_no", offset="offset_no")
 
 
 def shard_position() -> Column:
     """Time of arrival, then shard, then sequence number as text."""
     return _position(
-        _SHARDS,
-        group=F.unix_micros("arrived_at"),
-        name=F.col("shard_id"),
-        section=F.col("sequence_no"),
+        source=_SHARDS, group="unix_micros(arrived_at)", name="shard_id", section="sequence_no"
     )
 
 
 def feed_position() -> Column:
     """Order of receipt."""
-    return _position(_FEED, offset=F.col("arrival_no"))
+    return _position(source=_FEED, offset="arrival_no")
 
 
-def arrival_no_of(event: str) -> Column:
-    """The ``arrival_no`` of the struct ``event``, a state row that came from the received feed."""
-    return F.col(f"{event}.{POSITION}.offset")
+def arrival_no() -> Column:
+    """The ``arrival_no`` of a state row that came from the received feed."""
+    return F.col(f"{POSITION}.offset")

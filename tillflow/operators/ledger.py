@@ -1,76 +1,69 @@
 """Sales totals from which a sale can be taken back without leaving a trace.
 
-Subtracting from a floating-point sum leaves rounding dust, and one NaN would spoil the sum for good.
-A ledger therefore keeps whole cents, which add up exactly, apart from fractions of a cent and from
+Subtracting from a floating-point sum leaves rounding dust, and one NaN would spoil it for good. A
+ledger therefore keeps whole cents, which add up exactly, apart from fractions of a cent and from
 absurdly large amounts, and merely counts the amounts that are not finite. Every ledger column is a
-plain sum, so ledgers are combined by adding them.
+plain sum, so ledgers are combined by adding them, and Spark adds them up before it shuffles.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import amount, is_finite
+from tillflow.operators.changes import SIGN
+
+_ORDINARY = "abs(amount) < 1e11"
+_OUTSIZED = "abs(amount) >= 1e11 AND abs(amount) < double('inf')"
 
-LEDGER_COLUMNS = {
-    "sales": "bigint",
-    "counted_sales": "bigint",
-    "units": "bigint",
-    "priced_sales": "bigint",
-    "whole_cents": "double",
-    "cent_fractions": "double",
-    "outsized_sales": "bigint",
-    "outsized_revenue": "double",
-    "unbounded_above": "bigint",
-    "unbounded_below": "bigint",
+# Each column's type, what a sale adds to it, and when. NaN counts as the sum of both infinities.
+_ENTRY = {
+    "transaction_count": ("bigint", "1", "true"),
+    "total_units": ("bigint", "quantity", "quantity IS NOT NULL"),
+    "counted_sales": ("bigint", "1", "quantity IS NOT NULL"),
+    "priced_sales": ("bigint", "1", "amount IS NOT NULL"),
+    "whole_cents": ("double", "rint(amount * 100)", _ORDINARY),
+    "cent_fractions": ("double", "amount - rint(amount * 100) / 100", _ORDINARY),
+    "outsized_sales": ("bigint", "1", _OUTSIZED),
+    "outsized_revenue": ("double", "amount", _OUTSIZED),
+    "unbounded_above": ("bigint", "1", "isnan(amount) OR amount = double('inf')"),
+    "unbounded_below": ("bigint", "1", "isnan(amount) OR amount = double('-inf')"),
 }
+_TOTAL_UNITS = "IF(counted_sales > 0, total_units, NULL)"
+_TOTAL_REVENUE = """CASE
+    WHEN unbounded_above > 0 AND unbounded_below > 0 THEN double('nan')
+    WHEN unbounded_above > 0 THEN double('inf')
+    WHEN unbounded_below > 0 THEN double('-inf')
+    WHEN priced_sales > 0
+        THEN whole_cents / 100 + cent_fractions + IF(outsized_sales > 0, outsized_revenue, 0)
+    END"""
+
+LEDGER_COLUMNS = {name: kind for name, (kind, _, _) in _ENTRY.items()}
 
-_OUTSIZED = 1e11
-_INFINITY = float("inf")
 
+def ledger_entries(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One entry per signed sale: booked if it enters, taken back if it leaves."""
+    entry = (
+        f"IF({when}, CAST({value} AS {kind}) * {SIGN}, 0) AS {name}"
+        for name, (kind, value, when) in _ENTRY.items()
+    )
+    return sales.selectExpr("*", "quantity * unit_price AS amount").selectExpr(*keys, *entry)
 
-def ledger_entry(sign: Column) -> list[Column]:
-    """The ledger columns of a row's sale: booked for a ``sign`` of 1, taken back for -1."""
-    value = amount()
-    cents = F.rint(value * 100)
-    ordinary = F.abs(value) < _OUTSIZED
-    outsized = ~ordinary & is_finite(value)
-    entry = {
-        "sales": F.lit(1),
-        "counted_sales": F.isnotnull("quantity"),
-        "units": F.col("quantity"),
-        "priced_sales": value.isNotNull(),
-        "whole_cents": F.when(ordinary, cents),
-        "cent_fractions": F.when(ordinary, value - cents / 100),
-        "outsized_sales": outsized,
-        "outsized_revenue": F.when(outsized, value),
-        # NaN counts as both infinities, which is what their sum comes to.
-        "unbounded_above": F.isnan(value) | (value == _INFINITY),
-        "unbounded_below": F.isnan(value) | (value == -_INFINITY),
-    }
-    return [
-        (F.coalesce(entry[name].cast(kind), F.lit(0)) * sign).alias(name)
-        for name, kind in LEDGER_COLUMNS.items()
-    ]
 
+def add_up(keys: Sequence[str], *ledgers: DataFrame) -> DataFrame:
+    """Combine ledgers and entries into one row per key."""
+    parts = (ledger.selectExpr(*keys, *LEDGER_COLUMNS) for ledger in ledgers)
+    sums = reduce(DataFrame.union, parts).groupBy(*keys).sum(*LEDGER_COLUMNS)
+    return sums.toDF(*keys, *LEDGER_COLUMNS)
 
-def ledger_sums() -> list[Column]:
-    """Aggregates that combine ledger rows."""
-    return [F.sum(name).alias(name) for name in LEDGER_COLUMNS]
 
+def with_totals(ledger: DataFrame) -> DataFrame:
+    """Work out ``total_revenue``. Like ``total_units``, it is null where no sale has a value."""
+    totals = {"total_revenue": F.expr(_TOTAL_REVENUE), "total_units": F.expr(_TOTAL_UNITS)}
+    return ledger.withColumns(totals)
 
-def ledger_totals() -> list[Column]:
-    """The sales totals that a ledger row stands for. Sums without values are null."""
-    above, below = F.col("unbounded_above") > 0, F.col("unbounded_below") > 0
-    outsized = F.when(F.col("outsized_sales") > 0, F.col("outsized_revenue")).otherwise(0.0)
-    finite = F.col("whole_cents") / 100 + F.col("cent_fractions") + outsized
-    revenue = (
-        F.when(above & below, float("nan"))
-        .when(above, _INFINITY)
-        .when(below, -_INFINITY)
-        .when(F.col("priced_sales") > 0, finite)
-    )
-    return [
-        revenue.alias("total_revenue"),
-        F.when(F.col("counted_sales") > 0, F.col("units")).alias("total_units"),
-        F.col("sales").alias("transaction_count"),
-    ]
+
+def balance(keys: Sequence[str], *ledgers: DataFrame) -> DataFrame:
+    """The combined ledger with its totals. A key that has lost its last sale vanishes."""
+    return with_totals(add_up(keys, *ledgers).where("transaction_count > 0"))

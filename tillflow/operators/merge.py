@@ -1,44 +1,70 @@
-"""The two ways to merge a batch of events into the rows that a state table holds for them.
+"""Merge a batch of events into a state table, in the two steps of a SQL ``MERGE``.
 
-Both take the held rows, the batch's accepted events and the tie-break column, and return the rows to
-hold from now on. Applying the same batch twice in a row changes nothing with either.
+:func:`match_events` joins the batch to the stored rows, and :func:`merge_changes` decides what
+leaves and enters the table. Merging a batch twice in a row leaves the table as it is.
 """
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from tillflow.functions.position import POSITION
+from tillflow.operators.changes import SIGN
 from tillflow.operators.resolve import latest_events, without_voids
+from tillflow.schema import DELETE
 
-Merge = Callable[[DataFrame, DataFrame, str], DataFrame]
 
+@dataclass(frozen=True)
+class MergeMode:
+    """When a batch's event ``applies``, as SQL over it and the stored row ``held``."""
 
-def _shaped_like(held: DataFrame, events: DataFrame) -> DataFrame:
-    """The events with exactly the table's columns; those that they do not carry are null."""
-    return events.unionByName(held.limit(0), allowMissingColumns=True).select(*held.columns)
+    applies: str
+    keeps_voids: bool
 
 
-def highest_sequence_wins(held: DataFrame, events: DataFrame, tie_break: str) -> DataFrame:
-    """Keep each transaction's latest event, whichever batch brought it.
+# Keeps each transaction's latest event, whichever batch brought it. Voids stay as tombstones, so a
+# stale event cannot revive a sale. The order of batches, their split and replays do not matter.
+HIGHEST_SEQUENCE_WINS = MergeMode(
+    applies=f"""held.op_seq IS NULL
+        OR op_seq > held.op_seq
+        OR op_seq = held.op_seq AND {POSITION} < held.{POSITION}""",
+    keeps_voids=True,
+)
 
-    Voids stay as tombstones, so that a stale event cannot revive a sale. The result is a maximum
-    under a total order, so the order of batches, their split and replays make no difference.
-    """
-    return latest_events(held.unionByName(_shaped_like(held, events)), tie_break)
+# Trusts that batches come in order, so a stale event in a later batch overwrites or revives a sale.
+LAST_BATCH_WINS = MergeMode(applies="true", keeps_voids=False)
+
+MERGE_MODES = {"highest_sequence_wins": HIGHEST_SEQUENCE_WINS, "last_batch_wins": LAST_BATCH_WINS}
 
 
-def last_batch_wins(held: DataFrame, events: DataFrame, tie_break: str) -> DataFrame:
-    """Delete, replace or insert by transaction, trusting that batches come in order.
+def match_events(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each transaction's latest accepted event, with its stored row, if any, as the struct ``held``.
 
-    This is a plain SQL ``MERGE``. It keeps no tombstones, so a stale event in a later batch
-    overwrites or revives a sale.
+    The events take on the table's columns; those that they do not carry are null.
     """
-    changes = latest_events(_shaped_like(held, events), tie_break)
-    untouched = held.join(changes, "transaction_id", "left_anti")
-    return without_voids(changes).unionByName(untouched)
+    shaped = events.unionByName(stored.limit(0), allowMissingColumns=True).select(*stored.columns)
+    held = stored.selectExpr("transaction_id", "struct(*) AS held")
+    # Resolving leaves the batch partitioned and sorted by transaction, which a merge join reuses.
+    return latest_events(shaped, POSITION).join(held.hint("merge"), "transaction_id", "left")
+
+
+def merge_changes(matched: DataFrame, mode: MergeMode) -> DataFrame:
+    """The signed rows that matched events take out of the table and put into it."""
+    columns = [name for name in matched.columns if name != "held"]
+    changes = (
+        matched.where(mode.applies)
+        .selectExpr("*", f"explode(IF(held IS NULL, array(1), array(-1, 1))) AS {SIGN}")
+        .selectExpr(SIGN, *(f"IF({SIGN} > 0, `{c}`, held.`{c}`) AS `{c}`" for c in columns))
+    )
+    return changes if mode.keeps_voids else changes.where(f"{SIGN} < 0 OR op != '{DELETE}'")
 
 
-MERGE_MODES: dict[str, Merge] = {
-    "highest_sequence_wins": highest_sequence_wins,
-    "last_batch_wins": last_batch_wins,
-}
+def label_changes(changes: DataFrame) -> DataFrame:
+    """One merge as readers of live sales see it, with a ``change_type`` in place of the sign."""
+    images = F.count("*").over(Window.partitionBy("transaction_id"))
+    change_type = f"""IF(_images = 2,
+        IF({SIGN} > 0, 'update_after', 'update_before'),
+        IF({SIGN} > 0, 'insert', 'delete')) AS change_type"""
+    live = without_voids(changes).withColumn("_images", images)
+    return live.selectExpr(change_type, f"* EXCEPT ({SIGN}, _images)")

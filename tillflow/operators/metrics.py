@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import amount, to_cents
 from tillflow.functions.time import floor_time, micros, shift_time
-from tillflow.schema import METRICS_COLUMNS, TOTALS_COLUMNS
+from tillflow.schema import METRICS_COLUMNS, METRICS_KEY, TOTALS_COLUMNS
 
 DEFAULT_WINDOW = timedelta(minutes=5)
 
@@ -26,19 +26,16 @@ def combined_totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in TOTALS_COLUMNS]
 
 
-def _with_window_end(groups: DataFrame, length: timedelta) -> DataFrame:
-    ended = groups.withColumn("window_end", shift_time("window_start", length))
-    return ended.select(*METRICS_COLUMNS)
-
-
 def window_metrics(sales: DataFrame, length: timedelta = DEFAULT_WINDOW) -> DataFrame:
     """Totals of live sales per store and tumbling window. Sales without a time lie in none."""
-    groups = (
-        sales.where(F.col("event_ts").isNotNull())
-        .groupBy(floor_time("event_ts", length).alias("window_start"), "store_id")
+    return (
+        sales.where("event_ts IS NOT NULL")
+        .withColumn("window_start", floor_time("event_ts", length))
+        .groupBy(*METRICS_KEY)
         .agg(*sales_totals())
+        .withColumn("window_end", shift_time("window_start", length))
+        .select(*METRICS_COLUMNS)
     )
-    return _with_window_end(groups, length)
 
 
 def with_rounded_revenue(metrics: DataFrame) -> DataFrame:
@@ -55,9 +52,3 @@ def spread_over_sliding_windows(panes: DataFrame, length: timedelta, slide: time
     return panes.withColumn("window_start", F.explode(starts)).withColumn(
         "window_start", F.timestamp_micros("window_start")
     )
-
-
-def combine_windows(parts: DataFrame, length: timedelta) -> DataFrame:
-    """Add up partial totals that share a store and a ``window_start``."""
-    groups = parts.groupBy("window_start", "store_id").agg(*combined_totals())
-    return _with_window_end(groups, length)

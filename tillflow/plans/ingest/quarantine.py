@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.position import arrival_no_of
+from tillflow.functions.position import arrival_no
+from tillflow.operators.changes import SIGN
 from tillflow.operators.validation import accepted, rejected
 from tillflow.schema import EVENT_COLUMNS
 from tillflow.sources.feed import as_source_events
@@ -11,7 +12,6 @@ from tillflow.sources.tables import read_feed
 from tillflow.storage.scratch import output_folder
 from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming.sales import SalesJob
-from tillflow.streaming.state import replaced_rows
 
 
 def quarantine_bad_events(
@@ -27,10 +27,12 @@ def quarantine_bad_events(
 
 def repair_and_replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair quarantined events, merge them, and list those that now stand in the state."""
-    job = SalesJob(spark, output_folder(spark), small_table_rows=0)
+    job = SalesJob(spark, output_folder(spark))
     job.bootstrap(as_source_events(read_feed(spark, data_dir)))
-    return replaced_rows(job.replay_quarantine()).select(
-        arrival_no_of("new").alias("arrival_no"),
-        *(F.col(f"new.{name}") for name in EVENT_COLUMNS),
-        arrival_no_of("old").alias("replaced_arrival_no"),
+    changes = job.replay_quarantine()
+    repaired = changes.where(F.col(SIGN) > 0).withColumn("arrival_no", arrival_no())
+    replaced = changes.where(F.col(SIGN) < 0).select(
+        "transaction_id", arrival_no().alias("replaced_arrival_no")
     )
+    both = repaired.join(replaced, "transaction_id", "left")
+    return both.select("arrival_no", *EVENT_COLUMNS, "replaced_arrival_no")

@@ -9,8 +9,9 @@ from tillflow.schema import EVENT_COLUMNS, TOPIC_RECORD_COLUMNS
 from tillflow.sources.files import read_event_files
 from tillflow.sources.replay import restore_files
 from tillflow.sources.tables import read_change_records, read_table
+from tillflow.storage.commits import Table
 from tillflow.storage.scratch import output_folder, scratch_folder
-from tillflow.storage.warehouse import Table, Warehouse
+from tillflow.storage.warehouse import Warehouse
 
 
 def restore_landing_folder(spark: SparkSession, data_dir: str) -> str:
@@ -43,7 +44,7 @@ def compact_topic_by_key(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Shrink the topic dump to a ``snapshot`` table, divided by topic, for new consumers."""
-    snapshot = Table(TOPIC_RECORD_COLUMNS, partition_by="topic")
+    snapshot = Table(TOPIC_RECORD_COLUMNS, partition_by=["topic"])
     tables = Warehouse(spark, output_folder(spark, output_dir), {"snapshot": snapshot})
     compacted = compact_records(read_table(spark, data_dir, "till_topic_records"))
     # Folder names cannot tell an empty topic from null, and a topic is never null.

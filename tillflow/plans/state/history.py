@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from tillflow.functions.events import is_live, is_void, latest_of
 from tillflow.functions.money import to_cents
 from tillflow.functions.time import floor_time
-from tillflow.operators.ledger import LEDGER_COLUMNS, ledger_entry, ledger_sums, ledger_totals
+from tillflow.operators.changes import SIGN
+from tillflow.operators.ledger import LEDGER_COLUMNS, add_up, ledger_entries, with_totals
 from tillflow.operators.metrics import DEFAULT_WINDOW
 from tillflow.operators.ordered import with_next
 from tillflow.operators.resolve import latest_events, transaction_versions, with_held_event
 from tillflow.operators.validation import accepted
-from tillflow.schema import EVENT_COLUMNS, SALE_FIELDS
+from tillflow.schema import EVENT_COLUMNS, METRICS_KEY, SALE_FIELDS
 from tillflow.sources.tables import read_feed
 from tillflow.storage.scratch import output_folder
 from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming.outputs import STATE_CHANGES, ChangeFeedJob
 
+_BATCH_WINDOW = ("batch_no", *METRICS_KEY)
+
 
 def version_history(feed: DataFrame) -> DataFrame:
     """Every version of every transaction, valid from its own time to that of the next version."""
@@ -85,34 +88,25 @@ def _ledger_movements(feed: DataFrame, window: timedelta) -> DataFrame:
     sale = ["op", "event_ts", "store_id", "quantity", "unit_price"]
     changes = with_held_event(latest_events(accepted(feed), per=["batch_no"]), *sale)
     postings = F.array(
-        F.struct(F.lit(1).alias("sign"), *sale),
-        F.struct(F.lit(-1).alias("sign"), *(f"held.{name}" for name in sale)),
-    )
-    return (
-        changes.where("applies")
-        .select("batch_no", F.inline(postings))
-        .where(is_live())
-        .withColumn("window_start", floor_time("event_ts", window))
-        .select("batch_no", "window_start", "store_id", *ledger_entry(F.col("sign")))
-        .groupBy("batch_no", "window_start", "store_id")
-        .agg(*ledger_sums())
+        F.struct(F.lit(1).alias(SIGN), *sale),
+        F.struct(F.lit(-1).alias(SIGN), *(f"held.{name}" for name in sale)),
     )
+    sales = changes.where("applies").select("batch_no", F.inline(postings)).where(is_live())
+    placed = sales.withColumn("window_start", floor_time("event_ts", window))
+    return add_up(_BATCH_WINDOW, ledger_entries(placed, _BATCH_WINDOW))
 
 
 def find_restatements(feed: DataFrame, window: timedelta = DEFAULT_WINDOW) -> DataFrame:
     """Each change that a batch made to a store window that already had sales."""
-    group = ["batch_no", "window_start", "store_id"]
-    by_batch = Window.partitionBy("window_start", "store_id").orderBy("batch_no")
+    by_batch = Window.partitionBy(*METRICS_KEY).orderBy("batch_no")
     figures = F.struct(
         F.col("transaction_count").alias("count"),
         F.zeroifnull("total_units").alias("units"),
         to_cents(F.zeroifnull("total_revenue")).alias("revenue"),
     )
-    compared = (
-        _ledger_movements(feed, window)
-        .select(*group, *(F.sum(name).over(by_batch).alias(name) for name in LEDGER_COLUMNS))
-        .select(*group, *ledger_totals())
-        .select(*group, figures.alias("new"), F.lag(figures).over(by_batch).alias("old"))
+    so_far = {name: F.sum(name).over(by_batch) for name in LEDGER_COLUMNS}
+    compared = with_totals(_ledger_movements(feed, window).withColumns(so_far)).select(
+        *_BATCH_WINDOW, figures.alias("new"), F.lag(figures).over(by_batch).alias("old")
     )
     old_and_new = [
         F.col(f"{side}.{figure}").alias(f"{side}_{figure}")
@@ -120,7 +114,7 @@ def find_restatements(feed: DataFrame, window: timedelta = DEFAULT_WINDOW) -> Da
         for side in ("old", "new")
     ]
     restated = compared.where((F.col("old.count") > 0) & (F.col("old") != F.col("new")))
-    return restated.select(*group, *old_and_new)
+    return restated.select(*_BATCH_WINDOW, *old_and_new)
 
 
 def metrics_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

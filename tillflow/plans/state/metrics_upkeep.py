@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tillflow.functions.time import utc_day
 from tillflow.operators.metrics import DEFAULT_WINDOW, window_metrics
 from tillflow.operators.resolve import live_sales
-from tillflow.schema import METRICS_COLUMNS
+from tillflow.schema import METRICS_COLUMNS, METRICS_KEY
 from tillflow.sources.tables import read_feed, read_table
+from tillflow.storage.commits import Table
 from tillflow.storage.scratch import output_folder
-from tillflow.storage.warehouse import Table, Warehouse
-from tillflow.streaming.metrics import METRICS, WindowMetricsJob
+from tillflow.storage.warehouse import Warehouse
+from tillflow.streaming.metrics import METRICS, WindowMetricsJob, current_metrics
 
 log = logging.getLogger(__name__)
 
@@ -35,14 +36,14 @@ def incremental_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     job = WindowMetricsJob(spark, output_folder(spark), small_table_rows=0)
     job.adopt(read_table(spark, data_dir, "opening_state"))
     job.process_history(read_feed(spark, data_dir))
-    return job.tables.read(METRICS)
+    return current_metrics(job.tables.snapshot())
 
 
 class MetricsByDay:
     """A published metrics table that is divided by UTC day, so that days can be rebuilt alone."""
 
     def __init__(self, spark: SparkSession, path: str, window: timedelta = DEFAULT_WINDOW) -> None:
-        table = Table({**METRICS_COLUMNS, "sale_day": "date"}, "sale_day", revisable=True)
+        table = Table(METRICS_COLUMNS | {"sale_day": "date"}, METRICS_KEY, ["sale_day"])
         self.tables = Warehouse(spark, path, {METRICS_BY_DAY: table})
         self.window = window
 
@@ -57,8 +58,9 @@ class MetricsByDay:
         def chosen_days(metrics: DataFrame) -> DataFrame:
             return metrics.where(F.col("sale_day").between(first_day, last_day))
 
+        rebuilt = chosen_days(self._compute(feed))
         with self.tables.transaction() as change:
-            change.replace_where(METRICS_BY_DAY, chosen_days(self._compute(feed)), chosen_days)
+            change.rewrite(METRICS_BY_DAY, lambda outdated: rebuilt, chosen_days)
 
     def read(self) -> DataFrame:
         """The metrics of all days."""

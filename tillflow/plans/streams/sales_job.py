@@ -1,7 +1,9 @@
 """The sales job on each of its sources, and rehearsals of what operators do to it."""
 
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import UTC, datetime
+from itertools import chain, islice
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +14,8 @@ from tillflow.sources.replay import TIME_SLICES, Deliveries, time_slice
 from tillflow.sources.tables import read_feed, read_table
 from tillflow.storage.scratch import output_folder
 from tillflow.storage.warehouse import Snapshot
-from tillflow.streaming.metrics import METRICS
-from tillflow.streaming.replay import replay_feed, replay_files, replay_records
+from tillflow.streaming.metrics import current_metrics
+from tillflow.streaming.replay import replay_feed, replay_files, replay_records, run_during
 from tillflow.streaming.sales import PROGRESS, SalesJob
 from tillflow.streaming.state import current_sales
 
@@ -35,12 +37,12 @@ def _run_on_topic(spark: SparkSession, data_dir: str, root: str) -> Snapshot:
 
 def file_stream_sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics table after streaming the landing folder, one file per trigger."""
-    return _run_on_files(spark, data_dir, output_folder(spark)).read(METRICS)
+    return current_metrics(_run_on_files(spark, data_dir, output_folder(spark)))
 
 
 def topic_stream_sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics table after streaming the records of the change topic."""
-    return _run_on_topic(spark, data_dir, output_folder(spark)).read(METRICS)
+    return current_metrics(_run_on_topic(spark, data_dir, output_folder(spark)))
 
 
 def shard_stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,22 +72,27 @@ def rehearse_restart(feed: DataFrame, root: str, failing_batch: int | None = Non
     """
     spark, profile = feed.sparkSession, load_profile("received-feed", root)
 
-    def fail(batch_id: int) -> None:
-        raise PlannedFailure(f"restart drill in batch {batch_id}")
+    def run(arrivals: Iterator[object]) -> Snapshot:
+        job = SalesJob.for_profile(spark, profile)
+        run_during(job, profile.source, profile.checkpoint_path, arrivals)
+        return job.tables.snapshot()
 
-    job = SalesJob.for_profile(spark, profile)
     with Deliveries(feed, F.col("batch_no"), profile.source.path) as deliveries:
-        failing_batch = len(deliveries.numbers) // 2 if failing_batch is None else failing_batch
-        for batch_id, _ in enumerate(deliveries):
-            if batch_id == failing_batch:
-                try:
-                    job.drain(profile.source, profile.checkpoint_path, after_batch=fail)
-                except StreamingQueryException as error:
-                    if PlannedFailure.__name__ not in str(error):
-                        raise
-                job = SalesJob.for_profile(spark, profile)
-            job.drain(profile.source, profile.checkpoint_path)
-    return job.tables.snapshot()
+        arrivals = iter(deliveries)
+        if deliveries.numbers:
+            middle = len(deliveries.numbers) // 2
+            try:
+                run(_failing_in(middle if failing_batch is None else failing_batch, arrivals))
+            except StreamingQueryException as error:
+                if PlannedFailure.__name__ not in str(error):
+                    raise
+        # The restarted job begins with the interrupted batch, for which nothing new has to arrive.
+        return run(chain([None], arrivals))
+
+
+def _failing_in(batch_id: int, arrivals: Iterator[int]) -> Iterator[int]:
+    yield from islice(arrivals, batch_id + 1)
+    raise PlannedFailure(f"restart drill in batch {batch_id}")
 
 
 def stream_restart_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +116,7 @@ def topic_stream_start_at_latest(
     ):
         backlog.release_all()
         job.drain(source, profile.checkpoint_path)
-        for _ in deliveries:
-            job.drain(source, profile.checkpoint_path)
+        run_during(job, source, profile.checkpoint_path, iter(deliveries))
     return current_sales(job.tables.snapshot())
 
 
@@ -126,7 +132,7 @@ def merge_with_added_field(
     phase = F.when(F.col("broker_ts") < widened_at, -TIME_SLICES).otherwise(0)
     delivery = time_slice(records, "broker_ts") + phase
     with Deliveries(records, delivery, profile.source.path) as deliveries:
-        for number in deliveries:
-            job = old_job if number < 0 else new_job
-            job.drain(profile.source, profile.checkpoint_path)
+        arrivals, earlier = iter(deliveries), sum(number < 0 for number in deliveries.numbers)
+        run_during(old_job, profile.source, profile.checkpoint_path, islice(arrivals, earlier))
+        run_during(new_job, profile.source, profile.checkpoint_path, arrivals)
     return current_sales(new_job.tables.snapshot())

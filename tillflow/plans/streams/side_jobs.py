@@ -39,7 +39,7 @@ def stream_finalized_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rolling_hour_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's sales of the last 60 minutes, advancing every 5 minutes."""
     job = metrics.RollingSalesJob(spark, output_folder(spark))
-    return replay_feed(job, read_feed(spark, data_dir)).read(metrics.ROLLING_METRICS)
+    return metrics.current_metrics(replay_feed(job, read_feed(spark, data_dir)))
 
 
 def stream_running_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def stream_category_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame
     """The live board of each hour's three leading product categories across the chain."""
     products = read_table(spark, data_dir, "products")
     job = metrics.CategoryLeaderboardJob(spark, output_folder(spark), products=products)
-    return replay_feed(job, read_feed(spark, data_dir)).read(metrics.LEADERBOARD)
+    return metrics.current_leaders(replay_feed(job, read_feed(spark, data_dir)))
 
 
 def stream_match_voids_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import timedelta
 from importlib.resources import files
 from pathlib import Path
 
-from tillflow.operators.merge import MERGE_MODES, Merge
+from tillflow.operators.merge import MERGE_MODES, MergeMode
 from tillflow.schema import EVENT_COLUMNS, Columns
 from tillflow.sources.base import EventSource
 from tillflow.sources.feed import ReceivedFeed
@@ -38,7 +38,7 @@ class Profile:
     checkpoint_path: str
     window: timedelta
     trigger_interval: timedelta
-    merge: Merge
+    merge_mode: MergeMode
     columns: Columns
 
 
@@ -73,7 +73,7 @@ def load_profile(name: str, root: str, file: str | None = None) -> Profile:
         checkpoint_path=located(settings.pop("checkpoint_path")),
         window=parse_length(settings.pop("window", "5 minutes")),
         trigger_interval=parse_length(settings.pop("trigger_interval", "10 seconds")),
-        merge=_choose("merge mode", merge_mode, MERGE_MODES),
+        merge_mode=_choose("merge mode", merge_mode, MERGE_MODES),
         columns=EVENT_COLUMNS | settings.pop("added_fields", {}),
     )
     if settings:

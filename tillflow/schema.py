@@ -89,6 +89,7 @@ METRICS_COLUMNS = {
     "window_end": "timestamp",
     "store_id": "string",
 } | TOTALS_COLUMNS
+METRICS_KEY = ("window_start", "store_id")
 
 
 def ddl(columns: Columns) -> str:

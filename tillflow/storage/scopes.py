@@ -1,97 +1,66 @@
-"""Narrow a large stored table to the keys or windows that one batch touches.
+"""Narrow a large stored table to the ids or windows that one batch touches.
 
-The touched keys are measured first. Their value ranges become a filter that reaches the Parquet scan
-and skips the files of other periods. If their size is within the limit they are broadcast, and the
-table is not shuffled; beyond it, they meet the table in an ordinary shuffle join.
+The touched keys are measured first. Their value ranges become a filter that reaches the Parquet
+scan and skips the files of other periods. The rest is matched against the keys' 64-bit hashes.
+While these are few enough they are broadcast, and the table is not shuffled; beyond that, they meet
+it in an ordinary shuffle join.
+
+A scope lets every wanted row through. Should two hashes collide, it lets through one key too many,
+whose rows are then merely rewritten as they are.
 """
 
-from datetime import timedelta
 from functools import reduce
 from operator import or_
-from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillflow.functions.time import floor_time, micros, utc_day
-from tillflow.operators.joins import join_null_safe
+from tillflow.functions.time import utc_day
 from tillflow.storage.warehouse import Scope, Transaction
 
-BROADCAST_BYTES = 64 << 20
-MAX_RANGES = 64
+# Hashes have a fixed width, so their number bounds the broadcast to some 100 MB.
+BROADCAST_KEYS = 2_000_000
+MAX_RANGES = 128
+
 
-_BYTES_PER_ROW = 48
+def _ranges(keys: DataFrame, value: Column, cluster: Column) -> list[Row]:
+    """The ``low`` and ``high`` value and number of ``keys`` per cluster; overall if too many."""
+    figures = F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("keys")
+    ranges = keys.groupBy(cluster).agg(*figures).take(MAX_RANGES + 1)
+    return ranges if len(ranges) <= MAX_RANGES else keys.agg(*figures).collect()
 
 
-def _measure(
-    keys: DataFrame, value: Column, cluster: Column
-) -> tuple[DataFrame, list[tuple[Any, Any]] | None]:
-    """The keys, marked for broadcast if small, and the range of ``value`` in each ``cluster``."""
-    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in keys.dtypes if kind == "string"]
-    clusters = (
-        keys.groupBy(cluster)
-        .agg(
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-            F.sum(sum(texts, F.lit(_BYTES_PER_ROW))).alias("size"),
-        )
-        .take(MAX_RANGES + 1)
-    )
-    if len(clusters) > MAX_RANGES:
-        return keys, None
-    if sum(row.size for row in clusters) <= BROADCAST_BYTES:
-        keys = F.broadcast(keys)
-    return keys, [(row.low, row.high) for row in clusters]
+def _matching(keys: DataFrame, ranges: list[Row], in_range: Column) -> Scope:
+    key_hash = F.xxhash64(*keys.columns)
+    wanted = keys.select(key_hash.alias("_wanted"))
+    few = sum(row["keys"] for row in ranges) <= BROADCAST_KEYS
+    wanted = F.broadcast(wanted) if few else wanted.hint("merge")
+    is_wanted = key_hash == F.col("_wanted")
+    return lambda rows: rows.where(in_range).join(wanted, is_wanted, "left_semi")
 
 
-def key_scope(change: Transaction, table: str, touching: DataFrame) -> Scope:
+def id_scope(change: Transaction, table: str, touching: DataFrame) -> Scope:
     """The rows of ``table`` whose ``lookup_id`` occurs in ``touching``.
 
     Ids mostly rise with time. Those above all stored ones cannot match and are left out, so that
     only late changes are looked up. Any other ids give the same result, just more slowly.
     """
-    key, highest = change.highest_id(table)
-    wanted = change.cached(touching.select(key).where(F.col(key) <= highest).distinct())
+    name, highest = change.highest_id(table)
+    key = F.col(name)
+    ids = change.cached(touching.select(key).where(key <= highest).distinct())
     # Stray ids tend to have another length, and so do not widen the range of the proper ones.
-    keys, ranges = _measure(wanted, F.col(key), F.length(key))
-
-    def narrow(rows: DataFrame) -> DataFrame:
-        if ranges is not None:
-            tests = (F.col(key).between(low, high) for low, high in ranges)
-            rows = rows.where(reduce(or_, tests, F.lit(False)))
-        return rows.join(keys, key, "left_semi").select(*rows.columns)
-
-    return narrow
-
-
-class TouchedWindows:
-    """Tumbling windows given by their ``window_start`` and any further grouping columns."""
-
-    def __init__(self, change: Transaction, windows: DataFrame, length: timedelta) -> None:
-        placed = windows.withColumnRenamed("window_start", "_window").dropna(subset="_window")
-        self._length = length
-        self._windows, self._ranges = _measure(
-            change.cached(placed.distinct()), F.unix_micros("_window"), utc_day("_window")
-        )
-
-    def scope(self, time: str) -> Scope:
-        """The rows whose column ``time`` and grouping columns fall in one of the windows."""
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            nearby = rows.where(self.within_reach(time, self._length))
-            placed = nearby.withColumn("_window", floor_time(time, self._length))
-            inside = join_null_safe(placed, self._windows, self._windows.columns, "left_semi")
-            return inside.drop("_window")
-
-        return narrow
-
-    def within_reach(self, time: str, reach: timedelta) -> Column:
-        """A coarse scan filter that passes all times less than ``reach`` after a window's start."""
-        if self._ranges is None:
-            return F.lit(True)
-        tests = [
-            f"`{time}` >= timestamp_micros({first_start}) "
-            f"AND `{time}` < timestamp_micros({last_start + micros(reach)})"
-            for first_start, last_start in self._ranges
-        ]
-        return F.expr(" OR ".join(tests) or "false")
+    ranges = _ranges(ids, key, F.length(key))
+    tests = (key.between(row.low, row.high) for row in ranges)
+    return _matching(ids, ranges, reduce(or_, tests, F.lit(False)))
+
+
+def window_scope(change: Transaction, touched: DataFrame) -> Scope:
+    """The rows that agree with a row of ``touched``, whose first column is a window's start."""
+    start = touched.columns[0]
+    windows = change.cached(touched.distinct())
+    ranges = _ranges(windows, F.unix_micros(start), utc_day(start))
+    tests = [
+        f"`{start}` BETWEEN timestamp_micros({row.low}) AND timestamp_micros({row.high})"
+        for row in ranges
+    ]
+    return _matching(windows, ranges, F.expr(" OR ".join(tests) or "false"))

@@ -1,48 +1,42 @@
 """A folder of Parquet tables that change together or not at all.
 
-Every write is an ordinary Spark write into a new *segment* folder of its table, and nothing is
-overwritten. A transaction ends by publishing one small numbered *commit* file that lists the segments
-of all tables. Readers follow the newest commit, so they never see a half-written table, nor metrics
-that disagree with the state::
+Every write is an ordinary Spark write into a new subfolder of its table. A transaction ends by
+publishing one small commit file that lists the subfolders in use. Readers follow the newest commit,
+so they never see a half-written table, nor metrics that disagree with the state::
 
     root/_commits/000000000042.json
-    root/state/segment=9f2c.../part-00000-....parquet
+    root/state/write=000000000042.003-9f2c.../sign=1/part-00000-....parquet
 
-To change a few rows of a large table, a transaction stores the old rows as *withdrawn* and the new
-ones beside them. Readers anti-join the two, and segments are folded together as they pile up, so the
-cost of writing follows the size of the change and not that of the table.
-
-There is one writer at a time; any number of readers may run beside it.
+A large table is updated by appending signed changes, which readers net out with an anti join and
+which are compacted as they pile up. The cost of a write thus follows the size of the change and not
+that of the table. There is one writer at a time; any number of readers may run beside it.
 """
 
-import json
 from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from copy import deepcopy
+from dataclasses import replace
 from functools import partial
-from operator import itemgetter
-from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.concurrency import run_together
+from tillflow.operators.changes import SIGN, entering, leaving, net_effect, still_present
 from tillflow.schema import Columns, ddl
+from tillflow.storage.commits import Commit, Part, Table, newest_commit, publish_commit
 from tillflow.storage.filesystem import Folder, OwnFolder
 
+# Picks the rows of a table that matter, judging each row by its own values.
 Scope = Callable[[DataFrame], DataFrame]
-"""Picks the rows of a table that matter, judging each row by its own values."""
 
-# Withdrawn row ids have a fixed width, so their number bounds the broadcast to some 50 MB.
-BROADCAST_WITHDRAWALS = 1_000_000
-SEGMENTS_PER_FOLD = 16
+PARTS_PER_COMPACTION = 24
 KEPT_COMMITS = 100
 
-_COMMITS = "_commits"
-_ROW_ID = {"_write_id": "string", "_row_no": "bigint"}
+_WRITE = "write"
 _WRITE_OPTIONS = {
-    # The commit file, not a marker in the folder, says whether a segment is complete.
+    # The commit file, not a marker in the folder, says whether a write is complete.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # Smaller row groups let lookups by key or time skip more of a file.
     "parquet.block.size": str(16 << 20),
@@ -53,103 +47,52 @@ class TableExistsError(Exception):
     """A table that was to be created is already there."""
 
 
-class Segment(NamedTuple):
-    """The files of one write."""
-
-    folder: str
-    rows: int
-    withdrawn: bool
-    highest_id: str | None
-
-
-@dataclass(frozen=True)
-class Table:
-    """A table's definition.
-
-    Only a ``revisable`` table can be rewritten in part. ``lookup_id`` names the text column by which
-    batches look rows up, if any.
-    """
-
-    columns: Columns
-    partition_by: str | None = None
-    revisable: bool = False
-    lookup_id: str | None = None
-
-
-class Revision(NamedTuple):
-    """The rows in scope before and after a rewrite; ``whole`` if that was the entire table."""
-
-    before: DataFrame
-    after: DataFrame
-    whole: bool
-
-
 class Snapshot:
-    """All tables as one commit left them. ``marks`` are small values committed along with them."""
+    """All tables as one commit left them."""
 
-    def __init__(self, warehouse: "Warehouse", version: int, commit: Mapping[str, Any]) -> None:
-        self.version = version
-        self.marks: dict[str, Any] = dict(commit["marks"])
+    def __init__(self, warehouse: "Warehouse", commit: Commit) -> None:
+        self.version = commit.version
+        self.marks = deepcopy(commit.marks)
         self._warehouse = warehouse
-        self._segments = {
-            name: [Segment(*segment) for segment in segments]
-            for name, segments in commit["segments"].items()
-        }
-        self._tables = {name: Table(**table) for name, table in commit["tables"].items()}
+        self._parts = dict(commit.parts)
+        self._tables = dict(commit.tables)
         for name, declared in warehouse.declared.items():
             self._tables[name] = _widened(name, self._tables.get(name, declared), declared.columns)
 
     def exists(self, name: str) -> bool:
         """Whether the table has been written, if only with no rows."""
-        return name in self._segments
+        return name in self._parts
 
     def row_count(self, name: str) -> int:
         """The number of rows in a table, without reading it."""
-        return sum(-s.rows if s.withdrawn else s.rows for s in self._segments.get(name, []))
+        return sum(part.sign * part.rows for part in self._parts.get(name, []))
 
     def highest_id(self, name: str) -> tuple[str, str | None]:
         """A table's ``lookup_id`` column, and a value that none of its ids exceeds."""
-        ids = (s.highest_id for s in self._segments.get(name, []) if s.highest_id is not None)
+        ids = {part.highest_id for part in self._parts.get(name, [])} - {None}
         return self._tables[name].lookup_id, max(ids, default=None)
 
     def read(self, name: str, scope: Scope | None = None) -> DataFrame:
         """The rows of a table, or those in ``scope``. A declared table starts out empty."""
         if name not in self._tables:
             raise LookupError(f"no table {name!r} in {self._warehouse.folder.path}")
-        return self._net(name, self._segments.get(name, []), scope).drop(*_ROW_ID)
-
-    def folders(self) -> set[str]:
-        """The segment folders that these tables consist of."""
-        return {segment.folder for segments in self._segments.values() for segment in segments}
-
-    def _scan(self, name: str, segments: Sequence[Segment]) -> DataFrame:
+        narrow = scope or (lambda rows: rows)
+        entered, left = _by_sign(self._parts.get(name, []))
+        rows = narrow(self._scan(name, entered))
+        if left:
+            gone = narrow(self._scan(name, left))
+            rows = still_present(rows, gone, self._tables[name].key, _WRITE)
+        return rows.selectExpr(*(f"`{column}`" for column in self._tables[name].columns))
+
+    def _scan(self, name: str, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some parts, with the write and the sign that their folder names tell."""
         table, root = self._tables[name], self._warehouse.folder
-        columns = {**table.columns, **(_ROW_ID if table.revisable else {})}
+        columns = {**table.columns, _WRITE: "string", **({SIGN: "int"} if table.key else {})}
         reader = self._warehouse.spark.read.schema(ddl(columns))
-        if not segments:
+        if not parts:
             return reader.parquet().limit(0)
-        paths = [root / segment.folder for segment in segments]
-        files = reader.option("basePath", root / name).parquet(*paths)
-        return files.select(*columns) if table.partition_by else files.drop("segment")
-
-    def _net(
-        self,
-        name: str,
-        segments: Sequence[Segment],
-        scope: Scope | None = None,
-        withdrawn: bool = False,
-    ) -> DataFrame:
-        """The rows of one kind, added or withdrawn, that no row of the other kind cancels."""
-        narrow = scope or (lambda rows: rows)
-        rows = narrow(self._scan(name, [s for s in segments if s.withdrawn == withdrawn]))
-        opposite = [s for s in segments if s.withdrawn != withdrawn]
-        if not opposite:
-            return rows
-        if sum(s.rows for s in opposite) <= BROADCAST_WITHDRAWALS:
-            cancelled = F.broadcast(self._scan(name, opposite).select(*_ROW_ID))
-        else:
-            cancelled = narrow(self._scan(name, opposite)).select(*_ROW_ID)
-        return rows.join(cancelled, list(_ROW_ID), "left_anti")
+        paths = [_path(table, root / part.folder, part.sign) for part in parts]
+        return reader.option("basePath", root / name).parquet(*paths)
 
 
 class Transaction(Snapshot):
@@ -158,9 +101,10 @@ class Transaction(Snapshot):
     Different tables may be written from different threads.
     """
 
-    def __init__(self, warehouse: "Warehouse", version: int, commit: Mapping[str, Any]) -> None:
-        super().__init__(warehouse, version, commit)
+    def __init__(self, warehouse: "Warehouse", commit: Commit) -> None:
+        super().__init__(warehouse, commit)
         self._cached: list[DataFrame] = []
+        self._last_written: dict[str, list[Part]] = {}
 
     def cached(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` on the executors until the transaction ends. Lost blocks are recomputed."""
@@ -176,9 +120,8 @@ class Transaction(Snapshot):
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. An undeclared table takes its columns from them."""
         if name not in self._warehouse.declared:
-            columns = dict(rows.dtypes)
-            self._tables[name] = replace(self._tables.get(name, Table(columns)), columns=columns)
-        self._segments[name] = self._write_new(name, rows)
+            self._tables[name] = Table(dict(rows.dtypes))
+        self._parts[name] = self._write(name, rows)
 
     def replace_all(self, **tables: DataFrame) -> None:
         """Replace the named tables, writing them side by side."""
@@ -187,83 +130,79 @@ class Transaction(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a declared or existing table."""
-        self._segments[name] = self._segments.get(name, []) + self._write_new(name, rows)
+        self._parts[name] = self._parts.get(name, []) + self._write(name, rows)
+
+    def update(self, name: str, changes: DataFrame) -> None:
+        """Apply signed changes to a keyed table. The leaving rows must be rows of the table."""
+        if not self._tables[name].key:
+            raise ValueError(f"table {name!r} has no key and can only be replaced as a whole")
+        self._parts[name] = self._parts.get(name, []) + self._write(name, changes, signed=True)
 
     def rewrite(
         self, name: str, revise: Callable[[DataFrame], DataFrame], scope: Scope | None = None
-    ) -> Revision:
+    ) -> None:
         """Replace the rows in ``scope``, or all rows, by what ``revise`` makes of them."""
         if scope is None:
-            before = self.read(name)
-            self.replace(name, revise(before))
-            return Revision(before, self.read(name), whole=True)
-        old = self._withdraw(name, scope)
-        new = self._write_new(name, revise(self._scan(name, old).drop(*_ROW_ID)))
-        return self._record(name, old, new)
-
-    def replace_where(self, name: str, rows: DataFrame, scope: Scope | None) -> Revision:
-        """Replace the rows in ``scope``, or all rows, by ``rows``."""
-        if scope is None:
-            return self.rewrite(name, lambda outdated: rows)
-        old, new = run_together(
-            self._warehouse.spark,
-            partial(self._withdraw, name, scope),
-            partial(self._write_new, name, rows),
-        )
-        return self._record(name, old, new)
-
-    def delete(self, name: str, scope: Scope) -> None:
-        """Take the rows in ``scope`` out of a table."""
-        self._record(name, self._withdraw(name, scope), [])
-
-    def _withdraw(self, name: str, scope: Scope) -> list[Segment]:
-        if not self._tables[name].revisable:
-            raise ValueError(f"table {name!r} can only be replaced as a whole")
-        outdated = self._net(name, self._segments.get(name, []), scope)
-        return self._write(name, outdated.hint("rebalance"), withdrawn=True)
-
-    def _record(self, name: str, old: list[Segment], new: list[Segment]) -> Revision:
-        self._segments[name] = self._segments.get(name, []) + old + new
-        before, after = (self._scan(name, segments).drop(*_ROW_ID) for segments in (old, new))
-        return Revision(before, after, whole=False)
-
-    def _write_new(self, name: str, rows: DataFrame) -> list[Segment]:
-        table = self._tables[name]
-        rows = rows.selectExpr(*(f"CAST(`{c}` AS {t}) AS `{c}`" for c, t in table.columns.items()))
-        if table.revisable:
-            write_id = f"{self.version + 1}.{len(self._segments.get(name, []))}"
-            rows = rows.withColumns(
-                {"_write_id": F.lit(write_id), "_row_no": F.monotonically_increasing_id()}
-            )
-        return self._write(name, rows)
-
-    def _write(self, name: str, rows: DataFrame, withdrawn: bool = False) -> list[Segment]:
-        """Write one segment; the list is empty if there were no rows."""
-        table, folder = self._tables[name], self._warehouse.reserve_segment(name)
-        divided_by = [table.partition_by] if table.partition_by else []
-        if divided_by:
+            self.replace(name, revise(self.read(name)))
+        else:
+            held = self.read(name, scope).hint("rebalance")
+            revised = self._conform(name, revise(held))
+            self.update(name, leaving(held).unionByName(entering(revised)))
+
+    def last_written(self, name: str) -> DataFrame:
+        """What this transaction last wrote to a table, read back; signed if the table has a key."""
+        return self._scan(name, self._last_written[name]).drop(_WRITE)
+
+    def release(self) -> None:
+        """Free the cached rows."""
+        while self._cached:
+            self._cached.pop().unpersist()
+
+    def compact(self) -> None:
+        """Rewrite each table's many small parts as one."""
+        for name, parts in self._parts.items():
+            start = _first_small_part(parts)
+            if len(parts) - start >= PARTS_PER_COMPACTION:
+                entered, left = _by_sign(parts[start:])
+                rows = self._scan(name, entered)
+                if left:
+                    rows = net_effect(rows, self._scan(name, left), self._tables[name].key, _WRITE)
+                self._parts[name] = parts[:start] + self._write(name, rows, signed=bool(left))
+
+    def as_commit(self, version: int) -> Commit:
+        """The tables as the transaction has left them so far."""
+        tables = {name: self._tables[name] for name in self._parts}
+        return Commit(version, tables, self._parts, self.marks)
+
+    def _conform(self, name: str, rows: DataFrame, *extra: str) -> DataFrame:
+        columns = self._tables[name].columns.items()
+        return rows.selectExpr(*(f"CAST(`{c}` AS {kind}) AS `{c}`" for c, kind in columns), *extra)
+
+    def _write(self, name: str, rows: DataFrame, signed: bool = False) -> list[Part]:
+        table, sign = self._tables[name], [SIGN] if signed else []
+        # Later writes sort later by name, which is how readers tell what replaced what.
+        order = f"{self.version + 1:012d}.{len(self._parts.get(name, [])):03d}"
+        folder = self._warehouse.reserve(f"{name}/{_WRITE}={order}-")
+        rows = self._conform(name, rows, *sign)
+        if table.partition_by:
             # Unlike a repartition, a rebalance spreads a hot value over several tasks.
-            rows = rows.hint("rebalance", *divided_by)
+            rows = rows.hint("rebalance", *table.partition_by)
         written = Observation()
-        figures = F.expr("count(*) AS rows"), F.expr(f"max({table.lookup_id or 'NULL'}) AS highest")
-        writer = rows.observe(written, *figures).write.options(**_WRITE_OPTIONS)
-        writer.partitionBy(*divided_by).parquet(folder.path)
-        count, highest_id = itemgetter("rows", "highest")(written.get)
-        return [Segment(folder.name, count, withdrawn, highest_id)] if count else []
-
-    def _fold_segments(self) -> None:
-        for name, segments in self._segments.items():
-            start = _fold_start(segments)
-            if len(segments) - start >= SEGMENTS_PER_FOLD:
-                kept, folded = segments[:start], segments[start:]
-                for withdrawn in sorted({segment.withdrawn for segment in folded}):
-                    rows = self._net(name, folded, withdrawn=withdrawn)
-                    kept += self._write(name, rows, withdrawn)
-                self._segments[name] = kept
-
-    def _as_text(self) -> str:
-        tables = {name: asdict(self._tables[name]) for name in self._segments}
-        return json.dumps({"tables": tables, "segments": self._segments, "marks": self.marks})
+        rows = rows.observe(
+            written,
+            F.expr("count(*) AS total"),
+            F.expr(f"count_if({f'{SIGN} < 0' if signed else 'false'}) AS leaving"),
+            F.expr(f"max({table.lookup_id or 'NULL'}) AS highest_id"),
+        )
+        if signed:
+            rows = rows.sortWithinPartitions(SIGN, *table.partition_by, *table.key)
+        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*sign, *table.partition_by)
+        writer.parquet(folder.path if signed else _path(table, folder.path, 1))
+        figures = written.get
+        counts = {-1: figures["leaving"], 1: figures["total"] - figures["leaving"]}
+        parts = [Part(folder.name, s, n, figures["highest_id"]) for s, n in counts.items() if n]
+        self._last_written[name] = parts
+        return parts
 
 
 class Warehouse:
@@ -272,7 +211,7 @@ class Warehouse:
     A ``declared`` table can be read before its first write, and gains any declared columns that it
     lacks; its older rows read as null there.
 
-    Segments that this object wrote are removed once none of the last ``kept_commits`` commits uses
+    Folders that this object wrote are removed once none of the last ``kept_commits`` commits uses
     them. What earlier runs left behind is never removed, only listed by :meth:`unused_folders`.
     """
 
@@ -286,12 +225,12 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.declared = dict(declared or {})
-        self._own_segments: set[OwnFolder] = set()
+        self._own_folders: set[OwnFolder] = set()
         self._recently_used: deque[set[str]] = deque(maxlen=kept_commits)
 
     def snapshot(self) -> Snapshot:
         """The tables as they stand. Use one snapshot to read several tables consistently."""
-        return Snapshot(self, *self._newest_commit())
+        return Snapshot(self, newest_commit(self.folder))
 
     def read(self, name: str) -> DataFrame:
         """The current rows of one table."""
@@ -306,56 +245,48 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's changes, if any, when it ends without an error."""
-        change = Transaction(self, *self._newest_commit())
-        unchanged = change._as_text()
+        before = newest_commit(self.folder)
+        change = Transaction(self, before)
         try:
             yield change
         finally:
-            for rows in reversed(change._cached):
-                rows.unpersist()
-        if change._as_text() != unchanged:
-            change._fold_segments()
-            self.folder.publish_text(_commit_file(change.version + 1), change._as_text())
-            self._retire_segments(change.folders())
-
-    def reserve_segment(self, table: str) -> OwnFolder:
-        """Name the folder for a table's next write."""
-        folder = self.folder.subfolder(f"{table}/segment=")
-        self._own_segments.add(folder)
+            change.release()
+        if change.as_commit(before.version) != before:
+            change.compact()
+            after = change.as_commit(before.version + 1)
+            publish_commit(self.folder, after)
+            self._retire_own_folders(after.folders())
+
+    def reserve(self, label: str) -> OwnFolder:
+        """Name the folder for the next write."""
+        folder = self.folder.subfolder(label)
+        self._own_folders.add(folder)
         return folder
 
     def unused_folders(self) -> list[str]:
-        """Segments outside the current tables; safe to delete while nobody writes or reads them."""
+        """Writes outside the current tables; safe to delete while nobody writes or reads them."""
         found = {
             f"{table}/{entry}"
             for table in self.folder.names()
             for entry in self.folder.names(table)
-            if entry.startswith("segment=")
+            if entry.startswith(f"{_WRITE}=")
         }
-        return sorted(self.folder / name for name in found - self.snapshot().folders())
-
-    def _newest_commit(self) -> tuple[int, Mapping[str, Any]]:
-        """Commits are numbered without gaps, so a doubling search spares listing all of them."""
-        version, step = 0, 1
-        while step:
-            if self.folder.exists(_commit_file(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        if not version:
-            return 0, {"tables": {}, "segments": {}, "marks": {}}
-        return version, json.loads(self.folder.read_text(_commit_file(version)))
-
-    def _retire_segments(self, in_use: set[str]) -> None:
+        return sorted(self.folder / name for name in found - newest_commit(self.folder).folders())
+
+    def _retire_own_folders(self, in_use: set[str]) -> None:
         self._recently_used.append(in_use)
         needed = set().union(*self._recently_used)
-        for folder in [own for own in self._own_segments if own.name not in needed]:
+        for folder in [own for own in self._own_folders if own.name not in needed]:
             folder.remove()
-            self._own_segments.remove(folder)
+            self._own_folders.remove(folder)
+
+
+def _path(table: Table, folder: str, sign: int) -> str:
+    return f"{folder}/{SIGN}={sign}" if table.key else folder
 
 
-def _commit_file(version: int) -> str:
-    return f"{_COMMITS}/{version:012d}.json"
+def _by_sign(parts: Sequence[Part]) -> tuple[list[Part], list[Part]]:
+    return [part for part in parts if part.sign > 0], [part for part in parts if part.sign < 0]
 
 
 def _widened(name: str, table: Table, columns: Columns) -> Table:
@@ -365,14 +296,16 @@ def _widened(name: str, table: Table, columns: Columns) -> Table:
     return replace(table, columns={**table.columns, **columns})
 
 
-def _fold_start(segments: Sequence[Segment]) -> int:
-    """The oldest segment that is no larger than all newer ones together.
+def _first_small_part(parts: Sequence[Part]) -> int:
+    """The oldest part that is no larger than all newer ones together.
 
-    Folding from there rewrites each row only a logarithmic number of times.
+    Compacting from there rewrites each row only a logarithmic number of times. The few rows that
+    left with a large write stay with it, or they would draw it into every compaction.
     """
-    newer = sum(segment.rows for segment in segments)
-    for index, segment in enumerate(segments):
-        newer -= segment.rows
-        if segment.rows <= newer:
+    newer = sum(part.rows for part in parts)
+    for index, part in enumerate(parts):
+        whole_write = sum(other.rows for other in parts[index:] if other.folder == part.folder)
+        if whole_write <= newer - whole_write:
             return index
-    return len(segments)
+        newer -= part.rows
+    return len(parts)

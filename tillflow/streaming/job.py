@@ -4,8 +4,8 @@ Spark may hand over a batch again after a failure. Each transaction therefore re
 batch that it came from, and a batch that the tables already hold is passed over. Streams are told
 apart by the id in their checkpoint, so a new source whose batches count from 0 again is applied.
 
-State lives in tables and not in Spark's state store. No watermark is needed, so no event is ever too
-late, and the state can be queried and carried over to another source.
+State lives in tables and not in Spark's state store. No watermark is needed, so no event is ever
+too late, and the state can be queried and carried over to another source.
 """
 
 import json
@@ -22,30 +22,41 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.schema import EVENT_COLUMNS, Columns
 from tillflow.sources.base import EventSource
 from tillflow.sources.feed import as_source_events
+from tillflow.storage.commits import Table
 from tillflow.storage.filesystem import Folder
-from tillflow.storage.scopes import key_scope
-from tillflow.storage.warehouse import Scope, Table, Transaction, Warehouse
+from tillflow.storage.scopes import id_scope, window_scope
+from tillflow.storage.scratch import materialize
+from tillflow.storage.warehouse import Scope, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Below this size, rewriting a table is quicker than finding the rows to change.
+# Up to this size, taking a table whole is quicker than finding the rows that a batch touches.
 SMALL_TABLE_ROWS = 500_000
+# Up to this many batches, filtering a stored feed for each is cheaper than dividing it first.
+FEW_BATCHES = 8
+
+_CLOCK_MARK = "receiver clock"
 
 
 @dataclass(frozen=True)
 class Batch:
     """A non-empty micro-batch.
 
-    ``batch_no`` is the receiver's number for it, or else Spark's ``batch_id``. ``figures`` holds
-    ``raw_events``, the ``last_arrival`` in microseconds since 1970, and the job's own aggregates.
+    ``figures`` holds ``raw_events``, the ``last_arrival`` in microseconds since 1970, and the job's
+    own aggregates.
     """
 
     events: DataFrame
     stream_id: str
     batch_id: int
-    batch_no: int
     figures: Row
 
+    @property
+    def batch_no(self) -> int:
+        """The receiver's number for the batch, or else Spark's."""
+        received_as = self.figures.received_as
+        return self.batch_id if received_as is None else received_as
+
 
 class StreamingJob(ABC):
     """Keeps the tables under ``tables_path`` current.
@@ -74,58 +85,62 @@ class StreamingJob(ABC):
         return events.select("batch_no", "arrived_at", *self.details, *self.columns)
 
     def figures(self) -> list[Column]:
-        """Aggregates to compute in the pass that counts a batch."""
-        return []
+        """The aggregates of the pass that counts a batch. Subclasses can add to them."""
+        return [
+            F.expr("count(*) AS raw_events"),
+            F.expr("max(batch_no) AS received_as"),
+            F.expr("max(unix_micros(arrived_at)) AS last_arrival"),
+        ]
 
     def is_small(self, change: Transaction, table: str) -> bool:
-        """Whether to treat a table as a whole, rather than narrow it to the touched rows."""
+        """Whether to take a table whole, rather than narrow it to the touched rows."""
         return change.row_count(table) <= self.small_table_rows
 
-    def look_up(self, change: Transaction, table: str, events: DataFrame) -> Scope | None:
+    def touched_ids(self, change: Transaction, table: str, events: DataFrame) -> Scope | None:
         """The part of a table that the events' ids concern; None for all of a small table."""
-        return None if self.is_small(change, table) else key_scope(change, table, events)
+        return None if self.is_small(change, table) else id_scope(change, table, events)
+
+    def touched_windows(self, change: Transaction, table: str, windows: DataFrame) -> Scope | None:
+        """The part of a table that lies in the given windows; None for all of a small table."""
+        return None if self.is_small(change, table) else window_scope(change, windows)
 
     def process(
         self, events: DataFrame, stream_id: str, batch_id: int, cache: bool = False
     ) -> None:
-        """Apply a batch, unless it is empty or the tables already hold it."""
-        mark = f"last batch of {stream_id}"
-        with self.tables.transaction() as change:
-            if mark in change.marks and batch_id <= change.marks[mark]:
-                log.info("batch %d was applied before", batch_id)
-                return
-            events = self.prepare(events)
-            if cache:
-                change.cached(events)
-            (figures,) = events.agg(
-                F.count("*").alias("raw_events"),
-                F.max("batch_no").alias("batch_no"),
-                F.max(F.unix_micros("arrived_at")).alias("last_arrival"),
-                *self.figures(),
-            ).collect()
-            if not figures.raw_events:
+        """Apply a batch of a source's events, unless it is empty or the tables already hold it."""
+        events = self.prepare(events)
+        if cache:
+            events.persist()
+        try:
+            (figures,) = events.agg(*self.figures()).collect()
+            if figures.raw_events:
+                self._commit(Batch(events, stream_id, batch_id, figures))
+            else:
                 log.info("batch %d has no events", batch_id)
-                return
-            batch_no = batch_id if figures.batch_no is None else figures.batch_no
-            self.apply(Batch(events, stream_id, batch_id, batch_no, figures), change)
-            change.marks[mark] = batch_id
+        finally:
+            if cache:
+                events.unpersist()
 
     def process_history(self, feed: DataFrame, stream_id: str = "history") -> None:
         """Apply a stored feed by ascending ``batch_no``, going on where an earlier call stopped."""
-        events = as_source_events(feed)
-        for (batch_no,) in sorted(feed.select("batch_no").distinct().collect()):
-            self.process(events.where(F.col("batch_no") == batch_no), stream_id, batch_no)
+        events = self.prepare(as_source_events(feed))
+        batches = sorted(events.groupBy("batch_no").agg(*self.figures()).collect())
+        if len(batches) > FEW_BATCHES:
+            events = materialize(events, partition_by=["batch_no"])
+        for figures in batches:
+            rows = events.where(f"batch_no = {figures.batch_no}")
+            self._commit(Batch(rows, stream_id, figures.batch_no, figures))
 
     def start(
         self,
         source: EventSource,
         checkpoint_path: str,
         trigger_interval: timedelta | None,
-        after_batch: Callable[[int], None] | None = None,
+        after_batch: Callable[[int], object] | None = None,
     ) -> StreamingQuery:
         """Start from the checkpoint. Without a ``trigger_interval``, take what is there and end.
 
-        ``after_batch`` gets each batch id once the tables are committed and before the checkpoint is.
+        ``after_batch`` gets each batch id after the tables are committed, before the checkpoint is.
         """
 
         def on_batch(records: DataFrame, batch_id: int) -> None:
@@ -141,14 +156,25 @@ class StreamingJob(ABC):
         writer = source.stream(self.spark, checkpoint_path).writeStream.trigger(**trigger)
         return writer.foreachBatch(on_batch).start(checkpointLocation=checkpoint_path)
 
-    def drain(
-        self,
-        source: EventSource,
-        checkpoint_path: str,
-        after_batch: Callable[[int], None] | None = None,
-    ) -> None:
+    def drain(self, source: EventSource, checkpoint_path: str) -> None:
         """Resume from the checkpoint, work off everything that has arrived, and stop."""
-        self.start(source, checkpoint_path, None, after_batch).awaitTermination()
+        self.start(source, checkpoint_path, None).awaitTermination()
+
+    def _commit(self, batch: Batch) -> None:
+        mark = f"last batch of {batch.stream_id}"
+        with self.tables.transaction() as change:
+            if mark in change.marks and batch.batch_id <= change.marks[mark]:
+                log.info("batch %d was applied before", batch.batch_id)
+                return
+            self.apply(batch, change)
+            change.marks[mark] = batch.batch_id
+
+
+def advance_clock(change: Transaction, batch: Batch) -> tuple[int | None, int]:
+    """The latest arrival seen before and after a batch, in microseconds since 1970."""
+    before, now = change.marks.get(_CLOCK_MARK), batch.figures.last_arrival
+    change.marks[_CLOCK_MARK] = now if before is None else max(before, now)
+    return before, change.marks[_CLOCK_MARK]
 
 
 def _stream_id(spark: SparkSession, checkpoint_path: str) -> str:

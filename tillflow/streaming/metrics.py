@@ -1,161 +1,173 @@
-"""Jobs that keep sales figures current under corrections and voids."""
+"""Jobs that keep sales figures current under corrections and voids.
 
+Each keeps a ledger that books the sales entering the state and takes back those leaving it. The
+figures always equal a recompute from the state, yet no batch adds up the sales of earlier ones.
+"""
+
+from collections.abc import Mapping
 from datetime import timedelta
-from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import amount_or_zero, to_cents
-from tillflow.functions.time import HOUR, floor_time
-from tillflow.operators.ledger import LEDGER_COLUMNS, ledger_entry, ledger_sums, ledger_totals
-from tillflow.operators.metrics import (
-    DEFAULT_WINDOW,
-    combine_windows,
-    spread_over_sliding_windows,
-    window_metrics,
-)
-from tillflow.operators.resolve import top_per_key, without_voids
-from tillflow.schema import METRICS_COLUMNS, TOTALS_COLUMNS, event_columns
-from tillflow.storage.scopes import TouchedWindows
-from tillflow.storage.warehouse import Revision, Table, Transaction
+from tillflow.functions.money import to_cents
+from tillflow.functions.time import HOUR, floor_time, shift_time
+from tillflow.operators.changes import entering
+from tillflow.operators.ledger import LEDGER_COLUMNS, add_up, balance, ledger_entries
+from tillflow.operators.metrics import DEFAULT_WINDOW, spread_over_sliding_windows
+from tillflow.operators.resolve import without_voids
+from tillflow.schema import METRICS_COLUMNS, METRICS_KEY, TOTALS_COLUMNS, event_columns
+from tillflow.storage.commits import Table
+from tillflow.storage.warehouse import Snapshot, Transaction
 from tillflow.streaming.job import Batch
-from tillflow.streaming.state import STATE, StateJob, refresh_windows
+from tillflow.streaming.state import STATE, StateJob
 
 METRICS = "metrics"
-ROLLING_METRICS = "rolling_metrics"
-LEDGER = "ledger"
+STORE_TOTALS = "store_totals"
 RUNNING_TOTALS = "running_totals"
-LEADERBOARD = "leaderboard"
+CATEGORY_RANKS = "category_ranks"
+
+_WINDOW_MARK = "metrics window"
+_BOARD_COLUMNS = {
+    "hour_start": "timestamp",
+    "rank_no": "int",
+    "category": "string",
+    "revenue": "double",
+    "transaction_count": "bigint",
+}
+
 
-_WINDOW_MARK = "seconds per metrics window"
+def current_metrics(tables: Snapshot) -> DataFrame:
+    """The metrics table as its readers see it, without the ledger's own columns."""
+    return tables.read(METRICS).select(*METRICS_COLUMNS)
+
+
+def current_leaders(tables: Snapshot, places: int = 3) -> DataFrame:
+    """The first ``places`` categories of each hour."""
+    return tables.read(CATEGORY_RANKS).where(F.col("rank_no") <= places).select(*_BOARD_COLUMNS)
 
 
 class WindowMetricsJob(StateJob):
-    """Keeps ``metrics``: revenue, units and sales per store and tumbling window."""
+    """Keeps ``metrics``: revenue, units and sales per store and tumbling window.
 
-    derived = {METRICS: Table(METRICS_COLUMNS, revisable=True)}
+    A small table is replaced whole after each batch. In a large one, only the windows that a sale
+    left or entered are written.
+    """
+
+    derived: Mapping[str, Table] = {METRICS: Table(METRICS_COLUMNS | LEDGER_COLUMNS, METRICS_KEY)}
+    window = DEFAULT_WINDOW
 
     def __init__(
         self,
         spark: SparkSession,
         tables_path: str,
         *,
-        window: timedelta = DEFAULT_WINDOW,
+        window: timedelta | None = None,
         **options: Any,
     ) -> None:
         super().__init__(spark, tables_path, **options)
-        self.window = window
+        self.window = window or self.window
+
+    def entries(self, changes: DataFrame) -> DataFrame:
+        """The ledger entries, by window and store, of signed state rows."""
+        return _window_entries(changes, self.window)
 
-    def derive(self, change: Transaction, merged: Revision) -> None:
-        self._refresh_metrics(change, merged)
+    def derive(self, change: Transaction) -> None:
+        # Windows of another length cannot be carried on, so a changed length starts afresh.
+        if change.marks.get(_WINDOW_MARK) != str(self.window):
+            self._recompute(change)
+            return
+        entries = self.entries(change.last_written(STATE))
+        scope = self.touched_windows(change, METRICS, entries.select(*METRICS_KEY))
+        change.rewrite(METRICS, lambda held: self._balance(held, entries), scope)
 
     def recompute(self) -> int:
         """Replace all metrics by those of the stored state, and return their number of rows."""
         with self.tables.transaction() as change:
-            state = change.read(STATE)
-            self.derive(change, Revision(state, state, whole=True))
+            self._recompute(change)
             return change.row_count(METRICS)
 
-    def _refresh_metrics(self, change: Transaction, merged: Revision) -> Revision:
-        # Windows of another length cannot be patched, so a changed length recomputes them all.
-        if change.marks.get(_WINDOW_MARK) != self.window.total_seconds():
-            change.marks[_WINDOW_MARK] = self.window.total_seconds()
-            merged = merged._replace(whole=True)
-        compute = partial(window_metrics, length=self.window)
-        return refresh_windows(change, merged, METRICS, compute, self.window)
+    def _recompute(self, change: Transaction) -> None:
+        change.replace(METRICS, self._balance(self.entries(entering(change.read(STATE)))))
+        change.marks[_WINDOW_MARK] = str(self.window)
+
+    def _balance(self, *ledgers: DataFrame) -> DataFrame:
+        window_end = shift_time("window_start", self.window)
+        return balance(METRICS_KEY, *ledgers).withColumn("window_end", window_end)
 
 
 class RollingSalesJob(WindowMetricsJob):
-    """Keeps ``rolling_metrics``: each store's sales of the last hour, advancing window by window.
+    """Keeps ``metrics`` of sliding windows: each store's last hour, advancing every five minutes.
 
-    The sliding windows are added up from the tumbling ones, so a sale is aggregated once and not once
-    for each window that covers it.
+    A batch is added up per slide first, so a sale is aggregated once and not once for each window
+    that covers it.
     """
 
     columns = event_columns("store_id", "quantity", "unit_price")
-    derived = {**WindowMetricsJob.derived, ROLLING_METRICS: Table(METRICS_COLUMNS, revisable=True)}
-    span = HOUR
-
-    def derive(self, change: Transaction, merged: Revision) -> None:
-        panes = self._refresh_metrics(change, merged)
-        spread = partial(spread_over_sliding_windows, length=self.span, slide=self.window)
-        if panes.whole:
-            change.replace(ROLLING_METRICS, combine_windows(spread(change.read(METRICS)), self.span))
-            return
-        affected = spread(panes.before.unionByName(panes.after)).select("window_start", "store_id")
-        touched = TouchedWindows(change, affected, self.window)
-        scope = touched.scope("window_start")
-        nearby = change.read(METRICS).where(touched.within_reach("window_start", self.span))
-        recomputed = combine_windows(scope(spread(nearby)), self.span)
-        change.replace_where(ROLLING_METRICS, recomputed, scope)
+    window = HOUR
+    slide = DEFAULT_WINDOW
 
+    def entries(self, changes: DataFrame) -> DataFrame:
+        panes = add_up(METRICS_KEY, _window_entries(changes, self.slide))
+        return spread_over_sliding_windows(panes, self.window, self.slide)
 
-class RunningTotalsJob(StateJob):
-    """Appends every store's all-time totals to ``running_totals`` after each batch.
 
-    The totals come from a ledger that books the merged sales and takes back those they replaced, so
-    the sales of earlier batches are not added up again.
-    """
+def _window_entries(changes: DataFrame, length: timedelta) -> DataFrame:
+    sales = without_voids(changes).where("event_ts IS NOT NULL")
+    placed = sales.withColumn("window_start", floor_time("event_ts", length))
+    return ledger_entries(placed, METRICS_KEY)
+
+
+class RunningTotalsJob(StateJob):
+    """Appends every store's all-time totals to ``running_totals`` after each batch."""
 
     columns = event_columns("store_id", "quantity", "unit_price")
     derived = {
-        LEDGER: Table({"store_id": "string", **LEDGER_COLUMNS}),
-        RUNNING_TOTALS: Table({"batch_no": "bigint", "store_id": "string", **TOTALS_COLUMNS}),
+        STORE_TOTALS: Table({"store_id": "string"} | TOTALS_COLUMNS | LEDGER_COLUMNS),
+        RUNNING_TOTALS: Table({"batch_no": "bigint", "store_id": "string"} | TOTALS_COLUMNS),
     }
 
-    def derive(self, change: Transaction, merged: Revision) -> None:
-        taken_back = without_voids(merged.before).withColumn("sign", F.lit(-1))
-        booked = without_voids(merged.after).withColumn("sign", F.lit(1))
-        entries = taken_back.unionByName(booked).select("store_id", *ledger_entry(F.col("sign")))
-        ledger = change.read(LEDGER).unionByName(entries).groupBy("store_id").agg(*ledger_sums())
-        change.replace(LEDGER, ledger.where(F.col("sales") > 0))
+    def derive(self, change: Transaction) -> None:
+        entries = ledger_entries(without_voids(change.last_written(STATE)), ["store_id"])
+        change.rewrite(STORE_TOTALS, lambda held: balance(["store_id"], held, entries))
 
     def apply(self, batch: Batch, change: Transaction) -> None:
         self.merge_events(change, batch.events)
-        totals = change.read(LEDGER).select("store_id", *ledger_totals())
+        totals = change.read(STORE_TOTALS)
         change.append(RUNNING_TOTALS, totals.withColumn("batch_no", F.lit(batch.batch_no)))
 
 
 class CategoryLeaderboardJob(StateJob):
-    """Keeps ``leaderboard``: each hour's leading product categories across the chain.
+    """Keeps ``category_ranks``: each hour's product categories across the chain, best first.
 
-    A touched hour is ranked afresh from the state, so a void can push a category off the board and
-    let the next one in.
+    All categories are ranked, so when a void pushes one off the board the next is at hand. The
+    state keeps the category that a sale was booked under, so the product list may change.
     """
 
     columns = event_columns("product_id", "quantity", "unit_price")
-    derived = {
-        LEADERBOARD: Table(
-            {
-                "hour_start": "timestamp",
-                "rank_no": "int",
-                "category": "string",
-                "revenue": "double",
-                "transaction_count": "bigint",
-            },
-            revisable=True,
-        )
-    }
-    places = 3
+    enriched = {"category": "string"}
+    _key = ("hour_start", "category")
+    derived = {CATEGORY_RANKS: Table(_BOARD_COLUMNS | LEDGER_COLUMNS, _key)}
 
     def __init__(
         self, spark: SparkSession, tables_path: str, *, products: DataFrame, **options: Any
     ) -> None:
         super().__init__(spark, tables_path, **options)
-        self.categories = products.select("product_id", "category").dropna()
-
-    def derive(self, change: Transaction, merged: Revision) -> None:
-        refresh_windows(change, merged, LEADERBOARD, self._rank, HOUR, "hour_start", groups=())
-
-    def _rank(self, sales: DataFrame) -> DataFrame:
-        hourly = (
-            sales.join(self.categories, "product_id")
-            .groupBy(floor_time("event_ts", HOUR).alias("hour_start"), "category")
-            .agg(
-                to_cents(F.sum(amount_or_zero())).alias("revenue"),
-                F.count("*").alias("transaction_count"),
-            )
-        )
-        return top_per_key(hourly, ["hour_start"], [F.desc("revenue"), "category"], self.places)
+        self.categories = products.select("product_id", "category")
+
+    def prepare(self, events: DataFrame) -> DataFrame:
+        return super().prepare(events).join(self.categories, "product_id", "left")
+
+    def derive(self, change: Transaction) -> None:
+        sales = without_voids(change.last_written(STATE)).dropna(subset=["event_ts", "category"])
+        placed = sales.withColumn("hour_start", floor_time("event_ts", HOUR))
+        entries = ledger_entries(placed, self._key)
+        scope = self.touched_windows(change, CATEGORY_RANKS, entries.select("hour_start"))
+        change.rewrite(CATEGORY_RANKS, lambda held: _rank(balance(self._key, held, entries)), scope)
+
+
+def _rank(hourly: DataFrame) -> DataFrame:
+    best_first = Window.partitionBy("hour_start").orderBy(F.desc("revenue"), "category")
+    rounded = hourly.withColumn("revenue", to_cents(F.zeroifnull("total_revenue")))
+    return rounded.withColumn("rank_no", F.row_number().over(best_first))

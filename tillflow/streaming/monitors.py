@@ -11,20 +11,21 @@ from tillflow.functions.time import DAY, HOUR, floor_time, micros, seconds_betwe
 from tillflow.operators.lookback import least_within
 from tillflow.operators.validation import accepted
 from tillflow.schema import INSERT, event_columns
-from tillflow.storage.scopes import TouchedWindows, key_scope
-from tillflow.storage.warehouse import Table, Transaction
-from tillflow.streaming.job import Batch, StreamingJob
+from tillflow.storage.commits import Table
+from tillflow.storage.scopes import id_scope
+from tillflow.storage.warehouse import Transaction
+from tillflow.streaming.job import Batch, StreamingJob, advance_clock
 
 SALE_TIMES = "sale_times"
 VOID_MATCHES = "void_matches"
-HOURLY_ACTIVITY = "hourly_activity"
+SIGHTINGS = "sightings"
+HOURLY_COUNTS = "hourly_counts"
 VOID_ALERTS = "void_alerts"
 SESSIONS = "sessions"
 LAST_HEARD = "last_heard"
 FRESHNESS = "freshness"
 PAIR_COUNTERS = "pair_counters"
 
-_CLOCK_MARK = "receiver clock"
 _PAIR_EVENTS_MARK = "counted sales"
 
 
@@ -51,7 +52,7 @@ class VoidMatchJob(StreamingJob):
                 "sale_arrival_no": "bigint",
                 "delay_seconds": "double",
             },
-            revisable=True,
+            key=["arrival_no"],
             lookup_id="transaction_id",
         ),
     }
@@ -65,9 +66,9 @@ class VoidMatchJob(StreamingJob):
 
         def rematch(held: DataFrame) -> DataFrame:
             voids = held.select(*void, F.col("void_ts").alias("probe_ts")).unionByName(new_voids)
-            return self._match(voids, change.read(SALE_TIMES, key_scope(change, SALE_TIMES, voids)))
+            return self._match(voids, change.read(SALE_TIMES, id_scope(change, SALE_TIMES, voids)))
 
-        change.rewrite(VOID_MATCHES, rematch, self.look_up(change, VOID_MATCHES, events))
+        change.rewrite(VOID_MATCHES, rematch, self.touched_ids(change, VOID_MATCHES, events))
 
     def _match(self, voids: DataFrame, sales: DataFrame) -> DataFrame:
         candidates = sales.select(
@@ -87,59 +88,54 @@ class VoidMatchJob(StreamingJob):
 class VoidAlertJob(StreamingJob):
     """Keeps ``void_alerts``: the hours in which a store voided a large share of its transactions.
 
-    Each touched hour is judged afresh, so an alert is withdrawn when late sales dilute its rate.
+    Distinct transactions are counted by remembering each sighting, of a transaction or of its void,
+    and adding only new ones to their hour. Each touched hour is then judged afresh, so an alert is
+    withdrawn when late sales dilute its rate.
     """
 
     columns = event_columns("store_id")
+    _hour = {"hour_start": "timestamp", "store_id": "string"}
+    _counts = {"active_transactions": "bigint", "voided_transactions": "bigint"}
     declared = {
-        HOURLY_ACTIVITY: Table(
-            {
-                "store_id": "string",
-                "hour_start": "timestamp",
-                "transaction_id": "string",
-                "voided": "boolean",
-            }
+        SIGHTINGS: Table(
+            {"transaction_id": "string", **_hour, "of_void": "boolean"}, lookup_id="transaction_id"
         ),
+        HOURLY_COUNTS: Table(_hour | _counts, key=list(_hour)),
         VOID_ALERTS: Table(
-            {
-                "store_id": "string",
-                "hour_start": "timestamp",
-                "active_transactions": "bigint",
-                "voided_transactions": "bigint",
-                "void_rate": "double",
-            },
-            revisable=True,
+            {"store_id": "string", **_hour, **_counts, "void_rate": "double"}, key=list(_hour)
         ),
     }
     min_voids = 3
     min_rate = 0.2
 
     def apply(self, batch: Batch, change: Transaction) -> None:
-        activity = (
-            accepted(batch.events)
-            .where(F.isnotnull("store_id"))
-            .withColumns({"hour_start": floor_time("event_ts", HOUR), "voided": is_void()})
+        events = accepted(batch.events).where("store_id IS NOT NULL")
+        seen = change.read(SIGHTINGS, self.touched_ids(change, SIGHTINGS, events))
+        sightings = events.select(
+            "transaction_id",
+            floor_time("event_ts", HOUR).alias("hour_start"),
+            "store_id",
+            F.explode(F.array_distinct(F.array(F.lit(False), is_void()))).alias("of_void"),
         )
-        change.append(HOURLY_ACTIVITY, activity)
-        scope = None
-        if not self.is_small(change, HOURLY_ACTIVITY):
-            hours = activity.select(F.col("hour_start").alias("window_start"), "store_id")
-            scope = TouchedWindows(change, hours, HOUR).scope("hour_start")
-        change.replace_where(VOID_ALERTS, self._judge(change.read(HOURLY_ACTIVITY, scope)), scope)
-
-    def _judge(self, activity: DataFrame) -> DataFrame:
-        voided = F.col("voided_transactions")
-        return (
-            activity.groupBy("store_id", "hour_start", "transaction_id")
-            .agg(F.bool_or("voided").alias("voided"))
-            .groupBy("store_id", "hour_start")
-            .agg(
-                F.count("*").alias("active_transactions"),
-                F.count_if("voided").alias("voided_transactions"),
-            )
-            .withColumn("void_rate", voided / F.col("active_transactions"))
-            .where((voided >= self.min_voids) & (F.col("void_rate") >= self.min_rate))
+        change.append(SIGHTINGS, sightings.distinct().join(seen.hint("merge"), seen.columns, "anti"))
+
+        new = change.last_written(SIGHTINGS).selectExpr(
+            *self._hour,
+            "IF(of_void, 0, 1) AS active_transactions",
+            "IF(of_void, 1, 0) AS voided_transactions",
         )
+        scope = self.touched_windows(change, HOURLY_COUNTS, new.select(*self._hour))
+        change.rewrite(HOURLY_COUNTS, lambda held: self._add_up(held.unionByName(new)), scope)
+        alerts = self._judge(change.read(HOURLY_COUNTS, scope))
+        change.rewrite(VOID_ALERTS, lambda outdated: alerts, scope)
+
+    def _add_up(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*self._hour).agg(*(F.sum(name).alias(name) for name in self._counts))
+
+    def _judge(self, counts: DataFrame) -> DataFrame:
+        voided = F.col("voided_transactions")
+        rated = counts.withColumn("void_rate", voided / F.col("active_transactions"))
+        return rated.where((voided >= self.min_voids) & (F.col("void_rate") >= self.min_rate))
 
 
 class ActivitySessionJob(StreamingJob):
@@ -160,7 +156,7 @@ class ActivitySessionJob(StreamingJob):
                 "event_count": "bigint",
                 "void_count": "bigint",
             },
-            revisable=True,
+            key=["store_id", "session_start"],
         )
     }
     gap = timedelta(minutes=30)
@@ -228,8 +224,7 @@ class FreshnessJob(StreamingJob):
         self.stores = stores.select("store_id")
 
     def apply(self, batch: Batch, change: Transaction) -> None:
-        now = batch.figures.last_arrival
-        now = change.marks[_CLOCK_MARK] = max(now, change.marks.get(_CLOCK_MARK, now))
+        _, now = advance_clock(change, batch)
         heard_now = batch.events.select(
             "store_id", F.lit(1).alias("batch_events"), F.col("arrived_at").alias("last_arrived_at")
         )
@@ -271,7 +266,7 @@ class FrequentPairsJob(StreamingJob):
     counters = 4_000
 
     def figures(self) -> list[Column]:
-        return [F.count_if(self._is_counted()).alias("counted")]
+        return [*super().figures(), F.count_if(self._is_counted()).alias("counted")]
 
     def apply(self, batch: Batch, change: Transaction) -> None:
         sales = batch.events.where(self._is_counted())

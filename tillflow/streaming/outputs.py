@@ -6,18 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.concurrency import run_together
-from tillflow.functions.events import is_live
 from tillflow.functions.position import POSITION
 from tillflow.functions.time import micros, utc_day
 from tillflow.operators.closing import closing_time, live_at_closing
+from tillflow.operators.merge import label_changes
 from tillflow.operators.metrics import DEFAULT_WINDOW, window_metrics
 from tillflow.operators.resolve import first_per_key
 from tillflow.operators.validation import accepted
 from tillflow.schema import EVENT_COLUMNS, FEED_COLUMNS, METRICS_COLUMNS
-from tillflow.storage.scopes import key_scope
-from tillflow.storage.warehouse import Revision, Table, Transaction
-from tillflow.streaming.job import Batch, StreamingJob
-from tillflow.streaming.state import ORIGIN_COLUMNS, STATE, StateJob, replaced_rows
+from tillflow.storage.commits import Table
+from tillflow.storage.scopes import id_scope
+from tillflow.storage.warehouse import Transaction
+from tillflow.streaming.job import Batch, StreamingJob, advance_clock
+from tillflow.streaming.state import ORIGIN_COLUMNS, STATE, StateJob
 
 ARCHIVE = "archive"
 PASSED_EVENTS = "passed_events"
@@ -25,14 +26,12 @@ STATE_CHANGES = "state_changes"
 FINAL_METRICS = "final_metrics"
 LATE_EVENTS = "late_events"
 
-_CLOCK_MARK = "receiver clock"
-
 
 class ArchiveJob(StreamingJob):
     """Adds every row of the received feed to ``archive``, divided by the day of its event."""
 
     details = ("arrival_no",)
-    declared = {ARCHIVE: Table({**FEED_COLUMNS, "event_day": "date"}, partition_by="event_day")}
+    declared = {ARCHIVE: Table(FEED_COLUMNS | {"event_day": "date"}, partition_by=["event_day"])}
 
     def apply(self, batch: Batch, change: Transaction) -> None:
         change.append(ARCHIVE, batch.events.withColumn("event_day", utc_day("event_ts")))
@@ -51,8 +50,8 @@ class RedeliveryFilterJob(StreamingJob):
     def apply(self, batch: Batch, change: Transaction) -> None:
         identified = batch.events.where(F.isnotnull("event_id"))
         firsts = first_per_key(identified, ["event_id"], ["batch_no", "arrival_no"])
-        seen = change.read(PASSED_EVENTS, self.look_up(change, PASSED_EVENTS, identified))
-        unseen = firsts.join(seen, "event_id", "left_anti")
+        seen = change.read(PASSED_EVENTS, self.touched_ids(change, PASSED_EVENTS, identified))
+        unseen = firsts.join(seen.hint("merge"), "event_id", "left_anti")
         change.append(PASSED_EVENTS, unseen.unionByName(batch.events.where(F.isnull("event_id"))))
 
 
@@ -64,25 +63,11 @@ class ChangeFeedJob(StateJob):
     }
 
     def apply(self, batch: Batch, change: Transaction) -> None:
-        images = net_changes(self.merge_events(change, batch.events))
+        self.merge_events(change, batch.events)
+        images = label_changes(change.last_written(STATE))
         change.append(STATE_CHANGES, images.withColumn("batch_no", F.lit(batch.batch_no)))
 
 
-def net_changes(merged: Revision) -> DataFrame:
-    """A merge as readers of live sales see it: inserts, deletes, and updates before and after."""
-
-    def image(side: str, other: str, alone: str, paired: str) -> Column:
-        change_type = F.when(is_live(other), paired).otherwise(alone).alias("change_type")
-        return F.when(is_live(side), F.struct(change_type, F.col(side).alias("event")))
-
-    images = F.array(
-        image("old", "new", alone="delete", paired="update_before"),
-        image("new", "old", alone="insert", paired="update_after"),
-    )
-    changed = replaced_rows(merged).select(F.inline(images))
-    return changed.where(F.isnotnull("change_type")).select("change_type", "event.*")
-
-
 class FinalizedWindowsJob(StateJob):
     """Appends each window to ``final_metrics`` once, as it stood when it closed.
 
@@ -100,24 +85,22 @@ class FinalizedWindowsJob(StateJob):
     grace = timedelta(minutes=10)
 
     def apply(self, batch: Batch, change: Transaction) -> None:
-        closes = F.unix_micros(closing_time(self.window, self.grace))
-        now, was_open = batch.figures.last_arrival, F.lit(True)
-        if (before := change.marks.get(_CLOCK_MARK)) is not None:
-            now, was_open = max(now, before), F.col("event_ts") >= self._first_open_window(before)
-        change.marks[_CLOCK_MARK] = now
-        closes_now = was_open & (F.col("event_ts") < self._first_open_window(now))
+        before, now = advance_clock(change, batch)
+        event_ts = F.col("event_ts")
+        was_open = F.lit(True) if before is None else event_ts >= self._first_open_window(before)
+        closes_now = was_open & (event_ts < self._first_open_window(now))
 
         events = accepted(batch.events)
-        waiting = change.read(STATE).where(closes_now)
-        held = self.merge_events(change, events).before
-        rivals = held.join(events.select("transaction_id").distinct(), "transaction_id", "left_semi")
-        contenders = waiting.unionByName(rivals).unionByName(events.select(*waiting.columns))
+        waiting = change.read(STATE, lambda state: state.where(closes_now))
+        rivals = change.cached(change.read(STATE, id_scope(change, STATE, events)))
+        contenders = events.select(*waiting.columns).union(waiting).union(rivals)
         counted = live_at_closing(contenders, self.window, self.grace, POSITION).where(closes_now)
-        late = events.where(~was_open | (F.unix_micros("arrived_at") >= closes))
+        is_late = ~was_open | (F.col("arrived_at") >= closing_time(self.window, self.grace))
         run_together(
             self.spark,
+            lambda: self.merge_events(change, events, rivals),
             lambda: change.append(FINAL_METRICS, window_metrics(counted, self.window)),
-            lambda: change.append(LATE_EVENTS, late.hint("rebalance")),
+            lambda: change.append(LATE_EVENTS, events.where(is_late).hint("rebalance")),
         )
 
     def _first_open_window(self, clock: int) -> Column:

@@ -1,13 +1,14 @@
-"""Run streaming jobs over archived records, delivery by delivery.
+"""Run streaming jobs over archived records, to rebuild their tables or to rehearse a change."""
 
-Each delivery is worked off by a run of its own that resumes from the checkpoint, just as when a
-scheduler drains the source at intervals.
-"""
+from collections.abc import Iterator
+from datetime import timedelta
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.profiles import Profile
+from tillflow.sources.base import EventSource
 from tillflow.sources.feed import ReceivedFeed
 from tillflow.sources.replay import Deliveries, restore_files
 from tillflow.storage.filesystem import Folder
@@ -17,24 +18,46 @@ from tillflow.streaming.job import StreamingJob
 from tillflow.streaming.sales import SalesJob
 
 
+def run_during(
+    job: StreamingJob, source: EventSource, checkpoint_path: str, arrivals: Iterator[object]
+) -> None:
+    """Run the job until ``arrivals`` is used up, each step of which lets one delivery arrive.
+
+    The next step is taken between two micro-batches, so each delivery is a batch of its own.
+    """
+    next(arrivals, None)
+    query = job.start(source, checkpoint_path, timedelta(0), lambda batch_id: next(arrivals, None))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def _run_with_a_stop(
+    job: StreamingJob, source: EventSource, checkpoint_path: str, deliveries: Deliveries
+) -> Snapshot:
+    """Stop before the last delivery, and take that one in by resuming from the checkpoint."""
+    arrivals, all_but_last = iter(deliveries), max(len(deliveries.numbers) - 1, 0)
+    run_during(job, source, checkpoint_path, islice(arrivals, all_but_last))
+    run_during(job, source, checkpoint_path, arrivals)
+    return job.tables.snapshot()
+
+
 def replay_feed(job: StreamingJob, feed: DataFrame, delivery: Column | None = None) -> Snapshot:
     """Stream a received feed into ``job``, by default one micro-batch per ``batch_no``."""
     needed = feed.select("arrival_no", "batch_no", "arrived_at", *job.columns)
     delivery = F.col("batch_no") if delivery is None else delivery
     with scratch_folder(job.spark, "replay") as scratch:
         source = ReceivedFeed(f"{scratch.path}/received")
-        for _ in Deliveries(needed, delivery, source.path):
-            job.drain(source, f"{scratch.path}/checkpoint")
-    return job.tables.snapshot()
+        deliveries = Deliveries(needed, delivery, source.path)
+        return _run_with_a_stop(job, source, f"{scratch.path}/checkpoint", deliveries)
 
 
 def replay_records(profile: Profile, records: DataFrame, delivery: Column) -> Snapshot:
     """Run the sales job while ``records`` arrive in the folder that the profile follows."""
     job = SalesJob.for_profile(records.sparkSession, profile)
     with Deliveries(records, delivery, profile.source.path) as deliveries:
-        for _ in deliveries:
-            job.drain(profile.source, profile.checkpoint_path)
-    return job.tables.snapshot()
+        return _run_with_a_stop(job, profile.source, profile.checkpoint_path, deliveries)
 
 
 def replay_files(profile: Profile, lines: DataFrame) -> Snapshot:

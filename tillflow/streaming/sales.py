@@ -14,15 +14,15 @@ Each batch changes four tables in one transaction:
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.concurrency import run_together
-from tillflow.functions.events import is_complete, is_void
+from tillflow.functions.events import is_complete
 from tillflow.functions.position import POSITION
 from tillflow.operators.literal import one_row
-from tillflow.operators.resolve import latest_events
 from tillflow.operators.validation import (
     accepted,
     beyond_repair,
@@ -31,10 +31,12 @@ from tillflow.operators.validation import (
     without_accepted_payloads,
 )
 from tillflow.profiles import Profile
-from tillflow.storage.warehouse import Revision, Table, Transaction
+from tillflow.storage.commits import Table
+from tillflow.storage.scratch import materialize
+from tillflow.storage.warehouse import Transaction
 from tillflow.streaming.job import Batch
 from tillflow.streaming.metrics import METRICS, WindowMetricsJob
-from tillflow.streaming.state import ORIGIN_COLUMNS
+from tillflow.streaming.state import ORIGIN_COLUMNS, STATE
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +68,7 @@ class SalesJob(WindowMetricsJob):
             spark,
             profile.tables_path,
             window=profile.window,
-            merge=profile.merge,
+            merge_mode=profile.merge_mode,
             columns=profile.columns,
         )
 
@@ -82,19 +84,15 @@ class SalesJob(WindowMetricsJob):
         return without_accepted_payloads(super().prepare(events))
 
     def figures(self) -> list[Column]:
-        return [F.count_if(~is_complete()).alias("skipped_rows")]
+        return [*super().figures(), F.count_if(~is_complete()).alias("skipped_rows")]
 
     def apply(self, batch: Batch, change: Transaction) -> None:
         def quarantine() -> None:
             if batch.figures.skipped_rows:
                 change.append(QUARANTINE, rejected(batch.events).hint("rebalance"))
 
-        counts, *_ = run_together(
-            self.spark,
-            lambda: _count_changes(batch.events),
-            lambda: self.merge_events(change, batch.events),
-            quarantine,
-        )
+        merge = partial(self.merge_events, change, batch.events)
+        counts, _ = run_together(self.spark, merge, quarantine)
         record = {
             "stream_id": batch.stream_id,
             "batch_id": batch.batch_id,
@@ -115,20 +113,12 @@ class SalesJob(WindowMetricsJob):
         super().load_history(change, events)
         change.append(QUARANTINE, rejected(events).hint("rebalance"))
 
-    def replay_quarantine(self) -> Revision:
-        """Merge the quarantined events that can be repaired, and take them out of the quarantine."""
+    def replay_quarantine(self) -> DataFrame:
+        """Move the quarantined events that can be repaired into the state; return its changes."""
         with self.tables.transaction() as change:
-            quarantined = change.rewrite(QUARANTINE, beyond_repair).before
-            return self.merge_events(change, repair(quarantined))
-
-
-def _count_changes(events: DataFrame) -> dict[str, int]:
-    """What the batch asks for by itself, whether or not the state turns out to be newer."""
-    changes = latest_events(accepted(events), POSITION)
-    counts = changes.agg(
-        F.count_if(~is_void()).alias("upserted"), F.count_if(is_void()).alias("voided")
-    )
-    return counts.collect()[0].asDict()
+            self.merge_events(change, repair(change.read(QUARANTINE)))
+            change.rewrite(QUARANTINE, beyond_repair)
+            return materialize(change.last_written(STATE))
 
 
 def run_sales_job(spark: SparkSession, profile: Profile, drain: bool = False) -> None:

@@ -1,21 +1,19 @@
 """The current-state table, and the base of all jobs that derive something from it."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.events import is_void
+from tillflow.functions.events import is_live, is_void
 from tillflow.functions.position import POSITION, POSITION_TYPE
-from tillflow.functions.time import floor_time
-from tillflow.operators.merge import Merge, highest_sequence_wins
+from tillflow.operators.merge import HIGHEST_SEQUENCE_WINS, MergeMode, match_events, merge_changes
 from tillflow.operators.resolve import without_voids
 from tillflow.operators.validation import accepted
 from tillflow.schema import Columns
-from tillflow.storage.scopes import TouchedWindows
-from tillflow.storage.warehouse import Revision, Snapshot, Table, Transaction
+from tillflow.storage.commits import Table
+from tillflow.storage.warehouse import Snapshot, Transaction
 from tillflow.streaming.job import SMALL_TABLE_ROWS, Batch, StreamingJob
 
 log = logging.getLogger(__name__)
@@ -34,58 +32,72 @@ def current_sales(tables: Snapshot) -> DataFrame:
 class StateJob(StreamingJob):
     """Merges each batch into the ``state`` table, which holds one event per transaction.
 
-    Subclasses declare further tables in ``derived`` and update them in :meth:`derive`. To take in a
-    new payload field, restart with wider ``columns``: the state gains the column and nothing is
+    Subclasses declare further tables in ``derived`` and update them in :meth:`derive`, and name in
+    ``enriched`` any columns that their :meth:`prepare` adds for the state to keep. To take in a new
+    payload field, restart with wider ``columns``: the state gains the column and nothing is
     reprocessed.
     """
 
     details = (POSITION,)
     derived: Mapping[str, Table] = {}
+    enriched: Columns = {}
 
     def __init__(
         self,
         spark: SparkSession,
         tables_path: str,
         *,
-        merge: Merge = highest_sequence_wins,
+        merge_mode: MergeMode = HIGHEST_SEQUENCE_WINS,
         columns: Columns | None = None,
         small_table_rows: int = SMALL_TABLE_ROWS,
     ) -> None:
-        self.merge = merge
+        self.merge_mode = merge_mode
         self.columns = columns or self.columns
         super().__init__(spark, tables_path, small_table_rows=small_table_rows)
 
     @property
     def declared(self) -> Mapping[str, Table]:
-        columns = {**self.columns, **ORIGIN_COLUMNS}
-        return {STATE: Table(columns, revisable=True, lookup_id="transaction_id"), **self.derived}
+        columns = {**self.columns, **self.enriched, **ORIGIN_COLUMNS}
+        state = Table(columns, key=["transaction_id"], lookup_id="transaction_id")
+        return {STATE: state, **self.derived}
 
     def apply(self, batch: Batch, change: Transaction) -> None:
         self.merge_events(change, batch.events)
 
-    def derive(self, change: Transaction, merged: Revision) -> None:
-        """Bring the derived tables in line with a change of the state."""
+    def derive(self, change: Transaction) -> None:
+        """Bring the derived tables in line with ``change.last_written(STATE)``."""
 
-    def merge_events(self, change: Transaction, events: DataFrame) -> Revision:
+    def held_rows(self, change: Transaction, events: DataFrame) -> DataFrame:
+        """The stored rows of the events' transactions; of a small state, all rows."""
+        return change.read(STATE, self.touched_ids(change, STATE, events))
+
+    def merge_events(
+        self, change: Transaction, events: DataFrame, held: DataFrame | None = None
+    ) -> dict[str, int]:
         """Merge the accepted ones of ``events`` into the state and update the derived tables.
 
-        In a large state, only the rows of the events' transactions are looked up and written.
+        Pass ``held`` if :meth:`held_rows` is at hand already. Returns how many transactions the
+        events ask to be ``upserted`` and ``voided``, whether or not the state is newer.
         """
-        changes = accepted(events)
-        scope = self.look_up(change, STATE, changes)
-        merged = change.rewrite(STATE, lambda held: self.merge(held, changes, POSITION), scope)
-        self.derive(change, merged)
-        return merged
+        events, asked = accepted(events), Observation()
+        held = self.held_rows(change, events) if held is None else held
+        matched = match_events(events, held).observe(
+            asked, F.count_if(is_live()).alias("upserted"), F.count_if(is_void()).alias("voided")
+        )
+        change.update(STATE, merge_changes(matched, self.merge_mode))
+        self.derive(change)
+        return asked.get
 
     def bootstrap(self, events: DataFrame) -> None:
         """Build the tables from a whole history in one pass. Refuses if a state exists."""
         with self.tables.transaction() as change:
-            self.load_history(change, events)
+            self.load_history(change, self.prepare(events))
 
     def load_history(self, change: Transaction, events: DataFrame) -> None:
         """The writes of :meth:`bootstrap`."""
-        nothing = change.read(STATE).limit(0)
-        self._create_state(change, self.merge(nothing, accepted(events), POSITION))
+        matched = match_events(accepted(events), change.read(STATE).limit(0))
+        change.create(STATE, merge_changes(matched, self.merge_mode))
+        self.derive(change)
 
     def adopt(self, sales: DataFrame) -> None:
         """Start from an older table with one row per transaction. Refuses if a state exists.
@@ -93,15 +105,12 @@ class StateJob(StreamingJob):
         The adopted rows have no position, so they win ties against events that come later.
         """
         with self.tables.transaction() as change:
-            self._create_state(change, sales.withColumns(dict.fromkeys(ORIGIN_COLUMNS, F.lit(None))))
-
-    def _create_state(self, change: Transaction, rows: DataFrame) -> None:
-        change.create(STATE, rows)
-        created = change.read(STATE)
-        self.derive(change, Revision(created.limit(0), created, whole=True))
+            all_columns = change.read(STATE).limit(0)
+            change.create(STATE, sales.unionByName(all_columns, allowMissingColumns=True))
+            self.derive(change)
 
     def drop_tombstones(self, arrived_before: Column) -> int:
-        """Forget the voids that arrived before the given time, and return their number.
+        """Rewrite the state without the voids that arrived before a time; return their number.
 
         From then on a stale event can revive those sales, so keep voids for longer than any event
         can be late. Live sales, and with them all derived tables, stay as they are.
@@ -109,39 +118,7 @@ class StateJob(StreamingJob):
         expired = is_void() & (F.col("arrived_at") < arrived_before)
         with self.tables.transaction() as change:
             held = change.row_count(STATE)
-            change.delete(STATE, lambda rows: rows.where(expired))
+            change.replace(STATE, change.read(STATE).where(~expired.eqNullSafe(True)))
             dropped = held - change.row_count(STATE)
         log.info("dropped %d expired tombstones", dropped)
         return dropped
-
-
-def replaced_rows(merged: Revision) -> DataFrame:
-    """The transactions whose state row a merge changed, with the structs ``old`` and ``new``."""
-    old = merged.before.select("transaction_id", F.struct("*").alias("old"))
-    new = merged.after.select("transaction_id", F.struct("*").alias("new"))
-    return new.join(old, "transaction_id", "full").where(~F.equal_null("old", "new"))
-
-
-def refresh_windows(
-    change: Transaction,
-    merged: Revision,
-    table: str,
-    compute: Callable[[DataFrame], DataFrame],
-    length: timedelta,
-    start_column: str = "window_start",
-    groups: Sequence[str] = ("store_id",),
-) -> Revision:
-    """Bring a table of tumbling windows in line with the state after a merge.
-
-    ``compute`` turns live sales into rows of the table. Only the windows that a merged sale left or
-    entered are recomputed, from the state, so the result equals that of a full recompute and a window
-    that lost its last sale vanishes.
-    """
-    sales_scope = table_scope = None
-    if not merged.whole:
-        images = merged.before.unionByName(merged.after)
-        windows = images.select(floor_time("event_ts", length).alias("window_start"), *groups)
-        touched = TouchedWindows(change, windows, length)
-        sales_scope, table_scope = touched.scope("event_ts"), touched.scope(start_column)
-    recomputed = compute(without_voids(change.read(STATE, sales_scope)))
-    return change.replace_where(table, recomputed, table_scope)
