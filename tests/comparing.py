@@ -2,10 +2,11 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -30,6 +31,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
     rough = [f"{value + 0.0:.6e}" if isinstance(value, float) else repr(value) for value in row]
@@ -78,5 +86,5 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
         if found.equals(wanted):
             continue
         same = list(map(_same_value, found.to_pylist(), wanted.to_pylist()))
-        first = [int(np.argmin(same))]
+        first = [same.index(min(same))]
         assert all(same), f"{actual.take(first).to_pylist()} != {expected.take(first).to_pylist()}"

@@ -1,0 +1,42 @@
+"""The jobs that treat large tables differently, made to take every table for large."""
+
+import pytest
+
+from tests.comparing import assert_matches_sql
+from tests.overlapping import start_cases
+from tillflow.plans.catalog import all_queries, sql_definition
+from tillflow.storage import warehouse
+from tillflow.streaming.job import StreamingJob
+
+NARROWING_QUERIES = [
+    "archive_events_by_day",
+    "merge_last_batch_wins",
+    "merge_with_added_field",
+    "state_change_feed",
+    "stream_batch_progress_log",
+    "stream_category_leaderboard",
+    "stream_drop_redeliveries",
+    "stream_finalized_windows",
+    "stream_match_voids_to_sales",
+    "stream_rolling_hour_sales",
+    "stream_running_store_totals",
+    "stream_store_activity_sessions",
+    "stream_void_rate_alerts",
+]
+
+
+@pytest.fixture(scope="module")
+def large_table_runs(request, spark, awkward_dir):
+    def check(name):
+        query = all_queries()[name]
+        assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql_definition(query))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StreamingJob, "is_small", lambda job, change, table: False)
+        patch.setattr(warehouse, "PARTS_PER_COMPACTION", 3)
+        yield from start_cases(request, check)
+
+
+@pytest.mark.parametrize("case", NARROWING_QUERIES)
+def test_partial_updates_and_compactions_give_the_same_result(large_table_runs, case):
+    large_table_runs[case].result()

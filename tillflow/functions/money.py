@@ -26,5 +26,7 @@ def is_finite(value: Column | str) -> Column:
 
 
 def currency_text(value: Column | str) -> Column:
-    """An amount for display, such as ``$1,234.50``; null stays null."""
-    return F.concat(F.lit("$"), F.format_number(value, 2))
+    """An amount for display, such as ``$1,234.50`` or ``$inf``; null stays null."""
+    unbounded = F.when(F.isnan(value), "nan").when(F.sign(value) > 0, "inf").otherwise("-inf")
+    digits = F.when(~is_finite(value), unbounded).otherwise(F.format_number(value, 2))
+    return F.concat(F.lit("$"), digits)

@@ -61,11 +61,6 @@ def live_sales(events: DataFrame, tie_break: str = "arrival_no") -> DataFrame:
     return without_voids(latest_events(accepted(events), tie_break))
 
 
-def transaction_versions(events: DataFrame) -> DataFrame:
-    """One event per transaction and ``op_seq`` of a raw feed: the copy that was seen first."""
-    return first_per_key(accepted(events), ["transaction_id", "op_seq"], ["arrival_no"])
-
-
 def first_and_latest(events: DataFrame, *columns: str) -> DataFrame:
     """Each transaction of a raw feed with ``columns`` of its ``first`` and ``latest`` event."""
     return (

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tillflow.functions.events import is_void
 from tillflow.functions.money import is_finite
 from tillflow.functions.time import micros, micros_between
-from tillflow.operators.ordered import CHUNK_BITS
 from tillflow.operators.percentiles import exact_percentiles
 from tillflow.operators.resolve import live_sales
+from tillflow.operators.skew import rows_with_keys, split_hot_keys
 from tillflow.operators.validation import accepted
+from tillflow.operators.versions import CHUNK_BITS
 from tillflow.schema import DELETE, EVENT_COLUMNS, INSERT, PAYMENT_TYPES, UPDATE, VOID_PAYMENT_TYPE
 from tillflow.sources.tables import read_feed, read_table
 from tillflow.storage.scratch import materialize
@@ -37,15 +38,10 @@ def _join_stretches(stretches: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def audit_sequences(feed: DataFrame) -> DataFrame:
-    """The transactions whose history has a flaw, with one flag for each kind.
-
-    A history is summarized per version, then per chunk of versions, then as a whole, so no task
-    ever sorts a very long one.
-    """
-    versions = (
-        accepted(feed)
-        .groupBy("transaction_id", F.col("op_seq").alias("lowest_seq"))
+def _version_stretches(events: DataFrame) -> DataFrame:
+    """The summary of each single ``op_seq`` of each transaction."""
+    return (
+        events.groupBy("transaction_id", "op_seq")
         .agg(
             F.count("*").alias("event_count"),
             F.min("arrival_no").alias("first_arrival"),
@@ -53,17 +49,29 @@ def audit_sequences(feed: DataFrame) -> DataFrame:
             F.bool_or(F.col("op") == INSERT).alias("has_insert"),
             (~F.equal_null(F.min("event_id"), F.max("event_id"))).alias("seq_conflict"),
         )
+        .withColumnRenamed("op_seq", "lowest_seq")
         .withColumns(
             {
                 "versions": F.lit(1),
                 "highest_seq": F.col("lowest_seq"),
                 "last_arrival": F.col("first_arrival"),
                 "out_of_order": F.lit(False),
-                "chunk": F.shiftright("lowest_seq", CHUNK_BITS),
             }
         )
     )
-    chunks = _join_stretches(versions, "transaction_id", "chunk")
+
+
+def audit_sequences(feed: DataFrame) -> DataFrame:
+    """The transactions whose history has a flaw, with one flag for each kind.
+
+    A hot transaction is summarized per chunk of versions first, so no task sorts all of it.
+    """
+    ordinary, hot = split_hot_keys(accepted(feed), "transaction_id")
+    histories = _join_stretches(_version_stretches(ordinary), "transaction_id")
+    if hot is not None:
+        versions = _version_stretches(hot).withColumn("chunk", F.shiftright("lowest_seq", CHUNK_BITS))
+        chunks = _join_stretches(versions, "transaction_id", "chunk")
+        histories = histories.unionByName(_join_stretches(chunks, "transaction_id"))
     flags = {
         "missing_insert": ~F.col("has_insert"),
         "bad_sequence": (F.col("lowest_seq") != 1) | (F.col("highest_seq") != F.col("versions")),
@@ -71,8 +79,8 @@ def audit_sequences(feed: DataFrame) -> DataFrame:
         "changed_after_void": (F.col("highest_seq") > F.col("lowest_void_seq")).eqNullSafe(True),
         "out_of_order": F.col("out_of_order"),
     }
-    histories = _join_stretches(chunks, "transaction_id").withColumns(flags)
-    return histories.where(F.greatest(*flags)).select("transaction_id", "event_count", *flags)
+    flawed = histories.withColumns(flags).where(F.greatest(*flags))
+    return flawed.select("transaction_id", "event_count", *flags)
 
 
 def sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +94,8 @@ def audit_repeats(feed: DataFrame) -> DataFrame:
     The repeated ids are found from the id column alone, so that only their rows are compared in full.
     """
     occurrences = feed.where(F.isnotnull("event_id")).groupBy("event_id").count()
-    repeated = materialize(occurrences.where(F.col("count") > 1).select("event_id"))
     return (
-        feed.join(repeated, "event_id", "left_semi")
+        rows_with_keys(feed, occurrences.where(F.col("count") > 1).select("event_id"))
         .groupBy("event_id")
         .agg(
             F.count("*").alias("copies"),

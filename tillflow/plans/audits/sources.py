@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.payload import field_types
 from tillflow.operators.decode import decode_events
-from tillflow.operators.ordered import CHUNK_BITS
 from tillflow.operators.resolve import first_per_key
+from tillflow.operators.skew import spread_out
 from tillflow.schema import EVENT_COLUMNS
 from tillflow.sources.files import EVENT_FILE_SUFFIX
 from tillflow.sources.tables import read_change_records, read_table
@@ -15,6 +15,8 @@ from tillflow.storage.warehouse import Warehouse
 
 COMPARISON_OUTCOMES = ("only_files", "only_topic", "matching", "differing")
 
+_OFFSET_BLOCK_BITS = (16, 32)
+
 
 def _join_offset_ranges(ranges: DataFrame, *keys: str) -> DataFrame:
     """Combine the summaries of neighbouring offset ranges, adding the gaps between them."""
@@ -46,7 +48,7 @@ def audit_offsets(records: DataFrame) -> DataFrame:
         .withColumns({"last_offset": F.col("first_offset"), "record_count": F.lit(1)})
         .withColumns(dict.fromkeys(("gap_count", "missing_offsets", "longest_gap"), F.lit(0)))
     )
-    for bits in (CHUNK_BITS, 2 * CHUNK_BITS):
+    for bits in _OFFSET_BLOCK_BITS:
         blocks = ranges.withColumn("block", F.shiftright("first_offset", bits))
         ranges = _join_offset_ranges(blocks, *partition, "block")
     return _join_offset_ranges(ranges, *partition)
@@ -58,8 +60,8 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_copies(records: DataFrame, payload: str, order: list[str], name: str) -> DataFrame:
-    events = decode_events(records, payload, keep=order).where(F.isnotnull("event_id"))
-    first = first_per_key(events, ["event_id"], order)
+    events = decode_events(spread_out(records, *order), payload, keep=order)
+    first = first_per_key(events.where(F.isnotnull("event_id")), ["event_id"], order)
     return first.select("event_id", F.struct(*EVENT_COLUMNS).alias(name))
 
 

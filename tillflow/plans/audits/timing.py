@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tillflow.functions.events import is_live, latest_of
 from tillflow.functions.money import amount_or_zero
 from tillflow.functions.time import MINUTE, micros, micros_between, seconds_between
-from tillflow.operators.ordered import with_first
 from tillflow.operators.percentiles import exact_percentiles
-from tillflow.operators.resolve import transaction_versions
 from tillflow.operators.validation import accepted
+from tillflow.operators.versions import FIRST, versions_with
 from tillflow.schema import DELETE, UPDATE
 from tillflow.sources.tables import read_feed
 
@@ -86,13 +85,7 @@ def lateness_cutoff_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_change_delays(feed: DataFrame, bucket_seconds: Sequence[int]) -> DataFrame:
     """Corrections and voids by their time since the first version; null is beyond all buckets."""
-    versions = with_first(
-        transaction_versions(feed),
-        key="transaction_id",
-        order="op_seq",
-        value=F.struct("op_seq", "event_ts"),
-        name="first",
-    )
+    versions = versions_with(feed, FIRST, F.struct("op_seq", "event_ts"), "first")
     delay = seconds_between("first.event_ts", "event_ts")
     bucket = F.coalesce(*(F.when(delay <= limit, limit) for limit in sorted(bucket_seconds)))
     same_op = Window.partitionBy("op")

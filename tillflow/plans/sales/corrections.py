@@ -9,8 +9,8 @@ from tillflow.functions.events import is_live, is_void
 from tillflow.functions.money import amount, amount_or_zero, to_cents
 from tillflow.functions.time import floor_time, utc_day, window_number
 from tillflow.operators.metrics import DEFAULT_WINDOW
-from tillflow.operators.ordered import with_previous
-from tillflow.operators.resolve import first_and_latest, transaction_versions
+from tillflow.operators.resolve import first_and_latest
+from tillflow.operators.versions import PREVIOUS, versions_with
 from tillflow.schema import SALE_FIELDS, UPDATE
 from tillflow.sources.tables import read_feed
 
@@ -70,9 +70,7 @@ def gross_to_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_corrected_fields(feed: DataFrame) -> DataFrame:
     """Corrections by the set of fields in which they differ from the version before."""
-    versions = with_previous(
-        transaction_versions(feed), "transaction_id", "op_seq", F.struct(*SALE_FIELDS), "previous"
-    )
+    versions = versions_with(feed, PREVIOUS, F.struct(*SALE_FIELDS), "previous")
     differing = (F.when(~F.equal_null(name, f"previous.{name}"), name) for name in SALE_FIELDS)
 
     def units(prefix: str) -> Column:

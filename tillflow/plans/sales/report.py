@@ -10,7 +10,7 @@ from tillflow.functions.money import currency_text, to_cents
 from tillflow.functions.position import POSITION
 from tillflow.functions.time import iso_text
 from tillflow.operators.metrics import DEFAULT_WINDOW, window_metrics, with_rounded_revenue
-from tillflow.operators.ordered import leading_rows, number_rows
+from tillflow.operators.numbering import leading_rows, number_rows
 from tillflow.operators.resolve import live_sales
 from tillflow.operators.validation import accepted, rejected, without_accepted_payloads
 from tillflow.plans.ingest.reading import restore_landing_folder
@@ -61,21 +61,24 @@ def resolution_summary_by_store(spark: SparkSession, data_dir: str) -> DataFrame
     return summarize_resolution(read_feed(spark, data_dir))
 
 
-def correction_example(events: DataFrame, seen_order: str = "arrival_no") -> DataFrame:
-    """The events of the transaction that was corrected first, beside its resolved quantity."""
-    events = accepted(events)
-    chosen = events.where(F.col("op") == UPDATE).agg(F.min_by("transaction_id", seen_order))
-    history = number_rows(
-        events.where(F.col("transaction_id") == chosen.scalar()).select(
-            "transaction_id", "op", "op_seq", "quantity", "event_ts", seen_order
-        ),
-        order=["op_seq", seen_order],
-        name="history_no",
-    )
+def transaction_history(
+    events: DataFrame, transaction_id: Column | str, seen_order: str = "arrival_no"
+) -> DataFrame:
+    """One transaction's accepted events in sequence, beside the quantity that the metrics use."""
+    own = accepted(events).where(F.col("transaction_id") == transaction_id)
+    shown = own.select("transaction_id", "op", "op_seq", "quantity", "event_ts", seen_order)
+    history = number_rows(shown, ["op_seq", seen_order], "history_no")
     resolved = history.agg(F.min_by(F.when(is_live(), F.col("quantity")), precedence(seen_order)))
     return history.drop(seen_order).withColumn("resolved_quantity", resolved.scalar())
 
 
+def correction_example(events: DataFrame, seen_order: str = "arrival_no") -> DataFrame:
+    """The history of the transaction that was corrected first; empty if none was."""
+    corrections = accepted(events).where(F.col("op") == UPDATE)
+    first = corrections.agg(F.min_by("transaction_id", seen_order)).scalar()
+    return transaction_history(events, first, seen_order)
+
+
 def first_correction_example(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the first corrected transaction beside the quantity that the metrics use."""
     return correction_example(read_feed(spark, data_dir))

@@ -11,9 +11,9 @@ from tillflow.functions.time import floor_time
 from tillflow.operators.changes import SIGN
 from tillflow.operators.ledger import LEDGER_COLUMNS, add_up, ledger_entries, with_totals
 from tillflow.operators.metrics import DEFAULT_WINDOW
-from tillflow.operators.ordered import with_next
-from tillflow.operators.resolve import latest_events, transaction_versions, with_held_event
+from tillflow.operators.resolve import latest_events, with_held_event
 from tillflow.operators.validation import accepted
+from tillflow.operators.versions import NEXT, versions_with
 from tillflow.schema import EVENT_COLUMNS, METRICS_KEY, SALE_FIELDS
 from tillflow.sources.tables import read_feed
 from tillflow.storage.scratch import output_folder
@@ -25,10 +25,7 @@ _BATCH_WINDOW = ("batch_no", *METRICS_KEY)
 
 def version_history(feed: DataFrame) -> DataFrame:
     """Every version of every transaction, valid from its own time to that of the next version."""
-    versions = with_next(
-        transaction_versions(feed), "transaction_id", "op_seq", F.col("event_ts"), "valid_to"
-    )
-    return versions.select(
+    return versions_with(feed, NEXT, F.col("event_ts"), "valid_to").select(
         "transaction_id",
         "op_seq",
         "event_id",

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Call-site capture costs several JVM calls for each column expression of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each micro-batch runs the same few hundred generated classes; the default keeps only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

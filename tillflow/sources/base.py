@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.position import POSITION
 from tillflow.operators.decode import decode_events
+from tillflow.operators.skew import spread_out
 from tillflow.schema import Columns, ddl
 from tillflow.storage.filesystem import Folder
 
@@ -34,7 +35,7 @@ class EventSource(ABC):
 
 def decode_payloads(records: DataFrame, position: Column, columns: Columns) -> DataFrame:
     """:meth:`EventSource.decode` for records with a JSON ``payload`` and an ``arrived_at``."""
-    placed = records.select(position, "arrived_at", "payload")
+    placed = spread_out(records.select(position, "arrived_at", "payload"), POSITION)
     events = decode_events(placed, "payload", [POSITION, "arrived_at", "payload"], columns)
     return events.withColumn("batch_no", F.lit(None).cast("bigint"))
 
