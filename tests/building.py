@@ -1,4 +1,4 @@
-"""Build small inputs. All events, and the damaged payloads among them, are made up for the tests."""
+"""Build small inputs. All events, the damaged payloads included, are made up for the tests."""
 
 import json
 import random

@@ -1,16 +1,19 @@
 """Profiles and commands."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.building import event, received, write_tables
+from tests.building import at, event, received, write_tables
 from tests.comparing import rows_of
 from tillflow import cli
 from tillflow.operators.merge import LAST_BATCH_WINS
 from tillflow.profiles import load_profile
 from tillflow.sources.topic import KafkaTopic
 from tillflow.storage.warehouse import Warehouse
+from tillflow.streaming.sales import SalesJob
 
 OWN_PROFILE = """
 [own]
@@ -36,7 +39,8 @@ def test_packaged_profiles_share_their_tables_but_not_their_checkpoints():
 def test_an_own_profile_can_change_window_merge_and_schema(tmp_path):
     more = 'window = "1 hour"\nmerge_mode = "last_batch_wins"\nadded_fields = { lane_no = "int" }'
     profile = own_profile(tmp_path, more)
-    assert (profile.source.path, profile.checkpoint_path) == ("hdfs://lake/landing", "/checkpoints/own")
+    assert profile.source.path == "hdfs://lake/landing"
+    assert profile.checkpoint_path == "/checkpoints/own"
     assert (profile.window, profile.merge_mode) == (timedelta(hours=1), LAST_BATCH_WINS)
     assert list(profile.columns)[-2:] == ["payment_type", "lane_no"]
 
@@ -64,7 +68,7 @@ def test_an_unknown_profile_is_refused_before_spark_starts(capsys, monkeypatch):
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch, capsys):
-    """Run a command, in which ``@`` stands for a folder with a small feed, and return its output."""
+    """Run a command and return its output. ``@`` stands for a folder with a small feed."""
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     events = [
         event("T1"),
@@ -97,6 +101,39 @@ def test_the_tables_can_be_bootstrapped_and_maintained(run):
     assert "/tables/state/write=" in run("unused --tables @/tables")
 
 
+def test_exported_sales_can_be_adopted_by_another_job(spark, tmp_path, run):
+    run("bootstrap --root @ --data @")
+    run("export sales --root @ --to @/sales --format orc")
+    run("adopt --root @/other --state @/sales --format orc")
+    run("export metrics --root @/other --to @/metrics")
+    exported = spark.read.parquet(str(tmp_path / "metrics"))
+    assert rows_of(exported) == [(at(), at(300), "north", 12.0, 3, 1)]
+
+
+def test_verify_notices_damaged_metrics_until_they_are_recomputed(spark, tmp_path, run):
+    run("bootstrap --root @ --data @")
+    tables = SalesJob(spark, str(tmp_path / "tables")).tables
+    tables.publish(metrics=tables.read("metrics").withColumn("total_revenue", F.lit(12.01)))
+    with pytest.raises(SystemExit, match="1 windows differ"):
+        run("verify --root @")
+    run("recompute --root @")
+    assert run("verify --root @") == "the metrics agree with the state\n"
+
+
+def test_a_command_leaves_nothing_in_scratch_space(spark, run):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("tillflow/*"))
+    assert "|2         |T1            |UPDATE|" in run("history T1 --data @")
+    assert set(scratch.glob("tillflow/*")) == before
+
+
+def test_only_a_query_that_writes_tables_can_keep_them(run):
+    run("query quarantine_bad_events --data @ --tables @/split")
+    assert "T3-None" in run("show --tables @/split quarantine")
+    with pytest.raises(SystemExit, match="writes no tables"):
+        run("query event_counts_by_op --data @ --tables @/counts")
+
+
 def test_queries_backfills_and_side_jobs_write_where_they_are_told(spark, tmp_path, run):
     run("query event_counts_by_op --data @ --output @/counts")
     assert spark.read.parquet(str(tmp_path / "counts")).count() == 3

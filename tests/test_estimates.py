@@ -13,7 +13,7 @@ from tillflow.plans.audits.voids import sample_transactions_for_audit
 from tillflow.plans.models.sketches import approx_distinct_transactions, approx_sale_value_quantiles
 from tillflow.plans.streams.side_jobs import approx_frequent_store_products
 from tillflow.storage.warehouse import Warehouse
-from tillflow.streaming.monitors import FrequentPairsJob
+from tillflow.streaming.frequent import FrequentPairsJob
 
 
 @pytest.fixture(scope="module")
@@ -56,13 +56,15 @@ def test_distinct_estimates_are_close_and_unmoved_by_repeats(spark, rows, data_d
         assert estimate == pytest.approx(len(set(exact[store, day])), rel=0.05)
 
     repeats = [row | {"arrival_no": -row["arrival_no"]} for row in reversed(rows)]
-    doubled = approx_distinct_transactions(spark, write_tables(tmp_path, till_events=repeats + rows))
+    with_repeats = write_tables(tmp_path, till_events=repeats + rows)
+    doubled = approx_distinct_transactions(spark, with_repeats)
     assert_same_rows(doubled, [(store, day, 2 * n, estimate) for store, day, n, estimate in found])
 
 
 def test_quantiles_are_real_amounts_within_half_a_percent_of_their_rank(spark, rows, data_dir):
     sales = brute_force.live(rows)
-    groups = brute_force.grouped(sales, lambda sale: (False, sale["store_id"])) | {(True, None): sales}
+    groups = brute_force.grouped(sales, lambda sale: (False, sale["store_id"]))
+    groups[True, None] = sales
     finite = {key: list(filter(math.isfinite, brute_force.amounts(g))) for key, g in groups.items()}
     found = rows_of(approx_sale_value_quantiles(spark, data_dir))
     assert {row[:2] for row in found} == {key for key, amounts in finite.items() if amounts}
@@ -90,7 +92,8 @@ def test_frequent_pairs_are_found_among_more_pairs_than_counters(spark, rows, da
 def test_the_audit_sample_has_exact_sizes_and_whole_transactions(spark, rows, data_dir, tmp_path):
     histories = brute_force.histories(rows)
     strata = brute_force.grouped(
-        sorted(histories), lambda t: (histories[t][0]["store_id"], histories[t][0]["op"] == "DELETE")
+        sorted(histories),
+        lambda t: (histories[t][0]["store_id"], histories[t][0]["op"] == "DELETE"),
     )
     sample = rows_of(sample_transactions_for_audit(spark, data_dir, str(tmp_path)))
     drawn = brute_force.grouped(sample, lambda row: row[1:3])

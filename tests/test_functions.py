@@ -85,5 +85,6 @@ def test_nan_and_the_infinities_are_not_finite(spark):
 
 
 def test_payment_groups_forgive_only_ascii_case_and_spaces(spark):
-    groups = {" CARD ": "card", "cash\t": "other", "ＣＡＳＨ": "other", "  ": "unknown", None: "unknown"}
+    groups = {" CARD ": "card", "cash\t": "other", "ＣＡＳＨ": "other"}
+    groups |= {"  ": "unknown", None: "unknown"}
     assert_maps(spark, lambda _: payment_group(), "string", groups, name="payment_type")

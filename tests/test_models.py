@@ -42,7 +42,7 @@ def test_the_forecast_beats_weekday_means_and_ignores_the_forecast_week(spark, t
     found = rows_of(forecast)
 
     counts = Counter((s["store_id"], s["event_ts"].date()) for s in brute_force.live(rows))
-    trained = {s for s, day in counts if s is not None and date(2026, 3, 2) <= day < LAST_WEEK.date()}
+    trained = {s for s, day in counts if date(2026, 3, 2) <= day < LAST_WEEK.date()} - {None}
     week = [LAST_WEEK.date() + timedelta(days=n) for n in range(7)]
     expected = [
         (s, day, counts[s, day], sum(counts[s, day - timedelta(weeks=w)] for w in (1, 2, 3)) / 3)
@@ -73,7 +73,8 @@ def test_peer_groups_follow_local_hours_and_no_store_is_nearer_to_another(spark,
         for _ in range(100)
     )
     rows, zones["north"] = with_awkward_rows(sales), "Africa/Johannesburg"
-    stores = [(s, s, None, zone) for s, zone in (zones | {"south": "Nowhere", "shut": "UTC"}).items()]
+    listed = zones | {"south": "Nowhere", "shut": "UTC"}
+    stores = [(store, store, None, zone) for store, zone in listed.items()]
     data_dir = write_tables(tmp_path / "data", till_events=rows, stores=stores)
     found = sorted(rows_of(cluster_stores_by_daypart(spark, data_dir, str(tmp_path / "out"))))
 
@@ -153,7 +154,9 @@ def test_the_nowcast_foresees_late_voids_and_the_sales_of_an_outage(spark, tmp_p
         assert row.known_revenue == revenue(known, row.store_id, row.sale_day)
         assert row.settled_revenue == revenue(brute_force.live(rows), row.store_id, row.sale_day)
         assert math.isfinite(row.predicted_revenue)
-    built = [r for r in nowcast if r.store_id in ("steady", "flaky") and r.sale_day < LAST_WEEK.date()]
+    built = [
+        r for r in nowcast if r.store_id in ("steady", "flaky") and r.sale_day < LAST_WEEK.date()
+    ]
     assert [(r.store_id, r.sale_day.day) for r in built if r.likely_offline] == [("flaky", 18)]
     model_error = sum(abs(r.predicted_revenue - r.settled_revenue) for r in built)
     assert model_error < 0.1 * sum(abs(r.known_revenue - r.settled_revenue) for r in built)

@@ -40,6 +40,8 @@ def test_hot_keys_are_split_off_and_no_row_is_lost(spark):
         "corrected_field_counts",
         "change_delay_histogram",
         "sequence_audit",
+        "merge_action_counts",
+        "metrics_restatements",
     ],
 )
 def test_the_path_for_hot_transactions_gives_the_same_result(spark, awkward_dir, monkeypatch, name):
@@ -86,7 +88,9 @@ def timeline(spark):
     rng = random.Random(2)
     probes = [(rng.choice("ab"), at(rng.randrange(400))) for _ in range(300)]
     times = (rng.randrange(400) for _ in range(120))
-    offers = [(rng.choice("ab"), at(t), at(t + rng.randrange(-8, 8)), n) for n, t in enumerate(times)]
+    offers = [
+        (rng.choice("ab"), at(t), at(t + rng.randrange(-8, 8)), n) for n, t in enumerate(times)
+    ]
     columns = {"candidate_ts": "timestamp", "usable_after": "timestamp", "match": "int"}
     frames = (
         frame(spark, probes, key="string", probe_ts="timestamp"),

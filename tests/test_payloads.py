@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.building import awkward_feed, event, feed, frame, payload
 from tests.comparing import assert_same_rows, rows_of
-from tillflow.functions.payload import encode_payload, field_types
+from tillflow.functions.payload import encode_payload, field_types, outline
 from tillflow.operators.decode import decode_events
 from tillflow.schema import EVENT_COLUMNS
 
@@ -54,6 +54,10 @@ def test_anything_but_one_complete_object_gives_a_row_of_nulls(spark):
         whole + whole,
         whole + " junk",
         whole + "}",
+        whole + "]",
+        whole + ",",
+        f"{whole},{whole}",
+        f"{whole},{whole}]",
         whole + ', "more": 1',
         whole.replace('"', "'"),
         whole.encode().replace(b"north", b"n\xffrth"),
@@ -74,3 +78,15 @@ def test_field_types_tell_quoted_values_from_bare_ones(spark):
     records = frame(spark, [(json.dumps(sent),)], payload="string")
     found = records.select(F.inline(field_types("payload")))
     assert rows_of(found) == list(zip(sent, types, strict=True))
+
+
+def test_an_outline_has_the_fields_of_its_payload_and_is_no_more_valid(spark):
+    rng = random.Random(1)
+    whole = json.dumps({"a1": "x", 'b": 12,': 12.5, "c": ["d", ': "e'], "f": {"g": -70}, "h": 10})
+    places = (rng.randrange(len(whole)) for _ in range(2_000))
+    damaged = [whole[:n] + rng.choice('"\\:,.01 \t}e') + whole[n + n % 2 :] for n in places]
+    records = frame(spark, [(text,) for text in (whole, *damaged)], payload="string")
+    both = records.select(field_types("payload"), field_types(outline("payload")))
+    expected, found = zip(*rows_of(both.toDF("expected", "found")), strict=True)
+    assert found == expected
+    assert 100 < expected.count(None) < len(expected) - 100

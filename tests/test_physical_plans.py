@@ -7,9 +7,8 @@ import pytest
 from tests.comparing import plan_of
 from tillflow.plans.catalog import all_queries
 
-# The number of shuffles in each plan. In all of them only the first moves one row per event or sale.
+# The number of shuffles in each plan. Only the first moves one row per event or sale.
 SHUFFLES = {
-    "decode_topic_payloads": 0,
     "resolve_latest_per_batch": 1,
     "resolve_latest_composite_key": 1,
     "state_as_of_arrival": 1,
@@ -17,6 +16,7 @@ SHUFFLES = {
     "sales_moved_between_windows": 1,
     "sequence_audit": 1,
     "windowed_store_sales": 2,
+    "merge_action_counts": 2,
     "top_five_windows": 2,
     "resolution_summary_by_store": 2,
     "corrected_field_counts": 2,
@@ -49,6 +49,13 @@ def test_the_metrics_scan_is_pruned_and_hot_keys_shrink_before_the_shuffle(plan)
     assert steps(text).index("WindowGroupLimit") < steps(text).index("Exchange")
 
 
+def test_decoding_shuffles_only_if_the_scan_would_leave_most_cores_idle(spark, sample_data):
+    many_splits = spark.newSession()
+    many_splits.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    decoded = all_queries()["decode_topic_payloads"](many_splits, str(sample_data / "sf0.001"))
+    assert not re.search("Exchange|Python|Pandas", plan_of(decoded))
+
+
 def test_a_payload_is_parsed_once_and_only_on_the_wanted_topic(plan):
     text = plan("decode_topic_payloads")
     assert text.count("from_json") == 1

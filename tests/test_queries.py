@@ -1,6 +1,7 @@
 """Every ready-made query against its SQL definition, on sample, awkward and empty tables."""
 
 from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,7 @@ from tillflow.plans.catalog import all_queries, sql_definition
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_definition(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
+SQL_CASES = list(product(("sample", "awkward", "empty"), WITH_SQL))
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +26,7 @@ def sql_comparisons(request, spark, sample_data, awkward_dir, empty_dir):
     yield from start_cases(request, check)
 
 
-@pytest.mark.parametrize("case", list(product(("sample", "awkward", "empty"), WITH_SQL)), ids="-".join)
+@pytest.mark.parametrize("case", SQL_CASES, ids="-".join)
 def test_query_matches_its_sql(sql_comparisons, case):
     sql_comparisons[case].result()
 
@@ -37,3 +39,8 @@ def empty_runs(request, spark, empty_dir):
 @pytest.mark.parametrize("case", WITHOUT_SQL)
 def test_query_without_sql_gives_no_rows_for_empty_tables(empty_runs, case):
     assert empty_runs[case].result() == []
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in listing] == []

@@ -68,7 +68,7 @@ def test_incomplete_events_are_named_and_repaired_where_evident(spark):
     reasons = [(2, "op_seq,event_ts"), (3, "op_seq,event_ts"), (4, "transaction_id,op")]
     assert rows_of(rejected(events), "arrival_no", "missing_fields") == reasons
     assert rows_of(accepted(repair(rejected(events))), "op_seq", "event_ts") == [(1, at(5))]
-    assert rows_of(beyond_repair(events), "arrival_no", "event_ts") == [(3, None), (4, None)]
+    assert rows_of(beyond_repair(events), "arrival_no", "event_ts") == [(3, None), (4, at())]
 
 
 def test_the_history_of_a_voided_transaction_has_no_resolved_quantity(spark):

@@ -10,14 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.building import at, awkward_feed, batch, event, feed, payload
+from tests.building import at, awkward_feed, batch, event, feed, frame, payload
 from tests.comparing import assert_same_rows, rows_of
 from tillflow.operators.merge import HIGHEST_SEQUENCE_WINS, LAST_BATCH_WINS
 from tillflow.plans.streams.sales_job import rehearse_restart
 from tillflow.profiles import load_profile
+from tillflow.schema import FILE_LINE_COLUMNS
 from tillflow.storage.warehouse import TableExistsError
 from tillflow.streaming import job as frame_of_jobs
-from tillflow.streaming.metrics import WindowMetricsJob, current_metrics
+from tillflow.streaming import replay
+from tillflow.streaming.metrics import RollingSalesJob, WindowMetricsJob, current_metrics
 from tillflow.streaming.sales import PROGRESS, QUARANTINE, SalesJob, run_sales_job
 from tillflow.streaming.state import STATE, StateJob, current_sales
 
@@ -56,7 +58,11 @@ def test_tables_equal_a_recompute_after_each_of_any_batches(spark, tmp_path, sma
 )
 def test_only_the_order_safe_merge_ignores_stale_events(spark, tmp_path, mode, expected):
     job = StateJob(spark, str(tmp_path), merge_mode=mode)
-    newer = [event("corrected", "UPDATE", 2, quantity=5), event("voided", "DELETE", 2), event("gone")]
+    newer = [
+        event("corrected", "UPDATE", 2, quantity=5),
+        event("voided", "DELETE", 2),
+        event("gone"),
+    ]
     stale = [event("corrected"), event("voided"), event("gone", "DELETE", 2)]
     job.process(batch(spark, newer), "stream", 0)
     for batch_id in (1, 2):
@@ -85,7 +91,7 @@ def test_empty_and_replayed_batches_commit_nothing(spark, tmp_path):
     assert (tables.version, tables.row_count(QUARANTINE), tables.row_count(PROGRESS)) == (1, 1, 1)
 
 
-def test_a_batch_that_fails_after_its_state_write_is_unseen_and_redone(spark, tmp_path, monkeypatch):
+def test_a_batch_that_fails_halfway_is_unseen_and_redone(spark, tmp_path, monkeypatch):
     def lose_executor(change):
         raise OSError("executor lost")
 
@@ -129,6 +135,15 @@ def test_files_are_taken_one_by_one_and_a_new_checkpoint_adds_no_sale(spark, tmp
     assert rows_of(current_metrics(job.tables.snapshot()), "total_units") == [(2,)]
 
 
+def test_a_replay_of_many_files_takes_several_per_trigger(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "MAX_FILE_BATCHES", 2)
+    lines = [(f"{n}.jsonl", 1, payload(event("T1", quantity=n))) for n in range(1, 6)]
+    archived = frame(spark, lines, **FILE_LINE_COLUMNS)
+    tables = replay.replay_files(load_profile("local-files", str(tmp_path)), archived)
+    assert_same_rows(tables.read(PROGRESS).select("batch_no", "raw_events"), [(0, 3), (1, 2)])
+    assert rows_of(current_sales(tables), "quantity") == [(1,)]
+
+
 def test_a_running_job_picks_up_new_files_at_its_trigger(spark, tmp_path):
     profile, committed = load_profile("local-files", str(tmp_path)), threading.Event()
     job, interval = SalesJob.for_profile(spark, profile), timedelta(seconds=1)
@@ -160,6 +175,14 @@ def test_a_changed_window_length_recomputes_all_metrics(spark, tmp_path):
     assert job.recompute() == len(brute_force.metrics(brute_force.live(rows), hour))
 
 
+def test_a_changed_slide_recomputes_the_rolling_metrics(spark, tmp_path):
+    RollingSalesJob(spark, str(tmp_path)).bootstrap(batch(spark, [event("T1")]))
+    job = RollingSalesJob(spark, str(tmp_path), slide=timedelta(minutes=30))
+    job.process(batch(spark, [event("T2")], first_no=2), "stream", 0)
+    windows = current_metrics(job.tables.snapshot()).select("window_start", "transaction_count")
+    assert_same_rows(windows, [(at(minutes=-30), 2), (at(), 2)])
+
+
 def test_an_existing_state_is_never_bootstrapped_over(spark, tmp_path):
     job = StateJob(spark, str(tmp_path))
     job.bootstrap(batch(spark, [event("T1", "DELETE")]))

@@ -63,7 +63,8 @@ def test_topic_records_decode_to_their_events_and_keep_keys_together(spark, awkw
         (row["arrival_no"], "till-changes", key, *fields)
         for row, key, fields in zip(rows, keys, brute_force.fields(rows), strict=True)
     ]
-    assert_same_rows(decode_events(records, "msg_value", ["arrival_no", "topic", "msg_key"]), expected)
+    decoded = decode_events(records, "msg_value", ["arrival_no", "topic", "msg_key"])
+    assert_same_rows(decoded, expected)
 
     routes = set(rows_of(records.where("msg_key IS NOT NULL"), "msg_key", "partition_no"))
     assert len(routes) == len(dict(routes))
@@ -81,7 +82,12 @@ def test_an_unknown_sink_is_refused(spark, tmp_path):
 def stand_in_for_connector(monkeypatch, records):
     """Let ``readStream.load`` return ``records``, and note the options that it is given."""
     options = {}
-    monkeypatch.setattr(DataStreamReader, "load", lambda _, **given: options.update(given) or records)
+
+    def load(reader, **given):
+        options.update(given)
+        return records
+
+    monkeypatch.setattr(DataStreamReader, "load", load)
     return options
 
 

@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tests.building import at, frame
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tillflow.storage import scopes, warehouse
 from tillflow.storage.commits import Table, newest_commit
-from tillflow.storage.scratch import materialize, scratch_folder
+from tillflow.storage.scratch import materialize, scratch_folder, temporary_scratch
 from tillflow.storage.warehouse import TableExistsError, Warehouse
 
 COLUMNS = {"id": "string", "value": "int"}
@@ -120,14 +121,13 @@ def test_an_id_scope_is_broadcast_only_within_its_limit(tables, items, monkeypat
 
 
 @pytest.mark.parametrize("max_ranges", [1, 5])
-def test_a_window_scope_finds_the_touched_windows_and_stores(spark, tables, monkeypatch, max_ranges):
+def test_a_window_scope_finds_the_touched_windows_and_stores(spark, monkeypatch, max_ranges):
     monkeypatch.setattr(scopes, "MAX_RANGES", max_ranges)
     columns = {"window_start": "timestamp", "store_id": "string"}
     stored = [(at(days=day), store) for day in range(5) for store in ("north", "", None)]
     touched = [(at(days=1), None), (at(days=3), "north")]
-    with tables.transaction() as change:
-        scope = scopes.window_scope(change, frame(spark, touched * 2, **columns))
-        assert_same_rows(scope(frame(spark, stored, **columns)), touched)
+    scope = scopes.window_scope(frame(spark, touched * 2, **columns))
+    assert_same_rows(scope(frame(spark, stored, **columns)), touched)
 
 
 def test_scratch_data_lies_in_the_sessions_checkpoint_folder(spark):
@@ -138,6 +138,17 @@ def test_scratch_data_lies_in_the_sessions_checkpoint_folder(spark):
     assert not Path(folder.path).exists()
 
 
+def test_temporary_scratch_removes_what_was_made_inside_it_and_nothing_else(spark):
+    def written():
+        return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+
+    before = written()
+    with temporary_scratch(spark):
+        inside = written()
+        assert inside.exists()
+    assert (before.exists(), inside.exists(), written().exists()) == (True, False, True)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="all executors share"):

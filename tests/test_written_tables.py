@@ -11,7 +11,7 @@ from tillflow.plans.sales.report import write_sales_report
 from tillflow.plans.state.metrics_upkeep import MetricsByDay
 from tillflow.sources.tables import read_feed
 from tillflow.storage.warehouse import Warehouse
-from tillflow.streaming import monitors, outputs
+from tillflow.streaming import activity, outputs, voids
 
 
 def test_a_rerun_replaces_every_section_of_the_report(spark, tmp_path):
@@ -29,7 +29,8 @@ def test_a_rerun_replaces_every_section_of_the_report(spark, tmp_path):
     section = write_sales_report(spark, str(landing), report_dir).read
 
     assert rows_of(section("summary")) == [(1, 4, 1, 3, 2, 1, 2, 1204.0, 301)]
-    assert_same_rows(section("event_counts"), [("INSERT", 2, 4), ("UPDATE", 1, 4), ("DELETE", 1, 4)])
+    counts = [("INSERT", 2, 4), ("UPDATE", 1, 4), ("DELETE", 1, 4)]
+    assert_same_rows(section("event_counts"), counts)
     example = section("correction_example").select("history_no", "quantity", "resolved_quantity")
     assert_same_rows(example, [(1, 2, 300), (2, 300, 300)])
     first = section("first_windows").select("row_no", "window_text")
@@ -88,21 +89,22 @@ def test_a_closed_window_is_never_restated_and_its_latecomers_are_kept(spark, tm
     job.process(batch(spark, [event("T2", arrived_at=at(900))], first_no=10), "s", 1)
     job.process(batch(spark, [event("T1", "DELETE", 2, arrived_at=at(901))], first_no=20), "s", 2)
     assert rows_of(job.tables.read(outputs.FINAL_METRICS)) == [(at(), at(300), "north", 4.0, 1, 1)]
-    assert_same_rows(job.tables.read(outputs.LATE_EVENTS).select("event_id"), [("T2-1",), ("T1-2",)])
+    late = job.tables.read(outputs.LATE_EVENTS)
+    assert_same_rows(late.select("event_id"), [("T2-1",), ("T1-2",)])
 
 
 def test_an_alert_is_withdrawn_when_late_sales_dilute_the_voids(spark, tmp_path):
-    job = monitors.VoidAlertJob(spark, str(tmp_path), small_table_rows=0)
+    job = voids.VoidAlertJob(spark, str(tmp_path), small_table_rows=0)
     events = [event(f"T{n}", "DELETE" if n < 3 else "INSERT") for n in range(16)]
     job.process(batch(spark, events[:15]), "s", 0)
-    assert rows_of(job.tables.read(monitors.VOID_ALERTS)) == [("north", at(), 15, 3, 0.2)]
+    assert rows_of(job.tables.read(voids.VOID_ALERTS)) == [("north", at(), 15, 3, 0.2)]
     job.process(batch(spark, events, first_no=100), "s", 1)
-    assert rows_of(job.tables.read(monitors.VOID_ALERTS)) == []
+    assert rows_of(job.tables.read(voids.VOID_ALERTS)) == []
 
 
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
-    job = monitors.ActivitySessionJob(spark, str(tmp_path), small_table_rows=0)
+    job = activity.ActivitySessionJob(spark, str(tmp_path), small_table_rows=0)
     job.process(batch(spark, [event("T", event_ts=at(minutes=m)) for m in (0, 60, 91)]), "s", 0)
     job.process(batch(spark, [event(None, "DELETE", event_ts=at(minutes=30))], 10), "s", 1)
     expected = [("north", at(), at(minutes=60), 3, 1), ("north", *[at(minutes=91)] * 2, 1, 0)]
-    assert_same_rows(job.tables.read(monitors.SESSIONS), expected)
+    assert_same_rows(job.tables.read(activity.SESSIONS), expected)

@@ -1,5 +1,6 @@
 """The command line."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.time import shift_time
 from tillflow.plans.catalog import all_queries
 from tillflow.plans.ingest.publishing import SINKS, publish_events
-from tillflow.plans.sales.report import REPORT_SECTIONS, write_sales_report
+from tillflow.plans.sales.report import REPORT_SECTIONS, transaction_history, write_sales_report
 from tillflow.plans.state.metrics_upkeep import MetricsByDay
 from tillflow.profiles import load_profile, parse_length
 from tillflow.schema import CHANGE_TOPIC
@@ -19,9 +20,11 @@ from tillflow.session import build_session
 from tillflow.sinks.topic import TOPIC_PARTITIONS, encode_records, send_to_kafka
 from tillflow.sources.feed import ReceivedFeed, as_source_events
 from tillflow.sources.tables import read_feed, read_table
+from tillflow.storage.scratch import materialize, temporary_scratch
 from tillflow.storage.warehouse import Warehouse
-from tillflow.streaming import metrics, monitors, outputs
+from tillflow.streaming import activity, arrivals, frequent, metrics, outputs, voids
 from tillflow.streaming.sales import SalesJob, run_sales_job
+from tillflow.streaming.state import current_sales
 
 # Each side job with the lists from the data folder that it needs.
 SIDE_JOBS = {
@@ -32,13 +35,17 @@ SIDE_JOBS = {
     "rolling-sales": (metrics.RollingSalesJob, ()),
     "running-totals": (metrics.RunningTotalsJob, ()),
     "leaderboard": (metrics.CategoryLeaderboardJob, ("products",)),
-    "void-matches": (monitors.VoidMatchJob, ()),
-    "void-alerts": (monitors.VoidAlertJob, ()),
-    "sessions": (monitors.ActivitySessionJob, ()),
-    "freshness": (monitors.FreshnessJob, ("stores",)),
-    "frequent-pairs": (monitors.FrequentPairsJob, ()),
+    "void-matches": (voids.VoidMatchJob, ()),
+    "void-alerts": (voids.VoidAlertJob, ()),
+    "sessions": (activity.ActivitySessionJob, ()),
+    "freshness": (activity.FreshnessJob, ("stores",)),
+    "frequent-pairs": (frequent.FrequentPairsJob, ()),
+    "arrival-rates": (arrivals.ArrivalRateJob, ()),
 }
 
+# The sales job's tables as their readers see them.
+VIEWS = {"sales": current_sales, "metrics": metrics.current_metrics}
+
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run the sales job: keep the current state and the store metrics up to date."""
@@ -51,6 +58,27 @@ def _bootstrap(spark: SparkSession, args: Namespace) -> None:
     SalesJob.for_profile(spark, args.profile).bootstrap(history)
 
 
+def _adopt(spark: SparkSession, args: Namespace) -> None:
+    """Start the sales job's tables from an existing table with one row per live sale."""
+    sales = spark.read.load(args.state, format=args.format)
+    SalesJob.for_profile(spark, args.profile).adopt(sales)
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write the live sales or the metrics to a new folder, for tools without this library."""
+    tables = SalesJob.for_profile(spark, args.profile).tables.snapshot()
+    VIEWS[args.view](tables).write.save(args.to, format=args.format)
+
+
+def _verify(spark: SparkSession, args: Namespace) -> None:
+    """Check the sales job's metrics against a recompute from its state, and fail if they differ."""
+    wrong = materialize(SalesJob.for_profile(spark, args.profile).discrepancies())
+    if not wrong.isEmpty():
+        wrong.show(truncate=False)
+        raise SystemExit(f"{wrong.count()} windows differ from the state; 'recompute' repairs them")
+    print("the metrics agree with the state")
+
+
 def _recompute(spark: SparkSession, args: Namespace) -> None:
     """Replace the sales job's metrics by a recompute from its state."""
     print(f"{SalesJob.for_profile(spark, args.profile).recompute()} metrics rows")
@@ -84,6 +112,12 @@ def _report(spark: SparkSession, args: Namespace) -> None:
         report.read(section).orderBy(1).show(truncate=False)
 
 
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Print the first events of one transaction, beside the quantity that the metrics use."""
+    history = transaction_history(read_feed(spark, args.data), args.transaction_id)
+    history.orderBy("history_no").show(args.rows, truncate=False)
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the archived feed to files, to an outbox table or to Kafka."""
     feed = read_feed(spark, args.data)
@@ -101,16 +135,19 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and print its first rows or write all of them as Parquet."""
-    result = all_queries()[args.name](spark, args.data)
+    query, kept_in = all_queries()[args.name], {"output_dir": args.tables} if args.tables else {}
+    if kept_in and "output_dir" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} writes no tables; use --output to keep its result")
+    result = query(spark, args.data, **kept_in)
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(truncate=False)
+        result.show(args.rows, truncate=False)
 
 
 def _show(spark: SparkSession, args: Namespace) -> None:
     """Print the first rows of a stored table."""
-    Warehouse(spark, args.tables).read(args.table).show(truncate=False)
+    Warehouse(spark, args.tables).read(args.table).show(args.rows, truncate=False)
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
@@ -131,6 +168,8 @@ def build_parser() -> ArgumentParser:
     tables = _shared("--tables", required=True, help="folder of the stored tables")
     drain = _shared("--drain", action="store_true", help="work off what has arrived, then end")
     window = _shared("--window", type=parse_length, default="5 minutes", help="window length")
+    rows = _shared("--rows", type=int, default=20, help="number of rows to print")
+    file_format = _shared("--format", default="parquet", help="any format that Spark has")
     profile = _shared("--profile", default="local-files", help="name of the profile")
     profile.add_argument("--profiles", help="TOML file of profiles, instead of the packaged one")
     profile.add_argument("--root", required=True, help="folder at which relative paths start")
@@ -139,13 +178,18 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *parents: ArgumentParser) -> ArgumentParser:
-        name = run.__name__.strip("_").replace("_", "-")
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        name, purpose = run.__name__.strip("_").replace("_", "-"), run.__doc__
+        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
         added.set_defaults(run=run)
         return added
 
     command(_stream, profile, drain)
     command(_bootstrap, profile, data)
+    command(_adopt, profile, file_format).add_argument("--state", required=True, help="its folder")
+    export = command(_export, profile, file_format)
+    export.add_argument("view", choices=VIEWS)
+    export.add_argument("--to", required=True, help="folder to create")
+    command(_verify, profile)
     command(_recompute, profile)
     command(_replay_quarantine, profile)
     expire = command(_expire_tombstones, profile)
@@ -162,6 +206,8 @@ def build_parser() -> ArgumentParser:
     report.add_argument("--input", required=True, help="folder of .jsonl files")
     report.add_argument("--output", required=True, help="folder for the report's tables")
 
+    command(_history, data, rows).add_argument("transaction_id")
+
     publish = command(_publish, data)
     publish.add_argument("--sink", choices=(*SINKS, "kafka"), default="files")
     publish.add_argument("--to", required=True, help="target folder, or the Kafka brokers")
@@ -172,11 +218,12 @@ def build_parser() -> ArgumentParser:
     backfill.add_argument("first_day", type=date.fromisoformat)
     backfill.add_argument("last_day", type=date.fromisoformat)
 
-    query = command(_query, data)
+    query = command(_query, data, rows)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--output", help="new folder for the result")
+    query.add_argument("--tables", help="folder in which to keep the tables that the query writes")
 
-    command(_show, tables).add_argument("table")
+    command(_show, tables, rows).add_argument("table")
     command(_unused, tables)
     return parser
 
@@ -192,4 +239,6 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillflow").setLevel(logging.INFO)
-    args.run(build_session(), args)
+    spark = build_session()
+    with temporary_scratch(spark):
+        args.run(spark, args)

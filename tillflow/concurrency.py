@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions side by side and return their results, or raise once all have ended.
 
-    Small writes leave most of a cluster idle, so overlapping them shortens a micro-batch. The threads
-    join the caller's job group, so stopping a query cancels them too.
+    Small writes leave most of a cluster idle, so overlapping them shortens a micro-batch. The
+    threads join the caller's job group, so stopping a query cancels them too.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

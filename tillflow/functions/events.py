@@ -41,14 +41,17 @@ def precedence(tie_break: str = "arrival_no") -> Column:
 
 
 def latest_of(*columns: Column | str, among: Column | None = None) -> Column:
-    """Aggregate: a struct of the group's latest event, optionally only ``among`` some rows."""
-    rank = precedence() if among is None else F.when(among, precedence())
-    return F.min_by(F.struct(*columns), rank)
+    """Aggregate: a struct of the group's latest event, optionally only ``among`` some rows.
+
+    The struct has ``arrival_no`` and ``columns``. Of several such structs, the latest is the least.
+    """
+    event = F.struct(F.bitwise_not("op_seq").alias("reversed_seq"), "arrival_no", *columns)
+    return F.min(event if among is None else F.when(among, event))
 
 
 def first_of(*columns: Column | str) -> Column:
     """Aggregate: a struct of the group's first event, by lowest ``op_seq``, then first seen."""
-    return F.min_by(F.struct(*columns), F.struct("op_seq", "arrival_no"))
+    return F.min(F.struct("op_seq", "arrival_no", *columns))
 
 
 def payment_group() -> Column:

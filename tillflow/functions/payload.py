@@ -14,6 +14,8 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {"allowSingleQuotes": "false"}
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# Values that are valid whatever they hold: text without escapes, and numbers without an exponent.
+_PLAIN_VALUE = r'(?:(")[^"\\\x00-\x1f]*+"|([1-9])\d*+(?:\.\d++)?+(?=[,}]))'
 
 
 def encode_payload(columns: Columns = EVENT_COLUMNS) -> Column:
@@ -25,10 +27,26 @@ def parse_object(payload: Column | str, data_type: str) -> Column:
     """Bytes or text as a struct or map; null unless they are one complete UTF-8 JSON object.
 
     ``from_json`` stops at the end of the first value and would overlook whatever follows it, so the
-    payload is read inside an envelope that has to close right behind it.
+    payload is read as the first element of an array whose only other element has to be our null.
     """
-    envelope = F.concat(F.lit('{"body":'), F.try_validate_utf8(payload), F.lit(',"end":0}'))
-    return F.from_json(envelope, f"body {data_type}", _READ_OPTIONS)["body"]
+    envelope = F.concat(F.lit("["), F.try_validate_utf8(payload), F.lit(",null]"))
+
+    def unwrap(elements: Column) -> Column:
+        return F.when((F.size(elements) == 2) & F.get(elements, 1).isNull(), elements[0])
+
+    # As the argument of a lambda, the envelope is parsed once however often it is looked at.
+    parsed = F.from_json(envelope, f"array<{data_type}>", _READ_OPTIONS)
+    return F.transform(F.array(parsed), unwrap)[0]
+
+
+def outline(payload: Column | str) -> Column:
+    """The payload with its plain texts emptied and its plain numbers cut to one digit.
+
+    It has the same fields and types, and is valid only if the payload is. Millions of payloads
+    share a few thousand outlines, so questions about their structure need to parse only those.
+    """
+    field = rf"{_JSON_STRING}(?: ?(:) ?{_PLAIN_VALUE})?"
+    return F.regexp_replace(F.try_validate_utf8(payload), field, '"$1"$2$3$3$4')
 
 
 def field_types(payload: Column | str) -> Column:

@@ -27,6 +27,11 @@ def micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
+def interval_text(length: timedelta) -> str:
+    """A length of time as the text that Spark's triggers, watermarks and windows take."""
+    return f"{micros(length)} microseconds"
+
+
 def _floor_micros(time: Column | str, length: timedelta) -> Column:
     if length <= timedelta(0):
         raise ValueError(f"a window needs a positive length, not {length}")

@@ -6,7 +6,7 @@ each. Whatever is derived from a table can follow these changes and never has to
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SIGN = "sign"
@@ -22,6 +22,15 @@ def leaving(rows: DataFrame) -> DataFrame:
     return rows.withColumn(SIGN, F.lit(-1))
 
 
+def replacing(old: str, new: str, fields: Sequence[str]) -> Column:
+    """A generator of two rows with ``fields``: the struct ``old`` leaves, and ``new`` enters."""
+    rows = (
+        F.struct(F.lit(sign).alias(SIGN), *(f"{struct}.{name}" for name in fields))
+        for sign, struct in ((-1, old), (1, new))
+    )
+    return F.inline(F.array(*rows))
+
+
 def _unmatched(
     rows: DataFrame, others: DataFrame, key: Sequence[str], order: str, comparison: str
 ) -> DataFrame:

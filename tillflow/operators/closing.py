@@ -20,14 +20,15 @@ def live_at_closing(
 ) -> DataFrame:
     """The accepted events that were live sales when their own window closed.
 
-    That is so if the event had arrived by then and nothing that supersedes it had. A transaction can
-    count in several windows, if a correction moved it after the first had closed.
+    That is so if the event had arrived by then and nothing that supersedes it had. A transaction
+    can count in several windows, if a correction moved it after the first had closed.
 
     Between two closings only a transaction's best arrival matters, so the events are reduced to
     that first. The rows of a hot transaction are thus bounded by the time that ``events`` spans.
     """
     between_closings = window_number(shift_time("arrived_at", -grace), length)
-    contenders = latest_events(events.withColumn("_slot", between_closings), tie_break, per=["_slot"])
+    slotted = events.withColumn("_slot", between_closings)
+    contenders = latest_events(slotted, tie_break, per=["_slot"])
     superseding = (
         Window.partitionBy("transaction_id")
         .orderBy(precedence(tie_break))

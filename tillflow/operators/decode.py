@@ -15,8 +15,8 @@ def decode_events(
 ) -> DataFrame:
     """One row per record: the columns in ``keep``, then the declared fields of its payload.
 
-    Nothing is inferred and nothing fails. A missing or ill-typed field is null and leaves the others
-    intact, extra fields are ignored, and an unreadable payload gives a row of nulls.
+    Nothing is inferred and nothing fails. A missing or ill-typed field is null and leaves the
+    others intact, extra fields are ignored, and an unreadable payload gives a row of nulls.
     """
     times = [name for name, kind in columns.items() if kind == "timestamp"]
     on_the_wire = {**columns, **dict.fromkeys(times, "string")}

@@ -21,7 +21,7 @@ _DECIMALS = 12
 
 
 def nearest_centre(vector: Column | str, centres: Column) -> Column:
-    """A struct of the ``squared_distance`` to the nearest of the centres, and its index ``centre``."""
+    """A struct of the ``squared_distance`` to the nearest centre, and its index ``centre``."""
 
     def measure(centre: Column, index: Column) -> Column:
         squares = F.zip_with(vector, centre, lambda a, b: (a - b) * (a - b))
@@ -79,8 +79,8 @@ def fit_centres(
 ) -> Centres:
     """The best fixed point of Lloyd's algorithm: each centre is the mean of its nearest points.
 
-    There are fewer than ``k`` centres only if there are fewer distinct points. ``points`` is read once
-    per step, so it should be cached or stored.
+    There are fewer than ``k`` centres only if there are fewer distinct points. ``points`` is read
+    once per step, so it should be cached or stored.
     """
     points = points.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
     trials: list[Centres] = [[] for _ in range(restarts)]

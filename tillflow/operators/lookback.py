@@ -5,7 +5,7 @@ Candidates and probes are reduced to one row per key and instant, and a running
 span answers all of its probes at once. The work is linear, however many rows share a key.
 
 Probes carry ``probe_ts``. Candidates carry ``candidate_ts`` and ``match``, the value to hand over.
-Both operators return the probes with the chosen ``match``, which is null where none is in reach.
+Both searches return the probes with the chosen ``match``, which is null where none is in reach.
 """
 
 from collections.abc import Sequence
@@ -37,6 +37,19 @@ def _answer(probes: DataFrame, timeline: DataFrame, keys: Sequence[str], best: C
     return probes.join(answers.select(*keys, "probe_ts", "match"), [*keys, "probe_ts"], "left")
 
 
+def near_a_candidate(
+    probes: DataFrame, candidates: DataFrame, keys: Sequence[str], horizon: timedelta
+) -> DataFrame:
+    """The probes with a candidate in their own span or the one before; no other finds a match.
+
+    Where candidates are rare, this spares most probes the shuffles of the search itself.
+    """
+    own_span = window_number("candidate_ts", horizon)
+    served = candidates.select(*keys, F.explode(F.array(own_span, own_span + 1)).alias("_span"))
+    placed = probes.withColumn("_span", window_number("probe_ts", horizon))
+    return placed.join(served.distinct(), [*keys, "_span"], "left_semi").drop("_span")
+
+
 def least_within(
     probes: DataFrame, candidates: DataFrame, keys: Sequence[str], horizon: timedelta
 ) -> DataFrame:
@@ -48,9 +61,8 @@ def least_within(
     opening = candidates.select(
         *keys, F.col("candidate_ts").alias("probe_ts"), F.col("match").alias("_opens")
     )
-    closing = candidates.select(
-        *keys, shift_time("candidate_ts", horizon).alias("probe_ts"), F.col("match").alias("_closes")
-    )
+    reach_end = shift_time("candidate_ts", horizon)
+    closing = candidates.select(*keys, reach_end.alias("probe_ts"), F.col("match").alias("_closes"))
     timeline = _timeline(probes, opening.unionByName(closing, allowMissingColumns=True), keys)
     span = _span(keys, horizon)
     best = F.least(

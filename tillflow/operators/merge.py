@@ -39,7 +39,7 @@ MERGE_MODES = {"highest_sequence_wins": HIGHEST_SEQUENCE_WINS, "last_batch_wins"
 
 
 def match_events(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each transaction's latest accepted event, with its stored row, if any, as the struct ``held``.
+    """Each transaction's latest event, with its stored row, if any, as the struct ``held``.
 
     The events take on the table's columns; those that they do not carry are null.
     """

@@ -43,6 +43,26 @@ def with_rounded_revenue(metrics: DataFrame) -> DataFrame:
     return metrics.withColumn("total_revenue", to_cents("total_revenue"))
 
 
+def differing_windows(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """The store windows that one table lacks, or whose totals differ by a cent or a unit."""
+
+    def side(metrics: DataFrame, name: str) -> DataFrame:
+        return metrics.select(*METRICS_KEY, F.struct(*TOTALS_COLUMNS).alias(name))
+
+    def same(total: str) -> Column:
+        return F.equal_null(f"stored.{total}", f"recomputed.{total}")
+
+    revenue_gap = F.abs(F.col("stored.total_revenue") - F.col("recomputed.total_revenue"))
+    same_revenue = same("total_revenue") | (revenue_gap < 0.005).eqNullSafe(True)
+    return (
+        side(stored, "stored")
+        .unionByName(side(recomputed, "recomputed"), allowMissingColumns=True)
+        .groupBy(*METRICS_KEY)
+        .agg(F.max("stored").alias("stored"), F.max("recomputed").alias("recomputed"))
+        .where(~(same_revenue & same("total_units") & same("transaction_count")))
+    )
+
+
 def spread_over_sliding_windows(panes: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
     """Repeat each tumbling window of length ``slide`` under every sliding window that covers it."""
     if length < slide or length % slide:

@@ -1,11 +1,13 @@
 """Reduce a change feed to the latest state of each key."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.events import first_of, is_void, latest_of, precedence
+from tillflow.operators.skew import in_one_shuffle
 from tillflow.operators.validation import accepted
 
 
@@ -14,8 +16,8 @@ def top_per_key(
 ) -> DataFrame:
     """The first ``count`` rows of each key in ``order``, numbered from 1 in ``rank_no``.
 
-    Spark applies the limit on both sides of the shuffle, so a hot key sends only ``count`` rows from
-    each input task.
+    Spark applies the limit on both sides of the shuffle, so a hot key sends only ``count`` rows
+    from each input task.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
@@ -43,12 +45,12 @@ def latest_events(
 ) -> DataFrame:
     """Each transaction's event with the highest ``op_seq``, voids included.
 
-    A null ``op_seq`` is lowest. Ties go to the lowest ``tie_break``, and there null comes first, which
-    is how rows taken over from an older table hold their ground. ``per`` names further columns
-    within which to choose.
+    A null ``op_seq`` is lowest. Ties go to the lowest ``tie_break``, and there null comes first,
+    which is how rows taken over from an older table hold their ground. ``per`` names further
+    columns within which to choose.
     """
     order = [F.desc_nulls_last("op_seq"), F.asc_nulls_first(tie_break)]
-    return first_per_key(events, [*per, "transaction_id"], order)
+    return first_per_key(events, ["transaction_id", *per], order)
 
 
 def without_voids(state: DataFrame) -> DataFrame:
@@ -70,12 +72,27 @@ def first_and_latest(events: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def with_held_event(changes: DataFrame, *columns: str) -> DataFrame:
-    """Show each batch's change what the state held just before it, without replaying the batches.
+def past_and_present(
+    events: DataFrame, moment: datetime, past: Sequence[str], present: Sequence[str]
+) -> DataFrame:
+    """Each transaction of a raw feed with the named columns of two of its events, as structs.
+
+    ``past`` is the latest of those that arrived before ``moment``, if any, and ``present`` of all.
+    """
+    known_then = latest_of(*past, among=F.col("arrived_at") < moment)
+    return (
+        accepted(events)
+        .groupBy("transaction_id")
+        .agg(known_then.alias("past"), latest_of(*present).alias("present"))
+    )
+
+
+def changes_by_batch(events: DataFrame, *columns: str) -> DataFrame:
+    """Each batch's change to each transaction, and what the state held just before it.
 
-    ``changes`` has at most one row per transaction and ``batch_no``, which bounds the rows of a hot
-    transaction; rows with a null ``batch_no`` are held from the start. Adds the struct ``held`` with
-    ``columns``, null for a new transaction, and ``applies``, which is false for a stale change.
+    The batches are not replayed: what the state holds is the best change of the earlier batches.
+    Rows with a null ``batch_no`` are held from the start. Besides ``columns``, the result has the
+    struct ``held``, null for a new transaction, and ``applies``, which is false for a stale change.
     """
     earlier_batches = (
         Window.partitionBy("transaction_id")
@@ -83,6 +100,11 @@ def with_held_event(changes: DataFrame, *columns: str) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     best_first = F.struct(F.isnull("op_seq"), precedence("batch_no"), "op_seq", *columns)
-    return changes.withColumn("held", F.min(best_first).over(earlier_batches)).withColumn(
-        "applies", F.coalesce(F.col("op_seq") > F.col("held.op_seq"), F.lit(True))
-    )
+
+    def with_held(rows: DataFrame) -> DataFrame:
+        changes = latest_events(rows, per=["batch_no"])
+        return changes.withColumn("held", F.min(best_first).over(earlier_batches))
+
+    needed = events.select("transaction_id", "batch_no", "arrival_no", "op_seq", *columns)
+    applies = F.coalesce(F.col("op_seq") > F.col("held.op_seq"), F.lit(True))
+    return in_one_shuffle(needed, "transaction_id", with_held).withColumn("applies", applies)

@@ -1,5 +1,7 @@
 """Keep a hot key, or a narrow source, from ending up in one task."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,15 @@ def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | No
     return ordinary, _semi_join(rows, hot, key)
 
 
+def in_one_shuffle(rows: DataFrame, key: str, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Do ``work`` that reduces parts of each key first and then combines them.
+
+    Only hot keys need a shuffle between these two steps, so only they pay for it.
+    """
+    ordinary, hot = split_hot_keys(rows, key)
+    return work(ordinary) if hot is None else work(ordinary).unionByName(work(hot))
+
+
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key occurs in the one column of ``keys``, spread evenly over tasks."""
     return _semi_join(rows, materialize(keys), keys.columns[0])
@@ -40,4 +51,5 @@ def _semi_join(rows: DataFrame, stored_keys: DataFrame, key: str) -> DataFrame:
 def spread_out(scanned: DataFrame, *by: str) -> DataFrame:
     """Share a scan with few partitions among all cores, before work that is costly per row."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores, *by) if 2 * scanned.rdd.getNumPartitions() < cores else scanned
+    is_narrow = 2 * scanned.rdd.getNumPartitions() < cores
+    return scanned.repartition(cores, *by) if is_narrow else scanned

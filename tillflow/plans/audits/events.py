@@ -21,7 +21,7 @@ MAX_PLAUSIBLE_DELAY = timedelta(hours=720)
 
 
 def _join_stretches(stretches: DataFrame, *keys: str) -> DataFrame:
-    """Combine the summaries of neighbouring ``op_seq`` ranges into one for each group of ``keys``."""
+    """Combine the summaries of neighbouring ``op_seq`` ranges into one per group of ``keys``."""
     previous_arrival = F.lag("last_arrival").over(Window.partitionBy(*keys).orderBy("lowest_seq"))
     overtakes = F.coalesce(F.col("first_arrival") < previous_arrival, F.lit(False))
     sums = ("event_count", "versions")
@@ -69,7 +69,8 @@ def audit_sequences(feed: DataFrame) -> DataFrame:
     ordinary, hot = split_hot_keys(accepted(feed), "transaction_id")
     histories = _join_stretches(_version_stretches(ordinary), "transaction_id")
     if hot is not None:
-        versions = _version_stretches(hot).withColumn("chunk", F.shiftright("lowest_seq", CHUNK_BITS))
+        chunk = F.shiftright("lowest_seq", CHUNK_BITS)
+        versions = _version_stretches(hot).withColumn("chunk", chunk)
         chunks = _join_stretches(versions, "transaction_id", "chunk")
         histories = histories.unionByName(_join_stretches(chunks, "transaction_id"))
     flags = {
@@ -91,7 +92,8 @@ def sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_repeats(feed: DataFrame) -> DataFrame:
     """Copies, distinct contents and batches of every event id that occurs more than once.
 
-    The repeated ids are found from the id column alone, so that only their rows are compared in full.
+    The repeated ids are found from the id column alone, so that only their rows are compared in
+    full.
     """
     occurrences = feed.where(F.isnotnull("event_id")).groupBy("event_id").count()
     return (

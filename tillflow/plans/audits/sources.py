@@ -1,9 +1,9 @@
 """Audits of what the files and the topic deliver."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.payload import field_types
+from tillflow.functions.payload import field_types, outline
 from tillflow.operators.decode import decode_events
 from tillflow.operators.resolve import first_per_key
 from tillflow.operators.skew import spread_out
@@ -15,7 +15,8 @@ from tillflow.storage.warehouse import Warehouse
 
 COMPARISON_OUTCOMES = ("only_files", "only_topic", "matching", "differing")
 
-_OFFSET_BLOCK_BITS = (16, 32)
+# A block holds at most 2**18 words of 64 offsets.
+_OFFSET_BLOCK_BITS = 24
 
 
 def _join_offset_ranges(ranges: DataFrame, *keys: str) -> DataFrame:
@@ -30,28 +31,37 @@ def _join_offset_ranges(ranges: DataFrame, *keys: str) -> DataFrame:
             F.sum("record_count").alias("record_count"),
             F.sum("repeated_rows").alias("repeated_rows"),
             (F.sum("gap_count") + F.count_if(F.col("gap") > 0)).alias("gap_count"),
-            F.sum(F.col("missing_offsets") + F.zeroifnull("gap")).alias("missing_offsets"),
             F.max(F.greatest("longest_gap", "gap")).alias("longest_gap"),
         )
     )
 
 
+def _offset_words(records: DataFrame, *keys: str) -> DataFrame:
+    """The summary of every 64 neighbouring offsets, gathered as the bits of one number."""
+    present = F.bit_or(F.expr("shiftleft(1L, CAST(offset_no & 63 AS int))"))
+    gaps = F.regexp_extract_all(F.bin(present), F.lit("(0+)1"))
+    return records.groupBy(*keys, F.shiftright("offset_no", 6).alias("word")).agg(
+        F.min("offset_no").alias("first_offset"),
+        F.max("offset_no").alias("last_offset"),
+        F.bit_count(present).alias("record_count"),
+        (F.count("*") - F.bit_count(present)).alias("repeated_rows"),
+        F.size(gaps).alias("gap_count"),
+        F.zeroifnull(F.length(F.array_max(gaps))).alias("longest_gap"),
+    )
+
+
 def audit_offsets(records: DataFrame) -> DataFrame:
     """Range, repeats and gaps of the offsets in each topic partition.
 
-    Offsets are combined in ever wider blocks, so that no task sorts a whole partition.
+    Only one row per 64 offsets is shuffled. These are combined per block before they are combined
+    per partition, so no task sorts a whole partition.
     """
     partition = ["topic", "partition_no"]
-    ranges = (
-        records.groupBy(*partition, F.col("offset_no").alias("first_offset"))
-        .agg((F.count("*") - 1).alias("repeated_rows"))
-        .withColumns({"last_offset": F.col("first_offset"), "record_count": F.lit(1)})
-        .withColumns(dict.fromkeys(("gap_count", "missing_offsets", "longest_gap"), F.lit(0)))
-    )
-    for bits in _OFFSET_BLOCK_BITS:
-        blocks = ranges.withColumn("block", F.shiftright("first_offset", bits))
-        ranges = _join_offset_ranges(blocks, *partition, "block")
-    return _join_offset_ranges(ranges, *partition)
+    block = F.shiftright("first_offset", _OFFSET_BLOCK_BITS)
+    words = _offset_words(records, *partition).withColumn("block", block)
+    totals = _join_offset_ranges(_join_offset_ranges(words, *partition, "block"), *partition)
+    missing = F.col("last_offset") - F.col("first_offset") - F.col("record_count") + 1
+    return totals.select(*totals.columns[:-1], missing.alias("missing_offsets"), "longest_gap")
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +69,42 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_offsets(read_table(spark, data_dir, "till_topic_records"))
 
 
+def audit_keys(records: DataFrame) -> DataFrame:
+    """Per partition of one topic, its share of the load and the records that are keyed wrongly.
+
+    A transaction is split if it also has records in another partition. The broker keeps no order
+    between these, so only the order-safe merge resolves it reliably.
+    """
+    key, transaction = F.col("msg_key"), F.col("transaction_id")
+    distinct = first_per_key(records, ["partition_no", "offset_no"], ["broker_ts"])
+    ids = decode_events(
+        distinct, "msg_value", ["partition_no", "msg_key"], {"transaction_id": "string"}
+    )
+    counts = {
+        "record_count": F.count("*"),
+        "missing_keys": F.count_if(key.isNull()),
+        "wrong_keys": F.count_if(key != transaction.cast("binary")),
+    }
+    partitions = F.count(transaction).over(Window.partitionBy(transaction))
+    by_partition = (
+        ids.groupBy(transaction, "partition_no")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .withColumn("is_split", partitions > 1)
+        .groupBy("partition_no")
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.count_if("is_split").alias("split_transactions"),
+        )
+    )
+    all_records = F.sum("record_count").over(Window.partitionBy())
+    return by_partition.withColumn("load_share", F.col("record_count") / all_records)
+
+
+def topic_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the producers key each record by its transaction, and how evenly the load falls."""
+    return audit_keys(read_change_records(spark, data_dir))
+
+
 def _first_copies(records: DataFrame, payload: str, order: list[str], name: str) -> DataFrame:
     events = decode_events(spread_out(records, *order), payload, keep=order)
     first = first_per_key(events.where(F.isnotnull("event_id")), ["event_id"], order)
@@ -103,31 +149,36 @@ def reconcile_files_and_topic(
     return tables.read("summary")
 
 
+def _combined_sightings() -> list[Column]:
+    return [
+        F.sum("record_count").alias("record_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    ]
+
+
 def count_payload_fields(records: DataFrame) -> DataFrame:
     """How many records of one topic have each top-level field with each JSON type.
 
-    Records are first grouped by their list of fields, of which there are few, and only these lists
-    are taken apart.
+    Records are first grouped by their outline, of which there are few, and only these are parsed.
     """
     shapes = (
         first_per_key(records, ["partition_no", "offset_no"], ["broker_ts"])
-        .groupBy(field_types("msg_value").alias("fields"))
+        .groupBy(outline("msg_value").alias("outline"))
         .agg(
-            F.count("*").alias("records"),
-            F.min("broker_ts").alias("earliest"),
-            F.max("broker_ts").alias("latest"),
+            F.count("*").alias("record_count"),
+            F.min("broker_ts").alias("first_seen"),
+            F.max("broker_ts").alias("last_seen"),
         )
+        .groupBy(field_types("outline").alias("fields"))
+        .agg(*_combined_sightings())
     )
     fields = shapes.select("*", F.posexplode(F.reverse("fields")).alias("from_end", "field"))
     last_of_its_name = F.array_position(F.reverse("fields.field_name"), F.col("field.field_name"))
     return (
         fields.where(last_of_its_name == F.col("from_end") + 1)
         .groupBy("field.field_name", "field.json_type")
-        .agg(
-            F.sum("records").alias("record_count"),
-            F.min("earliest").alias("first_seen"),
-            F.max("latest").alias("last_seen"),
-        )
+        .agg(*_combined_sightings())
         .withColumn("is_declared", F.col("field_name").isin(*EVENT_COLUMNS))
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.events import is_live, latest_of
-from tillflow.functions.money import amount_or_zero
+from tillflow.functions.money import amount_or_zero, is_finite
 from tillflow.functions.time import MINUTE, micros, micros_between, seconds_between
 from tillflow.operators.percentiles import exact_percentiles
 from tillflow.operators.validation import accepted
@@ -45,37 +45,57 @@ def arrival_lateness_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_cutoff_losses(feed: DataFrame, allowed_minutes: Sequence[int]) -> DataFrame:
     """For each allowed delay, how the live sales would differ if later events were dropped.
 
-    One aggregation resolves each transaction under all cutoffs at once, so the feed is shuffled once
-    however many are tried.
+    The feed is shuffled once however many cutoffs are tried. The cutoffs divide the events into
+    bands of delay, each transaction is resolved within every band, and a cutoff then chooses among
+    the bands that it lets through.
     """
-    delay = micros_between("event_ts", "arrived_at")
-    event = ["arrival_no", "op", F.when(is_live(), amount_or_zero()).alias("amount")]
-    outcomes = (
-        F.struct(
-            F.count_if(delay > micros(minutes * MINUTE)).alias("dropped"),
-            latest_of(*event, among=delay <= micros(minutes * MINUTE)).alias("kept"),
-        ).alias(f"within_{minutes}")
-        for minutes in allowed_minutes
+    cutoffs, delay = sorted(allowed_minutes), micros_between("event_ts", "arrived_at")
+    bands = range(len(cutoffs) + 1)
+    band = F.col("band")
+    events = accepted(feed).withColumns(
+        {
+            "band": sum((delay > micros(minutes * MINUTE)).cast("int") for minutes in cutoffs),
+            "live_amount": F.when(is_live(), amount_or_zero()),
+        }
     )
-    transactions = (
-        accepted(feed).groupBy("transaction_id").agg(latest_of(*event).alias("whole"), *outcomes)
+    affected = (
+        events.groupBy("transaction_id")
+        .agg(
+            *(latest_of("live_amount", among=band == n).alias(f"in_{n}") for n in bands),
+            *(F.count_if(band > n).alias(f"beyond_{n}") for n in bands),
+        )
+        # An amount that is not finite spoils the error even where nothing is dropped.
+        .where((F.col("beyond_0") > 0) | ~is_finite("in_0.live_amount"))
     )
 
-    def losses(minutes: int) -> Column:
-        kept = f"within_{minutes}.kept"
-        other_row = F.col("whole.arrival_no") != F.col(f"{kept}.arrival_no")
-        error = F.abs(F.zeroifnull("whole.amount") - F.zeroifnull(f"{kept}.amount"))
-        return F.struct(
+    def latest_up_to(last_band: int) -> Column:
+        return F.array_min(F.array(*(f"in_{n}" for n in range(last_band + 1))))
+
+    outcomes = (
+        F.struct(
             F.lit(minutes).alias("allowed_minutes"),
-            F.zeroifnull(F.sum(f"within_{minutes}.dropped")).alias("dropped_events"),
-            F.count_if(is_live("whole") & ~is_live(kept)).alias("missing_sales"),
-            F.count_if(~is_live("whole") & is_live(kept)).alias("phantom_sales"),
-            F.count_if(is_live("whole") & is_live(kept) & other_row).alias("altered_sales"),
-            F.zeroifnull(F.sum(error)).alias("revenue_error"),
+            F.col(f"beyond_{n}").alias("dropped"),
+            latest_up_to(n).alias("kept"),
         )
-
-    by_cutoff = transactions.agg(F.array(*map(losses, allowed_minutes)).alias("losses"))
-    return by_cutoff.select(F.inline("losses"))
+        for n, minutes in enumerate(cutoffs)
+    )
+    # A cutoff that drops nothing still gets its row of zeros.
+    every_cutoff = feed.sparkSession.tvf.explode(F.lit(cutoffs)).toDF("allowed_minutes")
+    true, kept = F.col("whole.live_amount"), F.col("kept.live_amount")
+    other_row = F.col("whole.arrival_no") != F.col("kept.arrival_no")
+    return (
+        affected.withColumn("whole", latest_up_to(bands[-1]))
+        .select("whole", F.inline(F.array(*outcomes)))
+        .unionByName(every_cutoff, allowMissingColumns=True)
+        .groupBy("allowed_minutes")
+        .agg(
+            F.zeroifnull(F.sum("dropped")).alias("dropped_events"),
+            F.count_if(true.isNotNull() & kept.isNull()).alias("missing_sales"),
+            F.count_if(true.isNull() & kept.isNotNull()).alias("phantom_sales"),
+            F.count_if(true.isNotNull() & kept.isNotNull() & other_row).alias("altered_sales"),
+            F.sum(F.abs(F.zeroifnull(true) - F.zeroifnull(kept))).alias("revenue_error"),
+        )
+    )
 
 
 def lateness_cutoff_losses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.events import is_void, latest_of
 from tillflow.operators.ancestry import with_roots
-from tillflow.operators.lookback import nearest_before
+from tillflow.operators.lookback import near_a_candidate, nearest_before
 from tillflow.operators.resolve import first_and_latest
 from tillflow.operators.sampling import stratified_sample
 from tillflow.operators.validation import accepted
@@ -29,7 +29,7 @@ def draw_audit_sample(
             latest_of("store_id", is_void().alias("is_voided")).alias("latest"),
             F.count("*").alias("event_count"),
         )
-        .select("transaction_id", "latest.*", "event_count")
+        .select("transaction_id", "latest.store_id", "latest.is_voided", "event_count")
     )
     strata = ["store_id", "is_voided"]
     one_in = F.when(F.col("is_voided"), voids_one_in).otherwise(others_one_in)
@@ -65,13 +65,14 @@ def link_rerings(feed: DataFrame, horizon: timedelta = RERING_HORIZON) -> DataFr
         F.col("latest.event_ts").alias("candidate_ts"),
         F.col("first.event_ts").alias("usable_after"),
         F.col("transaction_id").alias("match"),
-    )
+    ).dropna()
     sales = transactions.select(
         "transaction_id",
         *(f"first.{name}" for name in basket),
         F.col("first.event_ts").alias("probe_ts"),
     )
-    matched = nearest_before(sales.dropna(), voids.dropna(), basket, horizon)
+    suspects = materialize(near_a_candidate(sales, voids, basket, horizon))
+    matched = nearest_before(suspects, voids, basket, horizon)
     return matched.where(F.isnotnull("match")).selectExpr("transaction_id", "match AS parent_id")
 
 

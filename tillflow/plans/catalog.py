@@ -31,7 +31,7 @@ def all_queries() -> dict[str, Query]:
 
 
 def sql_definition(query: Query) -> str | None:
-    """A query's result as one DuckDB statement over the input tables; None if it has no such form."""
+    """A query's result as one DuckDB statement over the input tables, if it has such a form."""
     own = files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
     if not own.is_file():
         return None

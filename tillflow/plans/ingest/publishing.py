@@ -21,7 +21,8 @@ def publish_events(
 ) -> DataFrame:
     """Publish every event in arrival order under ``path``, and return what a consumer finds there.
 
-    The sink ``files`` writes JSON lines; the sink ``topic`` writes keyed records to an outbox table.
+    The sink ``files`` writes JSON lines; the sink ``topic`` writes keyed records to an outbox
+    table.
     """
     if sink == "files":
         write_event_files(events, path)

@@ -25,9 +25,11 @@ def quarantine_bad_events(
     return split.read("quarantine").select(*reason, *EVENT_COLUMNS)
 
 
-def repair_and_replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_and_replay_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Repair quarantined events, merge them, and list those that now stand in the state."""
-    job = SalesJob(spark, output_folder(spark))
+    job = SalesJob(spark, output_folder(spark, output_dir))
     job.bootstrap(as_source_events(read_feed(spark, data_dir)))
     changes = job.replay_quarantine()
     repaired = changes.where(F.col(SIGN) > 0).withColumn("arrival_no", arrival_no())

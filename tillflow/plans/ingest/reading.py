@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.decode import decode_events
 from tillflow.operators.resolve import first_per_key
+from tillflow.operators.skew import spread_out
 from tillflow.schema import EVENT_COLUMNS, TOPIC_RECORD_COLUMNS
 from tillflow.sources.files import read_event_files
 from tillflow.sources.replay import restore_files
@@ -29,8 +30,9 @@ def scan_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_topic_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the change topic as a typed event, with its partition and offset."""
-    records = read_change_records(spark, data_dir)
-    return decode_events(records, "msg_value", keep=["partition_no", "offset_no"])
+    place = ["partition_no", "offset_no"]
+    records = spread_out(read_change_records(spark, data_dir), *place)
+    return decode_events(records, "msg_value", keep=place)
 
 
 def compact_records(records: DataFrame) -> DataFrame:

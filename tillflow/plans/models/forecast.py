@@ -48,7 +48,7 @@ def _weekday_statistics(sales: DataFrame, first_day: date, weeks: int) -> DataFr
 
 
 def forecast_next_week(sales: DataFrame, first_day: date, weeks: int) -> DataFrame:
-    """Forecast the week after the ``weeks`` from ``first_day``, beside baseline and actual counts."""
+    """Forecast the week after the ``weeks`` from ``first_day``, with baseline and actual count."""
     if weeks < 2:
         raise ValueError("telling rhythm from noise takes at least two weeks")
     weekdays = materialize(_weekday_statistics(sales, first_day, weeks))
@@ -91,7 +91,7 @@ def forecast_store_daily_sales(
     first_day: date = date(2026, 3, 2),
     weeks: int = 3,
 ) -> DataFrame:
-    """Write each store's ``forecast`` for the next week, and the ``errors`` of model and baseline."""
+    """Write each store's ``forecast`` for next week, and the ``errors`` of model and baseline."""
     sales = live_sales(read_feed(spark, data_dir))
     tables = Warehouse(spark, output_folder(spark, output_dir))
     with tables.transaction() as change:

@@ -36,7 +36,8 @@ def daypart_profiles(sales: DataFrame, stores: DataFrame) -> DataFrame:
 def assign_peer_groups(profiles: DataFrame, centres: Centres) -> tuple[DataFrame, DataFrame]:
     """The stores with their group and distance, and the groups, numbered by their lowest store."""
     means = nested_literal(centres, "array<array<double>>")
-    placed = profiles.withColumn("nearest", nearest_centre("profile", means)).select("*", "nearest.*")
+    nearest = nearest_centre("profile", means)
+    placed = profiles.withColumn("nearest", nearest).select("*", "nearest.*")
     groups = (
         placed.groupBy("centre")
         .agg(F.min("store_id").alias("lowest_store"), F.count("*").alias("store_count"))

@@ -19,13 +19,13 @@ QUANTILE_ACCURACY = 2_000
 def sketch_transactions(feed: DataFrame) -> DataFrame:
     """The number of events and a theta sketch of their transactions, per store and UTC day.
 
-    Unlike that of a HyperLogLog sketch, the estimate depends on nothing but the set of ids, so neither
-    repeats nor the order of rows can move it.
+    Unlike that of a HyperLogLog sketch, the estimate depends on nothing but the set of ids, so
+    neither repeats nor the order of rows can move it.
     """
     # A sketch passes over empty text, which is an id like any other, so the ids are hashed first.
     sketch = F.theta_sketch_agg(F.xxhash64("transaction_id"), SKETCH_BITS)
     return (
-        feed.where(F.isnotnull("transaction_id") & F.isnotnull("store_id") & F.isnotnull("event_ts"))
+        feed.where("transaction_id IS NOT NULL AND store_id IS NOT NULL AND event_ts IS NOT NULL")
         .groupBy("store_id", utc_day("event_ts").alias("event_day"))
         .agg(F.count("*").alias("event_count"), sketch.alias("transactions"))
     )

@@ -102,7 +102,8 @@ def train_void_model(sales: DataFrame) -> PipelineModel:
 def score_sales(model: PipelineModel, sales: DataFrame) -> DataFrame:
     """Add each sale's ``void_risk``."""
     risk = F.round(vector_to_array(F.col("probability"))[1], 6)
-    return model.transform(with_risk_features(sales)).select(*sales.columns, risk.alias("void_risk"))
+    scored = model.transform(with_risk_features(sales))
+    return scored.select(*sales.columns, risk.alias("void_risk"))
 
 
 def measure_score_quality(scores: DataFrame) -> DataFrame:

@@ -11,18 +11,16 @@ from tillflow.functions.time import floor_time, utc_day, window_number
 from tillflow.operators.metrics import DEFAULT_WINDOW
 from tillflow.operators.resolve import first_and_latest
 from tillflow.operators.versions import PREVIOUS, versions_with
-from tillflow.schema import SALE_FIELDS, UPDATE
+from tillflow.schema import METRICS_FIELDS, SALE_FIELDS, UPDATE
 from tillflow.sources.tables import read_feed
 
-_PLACED_SALE = ("op", "event_ts", "store_id", "quantity", "unit_price")
-
 
 def find_moved_sales(feed: DataFrame, window: timedelta = DEFAULT_WINDOW) -> DataFrame:
     """The live sales whose latest event lies in another window or store than their first."""
     moved = window_number("latest.event_ts", window) - window_number("first.event_ts", window)
     other_store = ~F.equal_null("first.store_id", "latest.store_id")
     return (
-        first_and_latest(feed, *_PLACED_SALE)
+        first_and_latest(feed, *METRICS_FIELDS)
         .where(is_live("latest") & ((moved != 0) | other_store))
         .select(
             "transaction_id",
@@ -42,14 +40,14 @@ def sales_moved_between_windows(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def bridge_gross_to_net(feed: DataFrame) -> DataFrame:
-    """Revenue as first rung up, its corrections and voids, and what stands, by first day and store."""
+    """By first day and store: revenue as rung up, its corrections and voids, and what stands."""
     first, latest = amount_or_zero("first"), amount_or_zero("latest")
 
     def total(value: Column, condition: Column) -> Column:
         return to_cents(F.sum(F.when(condition, value).otherwise(0.0)))
 
     return (
-        first_and_latest(feed, *_PLACED_SALE)
+        first_and_latest(feed, *METRICS_FIELDS)
         .groupBy(
             utc_day("first.event_ts").alias("sale_day"), F.col("first.store_id").alias("store_id")
         )

@@ -41,7 +41,7 @@ def week_over_week_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_surges(sales: DataFrame, factor: int = 3, min_sales: int = 5, days: int = 7) -> DataFrame:
-    """The hours with over ``factor`` times the mean sales of that hour on the preceding ``days``."""
+    """The hours with over ``factor`` times the mean sales of that hour on the ``days`` before."""
     same_hour_before = (
         Window.partitionBy("store_id", utc_hour("hour_start"))
         .orderBy(window_number("hour_start", DAY))
@@ -71,11 +71,11 @@ def store_sales_surges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smooth_hourly_revenue(sales: DataFrame, weight: float = 0.2, cap: float = 3.0) -> DataFrame:
-    """An exponential average of hourly revenue in which no hour counts above ``cap`` times the trend.
+    """An exponential average of hourly revenue; no hour counts above ``cap`` times the trend.
 
-    The cap makes each step depend on the last in a way that no window function expresses. The hourly
-    rows are therefore sorted by Spark and streamed through pandas batch by batch, with only the
-    previous value carried along.
+    The cap makes each step depend on the last in a way that no window function expresses. The
+    hourly rows are therefore sorted by Spark and streamed through pandas batch by batch, with only
+    the previous value carried along.
     """
     hourly = (
         sales.where(F.isnotnull("store_id") & is_finite(amount()) & (amount() > 0))

@@ -56,8 +56,8 @@ def multi_grain_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_day_totals(sales: DataFrame, window: timedelta = DEFAULT_WINDOW) -> DataFrame:
     """Each store's windows from its first to its last sale of a UTC day, with totals so far.
 
-    Every window with sales emits itself and the empty windows up to the next one, so no calendar has
-    to be joined in.
+    Every window with sales emits itself and the empty windows up to the next one, so no calendar
+    has to be joined in.
     """
     store_day = Window.partitionBy("store_id", utc_day("window_start")).orderBy("window_start")
     start, step = F.unix_micros("window_start"), F.lit(micros(window)).cast("bigint")

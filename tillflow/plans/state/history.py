@@ -5,16 +5,16 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.events import is_live, is_void, latest_of
+from tillflow.functions.events import is_live, is_void
 from tillflow.functions.money import to_cents
 from tillflow.functions.time import floor_time
-from tillflow.operators.changes import SIGN
+from tillflow.operators.changes import replacing
 from tillflow.operators.ledger import LEDGER_COLUMNS, add_up, ledger_entries, with_totals
 from tillflow.operators.metrics import DEFAULT_WINDOW
-from tillflow.operators.resolve import latest_events, with_held_event
+from tillflow.operators.resolve import changes_by_batch, past_and_present
 from tillflow.operators.validation import accepted
 from tillflow.operators.versions import NEXT, versions_with
-from tillflow.schema import EVENT_COLUMNS, METRICS_KEY, SALE_FIELDS
+from tillflow.schema import EVENT_COLUMNS, METRICS_FIELDS, METRICS_KEY, SALE_FIELDS
 from tillflow.sources.tables import read_feed
 from tillflow.storage.scratch import output_folder
 from tillflow.storage.warehouse import Warehouse
@@ -46,15 +46,8 @@ def transaction_version_history(
 
 
 def sales_known_at(feed: DataFrame, moment: datetime) -> DataFrame:
-    """The sales that were live by what had arrived before ``moment``, and their later ``outcome``."""
-    both = (
-        accepted(feed)
-        .groupBy("transaction_id")
-        .agg(
-            latest_of("arrival_no", *EVENT_COLUMNS, among=F.col("arrived_at") < moment).alias("past"),
-            latest_of("arrival_no", "op").alias("present"),
-        )
-    )
+    """The sales that were live by what had arrived before ``moment``, and their ``outcome``."""
+    both = past_and_present(feed, moment, past=list(EVENT_COLUMNS), present=["op"])
     outcome = (
         F.when(F.col("past.arrival_no") == F.col("present.arrival_no"), "unchanged")
         .when(is_void("present"), "voided")
@@ -82,13 +75,13 @@ def state_change_feed(
 
 def _ledger_movements(feed: DataFrame, window: timedelta) -> DataFrame:
     """What each batch booked into and took back from each store window."""
-    sale = ["op", "event_ts", "store_id", "quantity", "unit_price"]
-    changes = with_held_event(latest_events(accepted(feed), per=["batch_no"]), *sale)
-    postings = F.array(
-        F.struct(F.lit(1).alias(SIGN), *sale),
-        F.struct(F.lit(-1).alias(SIGN), *(f"held.{name}" for name in sale)),
+    sales = (
+        changes_by_batch(accepted(feed), *METRICS_FIELDS)
+        .where("applies")
+        .withColumn("event", F.struct(*METRICS_FIELDS))
+        .select("batch_no", replacing("held", "event", METRICS_FIELDS))
+        .where(is_live())
     )
-    sales = changes.where("applies").select("batch_no", F.inline(postings)).where(is_live())
     placed = sales.withColumn("window_start", floor_time("event_ts", window))
     return add_up(_BATCH_WINDOW, ledger_entries(placed, _BATCH_WINDOW))
 

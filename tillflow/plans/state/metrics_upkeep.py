@@ -6,10 +6,13 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.time import utc_day
+from tillflow.functions.events import is_live
+from tillflow.functions.money import amount_or_zero, to_cents
+from tillflow.functions.time import floor_time, utc_day
+from tillflow.operators.changes import SIGN, replacing
 from tillflow.operators.metrics import DEFAULT_WINDOW, window_metrics
-from tillflow.operators.resolve import live_sales
-from tillflow.schema import METRICS_COLUMNS, METRICS_KEY
+from tillflow.operators.resolve import live_sales, past_and_present
+from tillflow.schema import METRICS_COLUMNS, METRICS_FIELDS, METRICS_KEY
 from tillflow.sources.tables import read_feed, read_table
 from tillflow.storage.commits import Table
 from tillflow.storage.scratch import output_folder
@@ -20,6 +23,8 @@ log = logging.getLogger(__name__)
 
 METRICS_BY_DAY = "metrics_by_day"
 
+_PUBLISHED_AT = datetime(2026, 3, 16, tzinfo=UTC)
+
 
 def recompute_metrics_from_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -31,9 +36,11 @@ def recompute_metrics_from_state(
     return published.read(METRICS)
 
 
-def incremental_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_window_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Carry the opening state's metrics through the feed, redoing only the touched windows."""
-    job = WindowMetricsJob(spark, output_folder(spark), small_table_rows=0)
+    job = WindowMetricsJob(spark, output_folder(spark, output_dir), always_incremental=True)
     job.adopt(read_table(spark, data_dir, "opening_state"))
     job.process_history(read_feed(spark, data_dir))
     return current_metrics(job.tables.snapshot())
@@ -53,7 +60,7 @@ class MetricsByDay:
             change.replace(METRICS_BY_DAY, self._compute(feed))
 
     def backfill(self, feed: DataFrame, first_day: date, last_day: date) -> None:
-        """Replace these days, both included, by their metrics in ``feed``; others are not touched."""
+        """Replace these days, both included, by their metrics in ``feed``, and no others."""
 
         def chosen_days(metrics: DataFrame) -> DataFrame:
             return metrics.where(F.col("sale_day").between(first_day, last_day))
@@ -74,13 +81,46 @@ class MetricsByDay:
 def backfill_metrics_for_days(
     spark: SparkSession,
     data_dir: str,
-    published_at: datetime = datetime(2026, 3, 16, tzinfo=UTC),
+    output_dir: str | None = None,
+    published_at: datetime = _PUBLISHED_AT,
     first_day: date = date(2026, 3, 9),
     last_day: date = date(2026, 3, 13),
 ) -> DataFrame:
     """Publish the metrics as known at one moment, then rebuild some days from the whole feed."""
     feed = read_feed(spark, data_dir)
-    metrics = MetricsByDay(spark, output_folder(spark))
+    metrics = MetricsByDay(spark, output_folder(spark, output_dir))
     metrics.publish(feed.where(F.col("arrived_at") < published_at))
     metrics.backfill(feed, first_day, last_day)
     return metrics.read()
+
+
+def find_outdated_days(
+    feed: DataFrame, published_at: datetime, window: timedelta = DEFAULT_WINDOW
+) -> DataFrame:
+    """The days that were over at ``published_at``, yet whose sales have changed since.
+
+    A corrected sale counts as removed in its old form and as added in its new one.
+    """
+    sign = F.col(SIGN)
+    return (
+        past_and_present(feed, published_at, METRICS_FIELDS, METRICS_FIELDS)
+        .where(~F.equal_null("past.arrival_no", "present.arrival_no"))
+        .select(replacing("past", "present", METRICS_FIELDS))
+        .withColumn("window_start", floor_time("event_ts", window))
+        .withColumn("sale_day", utc_day("window_start"))
+        .where(is_live() & (F.col("sale_day") < utc_day(F.lit(published_at))))
+        .groupBy("sale_day")
+        .agg(
+            F.count_distinct(F.struct(*METRICS_KEY)).alias("touched_windows"),
+            F.count_if(sign > 0).alias("sales_added"),
+            F.count_if(sign < 0).alias("sales_removed"),
+            to_cents(F.sum(sign * amount_or_zero())).alias("revenue_change"),
+        )
+    )
+
+
+def days_needing_backfill(
+    spark: SparkSession, data_dir: str, published_at: datetime = _PUBLISHED_AT
+) -> DataFrame:
+    """The published days that late events have changed, and by how much, to choose a backfill."""
+    return find_outdated_days(read_feed(spark, data_dir), published_at)

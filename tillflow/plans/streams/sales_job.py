@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import replace
 from datetime import UTC, datetime
-from itertools import chain, islice
+from itertools import islice
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,33 +35,44 @@ def _run_on_topic(spark: SparkSession, data_dir: str, root: str) -> Snapshot:
     return replay_records(profile, records, time_slice(records, "broker_ts"))
 
 
-def file_stream_sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_stream_sales_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The metrics table after streaming the landing folder, one file per trigger."""
-    return current_metrics(_run_on_files(spark, data_dir, output_folder(spark)))
+    return current_metrics(_run_on_files(spark, data_dir, output_folder(spark, output_dir)))
 
 
-def topic_stream_sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_stream_sales_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The metrics table after streaming the records of the change topic."""
-    return current_metrics(_run_on_topic(spark, data_dir, output_folder(spark)))
+    return current_metrics(_run_on_topic(spark, data_dir, output_folder(spark, output_dir)))
 
 
-def shard_stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def shard_stream_current_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The live sales after streaming the records of a sharded cloud stream."""
     records = read_table(spark, data_dir, "till_shard_records")
-    profile = load_profile("shard-dump", output_folder(spark))
+    profile = load_profile("shard-dump", output_folder(spark, output_dir))
     return current_sales(replay_records(profile, records, time_slice(records, "arrived_at")))
 
 
-def source_switch_shared_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_switch_shared_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The live sales after running on the files and then, on the same tables, on the topic."""
-    root = output_folder(spark)
+    root = output_folder(spark, output_dir)
     _run_on_files(spark, data_dir, root)
     return current_sales(_run_on_topic(spark, data_dir, root))
 
 
-def stream_batch_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_batch_progress_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The job's log of raw events, upserts, voids and metrics rows for every micro-batch."""
-    tables = replay_feed(SalesJob(spark, output_folder(spark)), read_feed(spark, data_dir))
+    job = SalesJob(spark, output_folder(spark, output_dir))
+    tables = replay_feed(job, read_feed(spark, data_dir))
     return tables.read(PROGRESS).drop("stream_id", "batch_id")
 
 
@@ -71,23 +82,20 @@ def rehearse_restart(feed: DataFrame, root: str, failing_batch: int | None = Non
     ``failing_batch`` counts from 0 and is by default the middle one.
     """
     spark, profile = feed.sparkSession, load_profile("received-feed", root)
-
-    def run(arrivals: Iterator[object]) -> Snapshot:
-        job = SalesJob.for_profile(spark, profile)
-        run_during(job, profile.source, profile.checkpoint_path, arrivals)
-        return job.tables.snapshot()
-
-    with Deliveries(feed, F.col("batch_no"), profile.source.path) as deliveries:
+    source, checkpoint = profile.source, profile.checkpoint_path
+    with Deliveries(feed, F.col("batch_no"), source.path) as deliveries:
         arrivals = iter(deliveries)
         if deliveries.numbers:
             middle = len(deliveries.numbers) // 2
+            doomed = _failing_in(middle if failing_batch is None else failing_batch, arrivals)
             try:
-                run(_failing_in(middle if failing_batch is None else failing_batch, arrivals))
+                run_during(SalesJob.for_profile(spark, profile), source, checkpoint, doomed)
             except StreamingQueryException as error:
                 if PlannedFailure.__name__ not in str(error):
                     raise
-        # The restarted job begins with the interrupted batch, for which nothing new has to arrive.
-        return run(chain([None], arrivals))
+        restarted = SalesJob.for_profile(spark, profile)
+        run_during(restarted, source, checkpoint, arrivals, interrupted=True)
+    return restarted.tables.snapshot()
 
 
 def _failing_in(batch_id: int, arrivals: Iterator[int]) -> Iterator[int]:
@@ -95,17 +103,23 @@ def _failing_in(batch_id: int, arrivals: Iterator[int]) -> Iterator[int]:
     raise PlannedFailure(f"restart drill in batch {batch_id}")
 
 
-def stream_restart_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_restart_current_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The live sales after a failure in mid-batch and a restart, which lose and repeat nothing."""
-    return current_sales(rehearse_restart(read_feed(spark, data_dir), output_folder(spark)))
+    root = output_folder(spark, output_dir)
+    return current_sales(rehearse_restart(read_feed(spark, data_dir), root))
 
 
 def topic_stream_start_at_latest(
-    spark: SparkSession, data_dir: str, first_start: datetime = datetime(2026, 3, 9, tzinfo=UTC)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_start: datetime = datetime(2026, 3, 9, tzinfo=UTC),
 ) -> DataFrame:
-    """The live sales of a job that joined the topic at its newest offsets and resumed ever since."""
+    """The live sales of a job that joined the topic at its newest offsets, stopped and resumed."""
     records = read_table(spark, data_dir, "till_topic_records")
-    profile = load_profile("topic-dump", output_folder(spark))
+    profile = load_profile("topic-dump", output_folder(spark, output_dir))
     source = replace(profile.source, starting_offsets="latest")
     job = SalesJob.for_profile(spark, profile)
     is_backlog = F.col("broker_ts") < first_start
@@ -121,18 +135,19 @@ def topic_stream_start_at_latest(
 
 
 def merge_with_added_field(
-    spark: SparkSession, data_dir: str, widened_at: datetime = datetime(2026, 3, 21, tzinfo=UTC)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    widened_at: datetime = datetime(2026, 3, 21, tzinfo=UTC),
 ) -> DataFrame:
     """The live sales of a job that was stopped, given the field ``lane_no``, and resumed."""
     records = read_table(spark, data_dir, "till_topic_records")
-    profile = load_profile("topic-dump", output_folder(spark))
+    profile = load_profile("topic-dump", output_folder(spark, output_dir))
     wider = replace(profile, columns={**profile.columns, "lane_no": "int"})
-    old_job, new_job = SalesJob.for_profile(spark, profile), SalesJob.for_profile(spark, wider)
-    # The slice that the change falls in is cut in two, and what came before counts below zero.
-    phase = F.when(F.col("broker_ts") < widened_at, -TIME_SLICES).otherwise(0)
-    delivery = time_slice(records, "broker_ts") + phase
-    with Deliveries(records, delivery, profile.source.path) as deliveries:
-        arrivals, earlier = iter(deliveries), sum(number < 0 for number in deliveries.numbers)
-        run_during(old_job, profile.source, profile.checkpoint_path, islice(arrivals, earlier))
-        run_during(new_job, profile.source, profile.checkpoint_path, arrivals)
-    return current_sales(new_job.tables.snapshot())
+    is_earlier, half = F.col("broker_ts") < widened_at, TIME_SLICES // 2
+    for settings, period in (profile, is_earlier), (wider, ~is_earlier):
+        job, arriving = SalesJob.for_profile(spark, settings), records.where(period)
+        delivery = time_slice(arriving, "broker_ts", half)
+        with Deliveries(arriving, delivery, settings.source.path) as deliveries:
+            run_during(job, settings.source, settings.checkpoint_path, iter(deliveries))
+    return current_sales(job.tables.snapshot())

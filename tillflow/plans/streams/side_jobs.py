@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.sources.replay import time_slice
+from tillflow.sources.feed import ReceivedFeed
+from tillflow.sources.replay import Deliveries, time_slice
 from tillflow.sources.tables import read_feed, read_table
-from tillflow.storage.scratch import output_folder
-from tillflow.streaming import metrics, monitors, outputs
+from tillflow.storage.scratch import output_folder, scratch_folder
+from tillflow.streaming import activity, arrivals, frequent, metrics, outputs, voids
 from tillflow.streaming.replay import replay_feed
 
 
-def archive_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_events_by_day(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Archive the raw feed by event day as batches come in, and take stock of the archive."""
-    job = outputs.ArchiveJob(spark, output_folder(spark))
+    job = outputs.ArchiveJob(spark, output_folder(spark, output_dir))
     archive = replay_feed(job, read_feed(spark, data_dir)).read(outputs.ARCHIVE)
     return archive.groupBy("event_day").agg(
         F.count("*").alias("row_count"),
@@ -22,66 +25,99 @@ def archive_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_redeliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The at-least-once feed turned into one that carries each event once."""
-    job = outputs.RedeliveryFilterJob(spark, output_folder(spark))
+    job = outputs.RedeliveryFilterJob(spark, output_folder(spark, output_dir))
     passed = replay_feed(job, read_feed(spark, data_dir)).read(outputs.PASSED_EVENTS)
     return passed.drop("arrived_at")
 
 
-def stream_finalized_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_finalized_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each window's metrics as published once, ten minutes after its end, and never restated."""
     feed = read_feed(spark, data_dir)
-    job = outputs.FinalizedWindowsJob(spark, output_folder(spark))
+    job = outputs.FinalizedWindowsJob(spark, output_folder(spark, output_dir))
     return replay_feed(job, feed, time_slice(feed, "arrived_at")).read(outputs.FINAL_METRICS)
 
 
-def stream_rolling_hour_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rolling_hour_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each store's sales of the last 60 minutes, advancing every 5 minutes."""
-    job = metrics.RollingSalesJob(spark, output_folder(spark))
+    job = metrics.RollingSalesJob(spark, output_folder(spark, output_dir))
     return metrics.current_metrics(replay_feed(job, read_feed(spark, data_dir)))
 
 
-def stream_running_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_store_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each store's totals after every batch, less what corrections and voids took back."""
-    job = metrics.RunningTotalsJob(spark, output_folder(spark))
+    job = metrics.RunningTotalsJob(spark, output_folder(spark, output_dir))
     return replay_feed(job, read_feed(spark, data_dir)).read(metrics.RUNNING_TOTALS)
 
 
-def stream_category_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_category_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The live board of each hour's three leading product categories across the chain."""
     products = read_table(spark, data_dir, "products")
-    job = metrics.CategoryLeaderboardJob(spark, output_folder(spark), products=products)
+    job = metrics.CategoryLeaderboardJob(spark, output_folder(spark, output_dir), products=products)
     return metrics.current_leaders(replay_feed(job, read_feed(spark, data_dir)))
 
 
-def stream_match_voids_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_match_voids_to_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each void with the sale rung up within three minutes before it, if there is one."""
-    job = monitors.VoidMatchJob(spark, output_folder(spark))
-    return replay_feed(job, read_feed(spark, data_dir)).read(monitors.VOID_MATCHES)
+    job = voids.VoidMatchJob(spark, output_folder(spark, output_dir))
+    return replay_feed(job, read_feed(spark, data_dir)).read(voids.VOID_MATCHES)
 
 
-def stream_void_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_void_rate_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The hours in which a store voided an unusually large share of its transactions."""
-    job = monitors.VoidAlertJob(spark, output_folder(spark))
-    return replay_feed(job, read_feed(spark, data_dir)).read(monitors.VOID_ALERTS)
+    job = voids.VoidAlertJob(spark, output_folder(spark, output_dir))
+    return replay_feed(job, read_feed(spark, data_dir)).read(voids.VOID_ALERTS)
 
 
-def stream_store_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_store_activity_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each store's unbroken periods of till activity, which show trading hours and outages."""
-    job = monitors.ActivitySessionJob(spark, output_folder(spark))
-    return replay_feed(job, read_feed(spark, data_dir)).read(monitors.SESSIONS)
+    job = activity.ActivitySessionJob(spark, output_folder(spark, output_dir))
+    return replay_feed(job, read_feed(spark, data_dir)).read(activity.SESSIONS)
 
 
-def stream_store_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_store_freshness(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """When each store was last heard from, so that missing data is not taken for no sales."""
     stores = read_table(spark, data_dir, "stores")
-    job = monitors.FreshnessJob(spark, output_folder(spark), stores=stores)
-    return replay_feed(job, read_feed(spark, data_dir)).read(monitors.FRESHNESS)
+    job = activity.FreshnessJob(spark, output_folder(spark, output_dir), stores=stores)
+    return replay_feed(job, read_feed(spark, data_dir)).read(activity.FRESHNESS)
 
 
-def approx_frequent_store_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_store_products(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The store and product pairs that dominate the stream, tracked in bounded memory."""
-    job = monitors.FrequentPairsJob(spark, output_folder(spark))
+    job = frequent.FrequentPairsJob(spark, output_folder(spark, output_dir))
     replay_feed(job, read_feed(spark, data_dir))
     return job.frequent_pairs()
+
+
+def stream_arrival_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each store's events per completed hour of arrival, to size the job and spot catch-ups."""
+    job = arrivals.ArrivalRateJob(spark, output_folder(spark, output_dir))
+    feed = read_feed(spark, data_dir).select("arrived_at", *job.columns)
+    with scratch_folder(spark, "replay") as scratch:
+        source = ReceivedFeed(f"{scratch.path}/received")
+        for _ in Deliveries(feed, time_slice(feed, "arrived_at", slices=2), source.path):
+            job.start(source, f"{scratch.path}/checkpoint", None).awaitTermination()
+    return job.read()

@@ -32,6 +32,9 @@ REQUIRED_FIELDS = ("transaction_id", "op", "op_seq", "event_ts")
 # The fields that a correction can change.
 SALE_FIELDS = ("store_id", "product_id", "quantity", "unit_price", "payment_type")
 
+# The fields that decide where a sale counts in the metrics, and for how much.
+METRICS_FIELDS = ("op", "event_ts", "store_id", "quantity", "unit_price")
+
 # The ways to pay, and the marker that a void carries in their place.
 PAYMENT_TYPES = ("card", "cash", "mobile_wallet")
 VOID_PAYMENT_TYPE = "voided"

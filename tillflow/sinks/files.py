@@ -20,7 +20,7 @@ def write_event_files(events: DataFrame, path: str, order: str = "arrival_no") -
     """
     folder = Folder(events.sparkSession, path)
     with folder.subfolder("_publishing-") as staging:
-        lines = events.repartitionByRange(order).sortWithinPartitions(order).select(encode_payload())
+        lines = events.orderBy(order).select(encode_payload())
         lines.write.options(maxRecordsPerFile=0, compression="none").text(staging.path)
         _keep_previous_edition(folder)
         parts = sorted(folder.names(staging.name), key=lambda part: int(part.split("-")[1]))

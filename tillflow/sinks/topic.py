@@ -30,8 +30,7 @@ def write_outbox(records: DataFrame, path: str) -> DataFrame:
     The files hold the records by partition and then arrival. They are cut by range, so a hot key
     fills several files in turn, and the table appears only when all of them are written.
     """
-    order = ["partition_no", "arrival_no"]
-    ordered = records.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = records.orderBy("partition_no", "arrival_no")
     return Warehouse(records.sparkSession, path).publish(outbox=ordered).read("outbox")
 
 

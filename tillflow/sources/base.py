@@ -15,7 +15,8 @@ from tillflow.storage.filesystem import Folder
 class EventSource(ABC):
     """A stream of till events. Everything after :meth:`decode` is the same for all sources.
 
-    A job passes over a batch several times, and caches it if the source is ``costly`` to read again.
+    A job passes over a batch several times, and caches it if the source is ``costly`` to read
+    again.
     """
 
     costly = True
@@ -28,8 +29,8 @@ class EventSource(ABC):
     def decode(self, records: DataFrame, columns: Columns) -> DataFrame:
         """One micro-batch of records as events.
 
-        Besides ``columns``, each event has its ``position`` and ``arrived_at``, and, where the source
-        knows them, its raw ``payload`` and the receiver's ``batch_no``.
+        Besides ``columns``, each event has its ``position`` and ``arrived_at``, and, where the
+        source knows them, its raw ``payload`` and the receiver's ``batch_no``.
         """
 
 

@@ -47,8 +47,8 @@ class JsonFiles(EventSource):
 
     def stream(self, spark: SparkSession, checkpoint_path: str) -> DataFrame:
         Folder(spark, self.path).make()
-        reader = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=self.files_per_trigger)
-        return _non_blank_lines(reader.text(self.path))
+        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_trigger)
+        return _non_blank_lines(reader.options(**_TEXT_OPTIONS).text(self.path))
 
     def decode(self, records: DataFrame, columns: Columns) -> DataFrame:
         return decode_payloads(records, file_position(), columns)

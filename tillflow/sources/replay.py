@@ -20,9 +20,9 @@ _PENDING = "_pending"
 class Deliveries:
     """Records that arrive in a watched folder one numbered delivery at a time.
 
-    The records are written once, in parallel, to where a stream does not look. Iterating moves each
-    delivery into view with a single rename, however many files it has, and yields its number. As a
-    context manager it removes its copy of the records at the end.
+    The records are written once, in parallel, to where a stream does not look. Iterating moves
+    each delivery into view with a single rename, however many files it has, and yields its number.
+    As a context manager it removes its copy of the records at the end.
     """
 
     def __init__(self, records: DataFrame, delivery: Column, watched_path: str) -> None:
@@ -64,14 +64,15 @@ def time_slice(records: DataFrame, clock: str, slices: int = TIME_SLICES) -> Col
     return F.call_function("div", instant - first, F.lit((last - first) // slices + 1))
 
 
-def restore_files(lines: DataFrame, path: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Lay archived lines out as files under their names, dated in name order.
+def restore_files(lines: DataFrame, path: str, lines_per_piece: int = LINES_PER_PIECE) -> int:
+    """Lay archived lines out as files under their names, dated in name order; return how many.
 
-    So that no task has to write a very long file alone, such a file continues under the same name in
-    numbered subfolders. The file readers put these pieces back in order.
+    So that no task has to write a very long file alone, such a file continues under the same name
+    in numbered subfolders. The file readers put these pieces back in order.
     """
     folder = Folder(lines.sparkSession, path)
-    piece = F.call_function("div", F.greatest(F.col("line_no") - 1, F.lit(0)), F.lit(lines_per_piece))
+    lines_before = F.greatest(F.col("line_no") - 1, F.lit(0))
+    piece = F.call_function("div", lines_before, F.lit(lines_per_piece))
     with folder.subfolder("_restoring-") as staging:
         (
             lines.withColumn("piece", piece)
@@ -92,6 +93,7 @@ def restore_files(lines: DataFrame, path: str, lines_per_piece: int = LINES_PER_
                 target = f"piece-{number:019d}/{name}"
             folder.set_modified(written, oldest + age)
             folder.move(written, folder / target)
+    return len(pieces)
 
 
 def _staged_pieces(folder: Folder, staging: str) -> Iterator[tuple[str, int, str]]:

@@ -54,10 +54,12 @@ def id_scope(change: Transaction, table: str, touching: DataFrame) -> Scope:
     return _matching(ids, ranges, reduce(or_, tests, F.lit(False)))
 
 
-def window_scope(change: Transaction, touched: DataFrame) -> Scope:
-    """The rows that agree with a row of ``touched``, whose first column is a window's start."""
-    start = touched.columns[0]
-    windows = change.cached(touched.distinct())
+def window_scope(windows: DataFrame) -> Scope:
+    """The rows that agree with a row of ``windows``, whose first column is a window's start.
+
+    ``windows`` is read more than once, so it should be distinct and cached.
+    """
+    start = windows.columns[0]
     ranges = _ranges(windows, F.unix_micros(start), utc_day(start))
     tests = [
         f"`{start}` BETWEEN timestamp_micros({row.low}) AND timestamp_micros({row.high})"

@@ -1,7 +1,8 @@
 """Working space that all executors can reach and that outlives each of them."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,8 @@ from tillflow.storage.filesystem import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RUN_FOLDER_SETTING = "tillflow.scratch.runFolder"
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -23,7 +26,23 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder under ``spark.checkpoint.dir``. In a ``with`` block it is removed at the end."""
-    return Folder(spark, _shared_root(spark)).subfolder(f"tillflow/{label}-")
+    parent = spark.conf.get(_RUN_FOLDER_SETTING, "") or f"{_shared_root(spark)}/tillflow"
+    return Folder(spark, parent).subfolder(f"{label}-")
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove all scratch folders that the session takes inside the block, when the block ends.
+
+    Results that are read from scratch space have to be used or written elsewhere before then.
+    """
+    outer = spark.conf.get(_RUN_FOLDER_SETTING, "")
+    with scratch_folder(spark, "run") as run_folder:
+        spark.conf.set(_RUN_FOLDER_SETTING, run_folder.path)
+        try:
+            yield
+        finally:
+            spark.conf.set(_RUN_FOLDER_SETTING, outer)
 
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:

@@ -159,14 +159,16 @@ class Transaction(Snapshot):
             self._cached.pop().unpersist()
 
     def compact(self) -> None:
-        """Rewrite each table's many small parts as one."""
+        """Rewrite each table's many small parts as one, in files that each hold a range of keys."""
         for name, parts in self._parts.items():
             start = _first_small_part(parts)
             if len(parts) - start >= PARTS_PER_COMPACTION:
                 entered, left = _by_sign(parts[start:])
-                rows = self._scan(name, entered)
+                rows, key = self._scan(name, entered), self._tables[name].key
                 if left:
-                    rows = net_effect(rows, self._scan(name, left), self._tables[name].key, _WRITE)
+                    rows = net_effect(rows, self._scan(name, left), key, _WRITE)
+                if key:
+                    rows = rows.orderBy(*key)
                 self._parts[name] = parts[:start] + self._write(name, rows, signed=bool(left))
 
     def as_commit(self, version: int) -> Commit:

@@ -12,14 +12,17 @@ import json
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 from datetime import timedelta
+from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillflow.schema import EVENT_COLUMNS, Columns
+from tillflow.functions.time import interval_text
+from tillflow.schema import EVENT_COLUMNS
 from tillflow.sources.base import EventSource
 from tillflow.sources.feed import as_source_events
 from tillflow.storage.commits import Table
@@ -58,23 +61,28 @@ class Batch:
         return self.batch_id if received_as is None else received_as
 
 
+@dataclass
 class StreamingJob(ABC):
     """Keeps the tables under ``tables_path`` current.
 
     Subclasses name the event fields that they read in ``columns`` and the source's other columns in
-    ``details``, declare their tables in ``declared``, and implement :meth:`apply`.
+    ``details``, declare their tables in ``declared``, and implement :meth:`apply`. Their settings
+    are keyword-only dataclass fields.
     """
 
-    columns: Columns = EVENT_COLUMNS
-    details: Sequence[str] = ()
-    declared: Mapping[str, Table]
+    spark: SparkSession
+    tables_path: str
+    _: KW_ONLY
+    small_table_rows: int = SMALL_TABLE_ROWS
 
-    def __init__(
-        self, spark: SparkSession, tables_path: str, *, small_table_rows: int = SMALL_TABLE_ROWS
-    ) -> None:
-        self.spark = spark
-        self.tables = Warehouse(spark, tables_path, self.declared)
-        self.small_table_rows = small_table_rows
+    columns = EVENT_COLUMNS
+    details: ClassVar[Sequence[str]] = ()
+    declared: ClassVar[Mapping[str, Table]]
+
+    @cached_property
+    def tables(self) -> Warehouse:
+        """The job's tables."""
+        return Warehouse(self.spark, self.tables_path, self.declared)
 
     @abstractmethod
     def apply(self, batch: Batch, change: Transaction) -> None:
@@ -102,7 +110,9 @@ class StreamingJob(ABC):
 
     def touched_windows(self, change: Transaction, table: str, windows: DataFrame) -> Scope | None:
         """The part of a table that lies in the given windows; None for all of a small table."""
-        return None if self.is_small(change, table) else window_scope(change, windows)
+        if self.is_small(change, table):
+            return None
+        return window_scope(change.cached(windows.distinct()))
 
     def process(
         self, events: DataFrame, stream_id: str, batch_id: int, cache: bool = False
@@ -140,7 +150,7 @@ class StreamingJob(ABC):
     ) -> StreamingQuery:
         """Start from the checkpoint. Without a ``trigger_interval``, take what is there and end.
 
-        ``after_batch`` gets each batch id after the tables are committed, before the checkpoint is.
+        ``after_batch`` gets each batch id between the tables' commit and the checkpoint's.
         """
 
         def on_batch(records: DataFrame, batch_id: int) -> None:
@@ -149,11 +159,7 @@ class StreamingJob(ABC):
             if after_batch:
                 after_batch(batch_id)
 
-        if trigger_interval is None:
-            trigger = {"availableNow": True}
-        else:
-            trigger = {"processingTime": f"{trigger_interval.total_seconds()} seconds"}
-        writer = source.stream(self.spark, checkpoint_path).writeStream.trigger(**trigger)
+        writer = triggered_writer(source.stream(self.spark, checkpoint_path), trigger_interval)
         return writer.foreachBatch(on_batch).start(checkpointLocation=checkpoint_path)
 
     def drain(self, source: EventSource, checkpoint_path: str) -> None:
@@ -170,6 +176,13 @@ class StreamingJob(ABC):
             change.marks[mark] = batch.batch_id
 
 
+def triggered_writer(stream: DataFrame, interval: timedelta | None) -> DataStreamWriter:
+    """A writer that runs every ``interval`` or, without one, takes what is there and ends."""
+    if interval is None:
+        return stream.writeStream.trigger(availableNow=True)
+    return stream.writeStream.trigger(processingTime=interval_text(interval))
+
+
 def advance_clock(change: Transaction, batch: Batch) -> tuple[int | None, int]:
     """The latest arrival seen before and after a batch, in microseconds since 1970."""
     before, now = change.marks.get(_CLOCK_MARK), batch.figures.last_arrival

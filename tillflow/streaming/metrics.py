@@ -4,21 +4,25 @@ Each keeps a ledger that books the sales entering the state and takes back those
 figures always equal a recompute from the state, yet no batch adds up the sales of earlier ones.
 """
 
-from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import timedelta
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import to_cents
 from tillflow.functions.time import HOUR, floor_time, shift_time
 from tillflow.operators.changes import entering
 from tillflow.operators.ledger import LEDGER_COLUMNS, add_up, balance, ledger_entries
-from tillflow.operators.metrics import DEFAULT_WINDOW, spread_over_sliding_windows
+from tillflow.operators.metrics import (
+    DEFAULT_WINDOW,
+    differing_windows,
+    spread_over_sliding_windows,
+)
 from tillflow.operators.resolve import without_voids
 from tillflow.schema import METRICS_COLUMNS, METRICS_KEY, TOTALS_COLUMNS, event_columns
 from tillflow.storage.commits import Table
+from tillflow.storage.scopes import window_scope
 from tillflow.storage.warehouse import Snapshot, Transaction
 from tillflow.streaming.job import Batch
 from tillflow.streaming.state import STATE, StateJob
@@ -48,40 +52,46 @@ def current_leaders(tables: Snapshot, places: int = 3) -> DataFrame:
     return tables.read(CATEGORY_RANKS).where(F.col("rank_no") <= places).select(*_BOARD_COLUMNS)
 
 
+@dataclass(kw_only=True)
 class WindowMetricsJob(StateJob):
     """Keeps ``metrics``: revenue, units and sales per store and tumbling window.
 
-    A small table is replaced whole after each batch. In a large one, only the windows that a sale
-    left or entered are written.
+    Only the windows that a sale left or entered are written. As long as the table is small, it is
+    quicker to replace it whole, which is done unless ``always_incremental`` is set.
     """
 
-    derived: Mapping[str, Table] = {METRICS: Table(METRICS_COLUMNS | LEDGER_COLUMNS, METRICS_KEY)}
-    window = DEFAULT_WINDOW
+    window: timedelta = DEFAULT_WINDOW
+    always_incremental: bool = False
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        tables_path: str,
-        *,
-        window: timedelta | None = None,
-        **options: Any,
-    ) -> None:
-        super().__init__(spark, tables_path, **options)
-        self.window = window or self.window
+    derived = {METRICS: Table(METRICS_COLUMNS | LEDGER_COLUMNS, METRICS_KEY)}
+
+    @property
+    def window_rule(self) -> str:
+        """How time is cut. Metrics that were stored under another rule cannot be carried on."""
+        return str(self.window)
 
     def entries(self, changes: DataFrame) -> DataFrame:
         """The ledger entries, by window and store, of signed state rows."""
         return _window_entries(changes, self.window)
 
     def derive(self, change: Transaction) -> None:
-        # Windows of another length cannot be carried on, so a changed length starts afresh.
-        if change.marks.get(_WINDOW_MARK) != str(self.window):
+        if change.marks.get(_WINDOW_MARK) != self.window_rule:
             self._recompute(change)
             return
-        entries = self.entries(change.last_written(STATE))
-        scope = self.touched_windows(change, METRICS, entries.select(*METRICS_KEY))
+        entries, scope = self.entries(change.last_written(STATE)), None
+        if self.always_incremental or not self.is_small(change, METRICS):
+            entries = change.cached(add_up(METRICS_KEY, entries))
+            scope = window_scope(entries.select(*METRICS_KEY))
         change.rewrite(METRICS, lambda held: self._balance(held, entries), scope)
 
+    def discrepancies(self) -> DataFrame:
+        """The windows whose ``stored`` totals differ from those ``recomputed`` from the state.
+
+        There are none unless the tables' files were damaged or changed behind the job's back.
+        """
+        tables = self.tables.snapshot()
+        return differing_windows(tables.read(METRICS), self._from_state(tables))
+
     def recompute(self) -> int:
         """Replace all metrics by those of the stored state, and return their number of rows."""
         with self.tables.transaction() as change:
@@ -89,14 +99,18 @@ class WindowMetricsJob(StateJob):
             return change.row_count(METRICS)
 
     def _recompute(self, change: Transaction) -> None:
-        change.replace(METRICS, self._balance(self.entries(entering(change.read(STATE)))))
-        change.marks[_WINDOW_MARK] = str(self.window)
+        change.replace(METRICS, self._from_state(change))
+        change.marks[_WINDOW_MARK] = self.window_rule
+
+    def _from_state(self, tables: Snapshot) -> DataFrame:
+        return self._balance(self.entries(entering(tables.read(STATE))))
 
     def _balance(self, *ledgers: DataFrame) -> DataFrame:
         window_end = shift_time("window_start", self.window)
         return balance(METRICS_KEY, *ledgers).withColumn("window_end", window_end)
 
 
+@dataclass(kw_only=True)
 class RollingSalesJob(WindowMetricsJob):
     """Keeps ``metrics`` of sliding windows: each store's last hour, advancing every five minutes.
 
@@ -104,9 +118,14 @@ class RollingSalesJob(WindowMetricsJob):
     that covers it.
     """
 
+    window: timedelta = HOUR
+    slide: timedelta = DEFAULT_WINDOW
+
     columns = event_columns("store_id", "quantity", "unit_price")
-    window = HOUR
-    slide = DEFAULT_WINDOW
+
+    @property
+    def window_rule(self) -> str:
+        return f"{self.window} every {self.slide}"
 
     def entries(self, changes: DataFrame) -> DataFrame:
         panes = add_up(METRICS_KEY, _window_entries(changes, self.slide))
@@ -138,6 +157,7 @@ class RunningTotalsJob(StateJob):
         change.append(RUNNING_TOTALS, totals.withColumn("batch_no", F.lit(batch.batch_no)))
 
 
+@dataclass(kw_only=True)
 class CategoryLeaderboardJob(StateJob):
     """Keeps ``category_ranks``: each hour's product categories across the chain, best first.
 
@@ -145,19 +165,16 @@ class CategoryLeaderboardJob(StateJob):
     state keeps the category that a sale was booked under, so the product list may change.
     """
 
+    products: DataFrame
+
     columns = event_columns("product_id", "quantity", "unit_price")
     enriched = {"category": "string"}
     _key = ("hour_start", "category")
     derived = {CATEGORY_RANKS: Table(_BOARD_COLUMNS | LEDGER_COLUMNS, _key)}
 
-    def __init__(
-        self, spark: SparkSession, tables_path: str, *, products: DataFrame, **options: Any
-    ) -> None:
-        super().__init__(spark, tables_path, **options)
-        self.categories = products.select("product_id", "category")
-
     def prepare(self, events: DataFrame) -> DataFrame:
-        return super().prepare(events).join(self.categories, "product_id", "left")
+        categories = self.products.select("product_id", "category")
+        return super().prepare(events).join(categories, "product_id", "left")
 
     def derive(self, change: Transaction) -> None:
         sales = without_voids(change.last_written(STATE)).dropna(subset=["event_ts", "category"])

@@ -1,5 +1,6 @@
 """Jobs that feed downstream consumers with append-only tables."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -68,21 +69,23 @@ class ChangeFeedJob(StateJob):
         change.append(STATE_CHANGES, images.withColumn("batch_no", F.lit(batch.batch_no)))
 
 
+@dataclass(kw_only=True)
 class FinalizedWindowsJob(StateJob):
     """Appends each window to ``final_metrics`` once, as it stood when it closed.
 
-    A window closes ``grace`` after its end by the receiver's clock, which is the latest ``arrived_at``
-    seen; a till whose clock runs ahead cannot close it early. Events that come after their own window
-    closed go to ``late_events``. Batches must come in order of ``arrived_at``; how they are cut makes
-    no difference.
+    A window closes ``grace`` after its end by the receiver's clock, which is the latest
+    ``arrived_at`` seen; a till whose clock runs ahead cannot close it early. Events that come after
+    their own window closed go to ``late_events``. Batches must come in order of ``arrived_at``; how
+    they are cut makes no difference.
     """
 
+    window: timedelta = DEFAULT_WINDOW
+    grace: timedelta = timedelta(minutes=10)
+
     derived = {
         FINAL_METRICS: Table(METRICS_COLUMNS),
         LATE_EVENTS: Table({**EVENT_COLUMNS, **ORIGIN_COLUMNS}),
     }
-    window = DEFAULT_WINDOW
-    grace = timedelta(minutes=10)
 
     def apply(self, batch: Batch, change: Transaction) -> None:
         before, now = advance_clock(change, batch)

@@ -1,8 +1,10 @@
 """Run streaming jobs over archived records, to rebuild their tables or to rehearse a change."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import timedelta
 from itertools import islice
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +19,24 @@ from tillflow.storage.warehouse import Snapshot
 from tillflow.streaming.job import StreamingJob
 from tillflow.streaming.sales import SalesJob
 
+# A replay takes more files per trigger than its profile says, rather than more batches than this.
+MAX_FILE_BATCHES = 12
+
 
 def run_during(
-    job: StreamingJob, source: EventSource, checkpoint_path: str, arrivals: Iterator[object]
+    job: StreamingJob,
+    source: EventSource,
+    checkpoint_path: str,
+    arrivals: Iterator[int],
+    interrupted: bool = False,
 ) -> None:
     """Run the job until ``arrivals`` is used up, each step of which lets one delivery arrive.
 
-    The next step is taken between two micro-batches, so each delivery is a batch of its own.
+    The next step is taken between two micro-batches, so each delivery is a batch of its own. A job
+    that was ``interrupted`` begins with its unfinished batch, for which nothing has to arrive.
     """
-    next(arrivals, None)
+    if not interrupted:
+        next(arrivals, None)
     query = job.start(source, checkpoint_path, timedelta(0), lambda batch_id: next(arrivals, None))
     try:
         query.processAllAvailable()
@@ -64,6 +75,7 @@ def replay_files(profile: Profile, lines: DataFrame) -> Snapshot:
     """Run the sales job over archived ``lines``, laid out as files in the profile's folder."""
     job = SalesJob.for_profile(lines.sparkSession, profile)
     with Folder(job.spark, profile.source.path).subfolder("replay-") as restored:
-        restore_files(lines, restored.path)
-        job.drain(profile.source, profile.checkpoint_path)
+        needed = ceil(restore_files(lines, restored.path) / MAX_FILE_BATCHES)
+        pace = max(needed, profile.source.files_per_trigger)
+        job.drain(replace(profile.source, files_per_trigger=pace), profile.checkpoint_path)
     return job.tables.snapshot()

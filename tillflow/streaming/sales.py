@@ -14,6 +14,7 @@ Each batch changes four tables in one transaction:
 
 import logging
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,7 @@ from tillflow.operators.validation import (
     without_accepted_payloads,
 )
 from tillflow.profiles import Profile
+from tillflow.schema import EVENT_COLUMNS, Columns
 from tillflow.storage.commits import Table
 from tillflow.storage.scratch import materialize
 from tillflow.storage.warehouse import Transaction
@@ -56,8 +58,15 @@ _PROGRESS_COLUMNS = {
 }
 
 
+@dataclass(kw_only=True)
 class SalesJob(WindowMetricsJob):
-    """Keeps the state and the metrics, quarantines what it skips, and logs its progress."""
+    """Keeps the state and the metrics, quarantines what it skips, and logs its progress.
+
+    To take in a new payload field, restart with wider ``columns``: the state gains the column and
+    nothing is reprocessed.
+    """
+
+    columns: Columns = field(default_factory=EVENT_COLUMNS.copy)
 
     details = (POSITION, "payload")
 

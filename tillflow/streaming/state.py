@@ -2,8 +2,10 @@
 
 import logging
 from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillflow.functions.events import is_live, is_void
@@ -14,7 +16,7 @@ from tillflow.operators.validation import accepted
 from tillflow.schema import Columns
 from tillflow.storage.commits import Table
 from tillflow.storage.warehouse import Snapshot, Transaction
-from tillflow.streaming.job import SMALL_TABLE_ROWS, Batch, StreamingJob
+from tillflow.streaming.job import Batch, StreamingJob
 
 log = logging.getLogger(__name__)
 
@@ -29,31 +31,19 @@ def current_sales(tables: Snapshot) -> DataFrame:
     return without_voids(tables.read(STATE)).drop(*ORIGIN_COLUMNS)
 
 
+@dataclass(kw_only=True)
 class StateJob(StreamingJob):
     """Merges each batch into the ``state`` table, which holds one event per transaction.
 
     Subclasses declare further tables in ``derived`` and update them in :meth:`derive`, and name in
-    ``enriched`` any columns that their :meth:`prepare` adds for the state to keep. To take in a new
-    payload field, restart with wider ``columns``: the state gains the column and nothing is
-    reprocessed.
+    ``enriched`` any columns that their :meth:`prepare` adds for the state to keep.
     """
 
+    merge_mode: MergeMode = HIGHEST_SEQUENCE_WINS
+
     details = (POSITION,)
-    derived: Mapping[str, Table] = {}
-    enriched: Columns = {}
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        tables_path: str,
-        *,
-        merge_mode: MergeMode = HIGHEST_SEQUENCE_WINS,
-        columns: Columns | None = None,
-        small_table_rows: int = SMALL_TABLE_ROWS,
-    ) -> None:
-        self.merge_mode = merge_mode
-        self.columns = columns or self.columns
-        super().__init__(spark, tables_path, small_table_rows=small_table_rows)
+    derived: ClassVar[Mapping[str, Table]] = {}
+    enriched: ClassVar[Columns] = {}
 
     @property
     def declared(self) -> Mapping[str, Table]:
