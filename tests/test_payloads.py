@@ -1,6 +1,7 @@
 """The wire format. The damaged payloads are made up for the tests."""
 
 import json
+import random
 
 from pyspark.sql import functions as F
 

@@ -149,6 +149,15 @@ def test_temporary_scratch_removes_what_was_made_inside_it_and_nothing_else(spar
     assert (before.exists(), inside.exists(), written().exists()) == (True, False, True)
 
 
+def test_a_transaction_frees_its_working_data_even_if_it_fails(tables, items):
+    with pytest.raises(RuntimeError, match="halfway"), tables.transaction() as change:
+        cached = change.cached(items(("a", 1)))
+        written = Path(urlparse(change.materialized(cached).inputFiles()[0]).path)
+        assert cached.is_cached and written.exists()
+        raise RuntimeError("halfway")
+    assert not cached.is_cached and not written.exists()
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="all executors share"):

@@ -10,6 +10,7 @@ from tillflow.plans.ingest.reading import compact_records, compact_topic_by_key
 from tillflow.plans.sales.report import write_sales_report
 from tillflow.plans.state.metrics_upkeep import MetricsByDay
 from tillflow.sources.tables import read_feed
+from tillflow.storage.commits import newest_commit
 from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming import activity, outputs, voids
 
@@ -108,3 +109,14 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
     job.process(batch(spark, [event(None, "DELETE", event_ts=at(minutes=30))], 10), "s", 1)
     expected = [("north", at(), at(minutes=60), 3, 1), ("north", *[at(minutes=91)] * 2, 1, 0)]
     assert_same_rows(job.tables.read(activity.SESSIONS), expected)
+
+
+def test_a_late_sale_rewrites_only_the_voids_near_it(spark, tmp_path):
+    job = voids.VoidMatchJob(spark, str(tmp_path), small_table_rows=0)
+    times = [at(179 + 180), at(hours=5)]
+    job.process(batch(spark, [event("T1", "DELETE", event_ts=time) for time in times]), "s", 0)
+    job.process(batch(spark, [event("T1", event_ts=at(179))], first_no=10), "s", 1)
+    matches = job.tables.read(voids.VOID_MATCHES).select("arrival_no", "sale_arrival_no")
+    assert_same_rows(matches, [(1, 10), (2, None)])
+    parts = newest_commit(job.tables.folder).parts[voids.VOID_MATCHES]
+    assert [part.sign * part.rows for part in parts] == [2, -1, 1]

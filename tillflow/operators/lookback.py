@@ -58,12 +58,14 @@ def least_within(
     A candidate's reach opens in one span and closes in the next, so the answer is the lesser of the
     reaches opened so far and the reaches yet to close.
     """
-    opening = candidates.select(
-        *keys, F.col("candidate_ts").alias("probe_ts"), F.col("match").alias("_opens")
+    reach = F.array("candidate_ts", shift_time("candidate_ts", horizon))
+    marks = candidates.select("*", F.posexplode(reach).alias("_end", "probe_ts")).select(
+        *keys,
+        "probe_ts",
+        F.when(F.col("_end") == 0, F.col("match")).alias("_opens"),
+        F.when(F.col("_end") == 1, F.col("match")).alias("_closes"),
     )
-    reach_end = shift_time("candidate_ts", horizon)
-    closing = candidates.select(*keys, reach_end.alias("probe_ts"), F.col("match").alias("_closes"))
-    timeline = _timeline(probes, opening.unionByName(closing, allowMissingColumns=True), keys)
+    timeline = _timeline(probes, marks, keys)
     span = _span(keys, horizon)
     best = F.least(
         F.min("_opens").over(span.orderBy("probe_ts")),

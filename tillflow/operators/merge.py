@@ -6,12 +6,13 @@ leaves and enters the table. Merging a batch twice in a row leaves the table as
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.events import is_live
 from tillflow.functions.position import POSITION
 from tillflow.operators.changes import SIGN
-from tillflow.operators.resolve import latest_events, without_voids
+from tillflow.operators.resolve import latest_events
 from tillflow.schema import DELETE
 
 
@@ -60,11 +61,9 @@ def merge_changes(matched: DataFrame, mode: MergeMode) -> DataFrame:
     return changes if mode.keeps_voids else changes.where(f"{SIGN} < 0 OR op != '{DELETE}'")
 
 
-def label_changes(changes: DataFrame) -> DataFrame:
-    """One merge as readers of live sales see it, with a ``change_type`` in place of the sign."""
-    images = F.count("*").over(Window.partitionBy("transaction_id"))
-    change_type = f"""IF(_images = 2,
-        IF({SIGN} > 0, 'update_after', 'update_before'),
-        IF({SIGN} > 0, 'insert', 'delete')) AS change_type"""
-    live = without_voids(changes).withColumn("_images", images)
-    return live.selectExpr(change_type, f"* EXCEPT ({SIGN}, _images)")
+def with_change_types(matched: DataFrame) -> DataFrame:
+    """Set the ``change_type`` under which readers of live sales would see each row come or go."""
+    coming = F.when(is_live("held"), "update_after").otherwise("insert")
+    going = F.when(is_live(), "update_before").otherwise("delete")
+    held = F.col("held").withField("change_type", going)
+    return matched.withColumns({"change_type": coming, "held": held})

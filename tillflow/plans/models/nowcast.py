@@ -8,15 +8,20 @@ hour; a silence that has swallowed implausibly many of these usual sales counts
 
 import logging
 from datetime import UTC, date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.events import is_live
 from tillflow.functions.money import amount, is_finite, to_cents
 from tillflow.functions.time import DAY, utc_day, utc_hour
+from tillflow.operators.changes import SIGN, replacing
 from tillflow.operators.closing import live_at_closing
-from tillflow.operators.resolve import live_sales
+from tillflow.operators.resolve import past_and_present
+from tillflow.operators.skew import in_one_shuffle
 from tillflow.operators.validation import accepted
+from tillflow.schema import METRICS_FIELDS
 from tillflow.sources.tables import read_feed
 from tillflow.storage.scratch import materialize, output_folder
 from tillflow.storage.warehouse import Warehouse
@@ -41,7 +46,8 @@ def day_end_figures(feed: DataFrame) -> DataFrame:
 
     ``silent_from`` is the first hour from which nothing more arrived that day, from 0 to 24.
     """
-    known = _placed(live_at_closing(accepted(feed), DAY, timedelta(0)))
+    at_midnight = partial(live_at_closing, length=DAY, grace=timedelta(0))
+    known = _placed(in_one_shuffle(accepted(feed), "transaction_id", at_midnight))
     heard = (
         feed.where(F.isnotnull("store_id"))
         .groupBy("store_id", utc_day("arrived_at").alias("sale_day"))
@@ -60,13 +66,16 @@ def day_end_figures(feed: DataFrame) -> DataFrame:
     )
 
 
-def settled_hours(feed: DataFrame) -> DataFrame:
-    """Sales and revenue per store, day and hour, after all changes in ``feed``."""
-    return (
-        _placed(live_sales(feed))
-        .groupBy(*_STORE_DAY, utc_hour("event_ts").alias("hour"))
+def settled_hours(feed: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
+    """Sales and revenue per store, day and hour: as known at ``moment``, and by the whole feed."""
+    transactions = past_and_present(feed, moment, METRICS_FIELDS, METRICS_FIELDS)
+    sales = transactions.select(replacing("past", "present", METRICS_FIELDS)).where(is_live())
+    hours = materialize(
+        _placed(sales)
+        .groupBy(SIGN, *_STORE_DAY, utc_hour("event_ts").alias("hour"))
         .agg(F.count("*").alias("sales"), F.sum(_revenue()).alias("revenue"))
     )
+    return hours.where(F.col(SIGN) < 0).drop(SIGN), hours.where(F.col(SIGN) > 0).drop(SIGN)
 
 
 def _with_settled_revenue(days: DataFrame, hours: DataFrame) -> DataFrame:
@@ -135,16 +144,16 @@ def nowcast_settled_revenue(
     """
     feed = read_feed(spark, data_dir)
     days = materialize(day_end_figures(feed))
-    past = feed.where(F.col("arrived_at") < datetime.combine(first_day, time(), UTC))
+    hours_then, hours_now = settled_hours(feed, datetime.combine(first_day, time(), UTC))
     in_training = F.col("sale_day").between(first_day - 7 * weeks * DAY, first_day - DAY)
     last_day = feed.agg(F.max(utc_day("arrived_at"))).scalar()
     tables = Warehouse(spark, output_folder(spark, output_dir))
     with tables.transaction() as change:
-        past_hours = materialize(settled_hours(past).where(in_training))
-        change.replace("model", fit_settlement(days.where(in_training), past_hours, weeks))
+        model = fit_settlement(days.where(in_training), hours_then.where(in_training), weeks)
+        change.replace("model", model)
         scored_days = days.where(F.col("sale_day").between(F.lit(first_day), last_day))
         predicted = predict_settlement(scored_days, change.read("model"))
-        change.replace("nowcast", _with_settled_revenue(predicted, settled_hours(feed)))
+        change.replace("nowcast", _with_settled_revenue(predicted, hours_now))
         change.replace("errors", measure_nowcast_errors(change.read("nowcast")))
         log.info("settled revenue nowcast: %s", change.read("errors").first().asDict())
     return tables.read("nowcast")

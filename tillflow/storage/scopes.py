@@ -39,15 +39,15 @@ def _matching(keys: DataFrame, ranges: list[Row], in_range: Column) -> Scope:
     return lambda rows: rows.where(in_range).join(wanted, is_wanted, "left_semi")
 
 
-def id_scope(change: Transaction, table: str, touching: DataFrame) -> Scope:
-    """The rows of ``table`` whose ``lookup_id`` occurs in ``touching``.
+def id_scope(change: Transaction, table: str, touching: DataFrame, *also: str) -> Scope:
+    """The rows of ``table`` that agree with one of ``touching`` in ``lookup_id`` and in ``also``.
 
     Ids mostly rise with time. Those above all stored ones cannot match and are left out, so that
     only late changes are looked up. Any other ids give the same result, just more slowly.
     """
     name, highest = change.highest_id(table)
     key = F.col(name)
-    ids = change.cached(touching.select(key).where(key <= highest).distinct())
+    ids = change.materialized(touching.select(key, *also).where(key <= highest).distinct())
     # Stray ids tend to have another length, and so do not widen the range of the proper ones.
     ranges = _ranges(ids, key, F.length(key))
     tests = (key.between(row.low, row.high) for row in ranges)
@@ -57,7 +57,7 @@ def id_scope(change: Transaction, table: str, touching: DataFrame) -> Scope:
 def window_scope(windows: DataFrame) -> Scope:
     """The rows that agree with a row of ``windows``, whose first column is a window's start.
 
-    ``windows`` is read more than once, so it should be distinct and cached.
+    ``windows`` is read more than once, so it should be distinct and materialized.
     """
     start = windows.columns[0]
     ranges = _ranges(windows, F.unix_micros(start), utc_day(start))

@@ -50,12 +50,14 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or scratch_folder(spark, "output").path
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), into: OwnFolder | None = None
+) -> DataFrame:
     """Compute ``rows`` once, into shared scratch space, and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors. It also tells Spark the true
     size of the rows, so a join broadcasts them only if they are in fact small.
     """
-    path = scratch_folder(rows.sparkSession, "rows").path
+    path = (into or scratch_folder(rows.sparkSession, "rows")).path
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -14,7 +14,7 @@ that of the table. There is one writer at a time; any number of readers may run
 
 from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from copy import deepcopy
 from dataclasses import replace
 from functools import partial
@@ -27,6 +27,7 @@ from tillflow.operators.changes import SIGN, entering, leaving, net_effect, stil
 from tillflow.schema import Columns, ddl
 from tillflow.storage.commits import Commit, Part, Table, newest_commit, publish_commit
 from tillflow.storage.filesystem import Folder, OwnFolder
+from tillflow.storage.scratch import materialize, scratch_folder
 
 # Picks the rows of a table that matter, judging each row by its own values.
 Scope = Callable[[DataFrame], DataFrame]
@@ -103,14 +104,19 @@ class Transaction(Snapshot):
 
     def __init__(self, warehouse: "Warehouse", commit: Commit) -> None:
         super().__init__(warehouse, commit)
-        self._cached: list[DataFrame] = []
+        self._working_data = ExitStack()
         self._last_written: dict[str, list[Part]] = {}
 
     def cached(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` on the executors until the transaction ends. Lost blocks are recomputed."""
-        self._cached.append(rows.persist())
+        self._working_data.callback(rows.persist().unpersist)
         return rows
 
+    def materialized(self, rows: DataFrame) -> DataFrame:
+        """Keep ``rows`` in scratch space until the transaction ends, which cuts their lineage."""
+        folder = self._working_data.enter_context(scratch_folder(self._warehouse.spark, "batch"))
+        return materialize(rows, into=folder)
+
     def create(self, name: str, rows: DataFrame) -> None:
         """Write a table that must not exist yet."""
         if self.exists(name):
@@ -154,9 +160,8 @@ class Transaction(Snapshot):
         return self._scan(name, self._last_written[name]).drop(_WRITE)
 
     def release(self) -> None:
-        """Free the cached rows."""
-        while self._cached:
-            self._cached.pop().unpersist()
+        """Free the rows that were cached or materialized."""
+        self._working_data.close()
 
     def compact(self) -> None:
         """Rewrite each table's many small parts as one, in files that each hold a range of keys."""

@@ -112,7 +112,7 @@ class StreamingJob(ABC):
         """The part of a table that lies in the given windows; None for all of a small table."""
         if self.is_small(change, table):
             return None
-        return window_scope(change.cached(windows.distinct()))
+        return window_scope(change.materialized(windows.distinct()))
 
     def process(
         self, events: DataFrame, stream_id: str, batch_id: int, cache: bool = False

@@ -20,7 +20,13 @@ from tillflow.operators.metrics import (
     spread_over_sliding_windows,
 )
 from tillflow.operators.resolve import without_voids
-from tillflow.schema import METRICS_COLUMNS, METRICS_KEY, TOTALS_COLUMNS, event_columns
+from tillflow.schema import (
+    METRICS_COLUMNS,
+    METRICS_FIELDS,
+    METRICS_KEY,
+    TOTALS_COLUMNS,
+    event_columns,
+)
 from tillflow.storage.commits import Table
 from tillflow.storage.scopes import window_scope
 from tillflow.storage.warehouse import Snapshot, Transaction
@@ -80,7 +86,7 @@ class WindowMetricsJob(StateJob):
             return
         entries, scope = self.entries(change.last_written(STATE)), None
         if self.always_incremental or not self.is_small(change, METRICS):
-            entries = change.cached(add_up(METRICS_KEY, entries))
+            entries = change.materialized(add_up(METRICS_KEY, entries))
             scope = window_scope(entries.select(*METRICS_KEY))
         change.rewrite(METRICS, lambda held: self._balance(held, entries), scope)
 
@@ -121,7 +127,7 @@ class RollingSalesJob(WindowMetricsJob):
     window: timedelta = HOUR
     slide: timedelta = DEFAULT_WINDOW
 
-    columns = event_columns("store_id", "quantity", "unit_price")
+    columns = event_columns(*METRICS_FIELDS)
 
     @property
     def window_rule(self) -> str:
@@ -141,7 +147,7 @@ def _window_entries(changes: DataFrame, length: timedelta) -> DataFrame:
 class RunningTotalsJob(StateJob):
     """Appends every store's all-time totals to ``running_totals`` after each batch."""
 
-    columns = event_columns("store_id", "quantity", "unit_price")
+    columns = event_columns(*METRICS_FIELDS)
     derived = {
         STORE_TOTALS: Table({"store_id": "string"} | TOTALS_COLUMNS | LEDGER_COLUMNS),
         RUNNING_TOTALS: Table({"batch_no": "bigint", "store_id": "string"} | TOTALS_COLUMNS),
@@ -168,7 +174,7 @@ class CategoryLeaderboardJob(StateJob):
     products: DataFrame
 
     columns = event_columns("product_id", "quantity", "unit_price")
-    enriched = {"category": "string"}
+    state_columns = event_columns("quantity", "unit_price") | {"category": "string"}
     _key = ("hour_start", "category")
     derived = {CATEGORY_RANKS: Table(_BOARD_COLUMNS | LEDGER_COLUMNS, _key)}
 

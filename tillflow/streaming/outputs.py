@@ -10,11 +10,17 @@ from tillflow.concurrency import run_together
 from tillflow.functions.position import POSITION
 from tillflow.functions.time import micros, utc_day
 from tillflow.operators.closing import closing_time, live_at_closing
-from tillflow.operators.merge import label_changes
+from tillflow.operators.merge import with_change_types
 from tillflow.operators.metrics import DEFAULT_WINDOW, window_metrics
-from tillflow.operators.resolve import first_per_key
+from tillflow.operators.resolve import first_per_key, without_voids
 from tillflow.operators.validation import accepted
-from tillflow.schema import EVENT_COLUMNS, FEED_COLUMNS, METRICS_COLUMNS
+from tillflow.schema import (
+    EVENT_COLUMNS,
+    FEED_COLUMNS,
+    METRICS_COLUMNS,
+    METRICS_FIELDS,
+    event_columns,
+)
 from tillflow.storage.commits import Table
 from tillflow.storage.scopes import id_scope
 from tillflow.storage.warehouse import Transaction
@@ -59,13 +65,17 @@ class RedeliveryFilterJob(StreamingJob):
 class ChangeFeedJob(StateJob):
     """Appends each batch's net changes of the live sales to ``state_changes``."""
 
+    state_columns = EVENT_COLUMNS | {"change_type": "string"}
     derived = {
         STATE_CHANGES: Table({"batch_no": "bigint", "change_type": "string", **EVENT_COLUMNS})
     }
 
+    def changes(self, matched: DataFrame) -> DataFrame:
+        return super().changes(with_change_types(matched))
+
     def apply(self, batch: Batch, change: Transaction) -> None:
         self.merge_events(change, batch.events)
-        images = label_changes(change.last_written(STATE))
+        images = without_voids(change.last_written(STATE))
         change.append(STATE_CHANGES, images.withColumn("batch_no", F.lit(batch.batch_no)))
 
 
@@ -82,6 +92,7 @@ class FinalizedWindowsJob(StateJob):
     window: timedelta = DEFAULT_WINDOW
     grace: timedelta = timedelta(minutes=10)
 
+    state_columns = event_columns(*METRICS_FIELDS)
     derived = {
         FINAL_METRICS: Table(METRICS_COLUMNS),
         LATE_EVENTS: Table({**EVENT_COLUMNS, **ORIGIN_COLUMNS}),
@@ -95,7 +106,7 @@ class FinalizedWindowsJob(StateJob):
 
         events = accepted(batch.events)
         waiting = change.read(STATE, lambda state: state.where(closes_now))
-        rivals = change.cached(change.read(STATE, id_scope(change, STATE, events)))
+        rivals = change.materialized(change.read(STATE, id_scope(change, STATE, events)))
         contenders = events.select(*waiting.columns).union(waiting).union(rivals)
         counted = live_at_closing(contenders, self.window, self.grace, POSITION).where(closes_now)
         is_late = ~was_open | (F.col("arrived_at") >= closing_time(self.window, self.grace))

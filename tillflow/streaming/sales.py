@@ -24,13 +24,7 @@ from tillflow.concurrency import run_together
 from tillflow.functions.events import is_complete
 from tillflow.functions.position import POSITION
 from tillflow.operators.literal import one_row
-from tillflow.operators.validation import (
-    accepted,
-    beyond_repair,
-    rejected,
-    repair,
-    without_accepted_payloads,
-)
+from tillflow.operators.validation import beyond_repair, rejected, repair, without_accepted_payloads
 from tillflow.profiles import Profile
 from tillflow.schema import EVENT_COLUMNS, Columns
 from tillflow.storage.commits import Table

@@ -35,25 +35,32 @@ def current_sales(tables: Snapshot) -> DataFrame:
 class StateJob(StreamingJob):
     """Merges each batch into the ``state`` table, which holds one event per transaction.
 
-    Subclasses declare further tables in ``derived`` and update them in :meth:`derive`, and name in
-    ``enriched`` any columns that their :meth:`prepare` adds for the state to keep.
+    Subclasses declare further tables in ``derived`` and update them in :meth:`derive`.
     """
 
     merge_mode: MergeMode = HIGHEST_SEQUENCE_WINS
 
     details = (POSITION,)
     derived: ClassVar[Mapping[str, Table]] = {}
-    enriched: ClassVar[Columns] = {}
+
+    @property
+    def state_columns(self) -> Columns:
+        """What the state keeps of each event; by default all that the job reads."""
+        return self.columns
 
     @property
     def declared(self) -> Mapping[str, Table]:
-        columns = {**self.columns, **self.enriched, **ORIGIN_COLUMNS}
+        columns = {**self.state_columns, **ORIGIN_COLUMNS}
         state = Table(columns, key=["transaction_id"], lookup_id="transaction_id")
         return {STATE: state, **self.derived}
 
     def apply(self, batch: Batch, change: Transaction) -> None:
         self.merge_events(change, batch.events)
 
+    def changes(self, matched: DataFrame) -> DataFrame:
+        """The signed rows that events, each with its ``held`` row, take out and put in."""
+        return merge_changes(matched, self.merge_mode)
+
     def derive(self, change: Transaction) -> None:
         """Bring the derived tables in line with ``change.last_written(STATE)``."""
 
@@ -74,7 +81,7 @@ class StateJob(StreamingJob):
         matched = match_events(events, held).observe(
             asked, F.count_if(is_live()).alias("upserted"), F.count_if(is_void()).alias("voided")
         )
-        change.update(STATE, merge_changes(matched, self.merge_mode))
+        change.update(STATE, self.changes(matched))
         self.derive(change)
         return asked.get
 
@@ -86,7 +93,7 @@ class StateJob(StreamingJob):
     def load_history(self, change: Transaction, events: DataFrame) -> None:
         """The writes of :meth:`bootstrap`."""
         matched = match_events(accepted(events), change.read(STATE).limit(0))
-        change.create(STATE, merge_changes(matched, self.merge_mode))
+        change.create(STATE, self.changes(matched))
         self.derive(change)
 
     def adopt(self, sales: DataFrame) -> None:

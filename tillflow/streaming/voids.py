@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.events import is_void
-from tillflow.functions.time import HOUR, floor_time, seconds_between
+from tillflow.functions.time import HOUR, floor_time, seconds_between, window_number
 from tillflow.operators.lookback import least_within
 from tillflow.operators.validation import accepted
 from tillflow.schema import INSERT, event_columns
 from tillflow.storage.commits import Table
 from tillflow.storage.scopes import id_scope
-from tillflow.storage.warehouse import Transaction
+from tillflow.storage.warehouse import Scope, Transaction
 from tillflow.streaming.job import Batch, StreamingJob
 
 SALE_TIMES = "sale_times"
@@ -27,8 +27,9 @@ VOID_ALERTS = "void_alerts"
 class VoidMatchJob(StreamingJob):
     """Keeps ``void_matches``: each void with the first-received sale rung up shortly before it.
 
-    Either side may come first, any number of batches apart, so the times of all sales are kept and
-    the voids of a transaction are matched afresh whenever a batch touches it.
+    Either side may come first, any number of batches apart, so the times of all sales are kept.
+    Time is cut into spans as long as the ``horizon``. A batch matches its own voids and the stored
+    ones in a span that one of its sales reaches, so it never reworks all of a hot transaction.
     """
 
     horizon: timedelta = timedelta(minutes=3)
@@ -56,15 +57,33 @@ class VoidMatchJob(StreamingJob):
 
     def apply(self, batch: Batch, change: Transaction) -> None:
         events = accepted(batch.events)
-        change.append(SALE_TIMES, events.where(F.col("op") == INSERT))
+        new_sales = events.where(F.col("op") == INSERT)
+        change.append(SALE_TIMES, new_sales)
         void = ["arrival_no", "transaction_id", "store_id"]
         new_voids = events.where(is_void()).select(*void, F.col("event_ts").alias("probe_ts"))
 
         def rematch(held: DataFrame) -> DataFrame:
-            voids = held.select(*void, F.col("void_ts").alias("probe_ts")).unionByName(new_voids)
-            return self._match(voids, change.read(SALE_TIMES, id_scope(change, SALE_TIMES, voids)))
-
-        change.rewrite(VOID_MATCHES, rematch, self.touched_ids(change, VOID_MATCHES, events))
+            held_voids = held.select(*void, F.col("void_ts").alias("probe_ts"))
+            voids = change.materialized(held_voids.unionByName(new_voids))
+            spans_before = self._spans(voids, "probe_ts", -1)
+            in_reach = self._near(change, SALE_TIMES, "event_ts", spans_before)
+            return self._match(voids, change.read(SALE_TIMES, in_reach))
+
+        reached = None
+        if not (self.is_small(change, VOID_MATCHES) and self.is_small(change, SALE_TIMES)):
+            spans_after = self._spans(new_sales, "event_ts", 1)
+            reached = self._near(change, VOID_MATCHES, "void_ts", spans_after)
+        change.rewrite(VOID_MATCHES, rematch, reached)
+
+    def _spans(self, events: DataFrame, time: str, step: int) -> DataFrame:
+        """Each event's transaction with the span of its ``time``, and with the one ``step`` on."""
+        own = window_number(time, self.horizon)
+        return events.select("transaction_id", F.explode(F.array(own, own + step)).alias("span"))
+
+    def _near(self, change: Transaction, table: str, time: str, spans: DataFrame) -> Scope:
+        """The rows of ``table`` whose ``time`` lies in one of their transaction's ``spans``."""
+        scope = id_scope(change, table, spans, "span")
+        return lambda rows: scope(rows.withColumn("span", window_number(time, self.horizon)))
 
     def _match(self, voids: DataFrame, sales: DataFrame) -> DataFrame:
         candidates = sales.select(
