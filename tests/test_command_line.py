@@ -59,6 +59,16 @@ def test_a_faulty_profile_is_refused(tmp_path, setting, message):
         own_profile(tmp_path, setting)
 
 
+@pytest.mark.parametrize(
+    ("right", "misspelt", "message"),
+    [("tables_path", "table_path", "lacks 'tables_path'"), ("files_per", "file_per", "file_per")],
+)
+def test_a_misspelt_setting_is_named(tmp_path, right, misspelt, message):
+    (tmp_path / "profiles.toml").write_text(OWN_PROFILE.replace(right, misspelt))
+    with pytest.raises(ValueError, match=message):
+        load_profile("own", "/data", str(tmp_path / "profiles.toml"))
+
+
 def test_an_unknown_profile_is_refused_before_spark_starts(capsys, monkeypatch):
     monkeypatch.delattr(cli, "build_session")
     with pytest.raises(SystemExit):
@@ -110,6 +120,14 @@ def test_exported_sales_can_be_adopted_by_another_job(spark, tmp_path, run):
     assert rows_of(exported) == [(at(), at(300), "north", 12.0, 3, 1)]
 
 
+@pytest.mark.parametrize(
+    ("table", "message"), [("till_events", "transaction_id 'T1'"), ("stores", "lacks event_id")]
+)
+def test_only_a_table_with_one_event_per_transaction_is_adopted(run, table, message):
+    with pytest.raises(ValueError, match=message):
+        run(f"adopt --root @ --state @/{table}.parquet")
+
+
 def test_verify_notices_damaged_metrics_until_they_are_recomputed(spark, tmp_path, run):
     run("bootstrap --root @ --data @")
     tables = SalesJob(spark, str(tmp_path / "tables")).tables

@@ -1,7 +1,9 @@
 """The sales job: merging, restarting and maintaining its tables."""
 
+import os
 import random
 import threading
+import time
 from dataclasses import replace
 from datetime import UTC, timedelta
 from pathlib import Path
@@ -135,6 +137,17 @@ def test_files_are_taken_one_by_one_and_a_new_checkpoint_adds_no_sale(spark, tmp
     assert rows_of(current_metrics(job.tables.snapshot()), "total_units") == [(2,)]
 
 
+def test_a_file_that_was_written_long_before_it_landed_is_still_taken(spark, tmp_path):
+    profile = load_profile("local-files", str(tmp_path))
+    land(profile, "today.jsonl", payload(event("T1")))
+    run_sales_job(spark, profile, drain=True)
+    land(profile, "from-an-offline-store.jsonl", payload(event("T2")))
+    last_month = time.time() - timedelta(days=30).total_seconds()
+    os.utime(Path(profile.source.path, "from-an-offline-store.jsonl"), (last_month, last_month))
+    run_sales_job(spark, profile, drain=True)
+    assert quantities(SalesJob.for_profile(spark, profile)) == {"T1": 1, "T2": 1}
+
+
 def test_a_replay_of_many_files_takes_several_per_trigger(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(replay, "MAX_FILE_BATCHES", 2)
     lines = [(f"{n}.jsonl", 1, payload(event("T1", quantity=n))) for n in range(1, 6)]

@@ -45,7 +45,7 @@ def test_readers_see_nothing_of_a_transaction_that_fails(tables, items):
         raise RuntimeError("halfway")
     assert rows_of(tables.read("items")) == [("a", 1)]
     assert tables.snapshot().marks == {}
-    assert len(tables.unused_folders()) == 1
+    assert len(tables.unused_paths()) == 1
 
 
 def test_a_snapshot_keeps_its_rows_while_the_table_moves_on(tables, items):
@@ -78,6 +78,16 @@ def test_a_table_gains_columns_but_keeps_its_types(spark, tables, items):
         Warehouse(spark, tables.folder.path, {"items": Table({"value": "string"})}).snapshot()
 
 
+def test_an_update_applies_to_a_replacement_in_the_same_transaction(spark, tables, items):
+    with tables.transaction() as change:
+        change.append("items", items(("a", 1)))
+        change.append("items", items(("b", 2)))
+    with tables.transaction() as change:
+        change.replace("items", items(("c", 3)))
+        change.update("items", frame(spark, [("c", 3, -1), ("c", 4, 1)], **COLUMNS, sign="int"))
+    assert rows_of(tables.read("items")) == [("c", 4)]
+
+
 def test_updates_and_compactions_keep_the_table_equal_to_a_dict(spark, tables, items, monkeypatch):
     monkeypatch.setattr(warehouse, "PARTS_PER_COMPACTION", 5)
     rng, keys = random.Random(3), [None, "", *map(str, range(8))]
@@ -99,13 +109,15 @@ def test_updates_and_compactions_keep_the_table_equal_to_a_dict(spark, tables, i
     assert (3, True) in part_counts[1:], "no compaction left the large first write alone"
 
 
-def test_a_run_removes_only_the_outdated_folders_that_it_wrote_itself(spark, tables, items):
+def test_a_run_removes_only_the_outdated_files_that_it_wrote_itself(spark, tables, items):
     tables.publish(items=items(("earlier run", 0)))
     (inherited,) = newest_commit(tables.folder).folders()
     this_run = Warehouse(spark, tables.folder.path, ITEMS, kept_commits=1)
     this_run.publish(items=items(("a", 1)))
     this_run.publish(items=items(("a", 2)))
-    assert this_run.unused_folders() == [tables.folder / inherited]
+    assert tables.folder.names("_commits") == ["000000000001.json", "000000000003.json"]
+    left_over = ["_commits/000000000001.json", inherited]
+    assert this_run.unused_paths() == [tables.folder / name for name in left_over]
 
 
 @pytest.mark.parametrize(("limit", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])

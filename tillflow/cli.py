@@ -24,7 +24,7 @@ from tillflow.storage.scratch import materialize, temporary_scratch
 from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming import activity, arrivals, frequent, metrics, outputs, voids
 from tillflow.streaming.sales import SalesJob, run_sales_job
-from tillflow.streaming.state import current_sales
+from tillflow.streaming.state import check_adoptable, current_sales
 
 # Each side job with the lists from the data folder that it needs.
 SIDE_JOBS = {
@@ -61,6 +61,7 @@ def _bootstrap(spark: SparkSession, args: Namespace) -> None:
 def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Start the sales job's tables from an existing table with one row per live sale."""
     sales = spark.read.load(args.state, format=args.format)
+    check_adoptable(sales)
     SalesJob.for_profile(spark, args.profile).adopt(sales)
 
 
@@ -151,8 +152,8 @@ def _show(spark: SparkSession, args: Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that the current tables no longer use."""
-    for path in Warehouse(spark, args.tables).unused_folders():
+    """List the folders and files that the current tables no longer use."""
+    for path in Warehouse(spark, args.tables).unused_paths():
         print(path)
 
 

@@ -96,6 +96,7 @@ def audit_keys(records: DataFrame) -> DataFrame:
             F.count_if("is_split").alias("split_transactions"),
         )
     )
+    # One row per topic partition is left, so a window over all of them is small.
     all_records = F.sum("record_count").over(Window.partitionBy())
     return by_partition.withColumn("load_share", F.col("record_count") / all_records)
 

@@ -58,7 +58,15 @@ def load_profile(name: str, root: str, file: str | None = None) -> Profile:
     """
     text = (Path(file) if file else files("tillflow") / "profiles.toml").read_text("utf-8")
     settings = _choose("profile", name, tomllib.loads(text))
+    try:
+        return _build_profile(name, settings, root)
+    except KeyError as error:
+        raise ValueError(f"profile {name!r} lacks {error}") from error
+    except TypeError as error:
+        raise ValueError(f"profile {name!r} has a wrong setting: {error}") from error
 
+
+def _build_profile(name: str, settings: dict, root: str) -> Profile:
     def located(path: str) -> str:
         return path if "://" in path else posixpath.join(root, path)
 

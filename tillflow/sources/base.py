@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillflow.functions.position import POSITION
 from tillflow.operators.decode import decode_events
@@ -41,7 +42,13 @@ def decode_payloads(records: DataFrame, position: Column, columns: Columns) -> D
     return events.withColumn("batch_no", F.lit(None).cast("bigint"))
 
 
+def folder_reader(spark: SparkSession, path: str) -> DataStreamReader:
+    """A reader for the files that appear in or below a folder, which is created if need be."""
+    Folder(spark, path).make()
+    # By default Spark passes over a file that is a week older than the newest one it has seen.
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
 def stream_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Stream the Parquet files that appear in or below a folder."""
-    Folder(spark, path).make()
-    return spark.readStream.schema(ddl(columns)).parquet(path, recursiveFileLookup=True)
+    return folder_reader(spark, path).schema(ddl(columns)).parquet(path)

@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 from tillflow.functions.position import file_position
 from tillflow.operators.decode import decode_events
 from tillflow.schema import EVENT_COLUMNS, Columns
-from tillflow.sources.base import EventSource, decode_payloads
-from tillflow.storage.filesystem import Folder
+from tillflow.sources.base import EventSource, decode_payloads, folder_reader
 
 EVENT_FILE_SUFFIX = ".jsonl"
 
-_TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
-
 
 def _non_blank_lines(text: DataFrame) -> DataFrame:
     # Spark reports the name URI-encoded, but leaves a plus sign as it is.
@@ -33,7 +30,8 @@ def read_event_files(spark: SparkSession, path: str, columns: Columns = EVENT_CO
 
     Besides ``columns``, each row has its ``file_name``, its ``position`` and the raw ``payload``.
     """
-    text = spark.read.options(**_TEXT_OPTIONS).text(path, pathGlobFilter=f"*{EVENT_FILE_SUFFIX}")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{EVENT_FILE_SUFFIX}")
+    text = reader.text(path, lineSep="\n")
     lines = _non_blank_lines(text).select("file_name", file_position(), "payload")
     return decode_events(lines, "payload", lines.columns, columns)
 
@@ -46,9 +44,8 @@ class JsonFiles(EventSource):
     files_per_trigger: int = 1
 
     def stream(self, spark: SparkSession, checkpoint_path: str) -> DataFrame:
-        Folder(spark, self.path).make()
-        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_trigger)
-        return _non_blank_lines(reader.options(**_TEXT_OPTIONS).text(self.path))
+        reader = folder_reader(spark, self.path).options(maxFilesPerTrigger=self.files_per_trigger)
+        return _non_blank_lines(reader.text(self.path, lineSep="\n"))
 
     def decode(self, records: DataFrame, columns: Columns) -> DataFrame:
         return decode_payloads(records, file_position(), columns)

@@ -6,7 +6,9 @@ from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
 from tillflow.schema import Columns
-from tillflow.storage.filesystem import Folder
+from tillflow.storage.filesystem import Folder, OwnPath
+
+_COMMITS = "_commits"
 
 
 @dataclass(frozen=True)
@@ -46,29 +48,24 @@ class Commit:
         return {part.folder for parts in self.parts.values() for part in parts}
 
 
-def _file_name(version: int) -> str:
-    return f"_commits/{version:012d}.json"
+def publish_commit(root: Folder, commit: Commit) -> OwnPath:
+    """Make a commit visible; ``FileExistsError`` if another writer has taken its number."""
+    return root.publish_text(f"{_COMMITS}/{commit.version:012d}.json", json.dumps(asdict(commit)))
 
 
-def publish_commit(root: Folder, commit: Commit) -> None:
-    """Make a commit visible; ``FileExistsError`` if another writer has taken its number."""
-    root.publish_text(_file_name(commit.version), json.dumps(asdict(commit)))
+def commit_files(root: Folder) -> list[str]:
+    """The commit files, oldest first. Only the last one is needed."""
+    return [f"{_COMMITS}/{name}" for name in root.names(_COMMITS)]
 
 
 def newest_commit(root: Folder) -> Commit:
     """The commit with the highest number, or an empty one in a new folder."""
-    # The numbers have no gaps, so a doubling search spares listing all of them.
-    version, step = 0, 1
-    while step:
-        if root.exists(_file_name(version + step)):
-            version, step = version + step, step * 2
-        else:
-            step //= 2
-    if not version:
+    files = commit_files(root)
+    if not files:
         return Commit()
-    stored = json.loads(root.read_text(_file_name(version)))
+    stored = json.loads(root.read_text(files[-1]))
     return Commit(
-        version,
+        stored["version"],
         tables={name: Table(**table) for name, table in stored["tables"].items()},
         parts={name: [Part(*part) for part in parts] for name, parts in stored["parts"].items()},
         marks=stored["marks"],

@@ -3,6 +3,7 @@
 They go through Hadoop, so they work on whatever file system the cluster reads and writes.
 """
 
+import posixpath
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -46,15 +47,16 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish_text(self, name: str, text: str) -> "OwnPath":
         """Make a small file appear complete or not at all; ``FileExistsError`` if it is there."""
-        draft = f".{uuid4().hex}.draft"
+        draft = posixpath.join(posixpath.dirname(name), f".{uuid4().hex}.draft")
         stream = self._files.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         self.move(draft, self / name)
+        return OwnPath(self, name)
 
     def move(self, name: str, target: str) -> None:
         """Move an entry to the path ``target``, which must be free and on the same file system."""
@@ -68,13 +70,13 @@ class Folder:
         """Set a file's time of last change, which is the order that file streams read in."""
         self._files.setTimes(self._at(name), epoch_millis, -1)
 
-    def subfolder(self, label: str) -> "OwnFolder":
+    def subfolder(self, label: str) -> "OwnPath":
         """Reserve a subfolder under a name that nobody else has."""
-        return OwnFolder(self, f"{label}{uuid4().hex}")
+        return OwnPath(self, f"{label}{uuid4().hex}")
 
 
-class OwnFolder:
-    """A folder that this process named and fills itself; the only kind that is ever removed."""
+class OwnPath:
+    """A folder or file that this process makes itself; the only kind that is ever removed."""
 
     def __init__(self, parent: Folder, name: str) -> None:
         self._parent = parent
@@ -82,10 +84,10 @@ class OwnFolder:
         self.path = parent / name
 
     def remove(self) -> None:
-        """Delete the folder with its content."""
+        """Delete it, with any content."""
         self._parent._files.delete(self._parent._at(self.name), True)
 
-    def __enter__(self) -> "OwnFolder":
+    def __enter__(self) -> "OwnPath":
         return self
 
     def __exit__(self, *error: object) -> None:

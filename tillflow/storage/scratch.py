@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.storage.filesystem import Folder, OwnFolder
+from tillflow.storage.filesystem import Folder, OwnPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,7 +24,7 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+def scratch_folder(spark: SparkSession, label: str) -> OwnPath:
     """A new folder under ``spark.checkpoint.dir``. In a ``with`` block it is removed at the end."""
     parent = spark.conf.get(_RUN_FOLDER_SETTING, "") or f"{_shared_root(spark)}/tillflow"
     return Folder(spark, parent).subfolder(f"{label}-")
@@ -51,7 +51,7 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 
 def materialize(
-    rows: DataFrame, partition_by: Sequence[str] = (), into: OwnFolder | None = None
+    rows: DataFrame, partition_by: Sequence[str] = (), into: OwnPath | None = None
 ) -> DataFrame:
     """Compute ``rows`` once, into shared scratch space, and read them from there.
 

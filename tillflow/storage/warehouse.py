@@ -18,6 +18,7 @@ from contextlib import ExitStack, contextmanager
 from copy import deepcopy
 from dataclasses import replace
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,15 @@ from pyspark.sql import functions as F
 from tillflow.concurrency import run_together
 from tillflow.operators.changes import SIGN, entering, leaving, net_effect, still_present
 from tillflow.schema import Columns, ddl
-from tillflow.storage.commits import Commit, Part, Table, newest_commit, publish_commit
-from tillflow.storage.filesystem import Folder, OwnFolder
+from tillflow.storage.commits import (
+    Commit,
+    Part,
+    Table,
+    commit_files,
+    newest_commit,
+    publish_commit,
+)
+from tillflow.storage.filesystem import Folder, OwnPath
 from tillflow.storage.scratch import materialize, scratch_folder
 
 # Picks the rows of a table that matter, judging each row by its own values.
@@ -104,6 +112,7 @@ class Transaction(Snapshot):
 
     def __init__(self, warehouse: "Warehouse", commit: Commit) -> None:
         super().__init__(warehouse, commit)
+        self._write_numbers = count()
         self._working_data = ExitStack()
         self._last_written: dict[str, list[Part]] = {}
 
@@ -188,7 +197,7 @@ class Transaction(Snapshot):
     def _write(self, name: str, rows: DataFrame, signed: bool = False) -> list[Part]:
         table, sign = self._tables[name], [SIGN] if signed else []
         # Later writes sort later by name, which is how readers tell what replaced what.
-        order = f"{self.version + 1:012d}.{len(self._parts.get(name, [])):03d}"
+        order = f"{self.version + 1:012d}.{next(self._write_numbers):03d}"
         folder = self._warehouse.reserve(f"{name}/{_WRITE}={order}-")
         rows = self._conform(name, rows, *sign)
         if table.partition_by:
@@ -218,8 +227,8 @@ class Warehouse:
     A ``declared`` table can be read before its first write, and gains any declared columns that it
     lacks; its older rows read as null there.
 
-    Folders that this object wrote are removed once none of the last ``kept_commits`` commits uses
-    them. What earlier runs left behind is never removed, only listed by :meth:`unused_folders`.
+    What this object wrote is removed once none of the last ``kept_commits`` commits uses it.
+    What earlier runs left behind is never removed, only listed by :meth:`unused_paths`.
     """
 
     def __init__(
@@ -232,7 +241,7 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.declared = dict(declared or {})
-        self._own_folders: set[OwnFolder] = set()
+        self._own_paths: set[OwnPath] = set()
         self._recently_used: deque[set[str]] = deque(maxlen=kept_commits)
 
     def snapshot(self) -> Snapshot:
@@ -261,31 +270,34 @@ class Warehouse:
         if change.as_commit(before.version) != before:
             change.compact()
             after = change.as_commit(before.version + 1)
-            publish_commit(self.folder, after)
-            self._retire_own_folders(after.folders())
+            published = publish_commit(self.folder, after)
+            self._own_paths.add(published)
+            self._retire_own_paths({published.name, *after.folders()})
 
-    def reserve(self, label: str) -> OwnFolder:
+    def reserve(self, label: str) -> OwnPath:
         """Name the folder for the next write."""
         folder = self.folder.subfolder(label)
-        self._own_folders.add(folder)
+        self._own_paths.add(folder)
         return folder
 
-    def unused_folders(self) -> list[str]:
-        """Writes outside the current tables; safe to delete while nobody writes or reads them."""
+    def unused_paths(self) -> list[str]:
+        """Outdated writes and commits; safe to delete while nobody writes or reads the tables."""
         found = {
             f"{table}/{entry}"
             for table in self.folder.names()
             for entry in self.folder.names(table)
             if entry.startswith(f"{_WRITE}=")
         }
-        return sorted(self.folder / name for name in found - newest_commit(self.folder).folders())
+        outdated = commit_files(self.folder)[:-1]
+        outdated += sorted(found - newest_commit(self.folder).folders())
+        return [self.folder / name for name in outdated]
 
-    def _retire_own_folders(self, in_use: set[str]) -> None:
+    def _retire_own_paths(self, in_use: set[str]) -> None:
         self._recently_used.append(in_use)
         needed = set().union(*self._recently_used)
-        for folder in [own for own in self._own_folders if own.name not in needed]:
-            folder.remove()
-            self._own_folders.remove(folder)
+        for outdated in [own for own in self._own_paths if own.name not in needed]:
+            outdated.remove()
+            self._own_paths.remove(outdated)
 
 
 def _path(table: Table, folder: str, sign: int) -> str:

@@ -13,7 +13,7 @@ from tillflow.functions.position import POSITION, POSITION_TYPE
 from tillflow.operators.merge import HIGHEST_SEQUENCE_WINS, MergeMode, match_events, merge_changes
 from tillflow.operators.resolve import without_voids
 from tillflow.operators.validation import accepted
-from tillflow.schema import Columns
+from tillflow.schema import EVENT_COLUMNS, Columns
 from tillflow.storage.commits import Table
 from tillflow.storage.warehouse import Snapshot, Transaction
 from tillflow.streaming.job import Batch, StreamingJob
@@ -31,6 +31,17 @@ def current_sales(tables: Snapshot) -> DataFrame:
     return without_voids(tables.read(STATE)).drop(*ORIGIN_COLUMNS)
 
 
+def check_adoptable(sales: DataFrame) -> None:
+    """Raise ``ValueError`` unless the table has all event fields, and one row per transaction."""
+    missing = [name for name in EVENT_COLUMNS if name not in sales.columns]
+    if missing:
+        raise ValueError(f"the table lacks {', '.join(missing)}")
+    rows_per_id = sales.groupBy("transaction_id").count()
+    wrong = rows_per_id.where("count > 1 OR transaction_id IS NULL").first()
+    if wrong:
+        raise ValueError(f"{wrong['count']} rows have the transaction_id {wrong.transaction_id!r}")
+
+
 @dataclass(kw_only=True)
 class StateJob(StreamingJob):
     """Merges each batch into the ``state`` table, which holds one event per transaction.
@@ -99,7 +110,8 @@ class StateJob(StreamingJob):
     def adopt(self, sales: DataFrame) -> None:
         """Start from an older table with one row per transaction. Refuses if a state exists.
 
-        The adopted rows have no position, so they win ties against events that come later.
+        The adopted rows have no position, so they win ties against events that come later. For a
+        table of unknown origin, call :func:`check_adoptable` first.
         """
         with self.tables.transaction() as change:
             all_columns = change.read(STATE).limit(0)
