@@ -129,6 +129,23 @@ def awkward_feed(seed: int = 1, per_batch: int = 100) -> list[dict]:
     return received(rows, first_no=2**40)
 
 
+def scrambled_feed() -> list[dict]:
+    """A feed whose numbers, batches and times of arrival disagree, with values at their limits."""
+    rng, rows = random.Random(11), awkward_feed(11, per_batch=200)
+    numbers = [-(2**63), 2**63 - 1, *range(len(rows) - 2)]
+    rng.shuffle(numbers)
+    extremes = {
+        "event_ts": [datetime(1, 1, 2), datetime(1582, 10, 10), datetime(9999, 12, 30)],
+        "unit_price": [-0.0, 1e-300, -INFINITY, 2**-9],
+        "store_id": ["a/b", "a'b", "\0", "\uffff", "\U0001f600"],
+        "transaction_id": ["a'b", "\0", "\uffff", "\\", "z" * 5_000],
+    }
+    for row, number in zip(rows, numbers, strict=True):
+        row |= {"arrival_no": number, "batch_no": rng.choice([-7, 0, 2**40])}
+        row |= {name: rng.choice(odd) for name, odd in extremes.items() if rng.random() < 0.03}
+    return rows
+
+
 def _awkward_payloads(seed: int) -> list[tuple[dict, str]]:
     rng, sent = random.Random(seed), []
     for row in awkward_feed(seed, per_batch=40):

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.building import awkward_tables, write_tables
+from tests.building import awkward_tables, scrambled_feed, write_tables
 from tillflow.session import build_session
 
 # The tests run thousands of tiny jobs, which end before the optimizing compiler would pay off.
@@ -44,6 +44,13 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def scrambled_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The awkward tables with a feed whose batches do not follow the order of receipt."""
+    tables = awkward_tables() | {"till_events": scrambled_feed()}
+    return write_tables(tmp_path_factory.mktemp("scrambled"), **tables)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """All tables, without rows."""

@@ -159,6 +159,7 @@ def test_queries_backfills_and_side_jobs_write_where_they_are_told(spark, tmp_pa
     assert "|north   |12.0 " in run("show --tables @/daily metrics_by_day")
     (tmp_path / "received").mkdir()
     (tmp_path / "received" / "0.parquet").hardlink_to(tmp_path / "till_events.parquet")
-    run("side-job running-totals --feed @/received --root @/side --drain")
-    totals = Warehouse(spark, str(tmp_path / "side" / "tables")).read("running_totals")
+    run("side-job archive --feed @/received --root @ --drain")
+    run("side-job running-totals --feed @/received --root @ --drain")
+    totals = Warehouse(spark, str(tmp_path / "running-totals" / "tables")).read("running_totals")
     assert rows_of(totals) == [(0, "north", 12.0, 3, 1)]

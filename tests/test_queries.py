@@ -12,12 +12,36 @@ from tillflow.plans.catalog import all_queries, sql_definition
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_definition(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
-SQL_CASES = list(product(("sample", "awkward", "empty"), WITH_SQL))
+# These weigh the order of batches or of arrival times against the order of receipt.
+ORDER_SENSITIVE = [
+    "days_needing_backfill",
+    "incremental_window_metrics",
+    "lateness_cutoff_losses",
+    "merge_action_counts",
+    "merge_last_batch_wins",
+    "merge_mode_drift",
+    "metrics_restatements",
+    "state_as_of_arrival",
+    "state_change_feed",
+    "stream_drop_redeliveries",
+    "stream_finalized_windows",
+    "stream_match_voids_to_sales",
+    "stream_store_freshness",
+]
+SQL_CASES = [
+    *product(["sample", "awkward", "empty"], WITH_SQL),
+    *product(["scrambled"], ORDER_SENSITIVE),
+]
 
 
 @pytest.fixture(scope="module")
-def sql_comparisons(request, spark, sample_data, awkward_dir, empty_dir):
-    folders = {"sample": str(sample_data / "sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
+def sql_comparisons(request, spark, sample_data, awkward_dir, scrambled_dir, empty_dir):
+    folders = {
+        "sample": str(sample_data / "sf0.001"),
+        "awkward": awkward_dir,
+        "scrambled": scrambled_dir,
+        "empty": empty_dir,
+    }
 
     def check(case):
         data_dir, query = folders[case[0]], QUERIES[case[1]]

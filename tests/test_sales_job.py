@@ -222,3 +222,10 @@ def test_a_second_replay_of_the_quarantine_changes_nothing(spark, tmp_path):
     assert [job.replay_quarantine().count() for _ in range(2)] == [2, 0]
     assert rows_of(current_metrics(job.tables.snapshot()), "total_units") == [(6,)]
     assert rows_of(job.tables.read(QUARANTINE), "transaction_id") == [("T2",)]
+
+
+def test_a_repaired_event_overwrites_no_newer_one_even_without_order_check(spark, tmp_path):
+    job = SalesJob(spark, str(tmp_path), merge_mode=LAST_BATCH_WINS)
+    job.bootstrap(batch(spark, [event("T1", event_ts=None), event("T1", "UPDATE", 2, quantity=6)]))
+    job.replay_quarantine()
+    assert quantities(job) == {"T1": 6}

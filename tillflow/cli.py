@@ -100,9 +100,10 @@ def _side_job(spark: SparkSession, args: Namespace) -> None:
     """Run one of the other streaming jobs on a folder of received batches."""
     job_class, lists = SIDE_JOBS[args.job]
     inputs = {name: read_table(spark, args.data, name) for name in lists}
-    job = job_class(spark, f"{args.root}/tables", **inputs)
+    own_folder = f"{args.root}/{args.job}"
+    job = job_class(spark, f"{own_folder}/tables", **inputs)
     interval = None if args.drain else args.trigger
-    job.start(ReceivedFeed(args.feed), f"{args.root}/checkpoint", interval).awaitTermination()
+    job.start(ReceivedFeed(args.feed), f"{own_folder}/checkpoint", interval).awaitTermination()
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -147,8 +148,10 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _show(spark: SparkSession, args: Namespace) -> None:
-    """Print the first rows of a stored table."""
-    Warehouse(spark, args.tables).read(args.table).show(args.rows, truncate=False)
+    """Print the first rows of a stored table, or with the name 'sales' of the live sales."""
+    tables = Warehouse(spark, args.tables).snapshot()
+    rows = VIEWS[args.table](tables) if args.table in VIEWS else tables.read(args.table)
+    rows.show(args.rows, truncate=False)
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
@@ -199,7 +202,7 @@ def build_parser() -> ArgumentParser:
     side_job = command(_side_job, drain)
     side_job.add_argument("job", choices=SIDE_JOBS)
     side_job.add_argument("--feed", required=True, help="folder that the batches arrive in")
-    side_job.add_argument("--root", required=True, help="folder for the tables and the checkpoint")
+    side_job.add_argument("--root", required=True, help="folder in which the job gets a subfolder")
     side_job.add_argument("--data", default=".", help="folder of the store and product lists")
     side_job.add_argument("--trigger", type=parse_length, default="10 seconds")
 

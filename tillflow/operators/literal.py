@@ -19,3 +19,9 @@ def one_row(spark: SparkSession, record: Mapping[str, Any], columns: Columns) ->
     """A single record, such as a run's figures."""
     row = nested_literal(record, ddl(columns)).alias("record")
     return spark.range(1, numPartitions=1).select(row).select("record.*")
+
+
+def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")

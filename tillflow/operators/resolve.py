@@ -87,24 +87,26 @@ def past_and_present(
     )
 
 
-def changes_by_batch(events: DataFrame, *columns: str) -> DataFrame:
+def changes_by_batch(events: DataFrame, columns: Sequence[str], tie_break: str) -> DataFrame:
     """Each batch's change to each transaction, and what the state held just before it.
 
-    The batches are not replayed: what the state holds is the best change of the earlier batches.
-    Rows with a null ``batch_no`` are held from the start. Besides ``columns``, the result has the
-    struct ``held``, null for a new transaction, and ``applies``, which is false for a stale change.
+    The batches are not replayed: what the state holds is the best change of the earlier batches,
+    and a tie between batches goes to the lowest ``tie_break``, ``arrival_no`` or ``batch_no``. Rows
+    with a null ``batch_no`` are held from the start. Besides ``columns``, the result has the struct
+    ``held``, null for a new transaction, and ``applies``, which is false for a stale change.
     """
     earlier_batches = (
         Window.partitionBy("transaction_id")
         .orderBy(F.asc_nulls_first("batch_no"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    best_first = F.struct(F.isnull("op_seq"), precedence("batch_no"), "op_seq", *columns)
+    rank = precedence(tie_break)
+    best_first = F.struct(F.isnull("op_seq"), rank.alias("rank"), "op_seq", *columns)
 
     def with_held(rows: DataFrame) -> DataFrame:
         changes = latest_events(rows, per=["batch_no"])
         return changes.withColumn("held", F.min(best_first).over(earlier_batches))
 
     needed = events.select("transaction_id", "batch_no", "arrival_no", "op_seq", *columns)
-    applies = F.coalesce(F.col("op_seq") > F.col("held.op_seq"), F.lit(True))
+    applies = F.isnull("held.op_seq") | (rank < F.col("held.rank"))
     return in_one_shuffle(needed, "transaction_id", with_held).withColumn("applies", applies)

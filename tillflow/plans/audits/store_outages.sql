@@ -5,9 +5,7 @@ WITH silences AS (
     FROM feed
     QUALIFY heard_again_at > last_heard_at + INTERVAL 30 MINUTE
 )
-SELECT store_id, last_heard_at, heard_again_at,
-       count(*) AS backlog_events,
-       max(epoch_us(arrived_at) - epoch_us(event_ts)) / 1e6 AS max_delay_seconds
+SELECT store_id, last_heard_at, heard_again_at, count(*) AS backlog_events
 FROM silences JOIN feed USING (store_id)
 WHERE event_ts > last_heard_at AND event_ts < heard_again_at
   AND arrived_at > event_ts + INTERVAL 300 SECOND

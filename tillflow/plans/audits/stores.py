@@ -73,7 +73,7 @@ def find_outages(
         .join(silences, ["store_id", "day"])
         .where((event_ts > F.col("last_heard_at")) & (event_ts < F.col("heard_again_at")))
         .groupBy(*silence)
-        .agg(F.count("*").alias("backlog_events"), F.max(delay).alias("max_delay_seconds"))
+        .agg(F.count("*").alias("backlog_events"))
         .where(F.col("backlog_events") >= min_backlog)
     )
 

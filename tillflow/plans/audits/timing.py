@@ -81,7 +81,7 @@ def estimate_cutoff_losses(feed: DataFrame, allowed_minutes: Sequence[int]) -> D
     )
     # A cutoff that drops nothing still gets its row of zeros.
     every_cutoff = feed.sparkSession.tvf.explode(F.lit(cutoffs)).toDF("allowed_minutes")
-    true, kept = F.col("whole.live_amount"), F.col("kept.live_amount")
+    whole, kept = F.col("whole.live_amount"), F.col("kept.live_amount")
     other_row = F.col("whole.arrival_no") != F.col("kept.arrival_no")
     return (
         affected.withColumn("whole", latest_up_to(bands[-1]))
@@ -90,10 +90,10 @@ def estimate_cutoff_losses(feed: DataFrame, allowed_minutes: Sequence[int]) -> D
         .groupBy("allowed_minutes")
         .agg(
             F.zeroifnull(F.sum("dropped")).alias("dropped_events"),
-            F.count_if(true.isNotNull() & kept.isNull()).alias("missing_sales"),
-            F.count_if(true.isNull() & kept.isNotNull()).alias("phantom_sales"),
-            F.count_if(true.isNotNull() & kept.isNotNull() & other_row).alias("altered_sales"),
-            F.sum(F.abs(F.zeroifnull(true) - F.zeroifnull(kept))).alias("revenue_error"),
+            F.count_if(whole.isNotNull() & kept.isNull()).alias("missing_sales"),
+            F.count_if(whole.isNull() & kept.isNotNull()).alias("phantom_sales"),
+            F.count_if(whole.isNotNull() & kept.isNotNull() & other_row).alias("altered_sales"),
+            F.sum(F.abs(F.zeroifnull(whole) - F.zeroifnull(kept))).alias("revenue_error"),
         )
     )
 

@@ -65,14 +65,14 @@ def link_rerings(feed: DataFrame, horizon: timedelta = RERING_HORIZON) -> DataFr
         F.col("latest.event_ts").alias("candidate_ts"),
         F.col("first.event_ts").alias("usable_after"),
         F.col("transaction_id").alias("match"),
-    ).dropna()
+    )
     sales = transactions.select(
         "transaction_id",
         *(f"first.{name}" for name in basket),
         F.col("first.event_ts").alias("probe_ts"),
     )
     suspects = materialize(near_a_candidate(sales, voids, basket, horizon))
-    matched = nearest_before(suspects, voids, basket, horizon)
+    matched = nearest_before(suspects, voids.dropna(), basket, horizon)
     return matched.where(F.isnotnull("match")).selectExpr("transaction_id", "match AS parent_id")
 
 

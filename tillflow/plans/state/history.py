@@ -76,7 +76,7 @@ def state_change_feed(
 def _ledger_movements(feed: DataFrame, window: timedelta) -> DataFrame:
     """What each batch booked into and took back from each store window."""
     sales = (
-        changes_by_batch(accepted(feed), *METRICS_FIELDS)
+        changes_by_batch(accepted(feed), METRICS_FIELDS, tie_break="arrival_no")
         .where("applies")
         .withColumn("event", F.struct(*METRICS_FIELDS))
         .select("batch_no", replacing("held", "event", METRICS_FIELDS))

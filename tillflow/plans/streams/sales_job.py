@@ -38,7 +38,7 @@ def _run_on_topic(spark: SparkSession, data_dir: str, root: str) -> Snapshot:
 def file_stream_sales_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The metrics table after streaming the landing folder, one file per trigger."""
+    """The metrics table after streaming the files of the landing folder in turn."""
     return current_metrics(_run_on_files(spark, data_dir, output_folder(spark, output_dir)))
 
 

@@ -1,6 +1,7 @@
 """Publish events as JSON-lines files."""
 
 import re
+import time
 
 from pyspark.sql import DataFrame
 
@@ -24,8 +25,12 @@ def write_event_files(events: DataFrame, path: str, order: str = "arrival_no") -
         lines.write.options(maxRecordsPerFile=0, compression="none").text(staging.path)
         _keep_previous_edition(folder)
         parts = sorted(folder.names(staging.name), key=lambda part: int(part.split("-")[1]))
+        # A file stream goes by age, so the files are dated in the order of their names.
+        oldest = time.time_ns() // 1_000_000 - len(parts)
         for number, part in enumerate(parts, start=1):
-            folder.move(f"{staging.name}/{part}", folder / _FILE_NAME.format(number))
+            written = f"{staging.name}/{part}"
+            folder.set_modified(written, oldest + number)
+            folder.move(written, folder / _FILE_NAME.format(number))
 
 
 def _keep_previous_edition(folder: Folder) -> None:

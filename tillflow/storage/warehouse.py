@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tillflow.concurrency import run_together
 from tillflow.operators.changes import SIGN, entering, leaving, net_effect, still_present
+from tillflow.operators.literal import no_rows
 from tillflow.schema import Columns, ddl
 from tillflow.storage.commits import (
     Commit,
@@ -97,9 +98,9 @@ class Snapshot:
         """The rows of some parts, with the write and the sign that their folder names tell."""
         table, root = self._tables[name], self._warehouse.folder
         columns = {**table.columns, _WRITE: "string", **({SIGN: "int"} if table.key else {})}
-        reader = self._warehouse.spark.read.schema(ddl(columns))
         if not parts:
-            return reader.parquet().limit(0)
+            return no_rows(self._warehouse.spark, columns)
+        reader = self._warehouse.spark.read.schema(ddl(columns))
         paths = [_path(table, root / part.folder, part.sign) for part in parts]
         return reader.option("basePath", root / name).parquet(*paths)
 

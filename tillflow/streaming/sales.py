@@ -14,7 +14,7 @@ Each batch changes four tables in one transaction:
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +24,7 @@ from tillflow.concurrency import run_together
 from tillflow.functions.events import is_complete
 from tillflow.functions.position import POSITION
 from tillflow.operators.literal import one_row
+from tillflow.operators.merge import HIGHEST_SEQUENCE_WINS
 from tillflow.operators.validation import beyond_repair, rejected, repair, without_accepted_payloads
 from tillflow.profiles import Profile
 from tillflow.schema import EVENT_COLUMNS, Columns
@@ -117,9 +118,14 @@ class SalesJob(WindowMetricsJob):
         change.append(QUARANTINE, rejected(events).hint("rebalance"))
 
     def replay_quarantine(self) -> DataFrame:
-        """Move the quarantined events that can be repaired into the state; return its changes."""
+        """Move the quarantined events that can be repaired into the state; return its changes.
+
+        These events are old, so they never overwrite a newer row, whatever the job's merge mode.
+        """
+        only_if_newer = replace(self.merge_mode, applies=HIGHEST_SEQUENCE_WINS.applies)
+        careful = replace(self, merge_mode=only_if_newer)
         with self.tables.transaction() as change:
-            self.merge_events(change, repair(change.read(QUARANTINE)))
+            careful.merge_events(change, repair(change.read(QUARANTINE)))
             change.rewrite(QUARANTINE, beyond_repair)
             return materialize(change.last_written(STATE))
 
