@@ -1,7 +1,7 @@
 """Reading and publishing files, topics and shards. Broker addresses are made up for the tests."""
 
 import json
-from itertools import pairwise
+from itertools import chain
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,7 +17,7 @@ from tillflow.operators.decode import decode_events
 from tillflow.operators.resolve import live_sales
 from tillflow.plans.ingest.publishing import publish_events, publish_events_to_topic
 from tillflow.schema import EVENT_COLUMNS, FILE_LINE_COLUMNS
-from tillflow.sinks.topic import encode_records, send_to_kafka
+from tillflow.sinks.topic import route_events, send_to_kafka
 from tillflow.sources.files import read_event_files
 from tillflow.sources.replay import restore_files
 from tillflow.sources.shards import KinesisStream
@@ -120,14 +120,23 @@ def test_the_kinesis_source_passes_options_and_breaks_ties_by_arrival(spark, tmp
     assert options == {"format": "kinesis", "streamName": "tills"}
 
 
-def test_each_key_goes_to_kafka_through_one_task_and_in_order(small_tasks, monkeypatch):
-    saved = {}
-    monkeypatch.setattr(DataFrameWriter, "save", lambda w, **given: saved.update(given, rows=w._df))
+@pytest.mark.parametrize(("wave_size", "wave_count"), [(40, 1), (14, 3)])
+def test_in_each_wave_a_key_goes_to_kafka_through_one_task_and_in_order(
+    small_tasks, monkeypatch, wave_size, wave_count
+):
+    waves = []
+
+    def save(writer, **options):
+        assert (options["format"], options["kafka.acks"]) == ("kafka", "all")
+        assert writer._df.columns == ["topic", "partition", "key", "value"]
+        waves.append(rows_of(writer._df.selectExpr("key", "spark_partition_id()", "value")))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save)
     events = [event(f"T{n % 5}", op_seq=n, arrival_no=n) for n in reversed(range(40))]
-    send_to_kafka(encode_records(feed(small_tasks, events)), "broker.example:9092")
-    assert (saved["format"], saved["kafka.acks"]) == ("kafka", "all")
-    assert saved["rows"].columns == ["topic", "partition", "key", "value"]
-    messages = rows_of(saved["rows"].selectExpr("key", "spark_partition_id()", "value"))
-    for sent in brute_force.grouped(messages, lambda message: message[0]).values():
-        assert len({task for _, task, _ in sent}) == 1
-        assert all(a < b for a, b in pairwise(json.loads(value)["op_seq"] for *_, value in sent))
+    send_to_kafka(route_events(feed(small_tasks, events)), "broker.example:9092", wave_size)
+    assert len(waves) == wave_count
+    for wave in waves:
+        assert len({(key, task) for key, task, _ in wave}) == len({key for key, *_ in wave})
+    by_key = brute_force.grouped(chain(*waves), lambda message: message[0].decode())
+    sent = {key: [json.loads(value)["op_seq"] for *_, value in by_key[key]] for key in by_key}
+    assert sent == {f"T{n}": list(range(n, 40, 5)) for n in range(5)}

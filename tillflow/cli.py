@@ -17,7 +17,7 @@ from tillflow.plans.state.metrics_upkeep import MetricsByDay
 from tillflow.profiles import load_profile, parse_length
 from tillflow.schema import CHANGE_TOPIC
 from tillflow.session import build_session
-from tillflow.sinks.topic import TOPIC_PARTITIONS, encode_records, send_to_kafka
+from tillflow.sinks.topic import TOPIC_PARTITIONS, route_events, send_to_kafka
 from tillflow.sources.feed import ReceivedFeed, as_source_events
 from tillflow.sources.tables import read_feed, read_table
 from tillflow.storage.scratch import materialize, temporary_scratch
@@ -124,7 +124,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the archived feed to files, to an outbox table or to Kafka."""
     feed = read_feed(spark, args.data)
     if args.sink == "kafka":
-        send_to_kafka(encode_records(feed, args.topic, args.partitions), brokers=args.to)
+        send_to_kafka(route_events(feed, args.topic, args.partitions), brokers=args.to)
     else:
         publish_events(feed, args.sink, args.to, args.topic, args.partitions)
 

@@ -1,6 +1,7 @@
-"""Number rows in a total order without sending them through one task."""
+"""Number or slice rows in a total order without sending them through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,18 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return sliced.join(shifts, "_slice").select(number, *rows.columns)
 
 
+def consecutive_slices(rows: DataFrame, order: str, size: int) -> Iterator[DataFrame]:
+    """The rows in slices of about ``size``, each wholly before the next in ``order``."""
+    count = ceil(rows.count() / size)
+    if count <= 1:
+        yield rows
+        return
+    numbered = rows.repartitionByRange(count, order).withColumn("_slice", F.spark_partition_id())
+    stored = materialize(numbered, partition_by=["_slice"])
+    for number in range(count):
+        yield stored.where(F.col("_slice") == number).drop("_slice")
+
+
 def leading_rows(rows: DataFrame, order: Sequence[Column], count: int, name: str) -> DataFrame:
     """The first ``count`` rows in ``order``, numbered from 1."""
     leading = rows.orderBy(*order).limit(count)

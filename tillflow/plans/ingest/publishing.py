@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.schema import CHANGE_TOPIC, EVENT_COLUMNS
 from tillflow.sinks.files import write_event_files
-from tillflow.sinks.topic import TOPIC_PARTITIONS, encode_records, write_outbox
+from tillflow.sinks.topic import TOPIC_PARTITIONS, route_events, write_outbox
 from tillflow.sources.files import read_event_files
 from tillflow.sources.tables import read_feed
 from tillflow.storage.scratch import output_folder
@@ -28,7 +28,7 @@ def publish_events(
         write_event_files(events, path)
         return read_event_files(events.sparkSession, path).select(*EVENT_COLUMNS)
     if sink == "topic":
-        return write_outbox(encode_records(events, topic, partitions), path)
+        return write_outbox(route_events(events, topic, partitions), path)
     raise ValueError(f"unknown sink {sink!r}; choose from {', '.join(SINKS)}")
 
 

@@ -1,53 +1,67 @@
-"""Publish events as broker records keyed by transaction."""
+"""Publish events as broker records keyed by transaction.
 
-from pyspark.sql import DataFrame
+Events are put in order first and encoded last, so that no JSON text is shuffled or built twice.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.payload import encode_payload
+from tillflow.operators.numbering import consecutive_slices
 from tillflow.schema import CHANGE_TOPIC
 from tillflow.storage.warehouse import Warehouse
 
 TOPIC_PARTITIONS = 12
+WAVE_SIZE = 50_000_000
 
 
-def encode_records(
+def route_events(
     events: DataFrame, topic: str = CHANGE_TOPIC, partitions: int = TOPIC_PARTITIONS
 ) -> DataFrame:
-    """One record per event. Equal keys share a partition; records without a key are spread out."""
-    route = F.coalesce("transaction_id", F.col("arrival_no").cast("string"))
-    return events.select(
+    """Add ``topic`` and ``partition_no``. Equal keys share a partition; null keys are spread."""
+    partition = F.pmod(F.xxhash64(_route()), F.lit(partitions)).cast("int")
+    return events.withColumns({"topic": F.lit(topic), "partition_no": partition})
+
+
+def _route() -> Column:
+    return F.coalesce("transaction_id", F.col("arrival_no").cast("string"))
+
+
+def _records(routed: DataFrame) -> DataFrame:
+    return routed.select(
         "arrival_no",
-        F.lit(topic).alias("topic"),
-        F.pmod(F.hash(route), F.lit(partitions)).alias("partition_no"),
+        "topic",
+        "partition_no",
         F.col("transaction_id").cast("binary").alias("msg_key"),
         encode_payload().cast("binary").alias("msg_value"),
     )
 
 
-def write_outbox(records: DataFrame, path: str) -> DataFrame:
+def write_outbox(routed: DataFrame, path: str) -> DataFrame:
     """Replace the ``outbox`` table, from which a relay feeds the broker, and read it back.
 
     The files hold the records by partition and then arrival. They are cut by range, so a hot key
     fills several files in turn, and the table appears only when all of them are written.
     """
-    ordered = records.orderBy("partition_no", "arrival_no")
-    return Warehouse(records.sparkSession, path).publish(outbox=ordered).read("outbox")
+    records = _records(routed.orderBy("partition_no", "arrival_no"))
+    return Warehouse(routed.sparkSession, path).publish(outbox=records).read("outbox")
 
 
-def send_to_kafka(records: DataFrame, brokers: str) -> None:
-    """Send the records and wait until all are acknowledged. Needs Spark's Kafka connector.
+def send_to_kafka(routed: DataFrame, brokers: str, wave_size: int = WAVE_SIZE) -> None:
+    """Send the events and wait until all are acknowledged. Needs Spark's Kafka connector.
 
-    Kafka keeps order only per producer, so all records of a key leave through one task.
+    Kafka keeps order only per producer, so the records of a key must leave through one task at a
+    time. To bound that task for a hot key, the events go out in waves of about ``wave_size``, each
+    once the one before is acknowledged.
     """
-    sender = F.coalesce("msg_key", F.col("arrival_no").cast("string").cast("binary"))
-    messages = (
-        records.repartition(sender)
-        .sortWithinPartitions("arrival_no")
-        .selectExpr("topic", "partition_no AS partition", "msg_key AS key", "msg_value AS value")
-    )
     producer = {
         "kafka.bootstrap.servers": brokers,
         "kafka.acks": "all",
         "kafka.enable.idempotence": "true",
     }
-    messages.write.save(format="kafka", mode="append", **producer)
+    for wave in consecutive_slices(routed, "arrival_no", wave_size):
+        records = _records(wave.repartition(_route()).sortWithinPartitions("arrival_no"))
+        messages = records.selectExpr(
+            "topic", "partition_no AS partition", "msg_key AS key", "msg_value AS value"
+        )
+        messages.write.save(format="kafka", mode="append", **producer)
