@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.storage.filesystem import Folder
+from tillflow.storage.parquet import parquet_writer
 
 TIME_SLICES = 4
 LINES_PER_PIECE = 1_000_000
 
 # Small row groups let even a delivery of one file be read by many tasks.
-_STAGING_OPTIONS = {"parquet.block.size": str(4 << 20)}
+_ROW_GROUP_BYTES = 4 << 20
 _PENDING = "_pending"
 
 
@@ -29,7 +30,7 @@ class Deliveries:
         spark = records.sparkSession
         self._copy = Folder(spark, watched_path).subfolder("replay-")
         self._folder = Folder(spark, self._copy.path)
-        writer = records.withColumn("delivery", delivery).write.options(**_STAGING_OPTIONS)
+        writer = parquet_writer(records.withColumn("delivery", delivery), _ROW_GROUP_BYTES)
         writer.partitionBy("delivery").parquet(self._folder / _PENDING)
         names = self._folder.names(_PENDING)
         self.numbers = sorted(int(name.removeprefix("delivery=")) for name in names)

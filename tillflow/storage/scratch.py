@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.storage.filesystem import Folder, OwnPath
+from tillflow.storage.parquet import parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -59,5 +60,5 @@ def materialize(
     size of the rows, so a join broadcasts them only if they are in fact small.
     """
     path = (into or scratch_folder(rows.sparkSession, "rows")).path
-    rows.write.partitionBy(*partition_by).parquet(path)
+    parquet_writer(rows).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

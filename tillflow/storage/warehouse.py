@@ -36,6 +36,7 @@ from tillflow.storage.commits import (
     publish_commit,
 )
 from tillflow.storage.filesystem import Folder, OwnPath
+from tillflow.storage.parquet import parquet_writer
 from tillflow.storage.scratch import materialize, scratch_folder
 
 # Picks the rows of a table that matter, judging each row by its own values.
@@ -45,12 +46,6 @@ PARTS_PER_COMPACTION = 24
 KEPT_COMMITS = 100
 
 _WRITE = "write"
-_WRITE_OPTIONS = {
-    # The commit file, not a marker in the folder, says whether a write is complete.
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-    # Smaller row groups let lookups by key or time skip more of a file.
-    "parquet.block.size": str(16 << 20),
-}
 
 
 class TableExistsError(Exception):
@@ -213,7 +208,7 @@ class Transaction(Snapshot):
         )
         if signed:
             rows = rows.sortWithinPartitions(SIGN, *table.partition_by, *table.key)
-        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*sign, *table.partition_by)
+        writer = parquet_writer(rows).partitionBy(*sign, *table.partition_by)
         writer.parquet(folder.path if signed else _path(table, folder.path, 1))
         figures = written.get
         counts = {-1: figures["leaving"], 1: figures["total"] - figures["leaving"]}

@@ -10,7 +10,7 @@ from tillflow.concurrency import run_together
 from tillflow.functions.position import POSITION
 from tillflow.functions.time import micros, utc_day
 from tillflow.operators.closing import closing_time, live_at_closing
-from tillflow.operators.merge import with_change_types
+from tillflow.operators.merge import match_events, with_change_types
 from tillflow.operators.metrics import DEFAULT_WINDOW, window_metrics
 from tillflow.operators.resolve import first_per_key, without_voids
 from tillflow.operators.validation import accepted
@@ -112,7 +112,7 @@ class FinalizedWindowsJob(StateJob):
         is_late = ~was_open | (F.col("arrived_at") >= closing_time(self.window, self.grace))
         run_together(
             self.spark,
-            lambda: self.merge_events(change, events, rivals),
+            lambda: self.merge(change, match_events(events, rivals)),
             lambda: change.append(FINAL_METRICS, window_metrics(counted, self.window)),
             lambda: change.append(LATE_EVENTS, events.where(is_late).hint("rebalance")),
         )

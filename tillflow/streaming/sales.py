@@ -15,13 +15,12 @@ Each batch changes four tables in one transaction:
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.concurrency import run_together
-from tillflow.functions.events import is_complete
+from tillflow.functions.events import is_complete, is_live, is_void
 from tillflow.functions.position import POSITION
 from tillflow.operators.literal import one_row
 from tillflow.operators.merge import HIGHEST_SEQUENCE_WINS
@@ -91,11 +90,17 @@ class SalesJob(WindowMetricsJob):
         return [*super().figures(), F.count_if(~is_complete()).alias("skipped_rows")]
 
     def apply(self, batch: Batch, change: Transaction) -> None:
+        def merge() -> dict[str, int]:
+            # These count what the batch asks for, whether or not the state is newer.
+            asked = Observation()
+            counts = F.count_if(is_live()).alias("upserted"), F.count_if(is_void()).alias("voided")
+            self.merge(change, self.match(change, batch.events).observe(asked, *counts))
+            return asked.get
+
         def quarantine() -> None:
             if batch.figures.skipped_rows:
                 change.append(QUARANTINE, rejected(batch.events).hint("rebalance"))
 
-        merge = partial(self.merge_events, change, batch.events)
         counts, _ = run_together(self.spark, merge, quarantine)
         record = {
             "stream_id": batch.stream_id,

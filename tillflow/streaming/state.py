@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.events import is_live, is_void
+from tillflow.functions.events import is_void
 from tillflow.functions.position import POSITION, POSITION_TYPE
 from tillflow.operators.merge import HIGHEST_SEQUENCE_WINS, MergeMode, match_events, merge_changes
 from tillflow.operators.resolve import without_voids
@@ -75,26 +75,19 @@ class StateJob(StreamingJob):
     def derive(self, change: Transaction) -> None:
         """Bring the derived tables in line with ``change.last_written(STATE)``."""
 
-    def held_rows(self, change: Transaction, events: DataFrame) -> DataFrame:
-        """The stored rows of the events' transactions; of a small state, all rows."""
-        return change.read(STATE, self.touched_ids(change, STATE, events))
+    def match(self, change: Transaction, events: DataFrame) -> DataFrame:
+        """Each transaction's latest accepted event, with the row that the state holds for it."""
+        events = accepted(events)
+        return match_events(events, change.read(STATE, self.touched_ids(change, STATE, events)))
 
-    def merge_events(
-        self, change: Transaction, events: DataFrame, held: DataFrame | None = None
-    ) -> dict[str, int]:
-        """Merge the accepted ones of ``events`` into the state and update the derived tables.
-
-        Pass ``held`` if :meth:`held_rows` is at hand already. Returns how many transactions the
-        events ask to be ``upserted`` and ``voided``, whether or not the state is newer.
-        """
-        events, asked = accepted(events), Observation()
-        held = self.held_rows(change, events) if held is None else held
-        matched = match_events(events, held).observe(
-            asked, F.count_if(is_live()).alias("upserted"), F.count_if(is_void()).alias("voided")
-        )
+    def merge(self, change: Transaction, matched: DataFrame) -> None:
+        """Apply matched events to the state, and update the derived tables."""
         change.update(STATE, self.changes(matched))
         self.derive(change)
-        return asked.get
+
+    def merge_events(self, change: Transaction, events: DataFrame) -> None:
+        """:meth:`match`, then :meth:`merge`."""
+        self.merge(change, self.match(change, events))
 
     def bootstrap(self, events: DataFrame) -> None:
         """Build the tables from a whole history in one pass. Refuses if a state exists."""
