@@ -119,5 +119,5 @@ def bucket_change_delays(feed: DataFrame, bucket_seconds: Sequence[int]) -> Data
 
 
 def change_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after a sale its corrections and voids happen, to judge when metrics settle."""
+    """How long after a sale its corrections and voids happen, to tell when metrics settle."""
     return bucket_change_delays(read_feed(spark, data_dir), DELAY_BUCKET_SECONDS)

@@ -1,4 +1,4 @@
-"""Material for the manual review of voids."""
+"""Material for the manual audit of voids."""
 
 from datetime import timedelta
 

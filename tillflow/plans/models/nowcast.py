@@ -4,6 +4,9 @@ Two things move the figure afterwards. Late voids and corrections take a small s
 differs by store. And a store that is offline at midnight still owes the sales of its silent hours,
 which can be most of the day. The model learns the share, and what each store usually sells in each
 hour; a silence that has swallowed implausibly many of these usual sales counts as an outage.
+
+A store that closes unexpectedly looks just like one that is offline. Where stores sell little, such
+false alarms can outweigh the gain, so compare the two columns of the ``errors`` table.
 """
 
 import logging
@@ -139,7 +142,7 @@ def nowcast_settled_revenue(
     """Predict each store's settled revenue for every day from ``first_day`` on.
 
     Learns from the ``weeks`` before ``first_day`` as they were known when it began. The column
-    ``settled_revenue`` is the figure by the whole feed and serves only to judge the prediction.
+    ``settled_revenue`` is the figure by the whole feed and serves only to score the prediction.
     Writes the ``model``, the ``nowcast`` and its ``errors``.
     """
     feed = read_feed(spark, data_dir)

@@ -39,7 +39,7 @@ from tillflow.storage.filesystem import Folder, OwnPath
 from tillflow.storage.parquet import parquet_writer
 from tillflow.storage.scratch import materialize, scratch_folder
 
-# Picks the rows of a table that matter, judging each row by its own values.
+# Picks the rows of a table that matter, each by its own values alone.
 Scope = Callable[[DataFrame], DataFrame]
 
 PARTS_PER_COMPACTION = 24

@@ -105,7 +105,7 @@ class VoidAlertJob(StreamingJob):
     """Keeps ``void_alerts``: the hours in which a store voided a large share of its transactions.
 
     Distinct transactions are counted by remembering each sighting, of a transaction or of its void,
-    and adding only new ones to their hour. Each touched hour is then judged afresh, so an alert is
+    and adding only new ones to their hour. Each touched hour is then rated afresh, so an alert is
     withdrawn when late sales dilute its rate.
     """
 
@@ -143,13 +143,13 @@ class VoidAlertJob(StreamingJob):
         )
         scope = self.touched_windows(change, HOURLY_COUNTS, new.select(*self._hour))
         change.rewrite(HOURLY_COUNTS, lambda held: self._add_up(held.unionByName(new)), scope)
-        alerts = self._judge(change.read(HOURLY_COUNTS, scope))
+        alerts = self._alerts(change.read(HOURLY_COUNTS, scope))
         change.rewrite(VOID_ALERTS, lambda outdated: alerts, scope)
 
     def _add_up(self, counts: DataFrame) -> DataFrame:
         return counts.groupBy(*self._hour).agg(*(F.sum(name).alias(name) for name in self._counts))
 
-    def _judge(self, counts: DataFrame) -> DataFrame:
+    def _alerts(self, counts: DataFrame) -> DataFrame:
         voided = F.col("voided_transactions")
         rated = counts.withColumn("void_rate", voided / F.col("active_transactions"))
         return rated.where((voided >= self.min_voids) & (F.col("void_rate") >= self.min_rate))
