@@ -25,10 +25,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
-        # Large pages, long plan texts and a class loader per stream only slow down tiny jobs.
-        "spark.buffer.pageSize": "1m",
-        "spark.sql.ui.explainMode": "simple",
-        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
