@@ -7,13 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import at, event, received, write_tables
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 from tillflow import cli
 from tillflow.operators.merge import LAST_BATCH_WINS
+from tillflow.plans.catalog import sql_definition
+from tillflow.plans.state.merges import merge_highest_seq_wins
+from tillflow.plans.state.metrics_upkeep import incremental_window_metrics
 from tillflow.profiles import load_profile
 from tillflow.sources.topic import KafkaTopic
 from tillflow.storage.warehouse import Warehouse
+from tillflow.streaming.metrics import current_metrics
 from tillflow.streaming.sales import SalesJob
+from tillflow.streaming.state import current_sales
 
 OWN_PROFILE = """
 [own]
@@ -120,6 +125,16 @@ def test_exported_sales_can_be_adopted_by_another_job(spark, tmp_path, run):
     assert rows_of(exported) == [(at(), at(300), "north", 12.0, 3, 1)]
 
 
+def test_an_adopted_table_is_carried_on_by_the_stream(spark, tmp_path, run, awkward_dir):
+    run(f"adopt --root @ --state {awkward_dir}/opening_state.parquet")
+    run(f"publish --data {awkward_dir} --to @/landing")
+    run("stream --root @ --drain")
+    tables = Warehouse(spark, str(tmp_path / "tables")).snapshot()
+    sales, metrics = current_sales(tables), current_metrics(tables)
+    assert_matches_sql(sales, awkward_dir, sql_definition(merge_highest_seq_wins))
+    assert_matches_sql(metrics, awkward_dir, sql_definition(incremental_window_metrics))
+
+
 @pytest.mark.parametrize(
     ("table", "message"), [("till_events", "transaction_id 'T1'"), ("stores", "lacks event_id")]
 )
@@ -163,3 +178,9 @@ def test_queries_backfills_and_side_jobs_write_where_they_are_told(spark, tmp_pa
     run("side-job running-totals --feed @/received --root @ --drain")
     totals = Warehouse(spark, str(tmp_path / "running-totals" / "tables")).read("running_totals")
     assert rows_of(totals) == [(0, "north", 12.0, 3, 1)]
+
+
+@pytest.mark.parametrize("job", cli.SIDE_JOBS)
+def test_every_side_job_starts_before_its_feed_exists(tmp_path, run, job):
+    run(f"side-job {job} --feed @/received --root @ --data @ --drain")
+    assert (tmp_path / job / "checkpoint" / "metadata").exists()
