@@ -4,9 +4,9 @@ Each stage takes ``(spark, docs, data_dir)``, works on all that the stage before
 written as Parquet to shared scratch space before the next one reads it. All but the last return the
 columns that they were given, whatever their names.
 
-A null or empty text passes every filter and ends with no tokens. Texts of any length are read whole.
-Rows that share an id become one in the second stage; rows without an id are nobody's copies. An
-empty table gives an empty result.
+A null or empty text passes every filter and ends with no tokens. Texts of any length are read
+whole. Rows that share an id become one in the second stage; rows without an id are nobody's copies.
+An empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the documents. A stage's table is removed once the next one is written."""
+    """Apply ``STAGES`` to the documents. A stage's table is removed once the next is written."""
     docs, previous = read_documents(spark, data_dir), None
     for name, function in STAGES:
         folder = scratch_folder(spark, name)

@@ -18,7 +18,7 @@ _REMEMBERED_PAIRS = 1 << 18
 
 
 class BacktrackingEncoder:
-    """Splits text into the pieces of a vocabulary in which pieces with higher scores merge first."""
+    """Splits text into the pieces of a vocabulary; those with higher scores merge first."""
 
     def __init__(self, scores: Mapping[str, float]) -> None:
         self._scores = scores

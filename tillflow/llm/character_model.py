@@ -32,7 +32,7 @@ def symbols_of(points: np.ndarray) -> np.ndarray:
 
 
 def count_ngrams(words: pa.Array, weights: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The n-grams of the words, one ending at each character and at each word's end, with counts."""
+    """The n-grams that end at the words' characters and at their ends, with their counts."""
     points, offsets = code_points(words)
     symbols = symbols_of(points).astype(np.int64)
     ngrams, in_word = symbols.copy(), np.ones(len(symbols), bool)

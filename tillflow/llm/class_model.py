@@ -39,6 +39,9 @@ _END_UNIT, _POOL_UNIT, _FIRST_WORD_UNIT = range(3)
 
 _MAX_TRANSITIONS = 1 << 22
 
+_SCORE_FIELDS = """n_tokens long, n_known long, log_counts double, class_terms double,
+    rare array<string>"""
+
 _BIGRAM = np.dtype([("first", "i4"), ("second", "i4"), ("count", "i8")])
 _SIDED_BIGRAM = np.dtype([("word_and_side", "i4"), ("neighbour", "i4"), ("count", "i8")])
 
@@ -183,8 +186,8 @@ def train_class_model(
 ) -> ClassModel:
     """Learn a model from all texts. Words are separated by ASCII white space, A-Z lower-cased.
 
-    Up to ``clustered_words`` words that occur ``min_count`` times are clustered on their own. A null
-    or empty text is just an end, and repeated rows count each time. Without any rows the model
+    Up to ``clustered_words`` words that occur ``min_count`` times are clustered on their own. A
+    null or empty text is just an end, and repeated rows count each time. Without any rows the model
     knows no word and still gives every text a finite score.
     """
     if order < 1 or not 1 <= n_classes**order <= _MAX_TRANSITIONS:
@@ -241,8 +244,7 @@ def score_texts(
     an empty table gives an empty result.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), text_of(text_column).alias("text"))
-    fields = "n_tokens long, n_known long, log_counts double, class_terms double, rare array<string>"
-    scored = derive(texts, [F.col("text")], model.tables.score, fields).drop("text")
+    scored = derive(texts, [F.col("text")], model.tables.score, _SCORE_FIELDS).drop("text")
     with scratch_folder(docs.sparkSession, "scores") as workspace:
         scored = stage(scored.withColumn("row", F.monotonically_increasing_id()), workspace)
         rare = scored.select("row", F.explode("rare").alias("word")).join(model.vocabulary, "word")

@@ -69,7 +69,7 @@ _KEEP, _DROP, _FIRST_LOOKALIKE = range(3)
 _NOTHING = -1
 
 _LETTERS_FOR = np.array(
-    [[ord(letter) for letter in LOOKALIKES.get(chr(point), "").ljust(2, "\0")] for point in range(128)]
+    [list(map(ord, LOOKALIKES.get(chr(point), "").ljust(2, "\0"))) for point in range(128)]
 )
 _IS_SEPARATOR = np.array([chr(point) in SEPARATORS for point in range(128)])
 
@@ -83,7 +83,8 @@ class _Spans:
         distinct, codes = pc.utf8_lower(coded.dictionary), coded.indices.to_numpy().copy()
         is_single = pc.match_substring_regex(distinct, _SINGLE_CHARACTER)
         singles = np.flatnonzero(is_single.to_numpy(zero_copy_only=False)[codes])
-        starts = np.flatnonzero(run_starts(singles - np.arange(len(singles)), words.owners[singles]))
+        others_before = singles - np.arange(len(singles))
+        starts = np.flatnonzero(run_starts(others_before, words.owners[singles]))
         sizes = np.diff(starts, append=len(singles))
         firsts, sizes = singles[starts][sizes >= _SPACED_RUN], sizes[sizes >= _SPACED_RUN]
         members = distinct.take(codes[expand_ranges(firsts, sizes)])
@@ -202,14 +203,15 @@ def _count_plain_words(texts: pa.Array):
     spans = _Spans(texts)
     words = pc.ascii_trim(spans.distinct, punctuation)
     counts = np.bincount(spans.codes, minlength=len(words))
-    is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & (counts > 0)
+    letters = pc.replace_substring(pc.replace_substring(words, "-", ""), "'", "")
+    is_plain = pc.utf8_is_alpha(letters).to_numpy(zero_copy_only=False) & (counts > 0)
     return count_ngrams(words.filter(is_plain), counts[is_plain])
 
 
 def train_character_model(
     docs: DataFrame, text_column: str = "text", max_ngrams: int = 500_000
 ) -> CharacterModel:
-    """Count the spelling of all plainly written words, and keep the ``max_ngrams`` commonest n-grams.
+    """Count the n-grams of all plainly written words, and keep the ``max_ngrams`` commonest.
 
     The model travels with the tasks, hence the bound; it backs off for the n-grams left out.
     """

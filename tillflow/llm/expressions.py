@@ -26,4 +26,5 @@ def total(numbers: Column) -> Column:
 
 def interleave(gaps: Column, values: Column) -> Column:
     """Join the parts of a split text again, with one of ``values`` after each."""
-    return F.array_join(F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value)), "")
+    pairs = F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value))
+    return F.array_join(pairs, "")

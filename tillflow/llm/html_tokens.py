@@ -148,7 +148,7 @@ class Page:
 
     def _open(self, tag: str, names: str, is_furniture: bool) -> None:
         parent = self._element
-        if not names and tag in ("div", "td"):
+        if not names and tag in ("div", "tr", "td"):
             # Nameless boxes of a layout are told apart by what precedes them.
             before = parent.children[-1] if parent.children else None
             names = str(before.role) if before and before.tag == tag else ""

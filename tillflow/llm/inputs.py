@@ -26,5 +26,5 @@ def pseudonym_key(spark: SparkSession) -> str:
     """The key in the session's ``KEY_SETTING``, or with a warning a public key for trials."""
     key = spark.conf.get(KEY_SETTING, None)
     if not key:
-        warnings.warn(f"{KEY_SETTING} is not set, so anyone can undo these pseudonyms", stacklevel=2)
+        warnings.warn(f"{KEY_SETTING} is not set, so anyone can undo the pseudonyms", stacklevel=2)
     return key or _TRIAL_KEY

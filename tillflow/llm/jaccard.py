@@ -154,8 +154,8 @@ def _tile_members(entries: DataFrame, threshold: Fraction) -> DataFrame:
     reach = entries.groupBy("shingle", F.col("block").alias("other")).agg(
         F.min("size").alias("smallest"), F.max("size").alias("largest")
     )
-    size = F.col("size")
-    fits = _reaches(F.col("largest"), size, threshold) & _reaches(size, F.col("smallest"), threshold)
+    size, smallest, largest = map(F.col, ("size", "smallest", "largest"))
+    fits = _reaches(largest, size, threshold) & _reaches(size, smallest, threshold)
     possible = entries.join(reach, "shingle").where(fits)
     return possible.groupBy("doc_id", "block").agg(F.collect_set("other").alias("others"))
 
@@ -255,7 +255,7 @@ def similarity_classes(
     text_column: str = "text",
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Link documents whose sets of word shingles have a Jaccard similarity of ``threshold`` or more.
+    """Link documents whose word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Returns for each document its integer ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
     id that links lead to), ``n_links`` (to other documents) and ``representative_id`` (the smallest

@@ -1,9 +1,9 @@
 """Find license notices by an exact set-similarity join of text blocks with templates.
 
-A block is a run of lines up to one that ends a sentence, or up to a blank one, so a wrapped sentence
-stays whole. A block matches a template if it has at least ``threshold`` of the template's distinct
-words; call that number ``needed``. With all words ordered from rare to common over the whole corpus,
-three filters discard pairs without losing a match (Xiao et al., 2008):
+A block is a run of lines up to one that ends a sentence, or up to a blank one, so a wrapped
+sentence stays whole. A block matches a template if it has at least ``threshold`` of the template's
+distinct words; call that number ``needed``. With all words ordered from rare to common over the
+whole corpus, three filters discard pairs without losing a match (Xiao et al., 2008):
 
 * length: the block has ``needed`` words of the templates' vocabulary;
 * prefix: the two share a word that is not among the ``needed - 1`` commonest of either;
@@ -64,8 +64,8 @@ def _vocabulary(templates: Sequence[_Template]) -> list[str]:
 
 def _phrase_places(words: Column, text: Column, label: str, phrase: list[str]) -> Column:
     def place(word: Column, index: Column) -> Column:
-        stands_here = (word == phrase[0]) & (F.slice(words, index + 1, len(phrase)) == F.lit(phrase))
-        return F.when(stands_here, F.struct(index.alias("start"), F.lit(label).alias("label")))
+        is_here = (word == phrase[0]) & (F.slice(words, index + 1, len(phrase)) == F.lit(phrase))
+        return F.when(is_here, F.struct(index.alias("start"), F.lit(label).alias("label")))
 
     places = F.array_compact(F.transform(words, place))
     return F.when(text.contains(max(phrase, key=len)), places).otherwise(F.array())
@@ -107,11 +107,11 @@ def _rarest_first(blocks: DataFrame, vocabulary: Sequence[str]) -> list[str]:
 def _prefix_index(blocks: DataFrame, templates: Sequence[_Template], order: list[str]) -> DataFrame:
     """One row for each word in the prefix of a template."""
     entries = []
-    for number, template in enumerate(templates):
-        ranks = sorted(order.index(word) + 1 for word in template.words)
+    for number, (_, words, needed) in enumerate(templates):
+        ranks = sorted(order.index(word) + 1 for word in words)
         entries += (
-            {"rank": rank, "template": number, "needed": template.needed, "rest": len(ranks) - place}
-            for place, rank in enumerate(ranks[: len(ranks) - template.needed + 1], 1)
+            {"rank": rank, "template": number, "needed": needed, "rest": len(ranks) - place}
+            for place, rank in enumerate(ranks[: len(ranks) - needed + 1], 1)
         )
     kind = "array<struct<rank: long, template: int, needed: int, rest: int>>"
     return blocks.sparkSession.range(1).select(F.inline(nested_literal(entries, kind)))
@@ -145,12 +145,14 @@ def _join_blocks(documents: DataFrame, templates: Sequence[_Template]) -> DataFr
         template["label"].alias("label"),
         (F.size(shared) / F.size(template["words"])).alias("containment"),
         shared.alias("shared"),
+        F.array_except(template["words"], "words").alias("missing"),
     )
 
 
 def _best_explanations(matches: DataFrame) -> DataFrame:
-    """Drop a match if another template explains all of its words in the block, and does better."""
-    own = F.col("shared")
+    """Drop a match that lacks the license's very name, or whose words another explains better."""
+    own, name = F.col("shared"), all_matches(F.lower("label"), WORD)
+    matches = matches.where(~F.arrays_overlap(name, "missing"))
 
     def is_better(other: Column) -> Column:
         covers = F.size(F.array_except(own, other["shared"])) == 0
@@ -176,7 +178,7 @@ def matching_blocks(
     prepared = _prepare(templates, threshold)
     with scratch_folder(docs.sparkSession, "licenses") as workspace:
         documents = stage(_read_documents(docs, prepared, (), id_column, text_column), workspace)
-        return stage(_join_blocks(documents, prepared).drop("row", "shared"))
+        return stage(_join_blocks(documents, prepared).drop("row", "shared", "missing"))
 
 
 def scan_licenses(
@@ -191,9 +193,9 @@ def scan_licenses(
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased.
     Returns for each row ``doc_id``, ``n_words``, ``places`` (the ``start`` word and ``label`` of
-    every occurrence of a phrase), ``labels`` (of phrases and templates, sorted) and ``score`` (1 for
-    a phrase, else the best containment, else 0). Where related templates match the same words of a
-    block, the better one gives the label; on a tie, both do.
+    every occurrence of a phrase), ``labels`` (of phrases and templates, sorted) and ``score`` (1
+    for a phrase, else the best containment, else 0). Where related templates match the same words
+    of a block, the better one gives the label; on a tie, both do.
 
     A null or empty text has no words and no labels. Texts of any length are read whole. Rows are
     not told apart by their id, so null and repeated ids each keep their row. Other columns are
@@ -203,8 +205,10 @@ def scan_licenses(
     with scratch_folder(docs.sparkSession, "licenses") as workspace:
         documents = _read_documents(docs, prepared, phrases, id_column, text_column)
         documents = stage(documents, workspace)
-        quoted = _best_explanations(_join_blocks(documents, prepared)).groupBy("row")
-        quoted = quoted.agg(F.collect_set("label").alias("quoted"), F.max("containment").alias("best"))
+        matches = _best_explanations(_join_blocks(documents, prepared))
+        quoted = matches.groupBy("row").agg(
+            F.collect_set("label").alias("quoted"), F.max("containment").alias("best")
+        )
         labels = F.array_union(F.col("places.label"), F.coalesce("quoted", F.array()))
         score = F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce("best", F.lit(0.0)))
         result = documents.join(quoted, "row", "left").select(

@@ -54,7 +54,7 @@ def _without_furniture(page: Page) -> list[Text]:
     """The texts outside of marked furniture.
 
     A marked box that holds the headline or the main element and most of the text is a wrapper of
-    the whole page, and its mark is ignored. So is that of an article's own header, for its headline.
+    the whole page, and its mark is ignored. The headings in an article's own header stay too.
     """
     texts = [token for token in page.tokens if isinstance(token, Text)]
     elements = [token for token in page.tokens if isinstance(token, Element)]
@@ -80,7 +80,7 @@ def _slot_weights(
     own, occurrences = _plain_chars(slots), defaultdict(int)
     for element in own:
         occurrences[element.role] += 1
-    known = (token for token in page.tokens if isinstance(token, Element) and token.role in template)
+    known = (each for each in page.tokens if isinstance(each, Element) and each.role in template)
     records = _within(page, {element for element in known if template[element.role].is_record})
     for element in own:
         if element.role in template:
@@ -104,7 +104,7 @@ def _article_box(page: Page, weights: Mapping[Element, float]) -> Element:
         elif (
             weights[best] >= _DOMINANT_SHARE * weights[box]
             and paragraphs < _OWN_SHARE * weights[box]
-            and (best.tag == "tr" or sum(child.role == best.role for child in boxes) == 1)
+            and sum(child.role == best.role for child in boxes) == 1
         ):
             box = best
         else:

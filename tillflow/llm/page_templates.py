@@ -29,14 +29,15 @@ from tillflow.storage.scratch import scratch_folder
 _TOKEN_FIELDS = """host string, page long, role long, parent long, is_element boolean,
     is_box boolean, position int, times int, chars long, link_chars long"""
 
+_HOST = r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
+
 # A class that an average page has this many times is a repeated part of the template.
 _REPEATED = 1.5
 
 
 def host_of(url: Column) -> Column:
     """The lower-cased host name of an address; null if it has none."""
-    name = F.regexp_extract(url.cast("string"), r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:\s]+)", 1)
-    return F.nullif(F.lower(name), F.lit(""))
+    return F.nullif(F.lower(F.regexp_extract(url.cast("string"), _HOST, 1)), F.lit(""))
 
 
 def _tokens(hosts: pa.Array, pages: pa.Array) -> list:
@@ -77,13 +78,14 @@ def _valid_classes(tokens: DataFrame, frequent: DataFrame) -> DataFrame:
     members = tokens.join(frequent.select("host", "role", "vector"), ["host", "role"])
     in_order = F.sort_array(F.collect_set(F.struct("position", "role")))["role"]
     on_pages = members.groupBy("host", "vector", "page").agg(F.xxhash64(in_order).alias("order"))
-    orders = on_pages.groupBy("host", "vector").agg((F.min("order") == F.max("order")).alias("same"))
+    is_ordered = F.min("order") == F.max("order")
+    orders = on_pages.groupBy("host", "vector").agg(is_ordered.alias("is_ordered"))
     is_repeated = F.max(F.col("times") / F.col("pages")) >= _REPEATED
     classes = frequent.groupBy("host", "vector").agg(
         F.bool_or("is_element").alias("has_markup"),
         (is_repeated & F.bool_or("is_box") & (F.count("*") > 1)).alias("is_record"),
     )
-    valid = classes.join(orders, ["host", "vector"]).where("has_markup AND same")
+    valid = classes.join(orders, ["host", "vector"]).where("has_markup AND is_ordered")
     return frequent.join(valid, ["host", "vector"])
 
 
@@ -139,7 +141,8 @@ def deduce_templates(
         tokens = stage(tokens, workspace)
         frequent = stage(_frequent_tokens(tokens, min_pages, min_share), workspace)
         members = _with_slots(tokens, stage(_valid_classes(tokens, frequent), workspace))
-        token = F.struct(F.xxhash64("vector").alias("class"), "role", "parent", *TemplateToken._fields)
+        own_class = F.xxhash64("vector").alias("class")
+        token = F.struct(own_class, "role", "parent", *TemplateToken._fields)
         hosts = members.groupBy("host").agg(F.sort_array(F.collect_list(token)).alias("template"))
         field = f"template {hosts.schema['template'].dataType.simpleString()}"
         return stage(derive(hosts, [F.col("template")], _nest, field))

@@ -20,9 +20,9 @@ from tillflow.llm.expressions import all_matches, interleave, let, total
 class Format:
     """One way to write a kind of value. Formats of one ``kind`` share their pseudonyms.
 
-    ``pattern`` finds candidates. The functions take a candidate: ``is_valid`` accepts it, ``places``
-    and ``radices`` number it, ``kept`` is the part that does not change, and ``write`` puts other
-    places into its layout.
+    ``pattern`` finds candidates. The functions take a candidate: ``is_valid`` accepts it,
+    ``places`` and ``radices`` number it, ``kept`` is the part that does not change, and ``write``
+    puts other places into its layout.
     """
 
     kind: str
@@ -101,26 +101,41 @@ CARD = _digit_format(
 
 # Three digits stay, which covers every country code.
 INTERNATIONAL_PHONE = _digit_format(
-    "phone", r"\+[2-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d", _always, head=3
+    "phone", r"\+[2-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d(?!-\d)", _always, head=3
 )
 
-# In North America, neither the area code nor the exchange begins with 0 or 1.
-_LOWEST_PHONE_DIGITS = [2, 0, 0, 2, 0, 0, 0, 0, 0, 0]
+
+def _by_phone_digit(value: Column, low_leading: int, high_leading: int, other: int) -> Column:
+    """For each of the ten national digits, the choice for its class.
+
+    An area code or exchange that begins with 0 or 1 is not in service, and gets no other kind.
+    """
+
+    def choose(digit: Column, index: Column) -> Column:
+        leading = F.when(digit < 2, low_leading).otherwise(high_leading)
+        return F.when(index.isin(0, 3), leading).otherwise(other)
+
+    return F.transform(F.slice(_digits(value), -10, 10), choose)
+
+
+def _phone_places(value: Column) -> Column:
+    national, lowest = F.slice(_digits(value), -10, 10), _by_phone_digit(value, 0, 2, 0)
+    return F.zip_with(national, lowest, lambda digit, low: digit - low)
 
 
 def _write_phone(value: Column, places: Column) -> Column:
-    national = F.zip_with(places, F.lit(_LOWEST_PHONE_DIGITS), lambda place, low: place + low)
+    national = F.zip_with(places, _by_phone_digit(value, 0, 2, 0), lambda place, low: place + low)
     return _with_digits(value, F.concat(_between(_digits(value), 0, 10), national))
 
 
+# Without the country code, only a number that could be in service is taken for one.
 AMERICAN_PHONE = Format(
     "phone",
-    r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}|\+1[2-9]\d\d[2-9]\d{6}",
+    r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+    r"|(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}",
     _always,
-    places=lambda value: F.zip_with(
-        F.slice(_digits(value), -10, 10), F.lit(_LOWEST_PHONE_DIGITS), lambda digit, low: digit - low
-    ),
-    radices=lambda value: F.lit([10 - low for low in _LOWEST_PHONE_DIGITS]),
+    places=_phone_places,
+    radices=lambda value: _by_phone_digit(value, 2, 8, 10),
     write=_write_phone,
 )
 

@@ -113,14 +113,20 @@ class PieceCodec:
     def decode(self, id_lists: pa.ListArray) -> list[str]:
         """The text of each list of ids."""
         ids = id_lists.flatten()
-        audible = pc.take(~self._is_silent, ids).fill_null(False).to_numpy(zero_copy_only=False)
-        offsets = offsets_of(audible)[offsets_of(id_lists.value_lengths().fill_null(0))]
-        ids = ids.filter(audible).to_numpy()
-        filled = np.diff(offsets) > 0
-        added_spaces = np.zeros(len(id_lists), int)
-        added_spaces[filled] = self._has_space_mark[ids[offsets[:-1][filled]]]
-        joined = pc.binary_join(as_lists(self._surfaces.take(ids), offsets), b"").to_pylist()
-        return [_as_text(data[skip:]) for data, skip in zip(joined, added_spaces.tolist())]
+        present = offsets_of(ids.is_valid().to_numpy(zero_copy_only=False))
+        offsets = present[offsets_of(id_lists.value_lengths().fill_null(0))]
+        ids = ids.drop_null().to_numpy()
+        surfaces, is_silent = self._surfaces.take(ids), self._is_silent[ids]
+        # Bytes do not combine into a character across a control id.
+        cuts = np.union1d(offsets, np.flatnonzero(is_silent))
+        runs = list(map(_as_text, pc.binary_join(as_lists(surfaces, cuts), b"").to_pylist()))
+        texts = []
+        for (start, end), own_runs in zip(pairwise(offsets), pairwise(cuts.searchsorted(offsets))):
+            text = "".join(runs[slice(*own_runs)])
+            if text and self._has_space_mark[ids[start + is_silent[start:end].argmin()]]:
+                text = text[1:]
+            texts.append(text)
+        return texts
 
 
 def _as_text(data: bytes) -> str:

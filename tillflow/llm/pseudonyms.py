@@ -15,9 +15,9 @@ from tillflow.llm.feistel import permute
 from tillflow.llm.personal_formats import FORMATS, Format
 from tillflow.llm.tasks import unused_name
 
-# A value is not the middle of a word, a longer number or a decimal fraction.
+# A value is not the middle of a word, a longer number or a fraction. A time may follow a date.
 _BEFORE = r"(?<![0-9A-Za-z])(?<!\d\.)"
-_AFTER = r"(?![0-9A-Za-z]|\.\d)"
+_AFTER = r"(?:(?![0-9A-Za-z]|\.\d)|(?=T\d\d:))"
 
 # Every format has one of these, and most texts have none.
 _TELLTALE = "[0-9@]"

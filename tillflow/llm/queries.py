@@ -32,7 +32,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text with pseudonyms for its personal data, and how many values of which kinds it had."""
+    """Each text with pseudonyms for its personal data, and the number and kinds of these."""
     return pseudonymize(read_documents(spark, data_dir), pseudonym_key(spark)).select(
         "doc_id",
         "text",
@@ -117,13 +117,15 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word runs that an earlier one has too."""
     cut = remove_repeated_spans(read_documents(spark, data_dir), min_words=13)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's probability of being toxic, learned from the labels of four fifths of them."""
     docs, held_out = read_documents(spark, data_dir), _in_fold(0, 5)
-    model = train_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    model = train_toxicity_model(docs, labels.where(~held_out))
     predicted = (F.col("score") >= THRESHOLD).cast("int")
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")

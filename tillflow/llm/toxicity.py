@@ -77,8 +77,8 @@ def _count_examples(restored: pa.Array, toxic: pa.Array):
     coded = pc.dictionary_encode(words.strings)
     owners, codes = _distinct_per_text(words.owners, coded.indices.to_numpy())
     is_toxic = toxic.to_numpy(zero_copy_only=False)[owners]
-    size = len(coded.dictionary)
-    return coded.dictionary, np.bincount(codes, None, size), np.bincount(codes[is_toxic], None, size)
+    count = partial(np.bincount, minlength=len(coded.dictionary))
+    return coded.dictionary, count(codes), count(codes[is_toxic])
 
 
 def _candidate_words(examples: DataFrame, toxic_share: float, min_evidence: float, limit: int):
@@ -128,20 +128,23 @@ def train_toxicity_model(
     """Learn spelling from all documents, and the lexicon from up to ``max_examples`` labelled ones.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Up to ``max_words`` words whose log-likelihood
-    ratio reaches ``min_evidence`` are candidates for the lexicon. Labels with a null are ignored, and
-    an id with both labels is toxic. Without labels the lexicon is empty and no text is toxic.
+    ratio reaches ``min_evidence`` are candidates for the lexicon. Labels with a null are ignored,
+    and an id with both labels is toxic. Without labels the lexicon is empty and no text is toxic.
     """
     characters = train_character_model(docs, text_column)
-    examples = restore_texts(_examples(docs, labels, max_examples, id_column, text_column), characters)
+    labelled = _examples(docs, labels, max_examples, id_column, text_column)
+    restored = restore_texts(labelled, characters).select("restored_text", "toxic")
     with scratch_folder(docs.sparkSession, "examples") as workspace:
-        examples = stage(examples.select("restored_text", "toxic"), workspace)
+        examples = stage(restored, workspace)
         counts = F.count("*").alias("texts"), F.count_if("toxic").alias("toxic")
         texts, toxic = examples.agg(*counts).first()
         candidates = _candidate_words(examples, (toxic + 1) / (texts + 2), min_evidence, max_words)
-        sets = map_blocks(examples, partial(_word_sets, candidates), "words array<int>, toxic boolean")
+        fields = "words array<int>, toxic boolean"
+        sets = map_blocks(examples, partial(_word_sets, candidates), fields)
         patterns = sets.groupBy("words").agg(*counts).toArrow()
     strengths, leak = _fit_noisy_or(patterns, len(candidates))
-    return ToxicityModel(characters, candidates.filter(strengths > 0), strengths[strengths > 0], leak)
+    matters = strengths > 0
+    return ToxicityModel(characters, candidates.filter(matters), strengths[matters], leak)
 
 
 def score_toxicity(
