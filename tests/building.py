@@ -192,6 +192,12 @@ def awkward_tables() -> dict[str, list]:
     return {
         "till_events": awkward_feed(),
         "opening_state": [row for key, row in opening.items() if key is not None],
+        "published_metrics": [
+            (start, end, store, rng.choice([4.0, 8.0, None, NAN]), rng.choice([1, 2, None]), count)
+            for start, end in [(at(), at(300)), (at(300), at(600)), (at(), at(600)), (None, None)]
+            for store in ("north", "south", None)
+            for count in rng.choice([[1], [1, 1], [None]])
+        ],
         "till_file_lines": [
             (names[row["batch_no"]], number % 40 + 1, text)
             for number, (row, text) in enumerate(in_files)

@@ -1,5 +1,6 @@
 """Profiles and commands."""
 
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -113,7 +114,10 @@ def test_the_tables_can_be_bootstrapped_and_maintained(run):
     assert run("expire-tombstones --root @ --retention 1day") == "1 tombstones dropped\n"
     assert run("recompute --root @") == "1 metrics rows\n"
     assert "|north   |52.0 " in run("show --tables @/tables metrics")
-    assert "/tables/state/write=" in run("unused --tables @/tables")
+    run("compact --root @")
+    assert run("unused --tables @/tables") == ""
+    time.sleep(1)
+    assert "/tables/state/write=" in run("unused --tables @/tables --retention 1second")
 
 
 def test_exported_sales_can_be_adopted_by_another_job(spark, tmp_path, run):
@@ -125,6 +129,17 @@ def test_exported_sales_can_be_adopted_by_another_job(spark, tmp_path, run):
     assert rows_of(exported) == [(at(), at(300), "north", 12.0, 3, 1)]
 
 
+def test_another_jobs_tables_are_kept_current_from_files(spark, tmp_path, run, awkward_dir):
+    for name in ("opening_state", "published_metrics"):
+        spark.read.parquet(f"{awkward_dir}/{name}.parquet").write.parquet(str(tmp_path / name))
+    run(f"publish --data {awkward_dir} --to @/landing")
+    run("take-over --root @ --state @/opening_state --metrics @/published_metrics --drain")
+    sales = spark.read.parquet(str(tmp_path / "opening_state"))
+    metrics = spark.read.parquet(str(tmp_path / "published_metrics"))
+    assert_matches_sql(sales, awkward_dir, sql_definition(merge_highest_seq_wins))
+    assert_matches_sql(metrics, awkward_dir, sql_definition(incremental_window_metrics))
+
+
 def test_an_adopted_table_is_carried_on_by_the_stream(spark, tmp_path, run, awkward_dir):
     run(f"adopt --root @ --state {awkward_dir}/opening_state.parquet")
     run(f"publish --data {awkward_dir} --to @/landing")
@@ -146,7 +161,8 @@ def test_only_a_table_with_one_event_per_transaction_is_adopted(run, table, mess
 def test_verify_notices_damaged_metrics_until_they_are_recomputed(spark, tmp_path, run):
     run("bootstrap --root @ --data @")
     tables = SalesJob(spark, str(tmp_path / "tables")).tables
-    tables.publish(metrics=tables.read("metrics").withColumn("total_revenue", F.lit(12.01)))
+    with tables.transaction() as change:
+        change.rewrite("metrics", lambda held: held.withColumn("total_revenue", F.lit(12.01)))
     with pytest.raises(SystemExit, match="1 windows differ"):
         run("verify --root @")
     run("recompute --root @")

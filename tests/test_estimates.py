@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tillflow.plans.audits.voids import sample_transactions_for_audit
 from tillflow.plans.models.sketches import approx_distinct_transactions, approx_sale_value_quantiles
 from tillflow.plans.streams.side_jobs import approx_frequent_store_products
-from tillflow.storage.warehouse import Warehouse
+from tillflow.sinks.tables import ResultTables
 from tillflow.streaming.frequent import FrequentPairsJob
 
 
@@ -105,7 +105,7 @@ def test_the_audit_sample_has_exact_sizes_and_whole_transactions(spark, rows, da
         assert_same_rows(drawn[store, voided], expected)
         if len(ids) >= 100:
             assert 0.35 < len(ids.intersection(members[: len(members) // 2])) / len(ids) < 0.65
-    events = Warehouse(spark, str(tmp_path)).read("audit_events").select("arrival_no")
+    events = ResultTables(spark, str(tmp_path)).read("audit_events").select("arrival_no")
     assert_same_rows(events, [(e["arrival_no"],) for row in sample for e in histories[row[0]]])
 
 

@@ -16,7 +16,7 @@ from tillflow.plans.models.forecast import forecast_store_daily_sales
 from tillflow.plans.models.nowcast import nowcast_settled_revenue
 from tillflow.plans.models.peer_groups import cluster_stores_by_daypart
 from tillflow.plans.models.void_risk import void_risk_scores
-from tillflow.storage.warehouse import Warehouse
+from tillflow.sinks.tables import ResultTables
 
 LAST_WEEK = datetime(2026, 3, 23)
 
@@ -90,7 +90,7 @@ def test_peer_groups_follow_local_hours_and_no_store_is_nearer_to_another(spark,
     for (*_, cluster_no, distance), profile in zip(found, profiles, strict=True):
         distances = np.linalg.norm(means - profile, axis=1)
         assert (cluster_no, distance) == (distances.argmin() + 1, pytest.approx(distances.min()))
-    stored = Warehouse(spark, str(tmp_path / "out")).read("mean_profiles").orderBy("cluster_no")
+    stored = ResultTables(spark, str(tmp_path / "out")).read("mean_profiles").orderBy("cluster_no")
     assert np.allclose([row.mean_profile for row in stored.collect()], means)
 
 
@@ -120,7 +120,7 @@ def test_void_risk_ranks_better_than_amount_and_never_sees_later_voids(spark, tm
     assert all(0 <= risk <= 1 for risk in risks)
     assert area_under_roc(risks, labels) > area_under_roc(amounts, labels) + 0.1
     assert np.mean(risks) == pytest.approx(np.mean(labels), rel=0.15)
-    quality = Warehouse(spark, out).read("quality").first()
+    quality = ResultTables(spark, out).read("quality").first()
     assert quality.area_under_roc == pytest.approx(area_under_roc(risks, labels))
 
     unlabelled = [row for row in rows if row["op"] == "INSERT" or row["arrived_at"] < LAST_WEEK]
@@ -160,3 +160,12 @@ def test_the_nowcast_foresees_late_voids_and_the_sales_of_an_outage(spark, tmp_p
     assert [(r.store_id, r.sale_day.day) for r in built if r.likely_offline] == [("flaky", 18)]
     model_error = sum(abs(r.predicted_revenue - r.settled_revenue) for r in built)
     assert model_error < 0.1 * sum(abs(r.known_revenue - r.settled_revenue) for r in built)
+
+
+@pytest.mark.parametrize(("size", "error_share"), [("sf0.001", 1), ("sf0.01", 1), ("sf0.1", 0.95)])
+def test_the_nowcast_is_no_worse_than_the_day_end_figure(
+    spark, sample_data, tmp_path, size, error_share
+):
+    nowcast_settled_revenue(spark, str(sample_data / size), str(tmp_path))
+    errors = ResultTables(spark, str(tmp_path)).read("errors").first()
+    assert errors.model_error <= error_share * errors.baseline_error + 0.005

@@ -23,8 +23,10 @@ ORDER_SENSITIVE = [
     "metrics_restatements",
     "state_as_of_arrival",
     "state_change_feed",
+    "stream_arrival_rates",
     "stream_drop_redeliveries",
     "stream_finalized_windows",
+    "stream_into_existing_tables",
     "stream_match_voids_to_sales",
     "stream_store_freshness",
 ]

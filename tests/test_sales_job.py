@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import threading
 import time
 from dataclasses import replace
@@ -13,15 +14,21 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.building import at, awkward_feed, batch, event, feed, frame, payload
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tillflow.operators.merge import HIGHEST_SEQUENCE_WINS, LAST_BATCH_WINS
 from tillflow.plans.streams.sales_job import rehearse_restart
 from tillflow.profiles import load_profile
 from tillflow.schema import FILE_LINE_COLUMNS
+from tillflow.sinks.files import write_event_files
 from tillflow.storage.warehouse import TableExistsError
 from tillflow.streaming import job as frame_of_jobs
-from tillflow.streaming import replay
-from tillflow.streaming.metrics import RollingSalesJob, WindowMetricsJob, current_metrics
+from tillflow.streaming.metrics import (
+    RollingSalesJob,
+    WindowMetricsJob,
+    current_metrics,
+    metrics_rows,
+)
+from tillflow.streaming.replay import replay_files
 from tillflow.streaming.sales import PROGRESS, QUARANTINE, SalesJob, run_sales_job
 from tillflow.streaming.state import STATE, StateJob, current_sales
 
@@ -44,14 +51,15 @@ def land(profile, name, *lines):
     (folder / f".{name}").rename(folder / name)
 
 
-@pytest.mark.parametrize("small_table_rows", [0, 1_000], ids=["touched rows", "whole tables"])
-def test_tables_equal_a_recompute_after_each_of_any_batches(spark, tmp_path, small_table_rows):
+@pytest.mark.parametrize("ids_per_range", [20, 1_000], ids=["many ranges", "one range"])
+def test_tables_equal_a_recompute_after_each_of_any_batches(spark, tmp_path, ids_per_range):
     rows = awkward_feed(31)
-    random.Random(small_table_rows).shuffle(rows)
-    job = WindowMetricsJob(spark, str(tmp_path), small_table_rows=small_table_rows)
+    random.Random(ids_per_range).shuffle(rows)
+    job = WindowMetricsJob(spark, str(tmp_path), ids_per_range=ids_per_range)
     for batch_id, (start, end) in enumerate([(0, 90), (60, 250), (60, 250), (250, 400)]):
-        job.process(batch(spark, rows[start:end]), "stream", batch_id)
+        job.process_decoded(batch(spark, rows[start:end]), "stream", batch_id)
         assert_tables_follow(job.tables.snapshot(), rows[:end])
+        assert metrics_rows(job.tables.snapshot()) == job.tables.read("metrics").count()
 
 
 @pytest.mark.parametrize(
@@ -72,16 +80,62 @@ def test_only_the_order_safe_merge_ignores_stale_events(spark, tmp_path, mode, e
         assert quantities(job) == expected
 
 
-def test_a_batch_writes_only_the_rows_and_windows_that_it_changes(spark, tmp_path):
-    job = WindowMetricsJob(spark, str(tmp_path), small_table_rows=0)
-    job.bootstrap(batch(spark, [event(f"T{n}", event_ts=at(hours=n)) for n in range(50)]))
-    changes = [event("T3", "UPDATE", 2, event_ts=at(hours=4)), event("T7", quantity=9)]
-    with job.tables.transaction() as change:
-        job.merge_events(change, batch(spark, changes, first_no=100))
-        state, metrics = change.last_written(STATE), change.last_written("metrics")
-    assert_same_rows(state.select("sign", "event_id"), [(-1, "T3-1"), (1, "T3-2")])
-    windows = [(-1, at(hours=3), 1), (-1, at(hours=4), 1), (1, at(hours=4), 2)]
-    assert_same_rows(metrics.select("sign", "window_start", "transaction_count"), windows)
+def test_a_batch_writes_only_the_rows_and_weeks_that_it_changes(spark, tmp_path):
+    job = WindowMetricsJob(spark, str(tmp_path))
+    job.bootstrap(batch(spark, [event(f"T{n}", event_ts=at(weeks=n)) for n in range(10)]))
+    before = job.tables.snapshot()
+    changes = [event("T3", "UPDATE", 2, event_ts=at(weeks=4)), event("T7", quantity=9)]
+    job.process(batch(spark, changes, first_no=100), "stream", 0)
+    after = job.tables.snapshot()
+    state, metrics = (
+        after.read_parts(name, sorted(set(after.parts(name)) - set(before.parts(name))))
+        for name in (STATE, "metrics")
+    )
+    assert rows_of(state, "event_id", "held.op_seq") == [("T3-2", 1)]
+    assert rows_of(metrics, "window_start", "transaction_count") == [(at(weeks=4), 2)]
+    assert after.read("metrics").count() == 9
+
+
+def test_a_match_reads_only_the_touched_id_ranges_and_the_columns_it_needs(spark, tmp_path):
+    job = SalesJob(spark, str(tmp_path), ids_per_range=10)
+    job.bootstrap(batch(spark, [event(f"T{n}") for n in (*range(100), 500_000)]))
+    restarted, plans = SalesJob(spark, str(tmp_path)), []
+
+    def observed_merge(change, matched):
+        plans.append((matched.inputFiles(), plan_of(matched)))
+        return SalesJob.merge(restarted, change, matched)
+
+    restarted.merge = observed_merge
+    old_recent_and_stray = [event(f"T{n}", "DELETE", 2) for n in (3, 95, 99, 101, 400_000)]
+    restarted.process(batch(spark, old_recent_and_stray, first_no=200), "stream", 0)
+    ((files, plan),) = plans
+    assert {re.search(r"id_range=(\d+)", file)[1] for file in files} == {"0", "9"}
+    (read_schema,) = re.findall("ReadSchema: .*", plan)
+    assert not re.search("event_id|product_id|payment_type|arrived_at|held", read_schema)
+    assert len(quantities(restarted)) == 98
+
+
+def test_a_history_takes_a_lower_batch_that_comes_late(spark, tmp_path):
+    job = SalesJob(spark, str(tmp_path))
+    events = {number: event(f"T{number}", batch_no=number) for number in (5, 3, 4, 6)}
+    for numbers in ([5], [3], [3, 4, 5, 6]):
+        job.process_history(feed(spark, map(events.get, numbers)))
+    assert sorted(quantities(job)) == ["T3", "T4", "T5", "T6"]
+    assert sorted(rows_of(job.tables.read(PROGRESS), "batch_no")) == [(3,), (4,), (5,), (6,)]
+
+
+def test_a_compaction_leaves_one_write_and_one_row_per_transaction(spark, tmp_path):
+    job = SalesJob(spark, str(tmp_path), ids_per_range=10)
+    job.bootstrap(batch(spark, [event("T1"), event("T2"), event("T50")]))
+    quiet_range = job.tables.snapshot().parts(STATE, [5])
+    changes = [event("T1", "UPDATE", 2, quantity=7), event("T2", "DELETE", 2)]
+    job.process(batch(spark, changes, first_no=10), "stream", 0)
+    job.compact()
+    tables = job.tables.snapshot()
+    assert (len(tables.parts(STATE)), tables.read(STATE).count()) == (2, 3)
+    assert tables.parts(STATE, [5]) == quiet_range
+    job.process(batch(spark, [event("T1"), event("T2")], first_no=20), "stream", 1)
+    assert quantities(job) == {"T1": 7, "T50": 1}
 
 
 def test_empty_and_replayed_batches_commit_nothing(spark, tmp_path):
@@ -90,17 +144,17 @@ def test_empty_and_replayed_batches_commit_nothing(spark, tmp_path):
     job.process(events, "stream", 0)
     job.process(batch(spark, []), "stream", 1)
     tables = job.tables.snapshot()
-    assert (tables.version, tables.row_count(QUARANTINE), tables.row_count(PROGRESS)) == (1, 1, 1)
+    assert tables.version == tables.read(QUARANTINE).count() == tables.read(PROGRESS).count() == 1
 
 
 def test_a_batch_that_fails_halfway_is_unseen_and_redone(spark, tmp_path, monkeypatch):
-    def lose_executor(change):
+    def lose_executor(*arguments):
         raise OSError("executor lost")
 
     rows, job = awkward_feed(32, per_batch=20), SalesJob(spark, str(tmp_path))
     job.process(batch(spark, rows[:40]), "stream", 0)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="executor lost"):
-        patch.setattr(job, "derive", lose_executor)
+        patch.setattr(job, "book", lose_executor)
         job.process(batch(spark, rows[40:]), "stream", 1)
     assert_tables_follow(job.tables.snapshot(), rows[:40])
     SalesJob(spark, str(tmp_path)).process(batch(spark, rows[40:]), "stream", 1)
@@ -133,7 +187,7 @@ def test_files_are_taken_one_by_one_and_a_new_checkpoint_adds_no_sale(spark, tmp
     assert quarantined == [(b"oops", "transaction_id,op,op_seq,event_ts")]
 
     run_sales_job(spark, replace(profile, checkpoint_path=str(tmp_path / "anew")), drain=True)
-    assert job.tables.snapshot().row_count(PROGRESS) == 4
+    assert job.tables.read(PROGRESS).count() == 4
     assert rows_of(current_metrics(job.tables.snapshot()), "total_units") == [(2,)]
 
 
@@ -148,15 +202,26 @@ def test_a_file_that_was_written_long_before_it_landed_is_still_taken(spark, tmp
     assert quantities(SalesJob.for_profile(spark, profile)) == {"T1": 1, "T2": 1}
 
 
-def test_a_replay_of_many_files_takes_several_per_trigger(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(replay, "MAX_FILE_BATCHES", 2)
-    lines = [(f"{n}.jsonl", 1, payload(event("T1", quantity=n))) for n in range(1, 6)]
+def test_a_replay_takes_one_file_per_trigger_however_many_there_are(spark, tmp_path):
+    lines = [(f"{n:02d}.jsonl", 1, payload(event("T1", quantity=n))) for n in range(1, 14)]
     archived = frame(spark, lines, **FILE_LINE_COLUMNS)
-    tables = replay.replay_files(load_profile("local-files", str(tmp_path)), archived)
-    assert_same_rows(tables.read(PROGRESS).select("batch_no", "raw_events"), [(0, 3), (1, 2)])
+    tables = replay_files(load_profile("local-files", str(tmp_path)), archived)
+    logged = tables.read(PROGRESS).select("batch_no", "raw_events")
+    assert_same_rows(logged, [(number, 1) for number in range(13)])
     assert rows_of(current_sales(tables), "quantity") == [(1,)]
 
 
+def test_republished_files_reach_a_stream_that_has_read_the_earlier_ones(spark, tmp_path):
+    profile = replace(load_profile("local-files", str(tmp_path)), compact_every=2)
+    for events in ([event("T1")], [event("T1"), event("T2")]):
+        write_event_files(feed(spark, events), profile.source.path)
+        run_sales_job(spark, profile, drain=True)
+    job = SalesJob.for_profile(spark, profile)
+    assert quantities(job) == {"T1": 1, "T2": 1}
+    assert len(list(Path(profile.source.path).rglob("events-*"))) == 1
+    assert len(job.tables.snapshot().parts(PROGRESS)) == 1
+
+
 def test_a_running_job_picks_up_new_files_at_its_trigger(spark, tmp_path):
     profile, committed = load_profile("local-files", str(tmp_path)), threading.Event()
     job, interval = SalesJob.for_profile(spark, profile), timedelta(seconds=1)
@@ -219,7 +284,7 @@ def test_a_second_replay_of_the_quarantine_changes_nothing(spark, tmp_path):
     job = SalesJob(spark, str(tmp_path))
     repairable = event("T1", "UPDATE", 2, event_ts=None, quantity=6)
     job.bootstrap(batch(spark, [event("T1"), repairable, event("T2", "UPDATE", None)]))
-    assert [job.replay_quarantine().count() for _ in range(2)] == [2, 0]
+    assert [job.replay_quarantine().count() for _ in range(2)] == [1, 0]
     assert rows_of(current_metrics(job.tables.snapshot()), "total_units") == [(6,)]
     assert rows_of(job.tables.read(QUARANTINE), "transaction_id") == [("T2",)]
 

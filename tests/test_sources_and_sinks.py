@@ -1,6 +1,7 @@
 """Reading and publishing files, topics and shards. Broker addresses are made up for the tests."""
 
 import json
+from collections import Counter
 from itertools import chain
 from pathlib import Path
 
@@ -10,16 +11,17 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from tests import brute_force
-from tests.building import at, awkward_feed, event, feed, frame, payload
-from tests.comparing import assert_same_rows, rows_of
+from tests.building import at, awkward_feed, event, feed, frame, payload, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tillflow.functions.position import POSITION
 from tillflow.operators.decode import decode_events
 from tillflow.operators.resolve import live_sales
+from tillflow.plans.catalog import all_queries, sql_definition
 from tillflow.plans.ingest.publishing import publish_events, publish_events_to_topic
 from tillflow.schema import EVENT_COLUMNS, FILE_LINE_COLUMNS
-from tillflow.sinks.topic import route_events, send_to_kafka
+from tillflow.sinks.topic import send_to_kafka
 from tillflow.sources.files import read_event_files
-from tillflow.sources.replay import restore_files
+from tillflow.sources.replay import BatchLimits, restore_files, time_slice
 from tillflow.sources.shards import KinesisStream
 from tillflow.sources.topic import KafkaTopic
 
@@ -43,6 +45,35 @@ def test_positions_follow_name_and_line_across_splits_and_pieces(small_tasks, tm
     assert rows_of(events, "file_name", "quantity") == [(p[0], n) for n, p in enumerate(places)]
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "file_stream_sales_metrics",
+        "source_switch_shared_state",
+        "scan_event_files",
+        "sales_report_from_files",
+    ],
+)
+def test_names_that_spark_treats_specially_are_read_like_any_other(spark, tmp_path, name):
+    files = "b.jsonl._COPYING_ b.gz _SUCCESS .b.tmp 2026-03-02T09:00.jsonl _é+%/.jsonl a.jsonl"
+    lines = [
+        (file, line_no, payload(event(transaction, quantity=number)))
+        for number, file in enumerate(files.split())
+        for line_no, transaction in ((1, f"T{number}"), (2, "tied"))
+    ]
+    data_dir, query = write_tables(tmp_path, till_file_lines=lines), all_queries()[name]
+    assert_matches_sql(query(spark, data_dir), data_dir, sql_definition(query))
+
+
+def test_replayed_batches_stay_small_despite_a_stray_time_and_a_crowded_instant(spark):
+    times = [at(days=-20_000), *map(at, range(1000)), *[at(500)] * 1000]
+    records = frame(spark, enumerate(times), number="int", clock="timestamp")
+    delivery = time_slice(records, "clock", BatchLimits(rows=200))
+    delivered = sorted(rows_of(records.select(delivery, "clock")))
+    assert [clock for _, clock in delivered] == sorted(times)
+    assert max(Counter(number for number, _ in delivered).values()) < 400
+
+
 def test_published_files_are_in_arrival_order_and_a_rerun_replaces_them(small_tasks, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     publish_events(feed(small_tasks, [event("old")] * 50), "files", str(tmp_path))
@@ -128,12 +159,12 @@ def test_in_each_wave_a_key_goes_to_kafka_through_one_task_and_in_order(
 
     def save(writer, **options):
         assert (options["format"], options["kafka.acks"]) == ("kafka", "all")
-        assert writer._df.columns == ["topic", "partition", "key", "value"]
+        assert writer._df.columns == ["topic", "key", "value"]
         waves.append(rows_of(writer._df.selectExpr("key", "spark_partition_id()", "value")))
 
     monkeypatch.setattr(DataFrameWriter, "save", save)
     events = [event(f"T{n % 5}", op_seq=n, arrival_no=n) for n in reversed(range(40))]
-    send_to_kafka(route_events(feed(small_tasks, events)), "broker.example:9092", wave_size)
+    send_to_kafka(feed(small_tasks, events), "broker.example:9092", wave_size=wave_size)
     assert len(waves) == wave_count
     for wave in waves:
         assert len({(key, task) for key, task, _ in wave}) == len({key for key, *_ in wave})

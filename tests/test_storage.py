@@ -1,6 +1,8 @@
-"""Tables that change all-or-nothing, their scopes, and scratch space."""
+"""Tables that change all-or-nothing, their partitions, and scratch space."""
 
 import random
+import time
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,15 +10,17 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import at, frame
+from tests.building import frame
 from tests.comparing import assert_same_rows, plan_of, rows_of
-from tillflow.storage import scopes, warehouse
+from tillflow.operators import partitions
 from tillflow.storage.commits import Table, newest_commit
 from tillflow.storage.scratch import materialize, scratch_folder, temporary_scratch
 from tillflow.storage.warehouse import TableExistsError, Warehouse
+from tillflow.streaming.upkeep import unused_paths
 
 COLUMNS = {"id": "string", "value": "int"}
-ITEMS = {"items": Table(COLUMNS, key=["id"], lookup_id="id")}
+ITEMS = {"items": Table(COLUMNS, partition_by="value")}
+AT_ONCE = timedelta(0)
 
 
 @pytest.fixture
@@ -29,6 +33,12 @@ def items(spark):
     return lambda *rows: frame(spark, rows, **COLUMNS)
 
 
+def publish(tables, rows):
+    with tables.transaction() as change:
+        change.replace("items", rows)
+    return tables.snapshot()
+
+
 def test_a_declared_table_starts_empty_and_an_unknown_one_is_refused(tables):
     assert rows_of(tables.read("items")) == []
     with pytest.raises(LookupError, match="no table 'other'"):
@@ -36,7 +46,7 @@ def test_a_declared_table_starts_empty_and_an_unknown_one_is_refused(tables):
 
 
 def test_readers_see_nothing_of_a_transaction_that_fails(tables, items):
-    tables.publish(items=items(("a", 1)))
+    publish(tables, items(("a", 1)))
     with pytest.raises(RuntimeError, match="halfway"), tables.transaction() as change:
         change.replace("items", items(("b", 2)))
         change.marks["done"] = True
@@ -45,18 +55,25 @@ def test_readers_see_nothing_of_a_transaction_that_fails(tables, items):
         raise RuntimeError("halfway")
     assert rows_of(tables.read("items")) == [("a", 1)]
     assert tables.snapshot().marks == {}
-    assert len(tables.unused_paths()) == 1
+    assert len(unused_paths(tables.folder, AT_ONCE)) == 1
 
 
-def test_a_snapshot_keeps_its_rows_while_the_table_moves_on(tables, items):
-    earlier = tables.publish(items=items(("a", 1)))
-    tables.publish(items=items())
-    assert rows_of(earlier.read("items")) == [("a", 1)]
-    assert rows_of(tables.read("items")) == []
+def test_a_slow_reader_keeps_its_files_for_the_retention_time(tables, items, monkeypatch):
+    slow_reader = publish(tables, items(("a", 1))).read("items")
+    publish(tables, items())
+    for number in range(120):
+        with tables.transaction() as change:
+            change.marks["number"] = number
+    assert rows_of(slow_reader) == [("a", 1)]
+    assert rows_of(tables.read("items")) == [] == unused_paths(tables.folder)
+    later = time.time() + tables.retention.total_seconds()
+    monkeypatch.setattr("tillflow.storage.warehouse.time", SimpleNamespace(time=lambda: later))
+    publish(tables, items(("b", 2)))
+    assert len(tables.folder.names("items")) == 1
 
 
 def test_even_an_empty_table_cannot_be_created_again(tables, items):
-    tables.publish(items=items())
+    publish(tables, items())
     with pytest.raises(TableExistsError), tables.transaction() as change:
         change.create("items", items(("a", 1)))
 
@@ -64,82 +81,70 @@ def test_even_an_empty_table_cannot_be_created_again(tables, items):
 def test_the_second_of_two_writers_fails(spark, tables, items):
     with pytest.raises(FileExistsError), tables.transaction() as change:
         change.replace("items", items(("slow", 1)))
-        Warehouse(spark, tables.folder.path, ITEMS).publish(items=items(("quick", 2)))
+        publish(Warehouse(spark, tables.folder.path, ITEMS), items(("quick", 2)))
     assert rows_of(tables.read("items")) == [("quick", 2)]
 
 
 def test_a_table_gains_columns_but_keeps_its_types(spark, tables, items):
-    tables.publish(items=items(("a", 1)))
-    wider = Warehouse(spark, tables.folder.path, {"items": Table(COLUMNS | {"note": "string"})})
-    with wider.transaction() as change:
+    publish(tables, items(("a", 1)))
+    wider = {"items": Table(COLUMNS | {"note": "string"})}
+    with Warehouse(spark, tables.folder.path, wider).transaction() as change:
         change.append("items", items(("b", 2)).withColumn("note", F.lit("new")))
     assert_same_rows(tables.read("items"), [("a", 1, None), ("b", 2, "new")])
     with pytest.raises(ValueError, match="stored as int"):
         Warehouse(spark, tables.folder.path, {"items": Table({"value": "string"})}).snapshot()
 
 
-def test_an_update_applies_to_a_replacement_in_the_same_transaction(spark, tables, items):
+def test_a_rewrite_applies_to_a_replacement_in_the_same_transaction(tables, items):
     with tables.transaction() as change:
         change.append("items", items(("a", 1)))
-        change.append("items", items(("b", 2)))
+        change.append("items", items(("b", 3)))
     with tables.transaction() as change:
         change.replace("items", items(("c", 3)))
-        change.update("items", frame(spark, [("c", 3, -1), ("c", 4, 1)], **COLUMNS, sign="int"))
-    assert rows_of(tables.read("items")) == [("c", 4)]
-
-
-def test_updates_and_compactions_keep_the_table_equal_to_a_dict(spark, tables, items, monkeypatch):
-    monkeypatch.setattr(warehouse, "PARTS_PER_COMPACTION", 5)
-    rng, keys = random.Random(3), [None, "", *map(str, range(8))]
-    expected = dict.fromkeys([None, *map(str, range(3, 22))], 0)
-    tables.publish(items=items(*expected.items()))
-    first_write, part_counts = newest_commit(tables.folder).folders(), []
-    for step in range(1, 11):
-        touched = rng.sample(keys, 5)
-        changes = [(key, expected.pop(key), -1) for key in touched if key in expected]
-        changes += [(key, step, 1) for key in touched[:3]]
+        change.rewrite("items", lambda held: held.withColumn("id", F.upper("id")), [3])
+    assert rows_of(tables.read("items")) == [("C", 3)]
+
+
+def test_rewritten_partitions_keep_the_table_equal_to_a_dict(tables, items):
+    rng, expected = random.Random(3), {99: "never touched"}
+    publish(tables, items(("never touched", 99)))
+    first_write = newest_commit(tables.folder).folders()
+    for step in map(str, range(8)):
+        touched = rng.sample([None, *range(-2, 5)], 5)
+        expected = {key: name for key, name in expected.items() if key not in touched}
         expected |= dict.fromkeys(touched[:3], step)
+        revised = items(*((step, key) for key in touched[:3]))
         with tables.transaction() as change:
-            change.update("items", frame(spark, changes, **COLUMNS, sign="int"))
-        assert_same_rows(tables.read("items"), expected.items())
-        assert tables.snapshot().row_count("items") == len(expected)
-        commit = newest_commit(tables.folder)
-        part_counts.append((len(commit.parts["items"]), first_write <= commit.folders()))
-    assert max(part_counts)[0] <= 7
-    assert (3, True) in part_counts[1:], "no compaction left the large first write alone"
+            change.rewrite("items", lambda held, revised=revised: revised, touched)
+        assert_same_rows(tables.read("items").select("value", "id"), expected.items())
+    assert first_write <= newest_commit(tables.folder).folders()
 
 
 def test_a_run_removes_only_the_outdated_files_that_it_wrote_itself(spark, tables, items):
-    tables.publish(items=items(("earlier run", 0)))
+    publish(tables, items(("earlier run", 0)))
     (inherited,) = newest_commit(tables.folder).folders()
-    this_run = Warehouse(spark, tables.folder.path, ITEMS, kept_commits=1)
-    this_run.publish(items=items(("a", 1)))
-    this_run.publish(items=items(("a", 2)))
+    this_run = Warehouse(spark, tables.folder.path, ITEMS, retention=AT_ONCE)
+    publish(this_run, items(("a", 1)))
+    publish(this_run, items(("a", 2)))
     assert tables.folder.names("_commits") == ["000000000001.json", "000000000003.json"]
     left_over = ["_commits/000000000001.json", inherited]
-    assert this_run.unused_paths() == [tables.folder / name for name in left_over]
+    assert unused_paths(tables.folder, AT_ONCE) == [tables.folder / name for name in left_over]
 
 
-@pytest.mark.parametrize(("limit", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
-def test_an_id_scope_is_broadcast_only_within_its_limit(tables, items, monkeypatch, limit, join):
-    monkeypatch.setattr(scopes, "BROADCAST_KEYS", limit)
-    tables.publish(items=items(("", 0), *((f"T{n}", n) for n in range(1, 8))))
+@pytest.mark.parametrize(("limit", "join"), [(6, "BroadcastHashJoin"), (5, "SortMergeJoin")])
+def test_keys_are_broadcast_only_within_their_limit(items, monkeypatch, limit, join):
+    monkeypatch.setattr(partitions, "BROADCAST_KEYS", limit)
+    stored = items(("", 0), *((f"T{n}", n) for n in range(1, 8)))
     touching = items(("T3", 0), ("T3", 0), ("T5", 0), ("", 0), ("T9", 0), (None, 0))
-    with tables.transaction() as change:
-        found = change.read("items", scopes.id_scope(change, "items", touching))
-        assert join in plan_of(found)
-        assert "GreaterThanOrEqual(id,T3),LessThanOrEqual(id,T5)" in plan_of(found)
-        assert_same_rows(found, [("", 0), ("T3", 3), ("T5", 5)])
+    found = partitions.sharing_keys(stored, touching.select("id"), 6)
+    assert join in plan_of(found)
+    assert_same_rows(found, [("", 0), ("T3", 3), ("T5", 5)])
 
 
-@pytest.mark.parametrize("max_ranges", [1, 5])
-def test_a_window_scope_finds_the_touched_windows_and_stores(spark, monkeypatch, max_ranges):
-    monkeypatch.setattr(scopes, "MAX_RANGES", max_ranges)
-    columns = {"window_start": "timestamp", "store_id": "string"}
-    stored = [(at(days=day), store) for day in range(5) for store in ("north", "", None)]
-    touched = [(at(days=1), None), (at(days=3), "north")]
-    scope = scopes.window_scope(frame(spark, touched * 2, **columns))
-    assert_same_rows(scope(frame(spark, stored, **columns)), touched)
+def test_any_id_has_a_range_and_their_number_is_bounded(items):
+    ranges = {"T0": 0, "T0019": 1, "20": 2, "T655210": 0, "9" * 30: None, "a1b2": None, "": None}
+    ids = items(*ranges.items(), (None, None))
+    assert_same_rows(ids.select("id", partitions.id_range("id", 10)), ids)
 
 
 def test_scratch_data_lies_in_the_sessions_checkpoint_folder(spark):
@@ -163,11 +168,10 @@ def test_temporary_scratch_removes_what_was_made_inside_it_and_nothing_else(spar
 
 def test_a_transaction_frees_its_working_data_even_if_it_fails(tables, items):
     with pytest.raises(RuntimeError, match="halfway"), tables.transaction() as change:
-        cached = change.cached(items(("a", 1)))
-        written = Path(urlparse(change.materialized(cached).inputFiles()[0]).path)
-        assert cached.is_cached and written.exists()
+        written = Path(urlparse(change.materialized(items(("a", 1))).inputFiles()[0]).path)
+        assert written.exists()
         raise RuntimeError("halfway")
-    assert not cached.is_cached and not written.exists()
+    assert not written.exists()
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():

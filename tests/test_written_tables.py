@@ -9,10 +9,9 @@ from tillflow.plans.ingest.quarantine import quarantine_bad_events
 from tillflow.plans.ingest.reading import compact_records, compact_topic_by_key
 from tillflow.plans.sales.report import write_sales_report
 from tillflow.plans.state.metrics_upkeep import MetricsByDay
+from tillflow.sinks.tables import ResultTables
 from tillflow.sources.tables import read_feed
-from tillflow.storage.commits import newest_commit
-from tillflow.storage.warehouse import Warehouse
-from tillflow.streaming import activity, outputs, voids
+from tillflow.streaming import activity, arrivals, outputs, voids
 
 
 def test_a_rerun_replaces_every_section_of_the_report(spark, tmp_path):
@@ -43,8 +42,9 @@ def test_a_rerun_replaces_every_section_of_the_report(spark, tmp_path):
 
 def test_every_row_is_accepted_or_quarantined_once_also_after_a_rerun(spark, awkward_dir, tmp_path):
     for _ in range(2):
-        quarantined = quarantine_bad_events(spark, awkward_dir, str(tmp_path))
-    accepted = Warehouse(spark, str(tmp_path)).read("accepted")
+        quarantine_bad_events(spark, awkward_dir, str(tmp_path))
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
+    accepted = spark.read.parquet(str(tmp_path / "accepted"))
     both = rows_of(accepted, "arrival_no") + rows_of(quarantined, "arrival_no")
     assert_same_rows(both, read_feed(spark, awkward_dir).select("arrival_no"))
 
@@ -57,7 +57,7 @@ def test_a_compacted_topic_is_divided_by_topic_and_stays_as_it_is(spark, awkward
 
 def test_both_copies_of_each_differing_event_are_kept(spark, awkward_dir, tmp_path):
     summary = reconcile_files_and_topic(spark, awkward_dir, str(tmp_path)).collect()
-    differing = Warehouse(spark, str(tmp_path)).read("differing_events").collect()
+    differing = spark.read.parquet(str(tmp_path / "differing_events")).collect()
     assert len(differing) == sum(store.differing for store in summary) > 0
     assert all(row.file_copy.event_id == row.topic_copy.event_id for row in differing)
 
@@ -95,16 +95,16 @@ def test_a_closed_window_is_never_restated_and_its_latecomers_are_kept(spark, tm
 
 
 def test_an_alert_is_withdrawn_when_late_sales_dilute_the_voids(spark, tmp_path):
-    job = voids.VoidAlertJob(spark, str(tmp_path), small_table_rows=0)
+    job = voids.VoidAlertJob(spark, str(tmp_path))
     events = [event(f"T{n}", "DELETE" if n < 3 else "INSERT") for n in range(16)]
     job.process(batch(spark, events[:15]), "s", 0)
-    assert rows_of(job.tables.read(voids.VOID_ALERTS)) == [("north", at(), 15, 3, 0.2)]
+    assert rows_of(voids.current_alerts(job.tables.snapshot())) == [("north", at(), 15, 3, 0.2)]
     job.process(batch(spark, events, first_no=100), "s", 1)
-    assert rows_of(job.tables.read(voids.VOID_ALERTS)) == []
+    assert rows_of(voids.current_alerts(job.tables.snapshot())) == []
 
 
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
-    job = activity.ActivitySessionJob(spark, str(tmp_path), small_table_rows=0)
+    job = activity.ActivitySessionJob(spark, str(tmp_path))
     job.process(batch(spark, [event("T", event_ts=at(minutes=m)) for m in (0, 60, 91)]), "s", 0)
     job.process(batch(spark, [event(None, "DELETE", event_ts=at(minutes=30))], 10), "s", 1)
     expected = [("north", at(), at(minutes=60), 3, 1), ("north", *[at(minutes=91)] * 2, 1, 0)]
@@ -112,11 +112,26 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
 
 
 def test_a_late_sale_rewrites_only_the_voids_near_it(spark, tmp_path):
-    job = voids.VoidMatchJob(spark, str(tmp_path), small_table_rows=0)
+    job = voids.VoidMatchJob(spark, str(tmp_path))
     times = [at(179 + 180), at(hours=5)]
     job.process(batch(spark, [event("T1", "DELETE", event_ts=time) for time in times]), "s", 0)
     job.process(batch(spark, [event("T1", event_ts=at(179))], first_no=10), "s", 1)
-    matches = job.tables.read(voids.VOID_MATCHES).select("arrival_no", "sale_arrival_no")
-    assert_same_rows(matches, [(1, 10), (2, None)])
-    parts = newest_commit(job.tables.folder).parts[voids.VOID_MATCHES]
-    assert [part.sign * part.rows for part in parts] == [2, -1, 1]
+    matches = voids.current_void_matches(job.tables.snapshot())
+    assert_same_rows(matches.select("arrival_no", "sale_arrival_no"), [(1, 10), (2, None)])
+    assert_same_rows(job.tables.read(voids.VOID_MATCHES).select("arrival_no"), [(1,), (1,), (2,)])
+
+
+def test_an_arrival_that_is_delivered_out_of_order_still_counts(spark, tmp_path):
+    job = arrivals.ArrivalRateJob(spark, str(tmp_path))
+    job.process(batch(spark, [event("T1"), event("T2", arrived_at=at(minutes=63))]), "s", 0)
+    job.process(batch(spark, [event(None, arrived_at=at(minutes=59))], first_no=10), "s", 1)
+    assert rows_of(job.completed_windows()) == [(at(), "north", 2, 1, 3540.0)]
+
+
+def test_a_result_of_another_run_is_set_aside_and_an_own_one_removed(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "numbers"))
+    for count in (2, 3):
+        ResultTables(spark, str(tmp_path)).write("numbers", spark.range(count))
+    assert spark.read.parquet(str(tmp_path / "numbers")).count() == 3
+    (kept,) = tmp_path.glob("_superseded/*/*")
+    assert spark.read.parquet(str(kept)).count() == 1

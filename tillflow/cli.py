@@ -17,14 +17,18 @@ from tillflow.plans.state.metrics_upkeep import MetricsByDay
 from tillflow.profiles import load_profile, parse_length
 from tillflow.schema import CHANGE_TOPIC
 from tillflow.session import build_session
-from tillflow.sinks.topic import TOPIC_PARTITIONS, route_events, send_to_kafka
+from tillflow.sinks.tables import ResultTables, shared_table
+from tillflow.sinks.topic import TOPIC_PARTITIONS, send_to_kafka
 from tillflow.sources.feed import ReceivedFeed, as_source_events
 from tillflow.sources.tables import read_feed, read_table
+from tillflow.storage.filesystem import Folder
 from tillflow.storage.scratch import materialize, temporary_scratch
 from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming import activity, arrivals, frequent, metrics, outputs, voids
+from tillflow.streaming.existing import ExistingTablesJob
 from tillflow.streaming.sales import SalesJob, run_sales_job
 from tillflow.streaming.state import check_adoptable, current_sales
+from tillflow.streaming.upkeep import unused_paths
 
 # Each side job with the lists from the data folder that it needs.
 SIDE_JOBS = {
@@ -45,6 +49,7 @@ SIDE_JOBS = {
 
 # The sales job's tables as their readers see them.
 VIEWS = {"sales": current_sales, "metrics": metrics.current_metrics}
+SIDE_VIEWS = {voids.VOID_MATCHES: voids.current_void_matches}
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -65,6 +70,28 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
     SalesJob.for_profile(spark, args.profile).adopt(sales)
 
 
+def _take_over(spark: SparkSession, args: Namespace) -> None:
+    """Keep another job's tables of live sales and of metrics current in place, for any reader."""
+    profile = args.profile
+    job = ExistingTablesJob(
+        spark,
+        profile.tables_path,
+        sales=shared_table(spark, args.state, args.format),
+        metrics=shared_table(spark, args.metrics, args.metrics_format),
+        window=profile.window,
+        merge_mode=profile.merge_mode,
+        ids_per_range=profile.ids_per_range,
+        retention=profile.retention,
+    )
+    interval = None if args.drain else profile.trigger_interval
+    job.run(profile.source, profile.checkpoint_path, interval, profile.compact_every)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the many small writes in the sales job's tables, and drop superseded state rows."""
+    SalesJob.for_profile(spark, args.profile).compact()
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the live sales or the metrics to a new folder, for tools without this library."""
     tables = SalesJob.for_profile(spark, args.profile).tables.snapshot()
@@ -103,7 +130,7 @@ def _side_job(spark: SparkSession, args: Namespace) -> None:
     own_folder = f"{args.root}/{args.job}"
     job = job_class(spark, f"{own_folder}/tables", **inputs)
     interval = None if args.drain else args.trigger
-    job.start(ReceivedFeed(args.feed), f"{own_folder}/checkpoint", interval).awaitTermination()
+    job.run(ReceivedFeed(args.feed), f"{own_folder}/checkpoint", interval, args.compact_every)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -124,7 +151,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the archived feed to files, to an outbox table or to Kafka."""
     feed = read_feed(spark, args.data)
     if args.sink == "kafka":
-        send_to_kafka(route_events(feed, args.topic, args.partitions), brokers=args.to)
+        send_to_kafka(feed, args.to, args.topic)
     else:
         publish_events(feed, args.sink, args.to, args.topic, args.partitions)
 
@@ -149,14 +176,17 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _show(spark: SparkSession, args: Namespace) -> None:
     """Print the first rows of a stored table, or with the name 'sales' of the live sales."""
-    tables = Warehouse(spark, args.tables).snapshot()
-    rows = VIEWS[args.table](tables) if args.table in VIEWS else tables.read(args.table)
+    tables, views = Warehouse(spark, args.tables).snapshot(), VIEWS | SIDE_VIEWS
+    if not tables.names():
+        rows = ResultTables(spark, args.tables).read(args.table)
+    else:
+        rows = views[args.table](tables) if args.table in views else tables.read(args.table)
     rows.show(args.rows, truncate=False)
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders and files that the current tables no longer use."""
-    for path in Warehouse(spark, args.tables).unused_paths():
+    """List the folders and files that have been out of use for a while, and can be deleted."""
+    for path in unused_paths(Folder(spark, args.tables), args.retention):
         print(path)
 
 
@@ -190,6 +220,11 @@ def build_parser() -> ArgumentParser:
     command(_stream, profile, drain)
     command(_bootstrap, profile, data)
     command(_adopt, profile, file_format).add_argument("--state", required=True, help="its folder")
+    take_over = command(_take_over, profile, drain, file_format)
+    take_over.add_argument("--state", required=True, help="folder of the table of live sales")
+    take_over.add_argument("--metrics", required=True, help="folder of the metrics table")
+    take_over.add_argument("--metrics-format", default="parquet")
+    command(_compact, profile)
     export = command(_export, profile, file_format)
     export.add_argument("view", choices=VIEWS)
     export.add_argument("--to", required=True, help="folder to create")
@@ -205,6 +240,7 @@ def build_parser() -> ArgumentParser:
     side_job.add_argument("--root", required=True, help="folder in which the job gets a subfolder")
     side_job.add_argument("--data", default=".", help="folder of the store and product lists")
     side_job.add_argument("--trigger", type=parse_length, default="10 seconds")
+    side_job.add_argument("--compact-every", type=int, default=100, help="batches; 0 for never")
 
     report = command(_report, window)
     report.add_argument("--input", required=True, help="folder of .jsonl files")
@@ -228,7 +264,7 @@ def build_parser() -> ArgumentParser:
     query.add_argument("--tables", help="folder in which to keep the tables that the query writes")
 
     command(_show, tables, rows).add_argument("table")
-    command(_unused, tables)
+    command(_unused, tables).add_argument("--retention", type=parse_length, default="1 day")
     return parser
 
 

@@ -62,6 +62,6 @@ def feed_position() -> Column:
     return _position(source=_FEED, offset="arrival_no")
 
 
-def arrival_no() -> Column:
-    """The ``arrival_no`` of a state row that came from the received feed."""
-    return F.col(f"{POSITION}.offset")
+def arrival_no(event: str | None = None) -> Column:
+    """The ``arrival_no`` of a state row from the received feed, or of its struct ``event``."""
+    return F.col(f"{event}.{POSITION}.offset" if event else f"{POSITION}.offset")

@@ -17,11 +17,6 @@ def entering(rows: DataFrame) -> DataFrame:
     return rows.withColumn(SIGN, F.lit(1))
 
 
-def leaving(rows: DataFrame) -> DataFrame:
-    """The changes that take ``rows`` out of a table."""
-    return rows.withColumn(SIGN, F.lit(-1))
-
-
 def replacing(old: str, new: str, fields: Sequence[str]) -> Column:
     """A generator of two rows with ``fields``: the struct ``old`` leaves, and ``new`` enters."""
     rows = (
@@ -29,23 +24,3 @@ def replacing(old: str, new: str, fields: Sequence[str]) -> Column:
         for sign, struct in ((-1, old), (1, new))
     )
     return F.inline(F.array(*rows))
-
-
-def _unmatched(
-    rows: DataFrame, others: DataFrame, key: Sequence[str], order: str, comparison: str
-) -> DataFrame:
-    renamed = others.selectExpr(*(f"`{name}` AS `_other_{name}`" for name in (*key, order)))
-    tests = [f"`{name}` <=> `_other_{name}`" for name in key]
-    tests.append(f"`{order}` {comparison} `_other_{order}`")
-    return rows.join(renamed, F.expr(" AND ".join(tests)), "left_anti")
-
-
-def still_present(entered: DataFrame, left: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """The ``entered`` rows whose key has not ``left`` at a later ``order``."""
-    return _unmatched(entered, left, key, order, "<")
-
-
-def net_effect(entered: DataFrame, left: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """A run of changes as a single one, without the rows that both came and went during it."""
-    older_rows_gone = _unmatched(left, entered, key, order, ">")
-    return still_present(entered, left, key, order).unionByName(older_rows_gone)

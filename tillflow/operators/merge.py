@@ -1,9 +1,10 @@
-"""Merge a batch of events into a state table, in the two steps of a SQL ``MERGE``.
+"""Merge a batch of events into a state, in the two steps of a SQL ``MERGE``.
 
-:func:`match_events` joins the batch to the stored rows, and :func:`merge_changes` decides what
-leaves and enters the table. Merging a batch twice in a row leaves the table as it is.
+:func:`match_events` joins the batch to the stored rows, and a :class:`MergeMode` decides which of
+the events take effect. Merging a batch twice in a row leaves the live sales as they are.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,14 +12,16 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.events import is_live
 from tillflow.functions.position import POSITION
-from tillflow.operators.changes import SIGN
+from tillflow.operators.changes import SIGN, replacing
 from tillflow.operators.resolve import latest_events
-from tillflow.schema import DELETE
 
 
 @dataclass(frozen=True)
 class MergeMode:
-    """When a batch's event ``applies``, as SQL over it and the stored row ``held``."""
+    """When a batch's event ``applies``, as SQL over it and the stored row ``held``.
+
+    Unless the mode ``keeps_voids``, a compaction of the state forgets them.
+    """
 
     applies: str
     keeps_voids: bool
@@ -39,31 +42,18 @@ LAST_BATCH_WINS = MergeMode(applies="true", keeps_voids=False)
 MERGE_MODES = {"highest_sequence_wins": HIGHEST_SEQUENCE_WINS, "last_batch_wins": LAST_BATCH_WINS}
 
 
-def match_events(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each transaction's latest event, with its stored row, if any, as the struct ``held``.
-
-    The events take on the table's columns; those that they do not carry are null.
-    """
-    shaped = events.unionByName(stored.limit(0), allowMissingColumns=True).select(*stored.columns)
-    held = stored.selectExpr("transaction_id", "struct(*) AS held")
+def match_events(events: DataFrame, stored: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each transaction's latest event, with ``fields`` of its stored row, if any, as ``held``."""
+    held = stored.select("transaction_id", F.struct(*fields).alias("held"))
     # Resolving leaves the batch partitioned and sorted by transaction, which a merge join reuses.
-    return latest_events(shaped, POSITION).join(held.hint("merge"), "transaction_id", "left")
+    return latest_events(events, POSITION).join(held.hint("merge"), "transaction_id", "left")
 
 
-def merge_changes(matched: DataFrame, mode: MergeMode) -> DataFrame:
-    """The signed rows that matched events take out of the table and put into it."""
-    columns = [name for name in matched.columns if name != "held"]
-    changes = (
-        matched.where(mode.applies)
-        .selectExpr("*", f"explode(IF(held IS NULL, array(1), array(-1, 1))) AS {SIGN}")
-        .selectExpr(SIGN, *(f"IF({SIGN} > 0, `{c}`, held.`{c}`) AS `{c}`" for c in columns))
+def signed_sales(applied: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The live sales that applied events take out and put in, with ``sign`` and ``change_type``."""
+    images = applied.withColumn("event", F.struct(*fields)).select(
+        (is_live() & is_live("held")).alias("is_update"), replacing("held", "event", fields)
     )
-    return changes if mode.keeps_voids else changes.where(f"{SIGN} < 0 OR op != '{DELETE}'")
-
-
-def with_change_types(matched: DataFrame) -> DataFrame:
-    """Set the ``change_type`` under which readers of live sales would see each row come or go."""
-    coming = F.when(is_live("held"), "update_after").otherwise("insert")
-    going = F.when(is_live(), "update_before").otherwise("delete")
-    held = F.col("held").withField("change_type", going)
-    return matched.withColumns({"change_type": coming, "held": held})
+    change_type = f"""CASE WHEN is_update THEN IF({SIGN} > 0, 'update_after', 'update_before')
+        ELSE IF({SIGN} > 0, 'insert', 'delete') END AS change_type"""
+    return images.where(is_live()).selectExpr(SIGN, change_type, *fields)

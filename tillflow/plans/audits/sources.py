@@ -8,10 +8,10 @@ from tillflow.operators.decode import decode_events
 from tillflow.operators.resolve import first_per_key
 from tillflow.operators.skew import spread_out
 from tillflow.schema import EVENT_COLUMNS
-from tillflow.sources.files import EVENT_FILE_SUFFIX
+from tillflow.sinks.tables import ResultTables
+from tillflow.sources.files import event_lines
 from tillflow.sources.tables import read_change_records, read_table
-from tillflow.storage.scratch import output_folder
-from tillflow.storage.warehouse import Warehouse
+from tillflow.storage.scratch import materialize, output_folder, scratch_folder
 
 COMPARISON_OUTCOMES = ("only_files", "only_topic", "matching", "differing")
 
@@ -114,8 +114,7 @@ def _first_copies(records: DataFrame, payload: str, order: list[str], name: str)
 
 def compare_sources(lines: DataFrame, records: DataFrame) -> DataFrame:
     """Each event id with its first copy in the files and in the topic, and the ``outcome``."""
-    event_lines = lines.where(F.col("file_name").endswith(EVENT_FILE_SUFFIX))
-    in_files = _first_copies(event_lines, "line_text", ["file_name", "line_no"], "file_copy")
+    in_files = _first_copies(event_lines(lines), "line_text", ["file_name", "line_no"], "file_copy")
     in_topic = _first_copies(records, "msg_value", ["partition_no", "offset_no"], "topic_copy")
     outcome = (
         F.when(F.isnull("topic_copy"), "only_files")
@@ -140,14 +139,14 @@ def reconcile_files_and_topic(
     )
     outcome = F.col("outcome")
     copies = F.when(outcome == "differing", F.struct("event_id", "file_copy", "topic_copy"))
-    tables = Warehouse(spark, output_folder(spark, output_dir))
-    with tables.transaction() as change:
-        findings = change.cached(compared.select("store_id", "outcome", copies.alias("copies")))
+    tables = ResultTables(spark, output_folder(spark, output_dir))
+    with scratch_folder(spark, "findings") as scratch:
+        findings = compared.select("store_id", "outcome", copies.alias("copies"))
+        findings = materialize(findings, into=scratch)
         counts = (F.count_if(outcome == name).alias(name) for name in COMPARISON_OUTCOMES)
-        change.replace("summary", findings.groupBy("store_id").agg(*counts))
         differing = findings.where(F.isnotnull("copies")).select("store_id", "copies.*")
-        change.replace("differing_events", differing.hint("rebalance"))
-    return tables.read("summary")
+        tables.write("differing_events", differing.hint("rebalance"))
+        return tables.write("summary", findings.groupBy("store_id").agg(*counts))
 
 
 def _combined_sightings() -> list[Column]:

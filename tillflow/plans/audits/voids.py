@@ -11,9 +11,9 @@ from tillflow.operators.lookback import near_a_candidate, nearest_before
 from tillflow.operators.resolve import first_and_latest
 from tillflow.operators.sampling import stratified_sample
 from tillflow.operators.validation import accepted
+from tillflow.sinks.tables import ResultTables
 from tillflow.sources.tables import read_feed
 from tillflow.storage.scratch import materialize, output_folder
-from tillflow.storage.warehouse import Warehouse
 
 RERING_HORIZON = timedelta(seconds=120)
 
@@ -45,12 +45,10 @@ def sample_transactions_for_audit(
     Writes it to ``audit_sample``, and all events of the drawn transactions to ``audit_events``.
     """
     feed = read_feed(spark, data_dir)
-    tables = Warehouse(spark, output_folder(spark, output_dir))
-    with tables.transaction() as change:
-        change.replace("audit_sample", draw_audit_sample(feed, seed))
-        drawn = change.read("audit_sample")
-        change.replace("audit_events", accepted(feed).join(drawn, "transaction_id", "left_semi"))
-    return tables.read("audit_sample")
+    tables = ResultTables(spark, output_folder(spark, output_dir))
+    drawn = tables.write("audit_sample", draw_audit_sample(feed, seed))
+    tables.write("audit_events", accepted(feed).join(drawn, "transaction_id", "left_semi"))
+    return drawn
 
 
 def link_rerings(feed: DataFrame, horizon: timedelta = RERING_HORIZON) -> DataFrame:

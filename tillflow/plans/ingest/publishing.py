@@ -1,12 +1,17 @@
-"""Send a received feed on to files or to a topic."""
+"""Send a received feed on to files or to a topic, and fill a topic's gaps from files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillflow.operators.decode import decode_events
+from tillflow.operators.resolve import first_per_key
+from tillflow.operators.skew import spread_out
 from tillflow.schema import CHANGE_TOPIC, EVENT_COLUMNS
 from tillflow.sinks.files import write_event_files
-from tillflow.sinks.topic import TOPIC_PARTITIONS, route_events, write_outbox
-from tillflow.sources.files import read_event_files
-from tillflow.sources.tables import read_feed
+from tillflow.sinks.tables import ResultTables
+from tillflow.sinks.topic import OUTBOX, TOPIC_PARTITIONS, route_events, write_outbox
+from tillflow.sources.files import event_lines, read_event_files
+from tillflow.sources.tables import read_change_records, read_feed, read_table
 from tillflow.storage.scratch import output_folder
 
 SINKS = ("files", "topic")
@@ -44,3 +49,32 @@ def publish_events_to_topic(
 ) -> DataFrame:
     """Write the feed as broker records that keep each transaction together and in order."""
     return publish_events(read_feed(spark, data_dir), "topic", output_folder(spark, output_dir))
+
+
+def unsent_records(lines: DataFrame, records: DataFrame, topic: str = CHANGE_TOPIC) -> DataFrame:
+    """A record for the first line of each event id that the topic's ``records`` lack.
+
+    The line is sent as it is. No partition is named: the broker derives it from the key, which puts
+    the record beside the others of its transaction.
+    """
+    place, ids = ["file_name", "line_no"], {"event_id": "string", "transaction_id": "string"}
+    in_files = decode_events(spread_out(lines, *place), "line_text", lines.columns, ids)
+    firsts = first_per_key(in_files.where(F.isnotnull("event_id")), ["event_id"], place)
+    in_topic = decode_events(records, "msg_value", columns={"event_id": "string"})
+    return firsts.join(in_topic.distinct(), "event_id", "left_anti").select(
+        "event_id",
+        *place,
+        F.lit(topic).alias("topic"),
+        F.col("transaction_id").cast("binary").alias("msg_key"),
+        F.col("line_text").cast("binary").alias("msg_value"),
+    )
+
+
+def fill_topic_from_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Put the events that only the files hold into the topic's outbox, in file and line order."""
+    lines = event_lines(read_table(spark, data_dir, "till_file_lines"))
+    records = spread_out(read_change_records(spark, data_dir), "partition_no", "offset_no")
+    unsent = unsent_records(lines, records).orderBy("file_name", "line_no")
+    return ResultTables(spark, output_folder(spark, output_dir)).write(OUTBOX, unsent)

@@ -1,16 +1,14 @@
 """Set incomplete events aside, and bring back those that can be repaired."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillflow.functions.position import arrival_no
-from tillflow.operators.changes import SIGN
 from tillflow.operators.validation import accepted, rejected
 from tillflow.schema import EVENT_COLUMNS
+from tillflow.sinks.tables import ResultTables
 from tillflow.sources.feed import as_source_events
 from tillflow.sources.tables import read_feed
 from tillflow.storage.scratch import output_folder
-from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming.sales import SalesJob
 
 
@@ -19,10 +17,10 @@ def quarantine_bad_events(
 ) -> DataFrame:
     """Split the feed into the tables ``accepted`` and ``quarantine``, and list the quarantine."""
     feed = read_feed(spark, data_dir)
-    tables = Warehouse(spark, output_folder(spark, output_dir))
-    split = tables.publish(accepted=accepted(feed), quarantine=rejected(feed).hint("rebalance"))
+    tables = ResultTables(spark, output_folder(spark, output_dir))
+    tables.write_all(accepted=accepted(feed), quarantine=rejected(feed).hint("rebalance"))
     reason = ["arrival_no", "batch_no", "missing_fields"]
-    return split.read("quarantine").select(*reason, *EVENT_COLUMNS)
+    return tables.read("quarantine").select(*reason, *EVENT_COLUMNS)
 
 
 def repair_and_replay_quarantine(
@@ -31,10 +29,8 @@ def repair_and_replay_quarantine(
     """Repair quarantined events, merge them, and list those that now stand in the state."""
     job = SalesJob(spark, output_folder(spark, output_dir))
     job.bootstrap(as_source_events(read_feed(spark, data_dir)))
-    changes = job.replay_quarantine()
-    repaired = changes.where(F.col(SIGN) > 0).withColumn("arrival_no", arrival_no())
-    replaced = changes.where(F.col(SIGN) < 0).select(
-        "transaction_id", arrival_no().alias("replaced_arrival_no")
+    return job.replay_quarantine().select(
+        arrival_no().alias("arrival_no"),
+        *EVENT_COLUMNS,
+        arrival_no("held").alias("replaced_arrival_no"),
     )
-    both = repaired.join(replaced, "transaction_id", "left")
-    return both.select("arrival_no", *EVENT_COLUMNS, "replaced_arrival_no")

@@ -6,25 +6,25 @@ from pyspark.sql import functions as F
 from tillflow.operators.decode import decode_events
 from tillflow.operators.resolve import first_per_key
 from tillflow.operators.skew import spread_out
-from tillflow.schema import EVENT_COLUMNS, TOPIC_RECORD_COLUMNS
-from tillflow.sources.files import read_event_files
+from tillflow.schema import EVENT_COLUMNS
+from tillflow.sinks.tables import ResultTables
+from tillflow.sources.files import event_lines, read_event_files
 from tillflow.sources.replay import restore_files
 from tillflow.sources.tables import read_change_records, read_table
-from tillflow.storage.commits import Table
+from tillflow.storage.filesystem import OwnPath
 from tillflow.storage.scratch import output_folder, scratch_folder
-from tillflow.storage.warehouse import Warehouse
 
 
-def restore_landing_folder(spark: SparkSession, data_dir: str) -> str:
-    """Lay the archived lines out as files in a scratch folder, and return its path."""
-    path = scratch_folder(spark, "landing").path
-    restore_files(read_table(spark, data_dir, "till_file_lines"), path)
-    return path
+def restore_landing_folder(spark: SparkSession, data_dir: str) -> OwnPath:
+    """Lay the archived ``.jsonl`` files out in a scratch folder."""
+    landing = scratch_folder(spark, "landing")
+    restore_files(event_lines(read_table(spark, data_dir, "till_file_lines")), landing.path)
+    return landing
 
 
 def scan_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank line of the landing folder's ``.jsonl`` files as a typed event."""
-    events = read_event_files(spark, restore_landing_folder(spark, data_dir))
+    events = read_event_files(spark, restore_landing_folder(spark, data_dir).path)
     return events.select("file_name", *EVENT_COLUMNS)
 
 
@@ -46,8 +46,7 @@ def compact_topic_by_key(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Shrink the topic dump to a ``snapshot`` table, divided by topic, for new consumers."""
-    snapshot = Table(TOPIC_RECORD_COLUMNS, partition_by=["topic"])
-    tables = Warehouse(spark, output_folder(spark, output_dir), {"snapshot": snapshot})
+    tables = ResultTables(spark, output_folder(spark, output_dir))
     compacted = compact_records(read_table(spark, data_dir, "till_topic_records"))
     # Folder names cannot tell an empty topic from null, and a topic is never null.
-    return tables.publish(snapshot=compacted).read("snapshot").fillna({"topic": ""})
+    return tables.write("snapshot", compacted, partition_by="topic").fillna({"topic": ""})

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.time import utc_day
 from tillflow.operators.resolve import live_sales
+from tillflow.sinks.tables import ResultTables
 from tillflow.sources.tables import read_feed
 from tillflow.storage.scratch import materialize, output_folder
-from tillflow.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -93,9 +93,8 @@ def forecast_store_daily_sales(
 ) -> DataFrame:
     """Write each store's ``forecast`` for next week, and the ``errors`` of model and baseline."""
     sales = live_sales(read_feed(spark, data_dir))
-    tables = Warehouse(spark, output_folder(spark, output_dir))
-    with tables.transaction() as change:
-        change.replace("forecast", forecast_next_week(sales, first_day, weeks))
-        change.replace("errors", measure_forecast_errors(change.read("forecast")))
-        log.info("daily sales forecast: %s", change.read("errors").first().asDict())
-    return tables.read("forecast")
+    tables = ResultTables(spark, output_folder(spark, output_dir))
+    forecast = tables.write("forecast", forecast_next_week(sales, first_day, weeks))
+    errors = tables.write("errors", measure_forecast_errors(forecast))
+    log.info("daily sales forecast: %s", errors.first().asDict())
+    return forecast

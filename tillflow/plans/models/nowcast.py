@@ -3,17 +3,18 @@
 Two things move the figure afterwards. Late voids and corrections take a small share off it, which
 differs by store. And a store that is offline at midnight still owes the sales of its silent hours,
 which can be most of the day. The model learns the share, and what each store usually sells in each
-hour; a silence that has swallowed implausibly many of these usual sales counts as an outage.
+hour, and so how many usual sales a silence has swallowed.
 
-A store that closes unexpectedly looks just like one that is offline. Where stores sell little, such
-false alarms can outweigh the gain, so compare the two columns of the ``errors`` table.
+A store that is closed or idle looks just like one that is offline. So the model also learns how
+often silences of each depth turned out to be outages. Where that is the likelier case, it adds the
+owed sales, weighted by that chance. The ``errors`` table compares it with the day-end figure.
 """
 
 import logging
 from datetime import UTC, date, datetime, time, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.events import is_live
@@ -25,14 +26,13 @@ from tillflow.operators.resolve import past_and_present
 from tillflow.operators.skew import in_one_shuffle
 from tillflow.operators.validation import accepted
 from tillflow.schema import METRICS_FIELDS
+from tillflow.sinks.tables import ResultTables
 from tillflow.sources.tables import read_feed
 from tillflow.storage.scratch import materialize, output_folder
-from tillflow.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# A silence is an outage once this many of the store's usual sales have failed to arrive.
-OUTAGE_SALES = 15
+_DEPTHS = 64
 _STORE_DAY = ["store_id", "sale_day"]
 
 
@@ -99,27 +99,62 @@ def fit_settlement(days: DataFrame, hours: DataFrame, weeks: int) -> DataFrame:
         F.array(*from_hour).alias("share_from_hour"),
         to_cents(F.median(F.col("revenue") / F.col("sales"))).alias("usual_amount"),
     )
-    # The median passes over the days that outages and mistyped prices distort.
+    # The share departs from 1 only as far as three quarters of the days bear out. That passes over
+    # chance, and over the days that outages and mistyped prices distort.
+    quartiles = F.percentile(F.col("settled_revenue") / F.col("known_revenue"), [0.25, 0.75])
     kept = (
         _with_settled_revenue(days.where(F.col("known_revenue") > 0), hours)
         .groupBy("store_id")
-        .agg(F.median(F.col("settled_revenue") / F.col("known_revenue")).alias("kept_share"))
+        .agg(F.least(F.greatest(quartiles[0], F.lit(1.0)), quartiles[1]).alias("kept_share"))
     )
     return habits.join(kept, "store_id", "left")
 
 
-def predict_settlement(days: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``likely_offline`` and ``predicted_revenue``. An unknown store keeps its known figure."""
+def _with_silences(days: DataFrame, model: DataFrame) -> DataFrame:
+    """Add what is ``kept`` of the known revenue, and the ``depth`` of the silence and what it owes.
+
+    The depth counts how often the usual sales that failed to arrive can be halved.
+    """
     usual_sales = F.get("sales_by_weekday", F.weekday("sale_day"))
     unheard_sales = F.zeroifnull(usual_sales * F.get("share_from_hour", "silent_from"))
-    offline = unheard_sales >= OUTAGE_SALES
-    owed = F.when(offline, unheard_sales * F.col("usual_amount")).otherwise(0.0)
-    kept = F.col("known_revenue") * F.coalesce("kept_share", F.lit(1.0))
     return days.join(model, "store_id", "left").select(
-        *_STORE_DAY,
-        "known_revenue",
-        offline.alias("likely_offline"),
-        to_cents(kept + owed).alias("predicted_revenue"),
+        *days.columns,
+        (F.col("known_revenue") * F.coalesce("kept_share", F.lit(1.0))).alias("kept"),
+        F.floor(F.log2(unheard_sales + 1)).cast("int").alias("depth"),
+        F.zeroifnull(unheard_sales * F.col("usual_amount")).alias("owed"),
+    )
+
+
+def fit_outage_chances(settled_days: DataFrame, model: DataFrame) -> DataFrame:
+    """For each ``depth`` of silence, the ``outage_chance`` that most of what it owes will come.
+
+    The evidence for a depth are the settled days that were silent at least half as deeply. Where
+    there are none, such a silence has never been a false alarm, and it counts as an outage.
+    """
+    came_late, owed = F.col("settled_revenue") - F.col("kept"), F.col("owed")
+    was_outage = (came_late > owed / 2) & (owed > 0)
+    seen = _with_silences(settled_days, model).groupBy("depth")
+    seen = seen.agg(F.count("*").alias("days"), F.count_if(was_outage).alias("outages"))
+    depths = model.sparkSession.range(1, _DEPTHS, numPartitions=1).toDF("depth")
+    alike = Window.orderBy("depth").rangeBetween(-1, Window.unboundedFollowing)
+    outages, days = (F.zeroifnull(F.sum(name).over(alike)) + 1 for name in ("outages", "days"))
+    chance = (outages / days).alias("outage_chance")
+    return depths.join(seen, "depth", "full").select("depth", chance)
+
+
+def predict_settlement(days: DataFrame, model: DataFrame, chances: DataFrame) -> DataFrame:
+    """Add ``likely_offline`` and ``predicted_revenue``. An unknown store keeps its known figure."""
+    offline = (F.col("outage_chance") > 0.5) & (F.col("depth") > 0)
+    owed = F.when(offline, F.col("outage_chance") * F.col("owed")).otherwise(0.0)
+    return (
+        _with_silences(days, model)
+        .join(chances, "depth", "left")
+        .select(
+            *_STORE_DAY,
+            "known_revenue",
+            offline.alias("likely_offline"),
+            to_cents(F.col("kept") + owed).alias("predicted_revenue"),
+        )
     )
 
 
@@ -143,20 +178,23 @@ def nowcast_settled_revenue(
 
     Learns from the ``weeks`` before ``first_day`` as they were known when it began. The column
     ``settled_revenue`` is the figure by the whole feed and serves only to score the prediction.
-    Writes the ``model``, the ``nowcast`` and its ``errors``.
+    Writes the ``model``, the ``outage_chances``, the ``nowcast`` and its ``errors``.
     """
     feed = read_feed(spark, data_dir)
     days = materialize(day_end_figures(feed))
     hours_then, hours_now = settled_hours(feed, datetime.combine(first_day, time(), UTC))
     in_training = F.col("sale_day").between(first_day - 7 * weeks * DAY, first_day - DAY)
     last_day = feed.agg(F.max(utc_day("arrived_at"))).scalar()
-    tables = Warehouse(spark, output_folder(spark, output_dir))
-    with tables.transaction() as change:
-        model = fit_settlement(days.where(in_training), hours_then.where(in_training), weeks)
-        change.replace("model", model)
-        scored_days = days.where(F.col("sale_day").between(F.lit(first_day), last_day))
-        predicted = predict_settlement(scored_days, change.read("model"))
-        change.replace("nowcast", _with_settled_revenue(predicted, hours_now))
-        change.replace("errors", measure_nowcast_errors(change.read("nowcast")))
-        log.info("settled revenue nowcast: %s", change.read("errors").first().asDict())
-    return tables.read("nowcast")
+    tables = ResultTables(spark, output_folder(spark, output_dir))
+    days_then, hours_then = days.where(in_training), hours_then.where(in_training)
+    model = tables.write("model", fit_settlement(days_then, hours_then, weeks))
+    # An outage on the last of these days had not ended yet, so that day tells nothing about them.
+    ended = F.col("sale_day") < first_day - DAY
+    settled = _with_settled_revenue(days_then.where(ended), hours_then)
+    chances = tables.write("outage_chances", fit_outage_chances(settled, model))
+    scored_days = days.where(F.col("sale_day").between(F.lit(first_day), last_day))
+    predicted = predict_settlement(scored_days, model, chances)
+    nowcast = tables.write("nowcast", _with_settled_revenue(predicted, hours_now))
+    errors = tables.write("errors", measure_nowcast_errors(nowcast))
+    log.info("settled revenue nowcast: %s", errors.first().asDict())
+    return nowcast

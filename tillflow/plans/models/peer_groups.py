@@ -7,9 +7,9 @@ from tillflow.functions.time import local_hour, valid_time_zone
 from tillflow.operators.kmeans import Centres, fit_centres, nearest_centre
 from tillflow.operators.literal import nested_literal
 from tillflow.operators.resolve import live_sales
+from tillflow.sinks.tables import ResultTables
 from tillflow.sources.tables import read_feed, read_table
 from tillflow.storage.scratch import output_folder
-from tillflow.storage.warehouse import Warehouse
 
 
 def daypart_profiles(sales: DataFrame, stores: DataFrame) -> DataFrame:
@@ -62,11 +62,9 @@ def cluster_stores_by_daypart(
     Writes the stores' ``profiles``, their ``peer_groups`` and the groups' ``mean_profiles``.
     """
     sales, stores = live_sales(read_feed(spark, data_dir)), read_table(spark, data_dir, "stores")
-    tables = Warehouse(spark, output_folder(spark, output_dir))
-    with tables.transaction() as change:
-        change.replace("profiles", daypart_profiles(sales, stores))
-        profiles = change.read("profiles")
-        centres = fit_centres(profiles, "store_id", "profile", group_count)
-        members, groups = assign_peer_groups(profiles, centres)
-        change.replace_all(peer_groups=members, mean_profiles=groups)
+    tables = ResultTables(spark, output_folder(spark, output_dir))
+    profiles = tables.write("profiles", daypart_profiles(sales, stores))
+    centres = fit_centres(profiles, "store_id", "profile", group_count)
+    members, groups = assign_peer_groups(profiles, centres)
+    tables.write_all(peer_groups=members, mean_profiles=groups)
     return tables.read("peer_groups")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tillflow.functions.money import amount, is_finite
 from tillflow.functions.time import utc_day
 from tillflow.operators.resolve import live_sales
+from tillflow.sinks.tables import ResultTables
 from tillflow.sources.tables import read_feed
 from tillflow.storage.scratch import output_folder
-from tillflow.storage.warehouse import Warehouse
 
 # A sketch keeps the 2**13 lowest hashes: at most 64 KB, for a standard error of 1.1%.
 SKETCH_BITS = 13
@@ -44,9 +44,9 @@ def approx_distinct_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a table of ``sketches``, and estimate distinct transactions at every level from it."""
-    tables = Warehouse(spark, output_folder(spark, output_dir))
-    stored = tables.publish(sketches=sketch_transactions(read_feed(spark, data_dir)))
-    return estimate_distinct_transactions(stored.read("sketches"))
+    tables = ResultTables(spark, output_folder(spark, output_dir))
+    stored = tables.write("sketches", sketch_transactions(read_feed(spark, data_dir)))
+    return estimate_distinct_transactions(stored)
 
 
 def estimate_value_quantiles(sales: DataFrame) -> DataFrame:

@@ -20,14 +20,12 @@ from tillflow.functions.money import amount_or_zero
 from tillflow.functions.time import seconds_between
 from tillflow.operators.validation import accepted
 from tillflow.schema import INSERT
+from tillflow.sinks.tables import ResultTables
 from tillflow.sources.tables import read_feed
 from tillflow.storage.scratch import materialize, output_folder
-from tillflow.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-MODEL_MARK = "void risk model"
-
 _FEATURES = ["store_id", "payment_group", "log_amount", "unpriced", "log_delay"]
 _HASHED_FEATURES = 1 << 15
 _TYPICAL_AMOUNT, _LARGEST_AMOUNT = 40.0, 1_000.0
@@ -136,16 +134,15 @@ def void_risk_scores(
 ) -> DataFrame:
     """Learn from what had arrived before ``cutoff``, and score the sales that arrived since.
 
-    Saves the model, scores with the saved copy, and writes the ``scores`` and their ``quality``.
+    Saves the model, scores with the saved copy, and writes the ``scores`` and their ``quality``,
+    which names the model's subfolder.
     """
     feed, is_past = read_feed(spark, data_dir), F.col("arrived_at") < cutoff
-    tables = Warehouse(spark, output_folder(spark, output_dir))
+    tables = ResultTables(spark, output_folder(spark, output_dir))
     saved = tables.folder.subfolder("models/void-risk-")
     train_void_model(label_sales(feed.where(is_past))).save(saved.path)
     scores = score_sales(PipelineModel.load(saved.path), label_sales(feed).where(~is_past))
-    with tables.transaction() as change:
-        change.marks[MODEL_MARK] = saved.name
-        change.replace("scores", scores.drop("arrived_at", "event_ts", "payment_type"))
-        change.replace("quality", measure_score_quality(change.read("scores")))
-        log.info("void risk: %s", change.read("quality").first().asDict())
-    return tables.read("scores")
+    scores = tables.write("scores", scores.drop("arrived_at", "event_ts", "payment_type"))
+    quality = measure_score_quality(scores).withColumn("model", F.lit(saved.name))
+    log.info("void risk: %s", tables.write("quality", quality).first().asDict())
+    return scores

@@ -1,28 +1,42 @@
 """The batch report on a change feed, and its sections as queries of their own."""
 
+from contextlib import ExitStack
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.events import is_live, is_void, latest_of, precedence
+from tillflow.functions.events import is_complete, is_live, is_void, latest_of, precedence
 from tillflow.functions.money import currency_text, to_cents
 from tillflow.functions.position import POSITION
 from tillflow.functions.time import iso_text
+from tillflow.operators.literal import one_row
 from tillflow.operators.metrics import DEFAULT_WINDOW, window_metrics, with_rounded_revenue
 from tillflow.operators.numbering import leading_rows, number_rows
-from tillflow.operators.resolve import live_sales
+from tillflow.operators.resolve import latest_events, without_voids
 from tillflow.operators.validation import accepted, rejected, without_accepted_payloads
 from tillflow.plans.ingest.reading import restore_landing_folder
 from tillflow.plans.sales.windows import windowed_store_sales
-from tillflow.schema import UPDATE
+from tillflow.schema import METRICS_FIELDS, UPDATE
+from tillflow.sinks.tables import ResultTables
 from tillflow.sources.files import read_event_files
 from tillflow.sources.tables import read_feed
-from tillflow.storage.scratch import output_folder
-from tillflow.storage.warehouse import Snapshot, Warehouse
+from tillflow.storage.scratch import materialize, output_folder, scratch_folder
 
 REPORT_SECTIONS = ("event_counts", "summary", "correction_example", "first_windows", "top_windows")
 
+_SUMMARY_COLUMNS = {
+    "rejected_lines": "bigint",
+    "total_events": "bigint",
+    "corrections": "bigint",
+    "unique_transactions": "bigint",
+    "live_transactions": "bigint",
+    "voided_transactions": "bigint",
+    "window_rows": "bigint",
+    "total_revenue": "double",
+    "total_units": "bigint",
+}
+
 
 def count_by_op(events: DataFrame) -> DataFrame:
     """The number of events of each op, beside the number of all events."""
@@ -67,7 +81,7 @@ def transaction_history(
     """One transaction's accepted events in sequence, beside the quantity that the metrics use."""
     own = accepted(events).where(F.col("transaction_id") == transaction_id)
     shown = own.select("transaction_id", "op", "op_seq", "quantity", "event_ts", seen_order)
-    history = number_rows(shown, ["op_seq", seen_order], "history_no")
+    history = number_rows(materialize(shown), ["op_seq", seen_order], "history_no")
     resolved = history.agg(F.min_by(F.when(is_live(), F.col("quantity")), precedence(seen_order)))
     return history.drop(seen_order).withColumn("resolved_quantity", resolved.scalar())
 
@@ -118,58 +132,67 @@ def top_five_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_windows(windowed_store_sales(spark, data_dir))
 
 
-def _summary(events: DataFrame, metrics: DataFrame) -> DataFrame:
-    totals = metrics.agg(
-        F.struct(
-            F.zeroifnull(F.sum("transaction_count")).alias("sales"),
-            F.count("*").alias("window_rows"),
-            to_cents(F.zeroifnull(F.sum("total_revenue"))).alias("total_revenue"),
-            F.zeroifnull(F.sum("total_units")).alias("total_units"),
-        )
-    )
-    counts = accepted(events).agg(
-        F.count("*").alias("total_events"),
-        F.count_if(F.col("op") == UPDATE).alias("corrections"),
-        F.count_distinct("transaction_id").alias("unique_transactions"),
-    )
-    return counts.withColumn("totals", totals.scalar()).select(
-        rejected(events).agg(F.count("*")).scalar().alias("rejected_lines"),
-        *counts.columns,
-        F.col("totals.sales").alias("live_transactions"),
-        (F.col("unique_transactions") - F.col("totals.sales")).alias("voided_transactions"),
-        "totals.window_rows",
-        "totals.total_revenue",
-        "totals.total_units",
-    )
+def _line_counts() -> list[Column]:
+    return [
+        F.count_if(~is_complete()).alias("rejected_lines"),
+        F.count_if(is_complete()).alias("total_events"),
+        F.count_if(is_complete() & (F.col("op") == UPDATE)).alias("corrections"),
+    ]
+
+
+def _transaction_counts() -> list[Column]:
+    return [
+        F.count("*").alias("unique_transactions"),
+        F.count_if(is_live()).alias("live_transactions"),
+        F.count_if(is_void()).alias("voided_transactions"),
+    ]
+
+
+def _metrics_totals() -> list[Column]:
+    return [
+        F.count("*").alias("window_rows"),
+        to_cents(F.zeroifnull(F.sum("total_revenue"))).alias("total_revenue"),
+        F.zeroifnull(F.sum("total_units")).alias("total_units"),
+    ]
 
 
 def write_sales_report(
     spark: SparkSession, input_dir: str, report_dir: str, window: timedelta = DEFAULT_WINDOW
-) -> Snapshot:
+) -> ResultTables:
     """Report on the ``.jsonl`` files in ``input_dir``, parsing each line once.
 
-    Writes the ``REPORT_SECTIONS`` and a ``quarantine`` of the rejected lines as tables, all in one
-    transaction, so a rerun replaces the report as a whole.
+    Writes the ``REPORT_SECTIONS`` and a ``quarantine`` of the rejected lines as tables. A rerun
+    replaces the report as a whole. The summary is counted on the way and costs no pass of its own.
     """
-    report = Warehouse(spark, report_dir)
-    with report.transaction() as change:
-        events = change.cached(without_accepted_payloads(read_event_files(spark, input_dir)))
-        metrics = with_rounded_revenue(window_metrics(live_sales(events, POSITION), window))
-        change.cached(metrics)
-        change.replace_all(
+    report, summary = ResultTables(spark, report_dir), {}
+    with ExitStack() as scratch:
+
+        def counted(rows: DataFrame, figures: list[Column]) -> DataFrame:
+            seen, folder = Observation(), scratch.enter_context(scratch_folder(spark, "report"))
+            stored = materialize(rows.observe(seen, *figures), into=folder)
+            summary.update(seen.get)
+            return stored
+
+        lines = without_accepted_payloads(read_event_files(spark, input_dir))
+        events = counted(lines, _line_counts())
+        latest = latest_events(accepted(events), POSITION).select(*METRICS_FIELDS)
+        sales = without_voids(counted(latest, _transaction_counts()))
+        metrics = counted(with_rounded_revenue(window_metrics(sales, window)), _metrics_totals())
+        report.write_all(
             quarantine=rejected(events).hint("rebalance"),
             event_counts=count_by_op(accepted(events)),
-            summary=_summary(events, metrics),
+            summary=one_row(spark, summary, _SUMMARY_COLUMNS),
             correction_example=correction_example(events, POSITION),
             first_windows=earliest_windows(metrics),
             top_windows=best_windows(metrics),
         )
-    return report.snapshot()
+    return report
 
 
 def sales_report_from_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the whole report on the archived landing folder, and return its summary row."""
-    landing = restore_landing_folder(spark, data_dir)
-    return write_sales_report(spark, landing, output_folder(spark, output_dir)).read("summary")
+    with restore_landing_folder(spark, data_dir) as landing:
+        report = write_sales_report(spark, landing.path, output_folder(spark, output_dir))
+    return report.read("summary")

@@ -15,9 +15,9 @@ from tillflow.operators.resolve import changes_by_batch, past_and_present
 from tillflow.operators.validation import accepted
 from tillflow.operators.versions import NEXT, versions_with
 from tillflow.schema import EVENT_COLUMNS, METRICS_FIELDS, METRICS_KEY, SALE_FIELDS
+from tillflow.sinks.tables import ResultTables
 from tillflow.sources.tables import read_feed
 from tillflow.storage.scratch import output_folder
-from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming.outputs import STATE_CHANGES, ChangeFeedJob
 
 _BATCH_WINDOW = ("batch_no", *METRICS_KEY)
@@ -41,8 +41,8 @@ def transaction_version_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the audit trail of all versions with their periods of validity to ``history``."""
-    tables = Warehouse(spark, output_folder(spark, output_dir))
-    return tables.publish(history=version_history(read_feed(spark, data_dir))).read("history")
+    tables = ResultTables(spark, output_folder(spark, output_dir))
+    return tables.write("history", version_history(read_feed(spark, data_dir)))
 
 
 def sales_known_at(feed: DataFrame, moment: datetime) -> DataFrame:

@@ -1,22 +1,22 @@
 """Three ways to bring a stored metrics table up to date: whole, by touched window, by day."""
 
 import logging
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.events import is_live
 from tillflow.functions.money import amount_or_zero, to_cents
-from tillflow.functions.time import floor_time, utc_day
+from tillflow.functions.time import DAY, floor_time, utc_day
 from tillflow.operators.changes import SIGN, replacing
 from tillflow.operators.metrics import DEFAULT_WINDOW, window_metrics
 from tillflow.operators.resolve import live_sales, past_and_present
-from tillflow.schema import METRICS_COLUMNS, METRICS_FIELDS, METRICS_KEY
+from tillflow.operators.skew import rows_with_keys
+from tillflow.schema import METRICS_COLUMNS, METRICS_FIELDS, METRICS_KEY, ddl
+from tillflow.sinks.tables import ParquetTable, ResultTables
 from tillflow.sources.tables import read_feed, read_table
-from tillflow.storage.commits import Table
 from tillflow.storage.scratch import output_folder
-from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming.metrics import METRICS, WindowMetricsJob, current_metrics
 
 log = logging.getLogger(__name__)
@@ -31,47 +31,50 @@ def recompute_metrics_from_state(
 ) -> DataFrame:
     """Replace the whole metrics table by the metrics of a stored table of live sales."""
     metrics = window_metrics(read_table(spark, data_dir, "opening_state"))
-    published = Warehouse(spark, output_folder(spark, output_dir)).publish(metrics=metrics)
-    log.info("recomputed %d metrics rows", published.row_count(METRICS))
-    return published.read(METRICS)
+    tables, written = ResultTables(spark, output_folder(spark, output_dir)), Observation()
+    stored = tables.write(METRICS, metrics.observe(written, F.count("*").alias("rows")))
+    log.info("recomputed %d metrics rows", written.get["rows"])
+    return stored
 
 
 def incremental_window_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Carry the opening state's metrics through the feed, redoing only the touched windows."""
-    job = WindowMetricsJob(spark, output_folder(spark, output_dir), always_incremental=True)
+    job = WindowMetricsJob(spark, output_folder(spark, output_dir))
     job.adopt(read_table(spark, data_dir, "opening_state"))
     job.process_history(read_feed(spark, data_dir))
     return current_metrics(job.tables.snapshot())
 
 
 class MetricsByDay:
-    """A published metrics table that is divided by UTC day, so that days can be rebuilt alone."""
+    """A plain metrics table that is divided by UTC day, so that days can be rebuilt alone."""
 
     def __init__(self, spark: SparkSession, path: str, window: timedelta = DEFAULT_WINDOW) -> None:
-        table = Table(METRICS_COLUMNS | {"sale_day": "date"}, METRICS_KEY, ["sale_day"])
-        self.tables = Warehouse(spark, path, {METRICS_BY_DAY: table})
+        self.table = ParquetTable(spark, f"{path}/{METRICS_BY_DAY}")
         self.window = window
 
     def publish(self, feed: DataFrame) -> None:
         """Replace all days by the metrics of ``feed``."""
-        with self.tables.transaction() as change:
-            change.replace(METRICS_BY_DAY, self._compute(feed))
+        self.table.swap(self.table.files(), self._compute(feed), ["sale_day"])
 
     def backfill(self, feed: DataFrame, first_day: date, last_day: date) -> None:
-        """Replace these days, both included, by their metrics in ``feed``, and no others."""
-
-        def chosen_days(metrics: DataFrame) -> DataFrame:
-            return metrics.where(F.col("sale_day").between(first_day, last_day))
-
-        rebuilt = chosen_days(self._compute(feed))
-        with self.tables.transaction() as change:
-            change.rewrite(METRICS_BY_DAY, lambda outdated: rebuilt, chosen_days)
+        """Replace these days, both included, by their metrics in ``feed``, and no others.
+
+        Only the transactions with an event in a window of these days are resolved.
+        """
+        start, end = (datetime.combine(day, time(), UTC) for day in (first_day, last_day + DAY))
+        nearby = feed.where(F.col("event_ts").between(start, end + self.window))
+        affected = rows_with_keys(feed, nearby.select("transaction_id").distinct())
+        rebuilt = self._compute(affected).where(F.col("sale_day").between(first_day, last_day))
+        days = {f"sale_day={first_day + n * DAY}" for n in range((end - start).days)}
+        outdated = [file for file in self.table.files() if file.partition("/")[0] in days]
+        self.table.swap(outdated, rebuilt, ["sale_day"])
 
     def read(self) -> DataFrame:
         """The metrics of all days."""
-        return self.tables.read(METRICS_BY_DAY).drop("sale_day")
+        reader = self.table.spark.read.schema(ddl(METRICS_COLUMNS | {"sale_day": "string"}))
+        return reader.parquet(self.table.path).drop("sale_day")
 
     def _compute(self, feed: DataFrame) -> DataFrame:
         metrics = window_metrics(live_sales(feed), self.window)

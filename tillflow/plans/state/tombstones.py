@@ -12,7 +12,7 @@ from tillflow.operators.validation import accepted
 from tillflow.sources.feed import as_source_events
 from tillflow.sources.tables import read_feed
 from tillflow.storage.scratch import output_folder
-from tillflow.streaming.state import STATE, StateJob
+from tillflow.streaming.state import StateJob, current_state
 
 TOMBSTONE_RETENTION = timedelta(hours=168)
 TRIED_RETENTION_HOURS = (1, 6, 24, 72, 168, 336)
@@ -29,7 +29,7 @@ def expire_tombstones(
     job = StateJob(spark, output_folder(spark, output_dir))
     job.bootstrap(as_source_events(feed))
     job.drop_tombstones(feed.agg(shift_time(F.max("arrived_at"), -retention)).scalar())
-    state = job.tables.read(STATE)
+    state = current_state(job.tables.snapshot())
     return state.select("transaction_id", "op_seq", "arrived_at", is_void().alias("is_tombstone"))
 
 

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.profiles import load_profile
-from tillflow.sources.replay import TIME_SLICES, Deliveries, time_slice
+from tillflow.sinks.tables import shared_table
+from tillflow.sources.replay import Deliveries, time_slice
 from tillflow.sources.tables import read_feed, read_table
 from tillflow.storage.scratch import output_folder
 from tillflow.storage.warehouse import Snapshot
+from tillflow.streaming.existing import TABLE_TOTALS, ExistingTablesJob
 from tillflow.streaming.metrics import current_metrics
 from tillflow.streaming.replay import replay_feed, replay_files, replay_records, run_during
 from tillflow.streaming.sales import PROGRESS, SalesJob
@@ -32,7 +34,7 @@ def _run_on_files(spark: SparkSession, data_dir: str, root: str) -> Snapshot:
 def _run_on_topic(spark: SparkSession, data_dir: str, root: str) -> Snapshot:
     records = read_table(spark, data_dir, "till_topic_records")
     profile = load_profile("topic-dump", root)
-    return replay_records(profile, records, time_slice(records, "broker_ts"))
+    return replay_records(profile, records, "broker_ts")
 
 
 def file_stream_sales_metrics(
@@ -55,7 +57,7 @@ def shard_stream_current_state(
     """The live sales after streaming the records of a sharded cloud stream."""
     records = read_table(spark, data_dir, "till_shard_records")
     profile = load_profile("shard-dump", output_folder(spark, output_dir))
-    return current_sales(replay_records(profile, records, time_slice(records, "arrived_at")))
+    return current_sales(replay_records(profile, records, "arrived_at"))
 
 
 def source_switch_shared_state(
@@ -124,12 +126,13 @@ def topic_stream_start_at_latest(
     job = SalesJob.for_profile(spark, profile)
     is_backlog = F.col("broker_ts") < first_start
     later = records.where(~is_backlog)
+    delivery = time_slice(later, "broker_ts", profile.replay_batch)
     with (
         Deliveries(records.where(is_backlog), F.lit(0), source.path) as backlog,
-        Deliveries(later, time_slice(later, "broker_ts"), source.path) as deliveries,
+        Deliveries(later, delivery, source.path) as deliveries,
     ):
         backlog.release_all()
-        job.drain(source, profile.checkpoint_path)
+        job.run(source, profile.checkpoint_path)
         run_during(job, source, profile.checkpoint_path, iter(deliveries))
     return current_sales(job.tables.snapshot())
 
@@ -144,10 +147,32 @@ def merge_with_added_field(
     records = read_table(spark, data_dir, "till_topic_records")
     profile = load_profile("topic-dump", output_folder(spark, output_dir))
     wider = replace(profile, columns={**profile.columns, "lane_no": "int"})
-    is_earlier, half = F.col("broker_ts") < widened_at, TIME_SLICES // 2
+    is_earlier = F.col("broker_ts") < widened_at
     for settings, period in (profile, is_earlier), (wider, ~is_earlier):
         job, arriving = SalesJob.for_profile(spark, settings), records.where(period)
-        delivery = time_slice(arriving, "broker_ts", half)
+        delivery = time_slice(arriving, "broker_ts", settings.replay_batch)
         with Deliveries(arriving, delivery, settings.source.path) as deliveries:
             run_during(job, settings.source, settings.checkpoint_path, iter(deliveries))
     return current_sales(job.tables.snapshot())
+
+
+def stream_into_existing_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_path: str | None = None,
+    metrics_path: str | None = None,
+    state_format: str = "parquet",
+) -> DataFrame:
+    """Take over another job's two tables in place, and total what readers find after each batch.
+
+    The opening state and the published metrics are first stored at the two paths, unless a table is
+    there already. The job's own records go to ``output_dir``.
+    """
+    root = output_folder(spark, output_dir)
+    sales = shared_table(spark, state_path or f"{root}/sales", state_format)
+    metrics = shared_table(spark, metrics_path or f"{root}/metrics")
+    read_table(spark, data_dir, "opening_state").write.save(sales.path, state_format, "ignore")
+    read_table(spark, data_dir, "published_metrics").write.parquet(metrics.path, "ignore")
+    job = ExistingTablesJob(spark, f"{root}/tables", sales=sales, metrics=metrics)
+    return replay_feed(job, read_feed(spark, data_dir)).read(TABLE_TOTALS)

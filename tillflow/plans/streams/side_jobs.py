@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.sources.feed import ReceivedFeed
-from tillflow.sources.replay import Deliveries, time_slice
+from tillflow.operators.partitions import ID_RANGE
+from tillflow.sources.replay import BatchLimits, time_slice
 from tillflow.sources.tables import read_feed, read_table
-from tillflow.storage.scratch import output_folder, scratch_folder
+from tillflow.storage.scratch import output_folder
 from tillflow.streaming import activity, arrivals, frequent, metrics, outputs, voids
 from tillflow.streaming.replay import replay_feed
 
@@ -31,16 +31,20 @@ def stream_drop_redeliveries(
     """The at-least-once feed turned into one that carries each event once."""
     job = outputs.RedeliveryFilterJob(spark, output_folder(spark, output_dir))
     passed = replay_feed(job, read_feed(spark, data_dir)).read(outputs.PASSED_EVENTS)
-    return passed.drop("arrived_at")
+    return passed.drop("arrived_at", ID_RANGE)
 
 
 def stream_finalized_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    limits: BatchLimits = BatchLimits(),
 ) -> DataFrame:
     """Each window's metrics as published once, ten minutes after its end, and never restated."""
     feed = read_feed(spark, data_dir)
     job = outputs.FinalizedWindowsJob(spark, output_folder(spark, output_dir))
-    return replay_feed(job, feed, time_slice(feed, "arrived_at")).read(outputs.FINAL_METRICS)
+    in_order_of_arrival = feed.withColumn("batch_no", time_slice(feed, "arrived_at", limits))
+    return replay_feed(job, in_order_of_arrival).read(outputs.FINAL_METRICS)
 
 
 def stream_rolling_hour_sales(
@@ -73,7 +77,7 @@ def stream_match_voids_to_sales(
 ) -> DataFrame:
     """Each void with the sale rung up within three minutes before it, if there is one."""
     job = voids.VoidMatchJob(spark, output_folder(spark, output_dir))
-    return replay_feed(job, read_feed(spark, data_dir)).read(voids.VOID_MATCHES)
+    return voids.current_void_matches(replay_feed(job, read_feed(spark, data_dir)))
 
 
 def stream_void_rate_alerts(
@@ -81,7 +85,7 @@ def stream_void_rate_alerts(
 ) -> DataFrame:
     """The hours in which a store voided an unusually large share of its transactions."""
     job = voids.VoidAlertJob(spark, output_folder(spark, output_dir))
-    return replay_feed(job, read_feed(spark, data_dir)).read(voids.VOID_ALERTS)
+    return voids.current_alerts(replay_feed(job, read_feed(spark, data_dir)))
 
 
 def stream_store_activity_sessions(
@@ -115,9 +119,5 @@ def stream_arrival_rates(
 ) -> DataFrame:
     """Each store's events per completed hour of arrival, to size the job and spot catch-ups."""
     job = arrivals.ArrivalRateJob(spark, output_folder(spark, output_dir))
-    feed = read_feed(spark, data_dir).select("arrived_at", *job.columns)
-    with scratch_folder(spark, "replay") as scratch:
-        source = ReceivedFeed(f"{scratch.path}/received")
-        for _ in Deliveries(feed, time_slice(feed, "arrived_at", slices=2), source.path):
-            job.start(source, f"{scratch.path}/checkpoint", None).awaitTermination()
-    return job.read()
+    replay_feed(job, read_feed(spark, data_dir))
+    return job.completed_windows()

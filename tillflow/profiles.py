@@ -9,10 +9,12 @@ from importlib.resources import files
 from pathlib import Path
 
 from tillflow.operators.merge import MERGE_MODES, MergeMode
+from tillflow.operators.partitions import IDS_PER_RANGE
 from tillflow.schema import EVENT_COLUMNS, Columns
 from tillflow.sources.base import EventSource
 from tillflow.sources.feed import ReceivedFeed
 from tillflow.sources.files import JsonFiles
+from tillflow.sources.replay import BatchLimits
 from tillflow.sources.shards import KinesisStream, ShardDump
 from tillflow.sources.topic import KafkaTopic, TopicDump
 
@@ -40,6 +42,10 @@ class Profile:
     trigger_interval: timedelta
     merge_mode: MergeMode
     columns: Columns
+    ids_per_range: int
+    retention: timedelta
+    compact_every: int
+    replay_batch: BatchLimits
 
 
 def parse_length(text: str) -> timedelta:
@@ -71,8 +77,10 @@ def _build_profile(name: str, settings: dict, root: str) -> Profile:
         return path if "://" in path else posixpath.join(root, path)
 
     source = settings.pop("source")
-    if "path" in source:
-        source["path"] = located(source["path"])
+    source |= {key: located(source[key]) for key in ("path", "archive_path") if key in source}
+    replay_batch = settings.pop("replay_batch", {})
+    if "span" in replay_batch:
+        replay_batch["span"] = parse_length(replay_batch["span"])
     merge_mode = settings.pop("merge_mode", "highest_sequence_wins")
     profile = Profile(
         name=name,
@@ -83,6 +91,10 @@ def _build_profile(name: str, settings: dict, root: str) -> Profile:
         trigger_interval=parse_length(settings.pop("trigger_interval", "10 seconds")),
         merge_mode=_choose("merge mode", merge_mode, MERGE_MODES),
         columns=EVENT_COLUMNS | settings.pop("added_fields", {}),
+        ids_per_range=settings.pop("ids_per_range", IDS_PER_RANGE),
+        retention=parse_length(settings.pop("retention", "1 day")),
+        compact_every=settings.pop("compact_every", 100),
+        replay_batch=BatchLimits(**replay_batch),
     )
     if settings:
         raise ValueError(f"profile {name!r} has unknown settings: {', '.join(settings)}")

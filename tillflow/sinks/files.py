@@ -6,37 +6,28 @@ import time
 from pyspark.sql import DataFrame
 
 from tillflow.functions.payload import encode_payload
+from tillflow.sinks.editions import publish, retire
 from tillflow.storage.filesystem import Folder
 
-_FILE_NAME = "events-{:09d}.jsonl"
-_PUBLISHED = re.compile(r"events-\d{9}\.jsonl")
+_FILE_NAME = "events-{edition:019d}-{number:09d}.jsonl"
+_PUBLISHED = re.compile(r"events-\d{19}-\d{9}\.jsonl")
 
 
 def write_event_files(events: DataFrame, path: str, order: str = "arrival_no") -> None:
     """Write one line per event, so that file name order and then line order follow ``order``.
 
     The files are written in parallel, each holding one range of ``order``, and appear only when all
-    are complete. They take the place of the files published there before, which are kept in a
-    ``_superseded-`` subfolder that readers pass over. Other files in the folder are left alone.
+    are complete. They take the place of the edition published there before, under new names, so
+    that a stream which has read the old files reads these too. Other files are left alone.
     """
-    folder = Folder(events.sparkSession, path)
+    folder, edition = Folder(events.sparkSession, path), time.time_ns()
     with folder.subfolder("_publishing-") as staging:
         lines = events.orderBy(order).select(encode_payload())
         lines.write.options(maxRecordsPerFile=0, compression="none").text(staging.path)
-        _keep_previous_edition(folder)
         parts = sorted(folder.names(staging.name), key=lambda part: int(part.split("-")[1]))
-        # A file stream goes by age, so the files are dated in the order of their names.
-        oldest = time.time_ns() // 1_000_000 - len(parts)
-        for number, part in enumerate(parts, start=1):
-            written = f"{staging.name}/{part}"
-            folder.set_modified(written, oldest + number)
-            folder.move(written, folder / _FILE_NAME.format(number))
-
-
-def _keep_previous_edition(folder: Folder) -> None:
-    previous = [name for name in folder.names() if _PUBLISHED.fullmatch(name)]
-    if previous:
-        edition = folder.subfolder("_superseded-")
-        folder.make(edition.name)
-        for name in previous:
-            folder.move(name, f"{edition.path}/{name}")
+        moves = [
+            (f"{staging.name}/{part}", _FILE_NAME.format(edition=edition, number=number))
+            for number, part in enumerate(parts, start=1)
+        ]
+        retire(folder, [name for name in folder.names() if _PUBLISHED.fullmatch(name)])
+        publish(folder, moves)

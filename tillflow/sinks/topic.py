@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tillflow.functions.payload import encode_payload
 from tillflow.operators.numbering import consecutive_slices
 from tillflow.schema import CHANGE_TOPIC
-from tillflow.storage.warehouse import Warehouse
+from tillflow.sinks.tables import ResultTables
 
+OUTBOX = "outbox"
 TOPIC_PARTITIONS = 12
 WAVE_SIZE = 50_000_000
 
@@ -27,11 +28,8 @@ def _route() -> Column:
     return F.coalesce("transaction_id", F.col("arrival_no").cast("string"))
 
 
-def _records(routed: DataFrame) -> DataFrame:
-    return routed.select(
-        "arrival_no",
-        "topic",
-        "partition_no",
+def _message() -> tuple[Column, Column]:
+    return (
         F.col("transaction_id").cast("binary").alias("msg_key"),
         encode_payload().cast("binary").alias("msg_value"),
     )
@@ -43,13 +41,17 @@ def write_outbox(routed: DataFrame, path: str) -> DataFrame:
     The files hold the records by partition and then arrival. They are cut by range, so a hot key
     fills several files in turn, and the table appears only when all of them are written.
     """
-    records = _records(routed.orderBy("partition_no", "arrival_no"))
-    return Warehouse(routed.sparkSession, path).publish(outbox=records).read("outbox")
+    ordered = routed.orderBy("partition_no", "arrival_no")
+    records = ordered.select("arrival_no", "topic", "partition_no", *_message())
+    return ResultTables(routed.sparkSession, path).write(OUTBOX, records)
 
 
-def send_to_kafka(routed: DataFrame, brokers: str, wave_size: int = WAVE_SIZE) -> None:
+def send_to_kafka(
+    events: DataFrame, brokers: str, topic: str = CHANGE_TOPIC, wave_size: int = WAVE_SIZE
+) -> None:
     """Send the events and wait until all are acknowledged. Needs Spark's Kafka connector.
 
+    No partition is named, so a record joins those that the tills have sent under the same key.
     Kafka keeps order only per producer, so the records of a key must leave through one task at a
     time. To bound that task for a hot key, the events go out in waves of about ``wave_size``, each
     once the one before is acknowledged.
@@ -59,9 +61,7 @@ def send_to_kafka(routed: DataFrame, brokers: str, wave_size: int = WAVE_SIZE) -
         "kafka.acks": "all",
         "kafka.enable.idempotence": "true",
     }
-    for wave in consecutive_slices(routed, "arrival_no", wave_size):
-        records = _records(wave.repartition(_route()).sortWithinPartitions("arrival_no"))
-        messages = records.selectExpr(
-            "topic", "partition_no AS partition", "msg_key AS key", "msg_value AS value"
-        )
+    for wave in consecutive_slices(events, "arrival_no", wave_size):
+        ordered = wave.repartition(_route()).sortWithinPartitions("arrival_no")
+        messages = ordered.select(F.lit(topic), *_message()).toDF("topic", "key", "value")
         messages.write.save(format="kafka", mode="append", **producer)

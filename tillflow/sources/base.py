@@ -12,15 +12,18 @@ from tillflow.operators.skew import spread_out
 from tillflow.schema import Columns, ddl
 from tillflow.storage.filesystem import Folder
 
+# By default Spark passes over a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE_DAYS = 36_500
+BYTES_PER_TRIGGER = 16 << 30
+
 
 class EventSource(ABC):
     """A stream of till events. Everything after :meth:`decode` is the same for all sources.
 
-    A job passes over a batch several times, and caches it if the source is ``costly`` to read
-    again.
+    The events of a source that ``is_numbered`` are stored decoded, in batches of a receiver.
     """
 
-    costly = True
+    is_numbered = False
 
     @abstractmethod
     def stream(self, spark: SparkSession, checkpoint_path: str) -> DataFrame:
@@ -42,13 +45,17 @@ def decode_payloads(records: DataFrame, position: Column, columns: Columns) -> D
     return events.withColumn("batch_no", F.lit(None).cast("bigint"))
 
 
-def folder_reader(spark: SparkSession, path: str) -> DataStreamReader:
+def folder_reader(
+    spark: SparkSession, path: str, max_age_days: int = ANY_FILE_AGE_DAYS
+) -> DataStreamReader:
     """A reader for the files that appear in or below a folder, which is created if need be."""
     Folder(spark, path).make()
-    # By default Spark passes over a file that is a week older than the newest one it has seen.
-    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge=f"{max_age_days}d")
 
 
-def stream_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, columns: Columns, bytes_per_trigger: int | None = None
+) -> DataFrame:
     """Stream the Parquet files that appear in or below a folder."""
-    return folder_reader(spark, path).schema(ddl(columns)).parquet(path)
+    limit = {"maxBytesPerTrigger": bytes_per_trigger} if bytes_per_trigger else {}
+    return folder_reader(spark, path).options(**limit).schema(ddl(columns)).parquet(path)

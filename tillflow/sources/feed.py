@@ -20,7 +20,7 @@ class ReceivedFeed(EventSource):
     """Follows a folder into which the receiver moves each batch as a subfolder of Parquet files."""
 
     path: str
-    costly = False
+    is_numbered = True
 
     def stream(self, spark: SparkSession, checkpoint_path: str) -> DataFrame:
         return stream_parquet(spark, self.path, FEED_COLUMNS)

@@ -1,5 +1,6 @@
 """Events from a landing folder of JSON-lines files, subfolders included."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,16 +9,39 @@ from pyspark.sql import functions as F
 from tillflow.functions.position import file_position
 from tillflow.operators.decode import decode_events
 from tillflow.schema import EVENT_COLUMNS, Columns
-from tillflow.sources.base import EventSource, decode_payloads, folder_reader
+from tillflow.sources.base import ANY_FILE_AGE_DAYS, EventSource, decode_payloads, folder_reader
 
 EVENT_FILE_SUFFIX = ".jsonl"
 
+_ESCAPE_MARK = "escaped~"
+# Spark and Hadoop hide such files, fail on them, or take them for compressed.
+_SPECIAL_NAME = re.compile(
+    rf"^(?:$|[._]|{_ESCAPE_MARK})|[:/\x00-\x1f]"
+    r"|\.(?:_COPYING_|bz2|deflate|gz|gzip|lz4|lzo|snappy|zstd?)$",
+    re.IGNORECASE,
+)
+
+
+def stored_name(name: str) -> str:
+    """A name under which Spark reads a file as plain text. Our readers report it as ``name``."""
+    if not _SPECIAL_NAME.search(name):
+        return name
+    stem = name.removesuffix(EVENT_FILE_SUFFIX)
+    escaped = re.sub(r"[%+.:/\x00-\x1f]", lambda mark: f"%{ord(mark[0]):02X}", stem)
+    return _ESCAPE_MARK + escaped + name[len(stem) :]
+
+
+def event_lines(lines: DataFrame) -> DataFrame:
+    """The archived lines of the files whose names end in exactly ``.jsonl``."""
+    return lines.where(F.col("file_name").endswith(EVENT_FILE_SUFFIX))
+
 
 def _non_blank_lines(text: DataFrame) -> DataFrame:
     # Spark reports the name URI-encoded, but leaves a plus sign as it is.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    unescaped = F.try_url_decode(F.substr(name, F.lit(len(_ESCAPE_MARK) + 1)))
     return text.where(F.col("value").rlike(r"(?U)\S")).select(
-        name.alias("file_name"),
+        F.coalesce(F.when(name.startswith(_ESCAPE_MARK), unescaped), name).alias("file_name"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
@@ -38,13 +62,23 @@ def read_event_files(spark: SparkSession, path: str, columns: Columns = EVENT_CO
 
 @dataclass(frozen=True)
 class JsonFiles(EventSource):
-    """Streams every file that lands in a folder, oldest first, whatever its name ends in."""
+    """Streams every file that lands in a folder, oldest first, whatever its name ends in.
+
+    Spark lists the folder at each trigger and remembers the files that it has read. To bound both,
+    name an ``archive_path`` outside the folder, to which finished files are moved, and lower
+    ``max_file_age_days``. A file that is so much older than the newest is then passed over.
+    """
 
     path: str
     files_per_trigger: int = 1
+    archive_path: str | None = None
+    max_file_age_days: int = ANY_FILE_AGE_DAYS
 
     def stream(self, spark: SparkSession, checkpoint_path: str) -> DataFrame:
-        reader = folder_reader(spark, self.path).options(maxFilesPerTrigger=self.files_per_trigger)
+        reader = folder_reader(spark, self.path, self.max_file_age_days)
+        reader = reader.options(maxFilesPerTrigger=self.files_per_trigger)
+        if self.archive_path:
+            reader = reader.options(cleanSource="archive", sourceArchiveDir=self.archive_path)
         return _non_blank_lines(reader.text(self.path, lineSep="\n"))
 
     def decode(self, records: DataFrame, columns: Columns) -> DataFrame:

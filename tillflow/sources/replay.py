@@ -1,16 +1,20 @@
 """Turn archived tables back into arriving data, to rebuild tables or rehearse a change."""
 
-import time
 from collections.abc import Iterator
+from dataclasses import dataclass
+from datetime import timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.time import window_number
+from tillflow.operators.literal import nested_literal
+from tillflow.sinks.editions import publish
+from tillflow.sources.files import stored_name
 from tillflow.storage.filesystem import Folder
 from tillflow.storage.parquet import parquet_writer
 
-TIME_SLICES = 4
 LINES_PER_PIECE = 1_000_000
 
 # Small row groups let even a delivery of one file be read by many tasks.
@@ -56,17 +60,41 @@ class Deliveries:
         self._copy.remove()
 
 
-def time_slice(records: DataFrame, clock: str, slices: int = TIME_SLICES) -> Column:
-    """A delivery number from 0 that cuts the records' time span into equal slices."""
-    instant = F.unix_micros(clock)
-    first, last = records.agg(F.min(instant), F.max(instant)).first()
-    if first is None:
-        return F.lit(0)
-    return F.call_function("div", instant - first, F.lit((last - first) // slices + 1))
+@dataclass(frozen=True)
+class BatchLimits:
+    """A replayed batch has at most about ``rows`` records, from at most one ``span`` of time."""
 
+    rows: int = 50_000_000
+    span: timedelta = timedelta(days=14)
 
-def restore_files(lines: DataFrame, path: str, lines_per_piece: int = LINES_PER_PIECE) -> int:
-    """Lay archived lines out as files under their names, dated in name order; return how many.
+
+def time_slice(records: DataFrame, clock: str, limits: BatchLimits = BatchLimits()) -> Column:
+    """A delivery number that rises with ``clock``, and changes as often as the limits demand.
+
+    The cuts are quantiles of the clock. Where several fall on one instant, the records of that
+    instant are dealt over the deliveries between them.
+    """
+    instant, span_no = F.unix_micros(clock), window_number(clock, limits.span)
+    cut_count = (records.count() - 1) // limits.rows
+    if cut_count < 1:
+        return span_no
+    shares = nested_literal([(n + 1) / (cut_count + 1) for n in range(cut_count)], "array<double>")
+    quantiles = F.percentile_approx(instant, shares, max(10_000, 20 * cut_count))
+    cuts = nested_literal(records.agg(quantiles).first()[0], "array<bigint>")
+    steps = F.lit([1 << power for power in reversed(range(cut_count.bit_length()))])
+
+    def cuts_before(limit: Column) -> Column:
+        def bisect(known: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, known + step - 1) < limit, known + step).otherwise(known)
+
+        return F.aggregate(steps, F.lit(0), bisect)
+
+    first, last = cuts_before(instant), cuts_before(instant + 1)
+    return span_no + first + F.pmod(F.xxhash64(*records.columns), last - first + 1)
+
+
+def restore_files(lines: DataFrame, path: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+    """Lay archived lines out as files under their :func:`stored_name`, dated in name order.
 
     So that no task has to write a very long file alone, such a file continues under the same name
     in numbered subfolders. The file readers put these pieces back in order.
@@ -74,36 +102,30 @@ def restore_files(lines: DataFrame, path: str, lines_per_piece: int = LINES_PER_
     folder = Folder(lines.sparkSession, path)
     lines_before = F.greatest(F.col("line_no") - 1, F.lit(0))
     piece = F.call_function("div", lines_before, F.lit(lines_per_piece))
+    # The brackets keep Spark from taking any name for null, or its folder for an unfinished copy.
+    file = F.concat(F.lit("("), "file_name", F.lit(")"))
     with folder.subfolder("_restoring-") as staging:
         (
-            lines.withColumn("piece", piece)
-            .repartition("file_name", "piece")
-            .sortWithinPartitions("file_name", "piece", "line_no")
-            .select("file_name", "piece", "line_text")
+            lines.withColumns({"file": file, "piece": piece})
+            .repartition("file", "piece")
+            .sortWithinPartitions("file", "piece", "line_no")
+            .select("file", "piece", "line_text")
             .write.options(maxRecordsPerFile=0, compression="none")
-            .partitionBy("file_name", "piece")
+            .partitionBy("file", "piece")
             .text(staging.path)
         )
         pieces = sorted(_staged_pieces(folder, staging.name))
         long_files = {name for name, number, _ in pieces if number}
-        oldest = time.time_ns() // 1_000_000 - len(pieces)
-        for age, (name, number, written) in enumerate(pieces):
-            target = name
-            if name in long_files:
-                folder.make(f"piece-{number:019d}")
-                target = f"piece-{number:019d}/{name}"
-            folder.set_modified(written, oldest + age)
-            folder.move(written, folder / target)
-    return len(pieces)
+
+        def target(name: str, number: int) -> str:
+            return (f"piece-{number:019d}/" if name in long_files else "") + stored_name(name)
+
+        publish(folder, [(written, target(name, number)) for name, number, written in pieces])
 
 
 def _staged_pieces(folder: Folder, staging: str) -> Iterator[tuple[str, int, str]]:
     """The file name, piece number and present place of every piece that Spark wrote."""
-    for by_file in folder.names(staging):
-        name = unquote(by_file.removeprefix("file_name="))
-        if name.startswith((".", "_")) or "/" in name:
-            raise ValueError(f"Spark's readers would not find a file named {name!r}")
-        for by_piece in folder.names(f"{staging}/{by_file}"):
-            place = f"{staging}/{by_file}/{by_piece}"
-            (part,) = folder.names(place)
-            yield name, int(by_piece.removeprefix("piece=")), f"{place}/{part}"
+    for written in folder.files(staging):
+        file, piece, _ = written.split("/")
+        name = unquote(file.removeprefix("file="))[1:-1]
+        yield name, int(piece.removeprefix("piece=")), f"{staging}/{written}"

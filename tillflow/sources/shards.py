@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.position import shard_position
 from tillflow.schema import SHARD_RECORD_COLUMNS, Columns
-from tillflow.sources.base import EventSource, decode_payloads, stream_parquet
+from tillflow.sources.base import BYTES_PER_TRIGGER, EventSource, decode_payloads, stream_parquet
 
 
 @dataclass(frozen=True)
@@ -41,9 +41,11 @@ class ShardDump(EventSource):
     """Follows a folder that shard records are dumped into as Parquet."""
 
     path: str
+    bytes_per_trigger: int = BYTES_PER_TRIGGER
 
     def stream(self, spark: SparkSession, checkpoint_path: str) -> DataFrame:
-        return stream_parquet(spark, self.path, SHARD_RECORD_COLUMNS).drop("partition_key")
+        records = stream_parquet(spark, self.path, SHARD_RECORD_COLUMNS, self.bytes_per_trigger)
+        return records.drop("partition_key")
 
     def decode(self, records: DataFrame, columns: Columns) -> DataFrame:
         return decode_payloads(records, shard_position(), columns)

@@ -13,6 +13,7 @@ TABLES = {
     "till_shard_records": schema.SHARD_RECORD_COLUMNS,
     "stores": schema.STORE_COLUMNS,
     "products": schema.PRODUCT_COLUMNS,
+    "published_metrics": schema.METRICS_COLUMNS,
 }
 
 

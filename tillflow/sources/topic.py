@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.position import topic_position
 from tillflow.schema import CHANGE_TOPIC, TOPIC_RECORD_COLUMNS, Columns, ddl
-from tillflow.sources.base import EventSource, decode_payloads, stream_parquet
+from tillflow.sources.base import BYTES_PER_TRIGGER, EventSource, decode_payloads, stream_parquet
+from tillflow.storage.commits import Table
 from tillflow.storage.warehouse import Warehouse
 
 
@@ -54,13 +55,14 @@ class TopicDump(EventSource):
     path: str
     topic: str = CHANGE_TOPIC
     starting_offsets: str = "earliest"
+    bytes_per_trigger: int = BYTES_PER_TRIGGER
 
     def __post_init__(self) -> None:
         if self.starting_offsets not in ("earliest", "latest"):
             raise ValueError(f"start at 'earliest' or 'latest', not {self.starting_offsets!r}")
 
     def stream(self, spark: SparkSession, checkpoint_path: str) -> DataFrame:
-        records = stream_parquet(spark, self.path, TOPIC_RECORD_COLUMNS)
+        records = stream_parquet(spark, self.path, TOPIC_RECORD_COLUMNS, self.bytes_per_trigger)
         records = records.where(F.col("topic") == self.topic)
         if self.starting_offsets == "latest":
             records = records.join(self._backlog(spark, checkpoint_path), "partition_no", "left")
@@ -78,9 +80,10 @@ class TopicDump(EventSource):
 
     def _backlog(self, spark: SparkSession, checkpoint_path: str) -> DataFrame:
         """Each partition's last offset at the time of the first start."""
-        notes = Warehouse(spark, f"{checkpoint_path}/first-start")
+        backlog = Table({"partition_no": "bigint", "backlog_end": "bigint"})
+        notes = Warehouse(spark, f"{checkpoint_path}/first-start", {"backlog": backlog})
         with notes.transaction() as change:
-            if not change.exists("backlog"):
+            if "backlog" not in change.names():
                 reader = spark.read.schema(ddl(TOPIC_RECORD_COLUMNS))
                 ends = (
                     reader.parquet(self.path, recursiveFileLookup=True)

@@ -1,7 +1,6 @@
 """The commit file, which says what folders of Parquet files make up each table."""
 
 import json
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
@@ -13,25 +12,17 @@ _COMMITS = "_commits"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's definition.
-
-    Only a table with a unique ``key`` can be updated in part. ``lookup_id`` names the text column
-    by which batches look rows up, if any.
-    """
+    """A table's definition. It can be divided by one of its columns, a number or a date."""
 
     columns: Columns
-    key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
-    lookup_id: str | None = None
+    partition_by: str | None = None
 
 
 class Part(NamedTuple):
-    """The rows that one write put into a table (``sign`` 1) or took out of it (``sign`` -1)."""
+    """One partition of one write. ``partition`` is the name of its subfolder, if it has one."""
 
     folder: str
-    sign: int
-    rows: int
-    highest_id: str | None
+    partition: str = ""
 
 
 @dataclass
@@ -58,15 +49,18 @@ def commit_files(root: Folder) -> list[str]:
     return [f"{_COMMITS}/{name}" for name in root.names(_COMMITS)]
 
 
-def newest_commit(root: Folder) -> Commit:
-    """The commit with the highest number, or an empty one in a new folder."""
-    files = commit_files(root)
-    if not files:
-        return Commit()
-    stored = json.loads(root.read_text(files[-1]))
+def read_commit(root: Folder, file: str) -> Commit:
+    """The commit in one of the :func:`commit_files`."""
+    stored = json.loads(root.read_text(file))
     return Commit(
         stored["version"],
         tables={name: Table(**table) for name, table in stored["tables"].items()},
         parts={name: [Part(*part) for part in parts] for name, parts in stored["parts"].items()},
         marks=stored["marks"],
     )
+
+
+def newest_commit(root: Folder) -> Commit:
+    """The commit with the highest number, or an empty one in a new folder."""
+    files = commit_files(root)
+    return read_commit(root, files[-1]) if files else Commit()

@@ -39,6 +39,20 @@ class Folder:
         entries = (status.getPath().getName() for status in self._files.listStatus(self._at(name)))
         return sorted(entry for entry in entries if not entry.startswith((".", "_")))
 
+    def files(self, name: str = "") -> list[str]:
+        """The visible files of a table and of its partitions, relative to the table."""
+        found = []
+        for entry in self.names(name):
+            if "=" in entry and self._files.isDirectory(self._at(f"{name}/{entry}")):
+                found += (f"{entry}/{file}" for file in self.files(f"{name}/{entry}"))
+            else:
+                found.append(entry)
+        return found
+
+    def modified(self, name: str) -> int:
+        """An entry's time of last change, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._at(name)).getModificationTime()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._at(name))

@@ -1,51 +1,36 @@
-"""A folder of Parquet tables that change together or not at all.
+"""The Parquet tables of a streaming job, which change together or not at all.
 
-Every write is an ordinary Spark write into a new subfolder of its table. A transaction ends by
-publishing one small commit file that lists the subfolders in use. Readers follow the newest commit,
-so they never see a half-written table, nor metrics that disagree with the state::
+Every write is an ordinary Spark write into a new subfolder of its table. It adds to the table, or
+replaces it or some of its partitions. A transaction ends by publishing one small commit file that
+lists the subfolders in use. Readers follow the newest commit, so they never see a half-written
+table, nor metrics that disagree with the state::
 
     root/_commits/000000000042.json
-    root/state/write=000000000042.003-9f2c.../sign=1/part-00000-....parquet
+    root/state/write=000000000042-9f2c.../id_range=17/part-00000-....parquet
 
-A large table is updated by appending signed changes, which readers net out with an anti join and
-which are compacted as they pile up. The cost of a write thus follows the size of the change and not
-that of the table. There is one writer at a time; any number of readers may run beside it.
+There is one writer at a time; any number of readers may run beside it.
 """
 
-from collections import deque
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import time
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from copy import deepcopy
 from dataclasses import replace
-from functools import partial
-from itertools import count
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.concurrency import run_together
-from tillflow.operators.changes import SIGN, entering, leaving, net_effect, still_present
 from tillflow.operators.literal import no_rows
 from tillflow.schema import Columns, ddl
-from tillflow.storage.commits import (
-    Commit,
-    Part,
-    Table,
-    commit_files,
-    newest_commit,
-    publish_commit,
-)
+from tillflow.storage.commits import Commit, Part, Table, newest_commit, publish_commit
 from tillflow.storage.filesystem import Folder, OwnPath
 from tillflow.storage.parquet import parquet_writer
 from tillflow.storage.scratch import materialize, scratch_folder
 
-# Picks the rows of a table that matter, each by its own values alone.
-Scope = Callable[[DataFrame], DataFrame]
+RETENTION = timedelta(days=1)
+WRITE = "write"
 
-PARTS_PER_COMPACTION = 24
-KEPT_COMMITS = 100
-
-_WRITE = "write"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TableExistsError(Exception):
@@ -64,157 +49,93 @@ class Snapshot:
         for name, declared in warehouse.declared.items():
             self._tables[name] = _widened(name, self._tables.get(name, declared), declared.columns)
 
-    def exists(self, name: str) -> bool:
-        """Whether the table has been written, if only with no rows."""
-        return name in self._parts
-
-    def row_count(self, name: str) -> int:
-        """The number of rows in a table, without reading it."""
-        return sum(part.sign * part.rows for part in self._parts.get(name, []))
-
-    def highest_id(self, name: str) -> tuple[str, str | None]:
-        """A table's ``lookup_id`` column, and a value that none of its ids exceeds."""
-        ids = {part.highest_id for part in self._parts.get(name, [])} - {None}
-        return self._tables[name].lookup_id, max(ids, default=None)
-
-    def read(self, name: str, scope: Scope | None = None) -> DataFrame:
-        """The rows of a table, or those in ``scope``. A declared table starts out empty."""
+    def names(self) -> list[str]:
+        """The tables that have been written, if only with no rows."""
+        return list(self._parts)
+
+    def parts(self, name: str, partitions: Collection | None = None) -> list[Part]:
+        """The parts of a table, or of the partitions with the given values, oldest first."""
+        parts = self._parts.get(name, [])
+        if partitions is None:
+            return parts
+        column = self._tables[name].partition_by
+        wanted = {f"{column}={_NULL_PARTITION if value is None else value}" for value in partitions}
+        return [part for part in parts if part.partition in wanted]
+
+    def read(self, name: str, partitions: Collection | None = None) -> DataFrame:
+        """The rows of a table, or of some partitions. A declared table starts out empty."""
+        return self.read_parts(name, self.parts(name, partitions))
+
+    def read_parts(self, name: str, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some :meth:`parts`. No other file is listed or opened."""
+        spark, root = self._warehouse.spark, self._warehouse.folder
         if name not in self._tables:
-            raise LookupError(f"no table {name!r} in {self._warehouse.folder.path}")
-        narrow = scope or (lambda rows: rows)
-        entered, left = _by_sign(self._parts.get(name, []))
-        rows = narrow(self._scan(name, entered))
-        if left:
-            gone = narrow(self._scan(name, left))
-            rows = still_present(rows, gone, self._tables[name].key, _WRITE)
-        return rows.selectExpr(*(f"`{column}`" for column in self._tables[name].columns))
-
-    def _scan(self, name: str, parts: Sequence[Part]) -> DataFrame:
-        """The rows of some parts, with the write and the sign that their folder names tell."""
-        table, root = self._tables[name], self._warehouse.folder
-        columns = {**table.columns, _WRITE: "string", **({SIGN: "int"} if table.key else {})}
+            raise LookupError(f"no table {name!r} in {root.path}")
+        columns = self._tables[name].columns
         if not parts:
-            return no_rows(self._warehouse.spark, columns)
-        reader = self._warehouse.spark.read.schema(ddl(columns))
-        paths = [_path(table, root / part.folder, part.sign) for part in parts]
-        return reader.option("basePath", root / name).parquet(*paths)
+            return no_rows(spark, columns)
+        reader = spark.read.schema(ddl({**columns, WRITE: "string"}))
+        paths = (root / "/".join(part) for part in parts)
+        rows = reader.option("basePath", root / name).parquet(*paths)
+        return rows.selectExpr(*(f"`{column}`" for column in columns))
 
 
 class Transaction(Snapshot):
     """Changes that become visible together. Reads see the transaction's own writes.
 
-    Different tables may be written from different threads.
+    Different tables may be written from different threads. Each write returns its rows, read back.
     """
 
-    def __init__(self, warehouse: "Warehouse", commit: Commit) -> None:
+    def __init__(self, warehouse: "Warehouse", commit: Commit, working_data: ExitStack) -> None:
         super().__init__(warehouse, commit)
-        self._write_numbers = count()
-        self._working_data = ExitStack()
-        self._last_written: dict[str, list[Part]] = {}
-
-    def cached(self, rows: DataFrame) -> DataFrame:
-        """Keep ``rows`` on the executors until the transaction ends. Lost blocks are recomputed."""
-        self._working_data.callback(rows.persist().unpersist)
-        return rows
+        self._working_data = working_data
 
     def materialized(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` in scratch space until the transaction ends, which cuts their lineage."""
         folder = self._working_data.enter_context(scratch_folder(self._warehouse.spark, "batch"))
         return materialize(rows, into=folder)
 
-    def create(self, name: str, rows: DataFrame) -> None:
+    def create(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table that must not exist yet."""
-        if self.exists(name):
+        if name in self._parts:
             raise TableExistsError(f"{self._warehouse.folder / name} already exists")
-        self.replace(name, rows)
+        return self.append(name, rows)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. An undeclared table takes its columns from them."""
-        if name not in self._warehouse.declared:
-            self._tables[name] = Table(dict(rows.dtypes))
-        self._parts[name] = self._write(name, rows)
+    def append(self, name: str, rows: DataFrame, arranged: bool = False) -> DataFrame:
+        """Add rows to a table. They are shuffled by partition, unless ``arranged`` already."""
+        return self._write(name, rows, ()) if arranged else self.replace(name, rows, ())
 
-    def replace_all(self, **tables: DataFrame) -> None:
-        """Replace the named tables, writing them side by side."""
-        writes = (partial(self.replace, name, rows) for name, rows in tables.items())
-        run_together(self._warehouse.spark, *writes)
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a declared or existing table."""
-        self._parts[name] = self._parts.get(name, []) + self._write(name, rows)
-
-    def update(self, name: str, changes: DataFrame) -> None:
-        """Apply signed changes to a keyed table. The leaving rows must be rows of the table."""
-        if not self._tables[name].key:
-            raise ValueError(f"table {name!r} has no key and can only be replaced as a whole")
-        self._parts[name] = self._parts.get(name, []) + self._write(name, changes, signed=True)
+    def replace(self, name: str, rows: DataFrame, parts: Sequence[Part] | None = None) -> DataFrame:
+        """Put ``rows`` in place of the whole table, or of some of its ``parts``."""
+        if column := self._tables[name].partition_by:
+            # Unlike a repartition, a rebalance spreads a hot value over several tasks.
+            rows = rows.hint("rebalance", column)
+        return self._write(name, rows, self.parts(name) if parts is None else parts)
 
     def rewrite(
-        self, name: str, revise: Callable[[DataFrame], DataFrame], scope: Scope | None = None
-    ) -> None:
-        """Replace the rows in ``scope``, or all rows, by what ``revise`` makes of them."""
-        if scope is None:
-            self.replace(name, revise(self.read(name)))
-        else:
-            held = self.read(name, scope).hint("rebalance")
-            revised = self._conform(name, revise(held))
-            self.update(name, leaving(held).unionByName(entering(revised)))
-
-    def last_written(self, name: str) -> DataFrame:
-        """What this transaction last wrote to a table, read back; signed if the table has a key."""
-        return self._scan(name, self._last_written[name]).drop(_WRITE)
-
-    def release(self) -> None:
-        """Free the rows that were cached or materialized."""
-        self._working_data.close()
-
-    def compact(self) -> None:
-        """Rewrite each table's many small parts as one, in files that each hold a range of keys."""
-        for name, parts in self._parts.items():
-            start = _first_small_part(parts)
-            if len(parts) - start >= PARTS_PER_COMPACTION:
-                entered, left = _by_sign(parts[start:])
-                rows, key = self._scan(name, entered), self._tables[name].key
-                if left:
-                    rows = net_effect(rows, self._scan(name, left), key, _WRITE)
-                if key:
-                    rows = rows.orderBy(*key)
-                self._parts[name] = parts[:start] + self._write(name, rows, signed=bool(left))
+        self,
+        name: str,
+        revise: Callable[[DataFrame], DataFrame],
+        partitions: Collection | None = None,
+    ) -> DataFrame:
+        """Replace some partitions, or all rows, by what ``revise`` makes of their rows."""
+        parts = self.parts(name, partitions)
+        return self._write(name, revise(self.read_parts(name, parts)), parts)
 
     def as_commit(self, version: int) -> Commit:
         """The tables as the transaction has left them so far."""
         tables = {name: self._tables[name] for name in self._parts}
         return Commit(version, tables, self._parts, self.marks)
 
-    def _conform(self, name: str, rows: DataFrame, *extra: str) -> DataFrame:
-        columns = self._tables[name].columns.items()
-        return rows.selectExpr(*(f"CAST(`{c}` AS {kind}) AS `{c}`" for c, kind in columns), *extra)
-
-    def _write(self, name: str, rows: DataFrame, signed: bool = False) -> list[Part]:
-        table, sign = self._tables[name], [SIGN] if signed else []
-        # Later writes sort later by name, which is how readers tell what replaced what.
-        order = f"{self.version + 1:012d}.{next(self._write_numbers):03d}"
-        folder = self._warehouse.reserve(f"{name}/{_WRITE}={order}-")
-        rows = self._conform(name, rows, *sign)
-        if table.partition_by:
-            # Unlike a repartition, a rebalance spreads a hot value over several tasks.
-            rows = rows.hint("rebalance", *table.partition_by)
-        written = Observation()
-        rows = rows.observe(
-            written,
-            F.expr("count(*) AS total"),
-            F.expr(f"count_if({f'{SIGN} < 0' if signed else 'false'}) AS leaving"),
-            F.expr(f"max({table.lookup_id or 'NULL'}) AS highest_id"),
-        )
-        if signed:
-            rows = rows.sortWithinPartitions(SIGN, *table.partition_by, *table.key)
-        writer = parquet_writer(rows).partitionBy(*sign, *table.partition_by)
-        writer.parquet(folder.path if signed else _path(table, folder.path, 1))
-        figures = written.get
-        counts = {-1: figures["leaving"], 1: figures["total"] - figures["leaving"]}
-        parts = [Part(folder.name, s, n, figures["highest_id"]) for s, n in counts.items() if n]
-        self._last_written[name] = parts
-        return parts
+    def _write(self, name: str, rows: DataFrame, replaced: Sequence[Part]) -> DataFrame:
+        table, gone = self._tables[name], set(replaced)
+        folder = self._warehouse.reserve(f"{name}/{WRITE}={self.version + 1:012d}-")
+        typed = (f"CAST(`{own}` AS {kind}) AS `{own}`" for own, kind in table.columns.items())
+        parquet_writer(rows.selectExpr(*typed)).parquet(folder.path, partitionBy=table.partition_by)
+        partitions = self._warehouse.folder.names(folder.name) if table.partition_by else [""]
+        written = [Part(folder.name, partition) for partition in partitions]
+        self._parts[name] = [part for part in self.parts(name) if part not in gone] + written
+        return self.read_parts(name, written)
 
 
 class Warehouse:
@@ -223,8 +144,8 @@ class Warehouse:
     A ``declared`` table can be read before its first write, and gains any declared columns that it
     lacks; its older rows read as null there.
 
-    What this object wrote is removed once none of the last ``kept_commits`` commits uses it.
-    What earlier runs left behind is never removed, only listed by :meth:`unused_paths`.
+    What this object wrote is removed once it has been out of use for ``retention``, so a reader may
+    take that long, however many commits follow. What earlier runs left behind is never removed.
     """
 
     def __init__(
@@ -232,13 +153,13 @@ class Warehouse:
         spark: SparkSession,
         path: str,
         declared: Mapping[str, Table] | None = None,
-        kept_commits: int = KEPT_COMMITS,
+        retention: timedelta = RETENTION,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.declared = dict(declared or {})
-        self._own_paths: set[OwnPath] = set()
-        self._recently_used: deque[set[str]] = deque(maxlen=kept_commits)
+        self.retention = retention
+        self._unused_since: dict[OwnPath, float | None] = {}
 
     def snapshot(self) -> Snapshot:
         """The tables as they stand. Use one snapshot to read several tables consistently."""
@@ -248,60 +169,32 @@ class Warehouse:
         """The current rows of one table."""
         return self.snapshot().read(name)
 
-    def publish(self, **tables: DataFrame) -> Snapshot:
-        """Replace the named tables in one transaction."""
-        with self.transaction() as change:
-            change.replace_all(**tables)
-        return self.snapshot()
-
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's changes, if any, when it ends without an error."""
         before = newest_commit(self.folder)
-        change = Transaction(self, before)
-        try:
+        with ExitStack() as working_data:
+            change = Transaction(self, before, working_data)
             yield change
-        finally:
-            change.release()
         if change.as_commit(before.version) != before:
-            change.compact()
             after = change.as_commit(before.version + 1)
             published = publish_commit(self.folder, after)
-            self._own_paths.add(published)
+            self._unused_since[published] = None
             self._retire_own_paths({published.name, *after.folders()})
 
     def reserve(self, label: str) -> OwnPath:
         """Name the folder for the next write."""
         folder = self.folder.subfolder(label)
-        self._own_paths.add(folder)
+        self._unused_since[folder] = None
         return folder
 
-    def unused_paths(self) -> list[str]:
-        """Outdated writes and commits; safe to delete while nobody writes or reads the tables."""
-        found = {
-            f"{table}/{entry}"
-            for table in self.folder.names()
-            for entry in self.folder.names(table)
-            if entry.startswith(f"{_WRITE}=")
-        }
-        outdated = commit_files(self.folder)[:-1]
-        outdated += sorted(found - newest_commit(self.folder).folders())
-        return [self.folder / name for name in outdated]
-
     def _retire_own_paths(self, in_use: set[str]) -> None:
-        self._recently_used.append(in_use)
-        needed = set().union(*self._recently_used)
-        for outdated in [own for own in self._own_paths if own.name not in needed]:
-            outdated.remove()
-            self._own_paths.remove(outdated)
-
-
-def _path(table: Table, folder: str, sign: int) -> str:
-    return f"{folder}/{SIGN}={sign}" if table.key else folder
-
-
-def _by_sign(parts: Sequence[Part]) -> tuple[list[Part], list[Part]]:
-    return [part for part in parts if part.sign > 0], [part for part in parts if part.sign < 0]
+        now = time.time()
+        for own in [own for own in self._unused_since if own.name not in in_use]:
+            since = self._unused_since[own] = self._unused_since[own] or now
+            if now - since >= self.retention.total_seconds():
+                own.remove()
+                del self._unused_since[own]
 
 
 def _widened(name: str, table: Table, columns: Columns) -> Table:
@@ -309,18 +202,3 @@ def _widened(name: str, table: Table, columns: Columns) -> Table:
         if table.columns.get(column, kind) != kind:
             raise ValueError(f"{name}.{column} is stored as {table.columns[column]}, not {kind}")
     return replace(table, columns={**table.columns, **columns})
-
-
-def _first_small_part(parts: Sequence[Part]) -> int:
-    """The oldest part that is no larger than all newer ones together.
-
-    Compacting from there rewrites each row only a logarithmic number of times. The few rows that
-    left with a large write stay with it, or they would draw it into every compaction.
-    """
-    newer = sum(part.rows for part in parts)
-    for index, part in enumerate(parts):
-        whole_write = sum(other.rows for other in parts[index:] if other.folder == part.folder)
-        if whole_write <= newer - whole_write:
-            return index
-        newer -= part.rows
-    return len(parts)

@@ -22,8 +22,8 @@ class ActivitySessionJob(StreamingJob):
     """Keeps ``sessions``: each store's periods of activity without a pause longer than ``gap``.
 
     Events within one ``gap`` of the clock always share a session, so a batch is first reduced to
-    one stretch per store and ``gap``. Only these stretches and the stored sessions near them are
-    chained, a few dozen rows per store and day however busy the store is.
+    one stretch per store and ``gap``. Only these stretches and the stored sessions are chained, a
+    few dozen rows per store and day however busy the store is.
     """
 
     gap: timedelta = timedelta(minutes=30)
@@ -37,8 +37,7 @@ class ActivitySessionJob(StreamingJob):
                 "session_end": "timestamp",
                 "event_count": "bigint",
                 "void_count": "bigint",
-            },
-            key=["store_id", "session_start"],
+            }
         )
     }
 
@@ -54,22 +53,7 @@ class ActivitySessionJob(StreamingJob):
             )
             .drop("slot")
         )
-
-        def near_batch(sessions: DataFrame) -> DataFrame:
-            store = F.col("store_id").alias("reach_store")
-            reach = stretches.groupBy(store, floor_time("session_start", DAY)).agg(
-                shift_time(F.min("session_start"), -self.gap).alias("reach_start"),
-                shift_time(F.max("session_end"), self.gap).alias("reach_end"),
-            )
-            overlaps = [
-                F.col("store_id") == F.col("reach_store"),
-                F.col("session_start") <= F.col("reach_end"),
-                F.col("session_end") >= F.col("reach_start"),
-            ]
-            return sessions.join(reach, overlaps, "left_semi")
-
-        scope = None if self.is_small(change, SESSIONS) else near_batch
-        change.rewrite(SESSIONS, lambda held: self._chain(held.unionByName(stretches)), scope)
+        change.rewrite(SESSIONS, lambda held: self._chain(held.unionByName(stretches)))
 
     def _chain(self, stretches: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("store_id").orderBy("session_start")
@@ -117,9 +101,9 @@ class FreshnessJob(StreamingJob):
                 F.max("last_arrived_at").alias("last_arrived_at"),
             )
         )
-        change.replace(LAST_HEARD, heard)
+        heard = change.replace(LAST_HEARD, heard)
         overdue = F.unix_micros("last_arrived_at") < now - micros(self.patience)
-        report = self.stores.join(change.read(LAST_HEARD), "store_id", "left").withColumns(
+        report = self.stores.join(heard, "store_id", "left").withColumns(
             {
                 "batch_no": F.lit(batch.batch_no),
                 "batch_events": F.coalesce("batch_events", F.lit(0)),

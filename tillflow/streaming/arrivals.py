@@ -1,22 +1,18 @@
-"""How many events come in from each store, and how late, as a watermarked aggregation.
+"""How many events come in from each store, and how late."""
 
-Unlike a sale, an arrival is never corrected, and the receiver's clock does not go back. This job
-can therefore leave its open windows to Spark's state store and append each one when it is complete.
-"""
-
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.events import is_complete
-from tillflow.functions.time import HOUR, MINUTE, interval_text, seconds_between
-from tillflow.schema import ddl, event_columns
-from tillflow.sources.feed import ReceivedFeed
-from tillflow.storage.filesystem import Folder
-from tillflow.streaming.job import triggered_writer
+from tillflow.functions.time import HOUR, MINUTE, floor_time, seconds_between, shift_time
+from tillflow.operators.partitions import WEEK, in_weeks, week_of
+from tillflow.schema import event_columns
+from tillflow.storage.commits import Table
+from tillflow.storage.warehouse import Transaction
+from tillflow.streaming.job import Batch, StreamingJob, advance_clock, receiver_clock
 
 ARRIVAL_RATES = "arrival_rates"
 
@@ -29,46 +25,41 @@ _RATE_COLUMNS = {
 }
 
 
-@dataclass
-class ArrivalRateJob:
-    """Appends to the Parquet folder ``arrival_rates`` one row per store and window of arrival.
+@dataclass(kw_only=True)
+class ArrivalRateJob(StreamingJob):
+    """Keeps ``arrival_rates``: one row per store and window of arrival.
 
-    A window is written once the receiver's clock is ``disorder`` past its end. That has to cover
-    how far a batch can reach back before the latest arrival of the batches before it.
+    A row that is delivered out of order is added to its window, however old that is.
     """
 
-    spark: SparkSession
-    tables_path: str
-    _: KW_ONLY
     window: timedelta = HOUR
-    disorder: timedelta = MINUTE
 
     columns = event_columns("store_id")
+    declared = {ARRIVAL_RATES: Table(_RATE_COLUMNS | {WEEK: "bigint"}, WEEK)}
+
+    def figures(self) -> list[Column]:
+        weeks = F.collect_set(week_of(floor_time("arrived_at", self.window)))
+        return [*super().figures(), weeks.alias("weeks")]
 
-    def start(
-        self, source: ReceivedFeed, checkpoint_path: str, trigger_interval: timedelta | None
-    ) -> StreamingQuery:
-        """Start from the checkpoint. Without a ``trigger_interval``, take what is there and end."""
-        rates = (
-            source.stream(self.spark, checkpoint_path)
-            .withWatermark("arrived_at", interval_text(self.disorder))
-            .groupBy(F.window("arrived_at", interval_text(self.window)), "store_id")
-            .agg(
-                F.count("*").alias("event_count"),
-                F.count_if(~is_complete()).alias("incomplete_count"),
-                F.max(seconds_between("event_ts", "arrived_at")).alias("max_delay_seconds"),
-            )
-            .withColumn("window_start", F.col("window.start"))
-            .select(*_RATE_COLUMNS)
+    def apply(self, batch: Batch, change: Transaction) -> None:
+        advance_clock(change, batch)
+        arrivals = batch.events.select(
+            floor_time("arrived_at", self.window),
+            "store_id",
+            F.lit(1),
+            (~is_complete()).cast("int"),
+            seconds_between("event_ts", "arrived_at"),
         )
-        writer = triggered_writer(rates, trigger_interval).format("parquet")
-        return writer.start(self._path, checkpointLocation=checkpoint_path)
 
-    def read(self) -> DataFrame:
-        """The windows that have been written so far; none before the first start."""
-        Folder(self.spark, self._path).make()
-        return self.spark.read.schema(ddl(_RATE_COLUMNS)).parquet(self._path)
+        def add_arrivals(held: DataFrame) -> DataFrame:
+            rates = held.select(*_RATE_COLUMNS).union(arrivals).groupBy("window_start", "store_id")
+            sums = F.sum("event_count"), F.sum("incomplete_count"), F.max("max_delay_seconds")
+            return in_weeks(rates.agg(*sums).toDF(*_RATE_COLUMNS), "window_start")
+
+        change.rewrite(ARRIVAL_RATES, add_arrivals, batch.figures["weeks"])
 
-    @property
-    def _path(self) -> str:
-        return f"{self.tables_path}/{ARRIVAL_RATES}"
+    def completed_windows(self, disorder: timedelta = MINUTE) -> DataFrame:
+        """The windows whose end the receiver's clock has passed by ``disorder``."""
+        tables = self.tables.snapshot()
+        is_over = shift_time("window_start", self.window + disorder) <= receiver_clock(tables.marks)
+        return tables.read(ARRIVAL_RATES).where(is_over).drop(WEEK)

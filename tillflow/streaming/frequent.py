@@ -36,7 +36,7 @@ class FrequentPairsJob(StreamingJob):
 
     def apply(self, batch: Batch, change: Transaction) -> None:
         sales = batch.events.where(self._is_counted())
-        combined = change.cached(
+        combined = change.materialized(
             sales.select("store_id", "product_id", F.lit(1).alias("approx_count"))
             .unionByName(change.read(PAIR_COUNTERS))
             .groupBy("store_id", "product_id")
@@ -49,7 +49,7 @@ class FrequentPairsJob(StreamingJob):
         kept = combined.withColumn("approx_count", reduced).where(F.col("approx_count") > 0)
         change.replace(PAIR_COUNTERS, kept)
         counted_before = change.marks.get(_PAIR_EVENTS_MARK, 0)
-        change.marks[_PAIR_EVENTS_MARK] = counted_before + batch.figures.counted
+        change.marks[_PAIR_EVENTS_MARK] = counted_before + batch.figures["counted"]
 
     def frequent_pairs(self, one_in: int = 1_000) -> DataFrame:
         """All pairs with more than one sale in ``one_in``, and none with under half that share."""

@@ -1,8 +1,11 @@
-"""The frame that all streaming jobs share: one transaction per micro-batch, applied exactly once.
+"""The frame that all streaming jobs share: one transaction per batch, applied exactly once.
 
-Spark may hand over a batch again after a failure. Each transaction therefore records the stream and
-batch that it came from, and a batch that the tables already hold is passed over. Streams are told
-apart by the id in their checkpoint, so a new source whose batches count from 0 again is applied.
+Where the receiver has numbered its batches, each is applied by itself and in order, however many
+of them Spark hands over in one micro-batch. A backlog thus gives the same tables as a live feed.
+
+Spark may hand over a micro-batch again after a failure. Each transaction therefore records the
+stream and batch that it came from, and a batch that the tables already hold is passed over. Streams
+are told apart by the id in their checkpoint, so a new source that counts from 0 again is applied.
 
 State lives in tables and not in Spark's state store. No watermark is needed, so no event is ever
 too late, and the state can be queried and carried over to another source.
@@ -11,53 +14,49 @@ too late, and the state can be queried and carried over to another source.
 import json
 import logging
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
 from datetime import timedelta
 from functools import cached_property
-from typing import ClassVar
+from typing import Any, ClassVar
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.time import interval_text
+from tillflow.operators.partitions import ID_RANGE, IDS_PER_RANGE, id_range, sharing_keys
 from tillflow.schema import EVENT_COLUMNS
 from tillflow.sources.base import EventSource
 from tillflow.sources.feed import as_source_events
 from tillflow.storage.commits import Table
 from tillflow.storage.filesystem import Folder
-from tillflow.storage.scopes import id_scope, window_scope
-from tillflow.storage.scratch import materialize
-from tillflow.storage.warehouse import Scope, Transaction, Warehouse
+from tillflow.storage.scratch import materialize, scratch_folder
+from tillflow.storage.warehouse import RETENTION, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Up to this size, taking a table whole is quicker than finding the rows that a batch touches.
-SMALL_TABLE_ROWS = 500_000
 # Up to this many batches, filtering a stored feed for each is cheaper than dividing it first.
 FEW_BATCHES = 8
 
 _CLOCK_MARK = "receiver clock"
+_RANGE_MARK = "ids per range"
 
 
 @dataclass(frozen=True)
 class Batch:
-    """A non-empty micro-batch.
-
-    ``figures`` holds ``raw_events``, the ``last_arrival`` in microseconds since 1970, and the job's
-    own aggregates.
-    """
+    """A non-empty batch, with the aggregates that its job's :meth:`~StreamingJob.figures` names."""
 
     events: DataFrame
-    stream_id: str
-    batch_id: int
-    figures: Row
+    figures: Mapping[str, Any]
+    stream_id: str = ""
+    batch_id: int = 0
 
     @property
     def batch_no(self) -> int:
         """The receiver's number for the batch, or else Spark's."""
-        received_as = self.figures.received_as
+        received_as = self.figures.get("batch_no")
         return self.batch_id if received_as is None else received_as
 
 
@@ -67,79 +66,84 @@ class StreamingJob(ABC):
 
     Subclasses name the event fields that they read in ``columns`` and the source's other columns in
     ``details``, declare their tables in ``declared``, and implement :meth:`apply`. Their settings
-    are keyword-only dataclass fields.
+    are keyword-only dataclass fields. If they look stored rows up by a ``lookup_id``, each event
+    gets its ``id_range``. The size of a range is fixed by the first run on a set of tables.
     """
 
     spark: SparkSession
     tables_path: str
     _: KW_ONLY
-    small_table_rows: int = SMALL_TABLE_ROWS
+    ids_per_range: int = IDS_PER_RANGE
+    retention: timedelta = RETENTION
 
     columns = EVENT_COLUMNS
     details: ClassVar[Sequence[str]] = ()
+    lookup_id: ClassVar[str | None] = None
     declared: ClassVar[Mapping[str, Table]]
 
     @cached_property
     def tables(self) -> Warehouse:
         """The job's tables."""
-        return Warehouse(self.spark, self.tables_path, self.declared)
+        return Warehouse(self.spark, self.tables_path, self.declared, self.retention)
+
+    @cached_property
+    def _range_size(self) -> int:
+        return self.tables.snapshot().marks.get(_RANGE_MARK, self.ids_per_range)
 
     @abstractmethod
     def apply(self, batch: Batch, change: Transaction) -> None:
         """Make one batch's changes to the tables."""
 
+    def committed(self) -> None:
+        """Called whenever the tables hold a batch, newly or from before a failure."""
+
     def prepare(self, events: DataFrame) -> DataFrame:
         """What to keep of a batch while it is worked on."""
-        return events.select("batch_no", "arrived_at", *self.details, *self.columns)
+        return self.in_ranges(events.select("batch_no", "arrived_at", *self.details, *self.columns))
+
+    def in_ranges(self, rows: DataFrame) -> DataFrame:
+        """The rows with the ``id_range`` of their ``lookup_id``, if the job has one."""
+        if not self.lookup_id:
+            return rows
+        return rows.withColumn(ID_RANGE, id_range(self.lookup_id, self._range_size))
 
     def figures(self) -> list[Column]:
-        """The aggregates of the pass that counts a batch. Subclasses can add to them."""
+        """The aggregates that are known of a batch before it is applied. Subclasses add to them."""
+        ranges = f"collect_set(struct({ID_RANGE})).{ID_RANGE}" if self.lookup_id else "array()"
         return [
             F.expr("count(*) AS raw_events"),
-            F.expr("max(batch_no) AS received_as"),
             F.expr("max(unix_micros(arrived_at)) AS last_arrival"),
+            F.expr(f"{ranges} AS id_ranges"),
         ]
 
-    def is_small(self, change: Transaction, table: str) -> bool:
-        """Whether to take a table whole, rather than narrow it to the touched rows."""
-        return change.row_count(table) <= self.small_table_rows
+    def look_up(self, change: Transaction, table: str, batch: Batch) -> DataFrame:
+        """The rows of ``table`` with the batch's ids. Only the ranges of these ids are read."""
+        ids, figures = batch.events.select(self.lookup_id), batch.figures
+        return sharing_keys(change.read(table, figures["id_ranges"]), ids, figures["raw_events"])
 
-    def touched_ids(self, change: Transaction, table: str, events: DataFrame) -> Scope | None:
-        """The part of a table that the events' ids concern; None for all of a small table."""
-        return None if self.is_small(change, table) else id_scope(change, table, events)
-
-    def touched_windows(self, change: Transaction, table: str, windows: DataFrame) -> Scope | None:
-        """The part of a table that lies in the given windows; None for all of a small table."""
-        if self.is_small(change, table):
-            return None
-        return window_scope(change.materialized(windows.distinct()))
-
-    def process(
-        self, events: DataFrame, stream_id: str, batch_id: int, cache: bool = False
-    ) -> None:
-        """Apply a batch of a source's events, unless it is empty or the tables already hold it."""
+    def process(self, events: DataFrame, stream_id: str, batch_id: int) -> None:
+        """Apply a micro-batch by ascending ``batch_no``, but for what the tables already hold."""
         events = self.prepare(events)
-        if cache:
-            events.persist()
-        try:
-            (figures,) = events.agg(*self.figures()).collect()
-            if figures.raw_events:
-                self._commit(Batch(events, stream_id, batch_id, figures))
-            else:
-                log.info("batch %d has no events", batch_id)
-        finally:
-            if cache:
-                events.unpersist()
+        batches = events.groupBy("batch_no").agg(*self.figures()).collect()
+        with scratch_folder(self.spark, "batches") as scratch:
+            if len(batches) > FEW_BATCHES:
+                events = materialize(events, ["batch_no"], scratch)
+            for figures in sorted(batches, key=lambda own: own["batch_no"] or 0):
+                rows = events.where(F.col("batch_no").eqNullSafe(figures["batch_no"]))
+                self._commit(Batch(rows, figures.asDict(), stream_id, batch_id))
+
+    def process_decoded(self, events: DataFrame, stream_id: str, batch_id: int) -> None:
+        """Apply a micro-batch as one batch. It is decoded once, and counted while it is stored."""
+        figures = Observation()
+        with scratch_folder(self.spark, "batch") as scratch:
+            events = self.prepare(events).observe(figures, *self.figures())
+            events = materialize(events, into=scratch)
+            if figures.get["raw_events"]:
+                self._commit(Batch(events, figures.get, stream_id, batch_id))
 
     def process_history(self, feed: DataFrame, stream_id: str = "history") -> None:
-        """Apply a stored feed by ascending ``batch_no``, going on where an earlier call stopped."""
-        events = self.prepare(as_source_events(feed))
-        batches = sorted(events.groupBy("batch_no").agg(*self.figures()).collect())
-        if len(batches) > FEW_BATCHES:
-            events = materialize(events, partition_by=["batch_no"])
-        for figures in batches:
-            rows = events.where(f"batch_no = {figures.batch_no}")
-            self._commit(Batch(rows, stream_id, figures.batch_no, figures))
+        """Apply those batches of a stored feed that no earlier call has applied."""
+        self.process(as_source_events(feed), stream_id, 0)
 
     def start(
         self,
@@ -152,43 +156,94 @@ class StreamingJob(ABC):
 
         ``after_batch`` gets each batch id between the tables' commit and the checkpoint's.
         """
+        process = self.process if source.is_numbered else self.process_decoded
 
         def on_batch(records: DataFrame, batch_id: int) -> None:
             events = source.decode(records, self.columns)
-            self.process(events, _stream_id(self.spark, checkpoint_path), batch_id, source.costly)
+            process(events, _stream_id(self.spark, checkpoint_path), batch_id)
             if after_batch:
                 after_batch(batch_id)
 
-        writer = triggered_writer(source.stream(self.spark, checkpoint_path), trigger_interval)
-        return writer.foreachBatch(on_batch).start(checkpointLocation=checkpoint_path)
+        writer = source.stream(self.spark, checkpoint_path).writeStream.foreachBatch(on_batch)
+        if trigger_interval is None:
+            writer.trigger(availableNow=True)
+        else:
+            writer.trigger(processingTime=interval_text(trigger_interval))
+        return writer.start(checkpointLocation=checkpoint_path)
+
+    def run(
+        self,
+        source: EventSource,
+        checkpoint_path: str,
+        trigger_interval: timedelta | None = None,
+        compact_every: int = 0,
+    ) -> None:
+        """:meth:`start` and wait for the end; pause to :meth:`compact` after so many batches."""
+
+        def upkeep(batch_id: int) -> None:
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                self.compact(min_writes=max(compact_every // 2, 2))
+
+        self.start(source, checkpoint_path, trigger_interval, upkeep).awaitTermination()
+
+    def compact(self, min_writes: int = 2) -> None:
+        """Rewrite each partition that ``min_writes`` or more writes have added to as one write."""
+        with self.tables.transaction() as change:
+            for table in change.names():
+                writes = Counter(part.partition for part in change.parts(table))
+                crowded = {partition for partition in writes if writes[partition] >= min_writes}
+                if parts := [part for part in change.parts(table) if part.partition in crowded]:
+                    rows = self.compacted(table, change.read_parts(table, parts))
+                    change.replace(table, rows.hint("rebalance"), parts)
 
-    def drain(self, source: EventSource, checkpoint_path: str) -> None:
-        """Resume from the checkpoint, work off everything that has arrived, and stop."""
-        self.start(source, checkpoint_path, None).awaitTermination()
+    def compacted(self, table: str, rows: DataFrame) -> DataFrame:
+        """What has to stay of some whole partitions of a table."""
+        return rows
+
+    def note_layout(self, change: Transaction) -> None:
+        """Record how this job divides ids, so that later runs find what it stores."""
+        change.marks[_RANGE_MARK] = self._range_size
 
     def _commit(self, batch: Batch) -> None:
-        mark = f"last batch of {batch.stream_id}"
         with self.tables.transaction() as change:
-            if mark in change.marks and batch.batch_id <= change.marks[mark]:
-                log.info("batch %d was applied before", batch.batch_id)
-                return
-            self.apply(batch, change)
-            change.marks[mark] = batch.batch_id
+            if _claim(change.marks, batch):
+                self.note_layout(change)
+                self.apply(batch, change)
+            else:
+                log.info("batch %d was applied before", batch.batch_no)
+        self.committed()
+
 
+def _claim(marks: dict[str, Any], batch: Batch) -> bool:
+    """Mark a batch as applied, unless it is already.
 
-def triggered_writer(stream: DataFrame, interval: timedelta | None) -> DataStreamWriter:
-    """A writer that runs every ``interval`` or, without one, takes what is there and ends."""
-    if interval is None:
-        return stream.writeStream.trigger(availableNow=True)
-    return stream.writeStream.trigger(processingTime=interval_text(interval))
+    A stream's mark is its latest micro-batch, with the runs of batch numbers applied from that.
+    """
+    mark, number = f"batches of {batch.stream_id}", batch.figures.get("batch_no")
+    latest, runs = marks.get(mark, (batch.batch_id, []))
+    runs = runs if latest == batch.batch_id else []
+    own_runs = [run for run in runs if (run[0] is None) == (number is None)]
+    if latest > batch.batch_id or any(a == number or a <= number <= b for a, b in own_runs):
+        return False
+    if own_runs and own_runs[-1][1] + 1 == number:
+        own_runs[-1][1] = number
+    else:
+        runs.append([number, number])
+    marks[mark] = [batch.batch_id, runs]
+    return True
 
 
 def advance_clock(change: Transaction, batch: Batch) -> tuple[int | None, int]:
     """The latest arrival seen before and after a batch, in microseconds since 1970."""
-    before, now = change.marks.get(_CLOCK_MARK), batch.figures.last_arrival
+    before, now = change.marks.get(_CLOCK_MARK), batch.figures["last_arrival"]
     change.marks[_CLOCK_MARK] = now if before is None else max(before, now)
     return before, change.marks[_CLOCK_MARK]
 
 
+def receiver_clock(marks: Mapping[str, Any]) -> Column:
+    """The latest arrival that :func:`advance_clock` has seen; null before the first."""
+    return F.timestamp_micros(F.lit(marks.get(_CLOCK_MARK)).cast("bigint"))
+
+
 def _stream_id(spark: SparkSession, checkpoint_path: str) -> str:
     return json.loads(Folder(spark, checkpoint_path).read_text("metadata"))["id"]

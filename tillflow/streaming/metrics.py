@@ -4,21 +4,25 @@ Each keeps a ledger that books the sales entering the state and takes back those
 figures always equal a recompute from the state, yet no batch adds up the sales of earlier ones.
 """
 
+from abc import abstractmethod
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import to_cents
 from tillflow.functions.time import HOUR, floor_time, shift_time
 from tillflow.operators.changes import entering
 from tillflow.operators.ledger import LEDGER_COLUMNS, add_up, balance, ledger_entries
+from tillflow.operators.merge import signed_sales
 from tillflow.operators.metrics import (
     DEFAULT_WINDOW,
     differing_windows,
     spread_over_sliding_windows,
 )
+from tillflow.operators.partitions import WEEK, in_weeks, week_of
 from tillflow.operators.resolve import without_voids
 from tillflow.schema import (
     METRICS_COLUMNS,
@@ -28,10 +32,9 @@ from tillflow.schema import (
     event_columns,
 )
 from tillflow.storage.commits import Table
-from tillflow.storage.scopes import window_scope
 from tillflow.storage.warehouse import Snapshot, Transaction
 from tillflow.streaming.job import Batch
-from tillflow.streaming.state import STATE, StateJob
+from tillflow.streaming.state import StateJob, current_state
 
 METRICS = "metrics"
 STORE_TOTALS = "store_totals"
@@ -39,6 +42,7 @@ RUNNING_TOTALS = "running_totals"
 CATEGORY_RANKS = "category_ranks"
 
 _WINDOW_MARK = "metrics window"
+_SIZES_MARK = "metrics rows by week"
 _BOARD_COLUMNS = {
     "hour_start": "timestamp",
     "rank_no": "int",
@@ -53,67 +57,113 @@ def current_metrics(tables: Snapshot) -> DataFrame:
     return tables.read(METRICS).select(*METRICS_COLUMNS)
 
 
+def metrics_rows(tables: Snapshot) -> int:
+    """The number of rows in the metrics table, without reading it."""
+    return sum(tables.marks.get(_SIZES_MARK, {}).values())
+
+
 def current_leaders(tables: Snapshot, places: int = 3) -> DataFrame:
     """The first ``places`` categories of each hour."""
     return tables.read(CATEGORY_RANKS).where(F.col("rank_no") <= places).select(*_BOARD_COLUMNS)
 
 
-@dataclass(kw_only=True)
-class WindowMetricsJob(StateJob):
-    """Keeps ``metrics``: revenue, units and sales per store and tumbling window.
+class LedgerJob(StateJob):
+    """Books the sales that enter and leave the state in the table ``ledger``.
 
-    Only the windows that a sale left or entered are written. As long as the table is small, it is
-    quicker to replace it whole, which is done unless ``always_incremental`` is set.
+    If that is divided by week, a batch reads and writes only the weeks of its changes.
     """
 
+    ledger: ClassVar[str]
+    followed = METRICS_FIELDS
+
+    @abstractmethod
+    def booked(self, held: DataFrame, sales: DataFrame) -> DataFrame:
+        """Rows of the ledger after some signed sales have been added to them."""
+
+    def weeks(self, event_ts: str) -> Column:
+        """The array of the weeks in whose ledger rows a sale of this time counts."""
+        return F.array(week_of(event_ts))
+
+    def whole_state(self, tables: Snapshot) -> DataFrame:
+        """Every transaction's latest event."""
+        return current_state(tables)
+
+    def merge(self, change: Transaction, matched: DataFrame) -> DataFrame:
+        touched, sides = Observation(), ("event_ts", "held.event_ts")
+        weeks = F.flatten(F.concat(*(F.collect_set(self.weeks(side)) for side in sides)))
+        applying = matched.where(self.merge_mode.applies).observe(touched, weeks.alias("weeks"))
+        applied = super().merge(change, applying)
+        self.book(change, signed_sales(applied, self.followed), touched.get["weeks"])
+        return applied
+
+    def book(self, change: Transaction, sales: DataFrame, weeks: list[int]) -> None:
+        """Add signed sales, which lie in the given weeks, to the ledger."""
+        touched = weeks if self.derived[self.ledger].partition_by else None
+        change.rewrite(self.ledger, lambda held: self.booked(held, sales), touched)
+
+    def rebuild(self, change: Transaction) -> None:
+        change.replace(self.ledger, self.recomputed(change))
+
+    def recomputed(self, tables: Snapshot) -> DataFrame:
+        """The ledger of the whole state."""
+        sales = entering(without_voids(self.whole_state(tables)))
+        return self.booked(tables.read_parts(self.ledger, []), sales)
+
+
+@dataclass(kw_only=True)
+class WindowMetricsJob(LedgerJob):
+    """Keeps ``metrics``: revenue, units and sales per store and tumbling window."""
+
     window: timedelta = DEFAULT_WINDOW
-    always_incremental: bool = False
 
-    derived = {METRICS: Table(METRICS_COLUMNS | LEDGER_COLUMNS, METRICS_KEY)}
+    ledger = METRICS
+    derived = {METRICS: Table(METRICS_COLUMNS | LEDGER_COLUMNS | {WEEK: "bigint"}, WEEK)}
 
     @property
     def window_rule(self) -> str:
         """How time is cut. Metrics that were stored under another rule cannot be carried on."""
         return str(self.window)
 
-    def entries(self, changes: DataFrame) -> DataFrame:
-        """The ledger entries, by window and store, of signed state rows."""
-        return _window_entries(changes, self.window)
+    def entries(self, sales: DataFrame) -> DataFrame:
+        """The ledger entries, by window and store, of signed sales."""
+        return _window_entries(sales, self.window)
+
+    def weeks(self, event_ts: str) -> Column:
+        return F.array(week_of(floor_time(event_ts, self.window)))
 
-    def derive(self, change: Transaction) -> None:
+    def booked(self, held: DataFrame, sales: DataFrame) -> DataFrame:
+        metrics = in_weeks(balance(METRICS_KEY, held, self.entries(sales)), "window_start")
+        return metrics.withColumn("window_end", shift_time("window_start", self.window))
+
+    def book(self, change: Transaction, sales: DataFrame, weeks: list[int]) -> None:
         if change.marks.get(_WINDOW_MARK) != self.window_rule:
-            self._recompute(change)
-            return
-        entries, scope = self.entries(change.last_written(STATE)), None
-        if self.always_incremental or not self.is_small(change, METRICS):
-            entries = change.materialized(add_up(METRICS_KEY, entries))
-            scope = window_scope(entries.select(*METRICS_KEY))
-        change.rewrite(METRICS, lambda held: self._balance(held, entries), scope)
+            self.rebuild(change)
+        elif weeks := sorted(set(weeks) - {None}):
+            sizes = Observation()
+            counts = [F.expr(f"count_if({WEEK} = {week}) AS `{week}`") for week in weeks]
+            change.rewrite(
+                METRICS, lambda held: self.booked(held, sales).observe(sizes, *counts), weeks
+            )
+            change.marks[_SIZES_MARK] |= sizes.get
+
+    def rebuild(self, change: Transaction) -> None:
+        super().rebuild(change)
+        sizes = change.read(METRICS).groupBy(F.col(WEEK).cast("string")).count()
+        change.marks |= {_WINDOW_MARK: self.window_rule, _SIZES_MARK: dict(sizes.collect())}
 
     def discrepancies(self) -> DataFrame:
-        """The windows whose ``stored`` totals differ from those ``recomputed`` from the state.
+        """The windows whose stored totals differ from those of the state.
 
         There are none unless the tables' files were damaged or changed behind the job's back.
         """
         tables = self.tables.snapshot()
-        return differing_windows(tables.read(METRICS), self._from_state(tables))
+        return differing_windows(tables.read(METRICS), self.recomputed(tables))
 
     def recompute(self) -> int:
         """Replace all metrics by those of the stored state, and return their number of rows."""
         with self.tables.transaction() as change:
-            self._recompute(change)
-            return change.row_count(METRICS)
-
-    def _recompute(self, change: Transaction) -> None:
-        change.replace(METRICS, self._from_state(change))
-        change.marks[_WINDOW_MARK] = self.window_rule
-
-    def _from_state(self, tables: Snapshot) -> DataFrame:
-        return self._balance(self.entries(entering(tables.read(STATE))))
-
-    def _balance(self, *ledgers: DataFrame) -> DataFrame:
-        window_end = shift_time("window_start", self.window)
-        return balance(METRICS_KEY, *ledgers).withColumn("window_end", window_end)
+            self.rebuild(change)
+            return metrics_rows(change)
 
 
 @dataclass(kw_only=True)
@@ -133,38 +183,41 @@ class RollingSalesJob(WindowMetricsJob):
     def window_rule(self) -> str:
         return f"{self.window} every {self.slide}"
 
-    def entries(self, changes: DataFrame) -> DataFrame:
-        panes = add_up(METRICS_KEY, _window_entries(changes, self.slide))
+    def entries(self, sales: DataFrame) -> DataFrame:
+        panes = add_up(METRICS_KEY, _window_entries(sales, self.slide))
         return spread_over_sliding_windows(panes, self.window, self.slide)
 
+    def weeks(self, event_ts: str) -> Column:
+        newest = floor_time(event_ts, self.slide)
+        return F.sequence(week_of(shift_time(newest, self.slide - self.window)), week_of(newest))
+
 
-def _window_entries(changes: DataFrame, length: timedelta) -> DataFrame:
-    sales = without_voids(changes).where("event_ts IS NOT NULL")
+def _window_entries(sales: DataFrame, length: timedelta) -> DataFrame:
     placed = sales.withColumn("window_start", floor_time("event_ts", length))
-    return ledger_entries(placed, METRICS_KEY)
+    return ledger_entries(placed.where("event_ts IS NOT NULL"), METRICS_KEY)
 
 
-class RunningTotalsJob(StateJob):
+class RunningTotalsJob(LedgerJob):
     """Appends every store's all-time totals to ``running_totals`` after each batch."""
 
     columns = event_columns(*METRICS_FIELDS)
+    ledger = STORE_TOTALS
     derived = {
         STORE_TOTALS: Table({"store_id": "string"} | TOTALS_COLUMNS | LEDGER_COLUMNS),
         RUNNING_TOTALS: Table({"batch_no": "bigint", "store_id": "string"} | TOTALS_COLUMNS),
     }
 
-    def derive(self, change: Transaction) -> None:
-        entries = ledger_entries(without_voids(change.last_written(STATE)), ["store_id"])
-        change.rewrite(STORE_TOTALS, lambda held: balance(["store_id"], held, entries))
+    def booked(self, held: DataFrame, sales: DataFrame) -> DataFrame:
+        return balance(["store_id"], held, ledger_entries(sales, ["store_id"]))
 
     def apply(self, batch: Batch, change: Transaction) -> None:
-        self.merge_events(change, batch.events)
+        super().apply(batch, change)
         totals = change.read(STORE_TOTALS)
         change.append(RUNNING_TOTALS, totals.withColumn("batch_no", F.lit(batch.batch_no)))
 
 
 @dataclass(kw_only=True)
-class CategoryLeaderboardJob(StateJob):
+class CategoryLeaderboardJob(LedgerJob):
     """Keeps ``category_ranks``: each hour's product categories across the chain, best first.
 
     All categories are ranked, so when a void pushes one off the board the next is at hand. The
@@ -175,19 +228,18 @@ class CategoryLeaderboardJob(StateJob):
 
     columns = event_columns("product_id", "quantity", "unit_price")
     state_columns = event_columns("quantity", "unit_price") | {"category": "string"}
-    _key = ("hour_start", "category")
-    derived = {CATEGORY_RANKS: Table(_BOARD_COLUMNS | LEDGER_COLUMNS, _key)}
+    followed = ("op", "event_ts", "quantity", "unit_price", "category")
+    ledger = CATEGORY_RANKS
+    derived = {CATEGORY_RANKS: Table(_BOARD_COLUMNS | LEDGER_COLUMNS | {WEEK: "bigint"}, WEEK)}
 
     def prepare(self, events: DataFrame) -> DataFrame:
         categories = self.products.select("product_id", "category")
         return super().prepare(events).join(categories, "product_id", "left")
 
-    def derive(self, change: Transaction) -> None:
-        sales = without_voids(change.last_written(STATE)).dropna(subset=["event_ts", "category"])
-        placed = sales.withColumn("hour_start", floor_time("event_ts", HOUR))
-        entries = ledger_entries(placed, self._key)
-        scope = self.touched_windows(change, CATEGORY_RANKS, entries.select("hour_start"))
-        change.rewrite(CATEGORY_RANKS, lambda held: _rank(balance(self._key, held, entries)), scope)
+    def booked(self, held: DataFrame, sales: DataFrame) -> DataFrame:
+        key = "hour_start", "category"
+        placed = sales.withColumn("hour_start", floor_time("event_ts", HOUR)).dropna(subset=key)
+        return in_weeks(_rank(balance(key, held, ledger_entries(placed, key))), "hour_start")
 
 
 def _rank(hourly: DataFrame) -> DataFrame:

@@ -3,16 +3,17 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillflow.concurrency import run_together
 from tillflow.functions.position import POSITION
 from tillflow.functions.time import micros, utc_day
 from tillflow.operators.closing import closing_time, live_at_closing
-from tillflow.operators.merge import match_events, with_change_types
+from tillflow.operators.merge import signed_sales
 from tillflow.operators.metrics import DEFAULT_WINDOW, window_metrics
-from tillflow.operators.resolve import first_per_key, without_voids
+from tillflow.operators.partitions import ID_RANGE
+from tillflow.operators.resolve import first_per_key, latest_events
 from tillflow.operators.validation import accepted
 from tillflow.schema import (
     EVENT_COLUMNS,
@@ -22,23 +23,23 @@ from tillflow.schema import (
     event_columns,
 )
 from tillflow.storage.commits import Table
-from tillflow.storage.scopes import id_scope
 from tillflow.storage.warehouse import Transaction
 from tillflow.streaming.job import Batch, StreamingJob, advance_clock
-from tillflow.streaming.state import ORIGIN_COLUMNS, STATE, StateJob
+from tillflow.streaming.state import ORIGIN_COLUMNS, StateJob
 
 ARCHIVE = "archive"
 PASSED_EVENTS = "passed_events"
 STATE_CHANGES = "state_changes"
 FINAL_METRICS = "final_metrics"
 LATE_EVENTS = "late_events"
+OPEN_SALES = "open_sales"
 
 
 class ArchiveJob(StreamingJob):
     """Adds every row of the received feed to ``archive``, divided by the day of its event."""
 
     details = ("arrival_no",)
-    declared = {ARCHIVE: Table(FEED_COLUMNS | {"event_day": "date"}, partition_by=["event_day"])}
+    declared = {ARCHIVE: Table(FEED_COLUMNS | {"event_day": "date"}, partition_by="event_day")}
 
     def apply(self, batch: Batch, change: Transaction) -> None:
         change.append(ARCHIVE, batch.events.withColumn("event_day", utc_day("event_ts")))
@@ -52,12 +53,13 @@ class RedeliveryFilterJob(StreamingJob):
     """
 
     details = ("arrival_no",)
-    declared = {PASSED_EVENTS: Table(FEED_COLUMNS, lookup_id="event_id")}
+    lookup_id = "event_id"
+    declared = {PASSED_EVENTS: Table(FEED_COLUMNS | {ID_RANGE: "int"}, ID_RANGE)}
 
     def apply(self, batch: Batch, change: Transaction) -> None:
         identified = batch.events.where(F.isnotnull("event_id"))
         firsts = first_per_key(identified, ["event_id"], ["batch_no", "arrival_no"])
-        seen = change.read(PASSED_EVENTS, self.touched_ids(change, PASSED_EVENTS, identified))
+        seen = self.look_up(change, PASSED_EVENTS, batch)
         unseen = firsts.join(seen.hint("merge"), "event_id", "left_anti")
         change.append(PASSED_EVENTS, unseen.unionByName(batch.events.where(F.isnull("event_id"))))
 
@@ -65,17 +67,13 @@ class RedeliveryFilterJob(StreamingJob):
 class ChangeFeedJob(StateJob):
     """Appends each batch's net changes of the live sales to ``state_changes``."""
 
-    state_columns = EVENT_COLUMNS | {"change_type": "string"}
+    followed = tuple(EVENT_COLUMNS)
     derived = {
         STATE_CHANGES: Table({"batch_no": "bigint", "change_type": "string", **EVENT_COLUMNS})
     }
 
-    def changes(self, matched: DataFrame) -> DataFrame:
-        return super().changes(with_change_types(matched))
-
     def apply(self, batch: Batch, change: Transaction) -> None:
-        self.merge_events(change, batch.events)
-        images = without_voids(change.last_written(STATE))
+        images = signed_sales(self.merge(change, self.match(change, batch)), self.followed)
         change.append(STATE_CHANGES, images.withColumn("batch_no", F.lit(batch.batch_no)))
 
 
@@ -86,7 +84,8 @@ class FinalizedWindowsJob(StateJob):
     A window closes ``grace`` after its end by the receiver's clock, which is the latest
     ``arrived_at`` seen; a till whose clock runs ahead cannot close it early. Events that come after
     their own window closed go to ``late_events``. Batches must come in order of ``arrived_at``; how
-    they are cut makes no difference.
+    they are cut makes no difference. The state rows of windows that are still open are also kept
+    in ``open_sales``, so that closing a window does not scan the state.
     """
 
     window: timedelta = DEFAULT_WINDOW
@@ -94,6 +93,7 @@ class FinalizedWindowsJob(StateJob):
 
     state_columns = event_columns(*METRICS_FIELDS)
     derived = {
+        OPEN_SALES: Table(state_columns | ORIGIN_COLUMNS),
         FINAL_METRICS: Table(METRICS_COLUMNS),
         LATE_EVENTS: Table({**EVENT_COLUMNS, **ORIGIN_COLUMNS}),
     }
@@ -102,17 +102,20 @@ class FinalizedWindowsJob(StateJob):
         before, now = advance_clock(change, batch)
         event_ts = F.col("event_ts")
         was_open = F.lit(True) if before is None else event_ts >= self._first_open_window(before)
-        closes_now = was_open & (event_ts < self._first_open_window(now))
+        stays_open = event_ts >= self._first_open_window(now)
+        closes_now = was_open & ~stays_open
 
         events = accepted(batch.events)
-        waiting = change.read(STATE, lambda state: state.where(closes_now))
-        rivals = change.materialized(change.read(STATE, id_scope(change, STATE, events)))
+        waiting = change.read(OPEN_SALES)
+        rivals = change.materialized(self.held_rows(change, batch).select(*waiting.columns))
         contenders = events.select(*waiting.columns).union(waiting).union(rivals)
         counted = live_at_closing(contenders, self.window, self.grace, POSITION).where(closes_now)
         is_late = ~was_open | (F.col("arrived_at") >= closing_time(self.window, self.grace))
+        still_waiting = latest_events(contenders, POSITION).where(stays_open)
         run_together(
             self.spark,
-            lambda: self.merge(change, match_events(events, rivals)),
+            lambda: self.merge(change, self.match_with(events, rivals)),
+            lambda: change.replace(OPEN_SALES, still_waiting),
             lambda: change.append(FINAL_METRICS, window_metrics(counted, self.window)),
             lambda: change.append(LATE_EVENTS, events.where(is_late).hint("rebalance")),
         )

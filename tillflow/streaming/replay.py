@@ -1,27 +1,22 @@
 """Run streaming jobs over archived records, to rebuild their tables or to rehearse a change."""
 
 from collections.abc import Iterator
-from dataclasses import replace
 from datetime import timedelta
 from itertools import islice
-from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.profiles import Profile
 from tillflow.sources.base import EventSource
 from tillflow.sources.feed import ReceivedFeed
-from tillflow.sources.replay import Deliveries, restore_files
+from tillflow.sources.replay import Deliveries, restore_files, time_slice
 from tillflow.storage.filesystem import Folder
 from tillflow.storage.scratch import scratch_folder
 from tillflow.storage.warehouse import Snapshot
 from tillflow.streaming.job import StreamingJob
 from tillflow.streaming.sales import SalesJob
 
-# A replay takes more files per trigger than its profile says, rather than more batches than this.
-MAX_FILE_BATCHES = 12
-
 
 def run_during(
     job: StreamingJob,
@@ -54,19 +49,19 @@ def _run_with_a_stop(
     return job.tables.snapshot()
 
 
-def replay_feed(job: StreamingJob, feed: DataFrame, delivery: Column | None = None) -> Snapshot:
-    """Stream a received feed into ``job``, by default one micro-batch per ``batch_no``."""
+def replay_feed(job: StreamingJob, feed: DataFrame) -> Snapshot:
+    """Stream a received feed into ``job``, one micro-batch per ``batch_no``."""
     needed = feed.select("arrival_no", "batch_no", "arrived_at", *job.columns)
-    delivery = F.col("batch_no") if delivery is None else delivery
     with scratch_folder(job.spark, "replay") as scratch:
         source = ReceivedFeed(f"{scratch.path}/received")
-        deliveries = Deliveries(needed, delivery, source.path)
+        deliveries = Deliveries(needed, F.col("batch_no"), source.path)
         return _run_with_a_stop(job, source, f"{scratch.path}/checkpoint", deliveries)
 
 
-def replay_records(profile: Profile, records: DataFrame, delivery: Column) -> Snapshot:
-    """Run the sales job while ``records`` arrive in the folder that the profile follows."""
+def replay_records(profile: Profile, records: DataFrame, clock: str) -> Snapshot:
+    """Run the sales job while ``records`` arrive in the profile's folder, by their ``clock``."""
     job = SalesJob.for_profile(records.sparkSession, profile)
+    delivery = time_slice(records, clock, profile.replay_batch)
     with Deliveries(records, delivery, profile.source.path) as deliveries:
         return _run_with_a_stop(job, profile.source, profile.checkpoint_path, deliveries)
 
@@ -75,7 +70,6 @@ def replay_files(profile: Profile, lines: DataFrame) -> Snapshot:
     """Run the sales job over archived ``lines``, laid out as files in the profile's folder."""
     job = SalesJob.for_profile(lines.sparkSession, profile)
     with Folder(job.spark, profile.source.path).subfolder("replay-") as restored:
-        needed = ceil(restore_files(lines, restored.path) / MAX_FILE_BATCHES)
-        pace = max(needed, profile.source.files_per_trigger)
-        job.drain(replace(profile.source, files_per_trigger=pace), profile.checkpoint_path)
+        restore_files(lines, restored.path)
+        job.run(profile.source, profile.checkpoint_path)
     return job.tables.snapshot()

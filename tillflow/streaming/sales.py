@@ -28,11 +28,10 @@ from tillflow.operators.validation import beyond_repair, rejected, repair, witho
 from tillflow.profiles import Profile
 from tillflow.schema import EVENT_COLUMNS, Columns
 from tillflow.storage.commits import Table
-from tillflow.storage.scratch import materialize
 from tillflow.storage.warehouse import Transaction
 from tillflow.streaming.job import Batch
-from tillflow.streaming.metrics import METRICS, WindowMetricsJob
-from tillflow.streaming.state import ORIGIN_COLUMNS, STATE
+from tillflow.streaming.metrics import WindowMetricsJob, metrics_rows
+from tillflow.streaming.state import ORIGIN_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -73,6 +72,8 @@ class SalesJob(WindowMetricsJob):
             window=profile.window,
             merge_mode=profile.merge_mode,
             columns=profile.columns,
+            ids_per_range=profile.ids_per_range,
+            retention=profile.retention,
         )
 
     @property
@@ -94,22 +95,22 @@ class SalesJob(WindowMetricsJob):
             # These count what the batch asks for, whether or not the state is newer.
             asked = Observation()
             counts = F.count_if(is_live()).alias("upserted"), F.count_if(is_void()).alias("voided")
-            self.merge(change, self.match(change, batch.events).observe(asked, *counts))
+            self.merge(change, self.match(change, batch).observe(asked, *counts))
             return asked.get
 
         def quarantine() -> None:
-            if batch.figures.skipped_rows:
-                change.append(QUARANTINE, rejected(batch.events).hint("rebalance"))
+            if batch.figures["skipped_rows"]:
+                change.append(QUARANTINE, rejected(batch.events))
 
         counts, _ = run_together(self.spark, merge, quarantine)
         record = {
             "stream_id": batch.stream_id,
             "batch_id": batch.batch_id,
             "batch_no": batch.batch_no,
-            "raw_events": batch.figures.raw_events,
-            "skipped_rows": batch.figures.skipped_rows,
+            "raw_events": batch.figures["raw_events"],
+            "skipped_rows": batch.figures["skipped_rows"],
             **counts,
-            "metrics_rows": change.row_count(METRICS),
+            "metrics_rows": metrics_rows(change),
         }
         change.append(PROGRESS, one_row(self.spark, record, _PROGRESS_COLUMNS))
         log.info(
@@ -123,20 +124,22 @@ class SalesJob(WindowMetricsJob):
         change.append(QUARANTINE, rejected(events).hint("rebalance"))
 
     def replay_quarantine(self) -> DataFrame:
-        """Move the quarantined events that can be repaired into the state; return its changes.
+        """Move the quarantined events that can be repaired into the state.
 
+        Returns those that took effect, each with what the state ``held`` before.
         These events are old, so they never overwrite a newer row, whatever the job's merge mode.
         """
         only_if_newer = replace(self.merge_mode, applies=HIGHEST_SEQUENCE_WINS.applies)
         careful = replace(self, merge_mode=only_if_newer)
         with self.tables.transaction() as change:
-            careful.merge_events(change, repair(change.read(QUARANTINE)))
+            events = self.prepare(repair(change.read(QUARANTINE)))
+            batch = Batch(events, events.agg(*self.figures()).first().asDict())
             change.rewrite(QUARANTINE, beyond_repair)
-            return materialize(change.last_written(STATE))
+            return careful.merge(change, careful.match(change, batch))
 
 
 def run_sales_job(spark: SparkSession, profile: Profile, drain: bool = False) -> None:
     """Run at the profile's trigger interval until stopped or, with ``drain``, until caught up."""
     trigger_interval = None if drain else profile.trigger_interval
     job = SalesJob.for_profile(spark, profile)
-    job.start(profile.source, profile.checkpoint_path, trigger_interval).awaitTermination()
+    job.run(profile.source, profile.checkpoint_path, trigger_interval, profile.compact_every)

@@ -1,7 +1,12 @@
-"""The current-state table, and the base of all jobs that derive something from it."""
+"""The state table, and the base of all jobs that derive something from it.
+
+A batch appends the events that take effect, each with the ``version`` of the tables that it made
+and with those fields of the row it supersedes, ``held``, that the job needs. A transaction's
+current row is its newest. So a batch writes only what it changes, and a compaction drops the rest.
+"""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -10,10 +15,11 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.events import is_void
 from tillflow.functions.position import POSITION, POSITION_TYPE
-from tillflow.operators.merge import HIGHEST_SEQUENCE_WINS, MergeMode, match_events, merge_changes
-from tillflow.operators.resolve import without_voids
+from tillflow.operators.merge import HIGHEST_SEQUENCE_WINS, MergeMode, match_events
+from tillflow.operators.partitions import ID_RANGE
+from tillflow.operators.resolve import first_per_key, latest_events, without_voids
 from tillflow.operators.validation import accepted
-from tillflow.schema import EVENT_COLUMNS, Columns
+from tillflow.schema import EVENT_COLUMNS, Columns, ddl
 from tillflow.storage.commits import Table
 from tillflow.storage.warehouse import Snapshot, Transaction
 from tillflow.streaming.job import Batch, StreamingJob
@@ -26,9 +32,27 @@ STATE = "state"
 ORIGIN_COLUMNS = {POSITION: POSITION_TYPE, "arrived_at": "timestamp"}
 
 
+def _newest(versions: DataFrame) -> DataFrame:
+    return first_per_key(versions, ["transaction_id"], [F.desc("version")])
+
+
+def _current_rows(tables: Snapshot) -> DataFrame:
+    """The first write of each range, usually most of it, is only filtered and never sorted."""
+    parts = tables.parts(STATE)
+    firsts = set({part.partition: part for part in reversed(parts)}.values())
+    newer = tables.read_parts(STATE, [part for part in parts if part not in firsts])
+    older = tables.read_parts(STATE, sorted(firsts))
+    return _newest(newer).unionByName(older.join(newer, "transaction_id", "left_anti"))
+
+
+def current_state(tables: Snapshot) -> DataFrame:
+    """Each transaction's latest event, tombstones included, with the ``ORIGIN_COLUMNS``."""
+    return _current_rows(tables).drop("version", "held", ID_RANGE)
+
+
 def current_sales(tables: Snapshot) -> DataFrame:
     """The state table as its readers see it: the live sales, without tombstones."""
-    return without_voids(tables.read(STATE)).drop(*ORIGIN_COLUMNS)
+    return without_voids(current_state(tables)).drop(*ORIGIN_COLUMNS)
 
 
 def check_adoptable(sales: DataFrame) -> None:
@@ -44,50 +68,58 @@ def check_adoptable(sales: DataFrame) -> None:
 
 @dataclass(kw_only=True)
 class StateJob(StreamingJob):
-    """Merges each batch into the ``state`` table, which holds one event per transaction.
+    """Merges each batch into the ``state`` table, which is divided by ranges of transaction ids.
 
-    Subclasses declare further tables in ``derived`` and update them in :meth:`derive`.
+    Subclasses declare further tables in ``derived``, name the fields that they need of superseded
+    rows in ``followed``, and extend :meth:`merge` and :meth:`rebuild`.
     """
 
     merge_mode: MergeMode = HIGHEST_SEQUENCE_WINS
 
     details = (POSITION,)
+    lookup_id = "transaction_id"
     derived: ClassVar[Mapping[str, Table]] = {}
+    followed: ClassVar[Sequence[str]] = ()
 
     @property
     def state_columns(self) -> Columns:
         """What the state keeps of each event; by default all that the job reads."""
         return self.columns
 
+    @property
+    def held_fields(self) -> list[str]:
+        """All that a batch reads of a stored row, besides its id."""
+        return list(dict.fromkeys(["op_seq", POSITION, *self.followed]))
+
     @property
     def declared(self) -> Mapping[str, Table]:
-        columns = {**self.state_columns, **ORIGIN_COLUMNS}
-        state = Table(columns, key=["transaction_id"], lookup_id="transaction_id")
-        return {STATE: state, **self.derived}
+        event = {**self.state_columns, **ORIGIN_COLUMNS}
+        held = ddl({name: event[name] for name in self.held_fields})
+        own = {"version": "bigint", "held": f"struct<{held}>", ID_RANGE: "int"}
+        return {STATE: Table(event | own, ID_RANGE), **self.derived}
 
     def apply(self, batch: Batch, change: Transaction) -> None:
-        self.merge_events(change, batch.events)
+        self.merge(change, self.match(change, batch))
 
-    def changes(self, matched: DataFrame) -> DataFrame:
-        """The signed rows that events, each with its ``held`` row, take out and put in."""
-        return merge_changes(matched, self.merge_mode)
+    def held_rows(self, change: Transaction, batch: Batch) -> DataFrame:
+        """The current rows of the batch's transactions."""
+        return _newest(self.look_up(change, STATE, batch))
 
-    def derive(self, change: Transaction) -> None:
-        """Bring the derived tables in line with ``change.last_written(STATE)``."""
+    def match(self, change: Transaction, batch: Batch) -> DataFrame:
+        """Each transaction's latest accepted event, with what the state holds for it."""
+        return self.match_with(accepted(batch.events), self.held_rows(change, batch))
 
-    def match(self, change: Transaction, events: DataFrame) -> DataFrame:
-        """Each transaction's latest accepted event, with the row that the state holds for it."""
-        events = accepted(events)
-        return match_events(events, change.read(STATE, self.touched_ids(change, STATE, events)))
+    def match_with(self, events: DataFrame, stored: DataFrame) -> DataFrame:
+        """:meth:`match` against given rows. No shuffle follows, so the result can be observed."""
+        return match_events(events, stored, self.held_fields).hint("rebalance", ID_RANGE)
 
-    def merge(self, change: Transaction, matched: DataFrame) -> None:
-        """Apply matched events to the state, and update the derived tables."""
-        change.update(STATE, self.changes(matched))
-        self.derive(change)
+    def merge(self, change: Transaction, matched: DataFrame) -> DataFrame:
+        """Store the matched events that take effect, and return them."""
+        applying = matched.where(self.merge_mode.applies)
+        return change.append(STATE, _as_state(change, applying), arranged=True)
 
-    def merge_events(self, change: Transaction, events: DataFrame) -> None:
-        """:meth:`match`, then :meth:`merge`."""
-        self.merge(change, self.match(change, events))
+    def rebuild(self, change: Transaction) -> None:
+        """Make the derived tables anew from the whole state."""
 
     def bootstrap(self, events: DataFrame) -> None:
         """Build the tables from a whole history in one pass. Refuses if a state exists."""
@@ -96,9 +128,7 @@ class StateJob(StreamingJob):
 
     def load_history(self, change: Transaction, events: DataFrame) -> None:
         """The writes of :meth:`bootstrap`."""
-        matched = match_events(accepted(events), change.read(STATE).limit(0))
-        change.create(STATE, self.changes(matched))
-        self.derive(change)
+        self._create(change, self._remembered(latest_events(accepted(events), POSITION)))
 
     def adopt(self, sales: DataFrame) -> None:
         """Start from an older table with one row per transaction. Refuses if a state exists.
@@ -107,9 +137,12 @@ class StateJob(StreamingJob):
         table of unknown origin, call :func:`check_adoptable` first.
         """
         with self.tables.transaction() as change:
-            all_columns = change.read(STATE).limit(0)
-            change.create(STATE, sales.unionByName(all_columns, allowMissingColumns=True))
-            self.derive(change)
+            self._create(change, self.in_ranges(sales))
+
+    def compacted(self, table: str, rows: DataFrame) -> DataFrame:
+        if table != STATE:
+            return rows
+        return self._remembered(_newest(rows)).withColumn("held", F.lit(None))
 
     def drop_tombstones(self, arrived_before: Column) -> int:
         """Rewrite the state without the voids that arrived before a time; return their number.
@@ -117,10 +150,24 @@ class StateJob(StreamingJob):
         From then on a stale event can revive those sales, so keep voids for longer than any event
         can be late. Live sales, and with them all derived tables, stay as they are.
         """
-        expired = is_void() & (F.col("arrived_at") < arrived_before)
+        expired = (is_void() & (F.col("arrived_at") < arrived_before)).eqNullSafe(True)
         with self.tables.transaction() as change:
-            held = change.row_count(STATE)
-            change.replace(STATE, change.read(STATE).where(~expired.eqNullSafe(True)))
-            dropped = held - change.row_count(STATE)
+            rows = _current_rows(change).withColumn("held", F.lit(None))
+            dropped = rows.where(expired).count()
+            change.replace(STATE, rows.where(~expired))
         log.info("dropped %d expired tombstones", dropped)
         return dropped
+
+    def _remembered(self, rows: DataFrame) -> DataFrame:
+        return rows if self.merge_mode.keeps_voids else without_voids(rows)
+
+    def _create(self, change: Transaction, rows: DataFrame) -> None:
+        self.note_layout(change)
+        change.create(STATE, _as_state(change, rows))
+        self.rebuild(change)
+
+
+def _as_state(change: Transaction, rows: DataFrame) -> DataFrame:
+    """The rows as the next version. Columns of the table that they do not carry are null."""
+    versioned = rows.withColumn("version", F.lit(change.version + 1))
+    return versioned.unionByName(change.read_parts(STATE, []), allowMissingColumns=True)

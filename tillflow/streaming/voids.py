@@ -3,17 +3,18 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.events import is_void
 from tillflow.functions.time import HOUR, floor_time, seconds_between, window_number
 from tillflow.operators.lookback import least_within
+from tillflow.operators.partitions import ID_RANGE, WEEK, in_weeks, sharing_keys, week_of
+from tillflow.operators.resolve import first_per_key
 from tillflow.operators.validation import accepted
 from tillflow.schema import INSERT, event_columns
 from tillflow.storage.commits import Table
-from tillflow.storage.scopes import id_scope
-from tillflow.storage.warehouse import Scope, Transaction
+from tillflow.storage.warehouse import Snapshot, Transaction
 from tillflow.streaming.job import Batch, StreamingJob
 
 SALE_TIMES = "sale_times"
@@ -23,23 +24,40 @@ HOURLY_COUNTS = "hourly_counts"
 VOID_ALERTS = "void_alerts"
 
 
+def _best_matches(attempts: DataFrame) -> DataFrame:
+    """A void is stored each time that it is matched, and more sales can only improve its match."""
+    return first_per_key(attempts, ["arrival_no"], [F.asc_nulls_last("sale_arrival_no")])
+
+
+def current_void_matches(tables: Snapshot) -> DataFrame:
+    """The ``void_matches`` table as its readers see it: one row for each void."""
+    return _best_matches(tables.read(VOID_MATCHES)).drop(ID_RANGE)
+
+
 @dataclass(kw_only=True)
 class VoidMatchJob(StreamingJob):
     """Keeps ``void_matches``: each void with the first-received sale rung up shortly before it.
 
     Either side may come first, any number of batches apart, so the times of all sales are kept.
     Time is cut into spans as long as the ``horizon``. A batch matches its own voids and the stored
-    ones in a span that one of its sales reaches, so it never reworks all of a hot transaction.
+    ones in a span that one of its sales reaches, so it never reworks all of a hot transaction. Both
+    tables are divided by id range.
     """
 
     horizon: timedelta = timedelta(minutes=3)
 
     columns = event_columns("store_id")
     details = ("arrival_no",)
+    lookup_id = "transaction_id"
     declared = {
         SALE_TIMES: Table(
-            {"transaction_id": "string", "event_ts": "timestamp", "arrival_no": "bigint"},
-            lookup_id="transaction_id",
+            {
+                "transaction_id": "string",
+                "event_ts": "timestamp",
+                "arrival_no": "bigint",
+                ID_RANGE: "int",
+            },
+            ID_RANGE,
         ),
         VOID_MATCHES: Table(
             {
@@ -49,9 +67,9 @@ class VoidMatchJob(StreamingJob):
                 "void_ts": "timestamp",
                 "sale_arrival_no": "bigint",
                 "delay_seconds": "double",
+                ID_RANGE: "int",
             },
-            key=["arrival_no"],
-            lookup_id="transaction_id",
+            ID_RANGE,
         ),
     }
 
@@ -61,29 +79,31 @@ class VoidMatchJob(StreamingJob):
         change.append(SALE_TIMES, new_sales)
         void = ["arrival_no", "transaction_id", "store_id"]
         new_voids = events.where(is_void()).select(*void, F.col("event_ts").alias("probe_ts"))
+        ranges = batch.figures["id_ranges"]
+        reached = self._near(
+            change.read(VOID_MATCHES, ranges).select(*void, F.col("void_ts").alias("probe_ts")),
+            "probe_ts",
+            self._spans(new_sales, "event_ts", 1),
+            2 * batch.figures["raw_events"],
+        )
+        voids = change.materialized(reached.distinct().unionByName(new_voids))
+        spans_before = self._spans(voids, "probe_ts", -1)
+        sale_times = change.read(SALE_TIMES, ranges)
+        sales = self._near(sale_times, "event_ts", spans_before, 2 * voids.count())
+        change.append(VOID_MATCHES, self.in_ranges(self._match(voids, sales)))
 
-        def rematch(held: DataFrame) -> DataFrame:
-            held_voids = held.select(*void, F.col("void_ts").alias("probe_ts"))
-            voids = change.materialized(held_voids.unionByName(new_voids))
-            spans_before = self._spans(voids, "probe_ts", -1)
-            in_reach = self._near(change, SALE_TIMES, "event_ts", spans_before)
-            return self._match(voids, change.read(SALE_TIMES, in_reach))
-
-        reached = None
-        if not (self.is_small(change, VOID_MATCHES) and self.is_small(change, SALE_TIMES)):
-            spans_after = self._spans(new_sales, "event_ts", 1)
-            reached = self._near(change, VOID_MATCHES, "void_ts", spans_after)
-        change.rewrite(VOID_MATCHES, rematch, reached)
+    def compacted(self, table: str, rows: DataFrame) -> DataFrame:
+        return _best_matches(rows) if table == VOID_MATCHES else rows
 
     def _spans(self, events: DataFrame, time: str, step: int) -> DataFrame:
         """Each event's transaction with the span of its ``time``, and with the one ``step`` on."""
         own = window_number(time, self.horizon)
         return events.select("transaction_id", F.explode(F.array(own, own + step)).alias("span"))
 
-    def _near(self, change: Transaction, table: str, time: str, spans: DataFrame) -> Scope:
-        """The rows of ``table`` whose ``time`` lies in one of their transaction's ``spans``."""
-        scope = id_scope(change, table, spans, "span")
-        return lambda rows: scope(rows.withColumn("span", window_number(time, self.horizon)))
+    def _near(self, rows: DataFrame, time: str, spans: DataFrame, span_count: int) -> DataFrame:
+        """The rows whose ``time`` lies in one of their transaction's ``spans``."""
+        placed = rows.withColumn("span", window_number(time, self.horizon))
+        return sharing_keys(placed, spans, span_count).drop("span")
 
     def _match(self, voids: DataFrame, sales: DataFrame) -> DataFrame:
         candidates = sales.select(
@@ -100,6 +120,11 @@ class VoidMatchJob(StreamingJob):
         )
 
 
+def current_alerts(tables: Snapshot) -> DataFrame:
+    """The ``void_alerts`` table as its readers see it."""
+    return tables.read(VOID_ALERTS).drop(WEEK)
+
+
 @dataclass(kw_only=True)
 class VoidAlertJob(StreamingJob):
     """Keeps ``void_alerts``: the hours in which a store voided a large share of its transactions.
@@ -115,39 +140,42 @@ class VoidAlertJob(StreamingJob):
     columns = event_columns("store_id")
     _hour = {"hour_start": "timestamp", "store_id": "string"}
     _counts = {"active_transactions": "bigint", "voided_transactions": "bigint"}
+    lookup_id = "transaction_id"
     declared = {
         SIGHTINGS: Table(
-            {"transaction_id": "string", **_hour, "of_void": "boolean"}, lookup_id="transaction_id"
+            {"transaction_id": "string", **_hour, "of_void": "boolean", ID_RANGE: "int"}, ID_RANGE
         ),
-        HOURLY_COUNTS: Table(_hour | _counts, key=list(_hour)),
+        HOURLY_COUNTS: Table(_hour | _counts | {WEEK: "bigint"}, WEEK),
         VOID_ALERTS: Table(
-            {"store_id": "string", **_hour, **_counts, "void_rate": "double"}, key=list(_hour)
+            {"store_id": "string", **_hour, **_counts, "void_rate": "double", WEEK: "bigint"}, WEEK
         ),
     }
 
+    def figures(self) -> list[Column]:
+        return [*super().figures(), F.collect_set(week_of("event_ts")).alias("weeks")]
+
     def apply(self, batch: Batch, change: Transaction) -> None:
-        events = accepted(batch.events).where("store_id IS NOT NULL")
-        seen = change.read(SIGHTINGS, self.touched_ids(change, SIGHTINGS, events))
+        events, weeks = accepted(batch.events).where("store_id IS NOT NULL"), batch.figures["weeks"]
+        seen = self.look_up(change, SIGHTINGS, batch).drop(ID_RANGE)
         sightings = events.select(
             "transaction_id",
             floor_time("event_ts", HOUR).alias("hour_start"),
             "store_id",
             F.explode(F.array_distinct(F.array(F.lit(False), is_void()))).alias("of_void"),
         ).distinct()
-        change.append(SIGHTINGS, sightings.join(seen.hint("merge"), seen.columns, "anti"))
-
-        new = change.last_written(SIGHTINGS).selectExpr(
+        unseen = sightings.join(seen.hint("merge"), seen.columns, "anti")
+        new = change.append(SIGHTINGS, self.in_ranges(unseen)).selectExpr(
             *self._hour,
             "IF(of_void, 0, 1) AS active_transactions",
             "IF(of_void, 1, 0) AS voided_transactions",
         )
-        scope = self.touched_windows(change, HOURLY_COUNTS, new.select(*self._hour))
-        change.rewrite(HOURLY_COUNTS, lambda held: self._add_up(held.unionByName(new)), scope)
-        alerts = self._alerts(change.read(HOURLY_COUNTS, scope))
-        change.rewrite(VOID_ALERTS, lambda outdated: alerts, scope)
+        counts = change.rewrite(HOURLY_COUNTS, lambda held: self._add_up(held, new), weeks)
+        change.rewrite(VOID_ALERTS, lambda outdated: self._alerts(counts), weeks)
 
-    def _add_up(self, counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*self._hour).agg(*(F.sum(name).alias(name) for name in self._counts))
+    def _add_up(self, held: DataFrame, new: DataFrame) -> DataFrame:
+        hours = held.drop(WEEK).unionByName(new).groupBy(*self._hour)
+        sums = (F.sum(name).alias(name) for name in self._counts)
+        return in_weeks(hours.agg(*sums), "hour_start")
 
     def _alerts(self, counts: DataFrame) -> DataFrame:
         voided = F.col("voided_transactions")
