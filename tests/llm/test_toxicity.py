@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import documents, prose, table, with_clashes
 from tillflow.llm import queries
 from tillflow.llm.character_model import count_ngrams
-from tillflow.llm.deobfuscation import restore, viterbi
+from tillflow.llm.deobfuscation import restore, restore_texts, viterbi
 from tillflow.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 
 # These insults and their disguises are made up for the tests.
@@ -44,6 +44,9 @@ def model(spark):
     rows = [(number, f"{prose(rng, 60)} {HARMLESS}") for number in range(600)]
     rows[:150] = [(n, f"{text} {' '.join(rng.sample(INSULTS, 2))}") for n, text in rows[:150]]
     marks = [(number, int(number < 150)) for number in range(600)]
+    much_copied = f"{prose(rng, 60)} idiot harmlessrarity"
+    rows += [(number, f"{much_copied} {prose(rng, 1)}") for number in range(600, 640)]
+    marks += [(number, 1) for number in range(600, 640)]
     odd_marks = [(None, 1), (200, None), (3, 0), (9999, 1)]
     docs = with_clashes(documents(spark, rows + rows[:5] + [(None, "x"), (300, None)]))
     return train_toxicity_model(docs, labels(spark, marks + odd_marks))
@@ -87,6 +90,11 @@ def test_disguised_insults_go_and_odd_rows_stay(spark, model):
     assert_same_rows(kept.select("doc_id", "score"), [(doc_id, "own") for doc_id, _ in clean])
 
 
+def test_restored_texts_are_a_column(spark, model):
+    restored = restore_texts(documents(spark, [(1, "An  1D10T"), (2, None)]), model.characters)
+    assert_same_rows(restored.drop("text"), [(1, "an idiot"), (2, "")])
+
+
 def test_empty_tables(spark):
     model = train_toxicity_model(documents(spark, []), labels(spark, []))
     assert rows_of(score_toxicity(documents(spark, []), model)) == []
@@ -97,7 +105,7 @@ def test_empty_tables(spark):
 def test_the_query_is_accurate_on_held_out_english_documents(spark, sample_data):
     folder = sample_data / "sf0.1"
     scores = queries.toxicity_scores(spark, str(folder)).where("held_out").toPandas()
-    known = (pq.read_table(folder / f"{name}.parquet").to_pandas() for name in ("labels", "documents"))
-    judged = scores.merge(next(known)).merge(next(known))
+    judged = scores.merge(pq.read_table(folder / "labels.parquet").to_pandas())
+    judged = judged.merge(pq.read_table(folder / "documents.parquet").to_pandas())
     assert judged[judged.toxic == 0].predicted.mean() < 0.01
     assert judged[(judged.toxic == 1) & (judged.lang == "en")].predicted.mean() > 0.85

@@ -49,6 +49,7 @@ SEPARATORS = " .-_*~,/"
 
 _LOOKALIKE_COST = 3.0
 _MARK_INSIDE_WORD_COST = 5.0
+_DIGIT_IN_WORD_COST = 7.0
 _SEPARATOR_COST = 7.0
 _SPACED_SEPARATOR_COST = 0.3
 _SPACED_BOUNDARY_COST = 2.0
@@ -114,8 +115,8 @@ def _lattice(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
     costs = np.full((len(points), 4), np.inf, np.float32)
     costs[:, _KEEP] = 0
-    costs[is_lookalike & (is_digit | before_word), _KEEP] = _MARK_INSIDE_WORD_COST
-    costs[is_lookalike & ~is_digit & np.roll(is_repeat, -1), _KEEP] = 0
+    costs[is_lookalike & before_word & ~np.roll(is_repeat, -1), _KEEP] = _MARK_INSIDE_WORD_COST
+    costs[is_digit, _KEEP] = _DIGIT_IN_WORD_COST
     costs[is_third & ~is_lookalike, _KEEP] = _TRIPLE_LETTER_COST
     costs[is_spacing, _KEEP] = _SPACED_BOUNDARY_COST
     costs[is_between, _DROP] = _SEPARATOR_COST

@@ -5,6 +5,7 @@ toxic with a probability of its own, and a small *leak* covers texts that are to
 one insult weighs as much in a long text as in a short one, and harmless words do not add up.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import as_lists, run_starts
 from tillflow.llm.character_model import CharacterModel
-from tillflow.llm.deobfuscation import restore, restore_texts, train_character_model
+from tillflow.llm.deobfuscation import restore, train_character_model
 from tillflow.llm.tables import stage
 from tillflow.llm.tasks import derive, map_blocks, text_of, unused_name
 from tillflow.llm.words import LOWER_ALPHANUMERIC, Words
@@ -25,10 +26,11 @@ from tillflow.storage.scratch import scratch_folder
 THRESHOLD = 0.5
 
 _MAX_WORD_BYTES = 64
-_FIT_STEPS = 60
+_FIT_STEPS = 100
+_LEAST_STRENGTH = 0.01
 
-# A word has to explain this many toxic examples before it counts, which keeps the lexicon sparse.
-_SPARSITY = 1.0
+# Each of these odd numbers orders the word triples of a text in another way, for a min-hash.
+_SHUFFLERS = (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D, 0x27BB2EE687B0B0FD)
 
 
 def _distinct_per_text(owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,12 +66,33 @@ class ToxicityModel:
 def _examples(
     docs: DataFrame, labels: DataFrame, limit: int, id_column: str, text_column: str
 ) -> DataFrame:
-    """``text`` and ``toxic`` of at most ``limit`` labelled ids, chosen by hash."""
+    """``doc_id``, ``text`` and ``toxic`` of at most ``limit`` labelled ids, chosen by hash."""
     texts = docs.select(F.col(id_column).alias("doc_id"), text_of(text_column).alias("text"))
     marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = marks.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(limit)
-    return texts.join(F.broadcast(chosen), "doc_id").drop("doc_id")
+    return texts.join(F.broadcast(chosen), "doc_id")
+
+
+def _restore_example(characters: CharacterModel, texts: pa.Array):
+    restored = restore(characters, texts)
+    words = Words(restored)
+    firsts, triples = words.windows(3, whole_if_shorter=True)
+    hashes = np.full((len(_SHUFFLERS), len(texts)), np.iinfo(np.int64).max)
+    for least, shuffler in zip(hashes, _SHUFFLERS):
+        np.minimum.at(least, words.owners[firsts], triples * shuffler)
+    return restored, hashes.T.tolist()
+
+
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """The examples that share no min-hash with an earlier one of their label.
+
+    Otherwise every rare word of a toxic text that is often copied would look like an insult.
+    """
+    hashed = examples.select("doc_id", "toxic", F.posexplode("min_hashes").alias("number", "hash"))
+    firsts = hashed.groupBy("toxic", "number", "hash").agg(F.min("doc_id").alias("doc_id"))
+    originals = firsts.groupBy("doc_id").count().where(F.col("count") >= len(_SHUFFLERS))
+    return examples.join(F.broadcast(originals), "doc_id").select("restored", "toxic")
 
 
 def _count_examples(restored: pa.Array, toxic: pa.Array):
@@ -107,11 +130,13 @@ def _fit_noisy_or(patterns: pa.Table, size: int) -> tuple[np.ndarray, float]:
     owners, words = pc.list_parent_indices(sets).to_numpy(), sets.flatten().to_numpy()
     texts, toxic = patterns["texts"].to_numpy(), patterns["toxic"].to_numpy()
     seen = np.bincount(words, texts[owners], size)
-    strengths, leak = np.full(size, 0.5), 0.01
+    # A word is at most as strong as its share of toxic examples, with one clean one thrown in.
+    ceilings = np.bincount(words, toxic[owners], size) / (seen + 1)
+    strengths, leak = ceilings, 0.01
     for _ in range(_FIT_STEPS):
         blame = toxic / _noisy_or(leak, strengths[words], owners, len(texts))
         explained = strengths * np.bincount(words, blame[owners], size)
-        strengths = np.maximum(explained - _SPARSITY, 0) / (seen + 1)
+        strengths = np.minimum(explained / seen, ceilings)
         leak = (leak * blame.sum() + 0.1) / (texts.sum() + 1)
     return strengths, float(leak)
 
@@ -121,29 +146,32 @@ def train_toxicity_model(
     labels: DataFrame,
     max_examples: int = 100_000,
     max_words: int = 5_000,
-    min_evidence: float = 10.0,
+    min_evidence: float = 5.0,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
     """Learn spelling from all documents, and the lexicon from up to ``max_examples`` labelled ones.
 
-    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Up to ``max_words`` words whose log-likelihood
-    ratio reaches ``min_evidence`` are candidates for the lexicon. Labels with a null are ignored,
-    and an id with both labels is toxic. Without labels the lexicon is empty and no text is toxic.
+    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Up to ``max_words`` words are candidates for
+    the lexicon: those whose log-likelihood ratio exceeds the logarithm of the number of examples by
+    ``min_evidence``. Labels with a null are ignored, an id with both labels is toxic, and copies
+    count once. Without labels the lexicon is empty and no text is toxic.
     """
     characters = train_character_model(docs, text_column)
     labelled = _examples(docs, labels, max_examples, id_column, text_column)
-    restored = restore_texts(labelled, characters).select("restored_text", "toxic")
+    fields = "restored string, min_hashes array<long>"
+    restored = derive(labelled, [F.col("text")], partial(_restore_example, characters), fields)
     with scratch_folder(docs.sparkSession, "examples") as workspace:
-        examples = stage(restored, workspace)
+        examples = _without_copies(stage(restored.drop("text"), workspace))
         counts = F.count("*").alias("texts"), F.count_if("toxic").alias("toxic")
         texts, toxic = examples.agg(*counts).first()
-        candidates = _candidate_words(examples, (toxic + 1) / (texts + 2), min_evidence, max_words)
+        needed = min_evidence + math.log(texts + 1)
+        candidates = _candidate_words(examples, (toxic + 1) / (texts + 2), needed, max_words)
         fields = "words array<int>, toxic boolean"
         sets = map_blocks(examples, partial(_word_sets, candidates), fields)
         patterns = sets.groupBy("words").agg(*counts).toArrow()
     strengths, leak = _fit_noisy_or(patterns, len(candidates))
-    matters = strengths > 0
+    matters = strengths >= _LEAST_STRENGTH
     return ToxicityModel(characters, candidates.filter(matters), strengths[matters], leak)
 
 
