@@ -63,8 +63,9 @@ def tangled_texts(seed: int, count: int, longest: int = 40) -> list[str | None]:
         if lists and rng.random() < 0.6:
             words = list(rng.choice(lists))
             for _ in range(rng.randrange(3)):
-                place = rng.randint(0, len(words))
-                words[place : place + rng.randrange(2)] = rng.choices(vocabulary, k=rng.randrange(2))
+                place, added = rng.randint(0, len(words)), rng.randrange(2)
+                words[place : place + rng.randrange(2)] = rng.choices(vocabulary, k=added)
         lists.append(words)
     gaps = [" "] * 6 + ["\n", "\t", "  ", "\r\n", "\x0b"]
-    return ["".join(word + rng.choice(gaps) for word in words) for words in lists] + [None, "", " \n"]
+    texts = ("".join(word + rng.choice(gaps) for word in words) for words in lists)
+    return [*texts, None, "", " \n"]

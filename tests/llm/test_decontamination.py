@@ -36,10 +36,9 @@ def brute_force(text, items, window):
                 length = [*agree, False].index(False)
                 if length >= min(window, len(item)):
                     hits.update(range(start, start + length))
-                    found.append((-length, start, item_start))
+                    found.append({"start": start, "item_start": item_start, "length": length})
         if found:
-            length, start, item_start = min(found)
-            matches.append(dict(item_id=item_id, start=start, item_start=item_start, length=-length))
+            matches.append({"item_id": item_id, **max(found, key=lambda match: match["length"])})
     return len(words), sorted(hits), matches
 
 

@@ -39,7 +39,7 @@ def test_notices_get_their_own_label_and_odd_rows_stay(spark):
      * changes, are permitted provided that the following conditions are met:"""
     cases = [
         (1, "Licensed under CC BY-NC 4.0.", ["cc-by-nc"], 1.0),
-        (2, "Licensed under CC BY 4.0.\nALL RIGHTS RESERVED", ["all-rights-reserved", "cc-by"], 1.0),
+        (2, "Licensed under CC BY 4.0.\nALL RIGHTS RESERVED", ["all-rights-reserved", "cc-by"], 1),
         (3, wrapped_and_reworded, ["bsd"], 17 / 19),
         (4, "filler " * 300_000 + "mit-license", ["mit"], 1.0),
         (5, "Submit licenses under the counter.\nAll seats are reserved.", [], 0.0),

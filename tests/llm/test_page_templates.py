@@ -18,7 +18,7 @@ from tillflow.llm.page_templates import extract_main_text
 
 LAYOUTS = {
     "marked": """<header><h1>Site</h1></header><nav>{menu}</nav>
-        <div class="cookie-notice">We use cookies.</div><div class="page has-sidebar"><main><article>
+        <div class="cookie-notice">Cookies!</div><div class="page has-sidebar"><main><article>
         <header><h1>{title}</h1></header>{body}<div class="ad">{advert}</div></article>
         <section id="comments">{comments}</section></main><aside>{advert}</aside></div>
         <form><p>Your name</p></form><footer>Imprint</footer>""",
@@ -26,8 +26,8 @@ LAYOUTS = {
         <div class="qd">{body}<p class="qe">Follow us for more stories like this one.</p></div>
         <div class="qf"><h3>Readers say</h3>{comments}</div></div><div class="qg">{advert}</div>
         </div><div class="qh">{legal}</div>""",
-    "nameless": """<div>{menu}</div><div>{advert}</div><div><h1>{title}</h1>{body}</div>
-        <div><p>{legal}</p></div>""",
+    "nameless": """<div>{menu}</div><div>{advert}</div><div><h1>{title}</h1>{body}
+        <p>Thanks for reading.</p></div><div><p>{legal}</p></div>""",
     "tabular": """<table><tr><td colspan=2>Welcome<tr><td>{menu}<td><h1>{title}</h1>{body}
         <tr><td>{legal}</table>""",
 }
@@ -57,7 +57,9 @@ def printed_page(rng, layout):
 def test_articles_are_recovered_from_every_layout(spark):
     rng = random.Random(1)
     printed = [(layout, *printed_page(rng, layout)) for layout in LAYOUTS for _ in range(30)]
-    printed += printed[30:31] * 15
+    host, page, article = printed[30]
+    quoting = page.replace('<p class="qe">', '<blockquote>A quote.</blockquote><p class="qe">')
+    printed += [(host, f"{quoting}<!-- {n} -->", f"{article}\nA quote.") for n in range(15)]
     rows = [(n, f"https://{host}.example/{n}", page) for n, (host, page, _) in enumerate(printed)]
     extracted = extract_main_text(with_clashes(pages(spark, rows))).select("page_id", "text")
     assert_same_rows(extracted, [(n, article) for n, (*_, article) in enumerate(printed)])
@@ -71,7 +73,7 @@ def test_articles_are_recovered_from_every_layout(spark):
         ('<p title="a > b">1 < 2 <a href=x>and</a> 3 > 2</div></p>', "1 < 2 and 3 > 2"),
         ('<p>in<span class="ad">advert</span><button>Buy</button> text<p hidden>no', "in text"),
         ("<article><h2>h</h2><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", "h\na\nb\nc\nd"),
-        ("<form><h1>Title</h1><p>One form holds the page.</p></form>", "Title\nOne form holds the page."),
+        ("<form><h1>Title</h1><p>All is in a form.</p></form>", "Title\nAll is in a form."),
         ("plain <i>text", "plain text"),
         ("<nav>only a menu</nav><script>unclosed", ""),
     ],
@@ -81,7 +83,7 @@ def test_markup_is_read_like_a_browser_would(markup, text):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from('< > </ p div li td a h1 header article = " & # x <!-- '.split(" "))))
+@given(st.lists(st.sampled_from('< > </ p div li td a h1 header article = " & # x <!--'.split())))
 def test_any_tag_soup_gives_trimmed_lines(parts):
     text = article_text(Page("".join(parts)), {})
     assert not text or all(line and line == line.strip() for line in text.split("\n"))

@@ -79,6 +79,6 @@ def test_the_query_keeps_good_documents_and_adds_to_the_word_rules(spark, sample
     labels = pq.read_table(folder / "labels.parquet").to_pylist()
     rows = rows_of(queries.quality_verdicts(spark, str(folder)), "doc_id", "base_failed", "kept")
     kept = {doc_id: is_kept for doc_id, base_failed, is_kept in rows if not base_failed}
-    tally = Counter((row["quality"], kept[row["doc_id"]]) for row in labels if row["doc_id"] in kept)
+    tally = Counter((row["quality"], kept.get(row["doc_id"])) for row in labels)
     assert tally[1, False] < 0.005 * tally[1, True]
     assert tally[0, False] > 0.1 * tally[0, True]

@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 from tillflow.llm.html_tokens import CONTAINERS, HEADINGS, Element, Page, Text
 
+_ARTICLE_TAGS = "article", "main"
+
 # The search for the article goes into a box that has this share of the text around it.
 _DOMINANT_SHARE = 0.55
 # It stops at a box in which paragraphs of its own have this share.
@@ -97,7 +99,7 @@ def _article_box(page: Page, weights: Mapping[Element, float]) -> Element:
         if not boxes:
             break
         best = max(boxes, key=weights.get)
-        marked = [child for child in boxes if child.tag in ("main", "article")]
+        marked = [child for child in boxes if child.tag in _ARTICLE_TAGS]
         paragraphs = sum(weights[child] for child in box.children if child.tag == "p")
         if len(marked) == 1 and weights[marked[0]] >= _OWN_SHARE * weights[box]:
             box = marked[0]
@@ -120,17 +122,32 @@ def _is_menu(text: Text, template: Mapping[int, TemplateToken]) -> bool:
     return min(own_share, shared.link_share if shared else 1) > _MENU_LINK_SHARE
 
 
+def _is_all_template(page: Page, texts: list[Text], template: Mapping[int, TemplateToken]) -> bool:
+    """Whether nothing but links varies in the part marked as the article, or else in the page."""
+    elements = (token for token in page.tokens if isinstance(token, Element))
+    marked = _within(page, {element for element in elements if element.tag in _ARTICLE_TAGS})
+    core = [text for text in texts if text.parent in marked] or texts
+    return all(text.role in template or text.link_chars == len(text.text) for text in core)
+
+
 def article_text(page: Page, template: Mapping[int, TemplateToken]) -> str:
-    """The blocks of the page's main slots and its headline, one on each line."""
+    """The blocks of the page's main slots and its headline, one on each line.
+
+    Where all of a host's pages tell one story, that looks like a part of the template. So the
+    template is set aside if it leaves nothing, or claims most of the box that holds the article.
+    """
     texts = _without_furniture(page)
+    if _is_all_template(page, texts, template):
+        template = {}
+    texts = [text for text in texts if not _is_menu(text, template)]
     slots = [text for text in texts if text.role not in template]
-    if not any(text.link_chars < len(text.text) for text in slots):
-        # The host's pages are copies of one article, so they do not show what the template is.
-        slots, template = texts, {}
-    slots = [text for text in slots if not _is_menu(text, template)]
-    article = _within(page, {_article_box(page, _slot_weights(page, slots, template))})
-    chosen = [text for text in slots if text.parent in article]
+    weights = _slot_weights(page, slots, template)
+    box = _article_box(page, weights)
+    article = _within(page, {box})
+    chosen = [text for text in texts if text.parent in article]
+    if sum(len(text.text) for text in chosen if text.role in template) <= weights[box]:
+        chosen = [text for text in chosen if text.role not in template]
     if chosen and all(text.parent.tag != "h1" for text in chosen):
-        headlines = [text for text in slots[: slots.index(chosen[0])] if text.parent.tag == "h1"]
-        chosen = headlines[-1:] + chosen
+        before = (text for text in texts[: texts.index(chosen[0])] if text.role not in template)
+        chosen = [text for text in before if text.parent.tag == "h1"][-1:] + chosen
     return "\n".join(text.text for text in chosen)

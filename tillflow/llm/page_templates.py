@@ -104,23 +104,35 @@ def _with_slots(tokens: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _nest(members: pa.Array) -> list:
-    """Grow each host's template from the root, class by class."""
-    templates = []
-    for tokens in members.to_pylist():
-        waiting = defaultdict(list)
-        for token in tokens:
-            waiting[token["class"]].append(token)
-        template, placed = [], {None}
-        while fitting := [
-            key
-            for key, own in waiting.items()
-            if {token["parent"] for token in own} - {token["role"] for token in own} <= placed
-        ]:
-            template += (token for key in fitting for token in waiting.pop(key))
-            placed |= {token["role"] for token in template}
-        templates.append(template)
-    return [templates]
+def _nest(tokens: list[dict]) -> list[dict]:
+    """Grow one host's template from the root, class by class, and then add its fixed texts.
+
+    A text is fixed if its element never comes without it and is there on most pages that have the
+    element around it. That keeps the quote box of one much-copied article out of the template.
+    """
+    waiting, placed = defaultdict(dict), {}
+    for token in tokens:
+        if token["is_element"]:
+            waiting[token["class"]][token["role"]] = token
+
+    def fits(own: dict) -> bool:
+        return {token["parent"] for token in own.values()} - {None} <= own.keys() | placed.keys()
+
+    while fitting := [key for key, own in waiting.items() if fits(own)]:
+        for key in fitting:
+            placed |= waiting.pop(key)
+
+    def is_fixed(text: dict) -> bool:
+        element = placed[text["parent"]]
+        around = placed.get(element["parent"], element)
+        return text["pages"] == element["pages"] > around["pages"] / 2
+
+    texts = (token for token in tokens if not token["is_element"] and token["parent"] in placed)
+    return [*placed.values(), *filter(is_fixed, texts)]
+
+
+def _nest_each(hosts: pa.Array) -> list:
+    return [[_nest(tokens.as_py()) for tokens in hosts]]
 
 
 def deduce_templates(
@@ -142,10 +154,10 @@ def deduce_templates(
         frequent = stage(_frequent_tokens(tokens, min_pages, min_share), workspace)
         members = _with_slots(tokens, stage(_valid_classes(tokens, frequent), workspace))
         own_class = F.xxhash64("vector").alias("class")
-        token = F.struct(own_class, "role", "parent", *TemplateToken._fields)
+        token = F.struct(own_class, "role", "parent", "is_element", "pages", *TemplateToken._fields)
         hosts = members.groupBy("host").agg(F.sort_array(F.collect_list(token)).alias("template"))
         field = f"template {hosts.schema['template'].dataType.simpleString()}"
-        return stage(derive(hosts, [F.col("template")], _nest, field))
+        return stage(derive(hosts, [F.col("template")], _nest_each, field))
 
 
 def _extract(hosts: pa.Array, templates: pa.Array, pages: pa.Array) -> list:
