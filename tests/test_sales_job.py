@@ -115,6 +115,17 @@ def test_a_match_reads_only_the_touched_id_ranges_and_the_columns_it_needs(spark
     assert len(quantities(restarted)) == 98
 
 
+def test_a_batch_takes_few_spark_jobs(spark, tmp_path):
+    job, context = SalesJob(spark, str(tmp_path)), spark.sparkContext
+    job.bootstrap(batch(spark, [event("T1")]))
+    context.setJobGroup("one batch", "")
+    try:
+        job.process_decoded(batch(spark, [event("T1", "UPDATE", 2), event(None)]), "stream", 0)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("one batch")) <= 10
+
+
 def test_a_history_takes_a_lower_batch_that_comes_late(spark, tmp_path):
     job = SalesJob(spark, str(tmp_path))
     events = {number: event(f"T{number}", batch_no=number) for number in (5, 3, 4, 6)}

@@ -39,9 +39,14 @@ class Commit:
         return {part.folder for parts in self.parts.values() for part in parts}
 
 
+def commit_file(version: int) -> str:
+    """The name of the commit with a number."""
+    return f"{_COMMITS}/{version:012d}.json"
+
+
 def publish_commit(root: Folder, commit: Commit) -> OwnPath:
     """Make a commit visible; ``FileExistsError`` if another writer has taken its number."""
-    return root.publish_text(f"{_COMMITS}/{commit.version:012d}.json", json.dumps(asdict(commit)))
+    return root.publish_text(commit_file(commit.version), json.dumps(asdict(commit)))
 
 
 def commit_files(root: Folder) -> list[str]:

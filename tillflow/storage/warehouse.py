@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators.literal import no_rows
 from tillflow.schema import Columns, ddl
-from tillflow.storage.commits import Commit, Part, Table, newest_commit, publish_commit
+from tillflow.storage.commits import Commit, Part, Table, commit_file, newest_commit, publish_commit
 from tillflow.storage.filesystem import Folder, OwnPath
 from tillflow.storage.parquet import parquet_writer
 from tillflow.storage.scratch import materialize, scratch_folder
@@ -159,6 +159,7 @@ class Warehouse:
         self.folder = Folder(spark, path)
         self.declared = dict(declared or {})
         self.retention = retention
+        self._last_published: Commit | None = None
         self._unused_since: dict[OwnPath, float | None] = {}
 
     def snapshot(self) -> Snapshot:
@@ -172,14 +173,17 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's changes, if any, when it ends without an error."""
-        before = newest_commit(self.folder)
+        before = self._last_published
+        # A day of commits would take longer to list than a small batch takes to apply.
+        if not before or self.folder.exists(commit_file(before.version + 1)):
+            before = newest_commit(self.folder)
         with ExitStack() as working_data:
             change = Transaction(self, before, working_data)
             yield change
         if change.as_commit(before.version) != before:
             after = change.as_commit(before.version + 1)
             published = publish_commit(self.folder, after)
-            self._unused_since[published] = None
+            self._last_published, self._unused_since[published] = after, None
             self._retire_own_paths({published.name, *after.folders()})
 
     def reserve(self, label: str) -> OwnPath:

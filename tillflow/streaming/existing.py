@@ -84,7 +84,7 @@ class ExistingTablesJob(WindowMetricsJob):
             "id_ranges": None if is_first else batch.figures["id_ranges"],
         }
 
-    def committed(self) -> None:
+    def follow_up(self) -> None:
         with self.tables.transaction() as change:
             if not (batch := change.marks.pop(_UNPUBLISHED_MARK, None)):
                 return

@@ -94,8 +94,8 @@ class StreamingJob(ABC):
     def apply(self, batch: Batch, change: Transaction) -> None:
         """Make one batch's changes to the tables."""
 
-    def committed(self) -> None:
-        """Called whenever the tables hold a batch, newly or from before a failure."""
+    def follow_up(self) -> None:
+        """Do what the last committed batch still calls for outside of its transaction."""
 
     def prepare(self, events: DataFrame) -> DataFrame:
         """What to keep of a batch while it is worked on."""
@@ -205,13 +205,14 @@ class StreamingJob(ABC):
         change.marks[_RANGE_MARK] = self._range_size
 
     def _commit(self, batch: Batch) -> None:
+        self.follow_up()
         with self.tables.transaction() as change:
             if _claim(change.marks, batch):
                 self.note_layout(change)
                 self.apply(batch, change)
             else:
                 log.info("batch %d was applied before", batch.batch_no)
-        self.committed()
+        self.follow_up()
 
 
 def _claim(marks: dict[str, Any], batch: Batch) -> bool:
