@@ -9,6 +9,8 @@ whole. Rows that share an id become one in the second stage; rows without an id
 An empty table gives an empty result.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ from tillflow.llm.pseudonyms import replace_values
 from tillflow.llm.queries import token_digests
 from tillflow.llm.tables import stage
 from tillflow.llm.toxicity import drop_toxic, train_toxicity_model
-from tillflow.storage.scratch import scratch_folder
+from tillflow.session import build_session
+from tillflow.storage.scratch import scratch_folder, temporary_scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -72,3 +75,17 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the token ids")
+    args, spark = parser.parse_args(), build_session("corpus pipeline")
+    with temporary_scratch(spark):
+        run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

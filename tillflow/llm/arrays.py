@@ -53,12 +53,13 @@ def in_long_run(starts: np.ndarray) -> np.ndarray:
 
 
 def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys occur more than once, and a mask that picks one occurrence of every key."""
+    """Which keys occur more than once, and which are the first occurrence of their value."""
     order = np.argsort(keys)
     starts = run_starts(keys[order])
-    repeated, picked = np.empty_like(starts), np.empty_like(starts)
-    repeated[order], picked[order] = in_long_run(starts), starts
-    return repeated, picked
+    repeated, is_first = np.empty_like(starts), np.zeros_like(starts)
+    repeated[order] = in_long_run(starts)
+    is_first[np.minimum.reduceat(order, np.flatnonzero(starts))] = True
+    return repeated, is_first
 
 
 def sum_by_key(keys, weights: np.ndarray | None = None) -> tuple[pa.Array, np.ndarray]:

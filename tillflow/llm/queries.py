@@ -33,7 +33,8 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text with pseudonyms for its personal data, and the number and kinds of these."""
-    return pseudonymize(read_documents(spark, data_dir), pseudonym_key(spark)).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return pseudonymize(docs, pseudonym_key(spark)).select(
         "doc_id",
         "text",
         F.size("replaced").cast("long").alias("n_replaced"),
@@ -58,7 +59,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names (``base_labels``), or names or quotes (``labels``)."""
-    return scan_licenses(read_documents(spark, data_dir)).select(
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
         F.size("places").cast("long").alias("n_base"),

@@ -20,15 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import (
-    covered,
-    flat_bytes,
-    in_long_run,
-    offsets_of,
-    repeats,
-    run_starts,
-    totals,
-)
+from tillflow.llm.arrays import covered, flat_bytes, in_long_run, repeats, run_starts, totals
 from tillflow.llm.parcels import PARCEL_FIELDS, bucket_count, map_buckets, pack
 from tillflow.llm.tables import attach, identified_texts, one_row_per_id, stage, with_result
 from tillflow.llm.tasks import derive, map_blocks, text_of, unused_name
