@@ -1,4 +1,4 @@
-"""The streaming jobs give the same tables after a backlog, with many id ranges and compactions."""
+"""The streaming jobs give the same tables after a backlog, with many partitions and compactions."""
 
 import pytest
 
@@ -50,7 +50,7 @@ def backlog_runs(request, spark, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(replay, "_run_with_a_stop", drain_all_at_once)
-        patch.setattr(StreamingJob, "_range_size", 50)
+        patch.setattr(StreamingJob, "_layout", {"ids": 50, "days": 2})
         patch.setattr(StreamingJob, "follow_up", lambda job: job.compact(min_writes=4))
         yield from start_cases(request, check)
 

@@ -80,7 +80,7 @@ def test_only_the_order_safe_merge_ignores_stale_events(spark, tmp_path, mode, e
         assert quantities(job) == expected
 
 
-def test_a_batch_writes_only_the_rows_and_weeks_that_it_changes(spark, tmp_path):
+def test_a_batch_writes_only_the_rows_and_periods_that_it_changes(spark, tmp_path):
     job = WindowMetricsJob(spark, str(tmp_path))
     job.bootstrap(batch(spark, [event(f"T{n}", event_ts=at(weeks=n)) for n in range(10)]))
     before = job.tables.snapshot()

@@ -78,10 +78,7 @@ def _take_over(spark: SparkSession, args: Namespace) -> None:
         profile.tables_path,
         sales=shared_table(spark, args.state, args.format),
         metrics=shared_table(spark, args.metrics, args.metrics_format),
-        window=profile.window,
-        merge_mode=profile.merge_mode,
-        ids_per_range=profile.ids_per_range,
-        retention=profile.retention,
+        **profile.job_settings(),
     )
     interval = None if args.drain else profile.trigger_interval
     job.run(profile.source, profile.checkpoint_path, interval, profile.compact_every)

@@ -2,20 +2,17 @@
 
 Tables of transactions and events are divided by ranges of their ids. Ids mostly rise with time, so
 a batch touches the newest ranges and those of its late changes, and none in between. Tables of
-windows are divided by week.
+windows are divided into periods of whole days.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.time import window_number
-
 ID_RANGE = "id_range"
-WEEK = "week_no"
+PERIOD = "period_no"
 
 IDS_PER_RANGE = 10_000_000
+DAYS_PER_PERIOD = 7
 
 # Range numbers start again after so many, which bounds the partitions whatever the ids look like.
 _RANGES = 65_521
@@ -30,16 +27,6 @@ def id_range(column: str, ids_per_range: int) -> Column:
     return F.expr(f"CAST({number} DIV {ids_per_range:d} % {_RANGES} AS int)")
 
 
-def week_of(time: Column | str) -> Column:
-    """The number of the seven-day period, counted from 1970, that holds ``time``."""
-    return window_number(time, timedelta(weeks=1))
-
-
-def in_weeks(rows: DataFrame, time: str) -> DataFrame:
-    """The rows with the ``week_no`` of their column ``time``."""
-    return rows.withColumn(WEEK, week_of(time))
-
-
 def sharing_keys(stored: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     """The stored rows that agree with one of at most ``key_count`` rows of ``keys``.
 

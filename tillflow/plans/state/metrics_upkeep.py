@@ -41,7 +41,7 @@ def incremental_window_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Carry the opening state's metrics through the feed, redoing only the touched windows."""
-    job = WindowMetricsJob(spark, output_folder(spark, output_dir))
+    job = WindowMetricsJob(spark, output_folder(spark, output_dir), days_per_period=1)
     job.adopt(read_table(spark, data_dir, "opening_state"))
     job.process_history(read_feed(spark, data_dir))
     return current_metrics(job.tables.snapshot())

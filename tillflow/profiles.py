@@ -9,7 +9,7 @@ from importlib.resources import files
 from pathlib import Path
 
 from tillflow.operators.merge import MERGE_MODES, MergeMode
-from tillflow.operators.partitions import IDS_PER_RANGE
+from tillflow.operators.partitions import DAYS_PER_PERIOD, IDS_PER_RANGE
 from tillflow.schema import EVENT_COLUMNS, Columns
 from tillflow.sources.base import EventSource
 from tillflow.sources.feed import ReceivedFeed
@@ -43,10 +43,16 @@ class Profile:
     merge_mode: MergeMode
     columns: Columns
     ids_per_range: int
+    days_per_period: int
     retention: timedelta
     compact_every: int
     replay_batch: BatchLimits
 
+    def job_settings(self) -> dict[str, object]:
+        """The keyword arguments of a job that keeps state and metrics under this profile."""
+        names = "window", "merge_mode", "ids_per_range", "days_per_period", "retention"
+        return {name: getattr(self, name) for name in names}
+
 
 def parse_length(text: str) -> timedelta:
     """A length of time such as ``5 minutes``."""
@@ -92,6 +98,7 @@ def _build_profile(name: str, settings: dict, root: str) -> Profile:
         merge_mode=_choose("merge mode", merge_mode, MERGE_MODES),
         columns=EVENT_COLUMNS | settings.pop("added_fields", {}),
         ids_per_range=settings.pop("ids_per_range", IDS_PER_RANGE),
+        days_per_period=settings.pop("days_per_period", DAYS_PER_PERIOD),
         retention=parse_length(settings.pop("retention", "1 day")),
         compact_every=settings.pop("compact_every", 100),
         replay_batch=BatchLimits(**replay_batch),

@@ -203,6 +203,7 @@ class Warehouse:
 
 def _widened(name: str, table: Table, columns: Columns) -> Table:
     for column, kind in columns.items():
-        if table.columns.get(column, kind) != kind:
+        # Parquet matches the fields of a struct by name, just as it does columns.
+        if table.columns.get(column, kind).partition("<")[0] != kind.partition("<")[0]:
             raise ValueError(f"{name}.{column} is stored as {table.columns[column]}, not {kind}")
     return replace(table, columns={**table.columns, **columns})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.events import is_complete
 from tillflow.functions.time import HOUR, MINUTE, floor_time, seconds_between, shift_time
-from tillflow.operators.partitions import WEEK, in_weeks, week_of
+from tillflow.operators.partitions import PERIOD
 from tillflow.schema import event_columns
 from tillflow.storage.commits import Table
 from tillflow.storage.warehouse import Transaction
@@ -35,11 +35,11 @@ class ArrivalRateJob(StreamingJob):
     window: timedelta = HOUR
 
     columns = event_columns("store_id")
-    declared = {ARRIVAL_RATES: Table(_RATE_COLUMNS | {WEEK: "bigint"}, WEEK)}
+    declared = {ARRIVAL_RATES: Table(_RATE_COLUMNS | {PERIOD: "bigint"}, PERIOD)}
 
     def figures(self) -> list[Column]:
-        weeks = F.collect_set(week_of(floor_time("arrived_at", self.window)))
-        return [*super().figures(), weeks.alias("weeks")]
+        periods = F.collect_set(self.period_of(floor_time("arrived_at", self.window)))
+        return [*super().figures(), periods.alias("periods")]
 
     def apply(self, batch: Batch, change: Transaction) -> None:
         advance_clock(change, batch)
@@ -54,12 +54,12 @@ class ArrivalRateJob(StreamingJob):
         def add_arrivals(held: DataFrame) -> DataFrame:
             rates = held.select(*_RATE_COLUMNS).union(arrivals).groupBy("window_start", "store_id")
             sums = F.sum("event_count"), F.sum("incomplete_count"), F.max("max_delay_seconds")
-            return in_weeks(rates.agg(*sums).toDF(*_RATE_COLUMNS), "window_start")
+            return self.in_periods(rates.agg(*sums).toDF(*_RATE_COLUMNS), "window_start")
 
-        change.rewrite(ARRIVAL_RATES, add_arrivals, batch.figures["weeks"])
+        change.rewrite(ARRIVAL_RATES, add_arrivals, batch.figures["periods"])
 
     def completed_windows(self, disorder: timedelta = MINUTE) -> DataFrame:
         """The windows whose end the receiver's clock has passed by ``disorder``."""
         tables = self.tables.snapshot()
         is_over = shift_time("window_start", self.window + disorder) <= receiver_clock(tables.marks)
-        return tables.read(ARRIVAL_RATES).where(is_over).drop(WEEK)
+        return tables.read(ARRIVAL_RATES).where(is_over).drop(PERIOD)

@@ -25,8 +25,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.time import interval_text
-from tillflow.operators.partitions import ID_RANGE, IDS_PER_RANGE, id_range, sharing_keys
+from tillflow.functions.time import DAY, interval_text, window_number
+from tillflow.operators.partitions import (
+    DAYS_PER_PERIOD,
+    ID_RANGE,
+    IDS_PER_RANGE,
+    PERIOD,
+    id_range,
+    sharing_keys,
+)
 from tillflow.schema import EVENT_COLUMNS
 from tillflow.sources.base import EventSource
 from tillflow.sources.feed import as_source_events
@@ -41,7 +48,7 @@ log = logging.getLogger(__name__)
 FEW_BATCHES = 8
 
 _CLOCK_MARK = "receiver clock"
-_RANGE_MARK = "ids per range"
+_LAYOUT_MARK = "layout"
 
 
 @dataclass(frozen=True)
@@ -67,13 +74,14 @@ class StreamingJob(ABC):
     Subclasses name the event fields that they read in ``columns`` and the source's other columns in
     ``details``, declare their tables in ``declared``, and implement :meth:`apply`. Their settings
     are keyword-only dataclass fields. If they look stored rows up by a ``lookup_id``, each event
-    gets its ``id_range``. The size of a range is fixed by the first run on a set of tables.
+    gets its ``id_range``. The first run on a set of tables fixes the sizes of ranges and periods.
     """
 
     spark: SparkSession
     tables_path: str
     _: KW_ONLY
     ids_per_range: int = IDS_PER_RANGE
+    days_per_period: int = DAYS_PER_PERIOD
     retention: timedelta = RETENTION
 
     columns = EVENT_COLUMNS
@@ -87,8 +95,9 @@ class StreamingJob(ABC):
         return Warehouse(self.spark, self.tables_path, self.declared, self.retention)
 
     @cached_property
-    def _range_size(self) -> int:
-        return self.tables.snapshot().marks.get(_RANGE_MARK, self.ids_per_range)
+    def _layout(self) -> dict[str, int]:
+        own = {"ids": self.ids_per_range, "days": self.days_per_period}
+        return self.tables.snapshot().marks.get(_LAYOUT_MARK, own)
 
     @abstractmethod
     def apply(self, batch: Batch, change: Transaction) -> None:
@@ -105,7 +114,15 @@ class StreamingJob(ABC):
         """The rows with the ``id_range`` of their ``lookup_id``, if the job has one."""
         if not self.lookup_id:
             return rows
-        return rows.withColumn(ID_RANGE, id_range(self.lookup_id, self._range_size))
+        return rows.withColumn(ID_RANGE, id_range(self.lookup_id, self._layout["ids"]))
+
+    def period_of(self, time: Column | str) -> Column:
+        """The number of the period, counted from 1970, that holds ``time``."""
+        return window_number(time, self._layout["days"] * DAY)
+
+    def in_periods(self, rows: DataFrame, time: str) -> DataFrame:
+        """The rows with the ``period_no`` of their column ``time``."""
+        return rows.withColumn(PERIOD, self.period_of(time))
 
     def figures(self) -> list[Column]:
         """The aggregates that are known of a batch before it is applied. Subclasses add to them."""
@@ -201,8 +218,8 @@ class StreamingJob(ABC):
         return rows
 
     def note_layout(self, change: Transaction) -> None:
-        """Record how this job divides ids, so that later runs find what it stores."""
-        change.marks[_RANGE_MARK] = self._range_size
+        """Record how this job divides ids and time, so that later runs find what it stores."""
+        change.marks[_LAYOUT_MARK] = self._layout
 
     def _commit(self, batch: Batch) -> None:
         self.follow_up()

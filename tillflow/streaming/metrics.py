@@ -22,7 +22,7 @@ from tillflow.operators.metrics import (
     differing_windows,
     spread_over_sliding_windows,
 )
-from tillflow.operators.partitions import WEEK, in_weeks, week_of
+from tillflow.operators.partitions import PERIOD
 from tillflow.operators.resolve import without_voids
 from tillflow.schema import (
     METRICS_COLUMNS,
@@ -42,7 +42,7 @@ RUNNING_TOTALS = "running_totals"
 CATEGORY_RANKS = "category_ranks"
 
 _WINDOW_MARK = "metrics window"
-_SIZES_MARK = "metrics rows by week"
+_SIZES_MARK = "metrics rows by period"
 _BOARD_COLUMNS = {
     "hour_start": "timestamp",
     "rank_no": "int",
@@ -70,7 +70,7 @@ def current_leaders(tables: Snapshot, places: int = 3) -> DataFrame:
 class LedgerJob(StateJob):
     """Books the sales that enter and leave the state in the table ``ledger``.
 
-    If that is divided by week, a batch reads and writes only the weeks of its changes.
+    If that is divided by period, a batch reads and writes only the periods of its changes.
     """
 
     ledger: ClassVar[str]
@@ -80,9 +80,9 @@ class LedgerJob(StateJob):
     def booked(self, held: DataFrame, sales: DataFrame) -> DataFrame:
         """Rows of the ledger after some signed sales have been added to them."""
 
-    def weeks(self, event_ts: str) -> Column:
-        """The array of the weeks in whose ledger rows a sale of this time counts."""
-        return F.array(week_of(event_ts))
+    def periods(self, event_ts: str) -> Column:
+        """The array of the periods in whose ledger rows a sale of this time counts."""
+        return F.array(self.period_of(event_ts))
 
     def whole_state(self, tables: Snapshot) -> DataFrame:
         """Every transaction's latest event."""
@@ -90,15 +90,15 @@ class LedgerJob(StateJob):
 
     def merge(self, change: Transaction, matched: DataFrame) -> DataFrame:
         touched, sides = Observation(), ("event_ts", "held.event_ts")
-        weeks = F.flatten(F.concat(*(F.collect_set(self.weeks(side)) for side in sides)))
-        applying = matched.where(self.merge_mode.applies).observe(touched, weeks.alias("weeks"))
-        applied = super().merge(change, applying)
-        self.book(change, signed_sales(applied, self.followed), touched.get["weeks"])
+        periods = F.flatten(F.concat(*(F.collect_set(self.periods(side)) for side in sides)))
+        applying = matched.where(self.merge_mode.applies)
+        applied = super().merge(change, applying.observe(touched, periods.alias("periods")))
+        self.book(change, signed_sales(applied, self.followed), touched.get["periods"])
         return applied
 
-    def book(self, change: Transaction, sales: DataFrame, weeks: list[int]) -> None:
-        """Add signed sales, which lie in the given weeks, to the ledger."""
-        touched = weeks if self.derived[self.ledger].partition_by else None
+    def book(self, change: Transaction, sales: DataFrame, periods: list[int]) -> None:
+        """Add signed sales, which lie in the given periods, to the ledger."""
+        touched = periods if self.derived[self.ledger].partition_by else None
         change.rewrite(self.ledger, lambda held: self.booked(held, sales), touched)
 
     def rebuild(self, change: Transaction) -> None:
@@ -117,7 +117,7 @@ class WindowMetricsJob(LedgerJob):
     window: timedelta = DEFAULT_WINDOW
 
     ledger = METRICS
-    derived = {METRICS: Table(METRICS_COLUMNS | LEDGER_COLUMNS | {WEEK: "bigint"}, WEEK)}
+    derived = {METRICS: Table(METRICS_COLUMNS | LEDGER_COLUMNS | {PERIOD: "bigint"}, PERIOD)}
 
     @property
     def window_rule(self) -> str:
@@ -128,27 +128,27 @@ class WindowMetricsJob(LedgerJob):
         """The ledger entries, by window and store, of signed sales."""
         return _window_entries(sales, self.window)
 
-    def weeks(self, event_ts: str) -> Column:
-        return F.array(week_of(floor_time(event_ts, self.window)))
+    def periods(self, event_ts: str) -> Column:
+        return F.array(self.period_of(floor_time(event_ts, self.window)))
 
     def booked(self, held: DataFrame, sales: DataFrame) -> DataFrame:
-        metrics = in_weeks(balance(METRICS_KEY, held, self.entries(sales)), "window_start")
+        metrics = self.in_periods(balance(METRICS_KEY, held, self.entries(sales)), "window_start")
         return metrics.withColumn("window_end", shift_time("window_start", self.window))
 
-    def book(self, change: Transaction, sales: DataFrame, weeks: list[int]) -> None:
+    def book(self, change: Transaction, sales: DataFrame, periods: list[int]) -> None:
         if change.marks.get(_WINDOW_MARK) != self.window_rule:
             self.rebuild(change)
-        elif weeks := sorted(set(weeks) - {None}):
+        elif periods := sorted(set(periods) - {None}):
             sizes = Observation()
-            counts = [F.expr(f"count_if({WEEK} = {week}) AS `{week}`") for week in weeks]
+            counts = [F.expr(f"count_if({PERIOD} = {period}) AS `{period}`") for period in periods]
             change.rewrite(
-                METRICS, lambda held: self.booked(held, sales).observe(sizes, *counts), weeks
+                METRICS, lambda held: self.booked(held, sales).observe(sizes, *counts), periods
             )
             change.marks[_SIZES_MARK] |= sizes.get
 
     def rebuild(self, change: Transaction) -> None:
         super().rebuild(change)
-        sizes = change.read(METRICS).groupBy(F.col(WEEK).cast("string")).count()
+        sizes = change.read(METRICS).groupBy(F.col(PERIOD).cast("string")).count()
         change.marks |= {_WINDOW_MARK: self.window_rule, _SIZES_MARK: dict(sizes.collect())}
 
     def discrepancies(self) -> DataFrame:
@@ -187,9 +187,10 @@ class RollingSalesJob(WindowMetricsJob):
         panes = add_up(METRICS_KEY, _window_entries(sales, self.slide))
         return spread_over_sliding_windows(panes, self.window, self.slide)
 
-    def weeks(self, event_ts: str) -> Column:
+    def periods(self, event_ts: str) -> Column:
         newest = floor_time(event_ts, self.slide)
-        return F.sequence(week_of(shift_time(newest, self.slide - self.window)), week_of(newest))
+        oldest = shift_time(newest, self.slide - self.window)
+        return F.sequence(self.period_of(oldest), self.period_of(newest))
 
 
 def _window_entries(sales: DataFrame, length: timedelta) -> DataFrame:
@@ -230,7 +231,7 @@ class CategoryLeaderboardJob(LedgerJob):
     state_columns = event_columns("quantity", "unit_price") | {"category": "string"}
     followed = ("op", "event_ts", "quantity", "unit_price", "category")
     ledger = CATEGORY_RANKS
-    derived = {CATEGORY_RANKS: Table(_BOARD_COLUMNS | LEDGER_COLUMNS | {WEEK: "bigint"}, WEEK)}
+    derived = {CATEGORY_RANKS: Table(_BOARD_COLUMNS | LEDGER_COLUMNS | {PERIOD: "bigint"}, PERIOD)}
 
     def prepare(self, events: DataFrame) -> DataFrame:
         categories = self.products.select("product_id", "category")
@@ -239,7 +240,7 @@ class CategoryLeaderboardJob(LedgerJob):
     def booked(self, held: DataFrame, sales: DataFrame) -> DataFrame:
         key = "hour_start", "category"
         placed = sales.withColumn("hour_start", floor_time("event_ts", HOUR)).dropna(subset=key)
-        return in_weeks(_rank(balance(key, held, ledger_entries(placed, key))), "hour_start")
+        return self.in_periods(_rank(balance(key, held, ledger_entries(placed, key))), "hour_start")
 
 
 def _rank(hourly: DataFrame) -> DataFrame:

@@ -66,15 +66,7 @@ class SalesJob(WindowMetricsJob):
     @classmethod
     def for_profile(cls, spark: SparkSession, profile: Profile) -> "SalesJob":
         """The job on a profile's tables, with its window, merge mode and schema."""
-        return cls(
-            spark,
-            profile.tables_path,
-            window=profile.window,
-            merge_mode=profile.merge_mode,
-            columns=profile.columns,
-            ids_per_range=profile.ids_per_range,
-            retention=profile.retention,
-        )
+        return cls(spark, profile.tables_path, columns=profile.columns, **profile.job_settings())
 
     @property
     def derived(self) -> Mapping[str, Table]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.events import is_void
 from tillflow.functions.time import HOUR, floor_time, seconds_between, window_number
 from tillflow.operators.lookback import least_within
-from tillflow.operators.partitions import ID_RANGE, WEEK, in_weeks, sharing_keys, week_of
+from tillflow.operators.partitions import ID_RANGE, PERIOD, sharing_keys
 from tillflow.operators.resolve import first_per_key
 from tillflow.operators.validation import accepted
 from tillflow.schema import INSERT, event_columns
@@ -122,7 +122,7 @@ class VoidMatchJob(StreamingJob):
 
 def current_alerts(tables: Snapshot) -> DataFrame:
     """The ``void_alerts`` table as its readers see it."""
-    return tables.read(VOID_ALERTS).drop(WEEK)
+    return tables.read(VOID_ALERTS).drop(PERIOD)
 
 
 @dataclass(kw_only=True)
@@ -145,17 +145,18 @@ class VoidAlertJob(StreamingJob):
         SIGHTINGS: Table(
             {"transaction_id": "string", **_hour, "of_void": "boolean", ID_RANGE: "int"}, ID_RANGE
         ),
-        HOURLY_COUNTS: Table(_hour | _counts | {WEEK: "bigint"}, WEEK),
+        HOURLY_COUNTS: Table(_hour | _counts | {PERIOD: "bigint"}, PERIOD),
         VOID_ALERTS: Table(
-            {"store_id": "string", **_hour, **_counts, "void_rate": "double", WEEK: "bigint"}, WEEK
+            {"store_id": "string", **_hour, **_counts, "void_rate": "double", PERIOD: "bigint"},
+            PERIOD,
         ),
     }
 
     def figures(self) -> list[Column]:
-        return [*super().figures(), F.collect_set(week_of("event_ts")).alias("weeks")]
+        return [*super().figures(), F.collect_set(self.period_of("event_ts")).alias("periods")]
 
     def apply(self, batch: Batch, change: Transaction) -> None:
-        events, weeks = accepted(batch.events).where("store_id IS NOT NULL"), batch.figures["weeks"]
+        events = accepted(batch.events).where("store_id IS NOT NULL")
         seen = self.look_up(change, SIGHTINGS, batch).drop(ID_RANGE)
         sightings = events.select(
             "transaction_id",
@@ -169,13 +170,14 @@ class VoidAlertJob(StreamingJob):
             "IF(of_void, 0, 1) AS active_transactions",
             "IF(of_void, 1, 0) AS voided_transactions",
         )
-        counts = change.rewrite(HOURLY_COUNTS, lambda held: self._add_up(held, new), weeks)
-        change.rewrite(VOID_ALERTS, lambda outdated: self._alerts(counts), weeks)
+        periods = batch.figures["periods"]
+        counts = change.rewrite(HOURLY_COUNTS, lambda held: self._add_up(held, new), periods)
+        change.rewrite(VOID_ALERTS, lambda outdated: self._alerts(counts), periods)
 
     def _add_up(self, held: DataFrame, new: DataFrame) -> DataFrame:
-        hours = held.drop(WEEK).unionByName(new).groupBy(*self._hour)
+        hours = held.drop(PERIOD).unionByName(new).groupBy(*self._hour)
         sums = (F.sum(name).alias(name) for name in self._counts)
-        return in_weeks(hours.agg(*sums), "hour_start")
+        return self.in_periods(hours.agg(*sums), "hour_start")
 
     def _alerts(self, counts: DataFrame) -> DataFrame:
         voided = F.col("voided_transactions")
