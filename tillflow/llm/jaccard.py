@@ -27,9 +27,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import as_lists, offsets_of, repeats, run_starts
+from tillflow.llm.arrays import as_lists, offsets_of, repeats, run_starts, sum_by_key
 from tillflow.llm.components import connected_components
-from tillflow.llm.parcels import PARCEL_FIELDS, bucket_count, map_buckets, pack
+from tillflow.llm.parcels import PARCEL_FIELDS, bucket_count, bucket_of, map_buckets, pack
 from tillflow.llm.tables import attach, one_row_per_id, stage
 from tillflow.llm.tasks import arrow_schema, as_batch, map_blocks, text_of, unused_name
 from tillflow.llm.tiles import lowest_connected, overlap_counts
@@ -42,6 +42,7 @@ BLOCK_ROWS = 1024
 _ROW_ENTRIES = 512
 
 _ENTRY = np.dtype([("shingle", "i8"), ("doc_id", "i8"), ("repeated", "?")])
+_TALLY = np.dtype([("doc_id", "i8"), ("count", "i4")])
 
 
 class _TileRow(NamedTuple):
@@ -91,8 +92,9 @@ def _send_columns(n: int, buckets: int, doc_ids: pa.Array, texts: pa.Array):
     return pack(columns[0] % buckets, columns, _ENTRY)
 
 
-def _count_unshared(shingles, doc_ids, repeated):
-    return np.unique(doc_ids[~(repeated | repeats(shingles)[0])], return_counts=True)
+def _send_unshared_counts(buckets: int, shingles, doc_ids, repeated):
+    tallies = np.unique(doc_ids[~(repeated | repeats(shingles)[0])], return_counts=True)
+    return pack(bucket_of(tallies[0], buckets), tallies, _TALLY)
 
 
 def _describe_sets(n: int, threshold: Fraction, doc_ids, texts, unshared):
@@ -112,10 +114,10 @@ def _document_sets(
         raise ValueError("a shingle has at least one word")
     texts = docs.select(F.col(id_column).cast("long"), text_of(text_column)).toDF("doc_id", "text")
     texts = one_row_per_id(texts, "doc_id", "text")
-    send = partial(_send_columns, n, bucket_count(texts))
-    parcels = map_blocks(texts.where("doc_id IS NOT NULL"), send, PARCEL_FIELDS)
-    counts = map_buckets(parcels, _ENTRY, _count_unshared, "doc_id long, unshared long")
-    unshared = stage(counts.groupBy("doc_id").agg(F.sum("unshared").alias("unshared")), within)
+    buckets, identified = bucket_count(texts), texts.where("doc_id IS NOT NULL")
+    by_column = map_blocks(identified, partial(_send_columns, n, buckets), PARCEL_FIELDS)
+    by_row = map_buckets(by_column, _ENTRY, partial(_send_unshared_counts, buckets), PARCEL_FIELDS)
+    unshared = stage(map_buckets(by_row, _TALLY, sum_by_key, "doc_id long, unshared long"), within)
     fields = "doc_id long, size long, digest binary, shingles array<long>"
     describe = partial(_describe_sets, n, threshold)
     return stage(map_blocks(texts.join(unshared, "doc_id", "left"), describe, fields), within)

@@ -14,19 +14,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import flat_bytes, from_bytes, offsets_of, run_starts
-from tillflow.llm.tasks import BLOCK_BYTES, arrow_schema, as_batch
+from tillflow.llm.tasks import arrow_schema, as_batch
 
 PARCEL_FIELDS = "bucket long, parcel binary"
 
-# Buckets are dealt to partitions by hash, which is even only if each gets several.
-_BUCKETS_PER_PARTITION = 4
+# A bucket gets the records of at most about this much text.
+BUCKET_BYTES = 4 << 20
+
+# Buckets are dealt to tasks by hash, which is even only if each core gets several.
+_BUCKETS_PER_CORE = 4
+
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def bucket_count(texts: DataFrame) -> int:
-    """So many buckets that each gets the records of at most about one block of ``text``."""
+    """Enough buckets for the records of the column ``text``, which is measured for that."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(size // BLOCK_BYTES + 1, _BUCKETS_PER_PARTITION * partitions)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return max(size // BUCKET_BYTES + 1, _BUCKETS_PER_CORE * cores)
+
+
+def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Even buckets for 64-bit keys that are not random themselves, such as ids."""
+    return (keys.view(np.uint64) * _GOLDEN_RATIO >> 32).view(np.int64) % buckets
 
 
 def _byte_places(sizes: np.ndarray, width: int) -> Iterator[np.ndarray]:
