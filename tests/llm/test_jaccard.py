@@ -27,7 +27,7 @@ from tillflow.storage.scratch import scratch_folder
 
 def shingle_sets(rows, n):
     words = {doc_id: spaced_words(lower_ascii(text)) for doc_id, text in rows}
-    return {key: set(windows(own, min(n, len(own)))) if own else set() for key, own in words.items()}
+    return {key: set(windows(own, min(n, len(own) or 1))) for key, own in words.items()}
 
 
 def all_links(sets, threshold):
@@ -47,7 +47,7 @@ def brute_force(rows, n, threshold):
     for doc_id, own in sets.items():
         equal = min(other for other in sets if other == doc_id or own and sets[other] == own)
         degree = sum(doc_id in link[:2] for link in links)
-        yield doc_id, len(own), min(groups[doc_id]), degree, equal
+        yield doc_id, len(own), min(groups[doc_id]), equal, degree
 
 
 @pytest.mark.parametrize("n, threshold, block_rows", [(3, 0.9, 1024), (2, 0.5, 4), (1, 0.8, 16)])
@@ -55,10 +55,22 @@ def test_classes_match_brute_force(spark, n, threshold, block_rows):
     texts = tangled_texts(n, 200, longest=70)
     rows = list(zip(random.Random(n).sample(range(-500, 500), len(texts)), texts))
     docs = with_clashes(documents(spark, rows))
-    classes = similarity_classes(docs, n, threshold, block_rows=block_rows)
+    classes = similarity_classes(docs, n, threshold, block_rows=block_rows, count_links=True)
     assert_same_rows(classes, brute_force(rows, n, threshold))
 
 
+def test_skipping_the_tiles_within_families_changes_no_class(spark):
+    rng = random.Random(4)
+    texts = tangled_texts(4, 60)
+    for original in (prose(rng, 60).split() for _ in range(2)):
+        for _ in range(120):
+            kept = rng.uniform(0.75, 1)
+            texts.append(" ".join(word for word in original if rng.random() < kept))
+    rows = list(enumerate(rng.sample(texts, len(texts))))
+    classes = similarity_classes(documents(spark, rows), 2, 0.75, block_rows=8)
+    assert_same_rows(classes, [row[:-1] for row in brute_force(rows, 2, 0.75)])
+
+
 def test_pairs_between_different_sets_are_complete(spark):
     rows = list(enumerate(tangled_texts(11, 120)))
     first_of_each = {}

@@ -9,8 +9,9 @@ hold a link. For a threshold ``t``, these bounds follow from the set sizes alone
 * Two partners share one of their ``s - ceil(t * s) + 1`` rarest columns, their *prefix*.
 * The smaller of two partners has at least ``t`` times the size of the larger.
 
-Equal sets are one row, however many documents have them. Near copies land in the same few blocks,
-and a large family is spread over as many blocks as it takes to keep every tile small.
+Equal sets are one row, however many documents have them. A large family of near copies is spread
+over many blocks. A few tiles for each of them connect most of the family, and the tiles within what
+is connected cannot change any class, so they are computed only if the links are to be counted.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -24,10 +25,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import as_lists, offsets_of, repeats, run_starts, sum_by_key
+from tillflow.llm.blocking import (
+    BLOCK_ROWS,
+    all_tiles,
+    in_blocks,
+    reaches,
+    row_prefixes,
+    spanning_tiles,
+)
 from tillflow.llm.components import connected_components
 from tillflow.llm.parcels import PARCEL_FIELDS, bucket_count, bucket_of, map_buckets, pack
 from tillflow.llm.tables import attach, one_row_per_id, stage
@@ -37,10 +46,6 @@ from tillflow.llm.words import Words
 from tillflow.storage.filesystem import OwnPath
 from tillflow.storage.scratch import scratch_folder
 
-# A block holds about this many rows at most; a row counts once for each ``_ROW_ENTRIES`` n-grams.
-BLOCK_ROWS = 1024
-_ROW_ENTRIES = 512
-
 _ENTRY = np.dtype([("shingle", "i8"), ("doc_id", "i8"), ("repeated", "?")])
 _TALLY = np.dtype([("doc_id", "i8"), ("count", "i4")])
 
@@ -69,11 +74,6 @@ def _as_fraction(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(1_000_000)
 
 
-def _reaches(part, whole, threshold: Fraction):
-    """``part >= threshold * whole`` in whole numbers, for arrays and columns alike."""
-    return part * threshold.denominator >= whole * threshold.numerator
-
-
 def _shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct n-grams of each text, flat, and how many each text has."""
     words = Words(pc.ascii_lower(texts))
@@ -100,7 +100,7 @@ def _send_unshared_counts(buckets: int, shingles, doc_ids, repeated):
 def _describe_sets(n: int, threshold: Fraction, doc_ids, texts, unshared):
     shingles, sizes = _shingle_sets(texts, n)
     digests = [xxhash.xxh3_128_digest(own) for own in np.split(shingles, np.cumsum(sizes)[:-1])]
-    can_link = _reaches(sizes - unshared.fill_null(0).to_numpy(), sizes, threshold)
+    can_link = reaches(sizes - unshared.fill_null(0).to_numpy(), sizes, threshold)
     can_link &= (sizes > 0) & doc_ids.is_valid().to_numpy(zero_copy_only=False)
     kept = as_lists(shingles[np.repeat(can_link, sizes)], offsets_of(sizes * can_link))
     return doc_ids, sizes, pa.array(digests, mask=~can_link), kept
@@ -129,39 +129,6 @@ def _equal_sets(sets: DataFrame) -> DataFrame:
     return candidates.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
 
 
-def _prefix_entries(matrix: DataFrame, threshold: Fraction, workspace: OwnPath) -> DataFrame:
-    """``doc_id``, ``size`` and ``shingle`` for the prefix columns that other rows have as well."""
-    entries = matrix.select("doc_id", "size", F.explode("shingles").alias("shingle"))
-    frequencies = entries.groupBy("shingle").agg(F.count("*").alias("frequency"))
-    shared = entries.join(stage(frequencies.where("frequency > 1"), workspace), "shingle")
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), F.desc("shingle"))
-    placed = shared.withColumn("place", F.row_number().over(commonest_first).cast("long"))
-    prefix = placed.where(_reaches(F.col("place"), F.col("size"), threshold))
-    return stage(prefix.select("doc_id", "size", "shingle"), workspace)
-
-
-def _assign_blocks(prefixes: DataFrame, block_rows: int) -> DataFrame:
-    """Add ``block``: rows of like size with the same busiest prefix column go together."""
-    weight = F.ceil(F.col("size") / _ROW_ENTRIES)
-    loads = prefixes.groupBy("shingle").agg(F.count("*").alias("rows"), F.sum(weight).alias("load"))
-    entries = attach(prefixes, loads.where("rows > 1"), "shingle")
-    home = F.max(F.struct("load", "shingle")).over(Window.partitionBy("doc_id"))
-    salt = F.pmod(F.xxhash64("doc_id"), F.ceil(home["load"] / block_rows))
-    block = F.xxhash64(home["shingle"], F.floor(F.log2("size")), salt)
-    return entries.select("doc_id", "size", "shingle", block.alias("block"))
-
-
-def _tile_members(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each row, its block and all blocks in which the bounds leave it a possible partner."""
-    reach = entries.groupBy("shingle", F.col("block").alias("other")).agg(
-        F.min("size").alias("smallest"), F.max("size").alias("largest")
-    )
-    size, smallest, largest = map(F.col, ("size", "smallest", "largest"))
-    fits = _reaches(largest, size, threshold) & _reaches(size, smallest, threshold)
-    possible = entries.join(reach, "shingle").where(fits)
-    return possible.groupBy("doc_id", "block").agg(F.collect_set("other").alias("others"))
-
-
 def _tile_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[_TileRow]:
     for batch in batches:
         *keys, shingles = batch.columns
@@ -177,43 +144,13 @@ def _tile_links(rows: Sequence[_TileRow], threshold: Fraction) -> _Links:
     sizes = np.array([len(own) for own in sets])
     overlaps = overlap_counts([sets[row] for row in left], [sets[row] for row in right])
     unions = sizes[left, None] + sizes[right] - overlaps
-    linked = _reaches(overlaps, unions, threshold)
+    linked = reaches(overlaps, unions, threshold)
     on_diagonal = tiles[0][0] == tiles[0][1]
     cells = np.nonzero(np.triu(linked, 1) if on_diagonal else linked)
     similarity = overlaps[cells] / unions[cells]
     return _Links(np.array(doc_ids), np.array(copies), left[cells[0]], right[cells[1]], similarity)
 
 
-def _multiply(
-    matrix: DataFrame,
-    threshold: Fraction,
-    block_rows: int,
-    report: Callable[[_Links], Sequence],
-    fields: str,
-    workspace: OwnPath,
-) -> DataFrame:
-    """Compute the tiles that can hold links, and return what ``report`` makes of each."""
-    prefixes = _prefix_entries(matrix, threshold, workspace)
-    members = _tile_members(stage(_assign_blocks(prefixes, block_rows), workspace), threshold)
-    tile = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    shipped = matrix.join(members, "doc_id").withColumn("other", F.explode("others"))
-    shipped = shipped.select(*tile, "block", "doc_id", "copies", "shingles")
-    schema = arrow_schema(fields)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tile_rows in groupby(_tile_rows(batches), attrgetter("tile")):
-            if len(rows := list(tile_rows)) > 1:
-                yield as_batch(report(_tile_links(rows, threshold)), schema)
-
-    by_tile = shipped.repartition("low", "high").sortWithinPartitions("low", "high", "doc_id")
-    return by_tile.mapInArrow(run, fields)
-
-
-def _matrix(sets: DataFrame, equal: DataFrame, workspace: OwnPath) -> DataFrame:
-    rows = sets.where("digest IS NOT NULL").drop("digest")
-    return stage(rows.join(equal.drop("digest"), "doc_id"), workspace)
-
-
 def _report_pairs(links: _Links):
     ends = links.doc_ids[links.first], links.doc_ids[links.second]
     return np.minimum(*ends), np.maximum(*ends), links.similarity
@@ -228,6 +165,64 @@ def _report_forest(links: _Links):
     return links.doc_ids[counts > 0], anchors[counts > 0], counts[counts > 0]
 
 
+class _Product:
+    """The product of the matrix of distinct sets with its transpose."""
+
+    def __init__(self, sets: DataFrame, threshold: Fraction, block_rows: int, within: OwnPath):
+        self._threshold, self._block_rows, self._within = threshold, block_rows, within
+        self.equal_sets = stage(_equal_sets(sets), within)
+        matrix = sets.where("digest IS NOT NULL").join(self.equal_sets.drop("digest"), "doc_id")
+        self._matrix = stage(matrix.drop("digest"), within)
+        self._rows = row_prefixes(self._matrix, threshold, within)
+        self._blocked = self._in_blocks(self._rows.withColumn("family", F.lit(None).cast("long")))
+
+    def pairs(self) -> DataFrame:
+        """Every link."""
+        fields = "doc_id long, other_id long, similarity double"
+        return self._multiply(all_tiles(self._blocked, self._threshold), _report_pairs, fields)
+
+    def counted_forest(self) -> DataFrame:
+        """Links from ``node`` to ``anchor`` that span the components, and all ``links`` counted."""
+        return self._forest(all_tiles(self._blocked, self._threshold))
+
+    def forest(self) -> DataFrame:
+        """Links from ``node`` to ``anchor`` that span the components, from fewer tiles."""
+        crowded = self._blocked.where("blocks > 1")
+        if crowded.isEmpty():
+            return self.counted_forest().drop("links")
+        spanning = self._forest(spanning_tiles(crowded, self._threshold)).drop("links")
+        known = connected_components(spanning, self._within)
+        large = known.groupBy("component").count().where(8 * F.col("count") >= self._block_rows)
+        families = attach(known, large, "component").select("node", "component")
+        rows = self._rows.join(families.toDF("doc_id", "family"), "doc_id", "left")
+        others = self._forest(all_tiles(self._in_blocks(rows), self._threshold))
+        return others.drop("links").union(known)
+
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        return in_blocks(rows, self._block_rows, self._within)
+
+    def _forest(self, visits: DataFrame) -> DataFrame:
+        fields = "node long, anchor long, links long"
+        return stage(self._multiply(visits, _report_forest, fields), self._within)
+
+    def _multiply(
+        self, visits: DataFrame, report: Callable[[_Links], Sequence], fields: str
+    ) -> DataFrame:
+        """Compute the visited tiles, and return what ``report`` makes of the links in each."""
+        schema, threshold = arrow_schema(fields), self._threshold
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, tile_rows in groupby(_tile_rows(batches), attrgetter("tile")):
+                if len(rows := list(tile_rows)) > 1:
+                    yield as_batch(report(_tile_links(rows, threshold)), schema)
+
+        tile = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+        shipped = self._matrix.join(visits, "doc_id")
+        shipped = shipped.select(*tile, "block", "doc_id", "copies", "shingles")
+        by_tile = shipped.repartition("low", "high").sortWithinPartitions("low", "high", "doc_id")
+        return by_tile.mapInArrow(run, fields)
+
+
 def similar_pairs(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -244,9 +239,7 @@ def similar_pairs(
     least = _as_fraction(threshold)
     with scratch_folder(docs.sparkSession, "jaccard") as workspace:
         sets = _document_sets(docs, shingle_words, least, id_column, text_column, workspace)
-        matrix = _matrix(sets, _equal_sets(sets), workspace)
-        fields = "doc_id long, other_id long, similarity double"
-        return stage(_multiply(matrix, least, block_rows, _report_pairs, fields, workspace))
+        return stage(_Product(sets, least, block_rows, workspace).pairs())
 
 
 def similarity_classes(
@@ -256,12 +249,14 @@ def similarity_classes(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_rows: int = BLOCK_ROWS,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link documents whose word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Returns for each document its integer ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
-    id that links lead to), ``n_links`` (to other documents) and ``representative_id`` (the smallest
-    id with the same set). Words are separated by ASCII white space, with A-Z lower-cased.
+    id that links lead to) and ``representative_id`` (the smallest id with the same set). Words are
+    separated by ASCII white space, with A-Z lower-cased. ``count_links`` adds ``n_links`` to other
+    documents, at a cost that grows with the square of the largest family of near copies.
 
     A text shorter than a shingle is one shingle. A null or empty text has none and no links. Texts
     of any length are read whole. Rows that share an id are one document, with the greatest text. A
@@ -271,27 +266,23 @@ def similarity_classes(
     least = _as_fraction(threshold)
     with scratch_folder(docs.sparkSession, "jaccard") as workspace:
         sets = _document_sets(docs, shingle_words, least, id_column, text_column, workspace)
-        equal = stage(_equal_sets(sets), workspace)
-        fields = "node long, anchor long, links long"
-        matrix = _matrix(sets, equal, workspace)
-        forest = _multiply(matrix, least, block_rows, _report_forest, fields, workspace)
-        forest = stage(forest, workspace)
+        product = _Product(sets, least, block_rows, workspace)
+        forest = product.counted_forest() if count_links else product.forest()
         components = connected_components(forest.select("node", "anchor"), workspace)
-        degrees = forest.groupBy("node").agg(F.sum("links").alias("links"))
-        per_set = equal.withColumnRenamed("doc_id", "node").join(degrees, "node", "left")
-        classes = sets.join(per_set.join(components, "node", "left"), "digest", "left")
-        return stage(classes.select(*_class_columns()))
-
-
-def _class_columns() -> list[Column]:
-    other_copies = F.coalesce(F.col("copies") - 1, F.lit(0))
-    return [
-        F.col("doc_id"),
-        F.col("size").alias("n_shingles"),
-        F.coalesce("component", "node", "doc_id").alias("component_id"),
-        (other_copies + F.coalesce("links", F.lit(0))).alias("n_links"),
-        F.coalesce("node", "doc_id").alias("representative_id"),
-    ]
+        per_set = product.equal_sets.withColumnRenamed("doc_id", "node")
+        per_set = per_set.join(components, "node", "left")
+        columns = [
+            F.col("size").alias("n_shingles"),
+            F.coalesce("component", "node", "doc_id").alias("component_id"),
+            F.coalesce("node", "doc_id").alias("representative_id"),
+        ]
+        if count_links:
+            degrees = forest.groupBy("node").agg(F.sum("links").alias("links"))
+            per_set = per_set.join(degrees, "node", "left")
+            columns.append(F.expr("coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links"))
+        alone = sets.where("digest IS NULL")
+        classes = sets.join(per_set, "digest").unionByName(alone, allowMissingColumns=True)
+        return stage(classes.select("doc_id", *columns))
 
 
 def drop_near_duplicates(
