@@ -9,7 +9,7 @@ from which the search has failed once is marked in a bitfield and never tried ag
 """
 
 from collections.abc import Mapping
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import ahocorasick
@@ -17,13 +17,26 @@ import ahocorasick
 _REMEMBERED_PAIRS = 1 << 18
 
 
+def _remerges(scores: Mapping[str, float], left: str, right: str) -> bool:
+    """Whether merging their characters, the best and then the leftmost pair first, gives both."""
+    symbols = list(left + right)
+    while merges := [
+        (-scores[first + second], place)
+        for place, (first, second) in enumerate(pairwise(symbols))
+        if first + second in scores
+    ]:
+        _, place = min(merges)
+        symbols[place] += symbols.pop(place + 1)
+    return symbols == ([left, right] if left else [right])
+
+
 class BacktrackingEncoder:
     """Splits text into the pieces of a vocabulary; those with higher scores merge first."""
 
     def __init__(self, scores: Mapping[str, float]) -> None:
         self._scores = scores
         self._shorter = {piece: self._longest_prefix(piece) for piece in scores if len(piece) > 1}
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._remerges)
+        self._compatible = lru_cache(_REMEMBERED_PAIRS)(partial(_remerges, scores))
         # The automaton reports matches by their end; run backwards, it reports them by their start.
         self._automaton = ahocorasick.Automaton()
         for piece in scores:
@@ -34,18 +47,6 @@ class BacktrackingEncoder:
         prefixes = (piece[:end] for end in range(len(piece) - 1, 1, -1))
         return next((prefix for prefix in prefixes if prefix in self._scores), piece[0])
 
-    def _remerges(self, left: str, right: str) -> bool:
-        """Merge the characters of both, the best and then the leftmost pair first."""
-        symbols, scores = list(left + right), self._scores
-        while merges := [
-            (-scores[first + second], place)
-            for place, (first, second) in enumerate(pairwise(symbols))
-            if first + second in scores
-        ]:
-            _, place = min(merges)
-            symbols[place] += symbols.pop(place + 1)
-        return symbols == ([left, right] if left else [right])
-
     def split(self, text: str) -> list[str]:
         """The pieces of ``text``. A character that is in no piece stands for itself."""
         compatible, shorter = self._compatible, self._shorter.get

@@ -1,24 +1,27 @@
 """Run array code in Spark tasks, on blocks of rows whose size in bytes is bounded.
 
 A block holds at most ``BLOCK_BYTES`` plus one row, so a task's memory does not depend on the size
-of its partition, and no text is ever cut.
+of its partition, and no text is ever cut. Unless the session has its own limit for Arrow batches,
+it is given one of a few blocks, since the JVM and Python each hold several copies of a batch.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillflow.llm.arrays import offsets_of, run_starts
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(name: str) -> Column:
@@ -40,9 +43,17 @@ def _row_bytes(column: pa.Array) -> np.ndarray:
     return np.full(len(column), 8)
 
 
-def _blocks(columns: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
-    for rows in block_slices(sum(map(_row_bytes, columns)), BLOCK_BYTES):
-        yield [column[rows] for column in columns]
+def _blocks(batches: Iterable[Sequence[pa.Array]]) -> Iterator[list[pa.Array]]:
+    for columns in batches:
+        for rows in block_slices(sum(map(_row_bytes, columns)), BLOCK_BYTES):
+            yield [column[rows] for column in columns]
+    # Workers are reused, and Arrow would hold on to the most that it has ever needed.
+    pa.default_memory_pool().release_unused()
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * BLOCK_BYTES)
 
 
 def arrow_schema(fields: str) -> pa.Schema:
@@ -62,11 +73,11 @@ def as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
 def map_blocks(rows: DataFrame, compute: Callable[..., Sequence], fields: str) -> DataFrame:
     """Replace each block of rows by the columns that ``compute`` makes of its columns."""
     schema = arrow_schema(fields)
+    _limit_batches(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in _blocks(batch.columns):
-                yield as_batch(compute(*block), schema)
+        for block in _blocks(batch.columns for batch in batches):
+            yield as_batch(compute(*block), schema)
 
     return rows.mapInArrow(run, fields)
 
@@ -80,11 +91,11 @@ def derive(
     field, with one value for each row.
     """
     schema = arrow_schema(fields)
+    _limit_batches(rows.sparkSession)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for block in _blocks(batch.flatten()):
-                yield as_batch(compute(*block), schema).to_struct_array()
+        for block in _blocks(batch.flatten() for batch in batches):
+            yield as_batch(compute(*block), schema).to_struct_array()
 
     # Catalyst would evaluate a deterministic function once more for a filter on its result.
     function = F.arrow_udf(run, StructType.fromDDL(fields)).asNondeterministic()
