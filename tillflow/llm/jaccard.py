@@ -12,6 +12,9 @@ hold a link. For a threshold ``t``, these bounds follow from the set sizes alone
 Equal sets are one row, however many documents have them. A large family of near copies is spread
 over many blocks. A few tiles for each of them connect most of the family, and the tiles within what
 is connected cannot change any class, so they are computed only if the links are to be counted.
+
+Tables with a row for each document grow with the corpus. They meet texts and sets in merge joins at
+every size, so a trial on a small corpus has the plan and the cost per byte of a large one.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -120,7 +123,8 @@ def _document_sets(
     unshared = stage(map_buckets(by_row, _TALLY, sum_by_key, "doc_id long, unshared long"), within)
     fields = "doc_id long, size long, digest binary, shingles array<long>"
     describe = partial(_describe_sets, n, threshold)
-    return stage(map_blocks(texts.join(unshared, "doc_id", "left"), describe, fields), within)
+    counted = texts.join(unshared.hint("merge"), "doc_id", "left")
+    return stage(map_blocks(counted, describe, fields), within)
 
 
 def _equal_sets(sets: DataFrame) -> DataFrame:
@@ -171,7 +175,8 @@ class _Product:
     def __init__(self, sets: DataFrame, threshold: Fraction, block_rows: int, within: OwnPath):
         self._threshold, self._block_rows, self._within = threshold, block_rows, within
         self.equal_sets = stage(_equal_sets(sets), within)
-        matrix = sets.where("digest IS NOT NULL").join(self.equal_sets.drop("digest"), "doc_id")
+        firsts = self.equal_sets.drop("digest").hint("merge")
+        matrix = sets.where("digest IS NOT NULL").join(firsts, "doc_id")
         self._matrix = stage(matrix.drop("digest"), within)
         self._rows = row_prefixes(self._matrix, threshold, within)
         self._blocked = self._in_blocks(self._rows.withColumn("family", F.lit(None).cast("long")))
@@ -217,7 +222,7 @@ class _Product:
                     yield as_batch(report(_tile_links(rows, threshold)), schema)
 
         tile = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-        shipped = self._matrix.join(visits, "doc_id")
+        shipped = self._matrix.join(visits.hint("merge"), "doc_id")
         shipped = shipped.select(*tile, "block", "doc_id", "copies", "shingles")
         by_tile = shipped.repartition("low", "high").sortWithinPartitions("low", "high", "doc_id")
         return by_tile.mapInArrow(run, fields)
@@ -300,4 +305,4 @@ def drop_near_duplicates(
     key = unused_name()
     later = classes.where("doc_id > component_id").select(F.col("doc_id").alias(key))
     distinct = one_row_per_id(docs, id_column, text_column)
-    return distinct.join(later, F.col(id_column) == F.col(key), "left_anti")
+    return distinct.join(later.hint("merge"), F.col(id_column) == F.col(key), "left_anti")
