@@ -10,7 +10,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import documents, prose, table, with_clashes
-from tillflow.llm import queries
+from tillflow.llm import deobfuscation, queries
 from tillflow.llm.character_model import count_ngrams
 from tillflow.llm.deobfuscation import restore, restore_texts, viterbi
 from tillflow.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
@@ -30,6 +30,10 @@ DISGUISES = {
     "w0rth1e55": "worthless",
     "worthlesssss": "worthless",
     "w o r t h l e s s": "worthless",
+    "stu pid": "stupid",
+    "i diot!": "idiot!",
+    "wor thl ess": "worthless",
+    "m0r 0n": "moron",
 }
 HARMLESS = "a good book, well-known to all! see 1984 or 3.5 + 2 漢字 é"
 
@@ -62,6 +66,22 @@ def test_disguises_are_undone_and_plain_text_stays(model):
     assert restored == [*DISGUISES.values(), HARMLESS, ""]
 
 
+def test_whole_words_and_neighbouring_texts_are_not_joined(model):
+    texts = [prose(random.Random(4), 5_000), "stupid idiot loser", "idiot tqzx", "moron dkvq"]
+    texts += ["stu", "pid", "", "mo", "", "ron"]
+    assert restore(model.characters, pa.array(texts)).to_pylist() == texts
+
+
+def test_remembered_words_change_no_result_and_stay_bounded(model, monkeypatch):
+    monkeypatch.setattr(deobfuscation, "_REMEMBERED_SPANS", 3)
+    known = {}
+    for text in [*DISGUISES, "x1" * 400]:
+        fresh = restore(model.characters, pa.array([text]))
+        for _ in range(2):
+            assert restore(model.characters, pa.array([text]), known) == fresh
+            assert len(known) <= 5 and all(len(span) < 100 for span in known)
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
     rng, length, count = np.random.default_rng(2), 6, 20
     readings = np.array([rng.choice([*map(ord, "dioste "), -1], 3, False) for _ in range(120)])

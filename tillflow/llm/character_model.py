@@ -14,6 +14,7 @@ from tillflow.llm.arrays import flat_bytes, offsets_of, owners_of, run_starts, s
 ORDER = 5
 BITS = 12
 HISTORY_BITS = BITS * (ORDER - 1)
+HISTORY_MASK = (1 << HISTORY_BITS) - 1
 
 _SYMBOLS = np.array([point * chr(point).isalpha() for point in range(1 << BITS)], np.int16)
 _LOG_UNSEEN = -np.log(64)
@@ -31,15 +32,21 @@ def symbols_of(points: np.ndarray) -> np.ndarray:
     return _SYMBOLS.take(points, mode="clip")
 
 
-def count_ngrams(words: pa.Array, weights: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The n-grams that end at the words' characters and at their ends, with their counts."""
-    points, offsets = code_points(words)
+def ngrams_of(points: np.ndarray) -> np.ndarray:
+    """The n-gram that ends at each of the :func:`code_points`; 0 between words."""
     symbols = symbols_of(points).astype(np.int64)
     ngrams, in_word = symbols.copy(), np.ones(len(symbols), bool)
     for back in range(1, ORDER):
         earlier = np.roll(symbols, back)
         in_word &= earlier > 0
         ngrams |= (earlier * in_word) << (BITS * back)
+    return ngrams
+
+
+def count_ngrams(words: pa.Array, weights: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The n-grams that end at the words' characters and at their ends, with their counts."""
+    points, offsets = code_points(words)
+    ngrams = ngrams_of(points)
     return sum_by_key(ngrams[ngrams > 0], weights[owners_of(offsets)][ngrams > 0])
 
 
@@ -87,4 +94,22 @@ class CharacterModel:
 
     def log_probability(self, ngrams: np.ndarray) -> np.ndarray:
         """The natural logarithm of the chance of each n-gram's last symbol after the others."""
-        return self._look_up(ngrams, ORDER)
+        coded = pc.dictionary_encode(ngrams)
+        return self._look_up(coded.dictionary.to_numpy(), ORDER)[coded.indices.to_numpy()]
+
+    def opening_costs(
+        self, symbols: np.ndarray, starts: np.ndarray, histories: np.ndarray, limits: np.ndarray
+    ) -> np.ndarray:
+        """Minus the log-probability of the words at ``starts``, as far as their histories reach.
+
+        A cost that has reached its limit is not added up any further.
+        """
+        costs, rows = np.zeros(len(starts)), np.flatnonzero(limits > 0)
+        histories = histories[rows]
+        for step in range(ORDER - 1):
+            following = symbols[starts[rows] + step]
+            ngrams = histories << BITS | following
+            costs[rows] -= self.log_probability(ngrams)
+            goes_on = (following > 0) & (costs[rows] < limits[rows])
+            rows, histories = rows[goes_on], ngrams[goes_on] & HISTORY_MASK
+        return costs

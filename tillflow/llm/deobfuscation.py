@@ -3,9 +3,11 @@
 Each character of a word offers a few readings: itself, nothing, or a letter that it looks like. The
 channel gives every reading a cost, a character model gives every resulting spelling a cost, and the
 Viterbi algorithm finds the cheapest path through this lattice. A task decodes all distinct words of
-its block side by side. Costs are negative natural logarithms of probabilities.
+its block side by side. Neighbours that read better as one word are then decoded again together, so
+that the spaces between them can go too. Costs are negative natural logarithms of probabilities.
 """
 
+from functools import partial
 from string import punctuation
 
 import numpy as np
@@ -18,9 +20,11 @@ from tillflow.llm.arrays import as_lists, expand_ranges, offsets_of, owners_of,
 from tillflow.llm.character_model import (
     BITS,
     HISTORY_BITS,
+    HISTORY_MASK,
     CharacterModel,
     code_points,
     count_ngrams,
+    ngrams_of,
     symbols_of,
 )
 from tillflow.llm.tasks import block_slices, derive, map_blocks, text_of
@@ -57,6 +61,9 @@ _DOUBLING_COST = 7.0
 _STRETCHING_COST = 0.3
 _TRIPLE_LETTER_COST = 4.0
 
+# Gibberish is unlikely anywhere, so it counts as no worse a word than one that costs this much.
+_WORST_OPENING_COST = 16.0
+
 # So many single characters in a row may be one word that was spelled out.
 _SPACED_RUN = 3
 _SINGLE_CHARACTER = r"""^["'(]?[\pL0-9@$!|+][.,;:!?"')]*$"""
@@ -66,6 +73,9 @@ _PIECE_LENGTH = 128
 # The pieces of one search are numbered in the bits that a history leaves free.
 _SEARCH_CHARACTERS = 1 << (63 - HISTORY_BITS)
 
+_REMEMBERED_SPANS = 100_000
+_REMEMBERED_LENGTH = 32
+
 _KEEP, _DROP, _FIRST_LOOKALIKE = range(3)
 _NOTHING = -1
 
@@ -81,20 +91,25 @@ class _Spans:
     def __init__(self, texts: pa.Array) -> None:
         words = Words(texts)
         coded = pc.dictionary_encode(words.strings)
-        distinct, codes = pc.utf8_lower(coded.dictionary), coded.indices.to_numpy().copy()
-        is_single = pc.match_substring_regex(distinct, _SINGLE_CHARACTER)
-        singles = np.flatnonzero(is_single.to_numpy(zero_copy_only=False)[codes])
+        self.distinct, self.codes = pc.utf8_lower(coded.dictionary), coded.indices.to_numpy().copy()
+        self.offsets = words.offsets
+        is_single = pc.match_substring_regex(self.distinct, _SINGLE_CHARACTER)
+        singles = np.flatnonzero(is_single.to_numpy(zero_copy_only=False)[self.codes])
         others_before = singles - np.arange(len(singles))
         starts = np.flatnonzero(run_starts(others_before, words.owners[singles]))
         sizes = np.diff(starts, append=len(singles))
-        firsts, sizes = singles[starts][sizes >= _SPACED_RUN], sizes[sizes >= _SPACED_RUN]
-        members = distinct.take(codes[expand_ranges(firsts, sizes)])
+        self.merge(singles[starts][sizes >= _SPACED_RUN], sizes[sizes >= _SPACED_RUN])
+
+    def merge(self, firsts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        """Make one span of each run of spans, and return what that adds to ``distinct``."""
+        members = self.distinct.take(self.codes[expand_ranges(firsts, sizes)])
         runs = pc.binary_join(as_lists(members, offsets_of(sizes)), " ")
-        codes[firsts] = len(distinct) + np.arange(len(runs))
+        self.codes[firsts] = len(self.distinct) + np.arange(len(runs))
         absorbed = expand_ranges(firsts + 1, sizes - 1)
-        self.distinct = pa.concat_arrays([distinct, runs])
-        self.codes = np.delete(codes, absorbed)
-        self.offsets = words.offsets - np.searchsorted(absorbed, words.offsets)
+        self.distinct = pa.concat_arrays([self.distinct, runs])
+        self.codes = np.delete(self.codes, absorbed)
+        self.offsets = self.offsets - np.searchsorted(absorbed, self.offsets)
+        return runs
 
 
 def _lattice(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,7 +168,7 @@ def viterbi(
         ngrams = histories[sources] << BITS | symbols
         spelling = np.where(is_dropped | (ngrams == 0), 0, -model.log_probability(ngrams))
         costs = costs[sources] + channel[positions, options] + spelling
-        extended = (ngrams & ((1 << HISTORY_BITS) - 1)) * (symbols > 0)
+        extended = (ngrams & HISTORY_MASK) * (symbols > 0)
         is_last = positions == offsets[pieces + 1] - 1
         histories = np.where(is_dropped, histories[sources], extended) * ~is_last
         best = _cheapest(pieces << HISTORY_BITS | histories, costs)
@@ -177,7 +192,7 @@ def _is_doubtful(points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return (totals(is_odd, offsets) > 0) & (totals(is_letter, offsets) > 0)
 
 
-def _decode(model: CharacterModel, spans: pa.Array) -> list[str]:
+def _decode(model: CharacterModel, spans: pa.Array) -> pa.Array:
     points, offsets = code_points(spans)
     readings, channel = _lattice(points, offsets)
     depths = np.arange(len(points)) - offsets[owners_of(offsets)]
@@ -188,15 +203,57 @@ def _decode(model: CharacterModel, spans: pa.Array) -> list[str]:
         pieces = cuts[group.start : group.stop + 1] - own.start
         chosen[own] = viterbi(model, readings[own], channel[own], pieces)
     chosen[offsets[1:] - 1] = ord("\n")
-    return chosen[chosen != _NOTHING].tobytes().decode("utf-32-le").split("\n")[:-1]
+    lines = chosen[chosen != _NOTHING].tobytes().decode("utf-32-le")
+    return pa.array(lines.split("\n")[:-1], pa.string())
+
 
+def _decode_new(model: CharacterModel, spans: pa.Array, known: dict[str, str]) -> pa.Array:
+    """:func:`_decode` that searches only for the spans that are not ``known``, and adds them."""
+    if len(known) > _REMEMBERED_SPANS:
+        known.clear()
+    written = spans.to_numpy(zero_copy_only=False)
+    new = list({span for span in written if span not in known})
+    decoded = _decode(model, pa.array(new, pa.string())).to_numpy(zero_copy_only=False)
+    found = dict(zip(new, decoded))
+    known.update((span, found[span]) for span in new if len(span) <= _REMEMBERED_LENGTH)
+    return pa.array([found.get(span, known.get(span)) for span in written], pa.string())
 
-def restore(model: CharacterModel, texts: pa.Array) -> pa.Array:
-    """The likeliest plain form of each text, in lower case and with single spaces."""
+
+def _cut_words(
+    model: CharacterModel, spans: _Spans, spellings: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first span and the size of each run in which closing any one gap would save costs.
+
+    Closing a gap spares the end of one word and gives the next a history; nothing else changes.
+    """
+    points, offsets = code_points(spellings)
+    symbols, starts, endings = symbols_of(points), offsets[:-1], ngrams_of(points)[offsets[1:] - 1]
+    worst = np.where(symbols[starts] > 0, _WORST_OPENING_COST, -np.inf)
+    opening = np.minimum(model.opening_costs(symbols, starts, np.zeros_like(starts), worst), worst)
+    closing = np.where(endings > 0, -model.log_probability(endings), -np.inf)
+    savings = closing[spans.codes] + opening[np.roll(spans.codes, -1)] - _SEPARATOR_COST
+    savings[spans.offsets[spans.offsets > 0] - 1] = 0
+    gaps = np.flatnonzero(savings > 0)
+    left, right, savings = spans.codes[gaps], spans.codes[gaps + 1], savings[gaps]
+    joined = model.opening_costs(symbols, starts[right], endings[left] >> BITS, savings)
+    gaps = gaps[joined < savings]
+    runs = np.flatnonzero(run_starts(gaps - np.arange(len(gaps))))
+    return gaps[runs], np.diff(runs, append=len(gaps)) + 1
+
+
+def restore(
+    model: CharacterModel, texts: pa.Array, known: dict[str, str] | None = None
+) -> pa.Array:
+    """The likeliest plain form of each text, in lower case and with single spaces.
+
+    Calls with one model can share ``known``, where a bounded number of decoded words is kept.
+    """
     spans = _Spans(texts)
     is_doubtful = _is_doubtful(*code_points(spans.distinct))
-    decoded = pa.array(_decode(model, spans.distinct.filter(is_doubtful)), pa.string())
+    decoded = _decode_new(model, spans.distinct.filter(is_doubtful), {} if known is None else known)
     restored = pc.replace_with_mask(spans.distinct, is_doubtful, decoded)
+    rejoined = _decode(model, spans.merge(*_cut_words(model, spans, restored)))
+    restored = pa.concat_arrays([restored, rejoined])
     return pc.binary_join(as_lists(restored.take(spans.codes), spans.offsets), " ")
 
 
@@ -225,5 +282,5 @@ def train_character_model(
 
 def restore_texts(docs: DataFrame, model: CharacterModel, text_column: str = "text") -> DataFrame:
     """Add ``restored_text``, replacing a column of that name. A null or empty text gives ``""``."""
-    sources = [text_of(text_column)]
-    return derive(docs, sources, lambda texts: [restore(model, texts)], "restored_text string")
+    sources, restored = [text_of(text_column)], partial(restore, model, known={})
+    return derive(docs, sources, lambda texts: [restored(texts)], "restored_text string")

@@ -57,9 +57,9 @@ class ToxicityModel:
     strengths: np.ndarray
     leak: float
 
-    def score(self, texts: pa.Array) -> list[np.ndarray]:
-        """The column of the texts' probabilities of being toxic."""
-        owners, words = _occurrences(self.lexicon, restore(self.characters, texts))
+    def score(self, texts: pa.Array, known: dict[str, str] | None = None) -> list[np.ndarray]:
+        """The column of the texts' probabilities of being toxic; ``known`` is as in ``restore``."""
+        owners, words = _occurrences(self.lexicon, restore(self.characters, texts, known))
         return [_noisy_or(self.leak, self.strengths[words], owners, len(texts))]
 
 
@@ -74,8 +74,8 @@ def _examples(
     return texts.join(F.broadcast(chosen), "doc_id")
 
 
-def _restore_example(characters: CharacterModel, texts: pa.Array):
-    restored = restore(characters, texts)
+def _restore_example(characters: CharacterModel, known: dict[str, str], texts: pa.Array):
+    restored = restore(characters, texts, known)
     words = Words(restored)
     firsts, triples = words.windows(3, whole_if_shorter=True)
     hashes = np.full((len(_SHUFFLERS), len(texts)), np.iinfo(np.int64).max)
@@ -160,7 +160,7 @@ def train_toxicity_model(
     characters = train_character_model(docs, text_column)
     labelled = _examples(docs, labels, max_examples, id_column, text_column)
     fields = "restored string, min_hashes array<long>"
-    restored = derive(labelled, [F.col("text")], partial(_restore_example, characters), fields)
+    restored = derive(labelled, [F.col("text")], partial(_restore_example, characters, {}), fields)
     with scratch_folder(docs.sparkSession, "examples") as workspace:
         examples = _without_copies(stage(restored.drop("text"), workspace))
         counts = F.count("*").alias("texts"), F.count_if("toxic").alias("toxic")
@@ -183,7 +183,8 @@ def score_toxicity(
     Only the text decides. A null or empty one gets the model's leak, and texts of any length are
     read whole. Repeated rows stay repeated, and an empty table gives an empty result.
     """
-    return derive(docs, [text_of(text_column)], model.score, f"`{score_column}` double")
+    score = partial(model.score, known={})
+    return derive(docs, [text_of(text_column)], score, f"`{score_column}` double")
 
 
 def drop_toxic(
