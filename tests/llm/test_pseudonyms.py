@@ -41,6 +41,7 @@ NOT_PERSONAL = (
 @pytest.fixture(scope="module")
 def replaced(spark):
     texts = [*VALUES, NOT_PERSONAL, " ".join(VALUES), "1984-02-29T10:00:00"]
+    texts.append("12/2027 4111 1111 1111 1111 2028")
     docs = documents(spark, enumerate(texts)).withColumn("original", F.col("text"))
     rows = rows_of(pseudonymize(docs, KEY), "original", "text", "replaced")
     return {original: (text, kinds) for original, text, kinds in rows}
@@ -87,6 +88,16 @@ def test_equal_values_stay_linked_across_layouts_and_documents(replaced):
     assert new[" ".join(VALUES)] == " ".join(new[value] for value in VALUES)
 
 
+def test_a_year_beside_a_card_does_not_hide_it(replaced):
+    card, _ = replaced["4111 1111 1111 1111"]
+    assert replaced["12/2027 4111 1111 1111 1111 2028"] == (f"12/2027 {card} 2028", ["card"])
+
+
+def test_a_card_stays_in_its_network(replaced):
+    cards = [value for value, kind in VALUES.items() if kind == "card"]
+    assert [replaced[card][0][:2] for card in cards] == [card[:2] for card in cards]
+
+
 def test_invalid_candidates_stay(replaced):
     assert replaced[NOT_PERSONAL] == (NOT_PERSONAL, [])
 

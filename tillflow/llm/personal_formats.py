@@ -89,12 +89,13 @@ def _with_luhn_digit(numbers: Column) -> Column:
     return F.array_append(numbers, (10 - _luhn_remainder(F.array_append(numbers, 0))) % 10)
 
 
-# The first digit, which names the card network, stays.
+# The first two digits, which name the card network, stay. No network's numbers begin like a year,
+# and taking a year for a first group would hide the card that follows it.
 CARD = _digit_format(
     "card",
-    r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+    r"(?!20\d\d[ -])[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
     lambda value: _luhn_remainder(_digits(value)) == 0,
-    head=1,
+    head=2,
     tail=1,
     complete=_with_luhn_digit,
 )
