@@ -123,10 +123,18 @@ def _send_bigrams(clustered: pa.Array, buckets: int, texts: pa.Array):
     return pack((first + second) % buckets, (first, second, counts), _BIGRAM)
 
 
-def _send_to_words(buckets: int, first, second, counts):
-    """Sum each bigram's counts, so that a word then gets one record for each distinct neighbour."""
+def _sum_bigrams(first, second, counts):
     pairs, counts = sum_by_key(first.astype(np.int64) << 32 | second, counts)
-    first, second = np.divmod(pairs.to_numpy(), 1 << 32)
+    return *np.divmod(pairs.to_numpy(), 1 << 32), counts
+
+
+def _keep_sums(*bigrams):
+    return _sum_bigrams(*bigrams), ()
+
+
+def _send_to_words(buckets: int, *bigrams):
+    """Sum each bigram's counts, so that a word then gets one record for each distinct neighbour."""
+    first, second, counts = _sum_bigrams(*bigrams)
     sided = np.concatenate([2 * first, 2 * second + 1])
     columns = sided, np.concatenate([second, first]), np.tile(counts, 2)
     return pack(sided // 2 % buckets, columns, _SIDED_BIGRAM)
@@ -145,12 +153,17 @@ def _list_neighbours(sided, neighbours, counts):
     return words, *sides
 
 
-def _cluster(texts: DataFrame, clustered: pa.Array, n_classes: int, sweeps: int) -> np.ndarray:
-    n_units = len(clustered) + _FIRST_WORD_UNIT
-    buckets = min(bucket_count(texts), n_units)
+def word_neighbours(texts: DataFrame, clustered: pa.Array) -> DataFrame:
+    """For the end, the pool and each clustered word, how often the others stand next to it."""
+    buckets = min(bucket_count(texts), len(clustered) + _FIRST_WORD_UNIT)
     parcels = map_blocks(texts, partial(_send_bigrams, clustered, buckets), PARCEL_FIELDS)
-    parcels = map_buckets(parcels, _BIGRAM, partial(_send_to_words, buckets), PARCEL_FIELDS)
-    neighbours = map_buckets(parcels, _SIDED_BIGRAM, _list_neighbours, NEIGHBOUR_FIELDS)
+    to_words = partial(_send_to_words, buckets)
+    parcels = map_buckets(parcels, _BIGRAM, to_words, PARCEL_FIELDS, _keep_sums)
+    return map_buckets(parcels, _SIDED_BIGRAM, _list_neighbours, NEIGHBOUR_FIELDS)
+
+
+def _cluster(texts: DataFrame, clustered: pa.Array, n_classes: int, sweeps: int) -> np.ndarray:
+    n_units, neighbours = len(clustered) + _FIRST_WORD_UNIT, word_neighbours(texts, clustered)
     with scratch_folder(texts.sparkSession, "neighbours") as workspace:
         return cluster_words(stage(neighbours, workspace), n_units, n_classes, sweeps)
 

@@ -41,7 +41,14 @@ from tillflow.llm.blocking import (
     spanning_tiles,
 )
 from tillflow.llm.components import connected_components
-from tillflow.llm.parcels import PARCEL_FIELDS, bucket_count, bucket_of, map_buckets, pack
+from tillflow.llm.parcels import (
+    PARCEL_FIELDS,
+    bucket_count,
+    bucket_of,
+    map_buckets,
+    pack,
+    settle_repeats,
+)
 from tillflow.llm.tables import attach, one_row_per_id, stage
 from tillflow.llm.tasks import arrow_schema, as_batch, map_blocks, text_of, unused_name
 from tillflow.llm.tiles import lowest_connected, overlap_counts
@@ -119,7 +126,8 @@ def _document_sets(
     texts = one_row_per_id(texts, "doc_id", "text")
     buckets, identified = bucket_count(texts), texts.where("doc_id IS NOT NULL")
     by_column = map_blocks(identified, partial(_send_columns, n, buckets), PARCEL_FIELDS)
-    by_row = map_buckets(by_column, _ENTRY, partial(_send_unshared_counts, buckets), PARCEL_FIELDS)
+    send_counts = partial(_send_unshared_counts, buckets)
+    by_row = map_buckets(by_column, _ENTRY, send_counts, PARCEL_FIELDS, settle_repeats)
     unshared = stage(map_buckets(by_row, _TALLY, sum_by_key, "doc_id long, unshared long"), within)
     fields = "doc_id long, size long, digest binary, shingles array<long>"
     describe = partial(_describe_sets, n, threshold)

@@ -4,6 +4,10 @@ A corpus has about as many n-grams as words, and a Spark row costs several times
 n-gram. So a block sends one row to each bucket, a *parcel* of all its records for that bucket. A
 parcel holds all first bytes, then all second bytes and so on, which lets shuffle compression
 remove the bytes that hardly vary.
+
+A key that most blocks hold brings its bucket a record from each of them. Buckets are therefore read
+batch by batch and relieved of such records on the way, so that a task's memory follows the number
+of distinct keys in a bucket and not the size of the corpus.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -13,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import flat_bytes, from_bytes, offsets_of, run_starts
+from tillflow.llm.arrays import flat_bytes, from_bytes, offsets_of, repeats, run_starts
 from tillflow.llm.tasks import arrow_schema, as_batch
 
 PARCEL_FIELDS = "bucket long, parcel binary"
@@ -21,6 +25,9 @@ PARCEL_FIELDS = "bucket long, parcel binary"
 # A bucket gets the records of at most about this much text.
 BUCKET_BYTES = 4 << 20
 
+# A bucket is relieved whenever so many more records have come, a few times its even share.
+CROWDED_RECORDS = BUCKET_BYTES // 2
+
 # Buckets are dealt to tasks by hash, which is even only if each core gets several.
 _BUCKETS_PER_CORE = 4
 
@@ -72,14 +79,41 @@ def unpack(parcels: pa.Array, record: np.dtype) -> list[np.ndarray]:
     return [np.ascontiguousarray(target.view(record)[name]) for name in record.names]
 
 
+def settle_repeats(*columns: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Relieve a bucket whose records begin with a key and end with a flag for its repetition.
+
+    The first record of each key waits for more. The others are repeats, whatever may still come.
+    """
+    repeated, is_first = repeats(columns[0])
+    flagged = *columns[:-1], columns[-1] | repeated
+    return [column[is_first] for column in flagged], [column[~is_first] for column in flagged]
+
+
 def map_buckets(
-    parcels: DataFrame, record: np.dtype, compute: Callable[..., Sequence], fields: str
+    parcels: DataFrame,
+    record: np.dtype,
+    compute: Callable[..., Sequence],
+    fields: str,
+    relieve: Callable[..., tuple[Sequence, Sequence]] | None = None,
 ) -> DataFrame:
-    """Replace each bucket by the columns that ``compute`` makes of its records' columns."""
-    schema = arrow_schema(fields)
-
-    def run(bucket: pa.Table) -> pa.Table:
-        columns = unpack(bucket["parcel"].combine_chunks(), record)
-        return pa.Table.from_batches([as_batch(compute(*columns), schema)])
+    """Replace each bucket by the columns that ``compute`` makes of its records' columns.
+
+    ``relieve`` turns the columns of a crowded bucket into those that have to wait for the rest, and
+    those, if any, that go to ``compute`` at once. It is needed unless each key has few records.
+    """
+    schema, crowded = arrow_schema(fields), CROWDED_RECORDS
+
+    def run(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, arrived = [], 0
+        for batch in bucket:
+            held.append(unpack(batch["parcel"], record))
+            arrived += len(held[-1][0])
+            if relieve and arrived >= crowded:
+                waiting, settled = relieve(*map(np.concatenate, zip(*held)))
+                held, arrived = [waiting], 0
+                if settled:
+                    yield as_batch(compute(*settled), schema)
+        held = [np.concatenate(pieces) for pieces in zip(*held)]
+        yield as_batch(compute(*held), schema)
 
     return parcels.groupBy("bucket").applyInArrow(run, fields)

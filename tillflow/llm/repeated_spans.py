@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import covered, flat_bytes, in_long_run, repeats, run_starts, totals
-from tillflow.llm.parcels import PARCEL_FIELDS, bucket_count, map_buckets, pack
+from tillflow.llm.parcels import PARCEL_FIELDS, bucket_count, map_buckets, pack, settle_repeats
 from tillflow.llm.tables import attach, identified_texts, one_row_per_id, stage, with_result
 from tillflow.llm.tasks import derive, map_blocks, text_of, unused_name
 from tillflow.llm.words import Words
@@ -55,7 +55,8 @@ def repeated_kmers(texts: DataFrame, k: int) -> DataFrame:
     # A task that is run again must form the same blocks, or it would scatter other occurrences.
     ordered = texts.sortWithinPartitions("doc_id")
     parcels = map_blocks(ordered, partial(_send_kmers, k, bucket_count(texts)), PARCEL_FIELDS)
-    return map_buckets(parcels, _OCCURRENCE, _keep_repeated, "kmer long, doc_id long, start int")
+    fields = "kmer long, doc_id long, start int"
+    return map_buckets(parcels, _OCCURRENCE, _keep_repeated, fields, settle_repeats)
 
 
 def shared_edges(occurrences: DataFrame) -> DataFrame:
