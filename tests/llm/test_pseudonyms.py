@@ -34,14 +34,20 @@ VALUES = {
 }
 NOT_PERSONAL = (
     "4111111111111112, 2023-02-30, 666-12-3456, 10.0.0.256, 1.2.3.4.5, x4111111111111111, "
-    "0.4111111111111111, DE88 3704 0044 0532 0130 00, version 2.0, @home, 12345"
+    "0.4111111111111111, DE88 3704 0044 0532 0130 00, version 2.0, @home, 12345, "
+    "30/02/1984, 13/13/1984, 4821 4111 1111 1111 1112"
 )
+# The second group of this card could begin a card as well.
+TWOFOLD_CARD = "5555 5555 5555 4444"
+NEIGHBOURS = ("4111 1111 1111 1111", "3782-822463-10005", "1984-02-29", "1984.jo@example.com")
 
 
 @pytest.fixture(scope="module")
 def replaced(spark):
     texts = [*VALUES, NOT_PERSONAL, " ".join(VALUES), "1984-02-29T10:00:00"]
     texts.append("12/2027 4111 1111 1111 1111 2028")
+    texts += ["29/02/1984", "29/2/1984", "order 4821 4111 1111 1111 1111 12/27", NEIGHBOURS[-1]]
+    texts += [TWOFOLD_CARD, *(f"{TWOFOLD_CARD} {other}" for other in ("4821", *NEIGHBOURS))]
     docs = documents(spark, enumerate(texts)).withColumn("original", F.col("text"))
     rows = rows_of(pseudonymize(docs, KEY), "original", "text", "replaced")
     return {original: (text, kinds) for original, text, kinds in rows}
@@ -93,6 +99,25 @@ def test_a_year_beside_a_card_does_not_hide_it(replaced):
     assert replaced["12/2027 4111 1111 1111 1111 2028"] == (f"12/2027 {card} 2028", ["card"])
 
 
+def test_a_group_of_four_digits_beside_a_card_does_not_hide_it(replaced):
+    card, other = replaced["4111 1111 1111 1111"][0], replaced[TWOFOLD_CARD][0]
+    expected = f"order 4821 {card} 12/27", ["card"]
+    assert replaced["order 4821 4111 1111 1111 1111 12/27"] == expected
+    assert other != TWOFOLD_CARD and replaced[f"{TWOFOLD_CARD} 4821"] == (f"{other} 4821", ["card"])
+
+
+@pytest.mark.parametrize("other", NEIGHBOURS)
+def test_a_card_does_not_hide_the_value_after_it(replaced, other):
+    (card, _), (text, kinds) = replaced[TWOFOLD_CARD], replaced[other]
+    assert kinds and replaced[f"{TWOFOLD_CARD} {other}"] == (f"{card} {text}", ["card", *kinds])
+
+
+def test_a_date_that_can_only_be_day_first_is_replaced_and_stays_linked(replaced):
+    day = date.fromisoformat(replaced["1984-02-29"][0])
+    assert replaced["29/02/1984"] == (f"{day:%d/%m/%Y}", ["date"])
+    assert replaced["29/2/1984"] == (f"{day.day}/{day.month}/{day.year}", ["date"])
+
+
 def test_a_card_stays_in_its_network(replaced):
     cards = [value for value, kind in VALUES.items() if kind == "card"]
     assert [replaced[card][0][:2] for card in cards] == [card[:2] for card in cards]

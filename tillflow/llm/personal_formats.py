@@ -100,6 +100,33 @@ CARD = _digit_format(
     complete=_with_luhn_digit,
 )
 
+_SPACED_CARD_LENGTH = 19
+
+# Five groups of which two could begin a card, and of which the last begins no other value.
+_FIVE_GROUPS = (
+    r"(?!20\d\d )[2-6]\d{3} (?!20\d\d )[2-6]\d{3}(?: \d{4}){3}"
+    r"(?! \d{4}|[/-]\d|[\w.%+-]{0,60}+@)"
+)
+
+
+def _card_among_groups(start: int) -> Format:
+    def card(value: Column) -> Column:
+        return F.substring(value, start, _SPACED_CARD_LENGTH)
+
+    return Format(
+        CARD.kind,
+        _FIVE_GROUPS,
+        lambda value: CARD.is_valid(card(value)),
+        places=lambda value: CARD.places(card(value)),
+        radices=lambda value: CARD.radices(card(value)),
+        write=lambda value, places: F.overlay(value, CARD.write(card(value), places), start),
+        kept=lambda value: CARD.kept(card(value)),
+    )
+
+
+# Only the check digit tells whether the extra group stands after the card or before it.
+CARDS_BESIDE_A_GROUP = (_card_among_groups(1), _card_among_groups(6))
+
 # Three digits stay, which covers every country code.
 INTERNATIONAL_PHONE = _digit_format(
     "phone", r"\+[2-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d(?!-\d)", _always, head=3
@@ -249,6 +276,8 @@ DATES = (
     _date_format(rf"\d\d?\.\d\d?\.{_YEAR}", "d.M.yyyy"),
     _date_format(rf"\d\d/\d\d/{_YEAR}", "MM/dd/yyyy"),
     _date_format(rf"\d\d?/\d\d?/{_YEAR}", "M/d/yyyy"),
+    _date_format(rf"\d\d/\d\d/{_YEAR}", "dd/MM/yyyy"),
+    _date_format(rf"\d\d?/\d\d?/{_YEAR}", "d/M/yyyy"),
     _date_format(rf"{_MONTH} \d\d?, {_YEAR}", "MMMM d, yyyy"),
     _date_format(rf"\d\d? {_MONTH} {_YEAR}", "d MMMM yyyy"),
 )
@@ -287,6 +316,7 @@ EMAIL = Format(
 FORMATS = (
     EMAIL,
     BANK_ACCOUNT,
+    *CARDS_BESIDE_A_GROUP,
     CARD,
     AMERICAN_PHONE,
     INTERNATIONAL_PHONE,

@@ -67,10 +67,15 @@ def replace_values(
     With ``inverse``, pseudonyms that were made with the same key become their values again; only a
     date's leading zeros may then differ from the original. Whoever can read the query plan can do
     the same, so plans and event logs are as secret as the key.
+
+    A candidate belongs to the first of ``formats`` that accepts it. A pseudonym that an earlier
+    format accepts too, such as a day-first date that could be month first, is therefore undone only
+    if that format is left out.
     """
     if not key:
         raise ValueError("pseudonyms need a key")
-    pattern = f"{_BEFORE}(?:{'|'.join(form.pattern for form in formats)}){_AFTER}"
+    alternatives = dict.fromkeys(form.pattern for form in formats)
+    pattern = f"{_BEFORE}(?:{'|'.join(alternatives)}){_AFTER}"
 
     def assembled(values: Column) -> Column:
         new_text = interleave(F.split(text, pattern), values["text"])
@@ -89,7 +94,7 @@ def pseudonymize(
     Payment cards, IBANs, phone and social security numbers, IPv4 addresses, dates from 1900 to 2099
     and mail addresses become other valid values with the same separators. A candidate that fails
     its validation, such as a wrong check digit or 30 February, stays. A date with slashes and the
-    year last is read month first.
+    year last is read month first, or day first if only that gives a date.
 
     A null text stays null and an empty one empty, both with an empty list. Texts of any length are
     read whole. Each row is handled by itself, so repeated rows stay repeated. An existing column
