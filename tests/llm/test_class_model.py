@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import documents, lower_ascii, spaced_words, tangled_texts, with_clashes
 from tillflow.llm import queries
 from tillflow.llm.class_model import END, score_texts, train_class_model
-from tillflow.llm.exchange_clustering import exchange_gains, likelihood
+from tillflow.llm.exchange_clustering import exchange_gains, gains_on_leaving, likelihood
 
 
 def tokens(text):
@@ -99,6 +99,34 @@ def test_parts_of_speech_are_found_and_word_order_counts(spark):
     assert perplexity[1] < 12 and perplexity[2] > 100
 
 
+def test_gains_on_leaving_are_the_changes_of_the_likelihood():
+    sequence, classes = np.random.default_rng(4).integers(0, 12, 90), np.arange(12) % 4
+    bigrams, members = np.zeros((12, 12)), np.eye(4)[classes]
+    np.add.at(bigrams, (np.roll(sequence, 1), sequence), 1)
+    doubles, words = bigrams.diagonal(), np.flatnonzero(classes == 1)
+    others = bigrams - np.diag(doubles)
+    profiles = (others @ members)[words], (others.T @ members)[words], doubles[words]
+    for word, gains in zip(words, gains_on_leaving(members.T @ bigrams @ members, 1, *profiles)):
+        moves = (np.eye(4)[np.where(np.arange(12) == word, own, classes)] for own in range(4))
+        exact = np.array([likelihood(moved.T @ bigrams @ moved) for moved in moves])
+        assert gains - gains[0] == pytest.approx(exact - exact[0])
+
+
+def test_rare_and_unshipped_words_get_the_class_of_their_kind(spark):
+    rng, kinds = random.Random(5), ("the", "cat", "sees")
+    texts = [" ".join(f"{kind}{rng.randrange(3)}" for kind in kinds) for _ in range(900)]
+    long_noun = "x" * 100
+    texts += ["the0 yak sees0", "the1 cat1 nudges", f"the2 {long_noun} sees2"] * 4
+    docs = documents(spark, enumerate(texts))
+    model = train_class_model(docs, n_classes=4, clustered_words=9, shipped_words=9)
+    classes = model.word_classes()
+    assert classes["yak"] == classes[long_noun] == classes["cat0"]
+    assert classes["nudges"] == classes["sees0"] != classes["cat0"]
+    probes = documents(spark, [(1, "the0 yak nudges"), (2, "the0 nudges yak")])
+    scores = dict(rows_of(score_texts(probes, model), "doc_id", "score"))
+    assert scores[1] > scores[2] + 3
+
+
 def test_empty_tables(spark):
     model = train_class_model(documents(spark, []))
     assert rows_of(score_texts(documents(spark, []), model)) == []

@@ -5,9 +5,10 @@
 Transitions are interpolated over all shorter histories by Witten-Bell smoothing. Emissions are
 smoothed by adding one, with one extra word that stands for all unseen ones.
 
-The most frequent words are clustered one by one. All others, and unseen ones, move as one pool and
-so share a class, but every word keeps its own exact count. The counts of frequent words travel with
-the tasks; the rest of the vocabulary, which has no bound, is looked up by a join.
+Every word of the training texts has its own class and exact count. The classes are first shaped by
+sweeps over the most frequent words, while the others wait in a pool. One more exchange step then
+places each of those by its own neighbours. Classes and counts of frequent words travel with the
+tasks; the rest of the vocabulary, which has no bound, is looked up by a join.
 """
 
 from dataclasses import dataclass
@@ -16,15 +17,32 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import as_lists, from_bytes, offsets_of, owners_of, sum_by_key, totals
-from tillflow.llm.exchange_clustering import NEIGHBOUR, NEIGHBOUR_FIELDS, cluster_words
+from tillflow.llm.arrays import (
+    as_lists,
+    flat_bytes,
+    from_bytes,
+    offsets_of,
+    owners_of,
+    run_starts,
+    sum_by_key,
+    totals,
+)
+from tillflow.llm.exchange_clustering import (
+    NEIGHBOUR,
+    NEIGHBOUR_FIELDS,
+    cluster_words,
+    count_pairs,
+    gains_on_leaving,
+)
 from tillflow.llm.parcels import PARCEL_FIELDS, bucket_count, map_buckets, pack
 from tillflow.llm.tables import stage
 from tillflow.llm.tasks import derive, map_blocks, text_of
 from tillflow.llm.words import Words
+from tillflow.storage.filesystem import OwnPath
 from tillflow.storage.scratch import scratch_folder
 
 # The token that ends every text. No word is empty, so it is none of them.
@@ -39,11 +57,17 @@ _END_UNIT, _POOL_UNIT, _FIRST_WORD_UNIT = range(3)
 
 _MAX_TRANSITIONS = 1 << 22
 
-_SCORE_FIELDS = """n_tokens long, n_known long, log_counts double, class_terms double,
-    rare array<string>"""
+# A task weighs so many pairs of a word and a class at a time.
+_GAINS_AT_ONCE = 1 << 15
+
+# With this seed, XXH64 equals Spark's xxhash64.
+_SPARK_HASH_SEED = 42
+
+_READ_FIELDS = "n_tokens long, n_known long, log_counts double, classes binary, rare array<string>"
 
 _BIGRAM = np.dtype([("first", "i4"), ("second", "i4"), ("count", "i8")])
 _SIDED_BIGRAM = np.dtype([("word_and_side", "i4"), ("neighbour", "i4"), ("count", "i8")])
+_CONTEXT = np.dtype([("fingerprint", "i8"), ("classes_around", "i8"), ("count", "i8")])
 
 
 class _Tokens:
@@ -55,60 +79,69 @@ class _Tokens:
         self.units = np.insert(self.numbers + _FIRST_WORD_UNIT, self.words.offsets[1:], _END_UNIT)
         self.offsets = offsets_of(self.words.counts + 1)
 
-    def class_ngrams(self, classes: np.ndarray, n_classes: int, order: int) -> np.ndarray:
-        """For each token, its class and those before it as one number. Ends precede each text."""
-        sequence = classes[self.units]
-        depth = np.arange(len(sequence)) - self.offsets[owners_of(self.offsets)]
-        cells = np.zeros(len(sequence), np.int64)
-        for back in reversed(range(order)):
-            earlier = np.where(depth >= back, np.roll(sequence, back), classes[_END_UNIT])
-            cells = cells * n_classes + earlier
-        return cells
+
+def _class_type(n_classes: int) -> np.dtype:
+    """The narrowest type for the classes and for -1, which marks one that is yet to be fetched."""
+    return np.min_scalar_type(-n_classes)
+
+
+def _class_ngrams(n_classes: int, order: int, classes: pa.Array, rare_classes: pa.Array):
+    """Each token's class and those before it as one number, and offsets. Ends precede each text."""
+    data, offsets = flat_bytes(classes)
+    sequence = data.view(_class_type(n_classes)).copy()
+    sequence[sequence < 0] = rare_classes.flatten().to_numpy()
+    offsets = offsets // sequence.itemsize
+    depth = np.arange(len(sequence)) - offsets[owners_of(offsets)]
+    cells, end = np.zeros(len(sequence), np.int64), sequence[-1]
+    for back in reversed(range(order)):
+        cells = cells * n_classes + np.where(depth >= back, np.roll(sequence, back), end)
+    return cells, offsets
 
 
 @dataclass(frozen=True)
 class ClassTables:
-    """The part of a model that has a bounded size. Logarithms are to base 10.
+    """The part of a vocabulary that travels with the tasks.
 
-    ``classes`` and ``counts`` have entries for the end, the pool and then each of ``words``.
+    ``classes`` and ``counts`` have entries for the end, an unseen word and then each of ``words``.
     """
 
     words: pa.Array
     classes: np.ndarray
     counts: np.ndarray
-    log_transitions: np.ndarray
-    log_class_sizes: np.ndarray
 
-    def score(self, texts: pa.Array):
-        """Score the texts as if pooled words were unseen, and list these words."""
+    def read(self, texts: pa.Array):
+        """The texts' counts and classes as far as they are known here, and the other words."""
         tokens = _Tokens(texts, self.words)
-        shape = self.log_transitions.shape
-        cells = tokens.class_ngrams(self.classes, shape[0], len(shape))
-        class_terms = (self.log_transitions - self.log_class_sizes).ravel()[cells]
-        is_pooled = tokens.numbers < 0
-        pooled_offsets = offsets_of(totals(is_pooled, tokens.words.offsets))
+        sequence = self.classes[tokens.units]
+        sequence[tokens.units == _POOL_UNIT] = -1
+        is_rare = tokens.numbers < 0
+        rare_offsets = offsets_of(totals(is_rare, tokens.words.offsets))
         return (
             np.diff(tokens.offsets),
             totals((self.counts > 0)[tokens.units], tokens.offsets),
             totals(np.log10(self.counts + 1)[tokens.units], tokens.offsets),
-            totals(class_terms, tokens.offsets),
-            as_lists(tokens.words.strings.filter(is_pooled), pooled_offsets),
+            from_bytes(sequence.view(np.uint8), tokens.offsets * sequence.itemsize, pa.binary()),
+            as_lists(tokens.words.strings.filter(is_rare), rare_offsets),
         )
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``vocabulary`` has ``word`` and ``count`` for all ``n_types`` of the training tokens."""
+    """``vocabulary`` has ``word``, ``count`` and ``class`` for all ``n_types`` of training tokens.
+
+    Logarithms are to base 10.
+    """
 
     tables: ClassTables
     vocabulary: DataFrame
+    log_transitions: np.ndarray
+    log_class_sizes: np.ndarray
     n_tokens: int
     n_types: int
 
     def word_classes(self) -> dict[str, int]:
-        """The class of each frequent word."""
-        classes = self.tables.classes[_FIRST_WORD_UNIT:].tolist()
-        return dict(zip(self.tables.words.to_pylist(), classes))
+        """The class of each word, collected. Query ``vocabulary`` instead if it is large."""
+        return dict(self.vocabulary.where(F.col("word") != END).select("word", "class").collect())
 
 
 def _count_tokens(texts: pa.Array):
@@ -153,29 +186,121 @@ def _list_neighbours(sided, neighbours, counts):
     return words, *sides
 
 
-def word_neighbours(texts: DataFrame, clustered: pa.Array) -> DataFrame:
+def word_neighbours(texts: DataFrame, clustered: pa.Array, buckets: int) -> DataFrame:
     """For the end, the pool and each clustered word, how often the others stand next to it."""
-    buckets = min(bucket_count(texts), len(clustered) + _FIRST_WORD_UNIT)
+    buckets = min(buckets, len(clustered) + _FIRST_WORD_UNIT)
     parcels = map_blocks(texts, partial(_send_bigrams, clustered, buckets), PARCEL_FIELDS)
     to_words = partial(_send_to_words, buckets)
     parcels = map_buckets(parcels, _BIGRAM, to_words, PARCEL_FIELDS, _keep_sums)
     return map_buckets(parcels, _SIDED_BIGRAM, _list_neighbours, NEIGHBOUR_FIELDS)
 
 
-def _cluster(texts: DataFrame, clustered: pa.Array, n_classes: int, sweeps: int) -> np.ndarray:
-    n_units, neighbours = len(clustered) + _FIRST_WORD_UNIT, word_neighbours(texts, clustered)
-    with scratch_folder(texts.sparkSession, "neighbours") as workspace:
-        return cluster_words(stage(neighbours, workspace), n_units, n_classes, sweeps)
+def _sum_contexts(fingerprints, around, counts):
+    order = np.lexsort((around, fingerprints))
+    fingerprints, around = fingerprints[order], around[order]
+    starts = np.flatnonzero(run_starts(fingerprints, around))
+    return fingerprints[starts], around[starts], np.add.reduceat(counts[order], starts)
+
+
+def _keep_context_sums(*contexts):
+    return _sum_contexts(*contexts), ()
+
+
+def _send_contexts(clustered: pa.Array, classes: np.ndarray, size: int, buckets: int, texts):
+    """Count the classes around each pooled word; the class ``size`` stands for the word itself."""
+    tokens = _Tokens(texts, clustered)
+    places = np.flatnonzero(tokens.units == _POOL_UNIT)
+    words = tokens.words.strings.filter(tokens.numbers < 0).cast(pa.binary())
+    words = words.to_numpy(zero_copy_only=False)
+    hashes = (xxhash.xxh64_intdigest(word, _SPARK_HASH_SEED) for word in words)
+    fingerprints = np.fromiter(hashes, np.uint64, len(words)).view(np.int64)
+    before, after = classes[tokens.units[places - 1]], classes[tokens.units[places + 1]]
+    is_doubled = (np.diff(places) == 1) & (fingerprints[1:] == fingerprints[:-1])
+    before[1:][is_doubled] = after[:-1][is_doubled] = size
+    contexts = _sum_contexts(fingerprints, before * (size + 1) + after, np.ones_like(places))
+    return pack(contexts[0] % buckets, contexts, _CONTEXT)
+
+
+def _place_words(pairs: np.ndarray, pool: int, log_priors: np.ndarray, *contexts):
+    """The likeliest class of each pooled word, given its neighbours."""
+    fingerprints, around, counts = _sum_contexts(*contexts)
+    offsets = np.append(np.flatnonzero(run_starts(fingerprints)), len(counts))
+    width, step, chosen = len(pairs) + 1, _GAINS_AT_ONCE // len(pairs) + 1, []
+    for first in range(0, len(offsets) - 1, step):
+        cuts = offsets[first : first + step + 1]
+        own, rows, size = slice(cuts[0], cuts[-1]), owners_of(cuts), (len(cuts) - 1) * width
+        befores, afters = (
+            np.bincount(rows * width + side, counts[own], size).reshape(-1, width)
+            for side in np.divmod(around[own], width)
+        )
+        gains = gains_on_leaving(pairs, pool, afters[:, :-1], befores[:, :-1], afters[:, -1])
+        chosen.append((gains + log_priors).argmax(axis=1))
+    return fingerprints[offsets[:-1]], np.concatenate(chosen)
+
+
+def _with_classes(
+    texts: DataFrame,
+    counted: DataFrame,
+    clustered: pa.Array,
+    n_pooled: int,
+    n_classes: int,
+    sweeps: int,
+    workspace: OwnPath,
+) -> DataFrame:
+    """Add ``class`` to each of the ``counted`` tokens.
 
+    A class is as likely beforehand as it has words, so that one chance neighbour of a pooled word
+    does not put it among the few articles or prepositions.
+    """
+    buckets = bucket_count(texts)
+    neighbours = stage(word_neighbours(texts, clustered, buckets), workspace)
+    classes = cluster_words(neighbours, len(clustered) + _FIRST_WORD_UNIT, n_classes, sweeps)
+    pairs, pool = count_pairs(neighbours, classes, n_classes), classes[_POOL_UNIT]
+    members = np.bincount(classes, minlength=n_classes)
+    members[pool] += n_pooled
+    send = partial(_send_contexts, clustered, classes, n_classes, buckets)
+    place = partial(_place_words, pairs, pool, np.log1p(members))
+    parcels = map_blocks(texts, send, PARCEL_FIELDS)
+    placed = map_buckets(parcels, _CONTEXT, place, "fingerprint long, own int", _keep_context_sums)
+    words = pa.concat_arrays([pa.array([END]), clustered])
+    swept = pa.table({"word": words, "swept": np.delete(classes, _POOL_UNIT).astype(np.int32)})
+    return (
+        counted.join(F.broadcast(texts.sparkSession.createDataFrame(swept)), "word", "left")
+        .join(placed, F.xxhash64("word") == F.col("fingerprint"), "left")
+        .select("word", "count", F.coalesce("swept", "own").alias("class"))
+    )
 
-def _count_ngrams(
-    texts: DataFrame, clustered: pa.Array, classes: np.ndarray, n_classes: int, order: int
-) -> np.ndarray:
-    def count(block: pa.Array):
-        counts = np.bincount(_Tokens(block, clustered).class_ngrams(classes, n_classes, order))
+
+def _classify(
+    texts: DataFrame, tables: ClassTables, vocabulary: DataFrame, workspace: OwnPath
+) -> DataFrame:
+    """Replace ``text`` by sums over its tokens, and by their ``classes`` and ``rare_classes``."""
+    read = derive(texts, [F.col("text")], tables.read, _READ_FIELDS).drop("text")
+    read = stage(read.withColumn("row", F.monotonically_increasing_id()), workspace)
+    rare = read.select("row", F.posexplode("rare").alias("place", "word"))
+    own_class = F.coalesce("class", F.lit(int(tables.classes[_POOL_UNIT])))
+    in_order = F.sort_array(F.collect_list(F.col("place").cast("long") * (1 << 32) + own_class))
+    found = rare.join(vocabulary, "word", "left").repartition("row").groupBy("row")
+    found = found.agg(
+        F.count("count").alias("n_found"),
+        F.sum(F.log10(F.col("count") + 1)).alias("log_found"),
+        F.transform(in_order, lambda each: (each % (1 << 32)).cast("int")).alias("rare_classes"),
+    )
+    whole = {
+        "n_known": F.col("n_known") + F.zeroifnull("n_found"),
+        "log_counts": F.col("log_counts") + F.zeroifnull("log_found"),
+    }
+    joined = read.drop("rare").join(found, "row", "left")
+    return joined.withColumns(whole).drop("row", "n_found", "log_found")
+
+
+def _count_ngrams(classified: DataFrame, n_classes: int, order: int) -> np.ndarray:
+    def count(*block: pa.Array):
+        counts = np.bincount(_class_ngrams(n_classes, order, *block)[0])
         return np.flatnonzero(counts), counts[counts > 0]
 
-    summed = map_blocks(texts, count, "cell long, n long").groupBy("cell").sum("n").toArrow()
+    counted = map_blocks(classified.select("classes", "rare_classes"), count, "cell long, n long")
+    summed = counted.groupBy("cell").sum("n").toArrow()
     ngrams = np.zeros(n_classes**order)
     ngrams[summed[0].to_numpy()] = summed[1].to_numpy()
     return ngrams.reshape((n_classes,) * order)
@@ -199,37 +324,49 @@ def train_class_model(
 ) -> ClassModel:
     """Learn a model from all texts. Words are separated by ASCII white space, A-Z lower-cased.
 
-    Up to ``clustered_words`` words that occur ``min_count`` times are clustered on their own. A
-    null or empty text is just an end, and repeated rows count each time. Without any rows the model
-    knows no word and still gives every text a finite score.
+    Up to ``clustered_words`` words that occur ``min_count`` times shape the classes in ``sweeps``
+    sweeps; then every other word moves to its best class. Unseen words count to the class with the
+    most words. A null or empty text is just an end, and repeated rows count each time. Without any
+    rows the model knows no word and still gives every text a finite score.
     """
     if order < 1 or not 1 <= n_classes**order <= _MAX_TRANSITIONS:
         raise ValueError(f"n_classes ** order must be between 1 and {_MAX_TRANSITIONS}")
     texts = docs.select(text_of(text_column).alias("text"))
-    counted = map_blocks(texts, _count_tokens, "word string, count long")
-    vocabulary = stage(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    ends = F.sum(F.when(F.col("word") == END, F.col("count")))
-    sums = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*"), F.zeroifnull(ends))
-    n_tokens, n_types, n_ends = sums.first()
-    short = vocabulary.where(F.octet_length("word").between(1, _SHIPPED_WORD_BYTES))
-    top = _most_frequent(short, max(shipped_words, clustered_words))
-    words, counts = top["word"].combine_chunks(), top["count"].to_numpy()
-
-    clustered = words.take(np.flatnonzero(counts[:clustered_words] >= min_count))
-    classes = _cluster(texts, clustered, n_classes, sweeps)
-    ngrams = _count_ngrams(texts, clustered, classes, n_classes, order)
-    types = np.bincount(classes, minlength=n_classes)
-    types[classes[_POOL_UNIT]] += n_types - bool(n_ends) - len(clustered)
-    sizes = ngrams.reshape(-1, n_classes).sum(axis=0) + types
-    transitions = _witten_bell(ngrams, (types > 0) / np.count_nonzero(types))
+    with scratch_folder(docs.sparkSession, "neighbours") as workspace:
+        counted = map_blocks(texts, _count_tokens, "word string, count long")
+        counted = stage(counted.groupBy("word").agg(F.sum("count").alias("count")), workspace)
+        ends = F.sum(F.when(F.col("word") == END, F.col("count")))
+        sums = counted.agg(F.zeroifnull(F.sum("count")), F.count("*"), F.zeroifnull(ends))
+        n_tokens, n_types, n_ends = sums.first()
+        is_short = F.octet_length("word").between(1, _SHIPPED_WORD_BYTES)
+        frequent = counted.where(is_short & (F.col("count") >= min_count))
+        frequent = frequent.orderBy(F.desc("count"), "word").limit(clustered_words)
+        clustered = frequent.toArrow()["word"].combine_chunks()
+        n_pooled = n_types - bool(n_ends) - len(clustered)
+        vocabulary = stage(
+            _with_classes(texts, counted, clustered, n_pooled, n_classes, sweeps, workspace)
+        )
+
+    types, end = np.zeros(n_classes, np.int64), 0
+    members = vocabulary.groupBy("class").agg(F.count("*"), F.bool_or(F.col("word") == END))
+    for own, n_words, has_end in members.collect():
+        types[own], end = n_words, own if has_end else end
+    unseen = types.argmax()
+    types[unseen] += 1
+    types[end] += n_ends == 0
+    top = _most_frequent(vocabulary.where(is_short), shipped_words)
     tables = ClassTables(
-        words,
-        classes=np.append(classes, np.full(len(words) - len(clustered), classes[_POOL_UNIT])),
-        counts=np.concatenate([[n_ends, 0], counts]),
-        log_transitions=np.log10(np.where(types > 0, transitions, 1)),
-        log_class_sizes=np.log10(np.maximum(sizes, 1)),
+        top["word"].combine_chunks(),
+        classes=np.append([end, unseen], top["class"].to_numpy()).astype(_class_type(n_classes)),
+        counts=np.append([n_ends, 0], top["count"].to_numpy()),
     )
-    return ClassModel(tables, vocabulary, n_tokens, n_types)
+    with scratch_folder(docs.sparkSession, "classes") as workspace:
+        ngrams = _count_ngrams(_classify(texts, tables, vocabulary, workspace), n_classes, order)
+    sizes = ngrams.reshape(-1, n_classes).sum(axis=0) + types
+    transitions = _witten_bell(ngrams, (types > 0) / np.count_nonzero(types))
+    log_transitions = np.log10(np.where(types > 0, transitions, 1))
+    log_class_sizes = np.log10(np.maximum(sizes, 1))
+    return ClassModel(tables, vocabulary, log_transitions, log_class_sizes, n_tokens, n_types)
 
 
 def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
@@ -257,20 +394,23 @@ def score_texts(
     an empty table gives an empty result.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), text_of(text_column).alias("text"))
-    scored = derive(texts, [F.col("text")], model.tables.score, _SCORE_FIELDS).drop("text")
+    terms = model.log_transitions - model.log_class_sizes
+
+    def class_terms(*block: pa.Array):
+        cells, offsets = _class_ngrams(len(terms), terms.ndim, *block)
+        return [totals(terms.ravel()[cells], offsets)]
+
     with scratch_folder(docs.sparkSession, "scores") as workspace:
-        scored = stage(scored.withColumn("row", F.monotonically_increasing_id()), workspace)
-        rare = scored.select("row", F.explode("rare").alias("word")).join(model.vocabulary, "word")
-        found = rare.groupBy("row").agg(
-            F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + 1)).alias("log_found")
-        )
-        log_counts, n_tokens = F.col("log_counts") + F.zeroifnull("log_found"), F.col("n_tokens")
+        classified = _classify(texts, model.tables, model.vocabulary, workspace)
+        sources = F.col("classes"), F.col("rare_classes")
+        scored = derive(classified, sources, class_terms, "class_terms double")
+        log_counts, n_tokens = F.col("log_counts"), F.col("n_tokens")
         score = log_counts + F.col("class_terms")
         log_total = float(np.log10(model.n_tokens + model.n_types + 1))
-        result = scored.join(found, "row", "left").select(
+        result = scored.select(
             "doc_id",
             "n_tokens",
-            (F.col("n_known") + F.zeroifnull("n_found")).alias("n_known"),
+            "n_known",
             score.alias("score"),
             F.pow(10, -score / n_tokens).alias("perplexity"),
             (log_counts - n_tokens * log_total).alias("unigram_score"),

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import flat_bytes, owners_of
+from tillflow.llm.arrays import flat_bytes, owners_of, run_starts
 from tillflow.llm.tasks import map_blocks
 
 # A word's neighbours on one side are stored as one binary value of such records.
@@ -53,7 +53,8 @@ def _class_pairs(classes: np.ndarray, size: int, words: pa.Array, following: pa.
     return cells, pairs.ravel()[cells]
 
 
-def _count_pairs(neighbours: DataFrame, classes: np.ndarray, size: int) -> np.ndarray:
+def count_pairs(neighbours: DataFrame, classes: np.ndarray, size: int) -> np.ndarray:
+    """The matrix of class bigram counts."""
     compute = partial(_class_pairs, classes, size)
     cells = map_blocks(neighbours.select("word", "following"), compute, "cell long, n double")
     summed = cells.groupBy("cell").sum("n").toArrow()
@@ -81,6 +82,32 @@ def exchange_gains(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, dou
     return gains - 2 * (_x_log_x(sizes + after.sum() + doubled) - _x_log_x(sizes))
 
 
+def _side_gains(pairs: np.ndarray, old: int, own: np.ndarray, other: np.ndarray, doubles):
+    """:func:`_row_gains` for each profile of ``own``, once its word is taken out of ``old``."""
+    words, used = np.nonzero(own)
+    counts, cells, is_old = own[words, used], pairs.T[used], used == old
+    cells[:, old] -= counts + doubles[words] * is_old
+    cells[is_old] -= other[words[is_old]]
+    gains, starts = np.zeros(own.shape), np.flatnonzero(run_starts(words))
+    terms = _x_log_x(cells + counts[:, None]) - _x_log_x(cells)
+    gains[words[starts]] = np.add.reduceat(terms, starts)
+    return gains
+
+
+def gains_on_leaving(pairs: np.ndarray, old: int, afters, befores, doubles) -> np.ndarray:
+    """:func:`exchange_gains` for many words of the class ``old``, each as if it alone moved."""
+    gains = _side_gains(pairs, old, afters, befores, doubles)
+    gains += _side_gains(pairs.T, old, befores, afters, doubles)
+    words, used = np.nonzero(afters * befores + doubles[:, None])
+    after, before, doubled = afters[words, used], befores[words, used], doubles[words]
+    diagonal = pairs.diagonal()[used] - (after + before + doubled) * (used == old)
+    gains[words, used] += _x_log_x(diagonal + after + before + doubled) + _x_log_x(diagonal)
+    gains[words, used] -= _x_log_x(diagonal + after) + _x_log_x(diagonal + before)
+    counts, places = np.unique(afters.sum(axis=1) + doubles, return_inverse=True)
+    sizes = pairs.sum(axis=1) - np.outer(counts, np.arange(len(pairs)) == old)
+    return gains - 2 * (_x_log_x(sizes + counts[:, None]) - _x_log_x(sizes))[places]
+
+
 def _move_words(classes: np.ndarray, pairs: np.ndarray, words, following, preceding):
     pairs, words = pairs.copy(), words.to_numpy()
     afters, doubles = _by_class(classes, len(pairs), words, following)
@@ -108,7 +135,7 @@ def cluster_words(neighbours: DataFrame, n_words: int, n_classes: int, sweeps: i
     clustering that was seen is returned.
     """
     classes = best = np.arange(n_words) % n_classes
-    pairs = _count_pairs(neighbours, classes, n_classes)
+    pairs = count_pairs(neighbours, classes, n_classes)
     highest, idle_passes = likelihood(pairs), 0
     for number in range(sweeps * _PASSES_PER_SWEEP):
         sweep, turn = divmod(number, _PASSES_PER_SWEEP)
@@ -120,7 +147,7 @@ def cluster_words(neighbours: DataFrame, n_words: int, n_classes: int, sweeps: i
         idle_passes = idle_passes + 1 if np.array_equal(moved, classes) else 0
         if idle_passes == _PASSES_PER_SWEEP:
             break
-        classes, pairs = moved, _count_pairs(neighbours, moved, n_classes)
+        classes, pairs = moved, count_pairs(neighbours, moved, n_classes)
         if likelihood(pairs) > highest:
             best, highest = classes, likelihood(pairs)
     return best
