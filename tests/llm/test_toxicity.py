@@ -60,6 +60,24 @@ def test_the_lexicon_is_just_the_insults(model):
     assert sorted(model.lexicon.to_pylist()) == sorted(INSULTS)
 
 
+def test_a_stem_of_just_one_insult_does_not_count(model):
+    (scores,) = model.score(pa.array(["study", "idiom", "more", "lost", "worthy"]))
+    assert scores == pytest.approx(model.leak)
+
+
+def test_rare_forms_of_one_stem_add_up(spark):
+    rng = random.Random(5)
+    # The forms of this insult are made up for the test; each is in one example only.
+    forms = [f"grumpf{vowel}{letter}" for vowel in "aeiou" for letter in "klmn"]
+    texts = [prose(rng, 40) for _ in range(200)]
+    texts[:6] = [f"{texts[n]} {' '.join(forms[3 * n : 3 * n + 3])}" for n in range(6)]
+    marks = labels(spark, [(n, int(n < 6)) for n in range(200)])
+    model = train_toxicity_model(documents(spark, enumerate(texts)), marks)
+    clean = prose(rng, 40)
+    (scores,) = model.score(pa.array([" ".join([clean, *forms[18:end]]) for end in (18, 19, 20)]))
+    assert scores[0] < 0.1 < scores[1] < scores[2] and scores[2] > 0.5
+
+
 def test_disguises_are_undone_and_plain_text_stays(model):
     texts = [*DISGUISES, HARMLESS, "", "x1" * 400]
     *restored, _ = restore(model.characters, pa.array(texts)).to_pylist()
@@ -122,10 +140,12 @@ def test_empty_tables(spark):
     assert 0 < score < 0.5
 
 
-def test_the_query_is_accurate_on_held_out_english_documents(spark, sample_data):
+def test_the_query_is_accurate_on_held_out_documents_of_every_language(spark, sample_data):
     folder = sample_data / "sf0.1"
     scores = queries.toxicity_scores(spark, str(folder)).where("held_out").toPandas()
     judged = scores.merge(pq.read_table(folder / "labels.parquet").to_pandas())
     judged = judged.merge(pq.read_table(folder / "documents.parquet").to_pandas())
     assert judged[judged.toxic == 0].predicted.mean() < 0.01
     assert judged[(judged.toxic == 1) & (judged.lang == "en")].predicted.mean() > 0.85
+    recall = judged[judged.toxic == 1].groupby("lang").predicted.mean()
+    assert set(recall.index) == {"de", "en", "es", "fr"} and recall.min() > 0.8, recall

@@ -3,6 +3,10 @@
 The classifier is a noisy-OR over the restored words. Each word of a learned lexicon makes a text
 toxic with a probability of its own, and a small *leak* covers texts that are toxic without any. So
 one insult weighs as much in a long text as in a short one, and harmless words do not add up.
+
+Stems are causes like words, once for each distinct word that has them. They pool the examples of a
+language whose insults come in many forms, each too rare to be learned alone. One form may be in a
+text by chance while several hardly are, so the further forms of a stem have their own strength.
 """
 
 import math
@@ -15,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import as_lists, run_starts
+from tillflow.llm.arrays import as_lists, run_starts, sum_by_key
 from tillflow.llm.character_model import CharacterModel
 from tillflow.llm.deobfuscation import restore, train_character_model
 from tillflow.llm.tables import stage
@@ -29,6 +33,13 @@ _MAX_WORD_BYTES = 64
 _FIT_STEPS = 100
 _LEAST_STRENGTH = 0.01
 
+# A stem is a word without an ending; both are measured in characters.
+_SHORTEST_STEM = 3
+_LONGEST_ENDING = 4
+
+# A word or stem that may be there by chance forfeits so many of the examples that it explains.
+_DISCOUNT = 0.5
+
 # Each of these odd numbers orders the word triples of a text in another way, for a min-hash.
 _SHUFFLERS = (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D, 0x27BB2EE687B0B0FD)
 
@@ -38,10 +49,22 @@ def _distinct_per_text(owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndar
     return np.divmod(keys[run_starts(keys)], 1 << 32)
 
 
-def _occurrences(lexicon: pa.Array, restored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Text and place in the lexicon, once for each lexicon word that a text has."""
+def _occurrences(
+    lexicon: pa.Array, stems: pa.Array, restored: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """Text and number of each cause: lexicon words, then stems, then further forms of stems."""
     words = Words(restored, LOWER_ALPHANUMERIC)
-    return _distinct_per_text(words.owners, words.numbers_in(lexicon))
+    coded = pc.dictionary_encode(words.strings)
+    found, codes = [pc.index_in(coded.dictionary, lexicon)], coded.indices.to_numpy()
+    for ending in range(1, _LONGEST_ENDING + 1):
+        cut = pc.utf8_slice_codeunits(coded.dictionary, 0, -ending)
+        found.append(pc.add(pc.index_in(cut, stems), len(lexicon)))
+    places = np.column_stack([each.fill_null(-1).to_numpy() for each in found])
+    is_listed = (places >= 0).any(axis=1)
+    owners, codes = _distinct_per_text(words.owners, np.where(is_listed[codes], codes, -1))
+    rows, endings = np.nonzero(places[codes] >= 0)
+    keys = np.sort(owners[rows] << 32 | places[codes[rows], endings])
+    return np.divmod(keys + len(stems) * ~run_starts(keys), 1 << 32)
 
 
 def _noisy_or(leak: float, strengths: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
@@ -50,17 +73,19 @@ def _noisy_or(leak: float, strengths: np.ndarray, owners: np.ndarray, size: int)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``strengths`` are the probabilities with which the words of ``lexicon`` make a text toxic."""
+    """``strengths`` are the chances that the causes of :func:`_occurrences` make a text toxic."""
 
     characters: CharacterModel
     lexicon: pa.Array
+    stems: pa.Array
     strengths: np.ndarray
     leak: float
 
     def score(self, texts: pa.Array, known: dict[str, str] | None = None) -> list[np.ndarray]:
         """The column of the texts' probabilities of being toxic; ``known`` is as in ``restore``."""
-        owners, words = _occurrences(self.lexicon, restore(self.characters, texts, known))
-        return [_noisy_or(self.leak, self.strengths[words], owners, len(texts))]
+        restored = restore(self.characters, texts, known)
+        owners, causes = _occurrences(self.lexicon, self.stems, restored)
+        return [_noisy_or(self.leak, self.strengths[causes], owners, len(texts))]
 
 
 def _examples(
@@ -104,40 +129,71 @@ def _count_examples(restored: pa.Array, toxic: pa.Array):
     return coded.dictionary, count(codes), count(codes[is_toxic])
 
 
-def _candidate_words(examples: DataFrame, toxic_share: float, min_evidence: float, limit: int):
-    """The words whose share of toxic examples is too high for chance, by likelihood ratio."""
+def _candidates(examples: DataFrame, toxic_share: float, even_odds: float) -> pa.Table:
+    """All words, then stems, that lean to the toxic examples even with one of these left out.
+
+    Each has a ``ceiling`` for its strength and a ``discount``. A word's discount fades as its
+    log-likelihood ratio grows, and is halved at ``even_odds``.
+    """
     counted = map_blocks(examples, _count_examples, "word string, texts long, toxic long")
-    sums = counted.groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    texts, toxic = F.col("texts"), F.col("toxic")
+    sums = F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")
+    words = counted.where(F.octet_length("word") <= _MAX_WORD_BYTES).groupBy("word").agg(*sums)
+    texts, toxic, is_stem = F.col("texts"), F.col("toxic"), F.col("is_stem")
+    endings = words.withColumn("ending", F.explode(F.lit(list(range(_LONGEST_ENDING + 1)))))
+    form = F.left("word", F.length("word") - F.col("ending"))
+    forms = endings.withColumns({"form": form, "is_stem": F.col("ending") > 0})
+    forms = forms.where(~is_stem | (F.length("form") >= _SHORTEST_STEM)).groupBy("is_stem", "form")
+    # A stem has to hold beyond any one word, or "stupid" would cast a shadow on "study".
+    forms = forms.agg(*sums, ((F.sum(toxic / texts) - 1) / (F.count("*") + 1)).alias("shared"))
 
     def surprise(count: Column, share: float) -> Column:
         return count * F.log(F.greatest(count, F.lit(1)) / (texts * share))
 
     evidence = surprise(toxic, toxic_share) + surprise(texts - toxic, 1 - toxic_share)
-    telling = sums.where((toxic > texts * toxic_share) & (evidence >= min_evidence))
-    telling = telling.where(F.octet_length("word") <= _MAX_WORD_BYTES)
-    return telling.orderBy(evidence.desc(), "word").limit(limit).toArrow()["word"].combine_chunks()
+    doubt = F.when(is_stem, 1).otherwise(1 / (1 + F.exp(evidence - even_odds)))
+    ceiling = F.when(is_stem, F.col("shared")).otherwise(1)
+    leaning = forms.where((toxic - 1 > texts * toxic_share) & (ceiling > 0))
+    columns = ceiling.alias("ceiling"), (_DISCOUNT * doubt).alias("discount")
+    candidates = leaning.select("is_stem", "form", *columns).toArrow()
+    return candidates.sort_by([("is_stem", "ascending"), ("form", "ascending")])
 
 
-def _word_sets(candidates: pa.Array, restored: pa.Array, toxic: pa.Array):
-    owners, words = _occurrences(candidates, restored)
-    return as_lists(words, np.searchsorted(owners, np.arange(len(restored) + 1))), toxic
+def _list_causes(words: pa.Array, stems: pa.Array, restored: pa.Array):
+    owners, causes = _occurrences(words, stems, restored)
+    return [as_lists(causes, np.searchsorted(owners, np.arange(len(restored) + 1)))]
 
 
-def _fit_noisy_or(patterns: pa.Table, size: int) -> tuple[np.ndarray, float]:
-    """Expectation maximization: share out each toxic example among its words and the leak."""
-    sets = patterns["words"].combine_chunks()
-    owners, words = pc.list_parent_indices(sets).to_numpy(), sets.flatten().to_numpy()
-    texts, toxic = patterns["texts"].to_numpy(), patterns["toxic"].to_numpy()
-    seen = np.bincount(words, texts[owners], size)
-    # A word is at most as strong as its share of toxic examples, with one clean one thrown in.
-    ceilings = np.bincount(words, toxic[owners], size) / (seen + 1)
+def _count_causes(examples: DataFrame, words: pa.Array, stems: pa.Array) -> np.ndarray:
+    def count(restored: pa.Array):
+        return sum_by_key(_occurrences(words, stems, restored)[1])
+
+    counted = map_blocks(examples.select("restored"), count, "cause long, n long")
+    summed = counted.groupBy("cause").sum("n").toArrow()
+    return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), len(words) + 2 * len(stems))
+
+
+def _fit_noisy_or(
+    toxic: pa.Array, candidates: pa.Table, places: np.ndarray, seen: np.ndarray, texts: int
+) -> tuple[np.ndarray, float]:
+    """Expectation maximization: share out each toxic example among its causes and the leak.
+
+    Clean examples enter only through how often a cause is ``seen``. ``places`` has each cause's
+    candidate; the two causes of a stem share its discount.
+    """
+    owners, causes = pc.list_parent_indices(toxic).to_numpy(), toxic.flatten().to_numpy()
+    # A cause is at most as strong as its share of toxic examples, with one clean one thrown in.
+    shares = np.bincount(causes, minlength=len(seen)) / (seen + 1)
+    ceilings = np.minimum(shares, candidates["ceiling"].to_numpy()[places])
+    discounts = candidates["discount"].to_numpy()
     strengths, leak = ceilings, 0.01
     for _ in range(_FIT_STEPS):
-        blame = toxic / _noisy_or(leak, strengths[words], owners, len(texts))
-        explained = strengths * np.bincount(words, blame[owners], size)
-        strengths = np.minimum(explained / seen, ceilings)
-        leak = (leak * blame.sum() + 0.1) / (texts.sum() + 1)
+        blame = 1 / _noisy_or(leak, strengths[causes], owners, len(toxic))
+        explained = strengths * np.bincount(causes, blame[owners], len(seen))
+        kept = 1 - discounts / np.maximum(np.bincount(places, explained), _DISCOUNT)
+        strengths = np.minimum(explained * kept[places] / np.maximum(seen, 1), ceilings)
+        leak = (leak * blame.sum() + 0.1) / (texts + 1)
+        is_left = (strengths > 0)[causes]
+        owners, causes = owners[is_left], causes[is_left]
     return strengths, float(leak)
 
 
@@ -145,15 +201,14 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 100_000,
-    max_words: int = 5_000,
     min_evidence: float = 5.0,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
     """Learn spelling from all documents, and the lexicon from up to ``max_examples`` labelled ones.
 
-    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Up to ``max_words`` words are candidates for
-    the lexicon: those whose log-likelihood ratio exceeds the logarithm of the number of examples by
+    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Weak evidence shrinks a word's strength; the
+    shrinking fades once its log-likelihood ratio exceeds the logarithm of the number of examples by
     ``min_evidence``. Labels with a null are ignored, an id with both labels is toxic, and copies
     count once. Without labels the lexicon is empty and no text is toxic.
     """
@@ -163,16 +218,19 @@ def train_toxicity_model(
     restored = derive(labelled, [F.col("text")], partial(_restore_example, characters, {}), fields)
     with scratch_folder(docs.sparkSession, "examples") as workspace:
         examples = _without_copies(stage(restored.drop("text"), workspace))
-        counts = F.count("*").alias("texts"), F.count_if("toxic").alias("toxic")
-        texts, toxic = examples.agg(*counts).first()
-        needed = min_evidence + math.log(texts + 1)
-        candidates = _candidate_words(examples, (toxic + 1) / (texts + 2), needed, max_words)
-        fields = "words array<int>, toxic boolean"
-        sets = map_blocks(examples, partial(_word_sets, candidates), fields)
-        patterns = sets.groupBy("words").agg(*counts).toArrow()
-    strengths, leak = _fit_noisy_or(patterns, len(candidates))
-    matters = strengths >= _LEAST_STRENGTH
-    return ToxicityModel(characters, candidates.filter(matters), strengths[matters], leak)
+        texts, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
+        even_odds = min_evidence + math.log(texts + 1)
+        candidates = _candidates(examples, (toxic + 1) / (texts + 2), even_odds)
+        forms, is_stem = candidates["form"].combine_chunks(), candidates["is_stem"].to_numpy()
+        words, stems = forms.filter(~is_stem), forms.filter(is_stem)
+        seen, compute = _count_causes(examples, words, stems), partial(_list_causes, words, stems)
+        toxic_texts = examples.where("toxic").select("restored")
+        causes = map_blocks(toxic_texts, compute, "causes array<int>").toArrow()["causes"]
+    places = np.append(np.arange(len(forms)), np.flatnonzero(is_stem))
+    strengths, leak = _fit_noisy_or(causes.combine_chunks(), candidates, places, seen, texts)
+    matters = np.bincount(places, strengths >= _LEAST_STRENGTH) > 0
+    lexicon, stems = forms.filter(matters & ~is_stem), forms.filter(matters & is_stem)
+    return ToxicityModel(characters, lexicon, stems, strengths[matters[places]], leak)
 
 
 def score_toxicity(
