@@ -78,6 +78,15 @@ def test_rare_forms_of_one_stem_add_up(spark):
     assert scores[0] < 0.1 < scores[1] < scores[2] and scores[2] > 0.5
 
 
+def test_a_shared_phrase_does_not_make_examples_copies(spark):
+    texts = [f"all rights are kept by us {n} {n + 1000} {n + 2000} {n + 3000}" for n in range(99)]
+    texts += [f"{text} too" for text in texts[:20]] + texts[:20]
+    marks = labels(spark, [(n, 0) for n in range(len(texts))])
+    model = train_toxicity_model(documents(spark, enumerate(texts)), marks)
+    # Without toxic examples, the leak shows how many examples were counted.
+    assert model.leak == pytest.approx(0.1 / (99 + 1))
+
+
 def test_disguises_are_undone_and_plain_text_stays(model):
     texts = [*DISGUISES, HARMLESS, "", "x1" * 400]
     *restored, _ = restore(model.characters, pa.array(texts)).to_pylist()

@@ -10,6 +10,7 @@ text by chance while several hardly are, so the further forms of a stem have the
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,9 +23,10 @@ from pyspark.sql import functions as F
 from tillflow.llm.arrays import as_lists, run_starts, sum_by_key
 from tillflow.llm.character_model import CharacterModel
 from tillflow.llm.deobfuscation import restore, train_character_model
-from tillflow.llm.tables import stage
+from tillflow.llm.tables import attach, stage
 from tillflow.llm.tasks import derive, map_blocks, text_of, unused_name
 from tillflow.llm.words import LOWER_ALPHANUMERIC, Words
+from tillflow.storage.filesystem import OwnPath
 from tillflow.storage.scratch import scratch_folder
 
 THRESHOLD = 0.5
@@ -40,8 +42,13 @@ _LONGEST_ENDING = 4
 # A word or stem that may be there by chance forfeits so many of the examples that it explains.
 _DISCOUNT = 0.5
 
-# Each of these odd numbers orders the word triples of a text in another way, for a min-hash.
-_SHUFFLERS = (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D, 0x27BB2EE687B0B0FD)
+# Examples are compared if all min-hashes of a band agree, and are copies from this Jaccard
+# similarity of their word triples.
+_BANDS, _BAND_HASHES = 12, 3
+_COPY_SIMILARITY = 0.5
+
+# Each multiplication by this odd number orders the word triples of a text in another way.
+_SHUFFLER = 0x5851F42D4C957F2D
 
 
 def _distinct_per_text(owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,21 +110,42 @@ def _restore_example(characters: CharacterModel, known: dict[str, str], texts: p
     restored = restore(characters, texts, known)
     words = Words(restored)
     firsts, triples = words.windows(3, whole_if_shorter=True)
-    hashes = np.full((len(_SHUFFLERS), len(texts)), np.iinfo(np.int64).max)
-    for least, shuffler in zip(hashes, _SHUFFLERS):
-        np.minimum.at(least, words.owners[firsts], triples * shuffler)
-    return restored, hashes.T.tolist()
+    hashes = np.full((_BANDS * _BAND_HASHES, len(texts)), np.iinfo(np.int64).max)
+    owners = words.owners[firsts]
+    for least in hashes:
+        triples = triples * _SHUFFLER
+        np.minimum.at(least, owners, triples)
+    return restored, np.bitwise_xor.reduce(hashes.reshape(_BAND_HASHES, _BANDS, -1)).T.tolist()
+
+
+def _triple_sets(texts: pa.Array) -> Iterator[set[int]]:
+    words = Words(texts)
+    firsts, triples = words.windows(3, whole_if_shorter=True)
+    cuts = np.searchsorted(firsts, words.offsets[1:-1])
+    return (set(own.tolist()) for own in np.split(triples, cuts))
+
+
+def _are_copies(texts: pa.Array, originals: pa.Array):
+    pairs = zip(_triple_sets(texts), _triple_sets(originals))
+    return [[len(own & other) >= _COPY_SIMILARITY * len(own | other) for own, other in pairs]]
 
 
-def _without_copies(examples: DataFrame) -> DataFrame:
-    """The examples that share no min-hash with an earlier one of their label.
+def _without_copies(examples: DataFrame, workspace: OwnPath) -> DataFrame:
+    """The examples that are no verified copy of an earlier one of their label.
 
     Otherwise every rare word of a toxic text that is often copied would look like an insult.
     """
-    hashed = examples.select("doc_id", "toxic", F.posexplode("min_hashes").alias("number", "hash"))
-    firsts = hashed.groupBy("toxic", "number", "hash").agg(F.min("doc_id").alias("doc_id"))
-    originals = firsts.groupBy("doc_id").count().where(F.col("count") >= len(_SHUFFLERS))
-    return examples.join(F.broadcast(originals), "doc_id").select("restored", "toxic")
+    banded = examples.select("doc_id", "row", "toxic", F.explode("bands").alias("band"))
+    earliest = F.min_by("row", F.struct("doc_id", "row")).alias("first")
+    matches = attach(banded, banded.groupBy("toxic", "band").agg(earliest), ["toxic", "band"])
+    pairs = matches.where(F.col("row") != F.col("first")).select("row", "first").distinct()
+    pairs = F.broadcast(stage(pairs, workspace))
+    texts = examples.select("row", "restored")
+    originals = texts.toDF("first", "original").join(pairs, "first")
+    both = texts.join(pairs, "row").join(originals.hint("merge"), ["row", "first"])
+    judged = derive(both, [F.col("restored"), F.col("original")], _are_copies, "is_copy boolean")
+    copies = stage(judged.where("is_copy").select("row"), workspace)
+    return examples.join(F.broadcast(copies), "row", "left_anti").select("restored", "toxic")
 
 
 def _count_examples(restored: pa.Array, toxic: pa.Array):
@@ -214,10 +242,11 @@ def train_toxicity_model(
     """
     characters = train_character_model(docs, text_column)
     labelled = _examples(docs, labels, max_examples, id_column, text_column)
-    fields = "restored string, min_hashes array<long>"
+    fields = "restored string, bands array<long>"
     restored = derive(labelled, [F.col("text")], partial(_restore_example, characters, {}), fields)
     with scratch_folder(docs.sparkSession, "examples") as workspace:
-        examples = _without_copies(stage(restored.drop("text"), workspace))
+        numbered = restored.drop("text").withColumn("row", F.monotonically_increasing_id())
+        examples = _without_copies(stage(numbered, workspace), workspace)
         texts, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
         even_odds = min_evidence + math.log(texts + 1)
         candidates = _candidates(examples, (toxic + 1) / (texts + 2), even_odds)
