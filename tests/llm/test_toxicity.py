@@ -11,8 +11,8 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import documents, prose, table, with_clashes
 from tillflow.llm import deobfuscation, queries
-from tillflow.llm.character_model import count_ngrams
-from tillflow.llm.deobfuscation import restore, restore_texts, viterbi
+from tillflow.llm.character_model import BITS, count_ngrams
+from tillflow.llm.deobfuscation import restore, restore_texts, train_character_model, viterbi
 from tillflow.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 
 # These insults and their disguises are made up for the tests.
@@ -93,6 +93,16 @@ def test_disguises_are_undone_and_plain_text_stays(model):
     assert restored == [*DISGUISES.values(), HARMLESS, ""]
 
 
+def test_rare_spellings_outlive_the_pruning_of_their_ngrams(spark):
+    docs = documents(spark, enumerate(["mini kiwi"] * 200 + ["zlxlq"] * 20))
+    characters = train_character_model(docs, max_ngrams=10)
+    # These disguised words are made up for the test.
+    assert restore(characters, pa.array(["z1x1q", "k1w1"])).to_pylist() == ["zlxlq", "kiwi"]
+    for history in (0, ord("m"), ord("z")):
+        chances = np.exp(characters.log_probability(history << BITS | np.r_[0, 97:160]))
+        assert chances.sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_whole_words_and_neighbouring_texts_are_not_joined(model):
     texts = [prose(random.Random(4), 5_000), "stupid idiot loser", "idiot tqzx", "moron dkvq"]
     texts += ["stu", "pid", "", "mo", "", "ron"]

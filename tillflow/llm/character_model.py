@@ -65,20 +65,31 @@ class _Table:
 
 
 class CharacterModel:
-    """Witten-Bell smoothed probabilities from the counts of :func:`count_ngrams`."""
+    """Witten-Bell smoothed probabilities from the counts of :func:`count_ngrams`.
 
-    def __init__(self, ngrams: np.ndarray, counts: np.ndarray) -> None:
+    ``longest`` has ``ngram`` and ``n`` for some or all n-grams, and ``suffixes`` has the same for
+    all of them without their first symbol. ``histories`` has for each ``history`` the ``kinds`` and
+    the count ``n`` of all its n-grams. What ``longest`` leaves out goes to the shorter orders.
+    """
+
+    def __init__(self, longest: pa.Table, suffixes: pa.Table, histories: pa.Table) -> None:
         self._levels: list[tuple[_Table, _Table]] = []
         for order in range(1, ORDER + 1):
+            counted = longest if order == ORDER else suffixes
+            ngrams, counts = counted["ngram"].to_numpy(), counted["n"].to_numpy()
             keys, places = np.unique(ngrams % (1 << BITS * order), return_inverse=True)
             seen = np.bincount(places, counts, len(keys))
             starts = run_starts(keys >> BITS)
-            histories = np.cumsum(starts) - 1
-            kinds = np.bincount(histories)
-            weights = np.bincount(histories, seen) + kinds
-            shorter = np.exp(self._look_up(keys, order - 1))
-            probabilities = (seen + kinds[histories] * shorter) / weights[histories]
-            backoffs = _Table(keys[starts] >> BITS, np.log(kinds / weights))
+            owners = np.cumsum(starts) - 1
+            kept = np.bincount(owners, seen)
+            if order == ORDER:
+                whole = histories.take(pc.index_in(keys[starts] >> BITS, histories["history"]))
+                weights = whole["n"].to_numpy() + whole["kinds"].to_numpy()
+            else:
+                weights = kept + np.bincount(owners)
+            spare, shorter = weights - kept, np.exp(self._look_up(keys, order - 1))
+            probabilities = (seen + spare[owners] * shorter) / weights[owners]
+            backoffs = _Table(keys[starts] >> BITS, np.log(spare / weights))
             self._levels.append((_Table(keys, np.log(probabilities)), backoffs))
 
     def _look_up(self, ngrams: np.ndarray, order: int) -> np.ndarray:

@@ -27,8 +27,10 @@ from tillflow.llm.character_model import (
     ngrams_of,
     symbols_of,
 )
+from tillflow.llm.tables import stage
 from tillflow.llm.tasks import block_slices, derive, map_blocks, text_of
 from tillflow.llm.words import Words
+from tillflow.storage.scratch import scratch_folder
 
 # Characters of leetspeak and the letters that they can stand for.
 LOOKALIKES = {
@@ -271,13 +273,19 @@ def train_character_model(
 ) -> CharacterModel:
     """Count the n-grams of all plainly written words, and keep the ``max_ngrams`` commonest.
 
-    The model travels with the tasks, hence the bound; it backs off for the n-grams left out.
+    The model travels with the tasks, hence the bound. For the n-grams left out it backs off to the
+    shorter orders, which are summed over all n-grams and kept whole.
     """
     texts = docs.select(text_of(text_column))
     counted = map_blocks(texts, _count_plain_words, "ngram long, n long")
-    summed = counted.groupBy("ngram").agg(F.sum("n").alias("n"))
-    top = summed.orderBy(F.desc("n"), "ngram").limit(max_ngrams).toArrow()
-    return CharacterModel(top["ngram"].to_numpy(), top["n"].to_numpy())
+    total, ngram = F.sum("n").alias("n"), F.col("ngram")
+    with scratch_folder(docs.sparkSession, "ngrams") as workspace:
+        summed = stage(counted.groupBy("ngram").agg(total), workspace)
+        top = summed.orderBy(F.desc("n"), "ngram").limit(max_ngrams)
+        suffixes = summed.groupBy(ngram.bitwiseAND(HISTORY_MASK).alias("ngram")).agg(total)
+        by_history = summed.groupBy(F.shiftright(ngram, BITS).alias("history"))
+        histories = by_history.agg(F.count("*").alias("kinds"), total)
+        return CharacterModel(top.toArrow(), suffixes.toArrow(), histories.toArrow())
 
 
 def restore_texts(docs: DataFrame, model: CharacterModel, text_column: str = "text") -> DataFrame:
