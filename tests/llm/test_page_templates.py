@@ -65,6 +65,21 @@ def test_articles_are_recovered_from_every_layout(spark):
     assert_same_rows(extracted, [(n, article) for n, (*_, article) in enumerate(printed)])
 
 
+def test_a_small_section_of_a_large_host_gets_its_own_template(spark):
+    rng = random.Random(2)
+    printed = [printed_page(rng, "meaningless") for _ in range(400)]
+    printed += [printed_page(rng, "nameless") for _ in range(15)]
+    # A page with a layout of its own, and copies of one, still have their host's template.
+    story = prose(rng, 200)
+    parts = {"title": "Title", "body": f"<p>{story}</p>"}
+    page = LAYOUTS["meaningless"].format(menu="", advert="", comments="", legal="", **parts)
+    for n, box in enumerate(["lone", "copied", "copied", "copied"]):
+        printed.append((f'{page}<div class="{box}"></div><!-- {n} -->', f"Title\n{story}"))
+    rows = [(n, f"https://large.example/{n}", page) for n, (page, _) in enumerate(printed)]
+    extracted = extract_main_text(pages(spark, rows)).select("page_id", "text")
+    assert_same_rows(extracted, [(n, article) for n, (_, article) in enumerate(printed)])
+
+
 @pytest.mark.parametrize(
     "markup, text",
     [

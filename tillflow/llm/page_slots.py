@@ -130,15 +130,16 @@ def _is_all_template(page: Page, texts: list[Text], template: Mapping[int, Templ
     return all(text.role in template or text.link_chars == len(text.text) for text in core)
 
 
-def article_text(page: Page, template: Mapping[int, TemplateToken]) -> str:
+def article_text(page: Page, *templates: Mapping[int, TemplateToken]) -> str:
     """The blocks of the page's main slots and its headline, one on each line.
 
     Where all of a host's pages tell one story, that looks like a part of the template. So the
     template is set aside if it leaves nothing, or claims most of the box that holds the article.
+    Of several ``templates``, the first that leaves something is used.
     """
     texts = _without_furniture(page)
-    if _is_all_template(page, texts, template):
-        template = {}
+    usable = (each for each in templates if each and not _is_all_template(page, texts, each))
+    template = next(usable, {})
     texts = [text for text in texts if not _is_menu(text, template)]
     slots = [text for text in texts if text.role not in template]
     weights = _slot_weights(page, slots, template)

@@ -11,6 +11,9 @@ vector, and form an equivalence class.
    order everywhere. A paragraph that many articles quote has no markup of its own and is not.
 4. Valid classes nest into the template: each lies in an element of a class that is valid too.
 5. What the template does not explain are the slots. The article is taken from them.
+
+A host may print its sections in different *layouts*, which their outer boxes tell apart. Each gets
+a template of its own. That of the whole host serves where a layout has too few different pages.
 """
 
 from collections import defaultdict
@@ -22,11 +25,12 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.html_tokens import CONTAINERS, Element, Page
 from tillflow.llm.page_slots import TemplateToken, article_text
-from tillflow.llm.tables import stage
+from tillflow.llm.tables import attach, stage
 from tillflow.llm.tasks import derive, map_blocks, text_of, unused_name
+from tillflow.storage.filesystem import OwnPath
 from tillflow.storage.scratch import scratch_folder
 
-_TOKEN_FIELDS = """host string, page long, role long, parent long, is_element boolean,
+_TOKEN_FIELDS = """host string, layout long, page long, role long, parent long, is_element boolean,
     is_box boolean, position int, times int, chars long, link_chars long"""
 
 _HOST = r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
@@ -34,69 +38,102 @@ _HOST = r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 # A class that an average page has this many times is a repeated part of the template.
 _REPEATED = 1.5
 
+# A layout is made of the boxes down to this depth. A box without siblings adds no depth.
+_LAYOUT_DEPTH = 2
+# This layout stands for all pages of a host.
+_ANY_LAYOUT = -1
+
+_SCOPE = "host", "layout"
+
 
 def host_of(url: Column) -> Column:
     """The lower-cased host name of an address; null if it has none."""
     return F.nullif(F.lower(F.regexp_extract(url.cast("string"), _HOST, 1)), F.lit(""))
 
 
+def _layout(page: Page) -> int:
+    """A fingerprint of the roles of the page's outer boxes, whatever its article holds."""
+    roles, waiting = set(), [(page.root, 0)]
+    while waiting:
+        box, depth = waiting.pop()
+        roles.add(box.role)
+        depth += len(box.children) > 1
+        if depth <= _LAYOUT_DEPTH and box.tag != "article":
+            waiting += ((child, depth) for child in box.children if child.tag in CONTAINERS)
+    return xxhash.xxh3_64_intdigest(str(sorted(roles)).encode()) >> 1
+
+
+def _layouts(pages: pa.Array) -> list:
+    return [[_layout(Page(html)) for html in pages.to_pylist()]]
+
+
 def _tokens(hosts: pa.Array, pages: pa.Array) -> list:
     """One row for each role on each page. A page is named by its content."""
     rows = []
     for host, html in zip(hosts.to_pylist(), pages.to_pylist()):
         name, by_role = xxhash.xxh3_64_intdigest(html.encode()) >> 1, defaultdict(list)
-        for token in Page(html).tokens:
+        page = Page(html)
+        layout = _layout(page)
+        for token in page.tokens:
             by_role[token.role].append(token)
         for position, (role, same) in enumerate(by_role.items()):
             first, times = same[0], len(same)
-            place = host, name, role, first.parent.role if first.parent else None
+            place = host, layout, name, role, first.parent.role if first.parent else None
             if isinstance(first, Element):
                 is_box = first.tag in CONTAINERS or first.tag == "li"
                 rows.append((*place, True, is_box, position, times, 0, 0))
             else:
                 sizes = times * len(first.text), times * first.link_chars
                 rows.append((*place, False, False, position, times, *sizes))
-    return list(zip(*rows)) or [()] * 10
+    return list(zip(*rows)) or [()] * 11
+
+
+def _with_whole_hosts(tokens: DataFrame, workspace: OwnPath) -> DataFrame:
+    """Repeat the tokens of the hosts that have several layouts under ``_ANY_LAYOUT``."""
+    is_mixed = (F.min("layout") < F.max("layout")).alias("is_mixed")
+    mixed = tokens.where("parent IS NULL").groupBy("host").agg(is_mixed).where("is_mixed")
+    repeated = attach(tokens, mixed, "host", "left_semi").withColumn("layout", F.lit(_ANY_LAYOUT))
+    return tokens.unionByName(stage(repeated, workspace))
 
 
 def _frequent_tokens(tokens: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """The tokens on enough pages of their host, with the fingerprint of their vector."""
-    vectors = tokens.groupBy("host", "role", "parent", "is_element", "is_box").agg(
+    """The tokens on enough pages of their layout, with the fingerprint of their vector."""
+    vectors = tokens.groupBy(*_SCOPE, "role", "parent", "is_element", "is_box").agg(
         F.count("*").alias("pages"),
         F.sum("times").alias("times"),
         F.sum(F.xxhash64("page", "times").cast("decimal(28)")).alias("vector"),
         (F.min("page") < F.max("page")).alias("on_different_pages"),
     )
-    hosts = tokens.where("parent IS NULL").groupBy("host").agg(F.count("*").alias("host_pages"))
+    sizes = tokens.where("parent IS NULL").groupBy(*_SCOPE).agg(F.count("*").alias("all_pages"))
     repeated = vectors.where(F.col("on_different_pages") & (F.col("pages") >= min_pages))
-    frequent = repeated.join(hosts.hint("rebalance"), "host")
-    return frequent.where(F.col("pages") >= min_share * F.col("host_pages"))
+    frequent = repeated.join(sizes.hint("rebalance"), [*_SCOPE])
+    return frequent.where(F.col("pages") >= min_share * F.col("all_pages"))
 
 
 def _valid_classes(tokens: DataFrame, frequent: DataFrame) -> DataFrame:
     """The tokens of the classes that have markup and one order, and whether a class is a record."""
-    members = tokens.join(frequent.select("host", "role", "vector"), ["host", "role"])
+    members = tokens.join(frequent.select(*_SCOPE, "role", "vector"), [*_SCOPE, "role"])
     in_order = F.sort_array(F.collect_set(F.struct("position", "role")))["role"]
-    on_pages = members.groupBy("host", "vector", "page").agg(F.xxhash64(in_order).alias("order"))
+    on_pages = members.groupBy(*_SCOPE, "vector", "page").agg(F.xxhash64(in_order).alias("order"))
     is_ordered = F.min("order") == F.max("order")
-    orders = on_pages.groupBy("host", "vector").agg(is_ordered.alias("is_ordered"))
+    orders = on_pages.groupBy(*_SCOPE, "vector").agg(is_ordered.alias("is_ordered"))
     is_repeated = F.max(F.col("times") / F.col("pages")) >= _REPEATED
-    classes = frequent.groupBy("host", "vector").agg(
+    classes = frequent.groupBy(*_SCOPE, "vector").agg(
         F.bool_or("is_element").alias("has_markup"),
         (is_repeated & F.bool_or("is_box") & (F.count("*") > 1)).alias("is_record"),
     )
-    valid = classes.join(orders, ["host", "vector"]).where("has_markup AND is_ordered")
-    return frequent.join(valid, ["host", "vector"])
+    valid = classes.join(orders, [*_SCOPE, "vector"]).where("has_markup AND is_ordered")
+    return frequent.join(valid, [*_SCOPE, "vector"])
 
 
 def _with_slots(tokens: DataFrame, members: DataFrame) -> DataFrame:
     """Add how much varying text each element of the template holds, and how much of it is links."""
-    varying = tokens.where(~F.col("is_element")).join(members, ["host", "role"], "left_anti")
-    slots = varying.groupBy("host", F.col("parent").alias("role")).agg(
+    varying = tokens.where(~F.col("is_element")).join(members, [*_SCOPE, "role"], "left_anti")
+    slots = varying.groupBy(*_SCOPE, F.col("parent").alias("role")).agg(
         F.sum("chars").alias("chars"), F.sum("link_chars").alias("link_chars")
     )
     chars, link_chars = F.zeroifnull("chars"), F.zeroifnull("link_chars")
-    return members.join(slots, ["host", "role"], "left").withColumns(
+    return members.join(slots, [*_SCOPE, "role"], "left").withColumns(
         {
             "slot_chars": (chars - link_chars) / F.col("pages"),
             "link_share": link_chars / F.greatest(chars, F.lit(1)),
@@ -105,7 +142,7 @@ def _with_slots(tokens: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _nest(tokens: list[dict]) -> list[dict]:
-    """Grow one host's template from the root, class by class, and then add its fixed texts.
+    """Grow one template from the root, class by class, and then add its fixed texts.
 
     A text is fixed if its element never comes without it and is there on most pages that have the
     element around it. That keeps the quote box of one much-copied article out of the template.
@@ -142,33 +179,39 @@ def deduce_templates(
     url_column: str = "url",
     html_column: str = "html",
 ) -> DataFrame:
-    """``host`` and ``template``, the tokens of its nested classes, outer classes first.
+    """``host``, ``layout`` and ``template``, the tokens of its nested classes, outer classes first.
 
-    A class needs ``min_pages`` pages and ``min_share`` of its host's pages. The share bounds a
-    template to ``1 / min_share`` times the tokens of an average page, however large the host is.
+    A class needs ``min_pages`` pages and ``min_share`` of its layout's pages. The share bounds a
+    template to ``1 / min_share`` times the tokens of an average page, however large the host is. A
+    host of several layouts has one more template, for all its pages, under the layout -1.
     """
     hosted = pages.select(host_of(F.col(url_column)), text_of(html_column)).toDF("host", "html")
     with scratch_folder(pages.sparkSession, "templates") as workspace:
         tokens = map_blocks(hosted.where("host IS NOT NULL"), _tokens, _TOKEN_FIELDS)
-        tokens = stage(tokens, workspace)
+        tokens = _with_whole_hosts(stage(tokens, workspace), workspace)
         frequent = stage(_frequent_tokens(tokens, min_pages, min_share), workspace)
         members = _with_slots(tokens, stage(_valid_classes(tokens, frequent), workspace))
         own_class = F.xxhash64("vector").alias("class")
         token = F.struct(own_class, "role", "parent", "is_element", "pages", *TemplateToken._fields)
-        hosts = members.groupBy("host").agg(F.sort_array(F.collect_list(token)).alias("template"))
+        hosts = members.groupBy(*_SCOPE).agg(F.sort_array(F.collect_list(token)).alias("template"))
         field = f"template {hosts.schema['template'].dataType.simpleString()}"
         return stage(derive(hosts, [F.col("template")], _nest_each, field))
 
 
-def _extract(hosts: pa.Array, templates: pa.Array, pages: pa.Array) -> list:
-    by_host, texts = {}, []
-    for row, (host, html) in enumerate(zip(hosts.to_pylist(), pages.to_pylist())):
-        if host not in by_host:
-            by_host[host] = {
-                token["role"]: TemplateToken(*map(token.get, TemplateToken._fields))
-                for token in templates[row].as_py() or ()
-            }
-        texts.append(article_text(Page(html), by_host[host]))
+def _extract(
+    hosts: pa.Array, layouts: pa.Array, own: pa.Array, host_wide: pa.Array, pages: pa.Array
+) -> list:
+    known, texts = {}, []
+    for row, scope in enumerate(zip(hosts.to_pylist(), layouts.to_pylist())):
+        if scope not in known:
+            known[scope] = [
+                {
+                    token["role"]: TemplateToken(*map(token.get, TemplateToken._fields))
+                    for token in templates[row].as_py() or ()
+                }
+                for templates in (own, host_wide)
+            ]
+        texts.append(article_text(Page(pages[row].as_py()), *known[scope]))
     return [texts]
 
 
@@ -189,8 +232,12 @@ def extract_main_text(
     """
     if templates is None:
         templates = deduce_templates(pages, url_column=url_column, html_column=html_column)
-    host, template = unused_name(), unused_name()
-    known = templates.select(F.col("host").alias(host), F.col("template").alias(template))
-    joined = pages.join(known, host_of(F.col(url_column)) == F.col(host), "left")
-    sources = F.col(host), F.col(template), text_of(html_column)
-    return derive(joined, sources, _extract, "text string").drop(host, template)
+    helpers = host, layout, own, host_wide = [unused_name() for _ in range(4)]
+    joined = pages.withColumn(host, host_of(F.col(url_column)))
+    joined = derive(joined, [text_of(html_column)], _layouts, f"{layout} long")
+    known = templates.select(*_SCOPE, "template")
+    whole_hosts = known.where(F.col("layout") == _ANY_LAYOUT).drop("layout").toDF(host, host_wide)
+    joined = joined.join(known.toDF(host, layout, own), [host, layout], "left")
+    joined = joined.join(whole_hosts, host, "left")
+    sources = *map(F.col, helpers), text_of(html_column)
+    return derive(joined, sources, _extract, "text string").drop(*helpers)
