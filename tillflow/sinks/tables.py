@@ -11,9 +11,11 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillflow.concurrency import run_together
+from tillflow.operators.sieve import Sieve
 from tillflow.sinks.editions import publish, retire
 from tillflow.storage.filesystem import Folder
 from tillflow.storage.parquet import parquet_writer
+from tillflow.storage.scratch import materialize, scratch_folder
 
 _SWAPS = "_swaps"
 _OUTDATED = "_outdated.json"
@@ -126,11 +128,21 @@ class ParquetTable(SharedTable):
                 retire(folder, json.loads(folder.read_text(f"{swap}/{_OUTDATED}")))
         return folder.files()
 
-    def swap(self, outdated: list[str], rows: DataFrame, partition_by: list[str]) -> None:
-        """Put ``rows`` in place of some of the table's :meth:`files`."""
+    def swap(
+        self,
+        outdated: list[str],
+        rows: DataFrame,
+        partition_by: list[str],
+        kept: DataFrame | None = None,
+    ) -> None:
+        """Put ``rows`` in place of some of the table's :meth:`files`.
+
+        Rows that are ``kept`` from those files are arranged already, and are copied as they lie.
+        """
         folder = Folder(self.spark, self.path)
         swap = folder.subfolder(f"{_SWAPS}/")
         rows = rows.hint("rebalance", *partition_by) if partition_by else rows
+        rows = rows if kept is None else rows.unionByName(kept)
         parquet_writer(rows).partitionBy(*partition_by).parquet(swap.path)
         folder.publish_text(f"{swap.name}/{_OUTDATED}", json.dumps(outdated))
         publish(folder, [(f"{swap.name}/{file}", file) for file in folder.files(swap.name)])
@@ -143,16 +155,21 @@ class ParquetTable(SharedTable):
 
     def merge(self, changes: DataFrame, key: str, deletes: Callable[[str], Column]) -> None:
         files, table = self.files(), self.read()
-        partition_by = _partition_columns(files)
-        located = table.select(key, "_metadata.file_path").join(changes, key, "left_semi")
-        paths = (unquote(row.file_path) for row in located.select("file_path").distinct().collect())
-        touched = ["/".join(path.split("/")[-1 - len(partition_by) :]) for path in paths]
-        reader = self.spark.read.schema(table.schema).option("basePath", self.path)
-        held = reader.parquet(*(f"{self.path}/{file}" for file in touched))
+        partition_by, keys = _partition_columns(files), changes.select(key)
         entering = changes.alias("change").where(~deletes("change"))
-        rows = held.join(changes, key, "left_anti").unionByName(entering, allowMissingColumns=True)
-        # Files that each hold a range of keys let later changes touch few of them.
-        self.swap(touched, rows.to(table.schema).orderBy(key), partition_by)
+        rows = table.limit(0).unionByName(entering, allowMissingColumns=True).to(table.schema)
+        candidates = Sieve(keys, keys.count()).candidates(table.select(key, "_metadata.file_path"))
+        with scratch_folder(self.spark, "located") as scratch:
+            found = candidates.join(keys.hint("merge"), key, "left_semi")
+            located = materialize(found, into=scratch)
+            hits = dict(located.groupBy("file_path").count().collect())
+            paths = map(unquote, hits)
+            touched = ["/".join(path.split("/")[-1 - len(partition_by) :]) for path in paths]
+            reader = self.spark.read.schema(table.schema).option("basePath", self.path)
+            held = reader.parquet(*(f"{self.path}/{file}" for file in touched))
+            kept = Sieve(located.select(key), sum(hits.values())).without_keys(held)
+            # Files that each hold a range of keys let later changes touch few of them.
+            self.swap(touched, rows.orderBy(key), partition_by, kept)
 
 
 def _partition_columns(files: list[str]) -> list[str]:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tillflow.concurrency import run_together
 from tillflow.functions.events import is_void
-from tillflow.operators.partitions import sharing_keys
 from tillflow.operators.resolve import first_per_key
+from tillflow.operators.sieve import Sieve
 from tillflow.schema import EVENT_COLUMNS
 from tillflow.sinks.tables import SharedTable
 from tillflow.storage.commits import Table
@@ -53,9 +53,9 @@ class ExistingTablesJob(WindowMetricsJob):
     derived = {**WindowMetricsJob.derived, TABLE_TOTALS: Table(_TOTALS_COLUMNS)}
 
     def held_rows(self, change: Transaction, batch: Batch) -> DataFrame:
-        ids = batch.events.select("transaction_id")
-        inherited = sharing_keys(self.sales.read(), ids, batch.figures["raw_events"])
-        both = self.look_up(change, STATE, batch).unionByName(inherited, allowMissingColumns=True)
+        ids = Sieve(batch.events.select("transaction_id"), batch.figures["raw_events"])
+        applied = change.read(STATE, batch.figures["id_ranges"])
+        both = ids.candidates(applied.unionByName(self.sales.read(), allowMissingColumns=True))
         return first_per_key(both, ["transaction_id"], [F.desc_nulls_last("version")])
 
     def match(self, change: Transaction, batch: Batch) -> DataFrame:
