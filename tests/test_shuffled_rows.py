@@ -8,6 +8,7 @@ from tests.measuring import shuffled_rows
 from tillflow.functions.events import is_void
 from tillflow.schema import EVENT_COLUMNS
 from tillflow.sinks.tables import ParquetTable
+from tillflow.streaming.state import StateJob, current_sales
 
 STORED = 20_000
 
@@ -25,3 +26,17 @@ def test_a_merge_in_place_does_not_shuffle_the_rows_that_stay(spark, tmp_path):
     changes = events(spark, 10, "UPDATE", 2, quantity=2).select(*EVENT_COLUMNS)
     assert shuffled_rows(spark, lambda: table.merge(changes, "transaction_id", is_void)) < 100
     assert rows_of(table.read().selectExpr("count(*)", "sum(quantity)")) == [(STORED, STORED + 10)]
+
+
+def test_a_batch_is_shuffled_once_on_its_way_into_the_state(spark, tmp_path):
+    job, sales = StateJob(spark, str(tmp_path)), events(spark, STORED)
+    assert STORED <= shuffled_rows(spark, lambda: job.process(sales, "stream", 0)) < STORED + 100
+    assert current_sales(job.tables.snapshot()).count() == STORED
+
+
+def test_a_batch_that_is_scattered_over_many_ranges_writes_one_file_for_each(spark, tmp_path):
+    many_tasks = spark.newSession()
+    many_tasks.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    job = StateJob(many_tasks, str(tmp_path), ids_per_range=10)
+    job.process(events(many_tasks, 400), "stream", 0)
+    assert len(list(tmp_path.rglob("part-*.parquet"))) == 40

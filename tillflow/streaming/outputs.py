@@ -114,7 +114,7 @@ class FinalizedWindowsJob(StateJob):
         still_waiting = latest_events(contenders, POSITION).where(stays_open)
         run_together(
             self.spark,
-            lambda: self.merge(change, self.match_with(events, rivals)),
+            lambda: self.merge(change, self.match_with(batch, rivals)),
             lambda: change.replace(OPEN_SALES, still_waiting),
             lambda: change.append(FINAL_METRICS, window_metrics(counted, self.window)),
             lambda: change.append(LATE_EVENTS, events.where(is_late).hint("rebalance")),
