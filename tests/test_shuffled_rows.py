@@ -8,6 +8,8 @@ from tests.measuring import shuffled_rows
 from tillflow.functions.events import is_void
 from tillflow.schema import EVENT_COLUMNS
 from tillflow.sinks.tables import ParquetTable
+from tillflow.streaming.job import Batch
+from tillflow.streaming.outputs import ChangeFeedJob
 from tillflow.streaming.state import StateJob, current_sales
 
 STORED = 20_000
@@ -40,3 +42,13 @@ def test_a_batch_that_is_scattered_over_many_ranges_writes_one_file_for_each(spa
     job = StateJob(many_tasks, str(tmp_path), ids_per_range=10)
     job.process(events(many_tasks, 400), "stream", 0)
     assert len(list(tmp_path.rglob("part-*.parquet"))) == 40
+
+
+def test_a_batch_of_millions_is_looked_up_without_shuffling_the_state(spark, tmp_path):
+    job = ChangeFeedJob(spark, str(tmp_path))
+    job.bootstrap(events(spark, STORED))
+    large = Batch(events(spark, 10, "DELETE", 2), {"raw_events": 3_000_000, "id_ranges": [0]})
+    with job.tables.transaction() as change:
+        held = job.held_rows(change, large)
+        assert shuffled_rows(spark, held.collect) < 100
+        assert sorted(rows_of(held, "transaction_id")) == [(f"T{n}",) for n in range(10)]
