@@ -222,6 +222,17 @@ def test_a_replay_takes_one_file_per_trigger_however_many_there_are(spark, tmp_p
     assert rows_of(current_sales(tables), "quantity") == [(1,)]
 
 
+def test_a_replay_takes_all_pieces_of_a_long_file_in_one_trigger(spark, tmp_path):
+    lengths = {"a.jsonl": 3, "b.jsonl": 3, "c.jsonl": 1, "d.jsonl": 2}
+    places = [(name, 1 + n * 5_000_000) for name in lengths for n in range(lengths[name])]
+    lines = [(*place, payload(event("T1", quantity=n))) for n, place in enumerate(places)]
+    archived = frame(spark, reversed(lines), **FILE_LINE_COLUMNS)
+    tables = replay_files(load_profile("local-files", str(tmp_path)), archived)
+    logged = tables.read(PROGRESS).select("batch_no", "raw_events")
+    assert_same_rows(logged, list(enumerate(lengths.values())))
+    assert rows_of(current_sales(tables), "quantity") == [(0,)]
+
+
 def test_republished_files_reach_a_stream_that_has_read_the_earlier_ones(spark, tmp_path):
     profile = replace(load_profile("local-files", str(tmp_path)), compact_every=2)
     for events in ([event("T1")], [event("T1"), event("T2")]):

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import chain, groupby
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from tillflow.sources.files import stored_name
 from tillflow.storage.filesystem import Folder
 from tillflow.storage.parquet import parquet_writer
 
-LINES_PER_PIECE = 1_000_000
+LINES_PER_PIECE = 250_000
 
 # Small row groups let even a delivery of one file be read by many tasks.
 _ROW_GROUP_BYTES = 4 << 20
@@ -99,6 +100,16 @@ def restore_files(lines: DataFrame, path: str, lines_per_piece: int = LINES_PER_
     So that no task has to write a very long file alone, such a file continues under the same name
     in numbered subfolders. The file readers put these pieces back in order.
     """
+    list(restore_in_steps(lines, path, lines_per_piece))
+
+
+def restore_in_steps(
+    lines: DataFrame, path: str, lines_per_piece: int = LINES_PER_PIECE
+) -> Iterator[int]:
+    """:func:`restore_files` in name order, as the result is iterated.
+
+    Each step shows the next files that have the same number of pieces, and yields that number.
+    """
     folder = Folder(lines.sparkSession, path)
     lines_before = F.greatest(F.col("line_no") - 1, F.lit(0))
     piece = F.call_function("div", lines_before, F.lit(lines_per_piece))
@@ -120,7 +131,13 @@ def restore_files(lines: DataFrame, path: str, lines_per_piece: int = LINES_PER_
         def target(name: str, number: int) -> str:
             return (f"piece-{number:019d}/" if name in long_files else "") + stored_name(name)
 
-        publish(folder, [(written, target(name, number)) for name, number, written in pieces])
+        files = [
+            [(written, target(name, number)) for _, number, written in own]
+            for name, own in groupby(pieces, lambda staged: staged[0])
+        ]
+        for piece_count, alike in groupby(files, len):
+            publish(folder, list(chain.from_iterable(alike)))
+            yield piece_count
 
 
 def _staged_pieces(folder: Folder, staging: str) -> Iterator[tuple[str, int, str]]:

@@ -1,6 +1,7 @@
 """Run streaming jobs over archived records, to rebuild their tables or to rehearse a change."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import timedelta
 from itertools import islice
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tillflow.profiles import Profile
 from tillflow.sources.base import EventSource
 from tillflow.sources.feed import ReceivedFeed
-from tillflow.sources.replay import Deliveries, restore_files, time_slice
+from tillflow.sources.replay import Deliveries, restore_in_steps, time_slice
 from tillflow.storage.filesystem import Folder
 from tillflow.storage.scratch import scratch_folder
 from tillflow.storage.warehouse import Snapshot
@@ -67,9 +68,15 @@ def replay_records(profile: Profile, records: DataFrame, clock: str) -> Snapshot
 
 
 def replay_files(profile: Profile, lines: DataFrame) -> Snapshot:
-    """Run the sales job over archived ``lines``, laid out as files in the profile's folder."""
-    job = SalesJob.for_profile(lines.sparkSession, profile)
-    with Folder(job.spark, profile.source.path).subfolder("replay-") as restored:
-        restore_files(lines, restored.path)
-        job.run(profile.source, profile.checkpoint_path)
+    """Run the sales job over archived ``lines``, laid out as files in the profile's folder.
+
+    The pieces of a long file count as one file, so its length adds no look-ups of the state.
+    """
+    job, source, pieces = SalesJob.for_profile(lines.sparkSession, profile), profile.source, 0
+    with Folder(job.spark, source.path).subfolder("replay-") as restored:
+        for pieces in restore_in_steps(lines, restored.path):
+            whole_files = replace(source, files_per_trigger=source.files_per_trigger * pieces)
+            job.run(whole_files, profile.checkpoint_path)
+        if not pieces:
+            job.run(source, profile.checkpoint_path)
     return job.tables.snapshot()
