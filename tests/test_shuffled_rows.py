@@ -52,3 +52,14 @@ def test_a_batch_of_millions_is_looked_up_without_shuffling_the_state(spark, tmp
         held = job.held_rows(change, large)
         assert shuffled_rows(spark, held.collect) < 100
         assert sorted(rows_of(held, "transaction_id")) == [(f"T{n}",) for n in range(10)]
+
+
+def test_reading_the_state_shuffles_only_the_revised_transactions(spark, tmp_path):
+    job = StateJob(spark, str(tmp_path))
+    job.bootstrap(events(spark, 5))
+    job.process(events(spark, STORED), "stream", 0)
+    job.process(events(spark, 10, "UPDATE", 2, quantity=2), "stream", 1)
+    job.process(events(spark, 2, "DELETE", 3), "stream", 2)
+    totals = current_sales(job.tables.snapshot()).selectExpr("count(*)", "sum(quantity)")
+    assert shuffled_rows(spark, totals.collect) < 100
+    assert rows_of(totals) == [(STORED - 2, STORED + 6)]
