@@ -33,6 +33,16 @@ def test_hot_keys_are_split_off_and_no_row_is_lost(spark):
     assert skew.split_hot_keys(rows.where("key >= 0"), "key")[1] is None
 
 
+@pytest.mark.parametrize("key", ["id", "IF(id % 4 = 0, -1, id)"], ids=["even", "one hot key"])
+def test_more_rows_of_ordinary_keys_make_more_tasks_and_not_larger_ones(spark, key):
+    few_partitions = spark.newSession()
+    few_partitions.conf.set("spark.sql.shuffle.partitions", "2")
+    rows = few_partitions.range(3_000_000).selectExpr(f"{key} AS key")
+    ordinary, _ = skew.split_hot_keys(rows, "key")
+    tasks = ordinary.groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in rows_of(tasks)) < 550_000
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -1,5 +1,6 @@
 """Keep a hot key, or a narrow source, from ending up in one task."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from tillflow.storage.scratch import materialize
 HOT_KEY_ROWS = 200_000
 # How often a key of that size turns up in the sample; one of twice the size is never missed.
 _SIGHTINGS = 100
+# Spark sizes tasks by compressed bytes, which for narrow rows means millions of them to sort.
+ROWS_PER_TASK = 500_000
 
 
 def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
@@ -23,11 +26,19 @@ def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | No
     sampled = rows.select(key).sample(share, seed=1).groupBy(key).count()
     hot = materialize(sampled.where(F.col("count") >= share * HOT_KEY_ROWS).select(key))
     if hot.isEmpty():
-        return rows.repartition(key), None
-    ordinary = rows.join(hot, key, "left_anti").repartition(key)
+        return _partitioned(rows, key, rows.count()), None
+    ordinary = _partitioned(rows.join(hot, key, "left_anti"), key, rows.count())
     return ordinary, _semi_join(rows, hot, key)
 
 
+def _partitioned(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """Partition by ``key`` so that more rows make more tasks, not larger ones."""
+    tasks = math.ceil(row_count / ROWS_PER_TASK)
+    if tasks <= 1:
+        return rows.repartition(key)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), key)
+
+
 def in_one_shuffle(rows: DataFrame, key: str, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Do ``work`` that reduces parts of each key first and then combines them.
 
