@@ -10,7 +10,7 @@ from tillflow.llm import parcels
 from tillflow.llm.class_model import word_neighbours
 from tillflow.llm.exchange_clustering import NEIGHBOUR
 from tillflow.llm.jaccard import similar_pairs
-from tillflow.llm.parcels import PARCEL_FIELDS, map_buckets, pack, settle_repeats
+from tillflow.llm.parcels import PARCEL_FIELDS, bucket_count, map_buckets, pack, settle_repeats
 from tillflow.llm.repeated_spans import repeated_kmers
 from tillflow.llm.tasks import map_blocks
 
@@ -66,7 +66,7 @@ def test_no_similar_pair_is_lost(cramped):
 def test_bigram_counts_are_the_same(spark, cramped, monkeypatch):
     def counts(session):
         texts = documents(session, TEXTS).select("text")
-        listed = word_neighbours(texts, pa.array(["a", "b", "é"]))
+        listed = word_neighbours(texts, pa.array(["a", "b", "é"]), bucket_count(texts))
         return {
             word: [sorted(np.frombuffer(side, NEIGHBOUR).tolist()) for side in sides]
             for word, *sides in listed.collect()
